@@ -1,0 +1,272 @@
+"""Models of prices, property types, commune markets and monthly volume.
+
+Those that predict are trained on earlier sales, scored on later ones and compared with a naive baseline.
+"""
+
+import logging
+from dataclasses import dataclass
+from datetime import date
+
+import numpy as np
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from deedflow.analytics.sales import IS_PRICED, SALE_DATE, SALE_DEPARTMENT, SALE_PRICE, distinct_land, having, per_sale
+from deedflow.functions.names import commune_name
+from deedflow.functions.sql import derive, double, named, text
+from deedflow.functions.values import department
+from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_measure
+from deedflow.scaling.joins import join_on, lookup_table
+from deedflow.schemas import Tables
+
+logger = logging.getLogger(__name__)
+
+TEST_FROM = date(2024, 1, 1)
+
+_SEED = 7
+
+# The valuation's terms, fitted in this order: grouping columns, the variable that gets a slope, and the number
+# of sales at which a group's own evidence counts half.
+_PRICE_TERMS = (
+    (("typologie", "has_land"), "log_area", 1),
+    (("department",), "years", 10),
+    (("department", "commune"), "0d", 2),
+)
+
+# Residuals are capped at this many factors of e, so token and hundredfold prices cannot drag a term along.
+_MAX_RESIDUAL = 1.5
+
+_MAX_LAND_USES = 12
+_MAX_TYPES = 100
+_TREE_DEPTH = 7
+
+# The forecast's memory: the weight of a year relative to the next, and the years that set the growth rate.
+_YEARLY_DECAY = 0.75
+_TREND_YEARS = 8
+
+# The number of sales at which a department's own seasonal pattern counts as much as the national one.
+_SEASON_PRIOR = 5000
+
+
+@dataclass(frozen=True)
+class Scored:
+    """Predictions, with the model's and the baseline's score on held-out data; ``None`` without any."""
+
+    predictions: DataFrame
+    metric: str
+    model: float | None
+    baseline: float | None
+
+
+def value_sales(tables: Tables, test_from: date = TEST_FROM) -> Scored:
+    """Predict the price of every sale from ``test_from`` on, from its type, land, place and date.
+
+    The log price is a sum of terms, each fitted by one aggregation to what the earlier ones left unexplained.
+    A term shrinks towards 0 in small groups and is 0 in unseen ones. The first is the type's median price,
+    which on its own is the baseline.
+    """
+    rows = having(tables.mutations, "idmutation", "datemut", "typologie").where(IS_PRICED)
+    land = per_sale(distinct_land(rows, tables.classes), area="double(sum(surface))")
+    sales = per_sale(
+        rows,
+        price=SALE_PRICE,
+        datemut=SALE_DATE,
+        typologie="min(typologie)",
+        department=SALE_DEPARTMENT,
+        commune=commune_name("min(commune)"),
+    )
+    sales, overall = checkpoint_and_measure(
+        derive(
+            sales.join(land, "idmutation", "left"),
+            is_training=f"datemut < DATE '{test_from}'",
+            log_price="ln(price)",
+            has_land="area IS NOT NULL",
+            log_area="coalesce(ln(area), 0)",
+            # The trend is followed for two years beyond the training data, and then held.
+            years=f"least(datediff(datemut, DATE '{test_from}') / 365.25d, 2)",
+        ),
+        level="avg(if(is_training, log_price, NULL))",
+    )
+
+    medians = sales.where("is_training").groupBy("typologie").agg(*named(typical="percentile_approx(log_price, 0.5)"))
+    fitted = join_on(sales, lookup_table(medians), ["typologie"], "left")
+    fitted = derive(fitted, **dict.fromkeys(["typical", "estimate"], f"coalesce(typical, {double(overall['level'] or 0)})"))
+    for keys, variable, prior in _PRICE_TERMS:
+        fitted = _add_term(fitted, keys, variable, prior)
+
+    return _score(
+        derive(fitted.where("NOT is_training"), predicted_price="exp(least(greatest(estimate, 0), 30))"),
+        ["idmutation", "typologie", "price", "predicted_price"],
+        "mean absolute log error",
+        model="avg(abs(ln(predicted_price) - log_price))",
+        baseline="avg(abs(typical - log_price))",
+    )
+
+
+def infer_property_types(tables: Tables, test_from: date = TEST_FROM) -> Scored:
+    """Predict the property type of the sales from ``test_from`` on and of those that lack one.
+
+    A decision tree learns it from price, land use and address. The baseline is the commonest type.
+    """
+    sales = checkpoint(_type_features(tables))
+    is_training = f"known_type IS NOT NULL AND datemut < DATE '{test_from}'"
+    training, asked = sales.where(is_training), sales.where(f"NOT ({is_training})")
+    types = _commonest(training, "known_type", _MAX_TYPES)
+    labels = "cast(array({}) AS array<string>)".format(", ".join(map(text, types)))
+    if len(types) > 1:
+        # The tree samples rows to place its thresholds, so they are laid out the same way every time.
+        examples = (
+            training.selectExpr("idmutation", "features", f"double(array_position({labels}, known_type) - 1) AS label")
+            .where("label >= 0")
+            .repartition(sales.sparkSession.sparkContext.defaultParallelism, "idmutation")
+            .sortWithinPartitions("idmutation")
+        )
+        examples = checkpoint(examples).withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(types)}})
+        tree = DecisionTreeClassifier(maxDepth=_TREE_DEPTH, minInstancesPerNode=5, seed=_SEED)
+        asked = tree.fit(_vectorized(examples)).transform(_vectorized(asked))
+    else:
+        asked = derive(asked, prediction="0")
+    return _score(
+        derive(asked, predicted_type=f"get({labels}, int(prediction))").select("idmutation", "known_type", "predicted_type"),
+        ["idmutation", "known_type", "predicted_type"],
+        "accuracy",
+        model="avg(double(predicted_type = known_type))",
+        baseline=f"avg(double(get({labels}, 0) = known_type))",
+    )
+
+
+def segment_communes(mutations: DataFrame, segments: int = 4, min_deals: int = 10) -> DataFrame:
+    """Cluster the communes by k-means on their standardized price level and share of flats."""
+    deals = (
+        having(mutations, "idmutation", "idpar", "commune", "typologie")
+        .where(IS_PRICED)
+        .selectExpr(f"{department()} AS department", f"{commune_name()} AS commune", "idmutation", "typologie", "valeur_fonciere")
+        .distinct()
+    )
+    features = {"mean_log_price": "avg(ln(valeur_fonciere))", "flat_share": "avg(double(typologie = 'Appartement'))"}
+    communes, moments = checkpoint_and_measure(
+        deals.groupBy("department", "commune").agg(*named(deals="count(*)", **features)).where(f"deals >= {min_deals}"),
+        communes="count(*)",
+        **{f"mean_{name}": f"avg({name})" for name in features},
+        **{f"spread_{name}": f"stddev_pop({name})" for name in features},
+    )
+    if moments["communes"] < 2:
+        return derive(communes, segment="0")
+    scores = (
+        f"({name} - {double(moments[f'mean_{name}'])}) / {double(moments[f'spread_{name}'] or 1)}" for name in features
+    )
+    points = _vectorized(derive(communes, features=f"array({', '.join(scores)})"))
+    model = KMeans(k=segments, maxIter=100, tol=1e-3, seed=_SEED, predictionCol="segment").fit(points)
+    return model.transform(points).drop("features")
+
+
+def forecast_sales(mutations: DataFrame, year: int) -> Scored:
+    """Forecast each department's monthly number of sales in ``year`` from the years before.
+
+    A month's count in one department is too noisy to repeat, which is the baseline. The forecast is the
+    national trend, times the department's recent share, times its seasonal pattern blended with the national.
+    """
+    rows = having(mutations, "idmutation", "idpar", "datemut")
+    counts = checkpoint(
+        per_sale(rows, department=SALE_DEPARTMENT, sale_year=f"year({SALE_DATE})", month=f"month({SALE_DATE})")
+        .where(f"sale_year <= {year}")
+        .groupBy("department", "sale_year", "month")
+        .agg(*named(sales="count(*)"))
+    )
+    national = counts.where(f"sale_year < {year}").groupBy("sale_year", "month").agg(*named(sales="sum(sales)")).toArrow()
+    ages = year - 1 - national["sale_year"].to_numpy()
+    by_age = np.bincount(ages, national["sales"], minlength=1)
+    by_month = np.bincount(national["month"].to_numpy() - 1, national["sales"], minlength=12)
+    recent = by_age[:_TREND_YEARS]
+    expected = np.polyval(np.polyfit(np.arange(len(recent)), recent, 1), -1) if len(recent) > 3 else recent[0]
+    per_weighted_sale = max(expected, 0) / ((by_age * _YEARLY_DECAY ** np.arange(len(by_age))).sum() or 1)
+    season = "array({})".format(", ".join(map(double, by_month / (by_month.sum() or 1))))
+
+    def by_calendar_month(condition: str) -> str:
+        return "array({})".format(", ".join(f"sum(if({condition} AND month = {m}, sales, 0))" for m in range(1, 13)))
+
+    is_past = f"sale_year < {year}"
+    departments = counts.groupBy("department").agg(
+        *named(
+            past=f"sum(if({is_past}, sales, 0))",
+            weighted=f"sum(if({is_past}, sales * pow({_YEARLY_DECAY}d, {year - 1} - sale_year), 0))",
+            usual=by_calendar_month(is_past),
+            last_year=by_calendar_month(f"sale_year = {year - 1}"),
+            actual=by_calendar_month(f"sale_year = {year}"),
+        )
+    )
+    share_of_year = f"(usual[month] + {_SEASON_PRIOR} * {season}[month]) / (past + {_SEASON_PRIOR})"
+    months = derive(
+        departments.where("past > 0").selectExpr("*", "posexplode(actual) AS (month, actual_sales)"),
+        month_start=f"make_date({year}, month + 1, 1)",
+        forecast_sales=f"{double(per_weighted_sale)} * weighted * {share_of_year}",
+    )
+    return _score(
+        months,
+        ["department", "month_start", "actual_sales", "forecast_sales"],
+        "total absolute error",
+        model="sum(abs(forecast_sales - actual_sales))",
+        baseline="double(sum(abs(last_year[month] - actual_sales)))",
+    )
+
+
+def _add_term(fitted: DataFrame, keys: tuple[str, ...], variable: str, prior: int) -> DataFrame:
+    """Fit a line in ``variable`` to the training residuals of each group, and add it to ``estimate``."""
+    residual = f"least(greatest(log_price - estimate, -{_MAX_RESIDUAL}d), {_MAX_RESIDUAL}d)"
+    lines = (
+        fitted.where("is_training")
+        .groupBy(*keys)
+        .agg(
+            *named(
+                _centre=f"avg({variable})",
+                _offset=f"sum({residual}) / (count(*) + {prior})",
+                _slope=f"regr_sxy({residual}, {variable}) / (regr_sxx({residual}, {variable}) + {prior})",
+            )
+        )
+    )
+    joined = join_on(fitted, lookup_table(lines), keys, "left")
+    return derive(joined, estimate=f"estimate + coalesce(_offset + _slope * ({variable} - _centre), 0)").drop(
+        "_centre", "_offset", "_slope"
+    )
+
+
+def _type_features(tables: Tables) -> DataFrame:
+    """Per sale: its date, its ``known_type`` and an array of ``features`` that does not depend on the type."""
+    rows = having(tables.mutations, "idmutation", "datemut")
+    classes = derive(tables.classes, libelle="lower(trim(libelle))")
+    shares = {
+        f"share_{place}": f"double(sum(if(libelle = {text(use)}, surface, 0))) / double(sum(surface))"
+        for place, use in enumerate(_commonest(having(classes, "libelle"), "libelle", _MAX_LAND_USES))
+    }
+    from_land = {"area": "sum(surface)", **shares}
+    from_rows = {
+        "price": "max(valeur_fonciere)",
+        "has_parcels": "min(idpar) != max(idpar)",
+        "off_plan": "bool_or(vefa)",
+        "has_number": "count(novoie) > 0",
+        "has_street_type": "count(typvoie) > 0",
+    }
+    features = ", ".join(f"coalesce(double({name}), -1)" for name in (*from_rows, *from_land))
+    return (
+        per_sale(rows, datemut=SALE_DATE, known_type="min(typologie)", **from_rows)
+        .join(per_sale(distinct_land(rows, classes), **from_land), "idmutation", "left")
+        .selectExpr("idmutation", "datemut", "known_type", f"array({features}) AS features")
+    )
+
+
+def _commonest(rows: DataFrame, column: str, limit: int) -> list[str]:
+    """A model's vocabulary: the most frequent values of a column, commonest first."""
+    return [row[column] for row in rows.groupBy(column).count().orderBy(F.desc("count"), column).take(limit)]
+
+
+def _vectorized(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector("features"))
+
+
+def _score(rows: DataFrame, columns: list[str], metric: str, model: str, baseline: str) -> Scored:
+    predictions, scores = checkpoint_and_measure(rows, model=model, baseline=baseline)
+    logger.info("Held-out %s: model %s, baseline %s", metric, scores["model"], scores["baseline"])
+    return Scored(predictions.select(*columns), metric, **scores)
