@@ -18,6 +18,8 @@ STAGED_ROW_KEY = (*SHARD_KEY, "idg")
 ROUNDED_PRICE = to_cents("valeur_fonciere", PRICE_DIGITS)
 ROUNDED_SURFACE = to_cents("surface", SURFACE_DIGITS)
 
+_CONVERTED = ("idg", "idmutation", "valeur_fonciere", "surface")
+
 
 def conform_types(staged: Tables, id_type: IdType = "bigint") -> Tables:
     """Round amounts to cents and cast identifiers to ``id_type``. What does not fit becomes null."""
@@ -43,23 +45,30 @@ def load_violations(typed: Tables, by: Sequence[str] = ()) -> DataFrame:
     """One row per load with its gravest ``violation``, null if it may be exported.
 
     ``by`` names the columns that tell loads apart; keys need only be unique within one. The violations are
-    ``out_of_range`` (a required value is null, as ``conform_types`` leaves what does not fit),
-    ``duplicate_idg`` and ``orphan_class``. One aggregation by id checks both keys, without a join.
+    ``out_of_range`` (an identifier or amount is null, as ``conform_types`` leaves what does not fit),
+    ``missing_value`` (another required column is null), ``duplicate_idg`` and ``orphan_class``. One
+    aggregation by id checks both keys, without a join.
     """
+
+    def any_null(table: str, converted: bool) -> str:
+        return " OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS[table] if (name in _CONVERTED) == converted)
+
     rows = union_all(
-        table.selectExpr(
-            *by,
-            "idg",
-            f"{name == 'mutations'} AS is_parent",
-            " OR ".join(f"{column} IS NULL" for column in REQUIRED_COLUMNS[name]) + " AS unfit",
+        table.select(
+            *by, "idg", *named(is_parent=str(name == "mutations"), unfit=any_null(name, True), blank=any_null(name, False))
         )
         for name, table in typed._asdict().items()
     )
-    ids = rows.groupBy(*by, "idg").agg(*named(parents="count_if(is_parent)", unfit="bool_or(unfit)"))
-    violation = first_that_applies(
-        {"out_of_range": "bool_or(unfit)", "duplicate_idg": "max(parents) > 1", "orphan_class": "min(parents) = 0"}
+    ids = rows.groupBy(*by, "idg").agg(
+        *named(parents="count_if(is_parent)", unfit="bool_or(unfit)", blank="bool_or(blank)")
     )
-    return ids.groupBy(*by).agg(*named(violation=violation))
+    violations = {
+        "out_of_range": "bool_or(unfit)",
+        "missing_value": "bool_or(blank)",
+        "duplicate_idg": "max(parents) > 1",
+        "orphan_class": "min(parents) = 0",
+    }
+    return ids.groupBy(*by).agg(*named(violation=first_that_applies(violations)))
 
 
 def row_violations(staged: Tables) -> Tables:

@@ -1,9 +1,9 @@
 """Searching regions through a transport: requests, retries, halving, and the gaps that remain."""
 
-import time
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from time import sleep
 
 from pyspark.sql import DataFrame
 
@@ -70,7 +70,7 @@ def fetch_tiles(
     first, throttled = checkpoint_and_count(_send(derive(tiles, attempt="1"), transport, filters), "action = 'retry'")
     if not throttled:
         return first
-    time.sleep(retry_delay)
+    sleep(retry_delay)
     again = first.where("action = 'retry'").selectExpr(*tiles.columns, "2 AS attempt")
     return first.where("action != 'retry'").unionByName(checkpoint(_send(again, transport, filters)))
 
@@ -107,7 +107,7 @@ def crawl(
         if not any(calls_for.values()):
             break
         if calls_for["retries"]:
-            time.sleep(retry_delay)
+            sleep(retry_delay)
         pending = wave.selectExpr(
             "region_id", f"inline(if(action = 'retry', array({retry}), transform(halves, (half, side) -> {half})))"
         ).hint("rebalance")

@@ -15,7 +15,7 @@ from deedflow.operators.conform import (
     row_violations,
     shards_without_twin,
 )
-from deedflow.operators.dedup import remove_duplicates
+from deedflow.operators.dedup import NATURAL_KEY, remove_duplicates
 from deedflow.operators.merge import upsert_sales
 from deedflow.scaling.checkpoints import checkpoint_and_count
 from deedflow.scaling.joins import join_on, lookup_table, union_all
@@ -40,6 +40,11 @@ def curate(staged: Tables, export: Export, step: Step | None = None, id_type: Id
     export.overwrite(_apply(step, typed, ()))
 
 
+def remove_refetched(tables: Tables) -> Tables:
+    """A curation step: of the rows fetched more than once in a load, keep the first, with its classes."""
+    return remove_duplicates(tables, NATURAL_KEY, by=[name for name in tables.classes.columns if name == "folder"])
+
+
 def curate_folders(staged: Tables, listing: DataFrame, export: Export, step: Step | None = None) -> DataFrame:
     """Curate every staging folder as an all-or-nothing load of its own, all in the same Spark jobs.
 

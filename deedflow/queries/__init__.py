@@ -5,9 +5,28 @@ was stored. To keep the output, call the job in ``deedflow.plans`` or ``deedflow
 your own. Where plain SQL can state a query's result, ``sql/NAME.sql`` does so in DuckDB's dialect.
 """
 
+import inspect
+from collections.abc import Callable
 from importlib import resources
 
+from pyspark.sql import DataFrame, SparkSession
 
-def expected_sql(name: str) -> str:
-    """The SQL statement of a query's result, over views named like the data folder's tables."""
-    return resources.files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+from deedflow.queries import curation, extraction, geometry, market, quality, replies, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """Every query by name."""
+    return {
+        name: function
+        for module in (extraction, replies, curation, quality, geometry, market, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def sql_statements() -> dict[str, str]:
+    """The SQL statements of results by query name, over views named like the data folder's tables."""
+    files = resources.files(__name__).joinpath("sql").iterdir()
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}

@@ -1,8 +1,6 @@
 """Staging, curating, deduplicating, merging and exporting."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from deedflow.analytics.sales import with_class_totals
 from deedflow.functions.sql import derive, named
@@ -96,8 +94,8 @@ def curate_staged_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_with_custom_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate each folder with a step that removes sales fetched twice, and return the exported rows."""
     export = _new_export(spark, "folder string")
-    step = partial(dedup.remove_duplicates, key=dedup.NATURAL_KEY, by=["folder"])
-    curate.curate_folders(read_staged(spark, data_dir), read_table(spark, data_dir, "stage_files"), export, step)
+    listing = read_table(spark, data_dir, "stage_files")
+    curate.curate_folders(read_staged(spark, data_dir), listing, export, step=curate.remove_refetched)
     exported = with_class_totals(export.read(), by=["folder"])
     return exported.select("folder", "idg", *dedup.NATURAL_KEY, "class_rows", "surface_total")
 
@@ -153,8 +151,14 @@ def export_tables_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     published, export = read_published(spark, data_dir), _new_export(spark)
     export.overwrite(published, by_year=True)
     export.overwrite(published, by_year=True)
-    years = stacked(export.read()).groupBy("table_name", *named(sale_year="year(datemut)"))
-    return years.agg(*named(row_count="count(*)", distinct_idg="count(DISTINCT idg)", amount_total=total("amount")))
+
+    def summary(table_name: str, rows: GroupedData, amount: str) -> DataFrame:
+        figures = named(row_count="count(*)", distinct_idg="count(DISTINCT idg)", amount_total=total(amount))
+        return rows.agg(*figures).selectExpr(f"'{table_name}' AS table_name", "*")
+
+    mutations, classes = export.read()
+    years = mutations.groupBy(*named(sale_year="year(datemut)"))
+    return union_all([summary("mutations", years, "valeur_fonciere"), summary("classes", classes.groupBy(), "surface")])
 
 
 def _new_export(spark: SparkSession, extra_columns: str = "") -> Export:

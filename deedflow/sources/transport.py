@@ -89,6 +89,11 @@ class LiveTransport:
         return self._revisions.read("responses", RESPONSES)
 
 
+def read_replies(spark: SparkSession, path: str) -> DataFrame:
+    """Stored replies, from a live transport's archive or from plain Parquet."""
+    return spark.read.schema(RESPONSES).parquet(*Revisions(spark, path).paths("responses") or [path])
+
+
 def http_sender(url: str, headers: Mapping[str, str] | None = None, timeout: float = 120.0) -> Sender:
     """A sender that posts JSON to ``url`` with the filters as query parameters.
 

@@ -114,7 +114,7 @@ def _links_between_packs(spots: DataFrame, width: float, radius: float) -> list[
     parts = checkpoint(_summaries(derive(spots, whole="square"), width))
     shifts = "explode(sequence(-2, 2))"
     doubts = (
-        parts.selectExpr("whole AS a", "part.outermost[0].x", "part.outermost[0].y", f"{shifts} AS shift_x")
+        parts.selectExpr("whole AS a", "part.min_x AS x", "part.min_y AS y", f"{shifts} AS shift_x")
         .selectExpr("*", f"{shifts} AS shift_y")
         .selectExpr("a", f"{_square_name(width, 'shift_x', 'shift_y')} AS b")
         .where("a < b")
