@@ -43,6 +43,29 @@ def spans(edge: str, axis: str, low: str, high: str) -> str:
     return f"(least({ends}) - {TOLERANCE} <= {high} AND greatest({ends}) + {TOLERANCE} >= {low})"
 
 
+def within_band(polygon: str, bottom: str, top: str) -> str:
+    """The polygon without the edges that cannot matter to a point from ``bottom`` to ``top``."""
+    return f"transform({polygon}, outline -> filter(outline, edge -> {spans('edge', 'y', bottom, top)}))"
+
+
+def within_column(polygon: str, left: str, right: str) -> str:
+    """A simpler polygon that covers the same points from ``left`` to ``right``.
+
+    Edges further left are never met by a ray to the right. A stretch of outline further right is crossed an
+    odd number of times exactly if its chord is crossed, so the chord stands in for it.
+    """
+    firsts = "filter(beyond, (edge, place) -> NOT get(beyond, place - 1).y2 <=> edge.y1)"
+    lasts = "filter(beyond, (edge, place) -> NOT get(beyond, place + 1).y1 <=> edge.y2)"
+    chord = record(x1="opening.x1", y1="opening.y1", x2="closing.x2", y2="closing.y2")
+    chords = let(
+        "beyond",
+        f"filter(outline, edge -> least(edge.x1, edge.x2) - {TOLERANCE} > {right})",
+        f"zip_with({firsts}, {lasts}, (opening, closing) -> {chord})",
+    )
+    near = f"filter(outline, edge -> {spans('edge', 'x', left, right)})"
+    return f"transform({polygon}, outline -> concat({near}, {chords}))"
+
+
 def _turn(edge: str, x: str, y: str) -> str:
     """Positive if the point is to the left of the edge, negative if to the right."""
     return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"

@@ -1,5 +1,7 @@
 """Small helpers for composing Spark SQL expressions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def record(**members: str) -> str:
     return "named_struct({})".format(", ".join(f"'{name}', {value}" for name, value in members.items()))
 
 
+def array(elements: Iterable[object], element_type: str) -> str:
+    """An array of expressions or integers, which has its type even if there are none."""
+    return f"cast(array({', '.join(map(str, elements))}) AS array<{element_type}>)"
+
+
 def first_that_applies(conditions: dict[str, str], otherwise: str | None = None) -> str:
     """The label of the first condition that holds; ``otherwise`` or null if none does."""
     branches = " ".join(f"WHEN {condition} THEN {text(label)}" for label, condition in conditions.items())

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from math import ceil
 from time import sleep
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,9 @@ RETRY_DELAY_SECONDS = 60.0
 
 TILE_KEY = ("region_id", "tile_path")
 
+# Late waves of a crawl are small, and run in no more tasks than they can fill.
+_TILES_PER_TASK = 1000
+
 
 @dataclass(frozen=True)
 class SearchFilters:
@@ -92,25 +96,19 @@ def crawl(
     pending = regions.selectExpr(
         "region_id", "'' AS tile_path", "1 AS attempt", "geojson", "cast(NULL AS int) AS ring_points"
     )
-    retry = record(tile_path="tile_path", attempt="2", geojson="geojson", ring_points="ring_points")
-    half = record(
-        tile_path="concat(tile_path, side)", attempt="1", geojson=rings.to_geojson("half"), ring_points="size(half)"
-    )
     waves = []
     while True:
         wave, calls_for = checkpoint_and_measure(
             _halve_refused(_send(pending, transport, filters)),
             retries="count_if(action = 'retry')",
-            halvings="count(halves)",
+            halves="2 * count(halves)",
         )
         waves.append(wave)
         if not any(calls_for.values()):
             break
         if calls_for["retries"]:
             sleep(retry_delay)
-        pending = wave.selectExpr(
-            "region_id", f"inline(if(action = 'retry', array({retry}), transform(halves, (half, side) -> {half})))"
-        ).hint("rebalance")
+        pending = _follow_ups(wave).coalesce(ceil(sum(calls_for.values()) / _TILES_PER_TASK))
 
     outcome = first_that_applies(
         {"accepted": "action = 'ok'", "split": "halves IS NOT NULL", "unsplittable": "action = 'split'"},
@@ -167,6 +165,17 @@ def _send(tiles: DataFrame, transport: Transport, filters: SearchFilters) -> Dat
     return transport.send(requests).drop("request_body", "filters")
 
 
+def _follow_ups(wave: DataFrame) -> DataFrame:
+    """The requests that a wave calls for: throttled tiles once more, and the halves of refused ones."""
+    retry = record(tile_path="tile_path", attempt="2", geojson="geojson", ring_points="ring_points")
+    half = record(
+        tile_path="concat(tile_path, side)", attempt="1", geojson=rings.to_geojson("half"), ring_points="size(half)"
+    )
+    return wave.selectExpr(
+        "region_id", f"inline(if(action = 'retry', array({retry}), transform(halves, (half, side) -> {half})))"
+    )
+
+
 def _halve_refused(answered: DataFrame) -> DataFrame:
     """Add the ``halves`` of tiles that were too large, and keep a geometry only where it is sent again."""
     parsed = json.parse(answered, "if(action = 'split', geojson, NULL)", "geometry")

@@ -10,7 +10,7 @@ from deedflow.operators.boundaries import file_faults, read_regions
 from deedflow.operators.flatten import ErrorPolicy, Flattened, assign_ids, build_tables, flatten
 from deedflow.operators.search import DEFAULT_FILTERS, RETRY_DELAY_SECONDS, SearchFilters, crawl
 from deedflow.scaling.checkpoints import checkpoint
-from deedflow.scaling.joins import join_on, lookup_table, union_all
+from deedflow.scaling.joins import join_on, lookup_table, spread, union_all
 from deedflow.sources.stage import Stage
 from deedflow.sources.transport import Transport
 
@@ -35,7 +35,8 @@ def extract(
     regions = read_regions(boundary_files).where("has_geometry")
     tiles = checkpoint(crawl(regions, transport, filters, retry_delay).hint("rebalance"))
     accepted = lookup_table(tiles.where("outcome = 'accepted'").select("response_id"))
-    flattened = flatten(transport.archive().join(accepted, "response_id", "left_semi"), on_error)
+    archive = spread(transport.archive(), "response_id")
+    flattened = flatten(archive.join(accepted, "response_id", "left_semi"), on_error)
     logs = {
         "boundary_faults": file_faults(boundary_files).where("verdict != 'ok' OR non_objects + without_geometry > 0"),
         "dropped_tiles": tiles.where("outcome IN ('dropped', 'unsplittable')"),

@@ -12,7 +12,7 @@ from deedflow.plans.extract import extract
 from deedflow.plans.refresh import StepFailed, refresh
 from deedflow.scaling.checkpoints import scratch_folder
 from deedflow.schemas import Tables
-from deedflow.sources.dataset import read_table
+from deedflow.sources.dataset import read_spread, read_table
 from deedflow.sources.export import Export
 from deedflow.sources.stage import Stage
 from deedflow.sources.transport import RecordedTransport
@@ -47,7 +47,7 @@ def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_region_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search each region, halving refused polygons, and report the outcome of every requested tile."""
-    regions = read_boundary_regions(spark, data_dir).where("has_geometry")
+    regions = boundaries.read_regions(read_spread(spark, data_dir, "boundary_files")).where("has_geometry")
     return search.crawl(regions, RecordedTransport(read_table(spark, data_dir, "responses")), retry_delay=0)
 
 
@@ -60,7 +60,7 @@ def extract_regions_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extract job and report what was staged for each region."""
     transport = RecordedTransport(read_table(spark, data_dir, "responses"))
     stage = Stage(spark, scratch_folder(spark, "stage"))
-    return extract(read_table(spark, data_dir, "boundary_files"), transport, stage, retry_delay=0)
+    return extract(read_spread(spark, data_dir, "boundary_files"), transport, stage, retry_delay=0)
 
 
 def extract_curate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def extract_curate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = scratch_folder(spark, "refresh")
     transport = RecordedTransport(read_table(spark, data_dir, "responses"))
     try:
-        refresh(spark, read_table(spark, data_dir, "boundary_files"), transport, output_dir, retry_delay=0)
+        refresh(spark, read_spread(spark, data_dir, "boundary_files"), transport, output_dir, retry_delay=0)
         published = Tables(*map(spark.table, Tables._fields))
     except StepFailed as failure:
         if not isinstance(failure.__cause__, ConstraintError):

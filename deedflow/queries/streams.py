@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.operators.flatten import DOCUMENT_ORDER
 from deedflow.scaling.checkpoints import scratch_folder
-from deedflow.sources.dataset import read_table
+from deedflow.sources.dataset import read_spread, read_table
 from deedflow.streaming import ingest, reports, totals
 from deedflow.streaming.backfill import backfill
 from deedflow.streaming.job import StreamJob
@@ -53,7 +53,7 @@ def stream_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_area_sale_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving sales against the search areas and keep yearly totals for each."""
-    job = totals.AreaTotals(spark, scratch_folder(spark, "stream"), read_table(spark, data_dir, "search_areas"))
+    job = totals.AreaTotals(spark, scratch_folder(spark, "stream"), read_spread(spark, data_dir, "search_areas"))
     return backfill(job, read_table(spark, data_dir, "sale_points"))
 
 

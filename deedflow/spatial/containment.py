@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 
 from deedflow.functions import coverage, json, rings
-from deedflow.functions.sql import derive, derive_once, first_that_applies, named, record
+from deedflow.functions.sql import array, derive, derive_once, double, first_that_applies, named, record
 from deedflow.functions.values import is_finite
 from deedflow.scaling.checkpoints import checkpoint_and_measure
 from deedflow.scaling.joins import broadcast_if_small
 from deedflow.spatial import grid
 
-_ENTRY_BYTES = 256
+_ENTRY_BYTES = 160
 _EDGE_BYTES = 48
 
 
@@ -31,7 +31,8 @@ class AreaIndex:
 
     Areas differ in size by orders of magnitude, so each goes on the grid where it spans a few cells, and a
     point looks up its one cell on every grid in use. A point thus meets an area at most once and nothing
-    needs deduplicating. A cell keeps only the edges of its own row, all that a horizontal ray can cross.
+    needs deduplicating. A cell keeps only what decides its own points, so even against an outline of
+    thousands of edges a point is tested on a handful.
 
     The index is measured. If it is small it is broadcast and the points are not shuffled at all; otherwise
     both sides are shuffled by cell, and adaptive execution splits the cells of dense towns.
@@ -40,45 +41,25 @@ class AreaIndex:
     def __init__(self, shapes: DataFrame):
         """``shapes`` comes from ``read_shapes``; its other columns are what ``locate`` adds to a point."""
         self._labels = [name for name in shapes.columns if name != "polygons"]
-        edge_count = "size(flatten(flatten(polygons.rings)))"
-        # Long outlines get more rows, so that each row has fewer edges.
-        cells_across = f"greatest(4, cbrt({edge_count}))"
-        widest = f"array_max(transform(polygons, part -> {grid.extent('part.box')}))"
-
-        def touched(axis: str) -> str:
-            numbers = grid.cells(f"part.box.min_{axis}", f"part.box.max_{axis}", "_width")
-            return f"explode(array_distinct(flatten(transform(polygons, part -> {numbers}))))"
-
-        bottom, top = "_row * _width", "(_row + 1d) * _width"
-        in_row = record(
-            box="part.box",
-            rings=f"transform(part.rings, outline -> filter(outline, edge -> {coverage.spans('edge', 'y', bottom, top)}))",
-        )
-        crossing_row = f"filter(polygons, part -> part.box.min_y <= {top} AND part.box.max_y >= {bottom})"
-
-        levelled = derive_once(shapes, _level=grid.level_for(f"{widest} / {cells_across}"))
-        rows = derive(levelled, _width=grid.cell_width("_level")).selectExpr("*", f"{touched('y')} AS _row")
-        entries = derive(rows, polygons=f"transform({crossing_row}, part -> {in_row})").selectExpr(
-            *self._labels, "polygons", "_width", "_row", f"{touched('x')} AS _column"
-        )
         entries, measured = checkpoint_and_measure(
-            entries, widths="collect_set(_width)", size=f"sum({_ENTRY_BYTES} + {_EDGE_BYTES}L * {edge_count})"
+            _cell_entries(shapes, self._labels),
+            widths="collect_set(_width)",
+            size=f"sum({_ENTRY_BYTES} + {_EDGE_BYTES}L * size(flatten(flatten(_polygons))))",
         )
         self._entries = broadcast_if_small(entries, measured["size"])
         self._widths = sorted(measured["widths"])
 
     def locate(self, points: DataFrame) -> DataFrame:
         """One row per point ``(x, y, ...)`` and area that covers it. Points must be finite to match."""
-        widths = "cast(array({}) AS array<double>)".format(", ".join(f"{width!r}d" for width in self._widths))
+        widths = array(map(double, self._widths), "double")
         probes = derive(
             points.where(is_finite("x", "y")).selectExpr("*", f"explode({widths}) AS _width"),
             _row=grid.cell("y", "_width"),
             _column=grid.cell("x", "_width"),
         )
-        in_box = "x >= part.box.min_x AND x <= part.box.max_x AND y >= part.box.min_y AND y <= part.box.max_y"
         return (
             probes.join(self._entries, ["_width", "_row", "_column"])
-            .where(f"exists(polygons, part -> {in_box} AND {coverage.covers('part.rings', 'x', 'y')})")
+            .where(f"exists(_polygons, polygon -> {coverage.covers('polygon', 'x', 'y')})")
             .select(*self._labels, *points.columns)
         )
 
@@ -101,3 +82,29 @@ def assign_regions(points: DataFrame, regions: DataFrame) -> DataFrame:
     return points.join(found, "idmutation", "left").selectExpr(
         "idmutation", "region_id", "coalesce(regions, 0) AS regions", f"{verdict} AS verdict"
     )
+
+
+def _cell_entries(shapes: DataFrame, labels: list[str]) -> DataFrame:
+    """One row per shape and cell that one of its polygons' boxes touches, with what matters in that cell."""
+
+    def touched(axis: str) -> str:
+        numbers = grid.cells(f"part.box.min_{axis}", f"part.box.max_{axis}", "_width")
+        return f"explode(array_distinct(flatten(transform(polygons, part -> {numbers}))))"
+
+    def reaching(axis: str, narrowed: str) -> str:
+        parts = f"filter(polygons, part -> part.box.min_{axis} <= _high AND part.box.max_{axis} >= _low)"
+        return f"transform({parts}, part -> {narrowed})"
+
+    # Long outlines get more cells, about one per edge.
+    cells_across = "greatest(3, sqrt(size(flatten(flatten(polygons.rings)))) - 2)"
+    widest = f"array_max(transform(polygons, part -> {grid.extent('part.box')}))"
+    sized = derive_once(shapes, _width=grid.cell_width(grid.level_for(f"{widest} / {cells_across}")))
+
+    rows = derive(sized.selectExpr("*", f"{touched('y')} AS _row"), _low="_row * _width", _high="(_row + 1d) * _width")
+    in_row = record(box="part.box", rings=coverage.within_band("part.rings", "_low", "_high"))
+    rows = derive(rows, polygons=reaching("y", in_row))
+
+    cells = rows.selectExpr("*", f"{touched('x')} AS _column")
+    cells = derive(cells, _low="_column * _width", _high="(_column + 1d) * _width")
+    in_cell = reaching("x", coverage.within_column("part.rings", "_low", "_high"))
+    return cells.selectExpr(*labels, "_width", "_row", "_column", f"{in_cell} AS _polygons")

@@ -1,7 +1,7 @@
 """Square grids, which turn "near" and "inside" into equi-joins. The builders return SQL expressions."""
 
-# Cells of level n are 4^n wide. The finest, about a millionth of a degree, also takes flat shapes.
-_FINEST_LEVEL = -10
+# Cells of level n are 4^n wide. The finest, about 25 metres, also takes all smaller shapes.
+_FINEST_LEVEL = -6
 
 
 def level_for(width: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from deedflow.functions import coverage
-from deedflow.functions.sql import derive, derive_once, let, named, record
+from deedflow.functions.sql import array, derive, derive_once, let, named, record
 from deedflow.scaling.checkpoints import checkpoint_and_measure
 from deedflow.scaling.joins import join_on, lookup_table
 from deedflow.spatial import grid
@@ -71,33 +71,45 @@ def _meeting_shapes(polygons: DataFrame, levels: list[int]) -> DataFrame:
             .selectExpr("grid", "cell_x", "cell_y", f"struct(shape, level, box, rings, corners) AS {role}")
         )
 
-    grids = f"explode(cast(array({', '.join(map(str, sorted(levels)))}) AS array<int>)) AS grid"
-    guests = on_grid(polygons.selectExpr("*", grids).where("grid >= level"), "guest")
+    everywhere = polygons.selectExpr("*", f"explode({array(sorted(levels), 'int')}) AS grid")
+    guests = on_grid(everywhere.where("grid >= level"), "guest")
     hosts = on_grid(derive(polygons, grid="level"), "host")
 
-    shared = record(
-        **{
-            f"{bound}_{axis}": f"{inner}(guest.box.{bound}_{axis}, host.box.{bound}_{axis})"
-            for bound, inner in (("min", "greatest"), ("max", "least"))
-            for axis in "xy"
-        }
-    )
-    is_first_cell = " AND ".join(
-        f"shared.min_{axis} <= shared.max_{axis} AND cell_{axis} = {grid.cell(f'shared.min_{axis}', grid.cell_width('grid'))}"
+    shared = {
+        f"{bound}_{axis}": f"{inner}(guest.box.{bound}_{axis}, host.box.{bound}_{axis})"
+        for bound, inner in (("min", "greatest"), ("max", "least"))
         for axis in "xy"
+    }
+    conditions = ["guest.shape != host.shape", "(guest.level < host.level OR guest.shape < host.shape)"]
+    for axis in "xy":
+        low, high = shared[f"min_{axis}"], shared[f"max_{axis}"]
+        conditions += [f"{low} <= {high}", f"cell_{axis} = {grid.cell(low, grid.cell_width('grid'))}"]
+    return (
+        guests.join(hosts.hint("merge"), ["grid", "cell_x", "cell_y"])
+        .where(" AND ".join([*conditions, let("shared", record(**shared), _share_a_point())]))
+        .selectExpr("least(guest.shape, host.shape) AS a", "greatest(guest.shape, host.shape) AS b")
     )
 
+
+def _share_a_point() -> str:
+    """Whether ``guest`` and ``host``, whose boxes have the box ``shared`` in common, cover a common point.
+
+    If they do, then among those points is a corner of one of them or a point where their outlines meet.
+    """
+
     def any_in_both(points: str) -> str:
+        in_box = " AND ".join(
+            f"greatest(shared.min_{axis} - point.{axis}, point.{axis} - shared.max_{axis}) <= {coverage.TOLERANCE}"
+            for axis in "xy"
+        )
         covered = coverage.covers("either", "point.x", "point.y")
-        return f"exists({points}, point -> forall(array(guest.rings, host.rings), either -> {covered}))"
-
-    # Whatever two polygons share has a corner of one of them in it, or a point where their outlines meet.
-    outlines = "array(flatten(guest.rings), flatten(host.rings))"
-    contacts = let("sides", outlines, coverage.contacts("sides[0]", "sides[1]", "shared"))
-    meet = f"{any_in_both('concat(guest.corners, host.corners)')} OR {any_in_both(contacts)}"
-    is_ordered = "guest.shape != host.shape AND (guest.level < host.level OR guest.shape < host.shape)"
-    return (
-        guests.join(hosts.hint("merge"), ["grid", "cell_x", "cell_y"])
-        .where(f"{is_ordered} AND {let('shared', shared, f'{is_first_cell} AND ({meet})')}")
-        .selectExpr("least(guest.shape, host.shape) AS a", "greatest(guest.shape, host.shape) AS b")
+        return f"exists({points}, point -> {in_box} AND forall(pair, either -> {covered}))"
+
+    contacts = coverage.contacts("sides[0]", "sides[1]", "shared")
+    contacts = let("sides", "transform(pair, either -> flatten(either))", contacts)
+    trimmed = coverage.within_band("either", "shared.min_y", "shared.max_y")
+    return let(
+        "pair",
+        f"transform(array(guest.rings, host.rings), either -> {trimmed})",
+        f"{any_in_both('concat(guest.corners, host.corners)')} OR {any_in_both(contacts)}",
     )

@@ -4,6 +4,7 @@ A final tile is ``accepted``, ``too_deep`` (it reached the depth limit) or ``uns
 """
 
 from collections.abc import Callable
+from math import inf
 
 from pyspark.sql import DataFrame
 
@@ -20,8 +21,11 @@ SizeTest = Callable[[str], str]
 # A row is halved this often in one go, so it never grows into more than 16 tiles.
 _LEVELS_PER_PASS = 4
 
-# Generously, the bytes that one tile's key and cuts take up in a broadcast.
-_CUTS_BYTES = 128 << _LEVELS_PER_PASS
+# While sales are counted, a tile has the box that the cuts above it leave; a whole area's is unbounded.
+_WHOLE_AREA = record(
+    path="''", ring="ring", min_x=double(-inf), max_x=double(inf), min_y=double(-inf), max_y=double(inf)
+)
+_BOX_BYTES = 128
 
 
 def larger_than(max_area: float) -> SizeTest:
@@ -65,93 +69,85 @@ def tile_by_count(areas: DataFrame, points: DataFrame, max_sales: int, max_depth
     """The final tiles ``(area_id, tile_path, outcome, sales)`` of every well-formed area.
 
     A sale on a cut belongs to both halves. Where a tile is cut depends on its ring alone, so each pass
-    works out several levels of cuts below every overfull tile, sends its sales down all of them at once
-    and counts. Sales are only ever joined and counted, never gathered by area.
+    works out several levels of tiles below every overfull one and counts the sales in all of them at once.
+    Sales are only ever joined and counted, never gathered by area.
     """
     shapes = checkpoint(read_shapes(areas))
-    sales = AreaIndex(shapes).locate(points.select("x", "y"))
-    sales = checkpoint(sales.selectExpr("area_id", "'' AS tile_path", "x", "y"))
+    sales = checkpoint(AreaIndex(shapes).locate(points.select("x", "y")).selectExpr("*", "'' AS parent"))
     tiles = (
         read_rings(areas)
         .join(shapes.select("area_id"), "area_id")
         .join(sales.groupBy("area_id").count(), "area_id", "left")
-        .selectExpr("area_id", "'' AS tile_path", "ring", "coalesce(count, 0) AS sales")
+        .selectExpr("area_id", "'' AS parent", f"{_WHOLE_AREA} AS tile", "coalesce(count, 0) AS sales")
     )
 
-    is_open = f"sales > {max_sales} AND length(tile_path) < {max_depth}"
+    is_open = f"sales > {max_sales} AND length(tile.path) < {max_depth}"
     finished = []
-    while True:
-        planned = derive(tiles, below=f"if({is_open}, {_tiles_below(max_depth)}, array())").drop("ring")
+    for depth in range(0, max_depth, _LEVELS_PER_PASS):
+        planned = derive(tiles, below=f"if({is_open}, {_tiles_below(max_depth)}, array())")
         planned, halved = checkpoint_and_count(planned, "size(below) > 0")
-        finished.append(planned.where("size(below) = 0"))
+        tiles = planned.where("size(below) = 0")
         if not halved:
             break
+        finished.append(tiles)
         parents = planned.where("size(below) > 0")
-        sales = checkpoint(_send_down(sales, parents, halved))
-        tiles = _tiles_needed(parents, sales, max_sales)
+        if depth:
+            moved = _sales_in(parents.select("area_id", "parent", "tile"), halved, sales)
+            sales = checkpoint(moved.selectExpr("area_id", "x", "y", "path AS parent"))
+        candidates = parents.selectExpr("area_id", "tile.path AS parent", "explode(below) AS tile")
+        tiles = _tiles_needed(parents, _sales_in(candidates, halved << (_LEVELS_PER_PASS + 1), sales), max_sales)
 
     outcome = first_that_applies(
-        {"accepted": f"sales <= {max_sales}", "too_deep": f"length(tile_path) >= {max_depth}"},
+        {"accepted": f"sales <= {max_sales}", "too_deep": f"length(tile.path) >= {max_depth}"},
         otherwise="unsplittable",
     )
-    return union_all(finished).selectExpr("area_id", "tile_path", f"{outcome} AS outcome", "sales")
+    final = union_all([*finished, tiles])
+    return final.selectExpr("area_id", "tile.path AS tile_path", f"{outcome} AS outcome", "sales")
 
 
 def _tiles_below(max_depth: int) -> str:
-    """All tiles within a pass below ``(tile_path, ring)``, each with the box that the cuts above leave it."""
+    """All tiles within a pass below ``tile``."""
 
     def narrowed(bound: str, axis: int, side: int) -> str:
-        tighter = "least" if bound.startswith("max") else "greatest"
-        return f"if(halved.axis = {axis} AND side = {side}, {tighter}(halved.cut, tile.{bound}), tile.{bound})"
+        tighter = "greatest" if side else "least"
+        return f"if(halved.axis = {axis} AND side = {side}, {tighter}(halved.cut, node.{bound}), node.{bound})"
 
     half = record(
-        path="concat(tile.path, side)",
+        path="concat(node.path, side)",
         ring="piece",
-        min_x=narrowed("min_x", 0, 1),
-        max_x=narrowed("max_x", 0, 0),
-        min_y=narrowed("min_y", 1, 1),
-        max_y=narrowed("max_y", 1, 0),
-    )
-    halves = let("halved", rings.bisect("tile.ring"), f"transform(halved.halves, (piece, side) -> {half})")
-    low, high = "double('-inf')", "double('inf')"
-    top = record(path="tile_path", ring="ring", min_x=low, max_x=high, min_y=low, max_y=high)
-    depths = f"sequence(length(tile_path), least(length(tile_path) + {_LEVELS_PER_PASS}, {max_depth}) - 1)"
-    return f"""aggregate({depths}, array({top}),
-        (tiles, depth) -> concat(tiles, flatten(array_compact(
-            transform(filter(tiles, tile -> length(tile.path) = depth), tile -> {halves})))),
-        tiles -> filter(tiles, tile -> tile.path != tile_path))"""
-
-
-def _send_down(sales: DataFrame, parents: DataFrame, parent_count: int) -> DataFrame:
-    """One row per sale of a parent and tile below it that holds the sale."""
-    boxes = parents.selectExpr(
-        "area_id",
-        "tile_path",
-        "transform(below, tile -> struct(tile.path, tile.min_x, tile.max_x, tile.min_y, tile.max_y)) AS boxes",
-    )
-    holds = "x >= box.min_x AND x <= box.max_x AND y >= box.min_y AND y <= box.max_y"
-    return sales.join(broadcast_if_small(boxes, parent_count * _CUTS_BYTES), ["area_id", "tile_path"]).selectExpr(
-        "area_id", "tile_path AS parent", f"explode(filter(boxes, box -> {holds}).path) AS tile_path", "x", "y"
+        min_x=narrowed("min_x", axis=0, side=1),
+        max_x=narrowed("max_x", axis=0, side=0),
+        min_y=narrowed("min_y", axis=1, side=1),
+        max_y=narrowed("max_y", axis=1, side=0),
     )
+    halves = let("halved", rings.bisect("node.ring"), f"transform(halved.halves, (piece, side) -> {half})")
+    depths = f"sequence(length(tile.path), least(length(tile.path) + {_LEVELS_PER_PASS}, {max_depth}) - 1)"
+    return f"""aggregate({depths}, array(tile),
+        (nodes, depth) -> concat(nodes, flatten(array_compact(
+            transform(filter(nodes, node -> length(node.path) = depth), node -> {halves})))),
+        nodes -> slice(nodes, 2, size(nodes)))"""
 
 
-def _tiles_needed(parents: DataFrame, sales: DataFrame, max_sales: int) -> DataFrame:
-    """The tiles below the parents at which this pass stops: all above them are overfull, and they are not
-    both overfull and already halved.
-    """
+def _sales_in(tiles: DataFrame, most_tiles: int, sales: DataFrame) -> DataFrame:
+    """Each sale with the ``path`` of every tile below its ``parent`` that holds it."""
+    boxes = broadcast_if_small(tiles.select("area_id", "parent", "tile.*").drop("ring"), most_tiles * _BOX_BYTES)
+    return sales.join(boxes, ["area_id", "parent"]).where("x >= min_x AND x <= max_x AND y >= min_y AND y <= max_y")
+
+
+def _tiles_needed(parents: DataFrame, placed_sales: DataFrame, max_sales: int) -> DataFrame:
+    """The tiles at which a pass stops: the halves of overfull tiles, unless overfull and halved themselves."""
     counts = (
-        sales.groupBy("area_id", "parent", "tile_path")
+        placed_sales.groupBy("area_id", "parent", "path")
         .count()
         .groupBy("area_id", "parent")
-        .agg(*named(counts="map_from_entries(collect_list(struct(tile_path, count)))"))
-        .withColumnRenamed("parent", "tile_path")
+        .agg(*named(counts="map_from_entries(collect_list(struct(path, count)))"))
     )
+    counted = derive(parents, parent="tile.path", paths="below.path").join(counts, ["area_id", "parent"])
 
     def held(path: str) -> str:
-        return f"if({path} = tile_path, sales, coalesce(try_element_at(counts, {path}), 0))"
+        return f"if({path} = parent, sales, coalesce(try_element_at(counts, {path}), 0))"
 
-    is_needed = f"""{held("left(tile.path, length(tile.path) - 1)")} > {max_sales}
-        AND NOT ({held("tile.path")} > {max_sales} AND array_contains(paths, concat(tile.path, '0')))"""
-    needed = record(tile_path="tile.path", ring="tile.ring", sales=held("tile.path"))
-    counted = derive_once(parents.join(counts, ["area_id", "tile_path"]), paths="below.path")
-    return counted.selectExpr("area_id", f"inline(transform(filter(below, tile -> {is_needed}), tile -> {needed}))")
+    is_needed = f"""{held("left(node.path, length(node.path) - 1)")} > {max_sales}
+        AND NOT ({held("node.path")} > {max_sales} AND array_contains(paths, concat(node.path, '0')))"""
+    needed = f"transform(filter(below, node -> {is_needed}), node -> {record(tile='node', sales=held('node.path'))})"
+    return counted.selectExpr("area_id", "parent", f"inline({needed})")
