@@ -96,8 +96,12 @@ def top_sales(mutations: DataFrame, places: int = 10) -> DataFrame:
         price=SALE_PRICE,
         parcels="count(DISTINCT idpar)",
     )
-    ranked = derive(sales, place="row_number() OVER (PARTITION BY department, sale_year ORDER BY price DESC, idmutation)")
-    return ranked.where(f"place <= {places}").select("department", "sale_year", "place", "idmutation", "price", "parcels")
+    ranked = derive(
+        sales, place="row_number() OVER (PARTITION BY department, sale_year ORDER BY price DESC, idmutation)"
+    )
+    return ranked.where(f"place <= {places}").select(
+        "department", "sale_year", "place", "idmutation", "price", "parcels"
+    )
 
 
 def street_directory(mutations: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def previous_sales(new_rows: DataFrame, history: DataFrame) -> DataFrame:
     timeline = derive(timeline, runner_up=latest("if(sale.idmutation != best.idmutation, best, NULL)"))
     answers = timeline.where("sale IS NULL AND best IS NOT NULL").drop("sale")
     answered = derive(
-        join_on(asking, answers, ["idpar", "datemut"], "left"), found="if(best.idmutation = idmutation, runner_up, best)"
+        join_on(asking, answers, ["idpar", "datemut"], "left"),
+        found="if(best.idmutation = idmutation, runner_up, best)",
     )
     return answered.selectExpr(
         *asking.columns,
@@ -104,10 +105,14 @@ def repeat_sales_index(mutations: DataFrame) -> DataFrame:
     rows = having(mutations, "idmutation", "idpar", "datemut").where(f"vendu AND {IS_PRICED}")
     deal = "struct(idpar, datemut, double(valeur_fonciere) AS price)"
     simple = per_sale(rows, deal=f"min({deal})", last_deal=f"max({deal})").where("deal = last_deal")
-    resales = link_in_order(simple.select("idmutation", "deal.*"), "idpar", ["datemut", "idmutation"], ["datemut", "price"])
+    resales = link_in_order(
+        simple.select("idmutation", "deal.*"), "idpar", ["datemut", "idmutation"], ["datemut", "price"]
+    )
     moves = (
         resales.selectExpr(
-            "trunc(datemut, 'quarter') AS bought", "trunc(next.datemut, 'quarter') AS sold", "ln(next.price / price) AS gain"
+            "trunc(datemut, 'quarter') AS bought",
+            "trunc(next.datemut, 'quarter') AS sold",
+            "ln(next.price / price) AS gain",
         )
         .where("bought != sold")
         .groupBy("bought", "sold")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from deedflow.analytics.sales import IS_PRICED, SALE_DATE, SALE_DEPARTMENT, SALE_PRICE, distinct_land, having, per_sale
 from deedflow.functions.names import commune_name
-from deedflow.functions.sql import derive, double, named, text
+from deedflow.functions.sql import array, derive, double, named, text
 from deedflow.functions.values import department
 from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_measure
 from deedflow.scaling.joins import join_on, lookup_table
@@ -93,7 +93,9 @@ def value_sales(tables: Tables, test_from: date = TEST_FROM) -> Scored:
 
     medians = sales.where("is_training").groupBy("typologie").agg(*named(typical="percentile_approx(log_price, 0.5)"))
     fitted = join_on(sales, lookup_table(medians), ["typologie"], "left")
-    fitted = derive(fitted, **dict.fromkeys(["typical", "estimate"], f"coalesce(typical, {double(overall['level'] or 0)})"))
+    fitted = derive(
+        fitted, **dict.fromkeys(["typical", "estimate"], f"coalesce(typical, {double(overall['level'] or 0)})")
+    )
     for keys, variable, prior in _PRICE_TERMS:
         fitted = _add_term(fitted, keys, variable, prior)
 
@@ -115,7 +117,7 @@ def infer_property_types(tables: Tables, test_from: date = TEST_FROM) -> Scored:
     is_training = f"known_type IS NOT NULL AND datemut < DATE '{test_from}'"
     training, asked = sales.where(is_training), sales.where(f"NOT ({is_training})")
     types = _commonest(training, "known_type", _MAX_TYPES)
-    labels = "cast(array({}) AS array<string>)".format(", ".join(map(text, types)))
+    labels = array(map(text, types), "string")
     if len(types) > 1:
         # The tree samples rows to place its thresholds, so they are laid out the same way every time.
         examples = (
@@ -130,7 +132,7 @@ def infer_property_types(tables: Tables, test_from: date = TEST_FROM) -> Scored:
     else:
         asked = derive(asked, prediction="0")
     return _score(
-        derive(asked, predicted_type=f"get({labels}, int(prediction))").select("idmutation", "known_type", "predicted_type"),
+        asked.selectExpr("idmutation", "known_type", f"get({labels}, int(prediction)) AS predicted_type"),
         ["idmutation", "known_type", "predicted_type"],
         "accuracy",
         model="avg(double(predicted_type = known_type))",
@@ -143,7 +145,13 @@ def segment_communes(mutations: DataFrame, segments: int = 4, min_deals: int = 1
     deals = (
         having(mutations, "idmutation", "idpar", "commune", "typologie")
         .where(IS_PRICED)
-        .selectExpr(f"{department()} AS department", f"{commune_name()} AS commune", "idmutation", "typologie", "valeur_fonciere")
+        .selectExpr(
+            f"{department()} AS department",
+            f"{commune_name()} AS commune",
+            "idmutation",
+            "typologie",
+            "valeur_fonciere",
+        )
         .distinct()
     )
     features = {"mean_log_price": "avg(ln(valeur_fonciere))", "flat_share": "avg(double(typologie = 'Appartement'))"}
@@ -176,19 +184,19 @@ def forecast_sales(mutations: DataFrame, year: int) -> Scored:
         .groupBy("department", "sale_year", "month")
         .agg(*named(sales="count(*)"))
     )
-    national = counts.where(f"sale_year < {year}").groupBy("sale_year", "month").agg(*named(sales="sum(sales)")).toArrow()
+    is_past = f"sale_year < {year}"
+    national = counts.where(is_past).groupBy("sale_year", "month").agg(*named(sales="sum(sales)")).toArrow()
     ages = year - 1 - national["sale_year"].to_numpy()
     by_age = np.bincount(ages, national["sales"], minlength=1)
     by_month = np.bincount(national["month"].to_numpy() - 1, national["sales"], minlength=12)
     recent = by_age[:_TREND_YEARS]
     expected = np.polyval(np.polyfit(np.arange(len(recent)), recent, 1), -1) if len(recent) > 3 else recent[0]
     per_weighted_sale = max(expected, 0) / ((by_age * _YEARLY_DECAY ** np.arange(len(by_age))).sum() or 1)
-    season = "array({})".format(", ".join(map(double, by_month / (by_month.sum() or 1))))
+    season = array(map(double, by_month / (by_month.sum() or 1)), "double")
 
     def by_calendar_month(condition: str) -> str:
-        return "array({})".format(", ".join(f"sum(if({condition} AND month = {m}, sales, 0))" for m in range(1, 13)))
+        return array((f"sum(if({condition} AND month = {month}, sales, 0))" for month in range(1, 13)), "bigint")
 
-    is_past = f"sale_year < {year}"
     departments = counts.groupBy("department").agg(
         *named(
             past=f"sum(if({is_past}, sales, 0))",

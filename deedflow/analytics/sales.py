@@ -56,6 +56,8 @@ def sale_totals(tables: Tables) -> DataFrame:
 def with_class_totals(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
     """The mutations rows, each with the number (``class_rows``) and ``surface_total`` of its classes."""
     key = [*by, "idg"]
-    totals = having(tables.classes, "idg").groupBy(*key).agg(*named(class_rows="count(*)", surface_total=total("surface")))
+    totals = having(tables.classes, "idg").groupBy(*key).agg(
+        *named(class_rows="count(*)", surface_total=total("surface"))
+    )
     joined = join_on(tables.mutations, totals, key, "left")
     return derive(joined, class_rows="coalesce(class_rows, 0)", surface_total="coalesce(surface_total, 0)")

@@ -42,7 +42,9 @@ def price_percentiles(
 
 def distinct_summaries(mutations: DataFrame) -> DataFrame:
     """Per department and year: the row count and HyperLogLog sketches of its parcels and its sales."""
-    rows = derive(having(mutations, "idpar", "idmutation", "datemut"), department=department(), sale_year="year(datemut)")
+    rows = derive(
+        having(mutations, "idpar", "idmutation", "datemut"), department=department(), sale_year="year(datemut)"
+    )
     return rows.groupBy("department", "sale_year").agg(
         *named(
             row_count="count(*)",
@@ -77,12 +79,19 @@ def heavy_keys(table: DataFrame, columns: Sequence[str], share: float = 0.002) -
     partial = (
         derive(table, _group=f"pmod(spark_partition_id(), {_MERGE_GROUPS})")
         .groupBy("_group")
-        .agg(*named(total_rows="count(*)", **{name: f"approx_top_k_accumulate(string({name}), {tracked})" for name in columns}))
+        .agg(
+            *named(
+                total_rows="count(*)",
+                **{name: f"approx_top_k_accumulate(string({name}), {tracked})" for name in columns},
+            )
+        )
     )
     merged = partial.groupBy(*named(everything="true")).agg(
         *named(total_rows="sum(total_rows)", **{name: f"approx_top_k_combine({name}, {tracked})" for name in columns})
     )
-    tops = ", ".join(record(column_name=text(name), top=f"approx_top_k_estimate({name}, {reported})") for name in columns)
+    tops = ", ".join(
+        record(column_name=text(name), top=f"approx_top_k_estimate({name}, {reported})") for name in columns
+    )
     return (
         merged.selectExpr("total_rows", f"inline(array({tops}))")
         .selectExpr("total_rows", "column_name", "inline(top)")

@@ -17,7 +17,7 @@ from deedflow.operators.checks import parse_suite
 from deedflow.operators.search import DEFAULT_FILTERS, RETRY_DELAY_SECONDS, SearchFilters, crawl
 from deedflow.plans.curate import ConstraintError, curate, remove_refetched
 from deedflow.plans.extract import extract, resume
-from deedflow.plans.publish import Validation, find_exports, publish
+from deedflow.plans.publish import Validation, find_exports, publish, publish_to_catalog
 from deedflow.plans.refresh import StepFailed, refresh
 from deedflow.queries import catalog
 from deedflow.session import build_session
@@ -41,6 +41,10 @@ SUCCESS, STEP_FAILED, CHECKS_FAILED = 0, 1, 3
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
+    if options.run is None:
+        for name, query in catalog().items():
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        return SUCCESS
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("deedflow").setLevel(logging.INFO)
     try:
@@ -62,6 +66,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
         options.on_error,
         options.step,
     )
+    if options.database:
+        publish_to_catalog(result.export, options.database)
     _show_outcomes(result.regions)
     return _verdict(result.validation)
 
@@ -102,6 +108,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
     export = Export(spark, options.export)
     tables = export.read() if export.revisions.current() else find_exports(spark, options.export)
     suite = parse_suite(options.suite.read_text(encoding="utf-8")) if options.suite else None
+    if options.database:
+        publish_to_catalog(export, options.database)
     status = _verdict(publish(tables, suite))
     if options.sql:
         spark.sql(options.sql).show(truncate=False)
@@ -127,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
         name = run.__name__.lstrip("_")
         commands[name] = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         commands[name].set_defaults(run=run)
+    subparsers.add_parser("queries", help="List the ready-made queries.").set_defaults(run=None)
 
     def option(used_by: str, flag: str, meaning: str, **settings) -> None:
         for name in used_by.split():
@@ -134,21 +143,39 @@ def _parser() -> argparse.ArgumentParser:
 
     searching = "refresh fetch extract"
     option(searching, "--boundaries", "folder of GeoJSON boundary files", required=True)
-    option(f"{searching} resume", "--replies", "stored replies; with --endpoint-file, where to store them", required=True)
+    option(
+        f"{searching} resume", "--replies", "stored replies; with --endpoint-file, where to store them", required=True
+    )
     option(searching, "--endpoint-file", "local file with the live search URL, credentials included", type=Path)
     option(searching, "--max-in-flight", "concurrent live requests", type=int, default=MAX_IN_FLIGHT)
     option(searching, "--retry-delay", "seconds before a live retry", type=float, default=RETRY_DELAY_SECONDS)
     option(searching, "--max-price", "highest price to search for", type=float, default=DEFAULT_FILTERS.max_price)
-    option(searching, "--before", "search sales before this day", type=date.fromisoformat, default=DEFAULT_FILTERS.before)
-    option("refresh extract resume", "--on-error", "what a malformed record costs", choices=["truncate", "skip"], default="truncate")
+    option(
+        searching, "--before", "search sales before this day", type=date.fromisoformat, default=DEFAULT_FILTERS.before
+    )
+    option(
+        "refresh extract resume",
+        "--on-error",
+        "what a malformed record costs",
+        choices=["truncate", "skip"],
+        default="truncate",
+    )
     option("refresh", "--output", "folder for the stage, the export and the reports", required=True)
     option("extract resume curate", "--stage", "the stage's folder", required=True)
     option("curate publish", "--export", "the export's folder", required=True)
-    option("refresh curate", "--drop-refetched", "remove sales fetched twice", dest="step", action="store_const", const=remove_refetched)
+    option(
+        "refresh curate",
+        "--drop-refetched",
+        "remove sales fetched twice",
+        dest="step",
+        action="store_const",
+        const=remove_refetched,
+    )
     option("curate", "--id-type", "type of the exported identifiers", choices=["bigint", "int"], default="bigint")
+    option("refresh publish", "--database", "catalog database in which to keep permanent views on the export")
     option("publish", "--suite", "TOML file of checks to run instead of the default ten", type=Path)
     option("publish", "--sql", "a query on the views mutations and classes to show afterwards")
-    option("query", "name", f"one of: {', '.join(catalog())}", choices=catalog(), metavar="NAME")
+    option("query", "name", "a name from the queries command", choices=catalog(), metavar="NAME")
     option("query", "--data", "the data folder", required=True)
     option("query", "--output", "new folder for the result as Parquet; without it the first rows are shown")
     return parser

@@ -55,7 +55,9 @@ def load_violations(typed: Tables, by: Sequence[str] = ()) -> DataFrame:
 
     rows = union_all(
         table.select(
-            *by, "idg", *named(is_parent=str(name == "mutations"), unfit=any_null(name, True), blank=any_null(name, False))
+            *by, "idg", *named(
+                is_parent=str(name == "mutations"), unfit=any_null(name, True), blank=any_null(name, False)
+            )
         )
         for name, table in typed._asdict().items()
     )

@@ -31,7 +31,9 @@ def profile_columns(table: DataFrame) -> DataFrame:
     is_text = "array({})[place]".format(", ".join(str(kind == "string") for _, kind in table.dtypes))
     return (
         frequencies.unionByName(blanks)
-        .selectExpr(f"array({names})[place] AS column_name", "value", "uses", f"if({is_text}, length(value), NULL) AS width")
+        .selectExpr(
+            f"array({names})[place] AS column_name", "value", "uses", f"if({is_text}, length(value), NULL) AS width"
+        )
         .groupBy("column_name")
         .agg(
             *named(

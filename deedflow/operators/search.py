@@ -1,4 +1,4 @@
-"""Searching regions through a transport: requests, retries, halving, and the gaps that remain."""
+"""Searching regions through a transport: requests, retries and halving."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -9,9 +9,9 @@ from time import sleep
 from pyspark.sql import DataFrame
 
 from deedflow.functions import json, replies, rings
-from deedflow.functions.sql import derive, double, first_that_applies, named, record, text
+from deedflow.functions.sql import derive, double, first_that_applies, record, text
 from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_count, checkpoint_and_measure
-from deedflow.scaling.joins import join_on, union_all
+from deedflow.scaling.joins import union_all
 from deedflow.sources.transport import Transport
 
 RETRY_DELAY_SECONDS = 60.0
@@ -118,47 +118,6 @@ def crawl(
     return settled.selectExpr(*TILE_KEY, f"{outcome} AS outcome", "attempt AS attempts", "response_id", "ring_points")
 
 
-def missing_tiles(responses: DataFrame) -> DataFrame:
-    """The tiles that a crawl needed but that were neither served nor refused as too large.
-
-    A tile is needed if every tile above it was refused and never served. ``region_share`` is the part of
-    the region it stands for, and ``last_status`` that of its latest reply.
-    """
-    # Each reply also names its region's root and, if it is a refusal, its halves: they may have no reply.
-    named_paths = f"""concat(array(tile_path, ''),
-        if({replies.OVERSIZE}, array(concat(tile_path, '0'), concat(tile_path, '1')), array()))"""
-    mentions = responses.where(replies.is_tile_path("tile_path")).selectExpr(
-        "region_id",
-        f"{replies.SUCCEEDED} AS succeeded",
-        f"{replies.OVERSIZE} AS oversize",
-        "struct(fetched_at, response_id, status) AS reply",
-        f"posexplode({named_paths}) AS (mention, tile_path)",
-    )
-    tiles = checkpoint(
-        mentions.groupBy(*TILE_KEY)
-        .agg(
-            *named(
-                replies="count_if(mention = 0)",
-                served="bool_or(mention = 0 AND succeeded)",
-                refused="bool_or(mention = 0 AND oversize)",
-                last_status="max(if(mention = 0, reply, NULL)).status",
-            )
-        )
-        .where("NOT served")
-    )
-    refusals = tiles.where("refused").selectExpr("region_id", "tile_path AS above", "refused")
-    gaps = tiles.where("NOT refused").selectExpr(
-        *TILE_KEY, "replies", "last_status", f"explode({replies.lineage('tile_path')}) AS above"
-    )
-    return (
-        join_on(gaps, refusals, ["region_id", "above"], "left")
-        .groupBy(*TILE_KEY, "replies", "last_status")
-        .agg(*named(refused_above="count(refused)"))
-        .where("refused_above = length(tile_path)")
-        .selectExpr(*TILE_KEY, "replies", "last_status", "pow(0.5d, length(tile_path)) AS region_share")
-    )
-
-
 def _send(tiles: DataFrame, transport: Transport, filters: SearchFilters) -> DataFrame:
     parameters = ", ".join(text(part) for pair in filters.parameters().items() for part in pair)
     requests = derive(tiles, request_body=request_body("geojson"), filters=f"map({parameters})")

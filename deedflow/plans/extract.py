@@ -92,7 +92,9 @@ def resume(responses: DataFrame, stage: Stage, on_error: ErrorPolicy = "truncate
     committed, so its regions are simply pending. Returns the new revision, or ``None`` if nothing was left.
     """
     served = responses.where(replies.SUCCEEDED)
-    pending = lookup_table(served.select("region_id").distinct().join(finished_regions(stage), "region_id", "left_anti"))
+    pending = lookup_table(
+        served.select("region_id").distinct().join(finished_regions(stage), "region_id", "left_anti")
+    )
     if pending.isEmpty():
         return None
     return stage_regions(pending, flatten(join_on(served, pending, ["region_id"], "left_semi"), on_error), stage)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedflow.operators.checks import Check, bundled_suite, run_checks
 from deedflow.scaling.checkpoints import checkpoint_and_count
 from deedflow.schemas import CURATED_CLASSES, CURATED_MUTATIONS, Tables
+from deedflow.sources.export import Export
 from deedflow.sources.files import read_table_files
 
 
@@ -22,7 +23,10 @@ def find_exports(spark: SparkSession, folder: str, prefix: str = "") -> Tables:
     """Both curated tables from a folder's ``PREFIXmutations*.parquet`` and ``PREFIXclasses*.parquet``."""
     schemas = {"mutations": CURATED_MUTATIONS, "classes": CURATED_CLASSES}
     found = Tables(
-        *(read_table_files(spark, folder, prefix + name, schemas[name], include_folders=True) for name in Tables._fields)
+        *(
+            read_table_files(spark, folder, prefix + name, schemas[name], include_folders=True)
+            for name in Tables._fields
+        )
     )
     return found.map(lambda table: table.drop("file_name"))
 
@@ -33,6 +37,17 @@ def publish_views(tables: Tables) -> None:
         table.createOrReplaceTempView(name)
 
 
+def publish_to_catalog(export: Export, database: str) -> None:
+    """Create or replace permanent views on the export's present files, for other sessions and tools."""
+    spark = export.revisions.spark
+    for name in Tables._fields:
+        paths = export.revisions.paths(name)
+        if not paths:
+            raise FileNotFoundError(f"{export.revisions.root.path} holds no committed export")
+        files = paths[0].replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{files}`")
+
+
 def publish(tables: Tables, suite: Sequence[Check] | None = None) -> Validation:
     """Publish the views and run a suite on them, by default the bundled ``published`` one.
 

@@ -29,9 +29,10 @@ class StepFailed(Exception):
 
 @dataclass(frozen=True)
 class Refreshed:
-    """What a refresh reports: the outcome per region, and the data checks."""
+    """What a refresh leaves: the outcome per region, the export and the data checks."""
 
     regions: DataFrame
+    export: Export
     validation: Validation
 
 
@@ -68,4 +69,4 @@ def refresh(
         logger.info("Published; the data checks %s", "passed" if validation.passed else "failed")
     except Exception as error:
         raise StepFailed(step, error) from error
-    return Refreshed(regions, validation)
+    return Refreshed(regions, export, validation)

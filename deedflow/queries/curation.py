@@ -142,8 +142,12 @@ def deduplicate_natural_key(spark: SparkSession, data_dir: str) -> DataFrame:
     published = read_published(spark, data_dir)
     kept = checkpoint(dedup.keep_first(published.mutations))
     export = _new_export(spark)
-    export.overwrite(Tables(kept.drop("copies"), dedup.drop_bereft_classes(published.classes, published.mutations, kept)))
-    return with_class_totals(Tables(kept, export.read().classes)).select(*dedup.NATURAL_KEY, "idg", "copies", "class_rows")
+    export.overwrite(
+        Tables(kept.drop("copies"), dedup.drop_bereft_classes(published.classes, published.mutations, kept))
+    )
+    return with_class_totals(Tables(kept, export.read().classes)).select(
+        *dedup.NATURAL_KEY, "idg", "copies", "class_rows"
+    )
 
 
 def export_tables_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

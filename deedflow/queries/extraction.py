@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.analytics.sales import with_class_totals
 from deedflow.functions.sql import derive
-from deedflow.operators import boundaries, search
+from deedflow.operators import boundaries, crawl_audit, search
 from deedflow.plans.curate import ConstraintError
 from deedflow.plans.extract import extract
 from deedflow.plans.refresh import StepFailed, refresh
@@ -53,7 +53,23 @@ def crawl_region_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tiles_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in a finished crawl, as a work list for the next run."""
-    return search.missing_tiles(read_table(spark, data_dir, "responses"))
+    return crawl_audit.missing_tiles(read_table(spark, data_dir, "responses"))
+
+
+def missing_tile_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polygon and true area of every hole in a crawl, so that just those can be mapped or searched again."""
+    tiles = tiles_to_refetch(spark, data_dir).select(*search.TILE_KEY)
+    return crawl_audit.locate_tiles(tiles, read_boundary_regions(spark, data_dir))
+
+
+def crawl_cost_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests each boundary file took, and how many of them returned data."""
+    return crawl_audit.cost_by_file(read_table(spark, data_dir, "responses"))
+
+
+def sales_delivered_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that the service delivered more than once, and why: the origin of the stage's duplicates."""
+    return crawl_audit.repeated_deliveries(read_spread(spark, data_dir, "responses"))
 
 
 def extract_regions_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from deedflow.functions import rings
 from deedflow.functions.sql import derive
 from deedflow.operators.boundaries import read_regions
 from deedflow.operators.search import request_body
+from deedflow.scaling.checkpoints import checkpoint
 from deedflow.sources.dataset import read_spread, read_table
 from deedflow.spatial import comparables, containment, hotspots, overlap, polygons, tiling
 
@@ -77,6 +78,13 @@ def overlapping_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.overlapping_pairs(_areas(spark, data_dir))
 
 
+def neighbouring_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of boundary regions that touch: a sale on their common border is staged in both shards."""
+    regions = read_regions(read_spread(spark, data_dir, "boundary_files"))
+    pairs = overlap.overlapping_pairs(checkpoint(regions.selectExpr("region_id AS area_id", "geojson")))
+    return pairs.toDF("region_a", "region_b")
+
+
 def nearest_comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sale the five nearest sales of its type within 0.01 degrees and the two years before."""
     return comparables.nearest_comparables(read_table(spark, data_dir, "sale_points"))

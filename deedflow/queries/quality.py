@@ -57,7 +57,9 @@ def enforce_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of every key, required column and id range, and load a target only without any."""
     target = Export(spark, scratch_folder(spark, "target"))
     report = load_if_valid(read_published(spark, data_dir), checks.bundled_suite("constraints"), target)
-    return report.selectExpr("table_name", "column_name", "check_name AS rule", "failures AS violations", "load_allowed")
+    return report.selectExpr(
+        "table_name", "column_name", "check_name AS rule", "failures AS violations", "load_allowed"
+    )
 
 
 def run_custom_checks(spark: SparkSession, data_dir: str) -> DataFrame:

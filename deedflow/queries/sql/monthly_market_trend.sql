@@ -7,7 +7,8 @@ WITH sales AS (
 ),
 calendar AS (
     SELECT department,
-           unnest(generate_series(date_trunc('month', min(datemut)), max(datemut), INTERVAL 1 MONTH))::DATE AS month_start
+           unnest(generate_series(date_trunc('month', min(datemut)), max(datemut), INTERVAL 1 MONTH))::DATE
+               AS month_start
     FROM sales
     GROUP BY department
 ),

@@ -20,7 +20,7 @@ Batches = Iterator[pa.RecordBatch]
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``(node, component)`` for both ends of the edges ``(a, b)``; a component is its smallest node.
 
-    Each pass deals the edges out in bounded portions, and each task contracts what its portion connects
+    Each pass deals the edges out in bounded portions, and each task shrinks what its portion connects
     to single nodes. Nodes that several tasks saw tie these together: a smaller graph for the next pass.
     Edges are sorted by one of their ends, so a hub is split over tasks and nearby ids stay together.
     That end is picked by a fresh hash each pass, so even a long chain shrinks geometrically.
@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 def _contraction() -> Callable[[Batches], Batches]:
     """The task that labels one portion of edges; a closure, so that it is shipped to the executors."""
 
-    def contract(batches: Batches) -> Batches:
+    def label(batches: Batches) -> Batches:
         portion = list(batches)
         if not portion:
             return
@@ -65,4 +65,4 @@ def _contraction() -> Callable[[Batches], Batches]:
                 root = root[root]
         yield pa.record_batch([nodes, nodes.take(root)], names=["node", "component"])
 
-    return contract
+    return label

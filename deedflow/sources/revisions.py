@@ -86,19 +86,21 @@ class Revisions:
         """Whether a revision with this label was ever committed."""
         return any(marker.label == label for marker in self._committed())
 
-    def paths(self, name: str) -> list[str]:
-        """The folders that hold the present state of a table."""
-        folders = map(self._folder, self.current())
+    def paths(self, name: str, numbers: Sequence[int] | None = None) -> list[str]:
+        """The folders that hold a table in the given revisions, by default the current ones."""
+        folders = map(self._folder, self.current() if numbers is None else numbers)
         return [folder.child(name).path for folder in folders if name in folder.names(include_folders=True)]
 
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A table's rows from all current revisions. Given its schema, a table never written is empty."""
-        paths = self.paths(name)
-        if schema is not None:
-            return self.spark.read.schema(schema).parquet(*paths)
-        if not paths:
+    def read(
+        self, name: str, schema: StructType | str | None = None, numbers: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The rows in a table's ``paths``. Given its schema, a table that was never written is empty."""
+        paths = self.paths(name, numbers)
+        if paths:
+            return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(*paths)
+        if schema is None:
             raise FileNotFoundError(f"{self.root.path} holds no committed table {name!r}")
-        return self.spark.read.parquet(*paths)
+        return self.spark.createDataFrame([], schema).where("false")
 
     def obsolete(self) -> list[str]:
         """The folders of replaced and abandoned revisions, which no new reader needs."""

@@ -1,16 +1,17 @@
 """The stage: flattened sales waiting to be curated, as one shard of both tables per region."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedflow.functions.sql import derive, named
+from deedflow.scaling.checkpoints import checkpoint_and_measure
 from deedflow.scaling.joins import join_on, lookup_table
 from deedflow.schemas import STAGED_CLASSES, STAGED_MUTATIONS, Tables
 from deedflow.sources.revisions import Revisions
 
 _SHARD_VERSION = ("shard", "revision")
-_MANIFEST = "shard string, revision int, last_idg bigint"
 
 
 class Stage:
@@ -42,16 +43,25 @@ class Stage:
         return revision.number
 
     def read(self) -> Tables:
-        """The present version of every shard, with its ``shard`` and ``revision``."""
-        stored = Tables(
-            self.revisions.read("mutations", f"{STAGED_MUTATIONS}, {self._columns}"),
-            self.revisions.read("classes", f"{STAGED_CLASSES}, {self._columns}"),
+        """The present version of every shard, with its ``shard`` and ``revision``.
+
+        A revision whose shards were all replaced is not scanned, and rows are only filtered if some revision
+        was replaced in part.
+        """
+        live = self.revisions.current()
+        if len(live) <= 1:
+            return self._tables(live)
+        versions, found = checkpoint_and_measure(
+            derive(self._manifest(), replaced="revision < max(revision) OVER (PARTITION BY shard)"),
+            live="collect_set(if(replaced, NULL, revision))",
+            outdated="collect_set(if(replaced, revision, NULL))",
         )
-        if len(self.revisions.current()) <= 1:
+        stored = self._tables(sorted(found["live"]))
+        mixed = sorted(set(found["live"]) & set(found["outdated"]))
+        if not mixed:
             return stored
-        manifest = self.revisions.read("manifest", _MANIFEST)
-        present = lookup_table(manifest.groupBy("shard").agg(*named(revision="max(revision)")))
-        return stored.map(lambda table: join_on(table, present, _SHARD_VERSION, "left_semi"))
+        replaced = lookup_table(versions.where("replaced").where(F.col("revision").isin(mixed)).select(*_SHARD_VERSION))
+        return stored.map(lambda table: join_on(table, replaced, _SHARD_VERSION, "left_anti"))
 
     def log(self, name: str, schema: str | None = None) -> DataFrame:
         """A side table over all revisions."""
@@ -59,6 +69,13 @@ class Stage:
 
     def next_idg(self) -> int:
         """The first row id above all that were ever committed, replaced shards included."""
-        if not self.revisions.current():
-            return 0
-        return self.revisions.read("manifest", _MANIFEST).selectExpr("coalesce(max(last_idg) + 1, 0)").first()[0]
+        return self._manifest().selectExpr("coalesce(max(last_idg) + 1, 0)").first()[0]
+
+    def _manifest(self) -> DataFrame:
+        return self.revisions.read("manifest", "shard string, revision int, last_idg bigint")
+
+    def _tables(self, numbers: Sequence[int]) -> Tables:
+        return Tables(
+            self.revisions.read("mutations", f"{STAGED_MUTATIONS}, {self._columns}", numbers),
+            self.revisions.read("classes", f"{STAGED_CLASSES}, {self._columns}", numbers),
+        )

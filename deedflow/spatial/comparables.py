@@ -65,7 +65,9 @@ def nearest_comparables(points: DataFrame, wanted: Neighbourhood = DEFAULT_NEIGH
     eligible = derive(sales, day_rank=f"row_number() OVER (PARTITION BY {spot}, day ORDER BY idmutation)")
     eligible = derive(eligible.where(f"day_rank <= {wanted.count}"), span=f"day - pmod(day, {_SPAN_DAYS})")
     eligible = checkpoint(
-        derive(eligible, leads_span=f"row_number() OVER (PARTITION BY {spot}, span ORDER BY idmutation) <= {wanted.count}")
+        derive(
+            eligible, leads_span=f"row_number() OVER (PARTITION BY {spot}, span ORDER BY idmutation) <= {wanted.count}"
+        )
     )
     sites, offers = _choose_rungs(eligible, wanted)
 
@@ -121,7 +123,8 @@ def _finest_safe_rungs(crowd: DataFrame, wanted: Neighbourhood) -> DataFrame:
         half_period=grid.cell("day", str(max(wanted.max_age // 2, 1))),
     )
     square = "PARTITION BY typologie, rung, square_x, square_y"
-    earliest = derive(rungs, place=f"rank() OVER ({square}, half_period ORDER BY day)").where(f"place <= {wanted.count}")
+    earliest = derive(rungs, place=f"rank() OVER ({square}, half_period ORDER BY day)")
+    earliest = earliest.where(f"place <= {wanted.count}")
     known = f"count(*) OVER ({square} ORDER BY day RANGE BETWEEN {wanted.max_age} PRECEDING AND 1 PRECEDING)"
     unsafe = derive(earliest, known=known).where(f"known < {wanted.count}").select(*_SITE, "rung")
     stops = unsafe.unionByName(crowd.selectExpr(*_SITE, f"{past_last} AS rung"))

@@ -108,7 +108,9 @@ def _links_between_packs(spots: DataFrame, width: float, radius: float) -> list[
     limit = double(radius * radius)
     in_reach = f"""exists(one.outermost, p -> exists(other.outermost, q ->
         {grid.squared_distance("p.x", "p.y", "q.x", "q.y")} <= {limit}))"""
-    gap_x, gap_y = (f"greatest(0d, one.min_{axis} - other.max_{axis}, other.min_{axis} - one.max_{axis})" for axis in "xy")
+    gap_x, gap_y = (
+        f"greatest(0d, one.min_{axis} - other.max_{axis}, other.min_{axis} - one.max_{axis})" for axis in "xy"
+    )
     boxes_in_reach = f"{gap_x} * {gap_x} + {gap_y} * {gap_y} <= {limit}"
 
     parts = checkpoint(_summaries(derive(spots, whole="square"), width))

@@ -9,7 +9,7 @@ from math import inf
 from pyspark.sql import DataFrame
 
 from deedflow.functions import rings
-from deedflow.functions.sql import derive, derive_once, double, first_that_applies, let, named, record
+from deedflow.functions.sql import derive, double, first_that_applies, let, named, record
 from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_count
 from deedflow.scaling.joins import broadcast_if_small, union_all
 from deedflow.spatial.containment import AreaIndex, read_shapes

@@ -37,21 +37,18 @@ class FlattenReplies(StreamJob):
 
     def _append(self, batch: DataFrame, revision: Revision) -> None:
         records = checkpoint(mark_reached(read_records(spread(batch, "response_id"))))
-        parcels = assign_ids(sound_parcels(records).where("reached"), self._next_idg())
+        counter = self.store.read("counter", "next_idg bigint", self.store.current()[-1:]).first()
+        start = counter["next_idg"] if counter else 0
+        parcels = assign_ids(sound_parcels(records).where("reached"), start)
         revision.write_all(
             {
                 "mutations": build_tables(parcels, keep=["region_id", *DOCUMENT_ORDER]).mutations,
                 "classes": build_tables(parcels, keep=["region_id"]).classes,
                 "rejects": rejects(records),
-                "ids": parcels.selectExpr("max(idg) AS last_idg"),
+                "counter": parcels.selectExpr(f"{start} + count(*) AS next_idg"),
             }
         )
 
-    def _next_idg(self) -> int:
-        if not self.store.current():
-            return 0
-        return self.store.read("ids", "last_idg bigint").selectExpr("coalesce(max(last_idg) + 1, 0)").first()[0]
-
 
 class DistinctSales(StreamJob):
     """Append each parcel sale of a stream of staged mutations once, however late its copies come.
@@ -102,7 +99,9 @@ class PairClasses(StreamJob):
             *STAGED_ROW_KEY, "explode(map(true, parent_at, false, class_at)) AS (is_parent, staged_at)"
         ).distinct()
         waiting = join_on(self.store.read("arrivals"), partnered, partnered.columns, "left_anti")
-        rows = union_all([derive(matches, verdict="'matched'"), derive(waiting, verdict="if(is_parent, 'no_class', 'no_parent')")])
+        rows = union_all(
+            [derive(matches, verdict="'matched'"), derive(waiting, verdict="if(is_parent, 'no_class', 'no_parent')")]
+        )
         return rows.select(*STAGED_ROW_KEY, "verdict", "idmutation", "idpar", "libelle", "surface")
 
     def _append(self, batch: DataFrame, revision: Revision) -> None:

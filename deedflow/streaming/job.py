@@ -31,7 +31,11 @@ class StreamJob(ABC):
         """The stored result as of the last committed batch."""
 
     def _commit_batches(
-        self, stream: DataFrame, write: Callable[[DataFrame, Revision], None], mode: str = "append", compacts: bool = False
+        self,
+        stream: DataFrame,
+        write: Callable[[DataFrame, Revision], None],
+        mode: str = "append",
+        compacts: bool = False,
     ) -> DataStreamWriter:
         """Turn each batch into one revision; one that a restart replays after its commit is passed over.
 

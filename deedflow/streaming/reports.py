@@ -44,7 +44,9 @@ class GroupReport(StreamJob):
         return derive(self.changes(), _age=age).where("_age = 1").drop("_age", "revision")
 
     def _update(self, batch: DataFrame, revision: Revision) -> None:
-        new, touched = checkpoint_and_measure(self._combine(batch), first=f"min({self.group})", last=f"max({self.group})")
+        new, touched = checkpoint_and_measure(
+            self._combine(batch), first=f"min({self.group})", last=f"max({self.group})"
+        )
         items = new
         if self.store.current():
             earlier = self.store.read("items", new.schema)

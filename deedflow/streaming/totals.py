@@ -54,7 +54,12 @@ class FetchSessions(RunningTotals):
     def aggregate(self, stream: DataFrame) -> DataFrame:
         slotted = derive(stream, slot=f"floor(unix_seconds(fetched_at) / {self.gap_seconds})")
         return slotted.groupBy(*self.key).agg(
-            *named(first_at="min(fetched_at)", last_at="max(fetched_at)", replies="count(*)", retries="count_if(attempt > 1)")
+            *named(
+                first_at="min(fetched_at)",
+                last_at="max(fetched_at)",
+                replies="count(*)",
+                retries="count_if(attempt > 1)",
+            )
         )
 
     def result(self) -> DataFrame:

@@ -130,8 +130,15 @@ def _body(chance):
 
     def parcel():
         address = {"voie": "DE L'ÉTANG \U0001f3e0", "novoie": chance.choice(["12", 12]), "Commune": "X", "a.b": None}
-        uses = some(lambda: {"libregroupement": chance.choice(["Sols", ""]), "surface": chance.choice([1, 0.999, 2.675])})
-        return {"idpar": chance.choice("ABC"), "parcvendue": chance.random() < 0.8, "adresses": [address, {"btq": "B"}], "dcnt": uses}
+        uses = some(
+            lambda: {"libregroupement": chance.choice(["Sols", ""]), "surface": chance.choice([1, 0.999, 2.675])}
+        )
+        return {
+            "idpar": chance.choice("ABC"),
+            "parcvendue": chance.random() < 0.8,
+            "adresses": [address, {"btq": "B"}],
+            "dcnt": uses,
+        }
 
     def disposition():
         price, key = chance.choice([0, 1.005, -2.5, 1e-7, 250000]), chance.choice([0, 7, 2**31, 2**63 - 1])
@@ -141,7 +148,9 @@ def _body(chance):
         bad = ["2021-02-30", "2021", "2021-03-04T00:00", " 2021-03-04", "2021-03-04\n", "02021-03-04", "２０２１-03-04"]
         when = chance.choice(bad if chance.random() < 0.06 else ["2020-2-29", "2025-08-14", "2025-08-15", "1500-01-1"])
         labels = {"typologie": {"libelle": " Maison"}, "nature_mutation": {"libelle": "Échange"}}
-        return {"properties": {"vefa": chance.random() < 0.2, "datemut": when, **labels, "dispositions": some(disposition)}}
+        return {
+            "properties": {"vefa": chance.random() < 0.2, "datemut": when, **labels, "dispositions": some(disposition)}
+        }
 
     return _as_text(chance, _corrupt(chance, {"features": some(sale) + some(sale)}, chance.choice([0, 0.01, 0.05])))
 
@@ -193,7 +202,9 @@ def _with_nulls_and_copies(chance, rows):
 
 
 def _published_mutations(chance):
-    return _with_nulls_and_copies(chance, [_mutation(chance, chance.choice([idg] * 9 + [5, 2**31])) for idg in range(350)])
+    return _with_nulls_and_copies(
+        chance, [_mutation(chance, chance.choice([idg] * 9 + [5, 2**31])) for idg in range(350)]
+    )
 
 
 def _published_classes(chance):
@@ -216,7 +227,14 @@ def _stage(chance):
             for _ in range(chance.randint(0, 6)):
                 idg, moment = next(ids), START + timedelta(minutes=30 * chance.randint(0, 20))
                 row = _mutation(chance, idg) | origin | {"staged_at": moment}
-                prices = [float(row["valeur_fonciere"] or 0)] * 6 + [1.005, 0.125, -0.125, 2.675, -0.0, 9999999999999.99]
+                prices = [float(row["valeur_fonciere"] or 0)] * 6 + [
+                    1.005,
+                    0.125,
+                    -0.125,
+                    2.675,
+                    -0.0,
+                    9999999999999.99,
+                ]
                 prices += [math.nan, math.inf, 1e13, -9999999999999.996, 1e17, 2e17] * (flaw == "price")
                 row["valeur_fonciere"] = chance.choice(prices)
                 mutations += [row, row | {"idg": idg if flaw == "id" else next(ids)}][: chance.choice([1, 1, 2])]
@@ -224,7 +242,11 @@ def _stage(chance):
                     area = chance.choice([1.0, 1.005, 35.555] + [1e10, 9999999999.996, math.nan] * (flaw == "surface"))
                     delay = timedelta(minutes=chance.choice([0, 30, 60]), microseconds=chance.choice([0, 0, 1, -1]))
                     parent = idg + 1000 * (flaw == "orphan" and chance.random() < 0.3)
-                    classes.append(origin | {"idg": parent, "libelle": "Sols", "surface": area, "staged_at": moment + delay})
-        classes.append({"folder": folder, "shard": "left", "idg": 0, "libelle": "", "surface": 1e10, "staged_at": START})
+                    classes.append(
+                        origin | {"idg": parent, "libelle": "Sols", "surface": area, "staged_at": moment + delay}
+                    )
+        classes.append(
+            {"folder": folder, "shard": "left", "idg": 0, "libelle": "", "surface": 1e10, "staged_at": START}
+        )
     files |= {"mutations_x.parquet", "a/b/mutations_x.parquet", "a/Mutations_x.parquet", "a/classes_x.parquet.tmp"}
     return mutations, classes + classes[:9], [(path, START) for path in sorted(files)]

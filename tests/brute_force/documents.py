@@ -4,6 +4,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 
 ADDRESS = ("btq", "voie", "novoie", "codvoie", "commune", "typvoie", "codepostal")
 INVALID = object()
@@ -226,6 +227,21 @@ def dispositions(responses):
     ]
 
 
+def repeated_deliveries(responses):
+    tiles = {reply["response_id"]: (reply["region_id"], reply["tile_path"]) for reply in responses}
+    sales = defaultdict(lambda: defaultdict(list))
+    for response_id, _, _, key, price, _ in dispositions(responses):
+        sales[key][response_id] += [] if price is None else [round(Decimal(repr(price)), 3)]
+    rows = []
+    for key, replies in sales.items():
+        if key is not None and len(replies) > 1:
+            regions_seen, paths = map(set, zip(*map(tiles.get, replies)))
+            within = "several_tiles" if len(paths) > 1 else "repeated_request"
+            totals = {sum(prices) for prices in replies.values() if prices}
+            rows.append((key, len(replies), "several_regions" if len(regions_seen) > 1 else within, len(totals) > 1))
+    return rows
+
+
 def parcel_addresses(responses):
     return [
         (

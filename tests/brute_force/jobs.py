@@ -37,7 +37,9 @@ def crawl(files, responses):
             yield from search(region, path + side, half)
 
     searched = [region for region in documents.regions(files) if region["has_geometry"]]
-    return [tile for region in searched for tile in search(region["region_id"], "", shapes.outer_ring(region["geometry"]))]
+    return [
+        tile for region in searched for tile in search(region["region_id"], "", shapes.outer_ring(region["geometry"]))
+    ]
 
 
 def _accepted(files, responses):
@@ -52,7 +54,13 @@ def extract(files, responses):
         for rows in (replies, documents.mutations(replies), documents.classes(replies))
     )
     return [
-        (key, "bad_date" if key in lost else "staged" if parents[key] else "empty", tiles[key], parents[key], children[key])
+        (
+            key,
+            "bad_date" if key in lost else "staged" if parents[key] else "empty",
+            tiles[key],
+            parents[key],
+            children[key],
+        )
         for key in (region["region_id"] for region in documents.regions(files) if region["has_geometry"])
     ]
 
@@ -67,7 +75,10 @@ def refresh(files, responses):
     surfaces = [[cents(use["surface"]) for use in row["classes"]] for row in rows]
     if any(abs(price) >= 10**13 for price in prices) or any(area >= 10**10 for areas in surfaces for area in areas):
         return []
-    return [row | {"valeur_fonciere": price, "surface_total": sum(areas)} for row, price, areas in zip(rows, prices, surfaces)]
+    return [
+        row | {"valeur_fonciere": price, "surface_total": sum(areas)}
+        for row, price, areas in zip(rows, prices, surfaces)
+    ]
 
 
 def components(links):
@@ -99,8 +110,9 @@ def parcel_groups(mutations):
 def repeat_sales_index(mutations):
     sales, histories = defaultdict(set), defaultdict(list)
     for row in mutations:
-        if row["vendu"] and None not in (row["idmutation"], row["idpar"], row["datemut"]) and (row["valeur_fonciere"] or 0) > 1:
-            sales[row["idmutation"]].add((row["idpar"], row["datemut"], row["valeur_fonciere"]))
+        deal = (row["idpar"], row["datemut"], row["valeur_fonciere"])
+        if row["vendu"] and None not in (row["idmutation"], *deal) and row["valeur_fonciere"] > 1:
+            sales[row["idmutation"]].add(deal)
     for key, deals in sales.items():
         if len(deals) == 1:
             parcel, when, price = next(iter(deals))

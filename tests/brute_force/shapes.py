@@ -114,7 +114,11 @@ def halves(areas):
 
 
 def half_points(areas):
-    return [half | {"point_pos": place, "x": x, "y": y} for half in halves(areas) for place, (x, y) in enumerate(half["ring"])]
+    return [
+        half | {"point_pos": place, "x": x, "y": y}
+        for half in halves(areas)
+        for place, (x, y) in enumerate(half["ring"])
+    ]
 
 
 def tiles_by_size(areas, max_area=0.0002, max_depth=8):
@@ -259,7 +263,15 @@ def _meet(one, other):
 
 
 def overlaps(areas):
-    polygons = [(key, box(part[0]), part) for key, geometry in _geometries(areas) for part in members(geometry) or []]
+    return _meeting(_geometries(areas))
+
+
+def neighbours(files):
+    return _meeting([(region["region_id"], region["geometry"]) for region in regions(files)])
+
+
+def _meeting(geometries):
+    polygons = [(key, box(part[0]), part) for key, geometry in geometries for part in members(geometry) or []]
     return list(
         {
             (min(a, b), max(a, b))
@@ -285,5 +297,7 @@ def clusters(points, squared_radius=1e-6, min_sales=5):
     rows = []
     for index, point in enumerate(points):
         cluster = min((label[other] for other in near[index] if is_core[other]), default=None)
-        rows.append((point["idmutation"], "core" if is_core[index] else "noise" if cluster is None else "border", cluster))
+        rows.append(
+            (point["idmutation"], "core" if is_core[index] else "noise" if cluster is None else "border", cluster)
+        )
     return rows

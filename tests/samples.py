@@ -21,7 +21,9 @@ def disposition(*parcels, **changes):
 
 def sale(*dispositions, **changes):
     labels = {"typologie": {"libelle": "Maison"}, "nature_mutation": {"libelle": "Vente"}}
-    return {"properties": {"vefa": False, "datemut": "2021-03-04", **labels, "dispositions": list(dispositions)} | changes}
+    return {
+        "properties": {"vefa": False, "datemut": "2021-03-04", **labels, "dispositions": list(dispositions)} | changes
+    }
 
 
 def body(*sales):

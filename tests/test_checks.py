@@ -62,7 +62,14 @@ def test_a_huge_group_of_copies_is_numbered_without_gaps(spark):
 
 
 def test_deletion_is_by_id_and_spares_null_ids(spark):
-    rows = [staged_row(1), staged_row(1), staged_row(1, idpar="other"), staged_row(None), staged_row(None), staged_row(2)]
+    rows = [
+        staged_row(1),
+        staged_row(1),
+        staged_row(1, idpar="other"),
+        staged_row(None),
+        staged_row(None),
+        staged_row(2),
+    ]
     mutations, classes = dedup.remove_duplicates(staged(spark, rows, [staged_class(idg) for idg in (1, 2, 9, None)]))
     assert_same_rows(mutations.select("idg"), [(None,), (None,), (2,)])
     assert_same_rows(classes.select("idg"), [(2,), (9,), (None,)])

@@ -23,6 +23,14 @@ def test_refresh_publishes_the_views(spark, run):
     assert spark.table("mutations").count() == 1
 
 
+def test_permanent_views_follow_the_export_and_outlive_the_session(spark, run):
+    spark.sql("CREATE DATABASE IF NOT EXISTS land")
+    line = "refresh --boundaries @/boundaries --replies @/responses.parquet --output @/out --database land"
+    for more, rows in [([], 2), (["--drop-refetched"], 1)]:
+        assert run(line, *more) == 0
+        assert spark.newSession().table("land.mutations").count() == rows
+
+
 def test_the_steps_run_one_by_one(run, tmp_path, capsys):
     assert run("fetch --boundaries @/boundaries --replies @/responses.parquet") == 0
     assert run("extract --boundaries @/boundaries --replies @/responses.parquet --stage @/stage") == 0
@@ -39,6 +47,11 @@ def test_missing_input_fails_the_step(run):
     assert run("curate --stage @/nowhere --export @/export") == cli.STEP_FAILED
 
 
+def test_queries_are_listed_with_their_purpose(capsys):
+    assert cli.main(["queries"]) == 0
+    assert "sale_totals: One row per sale" in capsys.readouterr().out
+
+
 def test_a_query_is_written_as_parquet(run, tmp_path):
     assert run("query classify_responses --data @ --output @/result") == 0
     assert pq.read_table(tmp_path / "result")["action"].to_pylist() == ["ok"]

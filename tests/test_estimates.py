@@ -58,7 +58,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 @every_folder
 def test_heavy_keys_are_all_found_and_no_light_ones(spark, data_dir):
     rows = stored_rows(data_dir, "published_mutations")
-    counts = Counter((name, row[name]) for row in rows for name in ("commune", "codepostal", "idpar") if row[name] is not None)
+    counts = Counter(
+        (name, row[name]) for row in rows for name in ("commune", "codepostal", "idpar") if row[name] is not None
+    )
     found = {(row["column_name"], row["key_value"]): row for row in rows_of(market.approx_heavy_keys(spark, data_dir))}
     assert {key for key, count in counts.items() if count >= 0.002 * len(rows)} <= found.keys()
     for key, row in found.items():
@@ -123,7 +125,9 @@ def test_the_forecast_beats_repeating_last_year(spark, data_dir):
     assert {(name, month.year, month.month) for name, month in found} == {
         (name, 2025, month) for name in set(training) for month in range(1, 13)
     }
-    assert all(row["actual_sales"] == counts[key] and 0 <= row["forecast_sales"] < math.inf for key, row in found.items())
+    assert all(
+        row["actual_sales"] == counts[key] and 0 <= row["forecast_sales"] < math.inf for key, row in found.items()
+    )
     if len(training) >= ENOUGH_TO_LEARN:
         error = sum(abs(row["forecast_sales"] - row["actual_sales"]) for row in found.values())
         baseline = sum(abs(counts[name, month.replace(year=2024)] - counts[name, month]) for name, month in found)

@@ -42,7 +42,9 @@ DAMAGE = {
     "two bad members": (body(three_parcels(parcel(5, dcnt=None))), "A", "AC", "dcnt missing"),
     "no address": (body(three_parcels(parcel("B", adresses=[]))), "A", "AC", "adresses mistyped"),
     "null first address": (body(three_parcels(parcel("B", adresses=[None, {}]))), "A", "AC", "adresses mistyped"),
-    "invalid date": (body(sale(disposition(A)), sale(disposition(B), datemut="2021-02-30")), "", "A", "datemut bad_date"),
+    "invalid date": (
+        body(sale(disposition(A)), sale(disposition(B), datemut="2021-02-30")), "", "A", "datemut bad_date"
+    ),
     "invalid date, no parcels": (body(sale(datemut="2021"), sale(disposition(B))), "B", "B", "datemut bad_date"),
 }
 
@@ -75,7 +77,10 @@ def test_an_invalid_date_costs_its_region_only_if_it_is_reached(spark):
 def test_tables_share_ids_and_coerce_nothing(spark):
     addresses = [{"novoie": 12, "voie": " DES LILAS"}, {"btq": "B"}]
     first = parcel("A", 120, 0.999, "5", 120, adresses=addresses, parcvendue=False)
-    replies = [reply(9, body_with(C)), reply(2, body(sale(disposition(first, B, valeurfonc=2.5e5), datemut="2021-3-4")))]
+    replies = [
+        reply(9, body_with(C)),
+        reply(2, body(sale(disposition(first, B, valeurfonc=2.5e5), datemut="2021-3-4"))),
+    ]
     mutations, classes = build_tables(assign_ids(flatten(frame(spark, replies, "responses")).parcels, start=10))
     day = date(2021, 3, 4)
     assert_same_rows(

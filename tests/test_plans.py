@@ -14,7 +14,18 @@ from deedflow.sources.export import Export
 from deedflow.sources.revisions import Revision, Revisions
 from deedflow.sources.stage import Stage
 from deedflow.sources.transport import RecordedTransport
-from tests.samples import TOO_LARGE, body_with, boundary, parcel, polygon, rectangle, reply, staged, staged_class, staged_row
+from tests.samples import (
+    TOO_LARGE,
+    body_with,
+    boundary,
+    parcel,
+    polygon,
+    rectangle,
+    reply,
+    staged,
+    staged_class,
+    staged_row,
+)
 from tests.support import assert_same_rows, column, frame
 
 
@@ -123,7 +134,9 @@ def test_a_violation_leaves_the_export_as_it_was(spark, export, mutations, class
 
 
 def test_refetched_sales_survive_the_default_step_but_not_the_natural_key(spark, export):
-    rows = [staged_row(idg, idpar="P", idmutation=1) for idg in (4, 3)] + [staged_row(5, idpar="P", idmutation=1, valeur_fonciere=7.0)]
+    rows = [staged_row(idg, idpar="P", idmutation=1) for idg in (4, 3)] + [
+        staged_row(5, idpar="P", idmutation=1, valeur_fonciere=7.0)
+    ]
     load = staged(spark, rows, [staged_class(idg) for idg in (3, 4, 5)])
     curate(load, export, id_type="int")
     assert [column(table, "idg") for table in export.read()] == [[3, 4, 5]] * 2

@@ -27,6 +27,8 @@ BRUTE_FORCE = {
     "response_schema_drift": (documents.schema_drift, "responses"),
     "parcel_land_use_before_cutoff": (documents.land_use_before_cutoff, "responses"),
     "stream_flatten_responses": (documents.streamed_parcels, "responses"),
+    "sales_delivered_twice": (documents.repeated_deliveries, "responses"),
+    "neighbouring_regions": (shapes.neighbours, "boundary_files"),
     "polygon_vertices": (shapes.vertices, "search_areas"),
     "polygon_bounding_boxes": (shapes.bounding_boxes, "search_areas"),
     "clip_polygons": (shapes.clips, "search_areas"),
@@ -73,6 +75,20 @@ def test_request_bodies_parse_back_to_the_exact_halves(spark, data_dir):
     }
 
 
+def test_missing_tiles_get_the_polygon_that_their_path_names(spark, data_dir):
+    regions = {row["region_id"]: row["geometry"] for row in documents.regions(stored_rows(data_dir, "boundary_files"))}
+    tiles = QUERIES["missing_tile_polygons"](spark, data_dir)
+    assert_same_rows(tiles.select("region_id", "tile_path"), run_sql(data_dir, STATEMENTS["tiles_to_refetch"]))
+    for tile in rows_of(tiles):
+        geometry = regions.get(tile["region_id"])
+        for side in tile["tile_path"]:
+            halved = shapes.bisect(shapes.outer_ring(geometry))
+            geometry = halved and {"type": "Polygon", "coordinates": [halved[2][int(side)]]}
+        ring = shapes.outer_ring(geometry)
+        assert (tile["geojson"] and json.loads(tile["geojson"])) == geometry
+        assert tile["area"] == (pytest.approx(abs(shapes.signed_area(ring))) if shapes.is_planar(ring) else None)
+
+
 def test_streamed_sales_pass_once_each_with_an_id_of_their_own(spark, data_dir):
     passed = QUERIES["stream_distinct_parcel_sales"](spark, data_dir)
     key = "idmutation, idpar, datemut, valeur_fonciere"

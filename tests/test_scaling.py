@@ -44,7 +44,9 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, as_on_a_clus
             "spark.sql.shuffle.partitions": "40",
         }
     )
-    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS load")
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS load"
+    )
     assert "skew=true" in final_plan(join_on(rows, rows.groupBy("key").count(), ["key"]))
 
 
@@ -58,7 +60,9 @@ def test_a_lookup_table_is_broadcast_only_below_the_limit(spark, configure, limi
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_row_numbers_are_dense_whatever_the_partitioning(spark, as_on_a_cluster, partitions):
     rows = [(key or "", place) for place, key in enumerate(skewed_keys(random.Random(1), 500))]
-    numbered = number_rows(frame(spark, rows, "key string, place int").repartition(partitions), ["key", "place"], "n", 2**40)
+    numbered = number_rows(
+        frame(spark, rows, "key string, place int").repartition(partitions), ["key", "place"], "n", 2**40
+    )
     assert_same_rows(numbered, [(*row, number) for number, row in enumerate(sorted(rows), start=2**40)])
 
 
@@ -98,7 +102,9 @@ def test_quantiles_equal_those_of_a_full_sort(spark, as_on_a_cluster):
 
 
 def test_the_median_of_decimals_is_exact(spark):
-    table = frame(spark, [(1, Decimal("9999999999999.98")), (1, Decimal("9999999999999.99"))], "key int, price decimal(15,2)")
+    table = frame(
+        spark, [(1, Decimal("9999999999999.98")), (1, Decimal("9999999999999.99"))], "key int, price decimal(15,2)"
+    )
     assert exact_quantiles(table, ["key"], "price", {"median": 0.5}).first()["median"] == Decimal("9999999999999.985")
 
 
@@ -107,7 +113,9 @@ def graphs():
     return {
         "shuffled chain": list(pairwise(chance.sample(range(1500), 1500))),
         "interleaved chains": [(node, node + 7) for node in range(1500)],
-        "hub and dust": [(700, node) for node in range(500)] + [tuple(chance.sample(range(3000), 2)) for _ in range(900)],
+        "hub and dust": [(700, node) for node in range(500)] + [
+            tuple(chance.sample(range(3000), 2)) for _ in range(900)
+        ],
         "clique with copies": [(a, b) for a in range(35) for b in range(35) if a != b],
     }
 

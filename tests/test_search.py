@@ -104,7 +104,12 @@ def test_only_throttled_tiles_are_retried_once_after_the_delay(spark, monkeypatc
     fetched = search.fetch_tiles(tiles, RecordedTransport(frame(spark, recorded, "responses")))
     assert_same_rows(
         fetched.select("region_id", "attempt", "status", "action"),
-        [("recovers", 2, 200, "ok"), ("stays down", 2, 501, "drop"), ("fails", 1, 500, "drop"), ("silent", 2, None, "drop")],
+        [
+            ("recovers", 2, 200, "ok"),
+            ("stays down", 2, 501, "drop"),
+            ("fails", 1, 500, "drop"),
+            ("silent", 2, None, "drop"),
+        ],
     )
     assert waits == [60]
 

@@ -41,7 +41,14 @@ def test_halves_match_those_traced_by_hand(spark, outline, axis, low, high):
 
 def test_what_cannot_be_halved(spark):
     islands = {"type": "MultiPolygon", "coordinates": [[rectangle(0, 0, 1, 1)]]}
-    hopeless = [islands, polygon(), polygon([]), polygon(ring("001 401 221 001")), polygon(ring("0 4 2")), polygon(ring("11 11"))]
+    hopeless = [
+        islands,
+        polygon(),
+        polygon([]),
+        polygon(ring("001 401 221 001")),
+        polygon(ring("0 4 2")),
+        polygon(ring("11 11")),
+    ]
     assert polygons.bisect(polygons.read_rings(areas(spark, *hopeless))).isEmpty()
 
 
@@ -74,10 +81,17 @@ def test_edges_count_as_inside_and_holes_do_not(spark):
         "edge of the hole": (2.0, 2.5),
         "island": (20.5, 0.5),
     }
-    outside = {"hole": (2.5, 2.5), "level with a vertex": (-1.0, 9.0), "just off": (4.5, 4.50000000001), "nowhere": (None, 1.0)}
+    outside = {
+        "hole": (2.5, 2.5),
+        "level with a vertex": (-1.0, 9.0),
+        "just off": (4.5, 4.50000000001),
+        "nowhere": (None, 1.0),
+    }
     members = [[ring("00 90 09"), rectangle(2, 2, 3, 3)], [rectangle(20, 0, 21, 1)], [rectangle(0, 0, 1, 2)]]
     index = AreaIndex(read_shapes(areas(spark, {"type": "MultiPolygon", "coordinates": members})))
-    points = frame(spark, [(name, *spot) for name, spot in (spots | outside).items()], "name string, x double, y double")
+    points = frame(
+        spark, [(name, *spot) for name, spot in (spots | outside).items()], "name string, x double, y double"
+    )
     assert column(index.locate(points), "name") == sorted(spots)
 
 
@@ -114,7 +128,9 @@ def crowded_points(seed, count):
 @pytest.mark.parametrize("crowd", [2, 64])
 def test_comparables_in_crowded_places_equal_those_from_all_pairs(spark, tmp_path, crowd):
     rows = crowded_points(seed=crowd, count=2500)
-    expected = run_sql(awkward.write_folder(tmp_path, {"sale_points": rows}), sql_statements()["nearest_comparable_sales"])
+    expected = run_sql(
+        awkward.write_folder(tmp_path, {"sale_points": rows}), sql_statements()["nearest_comparable_sales"]
+    )
     assert_same_rows(nearest_comparables(frame(spark, rows, "sale_points"), Neighbourhood(crowd=crowd)), expected)
 
 

@@ -31,7 +31,9 @@ def test_a_write_that_fails_half_way_changes_nothing(spark, tmp_path):
     with revisions.begin(full=True) as revision:
         revision.write("good", spark.range(1))
     with pytest.raises(Exception, match="broken on purpose"), revisions.begin(full=True, label="second") as revision:
-        revision.write_all({"good": spark.range(5), "bad": spark.range(1).selectExpr("int(raise_error('broken on purpose')) AS id")})
+        revision.write_all(
+            {"good": spark.range(5), "bad": spark.range(1).selectExpr("int(raise_error('broken on purpose')) AS id")}
+        )
     assert column(revisions.read("good"), "id") == [0]
     assert not revisions.has("second")
 
@@ -45,7 +47,9 @@ def test_a_table_that_was_never_written(spark, tmp_path):
 def test_a_reloaded_shard_loses_its_old_rows_and_others_keep_theirs(spark, tmp_path):
     stage = Stage(spark, tmp_path)
     rows = [(0, "kept"), (1, "reloaded"), (8, "reloaded")]
-    stage.write(staged(spark, *([make(idg, shard=shard) for idg, shard in rows] for make in (staged_row, staged_class))))
+    stage.write(
+        staged(spark, *([make(idg, shard=shard) for idg, shard in rows] for make in (staged_row, staged_class)))
+    )
     files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
 
     stage.write(staged(spark, [staged_row(2, shard="reloaded")]))
@@ -60,13 +64,22 @@ def test_a_reloaded_shard_loses_its_old_rows_and_others_keep_theirs(spark, tmp_p
 
 def test_an_export_by_year_replaces_all_earlier_years(spark, tmp_path):
     export = Export(spark, tmp_path)
-    export.overwrite(conform_types(staged(spark, [staged_row(0, datemut=date(2014, 1, 1))], [staged_class(0)])), by_year=True)
-    rows = [staged_row(1, datemut=date(2020, 1, 1)), staged_row(2, datemut=date(2021, 1, 1)), staged_row(3, datemut=None)]
+    export.overwrite(
+        conform_types(staged(spark, [staged_row(0, datemut=date(2014, 1, 1))], [staged_class(0)])), by_year=True
+    )
+    rows = [
+        staged_row(1, datemut=date(2020, 1, 1)),
+        staged_row(2, datemut=date(2021, 1, 1)),
+        staged_row(3, datemut=None),
+    ]
     export.overwrite(conform_types(staged(spark, rows)), by_year=True)
     mutations, classes = export.read()
     assert_same_rows(mutations.select("idg", "sale_year"), [(1, 2020), (2, 2021), (3, None)])
     assert classes.isEmpty()
-    assert all("sale_year=2021" in path for path in column(mutations.where("idg = 2").select("_metadata.file_path"), "file_path"))
+    assert all(
+        "sale_year=2021" in path
+        for path in column(mutations.where("idg = 2").select("_metadata.file_path"), "file_path")
+    )
 
 
 def test_boundary_files_are_read_from_a_folder_but_not_its_subfolders(spark, tmp_path):
@@ -104,7 +117,12 @@ def test_shard_files_are_loaded_in_pairs(spark, tmp_path):
 
 def test_table_files_are_chosen_by_name_alone(spark, tmp_path):
     wanted = ["mutations.parquet", "mutations_{a}.parquet"]
-    decoys = ["Mutations.parquet", "old_mutations.parquet", "mutations.parquet.tmp", "mutations_x.parquet/mutations.parquet"]
+    decoys = [
+        "Mutations.parquet",
+        "old_mutations.parquet",
+        "mutations.parquet.tmp",
+        "mutations_x.parquet/mutations.parquet",
+    ]
     for name in [*wanted, *decoys, "year=2020/mutations.parquet"]:
         (tmp_path / name).parent.mkdir(exist_ok=True)
         pq.write_table(pa.table({"idg": [1]}), tmp_path / name)

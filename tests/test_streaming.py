@@ -31,7 +31,9 @@ class Feed:
             inbox = self.folder / table
             pq.write_table(arrow_table(rows, table), inbox / f"{len(list(inbox.iterdir()))}.parquet")
         job = self.job_type(self.spark, f"{self.folder}/job")
-        streams = [self.spark.readStream.schema(DATASET[table]).parquet(f"{self.folder}/{table}") for table in self.tables]
+        streams = [
+            self.spark.readStream.schema(DATASET[table]).parquet(f"{self.folder}/{table}") for table in self.tables
+        ]
         job.writer(*streams).trigger(availableNow=True).start().awaitTermination()
         return job
 
@@ -39,9 +41,15 @@ class Feed:
 @pytest.mark.parametrize("committed", [False, True])
 @pytest.mark.parametrize(
     ("job_type", "measure", "expected"),
-    [(DistinctSales, "idmutation", [1, 2, 3]), (LatestSales, "rows_seen", [1, 2, 2]), (FolderQuality, "rows_seen", [5])],
+    [
+        (DistinctSales, "idmutation", [1, 2, 3]),
+        (LatestSales, "rows_seen", [1, 2, 2]),
+        (FolderQuality, "rows_seen", [5]),
+    ],
 )
-def test_a_batch_counts_once_if_the_job_dies_around_its_commit(spark, tmp_path, monkeypatch, job_type, measure, expected, committed):
+def test_a_batch_counts_once_if_the_job_dies_around_its_commit(
+    spark, tmp_path, monkeypatch, job_type, measure, expected, committed
+):
     feed = Feed(spark, tmp_path, job_type, "staged_mutations")
     feed.run([staged_row(1)])
     mark = Folder.mark
@@ -58,7 +66,9 @@ def test_a_batch_counts_once_if_the_job_dies_around_its_commit(spark, tmp_path,
     assert column(feed.run([staged_row(2), staged_row(3)]).result(), measure) == expected
 
 
-@pytest.mark.parametrize(("job_type", "name"), [(LatestSales, "stream_upsert_latest_sales"), (FolderQuality, "stream_quality_checks")])
+@pytest.mark.parametrize(
+    ("job_type", "name"), [(LatestSales, "stream_upsert_latest_sales"), (FolderQuality, "stream_quality_checks")]
+)
 def test_compaction_changes_no_result(spark, tmp_path, data_folders, job_type, name):
     job = job_type(spark, str(tmp_path), compact_after=2)
     result = backfill(job, read_table(spark, data_folders["awkward"], "staged_mutations"), runs=(4,))
