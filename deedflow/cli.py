@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.operators.boundaries import read_regions
-from deedflow.operators.checks import parse_suite
+from deedflow.operators.checks import Check, parse_suite
 from deedflow.operators.search import DEFAULT_FILTERS, RETRY_DELAY_SECONDS, SearchFilters, crawl
 from deedflow.plans.curate import ConstraintError, curate, remove_refetched
 from deedflow.plans.extract import extract, resume
@@ -49,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("deedflow").setLevel(logging.INFO)
     try:
         return options.run(build_session(options.master), options)
-    except (StepFailed, ConstraintError, MissingTwinError, FileNotFoundError) as failure:
+    except (StepFailed, ConstraintError, MissingTwinError, FileNotFoundError, AnalysisException) as failure:
         logger.error("%s", failure)
         return STEP_FAILED
 
@@ -107,10 +108,9 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check an export, or a folder of mutations*.parquet and classes*.parquet files, through its views."""
     export = Export(spark, options.export)
     tables = export.read() if export.revisions.current() else find_exports(spark, options.export)
-    suite = parse_suite(options.suite.read_text(encoding="utf-8")) if options.suite else None
     if options.database:
         publish_to_catalog(export, options.database)
-    status = _verdict(publish(tables, suite))
+    status = _verdict(publish(tables, options.suite))
     if options.sql:
         spark.sql(options.sql).show(truncate=False)
     return status
@@ -173,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     option("curate", "--id-type", "type of the exported identifiers", choices=["bigint", "int"], default="bigint")
     option("refresh publish", "--database", "catalog database in which to keep permanent views on the export")
-    option("publish", "--suite", "TOML file of checks to run instead of the default ten", type=Path)
+    option("publish", "--suite", "TOML file of checks to run instead of the default ten", type=_suite)
     option("publish", "--sql", "a query on the views mutations and classes to show afterwards")
     option("query", "name", "a name from the queries command", choices=catalog(), metavar="NAME")
     option("query", "--data", "the data folder", required=True)
@@ -181,6 +181,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _suite(path: str) -> list[Check]:
+    try:
+        return parse_suite(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _transport(spark: SparkSession, options: argparse.Namespace) -> Transport:
     if options.endpoint_file:
         sender = http_sender(options.endpoint_file.read_text(encoding="utf-8").strip())

@@ -16,7 +16,7 @@ from deedflow.functions import replies
 from deedflow.functions.sql import derive, named
 from deedflow.operators.unnest import POSITIONS, land_uses, read_records
 from deedflow.scaling.checkpoints import checkpoint
-from deedflow.scaling.joins import join_on, lookup_table, union_all
+from deedflow.scaling.joins import broadcast_if_small, checkpoint_and_weigh, join_on, union_all
 from deedflow.scaling.ordering import number_rows
 from deedflow.schemas import MUTATION_COLUMNS, Tables
 
@@ -44,8 +44,10 @@ def flatten(responses: DataFrame, on_error: ErrorPolicy = "truncate") -> Flatten
     if on_error != "truncate":
         raise ValueError(f"on_error must be 'truncate' or 'skip', not {on_error!r}")
     records = checkpoint(mark_reached(read_records(responses)))
-    lost = lookup_table(records.where(_LOSES_REGION).select("region_id").distinct())
-    parcels = join_on(sound_parcels(records).where("reached"), lost, ["region_id"], "left_anti")
+    lost, size = checkpoint_and_weigh(records.where(_LOSES_REGION).select("region_id").distinct())
+    parcels = join_on(
+        sound_parcels(records).where("reached"), broadcast_if_small(lost, size), ["region_id"], "left_anti"
+    )
     return Flattened(parcels, rejects(records), lost)
 
 

@@ -18,7 +18,7 @@ from deedflow.operators.conform import (
 from deedflow.operators.dedup import NATURAL_KEY, remove_duplicates
 from deedflow.operators.merge import upsert_sales
 from deedflow.scaling.checkpoints import checkpoint_and_count
-from deedflow.scaling.joins import join_on, lookup_table, union_all
+from deedflow.scaling.joins import broadcast_if_small, checkpoint_and_weigh, join_on, union_all
 from deedflow.schemas import CLASS_COLUMNS, MUTATION_COLUMNS, Tables
 from deedflow.sources.export import Export
 
@@ -52,18 +52,19 @@ def curate_folders(staged: Tables, listing: DataFrame, export: Export, step: Ste
     that column. Returns each folder's ``outcome``: ``exported``, ``missing_twin`` if ``listing`` lacks the
     classes file of one of its shards, or its violation as ``load_violations`` names it.
     """
-    shards = lookup_table(staged.mutations.select(*SHARD_KEY).distinct())
-    typed = conform_types(_select(drop_unpaired_classes(staged, shards), "folder"))
+    shards, size = checkpoint_and_weigh(staged.mutations.select(*SHARD_KEY).distinct())
+    typed = conform_types(_select(drop_unpaired_classes(staged, broadcast_if_small(shards, size)), "folder"))
     findings = union_all(
         [
             shards_without_twin(shards, listing).selectExpr("folder", "'missing_twin' AS gap"),
             load_violations(typed, ["folder"]),
         ]
     )
-    outcomes = lookup_table(
+    outcomes, size = checkpoint_and_weigh(
         findings.groupBy("folder").agg(*named(outcome="coalesce(max(gap), max(violation), 'exported')"))
     )
-    passing = typed.map(lambda table: join_on(table, outcomes.where("outcome = 'exported'"), ["folder"], "left_semi"))
+    allowed = broadcast_if_small(outcomes, size).where("outcome = 'exported'")
+    passing = typed.map(lambda table: join_on(table, allowed, ["folder"], "left_semi"))
     export.overwrite(_apply(step, passing, ["folder"]))
     return outcomes
 

@@ -10,7 +10,7 @@ from deedflow.operators.boundaries import file_faults, read_regions
 from deedflow.operators.flatten import ErrorPolicy, Flattened, assign_ids, build_tables, flatten
 from deedflow.operators.search import DEFAULT_FILTERS, RETRY_DELAY_SECONDS, SearchFilters, crawl
 from deedflow.scaling.checkpoints import checkpoint
-from deedflow.scaling.joins import join_on, lookup_table, spread, union_all
+from deedflow.scaling.joins import broadcast_if_small, checkpoint_and_weigh, join_on, lookup_table, spread, union_all
 from deedflow.sources.stage import Stage
 from deedflow.sources.transport import Transport
 
@@ -92,12 +92,13 @@ def resume(responses: DataFrame, stage: Stage, on_error: ErrorPolicy = "truncate
     committed, so its regions are simply pending. Returns the new revision, or ``None`` if nothing was left.
     """
     served = responses.where(replies.SUCCEEDED)
-    pending = lookup_table(
+    pending, size = checkpoint_and_weigh(
         served.select("region_id").distinct().join(finished_regions(stage), "region_id", "left_anti")
     )
-    if pending.isEmpty():
+    if not size:
         return None
-    return stage_regions(pending, flatten(join_on(served, pending, ["region_id"], "left_semi"), on_error), stage)
+    unread = join_on(served, broadcast_if_small(pending, size), ["region_id"], "left_semi")
+    return stage_regions(pending, flatten(unread, on_error), stage)
 
 
 def audit_stage(stage: Stage) -> DataFrame:

@@ -10,6 +10,7 @@ from deedflow.scaling.checkpoints import checkpoint_and_count
 from deedflow.schemas import CURATED_CLASSES, CURATED_MUTATIONS, Tables
 from deedflow.sources.export import Export
 from deedflow.sources.files import read_table_files
+from deedflow.sources.folders import Folder
 
 
 class Validation(NamedTuple):
@@ -44,7 +45,7 @@ def publish_to_catalog(export: Export, database: str) -> None:
         paths = export.revisions.paths(name)
         if not paths:
             raise FileNotFoundError(f"{export.revisions.root.path} holds no committed export")
-        files = paths[0].replace("`", "``")
+        files = Folder(spark, paths[0]).qualified().replace("`", "``")
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{files}`")
 
 

@@ -12,6 +12,7 @@ from deedflow.plans.extract import extract
 from deedflow.plans.publish import Validation, publish
 from deedflow.sources.export import Export
 from deedflow.sources.files import read_boundary_files
+from deedflow.sources.folders import Folder
 from deedflow.sources.revisions import Revisions
 from deedflow.sources.stage import Stage
 from deedflow.sources.transport import Transport
@@ -51,7 +52,8 @@ def refresh(
     Writes ``stage``, ``export`` and ``reports`` under ``output_dir``; each step reads what the one before
     stored. A failing step raises ``StepFailed``. Failed data checks do not: see the result's ``validation``.
     """
-    stage, export = Stage(spark, f"{output_dir}/stage"), Export(spark, f"{output_dir}/export")
+    output = Folder(spark, output_dir)
+    stage, export = Stage(spark, output.child("stage").path), Export(spark, output.child("export").path)
     step = "extract"
     try:
         files = read_boundary_files(spark, boundaries) if isinstance(boundaries, str) else boundaries
@@ -64,7 +66,7 @@ def refresh(
 
         step = "publish"
         validation = publish(export.read())
-        with Revisions(spark, f"{output_dir}/reports").begin(full=True) as reports:
+        with Revisions(spark, output.child("reports").path).begin(full=True) as reports:
             reports.write("checks", validation.report)
         logger.info("Published; the data checks %s", "passed" if validation.passed else "failed")
     except Exception as error:

@@ -32,12 +32,17 @@ def broadcast_if_small(frame: DataFrame, measured_bytes: int | None) -> DataFram
     return frame.hint("broadcast" if (measured_bytes or 0) <= limit else "merge")
 
 
-def lookup_table(frame: DataFrame) -> DataFrame:
-    """Compute a table of scalar columns once and measure it, for use as the smaller side of joins."""
+def checkpoint_and_weigh(frame: DataFrame) -> tuple[DataFrame, int | None]:
+    """Checkpoint a table of scalar columns and measure, generously, the bytes it takes in memory."""
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
     row_bytes = " + ".join([str(_FIELD_BYTES * (len(frame.columns) + 1)), *texts])
     stored, measured = checkpoint_and_measure(frame, size=f"sum({row_bytes})")
-    return broadcast_if_small(stored, measured["size"])
+    return stored, measured["size"]
+
+
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """Compute a table once and measure it, for use as the smaller side of joins."""
+    return broadcast_if_small(*checkpoint_and_weigh(frame))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

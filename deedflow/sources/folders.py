@@ -14,6 +14,11 @@ class Folder:
         """The subfolder called ``name``."""
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The path with its scheme, so that it means the same from any working directory."""
+        system, location = self._resolve(self.path)
+        return system.makeQualified(location).toString()
+
     def names(self, include_folders: bool = False) -> list[str]:
         """The sorted names of the files directly in the folder; none if it does not exist."""
         system, location = self._resolve(self.path)

@@ -1,11 +1,14 @@
 """Feeding stored tables through a streaming job, to build its result from history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from deedflow.functions.sql import derive
 from deedflow.sources.folders import Folder
 from deedflow.streaming.job import StreamJob
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def backfill(job: StreamJob, *tables: DataFrame, runs: tuple[int, ...] = (2, 1)) -> DataFrame:
     """Deliver all rows of the tables to a new job as file streams, and return the job's result.
@@ -13,29 +16,47 @@ def backfill(job: StreamJob, *tables: DataFrame, runs: tuple[int, ...] = (2, 1))
     ``runs`` gives the number of batches in each run. Between runs the job stops, and it resumes from its
     checkpoint alone. Rows are dealt to batches by a hash, so that batches are even; the jobs accept any order.
     """
-    spark = job.spark
-    feeds = [Folder(spark, f"{job.root}/backfill/{place}") for place in range(len(tables))]
-    streams = []
-    for table, feed in zip(tables, feeds, strict=True):
-        waiting = feed.child("waiting")
-        derive(table, batch=f"pmod(xxhash64(*), {sum(runs)})").write.parquet(waiting.path, partitionBy="batch")
-        files = max(len(waiting.child(f"batch={batch}").names()) for batch in range(sum(runs)))
-        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(files, 1))
-        streams.append(reader.parquet(f"{feed.path}/inbox/*"))
-
-    delivered = 0
+    folder = Folder(job.spark, job.root).child("backfill")
+    feeds = [_Feed(table, folder.child(str(place)), sum(runs)) for place, table in enumerate(tables)]
+    # Adaptive execution cannot resize a stream's state, so it gets about one partition per input partition.
+    partitions = max(job.spark.sparkContext.defaultParallelism, *(feed.files_per_batch for feed in feeds))
     for batches in runs:
-        for table, feed in zip(tables, feeds, strict=True):
-            for batch in range(delivered, delivered + batches):
-                _deliver(table, feed, batch)
-        delivered += batches
-        job.writer(*streams).trigger(availableNow=True).start().awaitTermination()
+        for feed in feeds:
+            feed.deliver(batches)
+        _drain(job.spark, job.writer(*(feed.stream() for feed in feeds)), partitions)
     return job.result()
 
 
-def _deliver(table: DataFrame, feed: Folder, batch: int) -> None:
-    inbox, portion = feed.child("inbox"), feed.child("waiting").child(f"batch={batch}")
-    if portion.names():
-        inbox.move_in(portion, str(batch))
-    else:
-        table.where("false").write.parquet(inbox.child(str(batch)).path)
+class _Feed:
+    """A table written once as numbered batches, which are moved into an inbox as they fall due."""
+
+    def __init__(self, table: DataFrame, folder: Folder, batches: int):
+        self._table = table
+        self._inbox = folder.child("inbox")
+        waiting = folder.child("waiting")
+        derive(table, batch=f"pmod(xxhash64(*), {batches})").write.parquet(waiting.path, partitionBy="batch")
+        self._waiting = [(str(batch), waiting.child(f"batch={batch}")) for batch in range(batches)]
+        self.files_per_batch = max(1, *(len(portion.names()) for _, portion in self._waiting))
+
+    def deliver(self, batches: int) -> None:
+        for name, portion in self._waiting[:batches]:
+            if portion.names():
+                self._inbox.move_in(portion, name)
+            else:
+                self._table.where("false").write.parquet(self._inbox.child(name).path)
+        del self._waiting[:batches]
+
+    def stream(self) -> DataFrame:
+        reader = self._table.sparkSession.readStream.schema(self._table.schema)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(f"{self._inbox.path}/*")
+
+
+def _drain(spark: SparkSession, writer: DataStreamWriter, partitions: int) -> None:
+    """Process what has arrived and stop. A query copies the session's settings when it starts."""
+    usual = spark.conf.get(_PARTITIONS_SETTING)
+    spark.conf.set(_PARTITIONS_SETTING, partitions)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, usual)
+    query.awaitTermination()
