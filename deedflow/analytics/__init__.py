@@ -1,4 +1,4 @@
-"""Reports and models on the published tables.
+"""Reports on the published tables.
 
 A disposition's price is copied onto each of its parcels and sales may have been fetched twice, so every
 report first reduces rows to distinct sales or deals. None is changed by repeated rows.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.analytics.sales import IS_PRICED, SALE_DATE, SALE_DEPARTMENT, SALE_PRICE, distinct_land, having, per_sale
-from deedflow.functions.names import plain_name
+from deedflow.functions.names import land_use_name, plain_name
 from deedflow.functions.sql import derive, named
 from deedflow.functions.values import department, total
 from deedflow.schemas import Tables
@@ -12,7 +12,7 @@ from deedflow.schemas import Tables
 def land_use_rollup(tables: Tables) -> DataFrame:
     """The land sold by department, year and use (``detail`` 3), with subtotals up to the grand total (0)."""
     rows = having(tables.mutations, "idmutation", "idpar", "datemut").where("vendu")
-    classes = derive(having(tables.classes, "libelle"), libelle="lower(trim(libelle))")
+    classes = derive(having(tables.classes, "libelle"), libelle=land_use_name())
     land = distinct_land(derive(rows, sale_year="year(datemut)"), classes, "sale_year")
     levels = ["department", "sale_year", "libelle"]
     totals = (

@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("deedflow").setLevel(logging.INFO)
     try:
         return options.run(build_session(options.master), options)
-    except (StepFailed, ConstraintError, MissingTwinError, FileNotFoundError, AnalysisException) as failure:
+    except (StepFailed, ConstraintError, MissingTwinError, OSError, AnalysisException) as failure:
         logger.error("%s", failure)
         return STEP_FAILED
 
@@ -147,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
         f"{searching} resume", "--replies", "stored replies; with --endpoint-file, where to store them", required=True
     )
     option(searching, "--endpoint-file", "local file with the live search URL, credentials included", type=Path)
+    option(searching, "--continue-crawl", "go on with the live crawl stored in --replies", action="store_true")
     option(searching, "--max-in-flight", "concurrent live requests", type=int, default=MAX_IN_FLIGHT)
     option(searching, "--retry-delay", "seconds before a live retry", type=float, default=RETRY_DELAY_SECONDS)
     option(searching, "--max-price", "highest price to search for", type=float, default=DEFAULT_FILTERS.max_price)
@@ -191,7 +192,7 @@ def _suite(path: str) -> list[Check]:
 def _transport(spark: SparkSession, options: argparse.Namespace) -> Transport:
     if options.endpoint_file:
         sender = http_sender(options.endpoint_file.read_text(encoding="utf-8").strip())
-        return LiveTransport(spark, sender, options.replies, options.max_in_flight)
+        return LiveTransport(spark, sender, options.replies, options.max_in_flight, options.continue_crawl)
     return RecordedTransport(read_replies(spark, options.replies))
 
 

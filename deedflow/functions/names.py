@@ -1,4 +1,4 @@
-"""Comparable forms of place and street names."""
+"""Comparable forms of places, streets and land uses."""
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +11,11 @@ def commune_name(commune: str = "commune") -> str:
     return f"upper(trim({commune}))"
 
 
+def land_use_name(label: str = "libelle") -> str:
+    """A land use regardless of case and padding."""
+    return f"lower(trim({label}))"
+
+
 def plain_name(column: str) -> Column:
     """A name without accents, in upper case, with single spaces.
 

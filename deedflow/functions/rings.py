@@ -50,8 +50,8 @@ def map_edges(ring: str, body: str) -> str:
 
 
 def area(ring: str) -> str:
-    """The absolute shoelace area; an open ring closes implicitly."""
-    terms = map_edges(ring, "tail[0] * head[1] - head[0] * tail[1]")
+    """The absolute shoelace area, summed as trapezoids for precision. An open ring closes implicitly."""
+    terms = map_edges(ring, "(tail[0] - head[0]) * (tail[1] + head[1])")
     return f"(abs(aggregate({terms}, 0d, (so_far, term) -> so_far + term)) / 2)"
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedflow.analytics import activity, history, models, prices, sales, sketches
+from deedflow.analytics import activity, history, prices, sales, sketches
+from deedflow.models import forecast, property_types, segments, valuation
 from deedflow.plans.publish import publish_views
 from deedflow.scaling.checkpoints import scratch_folder
 from deedflow.sources.dataset import read_published, read_table
@@ -94,22 +95,22 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_sale_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales since 2024, valued by a model of the earlier ones. Its error and the baseline's are logged."""
-    return models.value_sales(read_published(spark, data_dir)).predictions
+    return valuation.value_sales(read_published(spark, data_dir)).predictions
 
 
 def learn_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted type of untyped sales and those since 2024. Accuracy and baseline are logged."""
-    return models.infer_property_types(read_published(spark, data_dir)).predictions
+    return property_types.infer_property_types(read_published(spark, data_dir)).predictions
 
 
 def commune_market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communes in four market segments by price level and share of flats."""
-    return models.segment_communes(_mutations(spark, data_dir))
+    return segments.segment_communes(_mutations(spark, data_dir))
 
 
 def forecast_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual monthly sales per department for 2025. Error and baseline are logged."""
-    return models.forecast_sales(_mutations(spark, data_dir), year=2025).predictions
+    return forecast.forecast_sales(_mutations(spark, data_dir), year=2025).predictions
 
 
 def _mutations(spark: SparkSession, data_dir: str) -> DataFrame:

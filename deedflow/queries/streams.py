@@ -54,7 +54,7 @@ def stream_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_area_sale_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving sales against the search areas and keep yearly totals for each."""
     job = totals.AreaTotals(spark, scratch_folder(spark, "stream"), read_spread(spark, data_dir, "search_areas"))
-    return backfill(job, read_table(spark, data_dir, "sale_points"))
+    return backfill(job, read_spread(spark, data_dir, "sale_points"))
 
 
 def _run(job_type: type[StreamJob], spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.functions import replies
 from deedflow.functions.sql import derive, named
+from deedflow.scaling.checkpoints import checkpoint
 from deedflow.scaling.joins import lookup_table
 from deedflow.schemas import RESPONSES
 from deedflow.sources.revisions import Revisions
@@ -60,30 +61,39 @@ class RecordedTransport:
 class LiveTransport:
     """Calls ``sender`` on the executors and stores every reply under ``archive_root`` at once.
 
-    Replies are read back from the archive, so using a result again sends nothing. A task that is lost
-    repeats its requests, which a search can bear. Keep speculation off to hold ``max_in_flight``.
+    Replies are read back from the archive, so using a result again sends nothing. An archive holds one crawl:
+    to continue an interrupted one pass ``resume``, and what it already answers costs no quota again. A task
+    that is lost repeats its requests, which a search can bear. Keep speculation off to hold ``max_in_flight``.
     """
 
-    def __init__(self, spark: SparkSession, sender: Sender, archive_root: str, max_in_flight: int = MAX_IN_FLIGHT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        sender: Sender,
+        archive_root: str,
+        max_in_flight: int = MAX_IN_FLIGHT,
+        resume: bool = False,
+    ):
         self._sender = sender
         self._revisions = Revisions(spark, archive_root)
         self._tasks = min(max_in_flight, spark.sparkContext.defaultParallelism)
         self._threads = max_in_flight // self._tasks
+        if self._revisions.current() and not resume:
+            raise FileExistsError(f"{archive_root} already holds a crawl; resume it or choose a new archive")
+        self._earlier = checkpoint(_receipts(self.archive()))
 
     def send(self, requests: DataFrame) -> DataFrame:
         received = (
-            requests.select(*REQUEST_KEY, "request_body", "filters")
+            requests.join(self._earlier, REQUEST_KEY, "left_anti")
+            .select(*REQUEST_KEY, "request_body", "filters")
             .repartition(self._tasks, *REQUEST_KEY)
-            .mapInArrow(
-                _sending_task(self._sender, self._threads),
-                "region_id string, tile_path string, attempt int, status int, fetched_at timestamp, body string",
-            )
+            .mapInArrow(_sending_task(self._sender, self._threads), RESPONSES.removeprefix("response_id bigint, "))
         )
         with self._revisions.begin() as revision:
             # The revision in the upper bits keeps ids unique across the archive.
             response_id = f"shiftleft({revision.number}L, 44) + monotonically_increasing_id() AS response_id"
             stored = revision.write("responses", received.selectExpr(response_id, "*"))
-        return _answer(requests, _receipts(stored))
+        return _answer(requests, _receipts(stored).unionByName(self._earlier))
 
     def archive(self) -> DataFrame:
         return self._revisions.read("responses", RESPONSES)

@@ -20,6 +20,9 @@ _SQUARE_WITHIN_RADIUS = 0.7
 # Two packed squares whose link is in doubt are cut into this many parts along each axis.
 _PARTS_ACROSS = 8
 
+# A spot is a distinct location, named after its smallest sale.
+_SPOT = ("x", "y", "spot", "square")
+
 
 def density_clusters(points: DataFrame, radius: float = 0.001, min_sales: int = 5, packed: int = 16) -> DataFrame:
     """Each located sale's ``kind`` (``core``, ``border`` or ``noise``) and ``cluster_id``.
@@ -38,18 +41,15 @@ def density_clusters(points: DataFrame, radius: float = 0.001, min_sales: int =
     spots, packed_spots = checkpoint_and_count(spots, "is_packed")
 
     # A spot has only so many loose spots around it, so pairing loose spots with all others is linear.
-    loose, in_packs = spots.where("NOT is_packed"), spots.where("is_packed").select("x", "y", "spot", "square")
-    loose_cores = (
-        _within(loose, spots, radius)
-        .groupBy("x", "y", "spot", "square")
-        .agg(*named(neighbours="sum(other.sales)"))
-        .where(f"neighbours >= {min_sales}")
-    )
-    cores = checkpoint(loose_cores.drop("neighbours").unionByName(in_packs))
+    loose, in_packs = (spots.where(condition).select(*_SPOT) for condition in ("NOT is_packed", "is_packed"))
+    counted = _within(loose, spots.select("x", "y", "sales"), radius).groupBy(*_SPOT)
+    counted = counted.agg(*named(is_core=f"sum(other.sales) >= {min_sales}", has_company="count(*) > 1"))
+    candidates = checkpoint(counted.where("is_core OR has_company"))
+    cores = candidates.where("is_core").select(*_SPOT).unionByName(in_packs)
     reaches = checkpoint(
-        _within(loose, cores, radius)
-        .groupBy("x", "y", "square")
-        .agg(*named(is_core="bool_or(spot = other.spot)", reached="collect_set(other.square)"))
+        _within(candidates, cores.drop("spot"), radius)
+        .groupBy("x", "y", "square", "is_core")
+        .agg(*named(reached="collect_set(other.square)"))
     )
 
     links = [reaches.where("is_core").selectExpr("square AS a", "explode(reached) AS b")]

@@ -8,8 +8,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from deedflow.analytics import models
 from deedflow.functions.sql import derive
+from deedflow.models import forecast, property_types, valuation
 from deedflow.queries import market
 from deedflow.schemas import Tables
 from deedflow.sources.dataset import read_published
@@ -77,7 +77,7 @@ def test_valuation_beats_the_median_of_the_type(spark, data_dir):
         WHERE idmutation IS NOT NULL AND datemut IS NOT NULL AND typologie IS NOT NULL AND valeur_fonciere > 1
         GROUP BY idmutation"""
     sales = run_sql(data_dir, statement)
-    scored = models.value_sales(read_published(spark, data_dir))
+    scored = valuation.value_sales(read_published(spark, data_dir))
     assert_same_rows(scored.predictions.drop("predicted_price"), [sale for sale in sales if sale["is_test"]])
     found = rows_of(scored.predictions)
     assert all(0 < row["predicted_price"] < math.inf for row in found)
@@ -101,7 +101,7 @@ def test_inferred_types_beat_the_commonest_type(spark, data_dir):
         FROM published_mutations WHERE idmutation IS NOT NULL AND datemut IS NOT NULL GROUP BY idmutation"""
     sales = run_sql(data_dir, statement)
     labels = Counter(sale["known_type"] for sale in sales if sale["is_training"])
-    scored = models.infer_property_types(read_published(spark, data_dir))
+    scored = property_types.infer_property_types(read_published(spark, data_dir))
     assert_same_rows(scored.predictions.drop("predicted_type"), [sale for sale in sales if not sale["is_training"]])
     found = rows_of(scored.predictions)
     assert {row["predicted_type"] for row in found} <= labels.keys()
@@ -120,7 +120,7 @@ def test_the_forecast_beats_repeating_last_year(spark, data_dir):
         GROUP BY idmutation"""
     counts = Counter((sale["department"], sale["month"]) for sale in run_sql(data_dir, statement))
     training = [department for department, month in counts.elements() if month.year < 2025]
-    scored = models.forecast_sales(read_published(spark, data_dir).mutations, 2025)
+    scored = forecast.forecast_sales(read_published(spark, data_dir).mutations, 2025)
     found = {(row["department"], row["month_start"]): row for row in rows_of(scored.predictions)}
     assert {(name, month.year, month.month) for name, month in found} == {
         (name, 2025, month) for name in set(training) for month in range(1, 13)
@@ -159,8 +159,12 @@ def test_segments_are_tight_clusters(spark, data_dir):
 @pytest.mark.parametrize(
     ("model", "change", "answer"),
     [
-        (models.value_sales, {"valeur_fonciere": "if(held_out AND valeur_fonciere > 1, 5, valeur_fonciere)"}, "price"),
-        (models.infer_property_types, {"typologie": "if(held_out, 'Château', typologie)"}, "known_type"),
+        (
+            valuation.value_sales,
+            {"valeur_fonciere": "if(held_out AND valeur_fonciere > 1, 5, valeur_fonciere)"},
+            "price",
+        ),
+        (property_types.infer_property_types, {"typologie": "if(held_out, 'Château', typologie)"}, "known_type"),
     ],
 )
 def test_held_out_answers_do_not_reach_the_predictions(spark, data_folders, model, change, answer):
@@ -173,5 +177,5 @@ def test_held_out_answers_do_not_reach_the_predictions(spark, data_folders, mode
 def test_the_forecast_year_does_not_reach_the_forecast(spark, data_folders):
     mutations = read_published(spark, data_folders["sample"]).mutations
     dated = derive(mutations, first_day="min(datemut) OVER (PARTITION BY idmutation)")
-    blind = models.forecast_sales(dated.where("year(first_day) < 2025"), 2025).predictions
-    assert_same_rows(blind.drop("actual_sales"), rows_of(models.forecast_sales(mutations, 2025).predictions))
+    blind = forecast.forecast_sales(dated.where("year(first_day) < 2025"), 2025).predictions
+    assert_same_rows(blind.drop("actual_sales"), rows_of(forecast.forecast_sales(mutations, 2025).predictions))

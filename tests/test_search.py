@@ -79,6 +79,18 @@ def test_a_live_crawl_halves_what_the_service_refuses(spark, tmp_path):
     assert_same_rows(replayed, [tuple(row) for row in tiles.collect()])
 
 
+def test_a_continued_fetch_repeats_no_answered_request(spark, tmp_path):
+    sender = journalled(tmp_path / "sent", lambda geometry: (200, "{}"))
+    tiles = frame(spark, [(name, "", json.dumps(name)) for name in ("done", "left")], TILES)
+    search.fetch_tiles(tiles.where("region_id = 'done'"), LiveTransport(spark, sender, tmp_path / "archive"))
+    with pytest.raises(FileExistsError):
+        LiveTransport(spark, sender, tmp_path / "archive")
+
+    fetched = search.fetch_tiles(tiles, LiveTransport(spark, sender, tmp_path / "archive", resume=True))
+    assert_same_rows(fetched.select("region_id", "action"), [("done", "ok"), ("left", "ok")])
+    assert sorted(request["geojson"] for request in journal(tmp_path / "sent")) == ["done", "left"]
+
+
 def test_requests_in_flight_stay_within_the_limit(spark, tmp_path):
     def answer(geometry):
         time.sleep(0.05)
