@@ -15,6 +15,7 @@ from deedflow.scaling.quantiles import exact_quantiles
 from deedflow.schemas import Tables
 from deedflow.spatial import grid
 from deedflow.spatial.containment import AreaIndex, read_shapes
+from deedflow.spatial.copies import for_all_copies, originals
 
 _MEDIAN = {"median_price": 0.5}
 
@@ -88,17 +89,18 @@ def price_outliers(mutations: DataFrame, factor: int = 20, min_deals: int = 10)
 
 def area_prices(areas: DataFrame, points: DataFrame, filters: SearchFilters = DEFAULT_FILTERS) -> DataFrame:
     """For every well-formed area the number, total, median price and last date of the sales a search finds."""
-    shapes = checkpoint(read_shapes(areas))
+    shapes = checkpoint(read_shapes(originals(areas)))
     found = AreaIndex(shapes).locate(filter_sales(points, filters, price="valeurfonc"))
     totals = {"price_total": ("sum", "valeurfonc"), "last_sale": ("max", "datemut")}
     summaries = exact_quantiles(found, ["area_id"], "valeurfonc", _MEDIAN, totals)
-    return shapes.join(summaries, "area_id", "left").selectExpr(
+    summaries = shapes.join(summaries, "area_id", "left").selectExpr(
         "area_id",
         "coalesce(size, 0) AS sales",
         "cast(coalesce(price_total, 0) AS decimal(38, 2)) AS price_total",
         "double(median_price) AS median_price",
         "last_sale",
     )
+    return for_all_copies(summaries, areas)
 
 
 def price_grid(points: DataFrame, zooms: Sequence[int] = (3, 5, 7)) -> DataFrame:

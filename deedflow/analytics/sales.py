@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from deedflow.functions.sql import derive, named
 from deedflow.functions.values import TOKEN_PRICE, department, total
 from deedflow.operators.unnest import MIN_SURFACE
-from deedflow.scaling.joins import join_on
+from deedflow.scaling.joins import broadcast_if_small, checkpoint_and_weigh, join_on
 from deedflow.schemas import Tables
 
 # Aggregates over a sale's rows. Dispositions carry no id, so equal prices within a sale count once.
@@ -17,6 +17,9 @@ SALE_DEPARTMENT = f"min({department()})"
 
 IS_PRICED = f"valeur_fonciere > {TOKEN_PRICE}"
 
+# A parcel has a handful of land uses; an id with more than this many is shared by many parcels.
+BULKY_CLASSES = 200
+
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all the columns. Unlike ``dropna``, this filter reaches the Parquet scan."""
@@ -28,14 +31,27 @@ def per_sale(rows: DataFrame, **aggregates: str) -> DataFrame:
     return rows.groupBy("idmutation").agg(*named(**aggregates))
 
 
-def distinct_land(rows: DataFrame, classes: DataFrame, *keep: str) -> DataFrame:
-    """The distinct ``(idmutation, idpar, *keep, libelle, surface)`` of the rows' usable classes.
+def distinct_land(rows: DataFrame, classes: DataFrame, *keep: str, bulky: int = BULKY_CLASSES) -> DataFrame:
+    """Rows ``(idmutation, idpar, *keep, libelle, surface)`` that add up to each parcel's distinct usable classes.
 
-    Both sides lose their copies before the join, where copies would multiply.
+    Both sides lose their copies before the join, where copies would multiply. So would an id that collides on
+    many rows of both tables. An id with more than ``bulky`` classes therefore gives its parcels just one sum
+    per label, and their other ids add only what it lacks.
     """
-    parcels = having(rows, "idg").select("idg", "idmutation", "idpar", *keep).distinct()
-    uses = having(classes, "idg").where(f"surface >= {MIN_SURFACE}").select("idg", "libelle", "surface").distinct()
-    return parcels.join(uses, "idg").drop("idg").distinct()
+    parcel = ["idmutation", "idpar", *keep]
+    ids = having(rows, "idg").select("idg", *parcel).distinct()
+    usable = having(classes, "idg").where(f"surface >= {MIN_SURFACE}").select("idg", "libelle", "surface")
+    uses = usable.distinct()
+    bulky_ids, size = checkpoint_and_weigh(usable.groupBy("idg").count().where(f"count > {bulky}"))
+    if not size:
+        return ids.join(uses, "idg").drop("idg").distinct()
+
+    bulky_ids = broadcast_if_small(bulky_ids, size)
+    mains = join_on(ids, bulky_ids, ["idg"]).groupBy(*parcel).agg(*named(main="max(struct(count, idg)).idg"))
+    bulk = join_on(uses, bulky_ids, ["idg"], "left_semi").withColumnRenamed("idg", "main")
+    summed = join_on(mains, bulk.groupBy("main", "libelle").agg(*named(surface="sum(surface)")), ["main"])
+    others = join_on(ids, mains, parcel, "left").where("NOT idg <=> main").join(uses, "idg").drop("idg").distinct()
+    return summed.unionByName(join_on(others, bulk, ["main", "libelle", "surface"], "left_anti")).drop("main")
 
 
 def sale_totals(tables: Tables) -> DataFrame:

@@ -3,38 +3,22 @@
 from pyspark.sql import DataFrame
 
 from deedflow.functions import coverage
-from deedflow.functions.sql import array, derive, derive_once, let, named, record
+from deedflow.functions.sql import array, derive, derive_once, let, record
 from deedflow.scaling.checkpoints import checkpoint_and_measure
-from deedflow.scaling.joins import join_on, lookup_table
 from deedflow.spatial import grid
 from deedflow.spatial.containment import read_shapes
+from deedflow.spatial.copies import for_all_copies, originals
 
 
 def overlapping_pairs(areas: DataFrame) -> DataFrame:
-    """``(area_a, area_b)`` with ``area_a < area_b`` for well-formed areas that cross, contain or touch.
-
-    Areas with the same text are tested once, as one shape, and only multiplied out in the result.
-    """
-    fingerprints = areas.selectExpr("area_id", "sha2(geojson, 256) AS fingerprint").where("fingerprint IS NOT NULL")
-    originals = fingerprints.groupBy("fingerprint").agg(*named(shape="min(area_id)", uses="count(*)"))
-    copies = lookup_table(
-        join_on(fingerprints, originals.where("uses > 1"), ["fingerprint"]).select("shape", "area_id")
-    )
-    distinct_areas = areas.join(copies.where("area_id != shape"), "area_id", "left_anti")
-    polygons, measured = checkpoint_and_measure(_polygons(distinct_areas), levels="collect_set(level)")
-
-    with_itself = polygons.join(copies.where("area_id = shape"), "shape", "left_semi")
-    pairs = (
-        _meeting_shapes(polygons, measured["levels"])
-        .unionByName(with_itself.selectExpr("shape AS a", "shape AS b"))
-        .distinct()
-        .selectExpr("a", "b", "a = b AS are_copies")
-    )
-    for end in ("a", "b"):
-        members = join_on(pairs, copies.withColumnRenamed("shape", end), [end], "left")
-        pairs = derive(members, **{end: f"coalesce(area_id, {end})"}).drop("area_id")
-        if end == "a":
-            pairs = pairs.repartition(areas.sparkSession.sparkContext.defaultParallelism, "a", "b")
+    """``(area_a, area_b)`` with ``area_a < area_b`` for well-formed areas that cross, contain or touch."""
+    polygons, measured = checkpoint_and_measure(_polygons(originals(areas)), levels="collect_set(level)")
+    # A shape meets itself, which is how its copies come to be paired.
+    with_itself = polygons.selectExpr("shape AS a", "shape AS b")
+    shapes = _meeting_shapes(polygons, measured["levels"]).unionByName(with_itself).distinct()
+
+    pairs = for_all_copies(derive(shapes, are_copies="a = b"), areas, "a")
+    pairs = for_all_copies(pairs.repartition(areas.sparkSession.sparkContext.defaultParallelism, "a", "b"), areas, "b")
     return pairs.where("a < b OR NOT are_copies").selectExpr("least(a, b) AS area_a", "greatest(a, b) AS area_b")
 
 

@@ -13,6 +13,7 @@ from deedflow.functions.sql import derive, double, first_that_applies, let, name
 from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_count
 from deedflow.scaling.joins import broadcast_if_small, union_all
 from deedflow.spatial.containment import AreaIndex, read_shapes
+from deedflow.spatial.copies import for_all_copies, originals
 from deedflow.spatial.polygons import bounding_boxes, read_rings
 
 # Takes the SQL expression for a ring and returns a SQL predicate.
@@ -72,11 +73,10 @@ def tile_by_count(areas: DataFrame, points: DataFrame, max_sales: int, max_depth
     works out several levels of tiles below every overfull one and counts the sales in all of them at once.
     Sales are only ever joined and counted, never gathered by area.
     """
-    shapes = checkpoint(read_shapes(areas))
-    sales = checkpoint(AreaIndex(shapes).locate(points.select("x", "y")).selectExpr("*", "'' AS parent"))
+    shapes = checkpoint(read_shapes(derive(originals(areas), text="geojson")))
+    sales = checkpoint(AreaIndex(shapes.drop("text")).locate(points.select("x", "y")).selectExpr("*", "'' AS parent"))
     tiles = (
-        read_rings(areas)
-        .join(shapes.select("area_id"), "area_id")
+        read_rings(shapes.selectExpr("area_id", "text AS geojson"))
         .join(sales.groupBy("area_id").count(), "area_id", "left")
         .selectExpr("area_id", "'' AS parent", f"{_WHOLE_AREA} AS tile", "coalesce(count, 0) AS sales")
     )
@@ -102,7 +102,8 @@ def tile_by_count(areas: DataFrame, points: DataFrame, max_sales: int, max_depth
         otherwise="unsplittable",
     )
     final = union_all([*finished, tiles])
-    return final.selectExpr("area_id", "tile.path AS tile_path", f"{outcome} AS outcome", "sales")
+    final = final.selectExpr("area_id", "tile.path AS tile_path", f"{outcome} AS outcome", "sales")
+    return for_all_copies(final, areas)
 
 
 def _tiles_below(max_depth: int) -> str:

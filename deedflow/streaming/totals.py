@@ -9,6 +9,7 @@ from deedflow.functions.values import total
 from deedflow.scaling.checkpoints import checkpoint
 from deedflow.scaling.joins import join_on
 from deedflow.spatial.containment import AreaIndex, read_shapes
+from deedflow.spatial.copies import for_all_copies, originals
 from deedflow.streaming.job import RunningTotals
 
 
@@ -98,15 +99,22 @@ class LatestSales(RunningTotals):
 
 
 class AreaTotals(RunningTotals):
-    """Yearly totals for each of a fixed set of search areas, from a stream of located sales."""
+    """Yearly totals for each of a fixed set of search areas, from a stream of located sales.
+
+    Areas with the same polygon share one stored total.
+    """
 
     key = ("area_id", "sale_year")
 
     def __init__(self, spark: SparkSession, root: str, areas: DataFrame):
         super().__init__(spark, root)
-        self._index = AreaIndex(read_shapes(areas))
+        self._areas = areas
+        self._index = AreaIndex(read_shapes(originals(areas)))
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         dated = stream.where("datemut IS NOT NULL").selectExpr("x", "y", "valeurfonc", "year(datemut) AS sale_year")
         found = self._index.locate(dated).groupBy(*self.key)
         return found.agg(*named(sales="count(*)", price_total=total("valeurfonc"), highest_price="max(valeurfonc)"))
+
+    def result(self) -> DataFrame:
+        return for_all_copies(super().result(), self._areas)
