@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from deedflow.analytics.sales import IS_PRICED, SALE_DEPARTMENT, SALE_PRICE, distinct_land, having, per_sale
 from deedflow.functions.names import commune_name
-from deedflow.functions.sql import derive, first_that_applies
+from deedflow.functions.sql import array, derive, first_that_applies
 from deedflow.functions.values import TOKEN_PRICE, department
 from deedflow.operators.search import DEFAULT_FILTERS, SearchFilters, filter_sales
 from deedflow.scaling.checkpoints import checkpoint
@@ -108,7 +108,7 @@ def price_grid(points: DataFrame, zooms: Sequence[int] = (3, 5, 7)) -> DataFrame
     width = "pow(2, -zoom)"
     cells = derive(
         points.where(f"x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90 AND valeurfonc > {TOKEN_PRICE}").selectExpr(
-            "x", "y", "valeurfonc", f"explode(array({', '.join(map(str, zooms))})) AS zoom"
+            "x", "y", "valeurfonc", f"explode({array(zooms)}) AS zoom"
         ),
         cell_x=grid.cell("x", width),
         cell_y=grid.cell("y", width),

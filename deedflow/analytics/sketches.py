@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from deedflow.analytics.sales import IS_PRICED, having
-from deedflow.functions.sql import derive, named, record, text
+from deedflow.functions.sql import array, derive, double, named, record, text
 from deedflow.functions.values import department
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%, and small counts almost exactly.
@@ -28,13 +28,13 @@ def price_percentiles(
         .selectExpr(f"{department()} AS department", "idmutation", "bigint(valeur_fonciere * 100) AS cents")
         .distinct()
     )
-    fractions = ", ".join(f"{percent / 100}d" for percent in percents)
+    fractions = array(double(percent / 100) for percent in percents)
     groups = deals.rollup("department").agg(
-        *named(deals="count(*)", cents=f"percentile_approx(cents, array({fractions}), {round(1 / rank_error)})")
+        *named(deals="count(*)", cents=f"percentile_approx(cents, {fractions}, {round(1 / rank_error)})")
     )
     return groups.selectExpr("department", "deals", "posexplode(cents) AS (place, cents)").selectExpr(
         "coalesce(department, 'ALL') AS department",
-        f"array({', '.join(map(str, percents))})[place] AS percent",
+        f"{array(percents)}[place] AS percent",
         "deals",
         "cast(cents * 0.01 AS decimal(15, 2)) AS price",
     )
@@ -74,27 +74,21 @@ def heavy_keys(table: DataFrame, columns: Sequence[str], share: float = 0.002) -
 
     No value below half that share is reported, and counts are off by less than a quarter of it.
     """
-    # A frequent-items sketch undercounts by less than 3.5 / tracked of the rows.
-    tracked, reported = round(16 / share), round(2 / share)
-    partial = (
+    # A sketch undercounts by less than 3.5 / tracked of the rows, and few values can have half the share.
+    tracked, candidates = round(16 / share), round(2 / share)
+    sketches = {name: f"approx_top_k_accumulate(string({name}), {tracked})" for name in columns}
+    merges = {name: f"approx_top_k_combine({name}, {tracked})" for name in columns}
+    merged = (
         derive(table, _group=f"pmod(spark_partition_id(), {_MERGE_GROUPS})")
         .groupBy("_group")
-        .agg(
-            *named(
-                total_rows="count(*)",
-                **{name: f"approx_top_k_accumulate(string({name}), {tracked})" for name in columns},
-            )
-        )
-    )
-    merged = partial.groupBy(*named(everything="true")).agg(
-        *named(total_rows="sum(total_rows)", **{name: f"approx_top_k_combine({name}, {tracked})" for name in columns})
-    )
-    tops = ", ".join(
-        record(column_name=text(name), top=f"approx_top_k_estimate({name}, {reported})") for name in columns
+        .agg(*named(total_rows="count(*)", **sketches))
+        .groupBy(*named(_whole="true"))
+        .agg(*named(total_rows="sum(total_rows)", **merges))
     )
+    tops = (record(column_name=text(name), top=f"approx_top_k_estimate({name}, {candidates})") for name in columns)
     return (
-        merged.selectExpr("total_rows", f"inline(array({tops}))")
+        merged.selectExpr("total_rows", f"inline({array(tops)})")
         .selectExpr("total_rows", "column_name", "inline(top)")
-        .where(f"item IS NOT NULL AND count >= {0.75 * share}d * total_rows")
+        .where(f"item IS NOT NULL AND count >= {double(share - share / 4)} * total_rows")
         .selectExpr("column_name", "item AS key_value", "count AS estimated_rows", "total_rows")
     )

@@ -8,8 +8,11 @@ from deedflow.functions import json, rings
 from deedflow.functions.sql import let, record
 from deedflow.functions.values import is_finite
 
-# A point this close to an edge is on it. That absorbs the rounding of doubles for coordinates in degrees,
-# so exact contact always counts, and is about ten nanometres on the ground.
+# The most by which rounding can move a cross product, relative to its two terms (Shewchuk, 1997). Within that
+# a point is on the edge, so exact contact always counts.
+_CROSS_PRODUCT_ERROR = "4e-16d"
+
+# How far, in degrees, a computed crossing of two edges may lie from them: about ten nanometres.
 TOLERANCE = "1e-13d"
 
 
@@ -66,30 +69,40 @@ def within_column(polygon: str, left: str, right: str) -> str:
     return f"transform({polygon}, outline -> concat({near}, {chords}))"
 
 
+def _cross_terms(edge: str, x: str, y: str) -> tuple[str, str]:
+    """Measured from the point, so they round alike in either direction and a far-off end costs no precision."""
+    return f"({edge}.x1 - {x}) * ({edge}.y2 - {y})", f"({edge}.y1 - {y}) * ({edge}.x2 - {x})"
+
+
 def _turn(edge: str, x: str, y: str) -> str:
     """Positive if the point is to the left of the edge, negative if to the right."""
-    return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
+    return "({} - {})".format(*_cross_terms(edge, x, y))
 
 
-def _is_on(edge: str, x: str, y: str) -> str:
-    length = f"greatest(abs({edge}.x2 - {edge}.x1), abs({edge}.y2 - {edge}.y1))"
-    return f"""({spans(edge, "x", x, x)} AND {spans(edge, "y", y, y)}
-        AND abs({_turn(edge, x, y)}) <= {TOLERANCE} * {length})"""
+def _is_on(edge: str, x: str, y: str, computed: bool) -> str:
+    if computed:
+        slack = f"{TOLERANCE} * greatest(abs({edge}.x2 - {edge}.x1), abs({edge}.y2 - {edge}.y1))"
+    else:
+        slack = "{} * (abs({}) + abs({}))".format(_CROSS_PRODUCT_ERROR, *_cross_terms(edge, x, y))
+    return f"({spans(edge, 'x', x, x)} AND {spans(edge, 'y', y, y)} AND abs({_turn(edge, x, y)}) <= {slack})"
 
 
-def _side(ring: str, x: str, y: str) -> str:
+def _side(ring: str, x: str, y: str, computed: bool) -> str:
     """1 inside the ring by the even-odd rule, 0 on it and -1 outside; the ray is cast to the right."""
     return f"""aggregate({ring}, -1, (side, edge) -> CASE
         WHEN NOT {spans("edge", "y", y, y)} THEN side
-        WHEN {_is_on("edge", x, y)} THEN 0
+        WHEN {_is_on("edge", x, y, computed)} THEN 0
         WHEN (edge.y1 > {y}) != (edge.y2 > {y}) AND ({_turn("edge", x, y)} > 0) = (edge.y2 > {y}) THEN -side
         ELSE side END)"""
 
 
-def covers(polygon: str, x: str, y: str) -> str:
-    """Whether the point is in or on the outer ring and not strictly inside a hole."""
-    sides = f"transform({polygon}, (outline, place) -> {_side('outline', x, y)} * if(place = 0, 1, -1))"
-    return f"(array_min({sides}) >= 0)"
+def covers(polygon: str, x: str, y: str, computed: bool = False) -> str:
+    """Whether the point is in or on the outer ring and not strictly inside a hole.
+
+    A ``computed`` point is itself rounded, and is on every edge within ``TOLERANCE``.
+    """
+    side = _side("outline", x, y, computed)
+    return f"(array_min(transform({polygon}, (outline, place) -> {side} * if(place = 0, 1, -1))) >= 0)"
 
 
 def _edge_contacts(one: str, other: str) -> str:
@@ -101,7 +114,7 @@ def _edge_contacts(one: str, other: str) -> str:
         record(x=f"{one}.x1 + along * ({one}.x2 - {one}.x1)", y=f"{one}.y1 + along * ({one}.y2 - {one}.y1)"),
     )
     starts = ", ".join(record(x=f"{edge}.x1", y=f"{edge}.y1") for edge in (one, other))
-    on_both = f"forall(array({one}, {other}), edge -> {_is_on('edge', 'spot.x', 'spot.y')})"
+    on_both = f"forall(array({one}, {other}), edge -> {_is_on('edge', 'spot.x', 'spot.y', computed=True)})"
     return f"filter(array({starts}, {crossing}), spot -> {on_both})"
 
 

@@ -36,9 +36,10 @@ def record(**members: str) -> str:
     return "named_struct({})".format(", ".join(f"'{name}', {value}" for name, value in members.items()))
 
 
-def array(elements: Iterable[object], element_type: str) -> str:
-    """An array of expressions or integers, which has its type even if there are none."""
-    return f"cast(array({', '.join(map(str, elements))}) AS array<{element_type}>)"
+def array(elements: Iterable[object], element_type: str | None = None) -> str:
+    """An array of expressions or integers. Give its ``element_type`` if it may be empty."""
+    listed = f"array({', '.join(map(str, elements))})"
+    return f"cast({listed} AS array<{element_type}>)" if element_type else listed
 
 
 def first_that_applies(conditions: dict[str, str], otherwise: str | None = None) -> str:

@@ -7,7 +7,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from deedflow.functions.sql import named, record, text
+from deedflow.functions.sql import array, named, record, text
 from deedflow.scaling.joins import join_on, union_all
 
 Catalog = Mapping[str, DataFrame]
@@ -139,12 +139,12 @@ def bundled_suite(name: str, custom_rules: Mapping[str, Callable[..., Rule]] | N
 
 def flag_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """In one scan, a row for each row and row-level check it fails, with ``column_name`` and ``check_name``."""
-    flags = ", ".join(
+    flags = array(
         record(column_name=text(check.column), check_name=text(check.name), failed=check.rule.fails)
         for check in checks
     )
     failing = table.where(" OR ".join(f"({check.rule.fails})" for check in checks))
-    return failing.selectExpr("*", f"inline(array({flags}))").where("failed").drop("failed")
+    return failing.selectExpr("*", f"inline({flags})").where("failed").drop("failed")
 
 
 def run_checks(catalog: Catalog, suite: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
@@ -159,7 +159,7 @@ def run_checks(catalog: Catalog, suite: Sequence[Check], by: Sequence[str] = ())
 
     tallies = []
     for table in dict.fromkeys(check.table for check in suite):
-        counts = ", ".join(
+        counts = array(
             record(
                 **identity(check),
                 rows_checked="count(*)",
@@ -168,7 +168,7 @@ def run_checks(catalog: Catalog, suite: Sequence[Check], by: Sequence[str] = ())
             for check in suite
             if check.table == table
         )
-        scanned = catalog[table].groupBy(*by).agg(*named(counts=f"array({counts})"))
+        scanned = catalog[table].groupBy(*by).agg(*named(counts=counts))
         tallies.append(scanned.selectExpr(*by, "inline(counts)"))
     for check in suite:
         if isinstance(check.rule, TableRule):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from deedflow.functions import json, replies
-from deedflow.functions.sql import named, record, text
+from deedflow.functions.sql import array, named, record, text
 
 _MEMBERS = "map<string, variant>"
 
@@ -23,11 +23,11 @@ def profile_members(responses: DataFrame) -> DataFrame:
     ``occurrences`` counts objects, ``replies`` the replies holding any, and ``first_seen`` is the earliest
     fetch among them, which dates a change of the service.
     """
-    levels = ", ".join(record(level=text(level), objects=_objects(arrays)) for level, arrays in _LEVELS.items())
+    levels = array(record(level=text(level), objects=_objects(arrays)) for level, arrays in _LEVELS.items())
     origin = ("response_id", "fetched_at")
     members = (
         json.parse(responses.where(replies.SUCCEEDED), "body", "reply")
-        .selectExpr(*origin, f"inline(array({levels}))")
+        .selectExpr(*origin, f"inline({levels})")
         .selectExpr(*origin, "level", "explode(objects) AS members")
         .selectExpr(*origin, "level", "explode(members) AS (member, value)")
         .selectExpr(*origin, "level", "member", f"{json.type_name('value')} AS json_type")

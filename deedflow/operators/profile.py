@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from deedflow.functions.sql import named, record, text
+from deedflow.functions.sql import array, derive, named, record, text
 from deedflow.operators.checks import unique
 from deedflow.scaling.joins import join_on, lookup_table
 
@@ -17,33 +17,26 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
     All columns are counted value by value in one scan, so a dominant value shrinks before the shuffle.
     """
-    cells = ", ".join(f"string(`{name}`)" for name in table.columns)
-    frequencies = (
-        table.selectExpr(f"posexplode(array({cells})) AS (place, value)")
-        .groupBy("place", "value")
-        .agg(*named(uses="count(*)"))
-    )
+    cells = array(f"string(`{name}`)" for name in table.columns)
+    values = table.selectExpr(f"posexplode({cells}) AS (place, value)")
+    frequencies = values.groupBy("place", "value").agg(*named(uses="count(*)"))
     # One weightless row per column keeps the columns of an empty table in the profile.
     blanks = table.sparkSession.range(len(table.columns), numPartitions=1).selectExpr(
         "int(id) AS place", "string(NULL) AS value", "0L AS uses"
     )
-    names = ", ".join(text(name) for name in table.columns)
-    is_text = "array({})[place]".format(", ".join(str(kind == "string") for _, kind in table.dtypes))
-    return (
-        frequencies.unionByName(blanks)
-        .selectExpr(
-            f"array({names})[place] AS column_name", "value", "uses", f"if({is_text}, length(value), NULL) AS width"
-        )
-        .groupBy("column_name")
-        .agg(
-            *named(
-                row_count="sum(uses)",
-                null_count="sum(if(value IS NULL, uses, 0))",
-                distinct_count="count(value)",
-                top_count="max(if(value IS NULL, 0, uses))",
-                min_length="min(width)",
-                max_length="max(width)",
-            )
+    described = derive(
+        frequencies.unionByName(blanks),
+        column_name=f"{array(map(text, table.columns))}[place]",
+        width=f"if({array(kind == 'string' for _, kind in table.dtypes)}[place], length(value), NULL)",
+    )
+    return described.groupBy("column_name").agg(
+        *named(
+            row_count="sum(uses)",
+            null_count="sum(if(value IS NULL, uses, 0))",
+            distinct_count="count(value)",
+            top_count="max(if(value IS NULL, 0, uses))",
+            min_length="min(width)",
+            max_length="max(width)",
         )
     )
 
@@ -67,10 +60,10 @@ def conflicting_attributes(mutations: DataFrame, attributes: Sequence[str] = SAL
         mutations.where("idmutation IS NOT NULL").groupBy("idmutation", *attributes).agg(*named(uses="count(*)"))
     )
     mixed = variants.groupBy("idmutation").count().where("count > 1").select("idmutation")
-    cells = ", ".join(record(column_name=text(name), value=f"string({name})") for name in attributes)
+    cells = array(record(column_name=text(name), value=f"string({name})") for name in attributes)
     return (
         join_on(variants, mixed, ["idmutation"], "left_semi")
-        .selectExpr("idmutation", "uses", f"inline(array({cells}))")
+        .selectExpr("idmutation", "uses", f"inline({cells})")
         .where("value IS NOT NULL")
         .groupBy("idmutation", "column_name", "value")
         .agg(*named(uses="sum(uses)"))

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.scaling.checkpoints import checkpoint_and_measure
@@ -26,17 +26,21 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(other.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
-def broadcast_if_small(frame: DataFrame, measured_bytes: int | None) -> DataFrame:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast for one join."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def broadcast_if_small(frame: DataFrame, measured_bytes: int) -> DataFrame:
     """Have ``frame`` broadcast in joins if its measured size allows, and shuffled otherwise."""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return frame.hint("broadcast" if (measured_bytes or 0) <= limit else "merge")
+    return frame.hint("broadcast" if measured_bytes <= broadcast_limit(frame.sparkSession) else "merge")
 
 
-def checkpoint_and_weigh(frame: DataFrame) -> tuple[DataFrame, int | None]:
+def checkpoint_and_weigh(frame: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint a table of scalar columns and measure, generously, the bytes it takes in memory."""
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
     row_bytes = " + ".join([str(_FIELD_BYTES * (len(frame.columns) + 1)), *texts])
-    stored, measured = checkpoint_and_measure(frame, size=f"sum({row_bytes})")
+    stored, measured = checkpoint_and_measure(frame, size=f"coalesce(sum({row_bytes}), 0)")
     return stored, measured["size"]
 
 

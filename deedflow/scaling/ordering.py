@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.sql import derive, named
+from deedflow.functions.sql import array, derive, named
 from deedflow.scaling.checkpoints import checkpoint
 from deedflow.scaling.joins import join_on
 
@@ -26,9 +26,10 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str, start: int =
     """
     ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = checkpoint(derive(ordered, _slice="spark_partition_id()", _row=_ROW_IN_SLICE))
+    # One row per partition is all that is collected.
     sizes = dict(sliced.groupBy("_slice").count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    number = "array({})[_slice] + _row".format(", ".join(f"{first}L" for first in firsts))
+    number = f"{array(firsts, 'bigint')}[_slice] + _row"
     return derive(sliced, **{name: number}).drop("_slice", "_row")
 
 

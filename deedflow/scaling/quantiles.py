@@ -4,20 +4,22 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from deedflow.functions.sql import derive, named
+from deedflow.functions.sql import derive, double, named
 from deedflow.scaling.checkpoints import checkpoint
 from deedflow.scaling.joins import join_on
 
 # Neighbouring histogram buckets differ by about 0.4%, so prices up to 10^13 need fewer than 8,000.
 _BUCKETS_PER_E = 256
 
+Totals = Mapping[str, tuple[str, str]]
+
 
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
     fractions: Mapping[str, float],
-    totals: Mapping[str, tuple[str, str]] | None = None,
+    totals: Totals | None = None,
 ) -> DataFrame:
     """One row per group: its ``size``, and one exact quantile of the non-null ``value`` per fraction.
 
@@ -29,38 +31,41 @@ def exact_quantiles(
     the few buckets that hold the wanted ranks, and only their distinct values are sorted.
     """
     totals = totals or {}
-    group = ", ".join(keys)
+    positions = {name: f"({double(fraction)} * (size - 1))" for name, fraction in fractions.items()}
     columns = dict.fromkeys([*keys, value, *(column for _, column in totals.values())])
     bucket = f"floor(signum({value}) * ln(1 + abs({value})) * {_BUCKETS_PER_E})"
     values = checkpoint(rows.where(f"{value} IS NOT NULL").selectExpr(*columns, f"{bucket} AS _bucket"))
 
-    positions = {name: f"({fraction:.9f} * (size - 1))" for name, fraction in fractions.items()}
+    is_wanted = " OR ".join(_holds_rank(f"{end}({at})") for at in positions.values() for end in ("floor", "ceil"))
+    buckets = _histogram(values, keys, totals).where(is_wanted).drop("_rows")
+    candidates = (
+        join_on(values.select(*keys, "_bucket", value), buckets, [*keys, "_bucket"])
+        .groupBy(*buckets.columns, value)
+        .agg(*named(_rows="count(*)"))
+    )
+    in_bucket = f"PARTITION BY {', '.join(keys)}, _bucket ORDER BY {value}"
+    ranked = derive(candidates, _before=f"_before + sum(_rows) OVER ({in_bucket}) - _rows")
+    quantiles = {name: _interpolate(value, position) for name, position in positions.items()}
+    return ranked.groupBy(*keys, "size", *totals).agg(*named(**quantiles))
 
-    def holds(first: str, last: str) -> str:
-        return f"(_before <= {last} AND {first} < _before + _rows)"
 
-    histogram = values.groupBy(*keys, "_bucket").agg(
-        *named(_rows="count(*)", **{name: f"{function}({column})" for name, (function, column) in totals.items()})
-    )
-    wanted = derive(
-        histogram,
-        size=f"sum(_rows) OVER (PARTITION BY {group})",
-        _before=f"sum(_rows) OVER (PARTITION BY {group} ORDER BY _bucket) - _rows",
-        **{name: f"{function}({name}) OVER (PARTITION BY {group})" for name, (function, _) in totals.items()},
-    ).where(" OR ".join(holds(f"floor({position})", f"ceil({position})") for position in positions.values()))
-
-    ranked = derive(
-        join_on(values.select(*keys, "_bucket", value), wanted.drop("_rows"), [*keys, "_bucket"])
-        .groupBy(*keys, "_bucket", value, "size", "_before", *totals)
-        .agg(*named(_rows="count(*)")),
-        _before=f"_before + sum(_rows) OVER (PARTITION BY {group}, _bucket ORDER BY {value}) - _rows",
+def _histogram(values: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
+    """Per bucket its ``_rows``, the rows ``_before`` it, and its whole group's ``size`` and totals."""
+    per_bucket = {name: f"{function}({column})" for name, (function, column) in totals.items()}
+    group = f"PARTITION BY {', '.join(keys)}"
+    return derive(
+        values.groupBy(*keys, "_bucket").agg(*named(_rows="count(*)", **per_bucket)),
+        size=f"sum(_rows) OVER ({group})",
+        _before=f"sum(_rows) OVER ({group} ORDER BY _bucket) - _rows",
+        **{name: f"{function}({name}) OVER ({group})" for name, (function, _) in totals.items()},
     )
 
-    def interpolate(position: str) -> str:
-        low, high = (
-            f"max(if({holds(rank, rank)}, {value}, NULL))" for rank in (f"floor({position})", f"ceil({position})")
-        )
-        return f"{low} + ({high} - {low}) * cast({position} - floor({position}) AS decimal(9, 9))"
 
-    quantiles = {name: interpolate(position) for name, position in positions.items()}
-    return ranked.groupBy(*keys, "size", *totals).agg(*named(**quantiles))
+def _holds_rank(rank: str) -> str:
+    """Whether a rank, counted from 0, falls among the ``_rows`` of a bucket or value."""
+    return f"(_before <= {rank} AND {rank} < _before + _rows)"
+
+
+def _interpolate(value: str, position: str) -> str:
+    low, high = (f"max(if({_holds_rank(f'{end}({position})')}, {value}, NULL))" for end in ("floor", "ceil"))
+    return f"{low} + ({high} - {low}) * cast({position} - floor({position}) AS decimal(16, 15))"

@@ -36,8 +36,7 @@ def read_table_files(
     Names are case-sensitive and repeated rows are kept. ``include_folders`` also admits folders of that
     name, which is how Spark itself writes a Parquet output.
     """
-    entries = Folder(spark, folder).names(include_folders)
-    names = [name for name in entries if name.startswith(table) and name.endswith(".parquet")]
+    names = Folder(spark, folder).names(f"{table}*.parquet", include_folders)
     if not names:
         raise FileNotFoundError(f"{folder} holds no {table}*.parquet")
     return spark.read.schema(schema).parquet(*_paths(folder, names)).selectExpr("*", _FILE_NAME)
@@ -76,8 +75,8 @@ def read_shard_pairs(spark: SparkSession, folder: str) -> Tables:
     A mutations file without its twin raises ``MissingTwinError``; a lone classes file is ignored. Pairs are
     found from the listing, since an empty twin has no rows. Unsigned 64-bit ids are accepted.
     """
-    names = set(Folder(spark, folder).names())
-    parents = sorted(name for name in names if name.startswith("mutations") and name.endswith(".parquet"))
+    names = set(Folder(spark, folder).names("*.parquet"))
+    parents = sorted(name for name in names if name.startswith("mutations"))
     if not parents:
         raise FileNotFoundError(f"{folder} holds no mutations*.parquet")
     twins = [name.replace("mutations", "classes") for name in parents]

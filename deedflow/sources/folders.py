@@ -1,5 +1,6 @@
 """Folder access through Hadoop's file system API, so any path that Spark can read will do."""
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -19,12 +20,12 @@ class Folder:
         system, location = self._resolve(self.path)
         return system.makeQualified(location).toString()
 
-    def names(self, include_folders: bool = False) -> list[str]:
-        """The sorted names of the files directly in the folder; none if it does not exist."""
+    def names(self, pattern: str = "*", include_folders: bool = False) -> list[str]:
+        """The sorted names of the files directly in the folder that match a glob; none if it does not exist."""
         system, location = self._resolve(self.path)
         if not system.exists(location):
             return []
-        entries = system.listStatus(location)
+        entries = system.listStatus(location, self._hadoop("GlobFilter")(pattern))
         return sorted(entry.getPath().getName() for entry in entries if include_folders or entry.isFile())
 
     def mark(self, name: str) -> None:
@@ -48,6 +49,9 @@ class Folder:
         system.mkdirs(location)
         system.deleteOnExit(location)
 
-    def _resolve(self, path: str):
-        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
+        location = self._hadoop("Path")(path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -67,6 +67,7 @@ class Revisions:
         self.spark = spark
         self.root = Folder(spark, root)
         self._log = self.root.child("_log")
+        self._seen: set[str] = set()
 
     @contextmanager
     def begin(self, full: bool = False, label: str = "") -> Iterator[Revision]:
@@ -89,7 +90,7 @@ class Revisions:
     def paths(self, name: str, numbers: Sequence[int] | None = None) -> list[str]:
         """The folders that hold a table in the given revisions, by default the current ones."""
         folders = map(self._folder, self.current() if numbers is None else numbers)
-        return [folder.child(name).path for folder in folders if name in folder.names(include_folders=True)]
+        return [folder.child(name).path for folder in folders if folder.names(name, include_folders=True)]
 
     def read(
         self, name: str, schema: StructType | str | None = None, numbers: Sequence[int] | None = None
@@ -112,7 +113,13 @@ class Revisions:
         return self.root.child(f"rev-{number:06d}")
 
     def _markers(self) -> list[_Marker]:
-        parts = (name.split(".", 2) for name in self._log.names())
+        # Markers are only added, and only at the end, so a stream's long log is listed in full just once.
+        self._seen = self._seen or set(self._log.names())
+        newest = max((int(name.partition(".")[0]) for name in self._seen), default=0)
+        while found := self._log.names(f"{newest:06d}.*"):
+            self._seen.update(found)
+            newest += 1
+        parts = (name.split(".", 2) for name in self._seen)
         return sorted(_Marker(int(number), state, "".join(label)) for number, state, *label in parts)
 
     def _committed(self) -> list[_Marker]:

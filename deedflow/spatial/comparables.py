@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from deedflow.functions.sql import derive, double, named
+from deedflow.functions.sql import array, derive, double, named
 from deedflow.functions.values import TOKEN_PRICE, is_finite
 from deedflow.scaling.checkpoints import checkpoint
-from deedflow.scaling.joins import join_on, lookup_table
+from deedflow.scaling.joins import broadcast_if_small, checkpoint_and_weigh, join_on
 from deedflow.spatial import grid
 
 _SPOT = ("typologie", "x", "y")
@@ -44,7 +44,7 @@ class Neighbourhood:
 
     def radius_on(self, rung: str) -> str:
         """The SQL expression for the search radius on a rung."""
-        return f"array({', '.join(double(self.radius / 2**times) for times in _HALVINGS)})[{rung}]"
+        return f"{array(double(self.radius / 2**times) for times in _HALVINGS)}[{rung}]"
 
     def square(self, rung: str) -> dict[str, str]:
         """The square of a point such that all points in it are within the rung's radius of each other."""
@@ -82,17 +82,18 @@ def _choose_rungs(eligible: DataFrame, wanted: Neighbourhood) -> tuple[DataFrame
     """The sites, each with the ``rung`` it searches, and the eligible sales on every rung searched near them."""
     square = ["typologie", "square_x", "square_y"]
     placed = derive(eligible, **wanted.square("0"))
-    crowded = lookup_table(
+    crowded, size = checkpoint_and_weigh(
         derive(placed, period=grid.cell("day", str(wanted.max_age)))
         .groupBy(*square, "period")
         .count()
         .where(f"count > {wanted.crowd}")
         .select(*square)
     )
-    if crowded.isEmpty():
+    if not size:
         offers = derive(eligible, rung="0")
         return offers.where("day_rank = 1"), offers
 
+    crowded = broadcast_if_small(crowded, size)
     narrowed = checkpoint(_finest_safe_rungs(join_on(placed, crowded, square, "left_semi"), wanted))
     others = join_on(placed.where("day_rank = 1"), crowded, square, "left_anti").selectExpr(*_SITE, "0 AS rung")
 

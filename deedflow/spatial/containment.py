@@ -1,16 +1,19 @@
 """The point-in-polygon join. Edges and vertices count as inside; the inside of a hole does not."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedflow.functions import coverage, json, rings
 from deedflow.functions.sql import array, derive, derive_once, double, first_that_applies, named, record
 from deedflow.functions.values import is_finite
 from deedflow.scaling.checkpoints import checkpoint_and_measure
-from deedflow.scaling.joins import broadcast_if_small
+from deedflow.scaling.joins import broadcast_limit, union_all
 from deedflow.spatial import grid
 
-_ENTRY_BYTES = 160
-_EDGE_BYTES = 48
+# In memory an entry of the index takes about 160 bytes, plus 48 for each edge.
+_INDEX_BYTES = "coalesce(sum(160 + 48L * size(flatten(flatten(_polygons)))), 0)"
 
 
 def read_shapes(areas: DataFrame) -> DataFrame:
@@ -34,34 +37,34 @@ class AreaIndex:
     needs deduplicating. A cell keeps only what decides its own points, so even against an outline of
     thousands of edges a point is tested on a handful.
 
-    The index is measured. If it is small it is broadcast and the points are not shuffled at all; otherwise
-    both sides are shuffled by cell, and adaptive execution splits the cells of dense towns.
+    The index is measured. As many grids as fit are broadcast, and for those the points are not shuffled. The
+    others are joined by a shuffle on the cell, in which adaptive execution splits the cells of dense towns.
     """
 
     def __init__(self, shapes: DataFrame):
         """``shapes`` comes from ``read_shapes``; its other columns are what ``locate`` adds to a point."""
         self._labels = [name for name in shapes.columns if name != "polygons"]
         entries, measured = checkpoint_and_measure(
-            _cell_entries(shapes, self._labels),
-            widths="collect_set(_width)",
-            size=f"sum({_ENTRY_BYTES} + {_EDGE_BYTES}L * size(flatten(flatten(_polygons))))",
+            _cell_entries(shapes, self._labels), widths="collect_set(_width)", size=_INDEX_BYTES
         )
-        self._entries = broadcast_if_small(entries, measured["size"])
-        self._widths = sorted(measured["widths"])
+        limit = broadcast_limit(shapes.sparkSession)
+        if measured["size"] <= max(limit, 0):
+            self._parts = [(F.broadcast(entries), measured["widths"])]
+            return
+        grids = entries.groupBy("_width").agg(*named(size=_INDEX_BYTES)).orderBy("size").collect()
+        fitting = sum(total <= limit for total in accumulate(size for _, size in grids))
+        widths = [width for width, _ in grids]
+        self._parts = [
+            (entries.where(F.col("_width").isin(chosen)).hint(strategy), chosen)
+            for strategy, chosen in (("broadcast", widths[:fitting]), ("merge", widths[fitting:]))
+            if chosen
+        ]
 
     def locate(self, points: DataFrame) -> DataFrame:
         """One row per point ``(x, y, ...)`` and area that covers it. Points must be finite to match."""
-        widths = array(map(double, self._widths), "double")
-        probes = derive(
-            points.where(is_finite("x", "y")).selectExpr("*", f"explode({widths}) AS _width"),
-            _row=grid.cell("y", "_width"),
-            _column=grid.cell("x", "_width"),
-        )
-        return (
-            probes.join(self._entries, ["_width", "_row", "_column"])
-            .where(f"exists(_polygons, polygon -> {coverage.covers('polygon', 'x', 'y')})")
-            .select(*self._labels, *points.columns)
-        )
+        located = points.where(is_finite("x", "y"))
+        found = (_look_up(located, entries, widths) for entries, widths in self._parts)
+        return union_all(pairs.select(*self._labels, *points.columns) for pairs in found)
 
 
 def assign_regions(points: DataFrame, regions: DataFrame) -> DataFrame:
@@ -84,6 +87,16 @@ def assign_regions(points: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
+def _look_up(points: DataFrame, entries: DataFrame, widths: list[float]) -> DataFrame:
+    probes = derive(
+        points.selectExpr("*", f"explode({array(map(double, sorted(widths)), 'double')}) AS _width"),
+        _row=grid.cell("y", "_width"),
+        _column=grid.cell("x", "_width"),
+    )
+    is_covered = f"exists(_polygons, polygon -> {coverage.covers('polygon', 'x', 'y')})"
+    return probes.join(entries, ["_width", "_row", "_column"]).where(is_covered)
+
+
 def _cell_entries(shapes: DataFrame, labels: list[str]) -> DataFrame:
     """One row per shape and cell that one of its polygons' boxes touches, with what matters in that cell."""
 

@@ -32,9 +32,8 @@ def _polygons(areas: DataFrame) -> DataFrame:
     firsts = f"transform(rings, own -> {record(x='own[0].x1', y='own[0].y1')})"
     crossings = let("earlier", "flatten(slice(rings, 1, nth))", coverage.contacts("own", "earlier", "box"))
     candidates = f"concat({firsts}, flatten(transform(rings, (own, nth) -> if(nth = 0, array(), {crossings}))))"
-    cornered = derive_once(
-        members, corners=f"filter({candidates}, corner -> {coverage.covers('rings', 'corner.x', 'corner.y')})"
-    )
+    is_covered = coverage.covers("rings", "corner.x", "corner.y", computed=True)
+    cornered = derive_once(members, corners=f"filter({candidates}, corner -> {is_covered})")
     level = grid.level_for(f"{grid.extent('box')} / 2")
     return cornered.where("size(corners) > 0").selectExpr("*", f"{level} AS level")
 
@@ -86,7 +85,7 @@ def _share_a_point() -> str:
             f"greatest(shared.min_{axis} - point.{axis}, point.{axis} - shared.max_{axis}) <= {coverage.TOLERANCE}"
             for axis in "xy"
         )
-        covered = coverage.covers("either", "point.x", "point.y")
+        covered = coverage.covers("either", "point.x", "point.y", computed=True)
         return f"exists({points}, point -> {in_box} AND forall(pair, either -> {covered}))"
 
     contacts = coverage.contacts("sides[0]", "sides[1]", "shared")

@@ -9,7 +9,7 @@ from math import inf
 from pyspark.sql import DataFrame
 
 from deedflow.functions import rings
-from deedflow.functions.sql import derive, double, first_that_applies, let, named, record
+from deedflow.functions.sql import array, derive, double, first_that_applies, let, named, record, text
 from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_count
 from deedflow.scaling.joins import broadcast_if_small, union_all
 from deedflow.spatial.containment import AreaIndex, read_shapes
@@ -41,7 +41,7 @@ def tile_by_size(areas: DataFrame, too_large: SizeTest, max_depth: int) -> DataF
     """
 
     def settled(outcome: str) -> str:
-        return f"array({record(tile_path='tile.tile_path', outcome=repr(outcome), ring='tile.ring')})"
+        return array([record(tile_path="tile.tile_path", outcome=text(outcome), ring="tile.ring")])
 
     half = record(tile_path="concat(tile.tile_path, side)", outcome="string(NULL)", ring="piece")
     halves = f"transform({rings.bisect('tile.ring')}.halves, (piece, side) -> {half})"

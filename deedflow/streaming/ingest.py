@@ -90,7 +90,7 @@ class PairClasses(StreamJob):
             ]
         )
         slot = f"floor(unix_seconds(staged_at) / {60 * self.patience_minutes})"
-        return self._commit_batches(derive(arrivals, slot=slot), self._append)
+        return self._commit_batches(derive(arrivals, slot=slot), self._append, compacts=True)
 
     def result(self) -> DataFrame:
         """The pairs (``matched``), and the rows still without a partner (``no_class``, ``no_parent``)."""
@@ -111,7 +111,11 @@ class PairClasses(StreamJob):
             nearby = f"slot BETWEEN {slots['first'] - 1} AND {slots['last'] + 1}"
             earlier = self.store.read("arrivals", new.schema).where(nearby)
             pairs = [self._match(new, new.unionByName(earlier)), self._match(earlier, new)]
-        revision.write_all({"arrivals": new.sortWithinPartitions("slot"), "matches": union_all(pairs)})
+        arrivals = new
+        if revision.full:
+            pairs.append(self.store.read("matches"))
+            arrivals = new.unionByName(self.store.read("arrivals")).repartitionByRange("slot", *STAGED_ROW_KEY)
+        revision.write_all({"arrivals": arrivals.sortWithinPartitions("slot"), "matches": union_all(pairs)})
 
     def _match(self, parent_side: DataFrame, class_side: DataFrame) -> DataFrame:
         parents = parent_side.where("is_parent").selectExpr(

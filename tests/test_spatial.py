@@ -16,7 +16,7 @@ from deedflow.spatial.overlap import overlapping_pairs
 from tests import awkward
 from tests.brute_force import shapes
 from tests.samples import areas, polygon, rectangle
-from tests.support import assert_same_rows, column, frame, rows_of, run_sql
+from tests.support import assert_same_rows, column, final_plan, frame, rows_of, run_sql
 
 NOTCHED = [[0, 0], [6, 0], [6, 1], [2, 1], [2, 3], [6, 3], [6, 4], [0, 4], [0, 0]]
 
@@ -95,6 +95,17 @@ def test_edges_count_as_inside_and_holes_do_not(spark):
     assert column(index.locate(points), "name") == sorted(spots)
 
 
+def test_an_index_too_large_to_broadcast_still_broadcasts_its_small_grids(spark, configure):
+    configure({"spark.deedflow.broadcastBytes": "60000"})
+    chance = random.Random(7)
+    table = frame(spark, awkward.search_areas(chance), "search_areas")
+    points = frame(spark, awkward.sale_points(chance), "sale_points")
+    found = AreaIndex(read_shapes(table)).locate(points).select("area_id", "idmutation")
+    assert_same_rows(found, shapes.sales_in_areas(rows_of(table), rows_of(points)))
+    plan = final_plan(found)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+
+
 def test_touching_counts_as_overlap_and_lying_in_a_hole_does_not(spark):
     outlines = [
         polygon(rectangle(0, 0, 10, 10), rectangle(2, 2, 8, 8)),

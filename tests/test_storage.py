@@ -26,6 +26,14 @@ def test_deltas_add_up_until_a_full_revision_replaces_them(spark, tmp_path):
     assert revisions.obsolete() == [f"{tmp_path}/rev-000001", f"{tmp_path}/rev-000002"]
 
 
+def test_a_reader_sees_what_another_writer_commits_later(spark, tmp_path):
+    reader = Revisions(spark, tmp_path)
+    for number in (1, 2, 3):
+        with Revisions(spark, tmp_path).begin():
+            assert number not in reader.current()
+        assert reader.current()[-1] == number
+
+
 def test_a_write_that_fails_half_way_changes_nothing(spark, tmp_path):
     revisions = Revisions(spark, tmp_path)
     with revisions.begin(full=True) as revision:

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from deedflow.queries import sql_statements
 from deedflow.schemas import DATASET
-from deedflow.sources.dataset import read_table
+from deedflow.sources.dataset import read_staged
 from deedflow.sources.folders import Folder
 from deedflow.streaming.backfill import backfill
 from deedflow.streaming.ingest import DistinctSales, FlattenReplies, PairClasses
@@ -67,11 +67,16 @@ def test_a_batch_counts_once_if_the_job_dies_around_its_commit(
 
 
 @pytest.mark.parametrize(
-    ("job_type", "name"), [(LatestSales, "stream_upsert_latest_sales"), (FolderQuality, "stream_quality_checks")]
+    ("job_type", "inputs", "name"),
+    [
+        (LatestSales, 1, "stream_upsert_latest_sales"),
+        (FolderQuality, 1, "stream_quality_checks"),
+        (PairClasses, 2, "stream_join_staged_classes"),
+    ],
 )
-def test_compaction_changes_no_result(spark, tmp_path, data_folders, job_type, name):
+def test_compaction_changes_no_result(spark, tmp_path, data_folders, job_type, inputs, name):
     job = job_type(spark, str(tmp_path), compact_after=2)
-    result = backfill(job, read_table(spark, data_folders["awkward"], "staged_mutations"), runs=(4,))
+    result = backfill(job, *read_staged(spark, data_folders["awkward"])[:inputs], runs=(4,))
     assert job.store.current() == [3, 4]
     assert_same_rows(result, run_sql(data_folders["awkward"], sql_statements()[name]))
 
