@@ -8,16 +8,15 @@ What a malformed record costs is a policy:
 """
 
 from collections.abc import Sequence
-from typing import Literal, NamedTuple
+from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import DataFrame
 
 from deedflow.functions import replies
-from deedflow.functions.sql import derive, named
+from deedflow.functions.sql import named
 from deedflow.operators.unnest import POSITIONS, land_uses, read_records
-from deedflow.scaling.checkpoints import checkpoint
 from deedflow.scaling.joins import broadcast_if_small, checkpoint_and_weigh, join_on, union_all
-from deedflow.scaling.ordering import number_rows
+from deedflow.scaling.ordering import number_pinned_rows, number_rows, pin_rows
 from deedflow.schemas import MUTATION_COLUMNS, Tables
 
 ErrorPolicy = Literal["truncate", "skip"]
@@ -38,25 +37,17 @@ class Flattened(NamedTuple):
 
 def flatten(responses: DataFrame, on_error: ErrorPolicy = "truncate") -> Flattened:
     """Parse the successful replies once and apply an error policy."""
+    if on_error not in get_args(ErrorPolicy):
+        raise ValueError(f"on_error must be one of {get_args(ErrorPolicy)}, not {on_error!r}")
+    records = pin_rows(read_records(responses))
     if on_error == "skip":
-        records = checkpoint(read_records(responses))
         return Flattened(sound_parcels(records), rejects(records), records.select("region_id").where("false"))
-    if on_error != "truncate":
-        raise ValueError(f"on_error must be 'truncate' or 'skip', not {on_error!r}")
-    records = checkpoint(mark_reached(read_records(responses)))
     lost, size = checkpoint_and_weigh(records.where(_LOSES_REGION).select("region_id").distinct())
-    parcels = join_on(
-        sound_parcels(records).where("reached"), broadcast_if_small(lost, size), ["region_id"], "left_anti"
-    )
+    reached = sound_parcels(records).where("reached")
+    parcels = join_on(reached, broadcast_if_small(lost, size), ["region_id"], "left_anti")
     return Flattened(parcels, rejects(records), lost)
 
 
-def mark_reached(records: DataFrame) -> DataFrame:
-    """Add ``reached``: whether a record comes before its reply's first fault. A window spans one reply."""
-    faults_so_far = f"count(fault) OVER (PARTITION BY response_id ORDER BY {', '.join(POSITIONS)})"
-    return derive(records, reached=f"{faults_so_far} = 0")
-
-
 def sound_parcels(records: DataFrame) -> DataFrame:
     """The parcels that have all their members and a valid date."""
     return records.where(_SOUND).drop("is_parcel", "fault", "reason", "bad_date")
@@ -81,9 +72,15 @@ def rejects(records: DataFrame) -> DataFrame:
     )
 
 
-def assign_ids(parcels: DataFrame, start: int = 0, by: Sequence[str] = ()) -> DataFrame:
-    """Give parcels consecutive, reproducible ``idg`` values: by ``by``, by reply, then in document order."""
-    return number_rows(parcels, [*by, *DOCUMENT_ORDER], "idg", start)
+def assign_ids(parcels: DataFrame, start: int = 0, reproducible: bool = True) -> DataFrame:
+    """Give the parcels of ``flatten`` unique ``idg`` values from ``start``.
+
+    Reproducible ids are consecutive, by reply and then in document order, which takes a sort. The others
+    follow the partitioning and skip the records that were dropped, and need no shuffle.
+    """
+    if reproducible:
+        return number_rows(parcels, DOCUMENT_ORDER, "idg", start)
+    return number_pinned_rows(parcels, "idg", start)
 
 
 def build_tables(parcels: DataFrame, keep: Sequence[str] = ()) -> Tables:
@@ -93,7 +90,7 @@ def build_tables(parcels: DataFrame, keep: Sequence[str] = ()) -> Tables:
 
 def truncation_loss(responses: DataFrame) -> DataFrame:
     """Per region, how many of the rows that ``skip`` would keep are lost to ``truncate``."""
-    records = mark_reached(read_records(responses)).selectExpr(
+    records = read_records(responses).selectExpr(
         "region_id", f"{_SOUND} AS sound", "reached", f"{_LOSES_REGION} AS fatal"
     )
     served = responses.where(replies.SUCCEEDED).selectExpr("region_id", "true AS is_reply")

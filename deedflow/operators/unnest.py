@@ -4,10 +4,13 @@ Each body is parsed once and then expanded level by level, with no shuffle. A me
 type is null, never converted. Positions are array indexes from 0 and count every element.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from deedflow.functions import json, replies
-from deedflow.functions.sql import derive, first_that_applies, record
+from deedflow.functions.sql import array, derive, first_that_applies, record
 from deedflow.functions.values import parse_date
 from deedflow.schemas import ADDRESS_COLUMNS
 
@@ -25,18 +28,38 @@ _SALE = (
 )
 _ANY_OBJECT = "struct<>"
 
-# The members that each level requires, in reading order, with the column that is null if one is unusable.
-_BODY_MEMBERS = {"body": "reply", "features": "features"}
-_SALE_MEMBERS = {
-    "properties": "sale.properties",
-    "vefa": "vefa",
-    "datemut": "date_text",
-    "typologie.libelle": "typologie",
-    "nature_mutation.libelle": "nature",
-    "dispositions": "dispositions",
-}
-_DISPOSITION_MEMBERS = {"parcelles": "parcelles", "valeurfonc": "valeur_fonciere", "idmutation": "idmutation"}
-_PARCEL_MEMBERS = {"dcnt": "dcnt", "idpar": "idpar", "parcvendue": "vendu", "adresses": "address"}
+_FIRST_ADDRESS = "get(parcel.adresses, 0)"
+
+
+class _Member(NamedTuple):
+    """A required member: its name in the JSON, its column, and its value, which is null if it is unusable."""
+
+    name: str
+    column: str
+    value: str
+
+
+# What each level requires, in reading order.
+_BODY_MEMBERS = (_Member("body", "reply", "reply"), _Member("features", "features", "features"))
+_SALE_MEMBERS = (
+    _Member("properties", "properties", "sale.properties"),
+    _Member("vefa", "vefa", json.boolean("sale.properties.vefa")),
+    _Member("datemut", "date_text", json.string("sale.properties.datemut")),
+    _Member("typologie.libelle", "typologie", json.string("sale.properties.typologie.libelle")),
+    _Member("nature_mutation.libelle", "nature", json.string("sale.properties.nature_mutation.libelle")),
+    _Member("dispositions", "dispositions", "sale.properties.dispositions"),
+)
+_DISPOSITION_MEMBERS = (
+    _Member("parcelles", "parcelles", "disposition.parcelles"),
+    _Member("valeurfonc", "valeur_fonciere", json.number("disposition.valeurfonc")),
+    _Member("idmutation", "idmutation", json.unsigned("disposition.idmutation")),
+)
+_PARCEL_MEMBERS = (
+    _Member("dcnt", "dcnt", "parcel.dcnt"),
+    _Member("idpar", "idpar", json.string("parcel.idpar")),
+    _Member("parcvendue", "vendu", json.boolean("parcel.parcvendue")),
+    _Member("adresses", "address", _FIRST_ADDRESS),
+)
 
 
 def list_sales(responses: DataFrame) -> DataFrame:
@@ -83,7 +106,8 @@ def read_records(responses: DataFrame) -> DataFrame:
 
     A record is one of:
 
-    * a parcel whose own and inherited members are all in order (``is_parcel``);
+    * a parcel whose own and inherited members are all in order (``is_parcel``). It is ``reached`` if no
+      fault comes before it in its reply;
     * a faulty body, sale, disposition or parcel. ``fault`` names its first bad member and ``reason`` is
       ``invalid_json``, ``missing`` or ``mistyped``. Its children are not read; their positions are -1;
     * an empty part of a sale with a ``bad_date``, so that such a sale leaves a trace.
@@ -91,7 +115,7 @@ def read_records(responses: DataFrame) -> DataFrame:
     An invalid date is no fault: the records below it just carry ``bad_date``.
     """
     bodies = _bodies(responses, _DISPOSITION.format(parcel=_PARCEL))
-    bodies = _require(derive(bodies, fault="NULL"), "true", _BODY_MEMBERS)
+    bodies = _require(derive(bodies, fault="NULL", first_fault=_first_fault()), "true", _BODY_MEMBERS)
     sales = _require(_sales(bodies), "sale_pos IS NOT NULL", _SALE_MEMBERS)
     sales = derive(
         sales,
@@ -114,6 +138,7 @@ def read_records(responses: DataFrame) -> DataFrame:
         "region_id",
         *(f"coalesce({position}, -1) AS {position}" for position in POSITIONS),
         "fault IS NULL AND parcel IS NOT NULL AS is_parcel",
+        f"first_fault IS NULL OR {array(POSITIONS)} < first_fault AS reached",
         "fault",
         f"if(fault IS NULL, NULL, {reason}) AS reason",
         "bad_date",
@@ -145,40 +170,43 @@ def _bodies(responses: DataFrame, disposition_shape: str) -> DataFrame:
 
 
 def _sales(bodies: DataFrame) -> DataFrame:
-    date_text = json.string("sale.properties.datemut")
-    return derive(
-        bodies.selectExpr("*", "posexplode_outer(features) AS (sale_pos, sale)"),
-        vefa=json.boolean("sale.properties.vefa"),
-        date_text=date_text,
-        datemut=parse_date(date_text),
-        typologie=json.string("sale.properties.typologie.libelle"),
-        nature=json.string("sale.properties.nature_mutation.libelle"),
-        dispositions="sale.properties.dispositions",
-    )
+    sales = _expand(bodies, "posexplode_outer(features) AS (sale_pos, sale)", _SALE_MEMBERS)
+    return derive(sales, datemut=parse_date("date_text"))
 
 
 def _dispositions(sales: DataFrame) -> DataFrame:
-    return derive(
-        sales.selectExpr("*", "posexplode_outer(dispositions) AS (disp_pos, disposition)"),
-        idmutation=json.unsigned("disposition.idmutation"),
-        valeur_fonciere=json.number("disposition.valeurfonc"),
-        parcelles="disposition.parcelles",
-    )
+    return _expand(sales, "posexplode_outer(dispositions) AS (disp_pos, disposition)", _DISPOSITION_MEMBERS)
 
 
 def _parcels(dispositions: DataFrame) -> DataFrame:
-    address = "get(parcel.adresses, 0)"
-    return derive(
-        dispositions.selectExpr("*", "posexplode_outer(parcelles) AS (parcel_pos, parcel)"),
-        idpar=json.string("parcel.idpar"),
-        vendu=json.boolean("parcel.parcvendue"),
-        dcnt="parcel.dcnt",
-        address=address,
-        **{name: json.string(f"{address}.{name}") for name in ADDRESS_COLUMNS},
-    )
+    parcels = _expand(dispositions, "posexplode_outer(parcelles) AS (parcel_pos, parcel)", _PARCEL_MEMBERS)
+    return derive(parcels, **{name: json.string(f"address.{name}") for name in ADDRESS_COLUMNS})
+
 
+def _expand(parents: DataFrame, generator: str, members: Sequence[_Member]) -> DataFrame:
+    return derive(parents.selectExpr("*", generator), **{member.column: member.value for member in members})
 
-def _require(rows: DataFrame, applies: str, members: dict[str, str]) -> DataFrame:
+
+def _require(rows: DataFrame, applies: str, members: Sequence[_Member]) -> DataFrame:
     """Where ``applies`` holds, set ``fault`` to the first unusable member, unless a parent is at fault."""
-    first_unusable = first_that_applies({member: f"{column} IS NULL" for member, column in members.items()})
+    first_unusable = first_that_applies({member.name: f"{member.column} IS NULL" for member in members})
     return derive(rows, fault=f"coalesce(fault, if({applies}, {first_unusable}, NULL))")
+
+
+def _first_fault() -> str:
+    """The positions, as an array, of a reply's first faulty element; null if there is none.
+
+    Finding it while the reply is still one row spares its records a shuffle for a window.
+    """
+
+    def first_in(elements: str, element: str, members: Sequence[_Member], strays_pass: bool, below: str) -> str:
+        is_faulty = " OR ".join(f"{member.value} IS NULL" for member in members)
+        position = f"""CASE
+            WHEN {strays_pass} AND {element} IS NULL THEN NULL
+            WHEN {is_faulty} THEN array(place)
+            ELSE array_prepend({below}, place) END"""
+        return f"array_min(transform({elements}, ({element}, place) -> {position}))"
+
+    in_parcels = first_in("disposition.parcelles", "parcel", _PARCEL_MEMBERS, True, "cast(NULL AS array<int>)")
+    in_dispositions = first_in("sale.properties.dispositions", "disposition", _DISPOSITION_MEMBERS, True, in_parcels)
+    return first_in("features", "sale", _SALE_MEMBERS, False, in_dispositions)

@@ -42,7 +42,7 @@ def curate(staged: Tables, export: Export, step: Step | None = None, id_type: Id
 
 def remove_refetched(tables: Tables) -> Tables:
     """A curation step: of the rows fetched more than once in a load, keep the first, with its classes."""
-    return remove_duplicates(tables, NATURAL_KEY, by=[name for name in tables.classes.columns if name == "folder"])
+    return remove_duplicates(tables, NATURAL_KEY, by=["folder"] if "folder" in tables.mutations.columns else [])
 
 
 def curate_folders(staged: Tables, listing: DataFrame, export: Export, step: Step | None = None) -> DataFrame:

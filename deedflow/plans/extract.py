@@ -71,10 +71,10 @@ def stage_regions(
 ) -> int:
     """Stage the flattened replies of ``regions`` and record those as finished, in one revision.
 
-    Row ids continue after the stage's. Rows are numbered in shard order, which also keeps each shard
-    together in a few files while a very large one is spread over several tasks.
+    Row ids continue after the stage's. Rows are written by the partitions that parsed them, without a shuffle.
     """
-    parcels = assign_ids(flattened.parcels.withColumnRenamed("region_id", "shard"), stage.next_idg(), by=["shard"])
+    parcels = assign_ids(flattened.parcels, stage.next_idg(), reproducible=False)
+    parcels = parcels.withColumnRenamed("region_id", "shard")
     finished = join_on(regions, derive(flattened.lost_regions, lost="true"), ["region_id"], "left")
     logs = {"regions": derive(finished, lost="lost IS NOT NULL"), "rejects": flattened.rejects, **(logs or {})}
     return stage.write(build_tables(parcels, keep=["shard"]), logs)

@@ -18,19 +18,25 @@ from deedflow.scaling.joins import join_on
 _ROW_IN_SLICE = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
+def pin_rows(frame: DataFrame) -> DataFrame:
+    """Checkpoint the rows, each with its place in its partition, so that all later uses agree on it."""
+    return checkpoint(derive(frame, _slice="spark_partition_id()", _row=_ROW_IN_SLICE))
+
+
+def number_pinned_rows(pinned: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """Add column ``name``, numbering rows from ``start`` by their pinned places; filtered-out rows leave gaps."""
+    # One row per partition is all that is collected.
+    sizes = dict(pinned.groupBy("_slice").agg(*named(size="max(_row) + 1")).collect())
+    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
+    return derive(pinned, **{name: f"{array(firsts, 'bigint')}[_slice] + _row"}).drop("_slice", "_row")
+
+
 def number_rows(frame: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
     """Add column ``name``, numbering the rows consecutively from ``start``.
 
-    If ``order`` identifies each row, the numbers do not depend on input order or partitioning. The rows
-    are stored before they are numbered, so every use of the result sees the same numbers.
+    If ``order`` identifies each row, the numbers do not depend on input order or partitioning.
     """
-    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = checkpoint(derive(ordered, _slice="spark_partition_id()", _row=_ROW_IN_SLICE))
-    # One row per partition is all that is collected.
-    sizes = dict(sliced.groupBy("_slice").count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    number = f"{array(firsts, 'bigint')}[_slice] + _row"
-    return derive(sliced, **{name: number}).drop("_slice", "_row")
+    return number_pinned_rows(pin_rows(frame.repartitionByRange(*order).sortWithinPartitions(*order)), name, start)
 
 
 def link_in_order(frame: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Folders of loose files: boundary files, per-region Parquet pairs and exported Parquet files."""
 
 import re
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ def read_boundary_files(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(f"{folder} holds no boundary files")
     contents = spark.read.text(_paths(folder, names), wholetext=True).selectExpr(_FILE_NAME, "value AS content")
     # Spark passes over empty and hidden files. They get null content, and so show up as faults.
-    return _listing(spark, "file_name", names).join(contents, "file_name", "left")
+    return _listing(spark, names).join(contents, "file_name", "left")
 
 
 def read_table_files(
@@ -75,13 +76,14 @@ def read_shard_pairs(spark: SparkSession, folder: str) -> Tables:
     A mutations file without its twin raises ``MissingTwinError``; a lone classes file is ignored. Pairs are
     found from the listing, since an empty twin has no rows. Unsigned 64-bit ids are accepted.
     """
-    names = set(Folder(spark, folder).names("*.parquet"))
-    parents = sorted(name for name in names if name.startswith("mutations"))
-    if not parents:
+    listing = _listing(spark, Folder(spark, folder).names()).selectExpr("concat('/', file_name) AS file_path")
+    names = defaultdict(list)
+    for verdict, path in pair_files(listing).select("verdict", "file_path").collect():
+        names[verdict].append(path.removeprefix("/"))
+    if lonely := names["missing_twin"]:
+        raise MissingTwinError(f"{len(lonely)} file(s) in {folder} lack a classes twin, such as {min(lonely)}")
+    if not names["load"]:
         raise FileNotFoundError(f"{folder} holds no mutations*.parquet")
-    twins = [name.replace("mutations", "classes") for name in parents]
-    if missing := [name for name in twins if name not in names]:
-        raise MissingTwinError(f"{folder} lacks {len(missing)} classes file(s), first {missing[0]}")
 
     def read(files: list[str], schema: str) -> DataFrame:
         casts = [
@@ -92,7 +94,7 @@ def read_shard_pairs(spark: SparkSession, folder: str) -> Tables:
         rows = spark.read.parquet(*_paths(folder, files)).selectExpr(*casts, _FILE_NAME)
         return derive(rows, shard=shard).drop("file_name")
 
-    return Tables(read(parents, STAGED_MUTATIONS), read(twins, STAGED_CLASSES))
+    return Tables(read(names["load"], STAGED_MUTATIONS), read(names["twin"], STAGED_CLASSES))
 
 
 def _paths(folder: str, names: list[str]) -> list[str]:
@@ -100,5 +102,5 @@ def _paths(folder: str, names: list[str]) -> list[str]:
     return [re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{folder}/{name}") for name in names]
 
 
-def _listing(spark: SparkSession, column: str, names: list[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({column: pa.array(names, pa.string())}))
+def _listing(spark: SparkSession, names: list[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))

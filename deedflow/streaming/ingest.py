@@ -6,10 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from deedflow.functions.sql import derive, named
 from deedflow.operators.conform import STAGED_ROW_KEY
 from deedflow.operators.dedup import NATURAL_KEY
-from deedflow.operators.flatten import DOCUMENT_ORDER, assign_ids, build_tables, mark_reached, rejects, sound_parcels
+from deedflow.operators.flatten import DOCUMENT_ORDER, assign_ids, build_tables, rejects, sound_parcels
 from deedflow.operators.unnest import read_records
-from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_measure
+from deedflow.scaling.checkpoints import checkpoint_and_measure
 from deedflow.scaling.joins import join_on, spread, union_all
+from deedflow.scaling.ordering import pin_rows
 from deedflow.schemas import Tables
 from deedflow.sources.revisions import Revision
 from deedflow.streaming.job import StreamJob
@@ -36,16 +37,16 @@ class FlattenReplies(StreamJob):
         return derive(counted, class_rows="coalesce(class_rows, 0)")
 
     def _append(self, batch: DataFrame, revision: Revision) -> None:
-        records = checkpoint(mark_reached(read_records(spread(batch, "response_id"))))
+        records = pin_rows(read_records(spread(batch, "response_id")))
         counter = self.store.read("counter", "next_idg bigint", self.store.current()[-1:]).first()
         start = counter["next_idg"] if counter else 0
-        parcels = assign_ids(sound_parcels(records).where("reached"), start)
+        parcels = assign_ids(sound_parcels(records).where("reached"), start, reproducible=False)
         revision.write_all(
             {
                 "mutations": build_tables(parcels, keep=["region_id", *DOCUMENT_ORDER]).mutations,
                 "classes": build_tables(parcels, keep=["region_id"]).classes,
                 "rejects": rejects(records),
-                "counter": parcels.selectExpr(f"{start} + count(*) AS next_idg"),
+                "counter": parcels.selectExpr(f"coalesce(max(idg) + 1, {start}) AS next_idg"),
             }
         )
 

@@ -1,6 +1,7 @@
 """The building blocks, on inputs where one key holds a third of the rows."""
 
 import random
+import tempfile
 from collections import defaultdict
 from decimal import Decimal
 from itertools import pairwise
@@ -8,11 +9,12 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from deedflow.scaling.checkpoints import scratch_folder, shared_folder
 from deedflow.scaling.components import connected_components
 from deedflow.scaling.joins import join_on, lookup_table
-from deedflow.scaling.ordering import link_in_order, number_rows
+from deedflow.scaling.ordering import link_in_order, number_pinned_rows, number_rows, pin_rows
 from deedflow.scaling.quantiles import exact_quantiles
 from tests.brute_force import jobs
 from tests.support import assert_same_rows, final_plan, frame
@@ -28,6 +30,14 @@ def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_local_session_without_a_checkpoint_folder_gets_a_temporary_one(spark, tmp_path, monkeypatch):
+    chosen = []
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc))
+    assert chosen == [folder] == [f"file:{path}" for path in tmp_path.iterdir()]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_checkpoint_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -66,6 +76,19 @@ def test_row_numbers_are_dense_whatever_the_partitioning(spark, as_on_a_cluster,
     assert_same_rows(numbered, [(*row, number) for number, row in enumerate(sorted(rows), start=2**40)])
 
 
+def test_row_numbers_survive_tasks_that_die_half_way(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+
+    def die_on_the_first_attempt(batches):
+        for place, batch in enumerate(batches):
+            if place == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+            yield batch
+
+    rows = spark.range(200, numPartitions=4).mapInArrow(die_on_the_first_attempt, "id bigint")
+    assert_same_rows(number_pinned_rows(pin_rows(rows), "n", start=7), [(key, key + 7) for key in range(200)])
+
+
 def test_neighbours_are_linked_across_slices(spark, as_on_a_cluster, configure):
     configure({"spark.sql.shuffle.partitions": "23"})
     rows = [(key, place) for place, key in enumerate(skewed_keys(random.Random(2), 400))]

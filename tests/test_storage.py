@@ -113,7 +113,7 @@ def test_shard_files_are_loaded_in_pairs(spark, tmp_path):
     write_pair_file(tmp_path / "classes_10.parquet", [staged_class(0)], STAGED_CLASSES)
     write_pair_file(tmp_path / "classes_lone.parquet", [staged_class(5)], STAGED_CLASSES)
     write_pair_file(tmp_path / "mutations_11.parquet", [staged_row(1)], STAGED_MUTATIONS)
-    with pytest.raises(MissingTwinError, match="classes_11.parquet"):
+    with pytest.raises(MissingTwinError, match="twin, such as mutations_11.parquet"):
         read_shard_pairs(spark, str(tmp_path))
 
     write_pair_file(tmp_path / "classes_11.parquet", [], STAGED_CLASSES)
