@@ -20,7 +20,8 @@ def holding_periods(mutations: DataFrame) -> DataFrame:
         .groupBy("idpar", "idmutation")
         .agg(*named(valid_from="min(datemut)", price="max(valeur_fonciere)"))
     )
-    return link_in_order(purchases, "idpar", ["valid_from", "idmutation"], carry=["valid_from", "price"]).selectExpr(
+    periods = link_in_order(purchases, "idpar", ["valid_from", "idmutation"], carry=["valid_from", "price"])
+    return periods.selectExpr(
         "idpar",
         "idmutation",
         "int(position) AS sale_number",

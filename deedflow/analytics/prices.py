@@ -105,16 +105,13 @@ def area_prices(areas: DataFrame, points: DataFrame, filters: SearchFilters = DE
 
 def price_grid(points: DataFrame, zooms: Sequence[int] = (3, 5, 7)) -> DataFrame:
     """Number, total and median price of sales per map cell; at zoom ``z`` a degree has ``2^z`` cells."""
+    on_the_map = points.where(f"x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90 AND valeurfonc > {TOKEN_PRICE}")
+    zoomed = on_the_map.selectExpr("x", "y", "valeurfonc", f"explode({array(zooms)}) AS zoom")
     width = "pow(2, -zoom)"
-    cells = derive(
-        points.where(f"x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90 AND valeurfonc > {TOKEN_PRICE}").selectExpr(
-            "x", "y", "valeurfonc", f"explode({array(zooms)}) AS zoom"
-        ),
-        cell_x=grid.cell("x", width),
-        cell_y=grid.cell("y", width),
-    )
+    cells = derive(zoomed, cell_x=grid.cell("x", width), cell_y=grid.cell("y", width))
     key = ["zoom", "cell_x", "cell_y"]
-    return exact_quantiles(cells, key, "valeurfonc", _MEDIAN, {"price_total": ("sum", "valeurfonc")}).selectExpr(
+    summaries = exact_quantiles(cells, key, "valeurfonc", _MEDIAN, totals={"price_total": ("sum", "valeurfonc")})
+    return summaries.selectExpr(
         *key,
         "size AS sales",
         "cast(price_total AS decimal(38, 2)) AS price_total",

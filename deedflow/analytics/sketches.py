@@ -32,7 +32,8 @@ def price_percentiles(
     groups = deals.rollup("department").agg(
         *named(deals="count(*)", cents=f"percentile_approx(cents, {fractions}, {round(1 / rank_error)})")
     )
-    return groups.selectExpr("department", "deals", "posexplode(cents) AS (place, cents)").selectExpr(
+    percentiles = groups.selectExpr("department", "deals", "posexplode(cents) AS (place, cents)")
+    return percentiles.selectExpr(
         "coalesce(department, 'ALL') AS department",
         f"{array(percents)}[place] AS percent",
         "deals",

@@ -28,8 +28,6 @@ _SALE = (
 )
 _ANY_OBJECT = "struct<>"
 
-_FIRST_ADDRESS = "get(parcel.adresses, 0)"
-
 
 class _Member(NamedTuple):
     """A required member: its name in the JSON, its column, and its value, which is null if it is unusable."""
@@ -58,7 +56,7 @@ _PARCEL_MEMBERS = (
     _Member("dcnt", "dcnt", "parcel.dcnt"),
     _Member("idpar", "idpar", json.string("parcel.idpar")),
     _Member("parcvendue", "vendu", json.boolean("parcel.parcvendue")),
-    _Member("adresses", "address", _FIRST_ADDRESS),
+    _Member("adresses", "address", "get(parcel.adresses, 0)"),
 )
 
 
@@ -127,6 +125,7 @@ def read_records(responses: DataFrame) -> DataFrame:
     parcels = _parcels(dispositions).where("parcel IS NOT NULL OR fault IS NOT NULL OR bad_date")
     records = _require(parcels, "parcel IS NOT NULL", _PARCEL_MEMBERS)
 
+    # The typed value cannot tell missing from mistyped, so a fault is looked up in the parsed reply.
     fault_path = """concat_ws('',
         '.features[' || sale_pos || ']' || if(fault = 'properties', '', '.properties'),
         '.dispositions[' || disp_pos || ']', '.parcelles[' || parcel_pos || ']', '.' || fault)"""

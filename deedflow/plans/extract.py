@@ -34,9 +34,7 @@ def extract(
     """
     regions = read_regions(boundary_files).where("has_geometry")
     tiles = checkpoint(crawl(regions, transport, filters, retry_delay).hint("rebalance"))
-    accepted = lookup_table(tiles.where("outcome = 'accepted'").select("response_id"))
-    archive = spread(transport.archive(), "response_id")
-    flattened = flatten(archive.join(accepted, "response_id", "left_semi"), on_error)
+    flattened = flatten(_accepted_replies(transport.archive(), tiles), on_error)
     logs = {
         "boundary_faults": file_faults(boundary_files).where("verdict != 'ok' OR non_objects + without_geometry > 0"),
         "dropped_tiles": tiles.where("outcome IN ('dropped', 'unsplittable')"),
@@ -123,3 +121,14 @@ def audit_stage(stage: Stage) -> DataFrame:
             orphan_classes="count_if(is_orphan)",
         )
     )
+
+
+def _accepted_replies(archive: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The final replies of the accepted tiles.
+
+    They are nearly all the successful ones, so it is the few others that are listed and filtered out. That list
+    can usually be broadcast, and the bodies are then not shuffled.
+    """
+    served = archive.where(replies.SUCCEEDED)
+    unrequested = served.select("response_id").join(tiles.where("outcome = 'accepted'"), "response_id", "left_anti")
+    return spread(served, "response_id").join(lookup_table(unrequested), "response_id", "left_anti")

@@ -87,9 +87,8 @@ def _square_name(width: float, shift_x: str = "0", shift_y: str = "0") -> str:
 def _within(spots: DataFrame, others: DataFrame, radius: float) -> DataFrame:
     """Each spot with every ``other`` within the radius."""
     reach = double(radius)
-    probes = spots.selectExpr("*", f"explode({grid.cells_around('x', reach)}) AS cell_x").selectExpr(
-        "*", f"explode({grid.cells_around('y', reach)}) AS cell_y"
-    )
+    columns = spots.selectExpr("*", f"explode({grid.cells_around('x', reach)}) AS cell_x")
+    probes = columns.selectExpr("*", f"explode({grid.cells_around('y', reach)}) AS cell_y")
     placed = others.select(
         *named(cell_x=grid.cell("x", f"2 * {reach}"), cell_y=grid.cell("y", f"2 * {reach}"), other="struct(*)")
     )

@@ -9,10 +9,15 @@ from deedflow.spatial import grid
 from deedflow.spatial.containment import read_shapes
 from deedflow.spatial.copies import for_all_copies, originals
 
+_BOUNDS = ("min_x", "max_x", "min_y", "max_y")
+
+_EDGES_PER_PIECE = 64
+
 
 def overlapping_pairs(areas: DataFrame) -> DataFrame:
     """``(area_a, area_b)`` with ``area_a < area_b`` for well-formed areas that cross, contain or touch."""
-    polygons, measured = checkpoint_and_measure(_polygons(originals(areas)), levels="collect_set(level)")
+    pieces = derive(_cut_up(_polygons(originals(areas))), level=grid.level_for(f"{grid.extent('box')} / 2"))
+    polygons, measured = checkpoint_and_measure(pieces, levels="collect_set(level)")
     # A shape meets itself, which is how its copies come to be paired.
     with_itself = polygons.selectExpr("shape AS a", "shape AS b")
     shapes = _meeting_shapes(polygons, measured["levels"]).unionByName(with_itself).distinct()
@@ -23,7 +28,7 @@ def overlapping_pairs(areas: DataFrame) -> DataFrame:
 
 
 def _polygons(areas: DataFrame) -> DataFrame:
-    """One row per member polygon that covers anything, with its grid ``level`` and its ``corners``.
+    """One row per member polygon that covers anything, with its ``corners``.
 
     The corners are one point from every stretch of its boundary: each ring's first vertex and, should a hole
     cross another ring, the points where it does, as far as the polygon covers them.
@@ -34,8 +39,26 @@ def _polygons(areas: DataFrame) -> DataFrame:
     candidates = f"concat({firsts}, flatten(transform(rings, (own, nth) -> if(nth = 0, array(), {crossings}))))"
     is_covered = coverage.covers("rings", "corner.x", "corner.y", computed=True)
     cornered = derive_once(members, corners=f"filter({candidates}, corner -> {is_covered})")
-    level = grid.level_for(f"{grid.extent('box')} / 2")
-    return cornered.where("size(corners) > 0").selectExpr("*", f"{level} AS level")
+    return cornered.where("size(corners) > 0")
+
+
+def _cut_up(polygons: DataFrame) -> DataFrame:
+    """Replace each polygon with a long outline by a grid of simpler ones, each valid within its own ``box``.
+
+    Its many small neighbours then look only at the edges near them.
+    """
+    pieces = derive(polygons, across=f"ceil(sqrt(size(flatten(rings)) / {_EDGES_PER_PIECE}))")
+    for axis, trim in (("y", coverage.within_band), ("x", coverage.within_column)):
+        start, end = f"box.min_{axis}", f"box.max_{axis}"
+        strips = derive(
+            pieces.selectExpr("*", "explode(sequence(1, across)) AS step"),
+            low=f"{start} + ({end} - {start}) * (step - 1) / across",
+            high=f"if(step = across, {end}, {start} + ({end} - {start}) * step / across)",
+        )
+        box = {bound: f"box.{bound}" for bound in _BOUNDS} | {f"min_{axis}": "low", f"max_{axis}": "high"}
+        trimmed = derive(strips, box=record(**box), rings=f"if(across = 1, rings, {trim('rings', 'low', 'high')})")
+        pieces = trimmed.drop("step", "low", "high")
+    return pieces.drop("across")
 
 
 def _meeting_shapes(polygons: DataFrame, levels: list[int]) -> DataFrame:

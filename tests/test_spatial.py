@@ -1,5 +1,6 @@
 """Hand-traced geometry, and dense or hot places against brute force."""
 
+import math
 import random
 from collections import defaultdict
 from datetime import date, timedelta
@@ -125,6 +126,21 @@ def test_overlaps_of_awkward_shapes(spark, seed):
     assert_same_rows(overlapping_pairs(table), shapes.overlaps(rows_of(table)))
 
 
+def test_overlaps_with_long_outlines(spark):
+    def wavy(centre, radius):
+        turns = [step * math.tau / 1500 for step in range(1500)]
+        reaches = [radius * (1 + 0.2 * math.sin(9 * turn)) for turn in turns]
+        return [[centre + reach * math.cos(turn), reach * math.sin(turn)] for turn, reach in zip(turns, reaches)]
+
+    specks = [polygon(rectangle(x, y, x + 0.3, y + 0.3)) for x in range(-12, 13, 2) for y in range(-12, 13, 3)]
+    table = areas(spark, polygon(wavy(0, 10), wavy(0, 6)), polygon(wavy(0, 5.99)), polygon(wavy(15, 5)), *specks)
+    expected = shapes.overlaps(rows_of(table))
+    assert (0, 2) in expected and (0, 1) not in expected
+    # This speck would touch the hole's edge but for the rounding of a sine: a gap of 2e-15 counts as contact.
+    grazing = 3 + specks.index(polygon(rectangle(-6, 0, -5.7, 0.3)))
+    assert_same_rows(overlapping_pairs(table), [*expected, (0, grazing)])
+
+
 def crowded_points(seed, count):
     """A third on one spot, and the rest in clouds of very different density around it."""
     chance = random.Random(seed)
