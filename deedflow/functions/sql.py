@@ -49,8 +49,8 @@ def first_that_applies(conditions: dict[str, str], otherwise: str | None = None)
 
 
 def text(value: str) -> str:
-    """A string literal."""
-    return "'{}'".format(value.replace("\\", "\\\\").replace("'", "\\'"))
+    """A string literal. ``${`` is escaped too, or Spark would take it for a variable to substitute."""
+    return "'{}'".format(value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{"))
 
 
 def double(value: float) -> str:

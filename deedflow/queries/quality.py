@@ -74,7 +74,7 @@ def run_custom_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_published_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, dominant values and text lengths of every published column."""
     return union_all(
-        profile.profile_columns(spread(table, *table.columns)).selectExpr(f"{text(name)} AS table_name", "*")
+        profile.profile_columns(spread(table)).selectExpr(f"{text(name)} AS table_name", "*")
         for name, table in read_published(spark, data_dir)._asdict().items()
     )
 

@@ -51,6 +51,7 @@ class AreaIndex:
         if measured["size"] <= max(limit, 0):
             self._parts = [(F.broadcast(entries), measured["widths"])]
             return
+        # One row per grid, of which all sizes from a house to the globe need about ten.
         grids = entries.groupBy("_width").agg(*named(size=_INDEX_BYTES)).orderBy("size").collect()
         fitting = sum(total <= limit for total in accumulate(size for _, size in grids))
         widths = [width for width, _ in grids]

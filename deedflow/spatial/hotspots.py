@@ -46,6 +46,7 @@ def density_clusters(points: DataFrame, radius: float = 0.001, min_sales: int =
     counted = counted.agg(*named(is_core=f"sum(other.sales) >= {min_sales}", has_company="count(*) > 1"))
     candidates = checkpoint(counted.where("is_core OR has_company"))
     cores = candidates.where("is_core").select(*_SPOT).unionByName(in_packs)
+    # A spot reaches the cores of 25 squares at most.
     reaches = checkpoint(
         _within(candidates, cores.drop("spot"), radius)
         .groupBy("x", "y", "square", "is_core")

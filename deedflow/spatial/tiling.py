@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from deedflow.functions import rings
 from deedflow.functions.sql import array, derive, double, first_that_applies, let, named, record, text
 from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_count
-from deedflow.scaling.joins import broadcast_if_small, union_all
+from deedflow.scaling.joins import broadcast_if_small, join_on, union_all
 from deedflow.spatial.containment import AreaIndex, read_shapes
 from deedflow.spatial.copies import for_all_copies, originals
 from deedflow.spatial.polygons import bounding_boxes, read_rings
@@ -132,11 +132,13 @@ def _tiles_below(max_depth: int) -> str:
 def _sales_in(tiles: DataFrame, most_tiles: int, sales: DataFrame) -> DataFrame:
     """Each sale with the ``path`` of every tile below its ``parent`` that holds it."""
     boxes = broadcast_if_small(tiles.select("area_id", "parent", "tile.*").drop("ring"), most_tiles * _BOX_BYTES)
-    return sales.join(boxes, ["area_id", "parent"]).where("x >= min_x AND x <= max_x AND y >= min_y AND y <= max_y")
+    in_box = "x >= min_x AND x <= max_x AND y >= min_y AND y <= max_y"
+    return join_on(sales, boxes, ["area_id", "parent"]).where(in_box)
 
 
 def _tiles_needed(parents: DataFrame, placed_sales: DataFrame, max_sales: int) -> DataFrame:
     """The tiles at which a pass stops: the halves of overfull tiles, unless overfull and halved themselves."""
+    # A parent's map has one entry per tile below it, 30 at most.
     counts = (
         placed_sales.groupBy("area_id", "parent", "path")
         .count()

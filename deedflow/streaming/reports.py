@@ -112,21 +112,21 @@ class RegionProgress(GroupReport):
             .groupBy("region_id", *named(depth="length(tile_path)"))
             .agg(*named(tiles="count(*)"))
         )
+        regions = union_all([items.select("region_id", "replies", "last_reply"), depths]).groupBy("region_id")
+        totals = regions.agg(
+            *named(
+                replies="sum(replies)",
+                tiles_served="coalesce(sum(tiles), 0)",
+                coverage="least(coalesce(sum(tiles * pow(0.5d, depth)), 0), 1)",
+                last_reply="max(last_reply)",
+                # One entry per depth, however many tiles there are.
+                by_depth="map_from_entries(collect_list(struct(depth, tiles)) FILTER (WHERE depth IS NOT NULL))",
+            )
+        )
         # Doubles lose the deepest tiles, so completeness is decided in integers: going down, each missing
         # tile leaves two places to fill. The cap is beyond any number of tiles and only prevents overflow.
-        missing = f"""aggregate(sequence(0, coalesce(max(depth), 0)), 1L, (places, level) ->
-            least(2 * (places - coalesce(try_element_at(
-                map_from_arrays(collect_list(depth), collect_list(tiles)), level), 0)), {2**61}))"""
-        return (
-            union_all([items.select("region_id", "replies", "last_reply"), depths])
-            .groupBy("region_id")
-            .agg(
-                *named(
-                    replies="sum(replies)",
-                    tiles_served="coalesce(sum(tiles), 0)",
-                    coverage="least(coalesce(sum(tiles * pow(0.5d, depth)), 0), 1)",
-                    is_complete=f"{missing} = 0",
-                    last_reply="max(last_reply)",
-                )
-            )
+        unfilled = f"""aggregate(sequence(0, coalesce(array_max(map_keys(by_depth)), 0)), 1L,
+            (places, depth) -> least(2 * (places - coalesce(try_element_at(by_depth, depth), 0)), {2**61}))"""
+        return totals.selectExpr(
+            "region_id", "replies", "tiles_served", "coverage", f"{unfilled} = 0 AS is_complete", "last_reply"
         )
