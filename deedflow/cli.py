@@ -6,7 +6,7 @@ failed a check.
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.operators.boundaries import read_regions
-from deedflow.operators.checks import Check, parse_suite
+from deedflow.operators.checks import parse_suite
 from deedflow.operators.search import DEFAULT_FILTERS, RETRY_DELAY_SECONDS, SearchFilters, crawl
 from deedflow.plans.curate import ConstraintError, curate, remove_refetched
 from deedflow.plans.extract import extract, resume
@@ -146,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     option(
         f"{searching} resume", "--replies", "stored replies; with --endpoint-file, where to store them", required=True
     )
-    option(searching, "--endpoint-file", "local file with the live search URL, credentials included", type=Path)
+    option(searching, "--endpoint-file", "local file with the live search URL and key", type=_from_file(http_sender))
     option(searching, "--continue-crawl", "go on with the live crawl stored in --replies", action="store_true")
     option(searching, "--max-in-flight", "concurrent live requests", type=int, default=MAX_IN_FLIGHT)
     option(searching, "--retry-delay", "seconds before a live retry", type=float, default=RETRY_DELAY_SECONDS)
@@ -174,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     option("curate", "--id-type", "type of the exported identifiers", choices=["bigint", "int"], default="bigint")
     option("refresh publish", "--database", "catalog database in which to keep permanent views on the export")
-    option("publish", "--suite", "TOML file of checks to run instead of the default ten", type=_suite)
+    option("publish", "--suite", "TOML file of checks to run instead of the default ten", type=_from_file(parse_suite))
     option("publish", "--sql", "a query on the views mutations and classes to show afterwards")
     option("query", "name", "a name from the queries command", choices=catalog(), metavar="NAME")
     option("query", "--data", "the data folder", required=True)
@@ -182,16 +182,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _suite(path: str) -> list[Check]:
-    try:
-        return parse_suite(Path(path).read_text(encoding="utf-8"))
-    except (OSError, TypeError, ValueError) as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
+def _from_file(parse: Callable[[str], object]) -> Callable[[str], object]:
+    """An argument type that parses the content of the named local file."""
+
+    def read(path: str) -> object:
+        try:
+            return parse(Path(path).read_text(encoding="utf-8").strip())
+        except (OSError, TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    return read
 
 
 def _transport(spark: SparkSession, options: argparse.Namespace) -> Transport:
-    if options.endpoint_file:
-        sender = http_sender(options.endpoint_file.read_text(encoding="utf-8").strip())
+    if sender := options.endpoint_file:
         return LiveTransport(spark, sender, options.replies, options.max_in_flight, options.continue_crawl)
     return RecordedTransport(read_replies(spark, options.replies))
 

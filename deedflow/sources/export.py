@@ -38,6 +38,10 @@ class Export:
             self.revisions.read("classes", CURATED_CLASSES + self._columns),
         )
 
+    def obsolete(self) -> list[str]:
+        """The folders of replaced and abandoned exports, which no new reader needs."""
+        return self.revisions.obsolete()
+
     def log(self, name: str, schema: str | None = None) -> DataFrame:
         """A side table of the last write."""
         return self.revisions.read(name, schema)

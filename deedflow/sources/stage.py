@@ -71,6 +71,14 @@ class Stage:
         """The first row id above all that were ever committed, replaced shards included."""
         return self._manifest().selectExpr("coalesce(max(last_idg) + 1, 0)").first()[0]
 
+    def obsolete(self) -> list[str]:
+        """The folders that no new reader needs: abandoned writes, and tables whose shards were all replaced."""
+        latest = self._manifest().groupBy("shard").agg(*named(revision="max(revision)"))
+        live = {row["revision"] for row in latest.select("revision").distinct().collect()}
+        dead = [number for number in self.revisions.current() if number not in live]
+        replaced = [path for name in Tables._fields for path in self.revisions.paths(name, dead)]
+        return self.revisions.obsolete() + replaced
+
     def _manifest(self) -> DataFrame:
         return self.revisions.read("manifest", "shard string, revision int, last_idg bigint")
 

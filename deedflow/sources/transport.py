@@ -109,6 +109,9 @@ def http_sender(url: str, headers: Mapping[str, str] | None = None, timeout: flo
 
     Credentials go into ``url`` or ``headers``, neither of which is stored or logged.
     """
+    # Checked here because urllib's own complaint would quote the URL.
+    if not url.startswith(("http://", "https://")):
+        raise ValueError("The search URL must start with http:// or https://")
     all_headers = {"Content-Type": "application/json", "Accept": "application/json", **(headers or {})}
     separator = "&" if "?" in url else "?"
 

@@ -47,6 +47,15 @@ def test_missing_input_fails_the_step(run):
     assert run("curate --stage @/nowhere --export @/export") == cli.STEP_FAILED
 
 
+def test_a_bad_endpoint_is_refused_without_showing_its_key(run, tmp_path, capsys):
+    # The address and the key are made up for the test.
+    (tmp_path / "search.url").write_text("search.example/made-up-key/sales")
+    with pytest.raises(SystemExit):
+        run("fetch --boundaries @/boundaries --replies @/archive --endpoint-file @/search.url")
+    complaint = capsys.readouterr().err
+    assert "https://" in complaint and "made-up-key" not in complaint
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert cli.main(["queries"]) == 0
     assert "sale_totals: One row per sale" in capsys.readouterr().out

@@ -70,6 +70,16 @@ def test_a_reloaded_shard_loses_its_old_rows_and_others_keep_theirs(spark, tmp_p
     assert {file.row_group(0).column(0).compression for file in metadata if file.num_rows} == {"SNAPPY"}
 
 
+def test_a_wholly_replaced_load_is_no_longer_scanned_and_may_be_retired(spark, tmp_path):
+    stage = Stage(spark, tmp_path)
+    for idg, shard in enumerate(["replaced", "kept", "replaced"]):
+        stage.write(staged(spark, [staged_row(idg, shard=shard)]))
+    mutations = stage.read().mutations
+    assert column(mutations, "idg") == [1, 2]
+    assert not any("rev-000001" in path for path in mutations.inputFiles())
+    assert stage.obsolete() == [f"{tmp_path}/rev-000001/{table}" for table in ("mutations", "classes")]
+
+
 def test_an_export_by_year_replaces_all_earlier_years(spark, tmp_path):
     export = Export(spark, tmp_path)
     export.overwrite(
