@@ -45,6 +45,25 @@ BRUTE_FORCE = {
     "repeat_sales_index": (jobs.repeat_sales_index, "published_mutations"),
 }
 
+# Results with an open spelling or choice, tested below, and estimates, tested in ``test_estimates``.
+TESTED_APART = {
+    "read_boundary_regions",
+    "halves_to_request_bodies",
+    "missing_tile_polygons",
+    "stream_distinct_parcel_sales",
+    "approx_price_quantiles",
+    "approx_distinct_parcels",
+    "approx_heavy_keys",
+    "learn_sale_price",
+    "learn_property_type",
+    "commune_market_segments",
+    "forecast_monthly_sales",
+}
+
+
+def test_no_query_goes_untested():
+    assert QUERIES.keys() == STATEMENTS.keys() | BRUTE_FORCE.keys() | TESTED_APART
+
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_matches_its_sql_statement(spark, data_dir, name):
