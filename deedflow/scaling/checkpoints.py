@@ -51,6 +51,20 @@ def checkpoint_and_measure(frame: DataFrame, **aggregates: str) -> tuple[DataFra
     return checkpoint(frame.observe(observation, *named(**aggregates))), observation.get
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` now, once, into a scratch table, from which each later use reads only its own columns."""
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def store_and_measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``frame`` and evaluate whole-table aggregates in the same pass."""
+    observation = Observation()
+    return store(frame.observe(observation, *named(**aggregates))), observation.get
+
+
 def checkpoint_and_count(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Checkpoint ``frame`` and count its rows that meet ``condition`` in the same pass."""
     stored, measured = checkpoint_and_measure(frame, rows=f"count_if({condition})")

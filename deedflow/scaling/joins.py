@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from deedflow.scaling.checkpoints import checkpoint_and_measure
 
@@ -37,13 +38,24 @@ def broadcast_if_small(frame: DataFrame, measured_bytes: int) -> DataFrame:
 
 
 def checkpoint_and_weigh(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint a table of scalar columns and measure, generously, the bytes it takes in memory."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(_FIELD_BYTES * (len(frame.columns) + 1)), *texts])
-    stored, measured = checkpoint_and_measure(frame, size=f"coalesce(sum({row_bytes}), 0)")
+    """Checkpoint a table and measure, generously, the bytes it takes in memory."""
+    fields = " + ".join(_weight(f"`{field.name}`", field.dataType) for field in frame.schema)
+    stored, measured = checkpoint_and_measure(frame, size=f"coalesce(sum({_FIELD_BYTES} + {fields}), 0)")
     return stored, measured["size"]
 
 
+def _weight(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(kind, StructType):
+        content = " + ".join(_weight(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = f"aggregate({value}, 0L, (_sum, _element) -> _sum + {_weight('_element', kind.elementType)})"
+    else:
+        return str(_FIELD_BYTES)
+    return f"{_FIELD_BYTES} + coalesce({content}, 0)"
+
+
 def lookup_table(frame: DataFrame) -> DataFrame:
     """Compute a table once and measure it, for use as the smaller side of joins."""
     return broadcast_if_small(*checkpoint_and_weigh(frame))

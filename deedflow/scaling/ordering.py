@@ -5,12 +5,11 @@ handled on its own, and a summary of a row or two per slice supplies what lies b
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.sql import array, derive, named
+from deedflow.functions.sql import derive, named
 from deedflow.scaling.checkpoints import checkpoint
 from deedflow.scaling.joins import join_on
 
@@ -25,10 +24,10 @@ def pin_rows(frame: DataFrame) -> DataFrame:
 
 def number_pinned_rows(pinned: DataFrame, name: str, start: int = 0) -> DataFrame:
     """Add column ``name``, numbering rows from ``start`` by their pinned places; filtered-out rows leave gaps."""
-    # One row per partition is all that is collected.
-    sizes = dict(pinned.groupBy("_slice").agg(*named(size="max(_row) + 1")).collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    return derive(pinned, **{name: f"{array(firsts, 'bigint')}[_slice] + _row"}).drop("_slice", "_row")
+    # The running total and its broadcast hold one short row per partition.
+    sizes = pinned.groupBy("_slice").agg(*named(size="max(_row) + 1"))
+    firsts = checkpoint(sizes.selectExpr("_slice", f"{start} + sum(size) OVER (ORDER BY _slice) - size AS _first"))
+    return derive(pinned.join(F.broadcast(firsts), "_slice"), **{name: "_first + _row"}).drop("_slice", "_row", "_first")
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:

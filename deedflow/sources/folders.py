@@ -34,6 +34,16 @@ class Folder:
         if not system.createNewFile(location):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def write(self, name: str, content: bytes) -> str:
+        """Create a file, which must not exist yet, and return its qualified path."""
+        system, location = self._resolve(f"{self.path}/{name}")
+        stream = system.create(location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return system.makeQualified(location).toString()
+
     def move_in(self, source: "Folder", name: str) -> None:
         """Make a finished folder appear here as ``name``, all its files at once."""
         system, location = self._resolve(self.path)
