@@ -34,22 +34,22 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         portions = edges.selectExpr("a", "b", owner).repartitionByRange(
             math.ceil(size / edges_per_task), "owner", "a", "b"
         )
-        sightings = checkpoint(portions.drop("owner").mapInArrow(_contraction(), schema))
+        sightings = checkpoint(portions.drop("owner").mapInArrow(contraction(), schema))
         homes = checkpoint(sightings.groupBy("node").agg(*named(home="min(component)")))
         ties = join_on(sightings, homes, ["node"]).where("component != home")
         edges, size = checkpoint_and_count(ties.selectExpr("home AS a", "component AS b").distinct())
         passes.append(homes)
 
     # What is left fits a single portion.
-    labels = edges.coalesce(1).mapInArrow(_contraction(), schema)
+    labels = edges.coalesce(1).mapInArrow(contraction(), schema)
     for homes in reversed(passes):
         traced = join_on(homes, labels.withColumnRenamed("node", "home"), ["home"], "left")
         labels = traced.selectExpr("node", "coalesce(component, home) AS component")
     return labels
 
 
-def _contraction() -> Callable[[Batches], Batches]:
-    """The task that labels one portion of edges; a closure, so that it is shipped to the executors."""
+def contraction() -> Callable[[Batches], Batches]:
+    """The task that labels one portion of edges ``(a, b)``; a closure, so that it is shipped to the executors."""
 
     def label(batches: Batches) -> Batches:
         portion = list(batches)
