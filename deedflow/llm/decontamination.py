@@ -7,12 +7,13 @@ item have one value in the document, and different names stay different: "Ann ..
 "Eve ... Max ... Eve", but "Eve ... Max ... Max" is another question.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.sql import array, derive, derive_once, double, let, named, record, text
+from deedflow.functions.sql import array, derive_once, double, let, named, record, text
 from deedflow.llm.corpus import TEXT, TEXT_KEY, whole_row
 from deedflow.scaling.checkpoints import checkpoint
 from deedflow.scaling.joins import join_on, lookup_table, union_all
@@ -33,6 +34,8 @@ UNITS = [*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)]
 _TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+"
 # In a template these small numbers take the place of a token's hash.
 _NUMBER, _UNIT, _NAME = 1, 2, 3
+_MIN_FIXED_TOKENS = 3
+_READINGS = ("literal", "template")
 
 
 @dataclass(frozen=True)
@@ -72,51 +75,73 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Join bare window hashes for the whole corpus, and then whole windows for the few texts that had a hit."""
     read = _readings(benchmark.select("item_id", *named(item_key=TEXT_KEY, text=TEXT)).distinct())
     items = checkpoint(
         read.where(f"size(literal) >= {matching.min_item_tokens}").selectExpr(
             "struct(item_id, item_key, size(literal) AS tokens) AS item",
-            "literal",
-            "template",
+            *_READINGS,
             f"least(size(literal), {matching.window}) AS width",
         )
     )
+    # There are at most as many widths as a window has tokens.
     widths = [width for (width,) in items.select("width").distinct().collect()] or [matching.window]
-    wanted = union_all(_windows(items.where(f"width = {width}"), "item", width) for width in widths)
+    wanted = union_all(_windows(items.where(f"width = {width}"), "item", [width]) for width in widths)
     # A window that is mostly placeholders would match any table of figures or list of names.
-    telling = checkpoint(wanted.where(f"2 * size(filter(kinds, kind -> {_is_slot('kind')})) <= size(kinds)"))
-
-    texts = _readings(docs.select(*named(text_key=TEXT_KEY, text=TEXT)))
-    windows = _windows(texts, "text_key", *widths).selectExpr("text_key", "hash", "at AS text_at", "tokens AS found")
-    hits = windows.join(lookup_table(telling.select("hash").distinct()), "hash", "left_semi")
-    matches = join_on(hits.distinct(), telling, ["hash"])
+    telling = checkpoint(wanted.where(f"size(filter(kinds, kind -> NOT {_is_slot('kind')})) >= {_MIN_FIXED_TOKENS}"))
+    known = lookup_table(telling.select("hash").distinct())
+
+    texts = docs.select(*named(text_key=TEXT_KEY, text=TEXT))
+    hashes = _readings(texts).selectExpr("text_key", f"explode({_per_window(_hash, widths)}) AS hash")
+    suspects = lookup_table(hashes.join(known, "hash", "left_semi").select("text_key").distinct())
+    suspect_texts = join_on(texts, suspects, ["text_key"], "left_semi").distinct()
+    windows = _windows(_readings(suspect_texts), "text_key", widths).join(known, "hash", "left_semi")
+    matches = join_on(windows.selectExpr("text_key", "hash", "at AS text_at", "tokens AS found"), telling, ["hash"])
     return _judge(_consistent_runs(matches, matching), matching)
 
 
 def _readings(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by ``literal`` and ``template``: two arrays with a number for each token."""
     kind = f"""CASE
-        WHEN ascii(token) <= ascii('9') OR folded IN ({", ".join(map(text, NUMBER_WORDS))}) THEN {_NUMBER}
-        WHEN folded IN ({", ".join(map(text, UNITS))}) THEN {_UNIT}
-        WHEN ascii(token) != ascii(folded) AND token != upper(token) THEN {_NAME}
-        ELSE xxhash64(folded) END"""
-    both = let("folded", "lower(token)", record(literal="xxhash64(folded)", template=kind))
-    tokens = derive_once(texts, tokens=f"transform(regexp_extract_all(text, {text(_TOKEN)}, 0), token -> {both})")
-    return derive_once(tokens, literal="tokens.literal", template="tokens.template").drop("text", "tokens")
+        WHEN ascii(token) <= ascii('9') OR folded[at] IN ({", ".join(map(text, NUMBER_WORDS))}) THEN {_NUMBER}
+        WHEN folded[at] IN ({", ".join(map(text, UNITS))}) THEN {_UNIT}
+        WHEN token != folded[at] AND ascii(token) != ascii(folded[at]) AND token != upper(token) THEN {_NAME}
+        ELSE literal[at] END"""
+    tokens = derive_once(texts, tokens=f"regexp_extract_all(text, {text(_TOKEN)}, 0)").drop("text")
+    return derive_once(
+        tokens,
+        folded="transform(tokens, token -> replace(lower(token), 'ß', 'ss'))",
+        literal="transform(folded, token -> xxhash64(token))",
+        template=f"transform(tokens, (token, at) -> {kind})",
+    ).drop("tokens", "folded")
+
+
+def _windows(readings: DataFrame, owner: str, widths: list[int]) -> DataFrame:
+    """``(owner, at, hash, kinds, tokens)``: each window as read, and the same stretch read literally."""
+
+    def window(reading: str, width: int) -> str:
+        kinds, tokens = array(_stretch(reading, width)), array(_stretch("literal", width))
+        return record(at="at", hash=_hash(reading, width), kinds=kinds, tokens=tokens)
+
+    return readings.selectExpr(owner, f"inline({_per_window(window, widths)})")
+
+
+def _per_window(describe: Callable[[str, int], str], widths: list[int]) -> str:
+    """An array that describes the window at each place ``at``, for both readings and all widths."""
+    arrays = (
+        f"transform(array_repeat(0, size({reading}) - {width - 1}), (unused, at) -> {describe(reading, width)})"
+        for reading in _READINGS
+        for width in widths
+    )
+    return f"concat({', '.join(arrays)})"
 
 
-def _windows(readings: DataFrame, owner: str, *widths: int) -> DataFrame:
-    """``(owner, at, hash, kinds, tokens)`` for each window of both readings.
+def _hash(reading: str, width: int) -> str:
+    return f"xxhash64({', '.join(_stretch(reading, width))})"
 
-    ``kinds`` is the window as read, and ``tokens`` the same stretch read literally.
-    """
-    by_reading = readings.selectExpr(owner, "literal", "explode(array(literal, template)) AS reading")
-    by_width = derive(by_reading, width=f"explode({array(widths)})").where("size(reading) >= width")
-    hashes = (f"WHEN {width} THEN xxhash64({', '.join(f'reading[at + {n}]' for n in range(width))})" for width in widths)
-    stretch = "transform(sequence(at, at + width - 1), place -> {}[place])".format
-    return derive(by_width, at="explode(sequence(0, size(reading) - width))").select(
-        owner, "at", *named(hash=f"CASE width {' '.join(hashes)} END", kinds=stretch("reading"), tokens=stretch("literal"))
-    )
+
+def _stretch(reading: str, width: int) -> list[str]:
+    return [f"{reading}[at + {step}]" for step in range(width)]
 
 
 def _consistent_runs(matches: DataFrame, matching: Matching) -> DataFrame:

@@ -104,10 +104,10 @@ def _containment_join(
 
     # Searching the frequent words first makes the average search short.
     rank = f"{len(order)} - int(array_position({array(map(text, reversed(order)))}, word))"
-    ranked = derive_once(rows.select("row", "halves"), halves=f"transform(halves, half -> transform(half, word -> {rank}))")
-    blocks = derive_once(
-        ranked.selectExpr("row", "halves", "explode(sequence(0, greatest(size(halves) - 2, 0))) AS block"),
-        ranks="sort_array(array_union(halves[block], coalesce(get(halves, block + 1), array())))",
+    ranked = derive_once(rows, ranked=f"transform(halves, half -> transform(half, word -> {rank}))")
+    joined = "sort_array(array_union(ranked[half], coalesce(get(ranked, half + 1), array())))"
+    blocks = ranked.selectExpr(
+        "row", f"posexplode(transform(sequence(0, greatest(size(ranked) - 2, 0)), half -> {joined})) AS (block, ranks)"
     )
     prefixes = blocks.where(f"size(ranks) >= {least_needed}").selectExpr(
         "row", "block", "ranks", f"posexplode(slice(ranks, 1, size(ranks) - {least_needed - 1})) AS (block_at, rank)"

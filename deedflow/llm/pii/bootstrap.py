@@ -103,8 +103,8 @@ def _graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFra
 def _occurrences(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """``(phrase, count)``: how often each of the one- and two-word ``phrases`` occurs in all texts."""
     words = derive_once(docs.select("text"), words=_words(TEXT)).select("words")
-    pairs = words.selectExpr("words", "posexplode(words) AS (at, word)")
-    every = pairs.selectExpr("explode(array(word, concat(word, ' ', get(words, at + 1)))) AS phrase")
+    pairs = words.selectExpr("inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next)")
+    every = pairs.selectExpr("stack(2, word, concat(word, ' ', next)) AS phrase")
     return every.join(phrases, "phrase", "left_semi").groupBy("phrase").count()
 
 
