@@ -52,6 +52,26 @@ def as_on_a_cluster(configure):
     )
 
 
+@pytest.fixture
+def plans_of(spark, configure, monkeypatch):
+    """Gives the plan of everything that a query checkpoints or writes, and last that of its result."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plans, frame_type = [], type(spark.range(0))
+
+    def note(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return frame
+
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame, real=frame_type.checkpoint: real(note(frame)))
+    monkeypatch.setattr(frame_type, "write", property(lambda frame, real=frame_type.write: real.fget(note(frame))))
+
+    def run(query, folder):
+        note(query(spark, folder))
+        return plans
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_folders(spark, tmp_path_factory):
     root = os.environ["TEST_DATA_DIR"]
