@@ -1,31 +1,22 @@
 """Running numpy code over texts inside Spark tasks, a bounded portion at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedflow.llm.corpus import TEXT
-from deedflow.scaling.checkpoints import scratch_folder
-from deedflow.sources.folders import Folder
+from deedflow.scaling.workers import supply_library
 
 PORTION_SIZE = 1 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 << 20
-_PACKAGE = Path(__file__).resolve().parents[1]
-
-_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def map_column(
@@ -68,18 +59,4 @@ def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers import this library, and keep Arrow batches small unless the session sets their size."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
-    context = spark.sparkContext
-    # A library that was itself imported from an archive has been submitted with the application.
-    if context in _supplied or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.write(module, module.relative_to(_PACKAGE.parent))
-    context.addPyFile(share_file(spark, "deedflow-workers.zip", content.getvalue()))
-    _supplied.add(context)
-
-
-def share_file(spark: SparkSession, name: str, content: bytes) -> str:
-    """Write a file to shared storage, where executors that start later still find it, and return its path."""
-    return Folder(spark, scratch_folder(spark, "files")).write(name, content)
+    supply_library(spark)

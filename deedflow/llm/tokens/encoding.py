@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from deedflow.functions.sql import named
 from deedflow.llm.arrays import Ragged, offsets_of
 from deedflow.llm.corpus import TEXT
-from deedflow.llm.tasks import map_column, share_file
+from deedflow.llm.tasks import map_column
 from deedflow.llm.tokens.lexicon import Lexicon
 from deedflow.llm.tokens.vocabulary import SHORT_WORD, Vocabulary
 from deedflow.llm.tokens.words import split_words
+from deedflow.scaling.workers import share_file
 
 LEXICON_WORDS = 50_000
 
