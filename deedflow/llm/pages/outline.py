@@ -2,18 +2,19 @@
 
 import re
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 from xxhash import xxh64
 
+from deedflow.llm.pages.markup import Tag, tags_and_texts
+
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby
     s samp small span strike strong sub sup time tt u var wbr""".split()
 )
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set("audio button canvas iframe noscript object select svg template video".split())
 _FURNITURE = {"aside", "dialog", "footer", "menu", "nav"}
 # Words of a class, id or role that mark menus, notices, adverts, sidebars and reader comments.
 _FURNITURE_NAME = re.compile(
@@ -75,8 +76,7 @@ class _Passage(NamedTuple):
 def outline(html: str) -> tuple[list[Block], list[Subtree]]:
     """The visible blocks of a page in order, and its block-level subtrees. Any input is accepted."""
     reader = _Reader()
-    reader.feed(html)
-    reader.close()
+    reader.read(html)
     passages = reader.passages
 
     plausible = [not (passage.element.furniture or passage.element.suspect) for passage in passages]
@@ -101,11 +101,10 @@ def _is_prose(element: _Element, body: _Element) -> bool:
     return element.zone == IN_ARTICLE or element.tag == "h1" or element.first < body.stop and body.first < element.stop
 
 
-class _Reader(HTMLParser):
+class _Reader:
     """Keeps the open elements on a stack, and hashes each block-level one from its tag, texts and children."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.passages: list[_Passage] = []
         self.subtrees: list[_Element] = []
         root = _Element("")
@@ -115,14 +114,25 @@ class _Reader(HTMLParser):
         self._pieces: list[str] = []
         self._link_size = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        for token in tags_and_texts(html):
+            if isinstance(token, str):
+                self._add_text(token)
+            elif token.closing:
+                self._end(token.name)
+            else:
+                self._start(token)
+        self._close(self._stack[0])
+
+    def _start(self, token: Tag) -> None:
+        tag = token.name
         if tag in ("html", "head", "body"):
             return
-        if tag in _VOID:
+        if tag in _VOID or tag in _UNSEEN and token.source.endswith("/"):
             if tag == "hr":
                 self._end_block()
             elif tag == "br":
-                self.handle_data(" ")
+                self._add_text(" ")
             return
         is_block = not (tag in _INLINE or tag in _UNSEEN or self._stack[-1].unseen)
         if is_block:
@@ -136,12 +146,12 @@ class _Reader(HTMLParser):
         element.unseen = outer.unseen or tag in _UNSEEN
         element.furniture = outer.furniture or tag in _FURNITURE
         element.suspect = outer.suspect
-        if attrs or tag in ("article", "main", "header", "form"):
-            _classify(element, dict(attrs))
+        if token.source or tag in ("article", "main", "header", "form"):
+            _classify(element, token.attributes())
         self._stack.append(element)
         self._open.setdefault(tag, []).append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if candidates := self._open.get(tag):
             element = candidates[-1]
             # A stray inline end tag does not reach out of its block.
@@ -150,17 +160,13 @@ class _Reader(HTMLParser):
         elif tag == "p":
             self._end_block()
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         element = self._stack[-1]
         if not element.unseen:
             self._pieces.append(data)
             if element.link:
                 self._link_size += len(data.strip())
 
-    def close(self) -> None:
-        super().close()
-        self._close(self._stack[0])
-
     def _end_block(self) -> None:
         if not self._pieces:
             return
@@ -184,11 +190,11 @@ class _Reader(HTMLParser):
             self._open[self._stack.pop().tag].pop()
 
 
-def _classify(element: _Element, attributes: dict[str, str | None]) -> None:
+def _classify(element: _Element, attributes: dict[str, str]) -> None:
     """Note what the tag and attributes say. Names only raise a suspicion, which a ``main`` element inside lifts."""
-    role = (attributes.get("role") or "").lower()
-    names = _DESCRIPTION.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''} {role}".lower())
-    if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or ""):
+    role = attributes.get("role", "")
+    names = _DESCRIPTION.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')} {role}")
+    if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
         element.furniture, element.unseen = True, element.unseen or element.block is not element
     elif "main" in (element.tag, role):
         element.zone, element.suspect = max(element.zone, IN_MAIN), False
