@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.sql import derive_once, named
+from deedflow.functions.sql import derive, derive_once, named
 from deedflow.llm.corpus import TEXT, TEXT_KEY, whole_row
 from deedflow.llm.pii import spans
 from deedflow.llm.pii.bootstrap import Bootstrap, candidate_mentions, discover
@@ -23,11 +23,13 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
 def mask_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """All rows and columns, with each span of ``find_personal_data`` in ``text`` replaced by ``<KIND>``.
 
-    A text without spans, a null one included, stays as it is.
+    A masked text is searched once more, since a number that ran into a span, such as a card right after an address,
+    only then stands by itself. A text without spans, a null one included, stays as it is.
     """
-    found = _with_spans(docs, whole_row(), settings)
-    masked = F.when(F.size("spans") > 0, F.expr(spans.masked("spans"))).otherwise(F.col("row.text"))
-    return found.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
+    masked = spans.masked("spans")
+    once = derive_once(_with_spans(docs, whole_row(), settings), text=f"if(size(spans) > 0, {masked}, NULL)")
+    twice = derive(derive_once(once, spans=spans.recognized()), text=f"if(size(spans) > 0, {masked}, text)")
+    return twice.select(F.col("row").withField("text", F.coalesce("text", "row.text")).alias("row")).select("row.*")
 
 
 def _with_spans(docs: DataFrame, carried: Column, settings: Bootstrap) -> DataFrame:
