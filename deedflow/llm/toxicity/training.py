@@ -1,8 +1,8 @@
 """Fitting the model to a bounded sample of labelled texts.
 
 Labels belong to whole texts, while the network reads windows. Training therefore alternates between choosing each
-text's most suspect window and learning from those: the likeliest culprit of a toxic text, the hardest case of a
-clean one.
+text's most suspect word and learning from windows cut at random around those: the likeliest culprit of a toxic text,
+the hardest case of a clean one.
 """
 
 from dataclasses import dataclass
@@ -18,6 +18,7 @@ from deedflow.llm.toxicity.model import Embedding, ToxicityModel
 from deedflow.llm.toxicity.network import Weights, initial_weights, sigmoid
 
 _SPELLING_PORTION = 1 << 18
+_SHORT_WINDOWS = 0.25
 # The evidence for a feature is discounted by this many standard deviations.
 _DOUBT = 3
 
@@ -35,7 +36,7 @@ class Training:
     steps_per_selection: int = 100
     batch_size: int = 64
     network_rate: float = 0.02
-    embedding_rate: float = 0.1
+    embedding_rate: float = 0.25
     seed: int = 0
 
 
@@ -54,14 +55,15 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityModel
         return ToxicityModel(nothing, nothing, weights | {"output_bias": np.full(1, -np.inf, np.float32)})
 
     model = ToxicityModel(*_initial_embeddings(distinct, words, toxic, training), weights)
-    windows, optimizer = inputs.windows(words.values, words.lengths), _Adam(weights)
+    optimizer = _Adam(weights)
     by_label = [np.flatnonzero(~toxic), np.flatnonzero(toxic)]
     rates = np.linspace(1, 0.1, training.selections * training.steps_per_selection).reshape(training.selections, -1)
     for selection, selection_rates in enumerate(rates):
-        suspects = _most_suspect(model, distinct, windows, by_network=selection > 0)
+        suspects = _most_suspect(model, distinct, words, by_network=selection > 0)
         for rate in selection_rates.tolist():
             batch = np.concatenate([random.choice(rows, training.batch_size // 2) for rows in by_label])
-            gradients = _learn(model, distinct, suspects[batch], toxic[batch], rate * training.embedding_rate)
+            windows = _cut_around(words, batch, suspects[batch], random)
+            gradients = _learn(model, distinct, windows, toxic[batch], rate * training.embedding_rate)
             optimizer.step(gradients, rate * training.network_rate)
     return model
 
@@ -69,7 +71,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityModel
 def _number_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words, and each text as places among them."""
     parts = [inputs.split_words(texts[rows]) for rows in portions(texts)] or [inputs.split_words(texts)]
-    encoded = pa.chunked_array([words for words, _ in parts]).dictionary_encode().combine_chunks()
+    encoded = pa.concat_arrays([words for words, _ in parts]).dictionary_encode()
     offsets = offsets_of(np.concatenate([counts for _, counts in parts]))
     return encoded.dictionary, Ragged(encoded.indices.to_numpy(), offsets)
 
@@ -109,14 +111,26 @@ def _evidence(clean: np.ndarray, toxic: np.ndarray, usual: float) -> np.ndarray:
     return np.maximum(0, bound - usual) / (1 - usual)
 
 
-def _most_suspect(model: ToxicityModel, distinct: pa.Array, windows: Ragged, by_network: bool) -> np.ndarray:
-    """Each text's window with the highest logit or, before there is a network to ask, the strongest evidence."""
-    embedded = np.vstack([model.embed(*model.look_up(distinct[rows])) for rows in portions(distinct, _SPELLING_PORTION)])
-    if by_network:
-        marks = model.logits(embedded, windows.values)
-    else:
-        marks = np.pad(embedded.sum(axis=1), (0, 1))[windows.values].max(axis=1)
-    return windows.values[np.lexsort((marks, windows.owners()))[windows.offsets[1:] - 1]]
+def _most_suspect(model: ToxicityModel, distinct: pa.Array, words: Ragged, by_network: bool) -> np.ndarray:
+    """The place of the word with the most evidence in each text or, once there is a network, in its worst window."""
+    embedded = np.empty((len(distinct), model.weights["input"].shape[-1]), np.float32)
+    for rows in portions(distinct, _SPELLING_PORTION):
+        embedded[rows] = model.embed(*model.look_up(distinct[rows]))
+    evidence = np.append(embedded[:, 0] + embedded[:, embedded.shape[1] // 2], np.float32(-np.inf))
+    windows = inputs.windows(words.values, words.lengths)
+    marks = model.logits(embedded, windows.values) if by_network else evidence[windows.values].max(axis=1)
+    worst = np.lexsort((marks, windows.owners()))[windows.offsets[1:] - 1]
+    return (worst - windows.starts) * inputs.STRIDE + evidence[windows.values[worst]].argmax(axis=1)
+
+
+def _cut_around(words: Ragged, texts: np.ndarray, places: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """A window of each text that holds the given place at any step; some are short, as at the end of a text."""
+    is_short = random.random(len(texts)) < _SHORT_WINDOWS
+    lengths = np.where(is_short, np.ceil(inputs.WINDOW * random.random(len(texts)) ** 2), inputs.WINDOW).astype(int)
+    firsts = words.starts[texts] + np.maximum(0, places - random.integers(lengths))
+    chosen = firsts[:, None] + np.arange(inputs.WINDOW)
+    inside = chosen < np.minimum(firsts + lengths, words.offsets[texts + 1])[:, None]
+    return np.where(inside, words.values.take(chosen, mode="clip"), inputs.PADDING)
 
 
 def _learn(model: ToxicityModel, distinct: pa.Array, windows: np.ndarray, toxic: np.ndarray, rate: float) -> Weights:
