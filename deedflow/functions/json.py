@@ -11,6 +11,8 @@ from deedflow.functions.sql import derive, derive_once
 
 _END_MARK = "deedflow:end-of-text"
 _ROOT = "$[0]"
+# A variant holds up to 128 MiB, and no shorter text than this can fill it.
+_ALWAYS_FITS_BYTES = 16 << 20
 
 
 def parse(frame: DataFrame, text: str, name: str) -> DataFrame:
@@ -26,6 +28,12 @@ def parse(frame: DataFrame, text: str, name: str) -> DataFrame:
     return derive(wrapped, **{name: f"if({is_whole}, {name}, NULL)"})
 
 
+def is_too_large(text: str, document: str) -> str:
+    """Whether ``document`` is null only because the one JSON value in ``text`` does not fit into a variant."""
+    is_one_value = f"json_array_length(concat('[', {text}, ']')) = 1"
+    return f"coalesce({document} IS NULL AND octet_length({text}) > {_ALWAYS_FITS_BYTES} AND {is_one_value}, false)"
+
+
 def member(document: str, path: str, shape: str) -> str:
     """The value at ``path`` (such as ``.features``; empty for the root), cast to ``shape``."""
     return f"try_variant_get({document}, '{_ROOT}{path}', '{shape}')"

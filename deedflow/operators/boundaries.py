@@ -37,6 +37,7 @@ def file_faults(files: DataFrame) -> DataFrame:
     verdict = first_that_applies(
         {
             "subfolder": _IN_SUBFOLDER,
+            "too_large": json.is_too_large("content", "document"),
             "invalid_json": "document IS NULL",
             "not_object": f"{json.member('document', '', 'struct<>')} IS NULL",
             "no_features": "features IS NULL",

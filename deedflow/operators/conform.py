@@ -30,6 +30,19 @@ def conform_types(staged: Tables, id_type: IdType = "bigint") -> Tables:
     )
 
 
+def restore_types(changed: Tables, typed: Tables) -> Tables:
+    """Cast each column back to its type in ``typed``. A row is ``mistyped`` if one of its values does not fit."""
+
+    def restore(table: DataFrame, model: DataFrame) -> DataFrame:
+        given = dict(table.dtypes)
+        # Going through text refuses what a direct cast would mangle, such as 1.5 as an identifier.
+        casts = {name: f"try_cast(string({name}) AS {kind})" for name, kind in model.dtypes if given[name] != kind}
+        losses = [f"{name} IS NOT NULL AND {cast} IS NULL" for name, cast in casts.items()]
+        return derive(table, mistyped=" OR ".join(losses) or "false", **casts)
+
+    return Tables(*map(restore, changed, typed))
+
+
 def drop_unpaired_classes(staged: Tables, shards: DataFrame) -> Tables:
     """Leave out the classes of any ``(folder, shard)`` that is not among the mutations' ``shards``."""
     return Tables(staged.mutations, join_on(staged.classes, shards, SHARD_KEY, "left_semi"))
@@ -45,22 +58,20 @@ def load_violations(typed: Tables, by: Sequence[str] = ()) -> DataFrame:
     """One row per load with its gravest ``violation``, null if it may be exported.
 
     ``by`` names the columns that tell loads apart; keys need only be unique within one. The violations are
-    ``out_of_range`` (an identifier or amount is null, as ``conform_types`` leaves what does not fit),
-    ``missing_value`` (another required column is null), ``duplicate_idg`` and ``orphan_class``. One
-    aggregation by id checks both keys, without a join.
+    ``out_of_range`` (an identifier or amount is null, as ``conform_types`` leaves what does not fit, or the row
+    is marked ``mistyped``), ``missing_value`` (another required column is null), ``duplicate_idg`` and
+    ``orphan_class``. One aggregation by id checks both keys, without a join.
     """
 
     def any_null(table: str, converted: bool) -> str:
         return " OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS[table] if (name in _CONVERTED) == converted)
 
-    rows = union_all(
-        table.select(
-            *by, "idg", *named(
-                is_parent=str(name == "mutations"), unfit=any_null(name, True), blank=any_null(name, False)
-            )
-        )
-        for name, table in typed._asdict().items()
-    )
+    def flags(name: str, table: DataFrame) -> DataFrame:
+        unfit = any_null(name, True) + (" OR mistyped" if "mistyped" in table.columns else "")
+        marks = named(is_parent=str(name == "mutations"), unfit=unfit, blank=any_null(name, False))
+        return table.select(*by, "idg", *marks)
+
+    rows = union_all(flags(name, table) for name, table in typed._asdict().items())
     ids = rows.groupBy(*by, "idg").agg(
         *named(parents="count_if(is_parent)", unfit="bool_or(unfit)", blank="bool_or(blank)")
     )

@@ -1,5 +1,6 @@
 """The curate jobs: from staged rows to a typed, constrained export."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,16 +13,19 @@ from deedflow.operators.conform import (
     conform_types,
     drop_unpaired_classes,
     load_violations,
+    restore_types,
     row_violations,
     shards_without_twin,
 )
 from deedflow.operators.dedup import NATURAL_KEY, remove_duplicates
 from deedflow.operators.merge import upsert_sales
-from deedflow.scaling.checkpoints import checkpoint_and_count
+from deedflow.scaling.checkpoints import checkpoint_and_count, store
 from deedflow.scaling.joins import broadcast_if_small, checkpoint_and_weigh, join_on, union_all
 from deedflow.schemas import CLASS_COLUMNS, MUTATION_COLUMNS, Tables
 from deedflow.sources.export import Export
 
+logger = logging.getLogger(__name__)
+
 Step = Callable[[Tables], Tables]
 
 
@@ -32,8 +36,9 @@ class ConstraintError(Exception):
 def curate(staged: Tables, export: Export, step: Step | None = None, id_type: IdType = "bigint") -> None:
     """Type and check the staged tables as one all-or-nothing load, apply ``step`` and export the result.
 
-    The default step is ``remove_duplicates``. What a caller's step returns is checked again. On a violation
-    ``ConstraintError`` is raised and the previous export stays as it was.
+    What the step returns is given the curated types and checked again. On a violation ``ConstraintError`` is
+    raised and the previous export stays as it was. Without a step nothing is removed: the default duplicate key
+    holds ``idg``, which the check has just found to be unique.
     """
     typed = conform_types(_select(staged), id_type)
     _enforce(typed, (), "The load")
@@ -69,13 +74,13 @@ def curate_folders(staged: Tables, listing: DataFrame, export: Export, step: Ste
     return outcomes
 
 
-def curate_leniently(staged: Tables, export: Export) -> None:
-    """Export the rows that meet the constraints, with their ``folder`` and ``shard``, and stop for nothing.
+def curate_leniently(staged: Tables, export: Export, keep: Sequence[str] = SHARD_KEY) -> None:
+    """Export the rows that meet the constraints, with the staging columns in ``keep``, and stop for nothing.
 
     The others go whole, as staged and with their ``reason``, to the export's quarantine.
     """
     judged = row_violations(staged)
-    accepted = conform_types(_select(judged.map(lambda table: table.where("reason IS NULL")), *SHARD_KEY))
+    accepted = conform_types(_select(judged.map(lambda table: table.where("reason IS NULL")), *keep))
     export.overwrite(accepted, logs=_quarantine_logs(judged.map(lambda table: table.where("reason IS NOT NULL"))))
 
 
@@ -99,7 +104,9 @@ def load_if_valid(tables: Tables, constraints: Sequence[Check], target: Export)
     Returns the report of ``run_checks`` plus ``load_allowed``.
     """
     report, broken = checkpoint_and_count(run_checks(tables._asdict(), constraints), "NOT passed")
-    if not broken:
+    if broken:
+        logger.warning("Refused a load for %s: it fails %d constraint(s)", target.revisions.root.path, broken)
+    else:
         target.overwrite(tables)
     return derive(report, load_allowed=str(not broken))
 
@@ -110,10 +117,16 @@ def _select(staged: Tables, *extra: str) -> Tables:
 
 def _apply(step: Step | None, typed: Tables, by: Sequence[str]) -> Tables:
     if step is None:
-        return remove_duplicates(typed, by=by)
-    result = Tables(*step(typed))
-    _enforce(result, by, "The result of the custom step")
-    return result
+        return typed
+    subject = "The result of the custom step"
+    changed = Tables(*step(typed))
+    for before, after in zip(typed, changed):
+        if lost := [name for name in before.columns if name not in after.columns]:
+            raise ConstraintError(f"{subject} lacks the columns {lost}")
+    # Stored, so that what is exported is what was checked even if the step is costly or not repeatable.
+    result = restore_types(_select(changed, *by), typed).map(store)
+    _enforce(result, by, subject)
+    return result.map(lambda table: table.drop("mistyped"))
 
 
 def _enforce(typed: Tables, by: Sequence[str], subject: str) -> None:

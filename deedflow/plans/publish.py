@@ -4,14 +4,16 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from deedflow.operators.checks import Check, bundled_suite, run_checks
 from deedflow.scaling.checkpoints import checkpoint_and_count
 from deedflow.schemas import CURATED_CLASSES, CURATED_MUTATIONS, Tables
-from deedflow.sources.export import Export
 from deedflow.sources.files import read_table_files
 from deedflow.sources.folders import Folder
 
+_SCHEMAS = {"mutations": CURATED_MUTATIONS, "classes": CURATED_CLASSES}
+
 
 class Validation(NamedTuple):
     """The report of a suite of checks, and whether all of them passed."""
@@ -21,15 +23,11 @@ class Validation(NamedTuple):
 
 
 def find_exports(spark: SparkSession, folder: str, prefix: str = "") -> Tables:
-    """Both curated tables from a folder's ``PREFIXmutations*.parquet`` and ``PREFIXclasses*.parquet``."""
-    schemas = {"mutations": CURATED_MUTATIONS, "classes": CURATED_CLASSES}
-    found = Tables(
-        *(
-            read_table_files(spark, folder, prefix + name, schemas[name], include_folders=True)
-            for name in Tables._fields
-        )
+    """Both curated tables from an export's or any folder's ``PREFIXmutations*.parquet`` and ``...classes*.parquet``."""
+    found = (
+        read_table_files(spark, folder, prefix + name, schema, include_folders=True) for name, schema in _SCHEMAS.items()
     )
-    return found.map(lambda table: table.drop("file_name"))
+    return Tables(*(table.drop("file_name") for table in found))
 
 
 def publish_views(tables: Tables) -> None:
@@ -38,15 +36,20 @@ def publish_views(tables: Tables) -> None:
         table.createOrReplaceTempView(name)
 
 
-def publish_to_catalog(export: Export, database: str) -> None:
-    """Create or replace permanent views on the export's present files, for other sessions and tools."""
-    spark = export.revisions.spark
+def publish_to_catalog(spark: SparkSession, folder: str, database: str) -> None:
+    """Define permanent views on the files that ``find_exports`` reads, for other sessions and tools.
+
+    The views name paths, not files, so they show each later export without being defined again.
+    """
+    source = Folder(spark, folder)
     for name in Tables._fields:
-        paths = export.revisions.paths(name)
-        if not paths:
-            raise FileNotFoundError(f"{export.revisions.root.path} holds no committed export")
-        files = Folder(spark, paths[0]).qualified().replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{files}`")
+        if not source.names(f"{name}*.parquet"):
+            raise FileNotFoundError(f"{folder} holds no {name}*.parquet")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, schema in _SCHEMAS.items():
+        columns = (f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in StructType.fromDDL(schema))
+        files = f"{source.as_glob()}/{name}*.parquet".replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {', '.join(columns)} FROM parquet.`{files}`")
 
 
 def publish(tables: Tables, suite: Sequence[Check] | None = None) -> Validation:

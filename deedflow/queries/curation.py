@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from deedflow.analytics.sales import with_class_totals
-from deedflow.functions.sql import derive, named
+from deedflow.functions.sql import derive, named, text
 from deedflow.functions.values import total
 from deedflow.operators import conform, dedup, merge
+from deedflow.operators.checks import bundled_suite
 from deedflow.operators.search import filter_sales
 from deedflow.plans import curate
+from deedflow.plans.publish import publish_to_catalog
 from deedflow.queries.views import stacked
 from deedflow.scaling.checkpoints import checkpoint, scratch_folder
 from deedflow.scaling.joins import join_on, lookup_table, union_all
@@ -155,14 +157,44 @@ def export_tables_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     published, export = read_published(spark, data_dir), _new_export(spark)
     export.overwrite(published, by_year=True)
     export.overwrite(published, by_year=True)
+    mutations, classes = export.read()
+    years = _totals("mutations", mutations.groupBy(*named(sale_year="year(datemut)")))
+    return union_all([years, _totals("classes", classes.groupBy())])
 
-    def summary(table_name: str, rows: GroupedData, amount: str) -> DataFrame:
-        figures = named(row_count="count(*)", distinct_idg="count(DISTINCT idg)", amount_total=total(amount))
-        return rows.agg(*figures).selectExpr(f"'{table_name}' AS table_name", "*")
 
-    mutations, classes = export.read()
-    years = mutations.groupBy(*named(sale_year="year(datemut)"))
-    return union_all([summary("mutations", years, "valeur_fonciere"), summary("classes", classes.groupBy(), "surface")])
+def republish_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer one export three loads, and total after each what its standing views and its fixed paths show.
+
+    The published tables go in unchecked, the leniently curated stage replaces them, and they come back only if
+    they meet the constraints.
+    """
+    published, export, database = read_published(spark, data_dir), _new_export(spark), "republished"
+
+    def seen_after(phase: int) -> DataFrame:
+        totals = (
+            _totals(name, table.groupBy()).selectExpr(f"{phase} AS phase", f"'{reader}' AS reader", "*")
+            for name in Tables._fields
+            for reader, table in (
+                ("view", spark.table(f"{database}.{name}")),
+                ("path", spark.read.parquet(export.location(name).path)),
+            )
+        )
+        return checkpoint(union_all(totals))
+
+    export.overwrite(published)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {text(scratch_folder(spark, 'database'))}")
+    publish_to_catalog(spark, export.revisions.root.path, database)
+    unchecked = seen_after(1)
+    curate.curate_leniently(read_staged(spark, data_dir), export, keep=())
+    curated = seen_after(2)
+    curate.load_if_valid(published, bundled_suite("constraints"), export)
+    return union_all([unchecked, curated, seen_after(3)])
+
+
+def _totals(table_name: str, rows: GroupedData) -> DataFrame:
+    amount = "valeur_fonciere" if table_name == "mutations" else "surface"
+    figures = named(row_count="count(*)", distinct_idg="count(DISTINCT idg)", amount_total=total(amount))
+    return rows.agg(*figures).selectExpr(f"'{table_name}' AS table_name", "*")
 
 
 def _new_export(spark: SparkSession, extra_columns: str = "") -> Export:

@@ -1,47 +1,93 @@
-"""The export: the curated tables as Parquet, replaced as a whole by every write."""
+"""The export: the curated tables as plain Parquet at two fixed paths, replaced as a whole by every write.
+
+A write goes to a new revision and is committed there. Its tables then change places with the standing ones::
+
+    root/mutations.parquet/    root/classes.parquet/    root/rev-000002/quarantined_classes/
+
+A job that stops before the commit changes nothing. One that stops after it is finished by the next write or by
+``settle``, and ``read`` gives the committed pair even before that. Other readers should not run during a write.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from deedflow.functions.sql import derive
 from deedflow.schemas import CURATED_CLASSES, CURATED_MUTATIONS, Tables
+from deedflow.sources.folders import Folder
 from deedflow.sources.revisions import Revisions
 
 
 class Export:
-    """One Parquet output per curated table. Readers see the old pair or the new pair, never a mix."""
+    """One Parquet output per curated table, at ``mutations.parquet`` and ``classes.parquet`` under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, extra_columns: str = ""):
         """``extra_columns`` declares, as DDL, what both tables hold beyond the curated schemas."""
         self.revisions = Revisions(spark, root)
-        self._columns = f", {extra_columns}" if extra_columns else ""
+        extra = f", {extra_columns}" if extra_columns else ""
+        self._schemas = {"mutations": CURATED_MUTATIONS + extra, "classes": CURATED_CLASSES + extra}
 
-    def overwrite(
-        self, tables: Tables, by_year: bool = False, logs: Mapping[str, DataFrame] | None = None
-    ) -> None:
+    def location(self, table: str) -> Folder:
+        """The fixed place of ``mutations`` or ``classes``."""
+        return self.revisions.root.child(f"{table}.parquet")
+
+    def overwrite(self, tables: Tables, by_year: bool = False, logs: Mapping[str, DataFrame] | None = None) -> None:
         """Replace both tables; they may be computed from the export itself.
 
         ``by_year`` partitions the mutations by ``sale_year``, so that a filter on it skips the other years'
-        files. ``logs`` are side tables, such as a quarantine, that are committed together with the pair.
+        files. ``logs`` are side tables, such as a quarantine, that are committed together with the pair. A table
+        that lacks a declared column or type raises ``TypeError``. The replaced copy is removed if this run wrote
+        it, and otherwise left for ``obsolete`` to list.
         """
         frames = {**tables._asdict(), **(logs or {})}
+        for name in Tables._fields:
+            _require_schema(name, frames[name], self._schemas[name])
+            if self.location(name).exists() and not self.revisions.current():
+                raise FileExistsError(f"{self.location(name).path} was not written by an export")
         if by_year:
             frames["mutations"] = derive(tables.mutations, sale_year="year(datemut)")
+        self.settle()
         with self.revisions.begin(full=True) as revision:
+            revision.folder.create_removable()
             revision.write_all(frames, {"mutations": ["sale_year"]} if by_year else None)
+        self.settle()
+
+    def settle(self) -> None:
+        """Bring the last committed tables to their fixed places, and the replaced ones back to their revision."""
+        waiting = {name: path for name in Tables._fields for path in self.revisions.paths(name)}
+        if not waiting:
+            return
+        replaced = self.revisions.folder(self.revisions.previous())
+        for name, path in waiting.items():
+            if self.location(name).exists():
+                replaced.move_in(self.location(name), name)
+            self.revisions.root.move_in(Folder(self.revisions.spark, path), f"{name}.parquet")
+        replaced.remove_if_own()
 
     def read(self) -> Tables:
-        """Both tables with their declared schemas; they are empty before the first write."""
-        return Tables(
-            self.revisions.read("mutations", CURATED_MUTATIONS + self._columns),
-            self.revisions.read("classes", CURATED_CLASSES + self._columns),
-        )
+        """Both tables with their declared schemas, valid until the next write; they are empty before the first."""
+
+        def table(name: str) -> DataFrame:
+            if self.revisions.paths(name) or not self.revisions.current():
+                return self.revisions.read(name, self._schemas[name])
+            return self.revisions.spark.read.schema(self._schemas[name]).parquet(self.location(name).path)
+
+        return Tables(*map(table, Tables._fields))
 
     def obsolete(self) -> list[str]:
-        """The folders of replaced and abandoned exports, which no new reader needs."""
+        """The folders of abandoned writes and of replaced exports from earlier runs, which no reader needs."""
         return self.revisions.obsolete()
 
     def log(self, name: str, schema: str | None = None) -> DataFrame:
         """A side table of the last write."""
         return self.revisions.read(name, schema)
+
+
+def _require_schema(name: str, table: DataFrame, schema: str) -> None:
+    """Refuse what the declared schema could not read back. Identifiers may be narrower than declared."""
+    given = dict(table.dtypes)
+    for field in StructType.fromDDL(schema):
+        declared, found = field.dataType.simpleString(), given.get(field.name, "missing")
+        if found != declared and (found, declared) != ("int", "bigint"):
+            raise TypeError(f"{name}.{field.name} must be {declared}, but is {found}")

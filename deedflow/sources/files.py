@@ -1,32 +1,55 @@
 """Folders of loose files: boundary files, per-region Parquet pairs and exported Parquet files."""
 
-import re
-from collections import defaultdict
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from deedflow.functions.sql import derive, first_that_applies
+from deedflow.scaling.checkpoints import checkpoint_and_measure, scratch_folder
 from deedflow.schemas import STAGED_CLASSES, STAGED_MUTATIONS, Tables
 from deedflow.sources.folders import Folder
 
-# Spark reports file names URL-encoded, but with plus signs left as they are.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+# Spark reports file paths URL-encoded, but with plus signs left as they are.
+_PATH_PARTS = "array_remove(split(url_decode(replace(_metadata.file_path, '+', '%2B')), '/'), '')"
+# Both signed and unsigned 64-bit integers can be read as this type.
+_ANY_ID = "decimal(20,0)"
 
 
 class MissingTwinError(Exception):
     """A mutations file has no classes file beside it."""
 
 
+class ShardFiles(NamedTuple):
+    """The rows of the complete folders, each with its ``file_path``, and the twins whose absence fails the others."""
+
+    tables: Tables
+    missing_twins: DataFrame
+
+
 def read_boundary_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, content)`` for the files directly in a folder, whatever their extension."""
-    names = Folder(spark, folder).names()
+    """``(file_name, content)`` for the files directly in a folder, read as plain bytes whatever their names."""
+    source = Folder(spark, folder)
+    names = source.names()
     if not names:
         raise FileNotFoundError(f"{folder} holds no boundary files")
-    contents = spark.read.text(_paths(folder, names), wholetext=True).selectExpr(_FILE_NAME, "value AS content")
-    # Spark passes over empty and hidden files. They get null content, and so show up as faults.
-    return _listing(spark, names).join(contents, "file_name", "left")
+
+    def contents(place: Folder) -> DataFrame:
+        files = _scan(spark.read.format("binaryFile"), place, depth=1).where("NOT contains(file_path, ':')")
+        return files.selectExpr("file_path AS file_name", "string(content) AS content")
+
+    # Spark passes over empty files and names that start with _ or a dot, and cannot open one with a colon.
+    # Those few are read from copies under plain names.
+    unread = _names(spark, file_name=names).join(contents(source), "file_name", "left_anti")
+    others = unread.where("NOT file_name RLIKE '^[.].*[.]crc$'").toArrow()["file_name"].to_pylist()
+    if not others:
+        return contents(source)
+    scratch = Folder(spark, scratch_folder(spark, "boundaries"))
+    copies = {str(place): name for place, name in enumerate(others) if source.copy_out(name, scratch, str(place))}
+    copied = contents(scratch).withColumnRenamed("file_name", "copy")
+    renamed = _names(spark, copy=list(copies), file_name=list(copies.values())).join(copied, "copy", "left")
+    return contents(source).unionByName(renamed.drop("copy"))
 
 
 def read_table_files(
@@ -37,10 +60,13 @@ def read_table_files(
     Names are case-sensitive and repeated rows are kept. ``include_folders`` also admits folders of that
     name, which is how Spark itself writes a Parquet output.
     """
-    names = Folder(spark, folder).names(f"{table}*.parquet", include_folders)
-    if not names:
-        raise FileNotFoundError(f"{folder} holds no {table}*.parquet")
-    return spark.read.schema(schema).parquet(*_paths(folder, names)).selectExpr("*", _FILE_NAME)
+    source, pattern = Folder(spark, folder), f"{table}*.parquet"
+    if not source.names(pattern):
+        raise FileNotFoundError(f"{folder} holds no {pattern}")
+    reader = spark.read.format("parquet").schema(schema)
+    if include_folders:
+        return derive(reader.load(f"{source.as_glob()}/{pattern}"), file_name=f"element_at({_PATH_PARTS}, -1)")
+    return _scan(reader.option("pathGlobFilter", pattern), source, depth=1).withColumnRenamed("file_path", "file_name")
 
 
 def pair_files(listing: DataFrame) -> DataFrame:
@@ -70,37 +96,66 @@ def pair_files(listing: DataFrame) -> DataFrame:
     return files.selectExpr("file_path", f"{verdict} AS verdict", "twin_path")
 
 
-def read_shard_pairs(spark: SparkSession, folder: str) -> Tables:
-    """A folder of ``mutations_SHARD.parquet`` and ``classes_SHARD.parquet`` files as staged tables.
+def read_shard_folders(spark: SparkSession, root: str) -> ShardFiles:
+    """Every staging folder under ``root``, each a set of ``mutations_SHARD`` and ``classes_SHARD`` Parquet files.
 
-    A mutations file without its twin raises ``MissingTwinError``; a lone classes file is ignored. Pairs are
-    found from the listing, since an empty twin has no rows. Unsigned 64-bit ids are accepted.
+    A folder in which a twin is missing gives no rows. Lone classes files, other files and subfolders are not
+    opened. Identifiers may be signed or unsigned; reading one above 2^63-1 fails and names its file.
     """
-    listing = _listing(spark, Folder(spark, folder).names()).selectExpr("concat('/', file_name) AS file_path")
-    names = defaultdict(list)
-    for verdict, path in pair_files(listing).select("verdict", "file_path").collect():
-        names[verdict].append(path.removeprefix("/"))
-    if lonely := names["missing_twin"]:
-        raise MissingTwinError(f"{len(lonely)} file(s) in {folder} lack a classes twin, such as {min(lonely)}")
-    if not names["load"]:
+    return _read_pairs(Folder(spark, root), depth=2)
+
+
+def read_shard_pairs(spark: SparkSession, folder: str) -> Tables:
+    """One such staging folder as staged tables with a ``shard``. A missing twin raises ``MissingTwinError``."""
+    source = Folder(spark, folder)
+    if not source.names("mutations*.parquet"):
         raise FileNotFoundError(f"{folder} holds no mutations*.parquet")
+    tables, missing = _read_pairs(source, depth=1)
+    absent, example = missing.selectExpr("count(*)", "substring_index(min(file_path), '/', -1)").first()
+    if absent:
+        raise MissingTwinError(f"{absent} file(s) in {folder} lack a classes twin, such as {example}")
+    shard = "regexp_extract(replace(file_path, 'mutations', 'classes'), '^/classes_?(.*)[.]parquet$', 1)"
+    return tables.map(lambda table: derive(table, shard=shard).drop("file_path"))
+
+
+def _read_pairs(root: Folder, depth: int) -> ShardFiles:
+    """Pair the files from their listing, since an empty twin has no rows. Only the exceptions leave Spark."""
+
+    def scan(kind: str, pattern: str, schema: str | None = None) -> DataFrame:
+        reader = root.spark.read.format(kind).option("pathGlobFilter", pattern)
+        files = _scan(reader.schema(schema) if schema else reader, root, depth)
+        return derive(files, file_path=f"concat(repeat('/', {2 - depth}), file_path)")
+
+    folder = "substring_index(file_path, '/', 1)"
+    paired, skipped = checkpoint_and_measure(
+        pair_files(scan("binaryFile", "{mutations,classes}*.parquet")),
+        folders=f"collect_set(if(verdict = 'missing_twin', {folder}, NULL))",
+        files="collect_set(if(verdict = 'unpaired', file_path, NULL))",
+    )
+
+    def read(table: str, schema: str) -> DataFrame:
+        rows = scan("parquet", f"{table}*.parquet", schema.replace("bigint", _ANY_ID))
+        wanted = rows.where(~F.expr(folder).isin(skipped["folders"]) & ~F.col("file_path").isin(skipped["files"]))
+        return wanted.withColumns({name: _signed(name) for name, kind in rows.dtypes if kind == _ANY_ID})
 
-    def read(files: list[str], schema: str) -> DataFrame:
-        casts = [
-            f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in StructType.fromDDL(schema)
-        ]
-        shard = "regexp_extract(replace(file_name, 'mutations', 'classes'), '^classes_?(.*)[.]parquet$', 1)"
-        rows = spark.read.parquet(*_paths(folder, files)).selectExpr(*casts, _FILE_NAME)
-        return derive(rows, shard=shard).drop("file_name")
+    missing = paired.where("verdict = 'missing_twin'").select("file_path", "twin_path")
+    return ShardFiles(Tables(read("mutations", STAGED_MUTATIONS), read("classes", STAGED_CLASSES)), missing)
 
-    return Tables(read(names["load"], STAGED_MUTATIONS), read(names["twin"], STAGED_CLASSES))
 
+def _signed(name: str) -> Column:
+    complaint = f"concat('{name} ', {name}, ' in ', file_path, ' exceeds 2^63-1')"
+    return F.expr(f"if({name} > {2**63 - 1}, raise_error({complaint}), bigint({name}))")
 
-def _paths(folder: str, names: list[str]) -> list[str]:
-    """Full paths, escaped because Spark reads every path as a glob pattern."""
-    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{folder}/{name}") for name in names]
+
+def _scan(reader: DataFrameReader, folder: Folder, depth: int) -> DataFrame:
+    """The rows of the files ``depth`` levels into a folder, with their ``file_path`` from there.
+
+    Spark lists the folder itself, and applies conditions on the path before it opens any file.
+    """
+    own_parts = len([part for part in folder.qualified().split("/") if part])
+    rows = reader.load(folder.as_glob(), recursiveFileLookup=True).where(f"size({_PATH_PARTS}) = {own_parts + depth}")
+    return derive(rows, file_path=f"array_join(slice({_PATH_PARTS}, -{depth}, {depth}), '/')")
 
 
-def _listing(spark: SparkSession, names: list[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+def _names(spark: SparkSession, **columns: list[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()}))

@@ -1,8 +1,12 @@
 """Folder access through Hadoop's file system API, so any path that Spark can read will do."""
 
-from py4j.java_gateway import JavaClass, JavaObject
+import re
+
+from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
+_made_by_this_run: set[str] = set()
+
 
 class Folder:
     """A folder on a local, distributed or object file system. It need not exist yet."""
@@ -20,13 +24,36 @@ class Folder:
         system, location = self._resolve(self.path)
         return system.makeQualified(location).toString()
 
-    def names(self, pattern: str = "*", include_folders: bool = False) -> list[str]:
-        """The sorted names of the files directly in the folder that match a glob; none if it does not exist."""
+    def as_glob(self) -> str:
+        """The qualified path, escaped because Spark reads every path as a glob pattern."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.qualified())
+
+    def exists(self) -> bool:
+        """Whether anything lies at the path."""
+        system, location = self._resolve(self.path)
+        return system.exists(location)
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the files and subfolders that match a glob, fetched from the JVM in one piece."""
         system, location = self._resolve(self.path)
         if not system.exists(location):
             return []
-        entries = system.listStatus(location, self._hadoop("GlobFilter")(pattern))
-        return sorted(entry.getPath().getName() for entry in entries if include_folders or entry.isFile())
+        paths = self._hadoop("FileUtil").stat2Paths(system.listStatus(location, self._hadoop("GlobFilter")(pattern)))
+        listed = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        # The paths come as {a,b}. A name may hold a comma, but not the slash with which the prefix ends.
+        prefix = f"{system.makeQualified(location).toString().rstrip('/')}/"
+        return sorted(f",{listed[1:-1]}".split(f",{prefix}")[1:])
+
+    def copy_out(self, name: str, target: "Folder", new_name: str) -> bool:
+        """Copy a file, whatever its name, into another folder. Returns false if the name is a subfolder's."""
+        system, location = self._resolve(self.path)
+        # A checksum layer cannot name its side file for a name with a colon.
+        if is_instance_of(self.spark.sparkContext._gateway, system, self._hadoop("ChecksumFileSystem")):
+            system = system.getRawFileSystem()
+        source = self._hadoop("Path")(location, self._hadoop("Path")(None, None, name))
+        destination = self._resolve(f"{target.path}/{new_name}")
+        settings = self.spark._jsc.hadoopConfiguration()
+        return system.isFile(source) and self._hadoop("FileUtil").copy(system, source, *destination, False, settings)
 
     def mark(self, name: str) -> None:
         """Create an empty file, which must not exist yet."""
@@ -51,14 +78,31 @@ class Folder:
         if not system.rename(self._resolve(source.path)[1], self._resolve(f"{self.path}/{name}")[1]):
             raise OSError(f"Could not move {source.path} into {self.path}")
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must not exist yet, and have it removed when the application ends."""
+    def create(self) -> None:
+        """Create the folder, which must not exist yet."""
         system, location = self._resolve(self.path)
         if system.exists(location):
             raise FileExistsError(self.path)
         system.mkdirs(location)
+
+    def create_temporary(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        self.create()
+        system, location = self._resolve(self.path)
         system.deleteOnExit(location)
 
+    def create_removable(self) -> None:
+        """Create the folder, and remember that this run made it."""
+        self.create()
+        _made_by_this_run.add(self.qualified())
+
+    def remove_if_own(self) -> None:
+        """Remove the folder if this run made it with ``create_removable``; any other is left alone."""
+        if self.qualified() in _made_by_this_run:
+            system, location = self._resolve(self.path)
+            system.delete(location, True)
+            _made_by_this_run.remove(self.qualified())
+
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._hadoop("Path")(path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location

@@ -7,28 +7,21 @@ Every write goes to a new numbered folder, and a marker file created last makes
     root/_log/000002.full
 
 A *full* revision replaces everything before it, a *delta* adds to it. A job that stops half-way leaves
-no marker, so the previous state stays readable. Nothing is ever deleted; ``obsolete`` lists the folders
+no marker, so the previous state stays readable. Nothing is deleted here; ``obsolete`` lists the folders
 that a retention job may remove. A root takes one writer at a time.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deedflow.sources.folders import Folder
 
 
-class _Marker(NamedTuple):
-    number: int
-    state: str
-    label: str
-
-
 class Revision:
     """A revision that is being written."""
 
@@ -67,30 +60,47 @@ class Revisions:
         self.spark = spark
         self.root = Folder(spark, root)
         self._log = self.root.child("_log")
-        self._seen: set[str] = set()
+        # What the markers said when they were last read.
+        self._last_begun = 0
+        self._labels: dict[int, str] = {}
+        self._abandoned: list[int] = []
 
     @contextmanager
     def begin(self, full: bool = False, label: str = "") -> Iterator[Revision]:
         """Write a new revision, committed when the block ends without an error."""
-        number = 1 + max((marker.number for marker in self._markers()), default=0)
+        self._catch_up()
+        number = self._last_begun + 1
         self._log.mark(f"{number:06d}.begun")
-        yield Revision(self._folder(number), number, full)
+        yield Revision(self.folder(number), number, full)
         self._log.mark(".".join(filter(None, [f"{number:06d}", "full" if full else "delta", label])))
 
     def current(self) -> list[int]:
         """The revisions that make up the present state: the last full one and the deltas since."""
-        committed = self._committed()
-        first = max((marker.number for marker in committed if marker.state == "full"), default=0)
-        return [marker.number for marker in committed if marker.number >= first]
+        self._catch_up()
+        return list(self._labels)
+
+    def previous(self) -> int:
+        """The revision that was committed before the last one; 0 if there is none."""
+        earlier = range(max(self.current(), default=0) - 1, 0, -1)
+        return next((number for number in earlier if number not in self._abandoned), 0)
 
     def has(self, label: str) -> bool:
-        """Whether a revision with this label was ever committed."""
-        return any(marker.label == label for marker in self._committed())
+        """Whether one of the current revisions was committed with this label."""
+        self._catch_up()
+        return label in self._labels.values()
+
+    def is_committed(self, revision: Column) -> Column:
+        """Whether a column of revision numbers names one that was ever committed."""
+        return (revision <= max(self.current(), default=0)) & ~revision.isin(self._abandoned)
+
+    def folder(self, number: int) -> Folder:
+        """Where a revision's tables are written."""
+        return self.root.child(f"rev-{number:06d}")
 
     def paths(self, name: str, numbers: Sequence[int] | None = None) -> list[str]:
         """The folders that hold a table in the given revisions, by default the current ones."""
-        folders = map(self._folder, self.current() if numbers is None else numbers)
-        return [folder.child(name).path for folder in folders if folder.names(name, include_folders=True)]
+        tables = (self.folder(number).child(name) for number in (self.current() if numbers is None else numbers))
+        return [table.path for table in tables if table.exists()]
 
     def read(
         self, name: str, schema: StructType | str | None = None, numbers: Sequence[int] | None = None
@@ -105,22 +115,22 @@ class Revisions:
 
     def obsolete(self) -> list[str]:
         """The folders of replaced and abandoned revisions, which no new reader needs."""
-        current = self.current()
-        earlier = range(1, max(current, default=0))
-        return [self._folder(number).path for number in earlier if number not in current]
-
-    def _folder(self, number: int) -> Folder:
-        return self.root.child(f"rev-{number:06d}")
-
-    def _markers(self) -> list[_Marker]:
-        # Markers are only added, and only at the end, so a stream's long log is listed in full just once.
-        self._seen = self._seen or set(self._log.names())
-        newest = max((int(name.partition(".")[0]) for name in self._seen), default=0)
-        while found := self._log.names(f"{newest:06d}.*"):
-            self._seen.update(found)
-            newest += 1
-        parts = (name.split(".", 2) for name in self._seen)
-        return sorted(_Marker(int(number), state, "".join(label)) for number, state, *label in parts)
-
-    def _committed(self) -> list[_Marker]:
-        return [marker for marker in self._markers() if marker.state != "begun"]
+        current = set(self.current())
+        stored = (int(name.removeprefix("rev-")) for name in self.root.names("rev-[0-9]*"))
+        newest = max(current, default=0)
+        return [self.folder(number).path for number in stored if number < newest and number not in current]
+
+    def _catch_up(self) -> None:
+        """Read the markers that are new. They are only added at the end, so a long log is listed just once."""
+        names, number = [] if self._last_begun else self._log.names(), self._last_begun
+        while number and (found := self._log.names(f"{number:06d}.*")):
+            names, number = names + found, number + 1
+        markers = sorted((int(number), *rest) for number, *rest in (name.split(".", 2) for name in names))
+        for number, state, *label in markers:
+            self._last_begun = number
+            last_committed = next(reversed(self._labels), 0)
+            if state != "begun" and number > last_committed:
+                self._abandoned += range(last_committed + 1, number)
+                if state == "full":
+                    self._labels = {}
+                self._labels[number] = "".join(label)

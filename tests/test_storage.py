@@ -8,9 +8,17 @@ import pytest
 
 from deedflow.operators.boundaries import file_faults, read_regions
 from deedflow.operators.conform import conform_types
+from deedflow.plans.publish import find_exports, publish_to_catalog
 from deedflow.schemas import STAGED_CLASSES, STAGED_MUTATIONS
+from deedflow.sources import folders
 from deedflow.sources.export import Export
-from deedflow.sources.files import MissingTwinError, read_boundary_files, read_shard_pairs, read_table_files
+from deedflow.sources.files import (
+    MissingTwinError,
+    read_boundary_files,
+    read_shard_folders,
+    read_shard_pairs,
+    read_table_files,
+)
 from deedflow.sources.revisions import Revisions
 from deedflow.sources.stage import Stage
 from tests.samples import boundary, polygon, rectangle, staged, staged_class, staged_row
@@ -100,6 +108,74 @@ def test_an_export_by_year_replaces_all_earlier_years(spark, tmp_path):
     )
 
 
+def load(spark, idg):
+    return conform_types(staged(spark, [staged_row(idg)], [staged_class(idg)]))
+
+
+def ids_of(tables):
+    return [column(table, "idg") for table in tables]
+
+
+def test_standing_views_and_plain_readers_see_each_new_export(spark, tmp_path):
+    Export(spark, tmp_path).overwrite(load(spark, 1))
+    publish_to_catalog(spark, tmp_path, "standing")
+    for idg, by_year in [(2, True), (3, False)]:
+        Export(spark, tmp_path).overwrite(load(spark, idg), by_year)
+        assert ids_of(spark.table(f"standing.{name}") for name in ("mutations", "classes")) == [[idg]] * 2
+        assert ids_of(find_exports(spark, tmp_path)) == [[idg]] * 2
+    assert {path.parent.name for path in tmp_path.rglob("part-*")} == {"mutations.parquet", "classes.parquet"}
+
+
+def test_an_export_of_an_earlier_run_is_set_aside_but_not_removed(spark, tmp_path, monkeypatch):
+    Export(spark, tmp_path).overwrite(load(spark, 1))
+    monkeypatch.setattr(folders, "_made_by_this_run", set())
+    export = Export(spark, tmp_path)
+    export.overwrite(load(spark, 2))
+    assert export.obsolete() == [f"{tmp_path}/rev-000001"]
+    assert pq.read_table(tmp_path / "rev-000001" / "mutations")["idg"].to_pylist() == [1]
+
+
+@pytest.mark.parametrize("moves", range(4))
+def test_an_export_that_dies_while_changing_places_is_finished_later(spark, tmp_path, monkeypatch, moves):
+    Export(spark, tmp_path).overwrite(load(spark, 1))
+    move_in, left = folders.Folder.move_in, [None] * moves
+
+    def die_part_way(*arguments):
+        left.pop()
+        move_in(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(folders.Folder, "move_in", die_part_way)
+        Export(spark, tmp_path).overwrite(load(spark, 2))
+    assert ids_of(Export(spark, tmp_path).read()) == [[2]] * 2
+    Export(spark, tmp_path).settle()
+    assert ids_of(find_exports(spark, tmp_path)) == [[2]] * 2
+
+
+def test_an_export_refuses_other_types_and_spares_foreign_files(spark, tmp_path):
+    with pytest.raises(TypeError, match="valeur_fonciere must be decimal"):
+        Export(spark, tmp_path).overwrite(staged(spark, [staged_row(1)]))
+    (tmp_path / "classes.parquet").write_text("someone else's")
+    with pytest.raises(FileExistsError):
+        Export(spark, tmp_path).overwrite(load(spark, 1))
+    assert [path.name for path in tmp_path.iterdir()] == ["classes.parquet"]
+
+
+def test_no_name_keeps_a_boundary_file_from_being_read(spark, tmp_path):
+    names = ["_b.geojson", ".hidden", "b.gz", "12:30.json", "a._COPYING_", "plain"]
+    folder = tmp_path / "year=2020 [50%] + more"
+    (folder / "month=1").mkdir(parents=True)
+    for name in [*names, "month=1/deeper"]:
+        (folder / name).write_text(boundary(polygon(rectangle(0, 0, 1, 1))))
+    assert column(read_regions(read_boundary_files(spark, str(folder))), "source_file") == sorted(names)
+
+
+def test_a_valid_file_beyond_the_parser_is_called_too_large(spark):
+    content = """concat('{"features": [], "note": "', repeat('x', 135000000 + int(id)), '"}')"""
+    files = spark.range(1).selectExpr("'huge' AS file_name", f"explode(array({content})) AS content")
+    assert column(file_faults(files), "verdict") == ["too_large"]
+
+
 def test_boundary_files_are_read_from_a_folder_but_not_its_subfolders(spark, tmp_path):
     content = boundary(polygon(rectangle(0, 0, 1, 1)))
     (tmp_path / "old").mkdir()
@@ -133,6 +209,29 @@ def test_shard_files_are_loaded_in_pairs(spark, tmp_path):
     assert_same_rows(classes.select("idg", "shard"), [(0, "10")])
 
 
+def test_each_folder_loads_whole_or_not_at_all_whatever_its_id_types(spark, tmp_path):
+    for name in ("mixed", "mixed/old", "broken"):
+        (tmp_path / name).mkdir()
+        write_pair_file(tmp_path / name / "mutations_u.parquet", [staged_row(2**63 - 1)], STAGED_MUTATIONS)
+        write_pair_file(tmp_path / name / "classes_u.parquet", [], STAGED_CLASSES)
+    pq.write_table(arrow_table([staged_row(-1)], STAGED_MUTATIONS), tmp_path / "mixed/mutations_s.parquet")
+    pq.write_table(arrow_table([staged_class(-1)], STAGED_CLASSES), tmp_path / "mixed/classes_s.parquet")
+    for unreadable in ("mixed/classes_lone.parquet", "mixed/mutations_u.parquet.tmp", "broken/mutations_x.parquet"):
+        (tmp_path / unreadable).write_text("not Parquet")
+
+    (mutations, classes), missing = read_shard_folders(spark, tmp_path)
+    expected = [("mixed/mutations_s.parquet", -1), ("mixed/mutations_u.parquet", 2**63 - 1)]
+    assert_same_rows(mutations.select("file_path", "idg"), expected)
+    assert (column(classes, "idg"), column(missing, "twin_path")) == ([-1], ["broken/classes_x.parquet"])
+
+
+def test_an_unsigned_id_beyond_the_signed_range_is_refused(spark, tmp_path):
+    pq.write_table(pa.table({"idg": pa.array([2**63], pa.uint64())}), tmp_path / "mutations_1.parquet")
+    write_pair_file(tmp_path / "classes_1.parquet", [], STAGED_CLASSES)
+    with pytest.raises(Exception, match=f"idg {2**63} in /mutations_1.parquet exceeds"):
+        read_shard_pairs(spark, str(tmp_path)).mutations.collect()
+
+
 def test_table_files_are_chosen_by_name_alone(spark, tmp_path):
     wanted = ["mutations.parquet", "mutations_{a}.parquet"]
     decoys = [
