@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 
 from deedflow.functions import replies
 from deedflow.functions.sql import named
-from deedflow.operators.unnest import POSITIONS, land_uses, read_records
+from deedflow.operators.unnest import POSITIONS, read_records
 from deedflow.scaling.joins import broadcast_if_small, checkpoint_and_weigh, join_on, union_all
-from deedflow.scaling.ordering import number_pinned_rows, number_rows, pin_rows
+from deedflow.scaling.ordering import number_pinned_rows, number_small_groups, pin_rows
 from deedflow.schemas import MUTATION_COLUMNS, Tables
 
 ErrorPolicy = Literal["truncate", "skip"]
@@ -35,11 +35,11 @@ class Flattened(NamedTuple):
     lost_regions: DataFrame
 
 
-def flatten(responses: DataFrame, on_error: ErrorPolicy = "truncate") -> Flattened:
-    """Parse the successful replies once and apply an error policy."""
+def flatten(responses: DataFrame, on_error: ErrorPolicy = "truncate", omit: Sequence[str] = ()) -> Flattened:
+    """Parse the successful replies once and apply an error policy. Parcel columns in ``omit`` are not stored."""
     if on_error not in get_args(ErrorPolicy):
         raise ValueError(f"on_error must be one of {get_args(ErrorPolicy)}, not {on_error!r}")
-    records = pin_rows(read_records(responses))
+    records = pin_rows(read_records(responses).drop(*omit))
     if on_error == "skip":
         return Flattened(sound_parcels(records), rejects(records), records.select("region_id").where("false"))
     lost, size = checkpoint_and_weigh(records.where(_LOSES_REGION).select("region_id").distinct())
@@ -75,17 +75,17 @@ def rejects(records: DataFrame) -> DataFrame:
 def assign_ids(parcels: DataFrame, start: int = 0, reproducible: bool = True) -> DataFrame:
     """Give the parcels of ``flatten`` unique ``idg`` values from ``start``.
 
-    Reproducible ids are consecutive, by reply and then in document order, which takes a sort. The others
-    follow the partitioning and skip the records that were dropped, and need no shuffle.
+    Reproducible ids are consecutive, by reply and then in document order, which takes a shuffle by reply. The
+    others follow the partitioning and skip the records that were dropped, and need none.
     """
     if reproducible:
-        return number_rows(parcels, DOCUMENT_ORDER, "idg", start)
+        return number_small_groups(parcels, "response_id", POSITIONS, "idg", start)
     return number_pinned_rows(parcels, "idg", start)
 
 
 def build_tables(parcels: DataFrame, keep: Sequence[str] = ()) -> Tables:
     """Both tables in the staged schemas, from parcels that have an ``idg``, plus the columns in ``keep``."""
-    return Tables(parcels.select(*MUTATION_COLUMNS, *keep), parcels.selectExpr("idg", f"inline({land_uses()})", *keep))
+    return Tables(parcels.select(*MUTATION_COLUMNS, *keep), parcels.selectExpr("idg", "inline(land_uses)", *keep))
 
 
 def truncation_loss(responses: DataFrame) -> DataFrame:

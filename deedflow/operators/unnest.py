@@ -107,14 +107,14 @@ def read_records(responses: DataFrame) -> DataFrame:
     * a parcel whose own and inherited members are all in order (``is_parcel``). It is ``reached`` if no
       fault comes before it in its reply;
     * a faulty body, sale, disposition or parcel. ``fault`` names its first bad member and ``reason`` is
-      ``invalid_json``, ``missing`` or ``mistyped``. Its children are not read; their positions are -1;
+      ``invalid_json``, ``too_large``, ``missing`` or ``mistyped``. Its children are not read; their positions are -1;
     * an empty part of a sale with a ``bad_date``, so that such a sale leaves a trace.
 
     An invalid date is no fault: the records below it just carry ``bad_date``.
     """
     bodies = _bodies(responses, _DISPOSITION.format(parcel=_PARCEL))
-    bodies = _require(derive(bodies, fault="NULL", first_fault=_first_fault()), "true", _BODY_MEMBERS)
-    sales = _require(_sales(bodies), "sale_pos IS NOT NULL", _SALE_MEMBERS)
+    bodies = derive(bodies, fault="NULL", first_fault=_first_fault(), too_large=json.is_too_large("body", "reply"))
+    sales = _require(_sales(_require(bodies, "true", _BODY_MEMBERS)), "sale_pos IS NOT NULL", _SALE_MEMBERS)
     sales = derive(
         sales,
         bad_date="fault IS NULL AND sale_pos IS NOT NULL AND datemut IS NULL",
@@ -130,7 +130,8 @@ def read_records(responses: DataFrame) -> DataFrame:
         '.features[' || sale_pos || ']' || if(fault = 'properties', '', '.properties'),
         '.dispositions[' || disp_pos || ']', '.parcelles[' || parcel_pos || ']', '.' || fault)"""
     reason = first_that_applies(
-        {"invalid_json": "fault = 'body'", "mistyped": json.has_value("reply", fault_path)}, otherwise="missing"
+        {"too_large": "too_large", "invalid_json": "fault = 'body'", "mistyped": json.has_value("reply", fault_path)},
+        otherwise="missing",
     )
     return records.selectExpr(
         "response_id",
@@ -150,15 +151,15 @@ def read_records(responses: DataFrame) -> DataFrame:
         *ADDRESS_COLUMNS,
         "valeur_fonciere",
         "vendu",
-        "dcnt",
+        f"{_land_uses()} AS land_uses",
     )
 
 
-def land_uses(dcnt: str = "dcnt") -> str:
-    """The SQL expression for a record's usable land uses, as ``array<struct<libelle, surface>>``."""
+def _land_uses() -> str:
+    """The SQL expression for a parcel's usable land uses, as ``array<struct<libelle, surface>>``."""
     use = record(libelle=json.string("entry.libregroupement"), surface=json.number("entry.surface"))
     is_usable = f"land.libelle IS NOT NULL AND land.surface >= {MIN_SURFACE}"
-    return f"filter(transform({dcnt}, entry -> {use}), land -> {is_usable})"
+    return f"filter(transform(dcnt, entry -> {use}), land -> {is_usable})"
 
 
 def _bodies(responses: DataFrame, disposition_shape: str) -> DataFrame:

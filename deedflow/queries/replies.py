@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedflow.operators import drift, flatten, unnest
 from deedflow.operators.search import filter_sales
 from deedflow.scaling.checkpoints import scratch_folder
-from deedflow.schemas import Tables
+from deedflow.schemas import MUTATION_COLUMNS, Tables
 from deedflow.sources.dataset import read_spread
 from deedflow.sources.revisions import Revisions
 
@@ -29,7 +29,7 @@ def flatten_skipping_faults(spark: SparkSession, data_dir: str) -> DataFrame:
         "datemut",
         "valeur_fonciere",
         "vendu",
-        f"size({unnest.land_uses()}) AS class_rows",
+        "size(land_uses) AS class_rows",
     )
 
 
@@ -67,10 +67,9 @@ def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parcel_land_use_before_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight from raw replies: which parcels were in a sale before the cutoff, at what price, for what use."""
-    parcels = filter_sales(flatten.flatten(_responses(spark, data_dir)).parcels)
-    return parcels.selectExpr(
-        "idmutation", "idpar", "datemut", "commune", "valeur_fonciere", "vendu", f"inline({unnest.land_uses()})"
-    )
+    columns = ("idmutation", "idpar", "datemut", "commune", "valeur_fonciere", "vendu")
+    flattened = flatten.flatten(_responses(spark, data_dir), omit=sorted(set(MUTATION_COLUMNS) - set(columns)))
+    return filter_sales(flattened.parcels).selectExpr(*columns, "inline(land_uses)")
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:

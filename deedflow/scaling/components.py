@@ -12,12 +12,13 @@ from deedflow.functions.sql import named
 from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_count
 from deedflow.scaling.joins import join_on
 
+EDGES_SETTING = "spark.deedflow.edgesPerTask"
 EDGES_PER_TASK = 250_000
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int | None = None) -> DataFrame:
     """``(node, component)`` for both ends of the edges ``(a, b)``; a component is its smallest node.
 
     Each pass deals the edges out in bounded portions, and each task shrinks what its portion connects
@@ -25,6 +26,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Edges are sorted by one of their ends, so a hub is split over tasks and nearby ids stay together.
     That end is picked by a fresh hash each pass, so even a long chain shrinks geometrically.
     """
+    edges_per_task = edges_per_task or int(edges.sparkSession.conf.get(EDGES_SETTING, str(EDGES_PER_TASK)))
     node_type = edges.schema["a"].dataType.simpleString()
     schema = f"node {node_type}, component {node_type}"
     passes: list[DataFrame] = []

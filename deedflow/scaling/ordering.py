@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.sql import derive, named
-from deedflow.scaling.checkpoints import checkpoint
+from deedflow.scaling.checkpoints import checkpoint, store
 from deedflow.scaling.joins import join_on
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -18,16 +18,13 @@ _ROW_IN_SLICE = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
 def pin_rows(frame: DataFrame) -> DataFrame:
-    """Checkpoint the rows, each with its place in its partition, so that all later uses agree on it."""
-    return checkpoint(derive(frame, _slice="spark_partition_id()", _row=_ROW_IN_SLICE))
+    """Store the rows by column, each with its place in its partition, so that all later uses agree on it."""
+    return store(derive(frame, _slice="spark_partition_id()", _row=_ROW_IN_SLICE))
 
 
 def number_pinned_rows(pinned: DataFrame, name: str, start: int = 0) -> DataFrame:
     """Add column ``name``, numbering rows from ``start`` by their pinned places; filtered-out rows leave gaps."""
-    # The running total and its broadcast hold one short row per partition.
-    sizes = pinned.groupBy("_slice").agg(*named(size="max(_row) + 1"))
-    firsts = checkpoint(sizes.selectExpr("_slice", f"{start} + sum(size) OVER (ORDER BY _slice) - size AS _first"))
-    return derive(pinned.join(F.broadcast(firsts), "_slice"), **{name: "_first + _row"}).drop("_slice", "_row", "_first")
+    return _continue_across_slices(pinned, "max(_row) + 1", name, start)
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
@@ -38,6 +35,27 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str, start: int =
     return number_pinned_rows(pin_rows(frame.repartitionByRange(*order).sortWithinPartitions(*order)), name, start)
 
 
+def number_small_groups(frame: DataFrame, key: str, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
+    """Like ``number_rows`` by ``key`` and then ``order``, where the rows of one key are known to be few.
+
+    Only a count per key is sorted and stored. The rows stay lazy, so just the columns in use are shuffled.
+    """
+    sizes = frame.groupBy(key).agg(*named(_size="count(*)"))
+    sliced = derive(sizes.repartitionByRange(key), _slice="spark_partition_id()")
+    placed = checkpoint(derive(sliced, _row=f"sum(_size) OVER (PARTITION BY _slice ORDER BY {key}) - _size"))
+    firsts = _continue_across_slices(placed, "sum(_size)", "_first_of_key", start).drop("_size")
+    within = f"row_number() OVER (PARTITION BY {key} ORDER BY {', '.join(order)})"
+    return derive(frame.join(firsts, key), **{name: f"_first_of_key + {within} - 1"}).drop("_first_of_key")
+
+
+def _continue_across_slices(sliced: DataFrame, size: str, name: str, start: int) -> DataFrame:
+    """Turn ``_row``, which restarts in each ``_slice``, into ``name``. The broadcast holds one row per slice."""
+    sizes = sliced.groupBy("_slice").agg(*named(size=size))
+    firsts = checkpoint(sizes.selectExpr("_slice", f"{start} + sum(size) OVER (ORDER BY _slice) - size AS _first"))
+    numbered = derive(sliced.join(F.broadcast(firsts), "_slice"), **{name: "_first + _row"})
+    return numbered.drop("_slice", "_row", "_first")
+
+
 def link_in_order(frame: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` from 1 within its key, and the next row's ``carry`` columns.
 
