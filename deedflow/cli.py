@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.operators.boundaries import read_regions
@@ -20,19 +20,14 @@ from deedflow.plans.curate import ConstraintError, curate, remove_refetched
 from deedflow.plans.extract import extract, resume
 from deedflow.plans.publish import Validation, find_exports, publish, publish_to_catalog
 from deedflow.plans.refresh import StepFailed, refresh
+from deedflow.plans.repair import repair
 from deedflow.queries import catalog
 from deedflow.session import build_session
 from deedflow.sources.export import Export
 from deedflow.sources.files import MissingTwinError, read_boundary_files, read_shard_pairs
+from deedflow.sources.live import AllowanceSpent, Limits, LiveTransport, Quota, http_sender
 from deedflow.sources.stage import Stage
-from deedflow.sources.transport import (
-    MAX_IN_FLIGHT,
-    LiveTransport,
-    RecordedTransport,
-    Transport,
-    http_sender,
-    read_replies,
-)
+from deedflow.sources.transport import RecordedTransport, Transport, read_replies
 
 logger = logging.getLogger(__name__)
 
@@ -50,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("deedflow").setLevel(logging.INFO)
     try:
         return options.run(build_session(options.master), options)
-    except (StepFailed, ConstraintError, MissingTwinError, OSError, AnalysisException) as failure:
+    except (StepFailed, ConstraintError, MissingTwinError, AllowanceSpent, OSError, PySparkException) as failure:
         logger.error("%s", failure)
         return STEP_FAILED
 
@@ -68,7 +63,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
         options.step,
     )
     if options.database:
-        publish_to_catalog(result.export, options.database)
+        publish_to_catalog(spark, result.export.revisions.root.path, options.database)
     _show_outcomes(result.regions)
     return _verdict(result.validation)
 
@@ -95,6 +90,21 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Search only the tiles that an earlier extract missed, and restage the regions that gain one."""
+    report = repair(
+        read_boundary_files(spark, options.boundaries),
+        read_replies(spark, options.earlier_replies),
+        _transport(spark, options),
+        Stage(spark, options.stage),
+        _filters(options),
+        _retry_delay(options),
+        options.on_error,
+    )
+    _show_outcomes(report)
+    return SUCCESS
+
+
 def _curate(spark: SparkSession, options: argparse.Namespace) -> int:
     """Type, check and export a stage, or a folder of mutations_X.parquet and classes_X.parquet pairs."""
     stage = Stage(spark, options.stage)
@@ -106,11 +116,10 @@ def _curate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check an export, or a folder of mutations*.parquet and classes*.parquet files, through its views."""
-    export = Export(spark, options.export)
-    tables = export.read() if export.revisions.current() else find_exports(spark, options.export)
+    Export(spark, options.export).settle()
     if options.database:
-        publish_to_catalog(export, options.database)
-    status = _verdict(publish(tables, options.suite))
+        publish_to_catalog(spark, options.export, options.database)
+    status = _verdict(publish(find_exports(spark, options.export), options.suite))
     if options.sql:
         spark.sql(options.sql).show(truncate=False)
     return status
@@ -131,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for run in (_refresh, _fetch, _extract, _resume, _curate, _publish, _query):
+    for run in (_refresh, _fetch, _extract, _resume, _repair, _curate, _publish, _query):
         name = run.__name__.lstrip("_")
         commands[name] = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         commands[name].set_defaults(run=run)
@@ -141,28 +150,32 @@ def _parser() -> argparse.ArgumentParser:
         for name in used_by.split():
             commands[name].add_argument(flag, help=meaning, **settings)
 
-    searching = "refresh fetch extract"
+    searching = "refresh fetch extract repair"
     option(searching, "--boundaries", "folder of GeoJSON boundary files", required=True)
     option(
         f"{searching} resume", "--replies", "stored replies; with --endpoint-file, where to store them", required=True
     )
     option(searching, "--endpoint-file", "local file with the live search URL and key", type=_from_file(http_sender))
     option(searching, "--continue-crawl", "go on with the live crawl stored in --replies", action="store_true")
-    option(searching, "--max-in-flight", "concurrent live requests", type=int, default=MAX_IN_FLIGHT)
+    option(searching, "--max-in-flight", "concurrent live requests", type=int, default=Limits.in_flight)
+    option(searching, "--quota", "most live requests per --quota-period", type=int)
+    option(searching, "--quota-period", "seconds", type=float, default=60.0)
+    option(searching, "--allowance", "stop after this many tiles; go on later with --continue-crawl", type=int)
     option(searching, "--retry-delay", "seconds before a live retry", type=float, default=RETRY_DELAY_SECONDS)
     option(searching, "--max-price", "highest price to search for", type=float, default=DEFAULT_FILTERS.max_price)
     option(
         searching, "--before", "search sales before this day", type=date.fromisoformat, default=DEFAULT_FILTERS.before
     )
     option(
-        "refresh extract resume",
+        "refresh extract resume repair",
         "--on-error",
         "what a malformed record costs",
         choices=["truncate", "skip"],
         default="truncate",
     )
     option("refresh", "--output", "folder for the stage, the export and the reports", required=True)
-    option("extract resume curate", "--stage", "the stage's folder", required=True)
+    option("repair", "--earlier-replies", "the stored replies that the stage was extracted from", required=True)
+    option("extract resume repair curate", "--stage", "the stage's folder", required=True)
     option("curate publish", "--export", "the export's folder", required=True)
     option(
         "refresh curate",
@@ -196,7 +209,9 @@ def _from_file(parse: Callable[[str], object]) -> Callable[[str], object]:
 
 def _transport(spark: SparkSession, options: argparse.Namespace) -> Transport:
     if sender := options.endpoint_file:
-        return LiveTransport(spark, sender, options.replies, options.max_in_flight, options.continue_crawl)
+        quota = Quota(options.quota, options.quota_period) if options.quota else None
+        limits = Limits(options.max_in_flight, quota, allowance=options.allowance)
+        return LiveTransport(spark, sender, options.replies, limits, options.continue_crawl)
     return RecordedTransport(read_replies(spark, options.replies))
 
 

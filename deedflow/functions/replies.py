@@ -11,7 +11,9 @@ _OVERSIZE_MESSAGE = text(r'(?U)\A\s*\{"message":"Surface\s+([^\n]*?)\s+du\s+GeoJ
 
 # The service's statuses: success, quota exhausted or search unavailable, and refusal.
 SUCCEEDED = "(status <=> 200)"
-THROTTLED = "coalesce(status IN (402, 501), false)"
+QUOTA_EXHAUSTED = 402
+THROTTLED_STATUSES = (QUOTA_EXHAUSTED, 501)
+THROTTLED = f"coalesce(status IN {THROTTLED_STATUSES}, false)"
 REFUSED = "(status <=> 403)"
 
 OVERSIZE = f"coalesce({REFUSED} AND body RLIKE {_OVERSIZE_MESSAGE}, false)"

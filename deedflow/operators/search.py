@@ -71,12 +71,14 @@ def fetch_tiles(
     Returns every tile with the receipt of its last ``attempt``. The receipts are stored, so using the
     result sends no further request.
     """
-    first, throttled = checkpoint_and_count(_send(derive(tiles, attempt="1"), transport, filters), "action = 'retry'")
+    answered = _send(derive(tiles, attempt="1"), transport, filters, retry_delay)
+    first, throttled = checkpoint_and_count(answered, "action = 'retry'")
     if not throttled:
         return first
-    sleep(retry_delay)
+    if not transport.retries_itself:
+        sleep(retry_delay)
     again = first.where("action = 'retry'").selectExpr(*tiles.columns, "2 AS attempt")
-    return first.where("action != 'retry'").unionByName(checkpoint(_send(again, transport, filters)))
+    return first.where("action != 'retry'").unionByName(checkpoint(_send(again, transport, filters, retry_delay)))
 
 
 def crawl(
@@ -87,26 +89,26 @@ def crawl(
 ) -> DataFrame:
     """Search each region ``(region_id, geojson)``, halving what the service refuses as too large.
 
-    One row per requested tile, with outcome ``accepted``, ``split``, ``unsplittable`` or ``dropped``.
+    One row per requested tile, with outcome ``accepted``, ``split``, ``unsplittable`` or ``dropped``. Given a
+    ``tile_path`` too, the crawl starts from those tiles rather than from whole regions.
 
     All regions advance together in waves. A wave holds the halves and the retries that the last one called
     for, and is stored before the next starts. So the number of Spark jobs follows the deepest halving,
     not the number of regions, and one region's many tiles are not tied to one task.
     """
-    pending = regions.selectExpr(
-        "region_id", "'' AS tile_path", "1 AS attempt", "geojson", "cast(NULL AS int) AS ring_points"
-    )
+    path = "tile_path" if "tile_path" in regions.columns else "'' AS tile_path"
+    pending = regions.selectExpr("region_id", path, "1 AS attempt", "geojson", "int(NULL) AS ring_points")
     waves = []
     while True:
         wave, calls_for = checkpoint_and_measure(
-            _halve_refused(_send(pending, transport, filters)),
+            _halve_refused(_send(pending, transport, filters, retry_delay)),
             retries="count_if(action = 'retry')",
             halves="2 * count(halves)",
         )
         waves.append(wave)
         if not any(calls_for.values()):
             break
-        if calls_for["retries"]:
+        if calls_for["retries"] and not transport.retries_itself:
             sleep(retry_delay)
         pending = _follow_ups(wave).coalesce(ceil(sum(calls_for.values()) / _TILES_PER_TASK))
 
@@ -118,10 +120,11 @@ def crawl(
     return settled.selectExpr(*TILE_KEY, f"{outcome} AS outcome", "attempt AS attempts", "response_id", "ring_points")
 
 
-def _send(tiles: DataFrame, transport: Transport, filters: SearchFilters) -> DataFrame:
+def _send(tiles: DataFrame, transport: Transport, filters: SearchFilters, retry_delay: float) -> DataFrame:
     parameters = ", ".join(text(part) for pair in filters.parameters().items() for part in pair)
-    requests = derive(tiles, request_body=request_body("geojson"), filters=f"map({parameters})")
-    return transport.send(requests).drop("request_body", "filters")
+    details = {"request_body": request_body("geojson"), "filters": f"map({parameters})"}
+    details["retry_delay"] = double(retry_delay)
+    return transport.send(derive(tiles, **details)).drop(*details)
 
 
 def _follow_ups(wave: DataFrame) -> DataFrame:

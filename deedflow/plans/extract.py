@@ -15,7 +15,7 @@ from deedflow.sources.stage import Stage
 from deedflow.sources.transport import Transport
 
 # The stage's record of finished regions, including those that gave no shard.
-_REGION_LOG = "region_id string, lost boolean, revision int"
+_REGION_LOG = "region_id string, replies_digest bigint, lost boolean, revision int"
 
 
 def extract(
@@ -28,20 +28,22 @@ def extract(
 ) -> DataFrame:
     """Search every region that has a geometry, flatten the accepted replies and stage a shard per region.
 
-    Whatever is lost on the way is logged in the stage as ``boundary_faults``, ``dropped_tiles`` and
-    ``rejects``. Returns one row per region, with its shard's row counts as read back and the outcome
-    ``staged``, ``empty`` or ``bad_date``.
+    The stage logs the crawl's ``tiles``, and whatever is lost on the way as ``boundary_faults``, ``dropped_tiles``
+    and ``rejects``. Returns one row per region, with the outcome ``staged``, ``empty`` or ``bad_date`` and the row
+    counts of the shard that this run wrote, as read back. A region without rows writes nothing, so an earlier shard
+    of it stays; the log ``kept_shards`` names those.
     """
     regions = read_regions(boundary_files).where("has_geometry")
     tiles = checkpoint(crawl(regions, transport, filters, retry_delay).hint("rebalance"))
     flattened = flatten(_accepted_replies(transport.archive(), tiles), on_error)
     logs = {
         "boundary_faults": file_faults(boundary_files).where("verdict != 'ok' OR non_objects + without_geometry > 0"),
-        "dropped_tiles": tiles.where("outcome IN ('dropped', 'unsplittable')"),
+        **tile_logs(tiles),
     }
-    stage_regions(tiles.where("tile_path = ''").select("region_id"), flattened, stage, logs)
+    searched = tiles.where("tile_path = ''").select("region_id")
+    finished = searched.join(digest_replies(transport.archive()), "region_id", "left")
+    staged = stage.written_by(stage_regions(finished, flattened, stage, logs))
 
-    staged = stage.read()
     facts = union_all(
         [
             tiles.selectExpr("region_id", "outcome AS fact", "true AS searched"),
@@ -64,38 +66,53 @@ def extract(
     return report.where("searched").drop("searched")
 
 
+def tile_logs(tiles: DataFrame) -> dict[str, DataFrame]:
+    """The stage's record of a crawl, from which a repair can start."""
+    return {"tiles": tiles, "dropped_tiles": tiles.where("outcome IN ('dropped', 'unsplittable')")}
+
+
+def digest_replies(responses: DataFrame) -> DataFrame:
+    """``(region_id, replies_digest)``: a number that changes when a region gains or loses a successful reply."""
+    digest = "xxhash64(count(*), bit_xor(xxhash64(response_id, tile_path, fetched_at)))"
+    return responses.where(replies.SUCCEEDED).groupBy("region_id").agg(*named(replies_digest=digest))
+
+
 def stage_regions(
     regions: DataFrame, flattened: Flattened, stage: Stage, logs: Mapping[str, DataFrame] | None = None
 ) -> int:
-    """Stage the flattened replies of ``regions`` and record those as finished, in one revision.
+    """Stage flattened replies and record ``regions``, with their ``replies_digest``, as finished, in one revision.
 
-    Row ids continue after the stage's. Rows are written by the partitions that parsed them, without a shuffle.
+    Row ids continue after the stage's. Rows are written as they were parsed, without a shuffle.
     """
     parcels = assign_ids(flattened.parcels, stage.next_idg(), reproducible=False)
     parcels = parcels.withColumnRenamed("region_id", "shard")
     finished = join_on(regions, derive(flattened.lost_regions, lost="true"), ["region_id"], "left")
     logs = {"regions": derive(finished, lost="lost IS NOT NULL"), "rejects": flattened.rejects, **(logs or {})}
+    if stage.revisions.current():
+        earlier = stage.shards().join(regions.selectExpr("region_id AS shard"), "shard", "left_semi")
+        kept = earlier.join(parcels.select("shard").distinct(), "shard", "left_anti")
+        logs["kept_shards"] = kept.withColumnRenamed("revision", "staged_in")
     return stage.write(build_tables(parcels, keep=["shard"]), logs)
 
 
 def finished_regions(stage: Stage) -> DataFrame:
-    """The ``region_id`` of every region that some committed run dealt with."""
-    return stage.log("regions", _REGION_LOG).select("region_id").distinct()
+    """Every region that some committed run dealt with, and the ``replies_digest`` that the last such run saw."""
+    dealt_with = stage.log("regions", _REGION_LOG).groupBy("region_id")
+    return dealt_with.agg(*named(replies_digest="max_by(replies_digest, revision)"))
 
 
 def resume(responses: DataFrame, stage: Stage, on_error: ErrorPolicy = "truncate") -> int | None:
-    """Stage the regions with successful replies that the stage does not record as finished.
+    """Stage the regions whose successful replies are not those that the stage finished them with.
 
-    Finished shards are neither parsed nor written again. What a stopped run left half-written was never
-    committed, so its regions are simply pending. Returns the new revision, or ``None`` if nothing was left.
+    So a region that has gained a tile is staged anew, and the others are neither parsed nor written again. What a
+    stopped run left half-written was never committed, so its regions are simply pending. Returns the new revision,
+    or ``None`` if nothing was left.
     """
-    served = responses.where(replies.SUCCEEDED)
-    pending, size = checkpoint_and_weigh(
-        served.select("region_id").distinct().join(finished_regions(stage), "region_id", "left_anti")
-    )
+    present = digest_replies(responses)
+    pending, size = checkpoint_and_weigh(present.join(finished_regions(stage), present.columns, "left_anti"))
     if not size:
         return None
-    unread = join_on(served, broadcast_if_small(pending, size), ["region_id"], "left_semi")
+    unread = join_on(responses, broadcast_if_small(pending, size), ["region_id"], "left_semi")
     return stage_regions(pending, flatten(unread, on_error), stage)
 
 

@@ -1,6 +1,8 @@
 """Boundaries, crawls and the whole extract, with the recorded ``responses`` answering for the service."""
 
 import logging
+import math
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +12,14 @@ from deedflow.operators import boundaries, crawl_audit, search
 from deedflow.plans.curate import ConstraintError
 from deedflow.plans.extract import extract
 from deedflow.plans.refresh import StepFailed, refresh
-from deedflow.scaling.checkpoints import scratch_folder
+from deedflow.plans.repair import repair
+from deedflow.scaling.checkpoints import checkpoint_and_count, scratch_folder
 from deedflow.schemas import Tables
 from deedflow.sources.dataset import read_spread, read_table
 from deedflow.sources.export import Export
+from deedflow.sources.live import AllowanceSpent, Limits, Quota, RehearsalTransport
 from deedflow.sources.stage import Stage
-from deedflow.sources.transport import RecordedTransport
+from deedflow.sources.transport import REQUEST_KEY, RecordedTransport
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +44,9 @@ def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_table(spark, data_dir, "responses")
     # The archive keeps no geometry, and a recording needs none to answer.
     tiles = derive(responses.select(*search.TILE_KEY).distinct(), geojson="string(NULL)")
-    return search.fetch_tiles(tiles, RecordedTransport(responses), retry_delay=0).selectExpr(
+    fetched = search.fetch_tiles(tiles, RecordedTransport(responses), retry_delay=0)
+    lengths = responses.selectExpr("response_id", "length(body) AS body_length")
+    return join_on(fetched, lengths, ["response_id"], "left").selectExpr(
         *search.TILE_KEY, "attempt AS attempts", "response_id", "status", "action = 'ok' AS succeeded", "body_length"
     )
 
@@ -51,6 +57,22 @@ def crawl_region_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.crawl(regions, RecordedTransport(read_table(spark, data_dir, "responses")), retry_delay=0)
 
 
+def crawl_within_quota(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a paced crawl in two runs, the first stopping after half the regions, and return the request log.
+
+    The quota lets a sixth of the regions through every 0.2 seconds.
+    """
+    searchable = boundaries.read_regions(read_spread(spark, data_dir, "boundary_files")).where("has_geometry")
+    regions, count = checkpoint_and_count(searchable)
+    responses, archive = read_table(spark, data_dir, "responses"), scratch_folder(spark, "archive")
+    quota = Quota(max(1, math.ceil(count / 6)), seconds=0.2)
+    for allowance in (max(1, count // 2), None):
+        transport = RehearsalTransport(responses, archive, Limits(quota=quota, allowance=allowance), resume=True)
+        with suppress(AllowanceSpent):
+            search.crawl(regions, transport, retry_delay=0)
+    return transport.log().selectExpr(*REQUEST_KEY, "response_id", "status", "run AS sent_in_run", "sent_at")
+
+
 def tiles_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in a finished crawl, as a work list for the next run."""
     return crawl_audit.missing_tiles(read_table(spark, data_dir, "responses"))
@@ -79,6 +101,15 @@ def extract_regions_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract(read_spread(spark, data_dir, "boundary_files"), transport, stage, retry_delay=0)
 
 
+def refetch_missing_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract, then repair the holes with the later recording answering, and report on each region."""
+    files, responses = read_spread(spark, data_dir, "boundary_files"), read_table(spark, data_dir, "responses")
+    stage = Stage(spark, scratch_folder(spark, "stage"))
+    extract(files, RecordedTransport(responses), stage, retry_delay=0)
+    later = RecordedTransport(read_table(spark, data_dir, "later_responses"))
+    return repair(files, responses, later, stage, retry_delay=0)
+
+
 def extract_curate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh and return the published parcel rows with their land totals.
 

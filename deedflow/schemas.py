@@ -72,6 +72,7 @@ _STAGING_COLUMNS = "folder string, shard string, staged_at timestamp"
 DATASET = {
     "boundary_files": "file_name string, content string",
     "responses": RESPONSES,
+    "later_responses": RESPONSES,
     "staged_mutations": f"{STAGED_MUTATIONS}, {_STAGING_COLUMNS}",
     "staged_classes": f"{STAGED_CLASSES}, {_STAGING_COLUMNS}",
     "stage_files": "file_path string, modified_at timestamp",

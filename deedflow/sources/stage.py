@@ -63,6 +63,14 @@ class Stage:
         replaced = lookup_table(versions.where("replaced").where(F.col("revision").isin(mixed)).select(*_SHARD_VERSION))
         return stored.map(lambda table: join_on(table, replaced, _SHARD_VERSION, "left_anti"))
 
+    def written_by(self, revision: int) -> Tables:
+        """The shards that one revision brought, whether or not they have been replaced since."""
+        return self._tables([revision])
+
+    def shards(self) -> DataFrame:
+        """``(shard, revision)`` for the present version of every shard."""
+        return self._manifest().groupBy("shard").agg(*named(revision="max(revision)"))
+
     def log(self, name: str, schema: str | None = None) -> DataFrame:
         """A side table over all revisions."""
         return self.revisions.read(name, schema)
@@ -73,8 +81,7 @@ class Stage:
 
     def obsolete(self) -> list[str]:
         """The folders that no new reader needs: abandoned writes, and tables whose shards were all replaced."""
-        latest = self._manifest().groupBy("shard").agg(*named(revision="max(revision)"))
-        live = {row["revision"] for row in latest.select("revision").distinct().collect()}
+        live = {row["revision"] for row in self.shards().select("revision").distinct().collect()}
         dead = [number for number in self.revisions.current() if number not in live]
         replaced = [path for name in Tables._fields for path in self.revisions.paths(name, dead)]
         return self.revisions.obsolete() + replaced

@@ -1,41 +1,31 @@
-"""Transports answer a table of search requests, from recorded replies or from a live service.
+"""Transports answer a table of search requests. This one replays recorded replies; ``live`` has the others.
 
-A request has ``region_id``, ``tile_path``, ``attempt``, a JSON ``request_body`` and a map of ``filters``.
-Reply bodies stay in the transport's archive; only a small receipt per reply travels through a crawl.
+A request has ``region_id``, ``tile_path``, ``attempt``, a JSON ``request_body``, a map of ``filters`` and a
+``retry_delay``. Reply bodies stay in the transport's archive; only a small receipt per reply travels through a crawl.
 """
 
-import http.client
-import urllib.error
-import urllib.parse
-import urllib.request
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.functions import replies
 from deedflow.functions.sql import derive, named
-from deedflow.scaling.checkpoints import checkpoint
-from deedflow.scaling.joins import lookup_table
+from deedflow.scaling.checkpoints import store
+from deedflow.scaling.joins import broadcast_if_small, broadcast_limit, checkpoint_and_weigh
 from deedflow.schemas import RESPONSES
 from deedflow.sources.revisions import Revisions
 
-MAX_IN_FLIGHT = 100
-
 REQUEST_KEY = ["region_id", "tile_path", "attempt"]
 
-# Takes a request body and the filters, returns status and reply text, and raises OSError without a reply.
-Sender = Callable[[str, Mapping[str, str]], tuple[int, str]]
-
 
 class Transport(Protocol):
     """What a fetch or a crawl needs from the search service."""
 
+    # Whether a throttled request has already been sent again, after its delay, when ``send`` returns.
+    retries_itself: bool
+
     def send(self, requests: DataFrame) -> DataFrame:
-        """The requests, each with its reply's ``response_id``, ``status``, ``body_length`` and ``action``."""
+        """The requests, each with its reply's ``response_id``, ``status`` and ``action``."""
 
     def archive(self) -> DataFrame:
         """All replies so far, in the ``RESPONSES`` schema."""
@@ -44,124 +34,50 @@ class Transport(Protocol):
 class RecordedTransport:
     """Answers from a table of recorded replies, and opens no connection.
 
-    Of several replies to one request the lowest ``response_id`` counts; none is a network failure.
+    Of several replies to one request the lowest ``response_id`` counts; none is a network failure. Receipts too
+    many to broadcast are stored by the depth of their tile, and a wave of requests picks out its own first.
     """
 
+    retries_itself = False
+
     def __init__(self, responses: DataFrame):
         self._responses = responses
-        self._receipts = lookup_table(_receipts(responses))
+        self._receipts, self._size = checkpoint_and_weigh(receipts(responses))
+        self._is_large = self._size > broadcast_limit(responses.sparkSession)
+        if self._is_large:
+            self._receipts = store(derive(self._receipts, depth="length(tile_path)").sortWithinPartitions("depth"))
 
     def send(self, requests: DataFrame) -> DataFrame:
-        return _answer(requests, self._receipts)
+        if not self._is_large:
+            return answer(requests, broadcast_if_small(self._receipts, self._size))
+        keys, size = checkpoint_and_weigh(requests.select(*REQUEST_KEY))
+        least, most = keys.selectExpr("min(length(tile_path))", "max(length(tile_path))").first()
+        nearby = self._receipts.where(f"depth BETWEEN {least or 0} AND {most or 0}").drop("depth")
+        return answer(requests, nearby.join(broadcast_if_small(keys, size), REQUEST_KEY, "left_semi"))
 
     def archive(self) -> DataFrame:
         return self._responses
 
 
-class LiveTransport:
-    """Calls ``sender`` on the executors and stores every reply under ``archive_root`` at once.
-
-    Replies are read back from the archive, so using a result again sends nothing. An archive holds one crawl:
-    to continue an interrupted one pass ``resume``, and what it already answers costs no quota again. A task
-    that is lost repeats its requests, which a search can bear. Keep speculation off to hold ``max_in_flight``.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        sender: Sender,
-        archive_root: str,
-        max_in_flight: int = MAX_IN_FLIGHT,
-        resume: bool = False,
-    ):
-        self._sender = sender
-        self._revisions = Revisions(spark, archive_root)
-        self._tasks = min(max_in_flight, spark.sparkContext.defaultParallelism)
-        self._threads = max_in_flight // self._tasks
-        if self._revisions.current() and not resume:
-            raise FileExistsError(f"{archive_root} already holds a crawl; resume it or choose a new archive")
-        self._earlier = checkpoint(_receipts(self.archive()))
-
-    def send(self, requests: DataFrame) -> DataFrame:
-        received = (
-            requests.join(self._earlier, REQUEST_KEY, "left_anti")
-            .select(*REQUEST_KEY, "request_body", "filters")
-            .repartition(self._tasks, *REQUEST_KEY)
-            .mapInArrow(_sending_task(self._sender, self._threads), RESPONSES.removeprefix("response_id bigint, "))
-        )
-        with self._revisions.begin() as revision:
-            # The revision in the upper bits keeps ids unique across the archive.
-            response_id = f"shiftleft({revision.number}L, 44) + monotonically_increasing_id() AS response_id"
-            stored = revision.write("responses", received.selectExpr(response_id, "*"))
-        return _answer(requests, _receipts(stored).unionByName(self._earlier))
-
-    def archive(self) -> DataFrame:
-        return self._revisions.read("responses", RESPONSES)
-
-
 def read_replies(spark: SparkSession, path: str) -> DataFrame:
     """Stored replies, from a live transport's archive or from plain Parquet."""
     return spark.read.schema(RESPONSES).parquet(*Revisions(spark, path).paths("responses") or [path])
 
 
-def http_sender(url: str, headers: Mapping[str, str] | None = None, timeout: float = 120.0) -> Sender:
-    """A sender that posts JSON to ``url`` with the filters as query parameters.
-
-    Credentials go into ``url`` or ``headers``, neither of which is stored or logged.
-    """
-    # Checked here because urllib's own complaint would quote the URL.
-    if not url.startswith(("http://", "https://")):
-        raise ValueError("The search URL must start with http:// or https://")
-    all_headers = {"Content-Type": "application/json", "Accept": "application/json", **(headers or {})}
-    separator = "&" if "?" in url else "?"
-
-    def post(body: str, filters: Mapping[str, str]) -> tuple[int, str]:
-        address = url + separator + urllib.parse.urlencode(filters)
-        request = urllib.request.Request(address, body.encode(), all_headers, method="POST")
-        try:
-            reply = urllib.request.urlopen(request, timeout=timeout)
-        except urllib.error.HTTPError as refusal:
-            reply = refusal
-        with reply:
-            return reply.status, reply.read().decode(errors="replace")
-
-    return post
-
-
-def _sending_task(sender: Sender, threads: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that sends a partition's requests; a closure, so that it is shipped to the executors."""
-    # Replies can be large, so only a few per thread are held before they are passed on.
-    portion = 8 * threads
-    reply_schema = pa.schema({"status": pa.int32(), "fetched_at": pa.timestamp("us", "UTC"), "body": pa.string()})
-
-    def ask(request: dict) -> dict:
-        try:
-            status, body = sender(request["request_body"], dict(request["filters"]))
-        except (OSError, http.client.HTTPException):
-            status, body = None, None
-        return {"status": status, "fetched_at": datetime.now(UTC), "body": body}
-
-    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                for start in range(0, batch.num_rows, portion):
-                    requests = batch.slice(start, portion)
-                    answers = pa.RecordBatch.from_pylist(list(pool.map(ask, requests.to_pylist())), reply_schema)
-                    columns = requests.select(REQUEST_KEY).columns + answers.columns
-                    yield pa.record_batch(columns, names=REQUEST_KEY + reply_schema.names)
-
-    return send_all
-
-
-def _receipts(responses: DataFrame) -> DataFrame:
-    receipt = f"struct(response_id, status, length(body) AS body_length, {replies.ACTION} AS action)"
+def receipts(responses: DataFrame) -> DataFrame:
+    """The receipt of each request that has a reply. Only a refusal's body is looked at."""
+    receipt = f"struct(response_id, status, {replies.ACTION} AS action)"
+    refusals = responses.where(replies.REFUSED)
+    others = derive(responses.where(f"NOT {replies.REFUSED}"), body="string(NULL)")
     return (
-        responses.selectExpr(*REQUEST_KEY, f"explode(array({receipt})) AS receipt")
+        refusals.unionByName(others)
+        .selectExpr(*REQUEST_KEY, f"explode(array({receipt})) AS receipt")
         .groupBy(*REQUEST_KEY)
         .agg(*named(receipt="min(receipt)"))
         .select(*REQUEST_KEY, "receipt.*")
     )
 
 
-def _answer(requests: DataFrame, receipts: DataFrame) -> DataFrame:
-    return derive(requests.join(receipts, REQUEST_KEY, "left"), action="coalesce(action, 'drop')")
+def answer(requests: DataFrame, known: DataFrame) -> DataFrame:
+    """Each request with its receipt; one without a receipt is dropped like a network failure."""
+    return derive(requests.join(known, REQUEST_KEY, "left"), action="coalesce(action, 'drop')")

@@ -38,6 +38,7 @@ def make_tables(seed):
         "published_classes": _published_classes(chance),
         "search_areas": search_areas(chance),
         "sale_points": sale_points(chance),
+        "later_responses": _responses(chance),
     }
 
 

@@ -15,6 +15,11 @@ OVERSIZE = re.compile(r'\s*\{"message":"Surface\s+(.*?)\s+du\s+GeoJSON\s+trop\s+
 
 
 def crawl(files, responses):
+    searched = [region for region in documents.regions(files) if region["has_geometry"]]
+    return _crawl_from([(row["region_id"], "", shapes.outer_ring(row["geometry"])) for row in searched], responses)
+
+
+def _crawl_from(tiles, responses):
     newest_first = sorted(responses, key=lambda reply: -reply["response_id"])
     recorded = {(reply["region_id"], reply["tile_path"], reply["attempt"]): reply for reply in newest_first}
 
@@ -31,17 +36,49 @@ def crawl(files, responses):
             "attempts": attempts,
             "response_id": reply.get("response_id"),
             "ring_points": len(ring) if path else None,
+            "ring": ring,
             "reply": reply,
+            "replies": [recorded.get((region, path, attempt + 1), {}) for attempt in range(attempts)],
         }
         for side, half in zip("01", halved[2] if halved else []):
             yield from search(region, path + side, half)
 
-    searched = [region for region in documents.regions(files) if region["has_geometry"]]
+    return [found for tile in tiles for found in search(*tile)]
+
+
+def requests(files, responses):
     return [
-        tile for region in searched for tile in search(region["region_id"], "", shapes.outer_ring(region["geometry"]))
+        (tile["region_id"], tile["tile_path"], attempt, reply.get("response_id"), reply.get("status"))
+        for tile in crawl(files, responses)
+        for attempt, reply in enumerate(tile["replies"], start=1)
     ]
 
 
+def repair(files, responses, later):
+    by_region = defaultdict(list)
+    for tile in crawl(files, responses):
+        by_region[tile["region_id"]].append(tile)
+
+    def having(outcome, tiles):
+        return [tile for tile in tiles if tile["outcome"] == outcome]
+
+    def report(region, first):
+        holes = having("dropped", first)
+        second = _crawl_from([(region, hole["tile_path"], hole["ring"]) for hole in holes], later)
+        old, both = (
+            [tile["reply"] | {"response_id": key} for key, tile in enumerate(having("accepted", tiles))]
+            for tiles in (first, first + second)
+        )
+        gained, anew = len(both) - len(old), documents.mutations(both)
+        outcome = "bad_date" if documents.lost_regions(both) else "restaged" if anew else "empty"
+        rows = anew or documents.mutations(old)
+        complete = not having("dropped", second) and not having("unsplittable", first + second)
+        counts = len(rows), sum(row["class_rows"] for row in rows), len({row["idmutation"] for row in rows})
+        return region, outcome if gained else "untouched", len(holes), len(second), gained, complete, *counts
+
+    return [report(*item) for item in by_region.items()]
+
+
 def _accepted(files, responses):
     return [tile["reply"] for tile in crawl(files, responses) if tile["outcome"] == "accepted"]
 

@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from deedflow import cli
-from tests.samples import body_with, boundary, parcel, polygon, rectangle, reply
+from deedflow.schemas import CURATED_CLASSES, CURATED_MUTATIONS
+from tests.samples import body_with, boundary, parcel, polygon, rectangle, reply, staged_row
 from tests.support import arrow_table
 
 
@@ -43,6 +44,21 @@ def test_the_steps_run_one_by_one(run, tmp_path, capsys):
     assert run("publish --export @/export --suite @/suite.toml") == cli.CHECKS_FAILED
 
 
+def test_loose_files_can_be_published_to_a_catalog(spark, run, tmp_path):
+    pq.write_table(arrow_table([staged_row(1, valeur_fonciere=9)], CURATED_MUTATIONS), tmp_path / "mutations_1.parquet")
+    pq.write_table(arrow_table([], CURATED_CLASSES), tmp_path / "classes.parquet")
+    assert run("publish --export @ --database loose") == 0
+    assert spark.table("loose.mutations").count() == 1
+
+
+def test_a_repair_fills_the_holes_of_an_extract(run, tmp_path, capsys):
+    pq.write_table(arrow_table([], "responses"), tmp_path / "none.parquet")
+    assert run("extract --boundaries @/boundaries --replies @/none.parquet --stage @/stage") == 0
+    replies = "--earlier-replies @/none.parquet --replies @/responses.parquet"
+    assert run(f"repair --boundaries @/boundaries {replies} --stage @/stage") == 0
+    assert "restaged" in capsys.readouterr().out
+
+
 def test_missing_input_fails_the_step(run):
     assert run("curate --stage @/nowhere --export @/export") == cli.STEP_FAILED
 

@@ -4,24 +4,30 @@ from decimal import Decimal
 
 import pytest
 
+from deedflow.functions.sql import derive
 from deedflow.operators.checks import bundled_suite
 from deedflow.operators.conform import conform_types
 from deedflow.plans.curate import ConstraintError, curate, load_if_valid, merge_into, read_quarantine, remove_refetched
-from deedflow.plans.extract import audit_stage, resume
+from deedflow.plans.extract import audit_stage, extract, resume
 from deedflow.plans.refresh import StepFailed, refresh
+from deedflow.plans.repair import repair
 from deedflow.schemas import Tables
 from deedflow.sources.export import Export
+from deedflow.sources.live import RehearsalTransport
 from deedflow.sources.revisions import Revision, Revisions
 from deedflow.sources.stage import Stage
 from deedflow.sources.transport import RecordedTransport
 from tests.samples import (
     TOO_LARGE,
+    body,
     body_with,
     boundary,
+    disposition,
     parcel,
     polygon,
     rectangle,
     reply,
+    sale,
     staged,
     staged_class,
     staged_row,
@@ -102,6 +108,46 @@ def test_an_extract_resumes_after_dying_between_two_tables(spark, tmp_path, monk
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_tile_that_arrives_after_a_resume_is_staged_by_the_next(spark, tmp_path):
+    replies = [reply(1, body_with(parcel("A")), path="0"), reply(2, body_with(parcel("C")), region="other")]
+    stage = Stage(spark, tmp_path)
+    assert resume(frame(spark, replies, "responses"), stage) == 1
+    grown = frame(spark, [*replies, reply(3, body_with(parcel("B")), path="1")], "responses")
+    assert (resume(grown, stage), resume(grown, stage)) == (2, None)
+    assert_same_rows(stage.read().mutations.select("idpar", "revision"), [("A", 2), ("B", 2), ("C", 1)])
+
+
+def test_a_second_extract_reports_its_own_outcome_and_logs_the_shards_it_kept(spark, tmp_path, boundaries):
+    def run(*bodies):
+        replies = [reply(key, text, region=f"r_{key}") for key, text in enumerate(bodies)]
+        return extract(boundaries, RecordedTransport(frame(spark, replies, "responses")), stage, retry_delay=0)
+
+    stage = Stage(spark, tmp_path)
+    run(body_with(parcel("A")), body_with(parcel("B")))
+    report = run(body(), body(sale(disposition(parcel("B")), datemut="2021-02-30")))
+    assert_same_rows(report, [("r_0", "empty", 1, 0, 0), ("r_1", "bad_date", 1, 0, 0)])
+    assert_same_rows(stage.log("kept_shards"), [("r_0", 1, 2), ("r_1", 1, 2)])
+
+
+def test_repairs_ask_only_for_holes_and_build_on_each_other(spark, tmp_path, boundaries):
+    replies = [reply(1, TOO_LARGE, status=403), reply(2, body_with(parcel("first")), path="0")]
+    earlier = frame(spark, [*replies, reply(3, body_with(parcel("other")), region="r_1")], "responses")
+    stage = Stage(spark, tmp_path / "stage")
+    extract(boundaries, RecordedTransport(earlier), stage, retry_delay=0)
+
+    def run(name, *later):
+        transport = RehearsalTransport(frame(spark, later, "responses"), tmp_path / name)
+        report = repair(boundaries, earlier, transport, stage, retry_delay=0).where("region_id = 'r_0'")
+        return tuple(report.first())[1:7], column(transport.log(), "tile_path")
+
+    halved = [reply(1, TOO_LARGE, path="1", status=403), reply(2, body_with(parcel("second", 2)), path="10")]
+    assert run("a", *halved, reply(3, body(), path="0")) == (("restaged", 1, 3, 1, False, 2), ["1", "10", "11"])
+    assert run("b", reply(2, body_with(parcel("third")), path="11")) == (("restaged", 1, 1, 1, True, 3), ["11"])
+    assert run("c", *halved) == (("untouched", 0, 0, 0, True, 3), [])
+    assert resume(earlier, stage) is None
+    assert_same_rows(audit_stage(stage), [("r_0", 3, 3, 1, 1, 0, 0), ("r_1", 1, 1, 0, 1, 0, 0)])
+
+
 def test_the_audit_finds_colliding_ids_and_orphans(spark, tmp_path):
     stage = Stage(spark, tmp_path)
     stage.write(staged(spark, [staged_row(1), staged_row(1, shard="t"), staged_row(2)], [staged_class(2, shard="t")]))
@@ -153,6 +199,31 @@ def test_a_custom_step_may_not_leave_orphans(spark, export):
     assert column(export.read().mutations, "idg") == [99]
 
 
+def changing(**columns):
+    return lambda tables: Tables(derive(tables.mutations, **columns), tables.classes)
+
+
+def test_a_custom_step_exports_the_curated_types(spark, export):
+    curate(staged(spark, [staged_row(1)]), export, step=changing(valeur_fonciere="valeur_fonciere * 1.1d", extra="1"))
+    assert column(export.read().mutations, "valeur_fonciere") == [Decimal("110.00")]
+    assert spark.read.parquet(export.location("mutations").path).dtypes == export.read().mutations.dtypes
+
+
+@pytest.mark.parametrize(
+    "step",
+    [
+        changing(valeur_fonciere="9e14"),
+        changing(idmutation="1.5"),
+        changing(vendu="'perhaps'"),
+        lambda tables: tables.map(lambda table: table.drop("voie")),
+    ],
+)
+def test_a_custom_step_may_not_break_the_types(spark, export, step):
+    with pytest.raises(ConstraintError, match="custom step"):
+        curate(staged(spark, [staged_row(1)]), export, step=step)
+    assert column(export.read().mutations, "idg") == [99]
+
+
 @pytest.mark.parametrize(("parent", "allowed", "stored"), [(1, True, [1]), (2, False, [99])])
 def test_the_gate_writes_only_an_allowed_load(spark, export, parent, allowed, stored):
     load = conform_types(staged(spark, [staged_row(1)], [staged_class(parent)]))

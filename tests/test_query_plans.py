@@ -60,3 +60,29 @@ def test_json_is_parsed_once_and_in_the_jvm(plan_of, name):
 @pytest.mark.parametrize("name", ["top_sales_per_department", "previous_published_sale", "nearest_comparable_sales"])
 def test_top_rows_are_cut_down_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))
+
+
+@pytest.fixture
+def plans_along_the_way(plans_of, data_folders):
+    return lambda name: plans_of(QUERIES[name], data_folders["sample"])
+
+
+def scans_of(column, plans):
+    return [line for plan in plans for line in plan.splitlines() if re.search(rf"ReadSchema: .*\b{column}:", line)]
+
+
+def test_classes_are_numbered_without_reading_addresses_back(plans_along_the_way):
+    plans = plans_along_the_way("flatten_classes")
+    assert len(scans_of("body", plans)) == len(scans_of("land_uses", plans)) == 1
+    assert not scans_of("voie", plans)
+
+
+def test_an_extract_reads_successful_bodies_and_wide_records_once(plans_along_the_way):
+    plans = plans_along_the_way("extract_regions_to_stage")
+    assert sorted(re.search(r"\(status,(\d+)\)", scan)[1] for scan in scans_of("body", plans)) == ["200", "403"]
+    assert len(scans_of("voie", plans)) == 1
+
+
+def test_curating_shuffles_the_row_ids_once(plans_along_the_way):
+    plans = plans_along_the_way("curate_staged_folders")
+    assert len([found for plan in plans for found in re.findall(r"hashpartitioning\([^)]*idg#", plan)]) == 1

@@ -1,10 +1,13 @@
 """Every query with a fixed result, against its SQL statement or a brute-force version."""
 
 import json
+import math
+from datetime import timedelta
 
 import pytest
 
 from deedflow.queries import catalog, sql_statements
+from deedflow.scaling import components
 from tests.brute_force import documents, jobs, shapes
 from tests.support import assert_same_rows, rows_of, run_sql, stored_rows
 
@@ -16,6 +19,7 @@ BRUTE_FORCE = {
     "crawl_region_tiles": (jobs.crawl, "boundary_files", "responses"),
     "extract_regions_to_stage": (jobs.extract, "boundary_files", "responses"),
     "extract_curate_publish": (jobs.refresh, "boundary_files", "responses"),
+    "refetch_missing_tiles": (jobs.repair, "boundary_files", "responses", "later_responses"),
     "flatten_mutations": (documents.mutations, "responses"),
     "flatten_classes": (documents.classes, "responses"),
     "flatten_skipping_faults": (documents.sound_parcels, "responses"),
@@ -48,6 +52,7 @@ BRUTE_FORCE = {
 # Results with an open spelling or choice, tested below, and estimates, tested in ``test_estimates``.
 TESTED_APART = {
     "read_boundary_regions",
+    "crawl_within_quota",
     "halves_to_request_bodies",
     "missing_tile_polygons",
     "stream_distinct_parcel_sales",
@@ -114,3 +119,35 @@ def test_streamed_sales_pass_once_each_with_an_id_of_their_own(spark, data_dir):
     assert_same_rows(passed.drop("idg"), run_sql(data_dir, f"SELECT DISTINCT {key} FROM staged_mutations"))
     staged = spark.read.parquet(f"{data_dir}/staged_mutations.parquet")
     assert passed.join(staged, passed.columns, "left_anti").isEmpty()
+
+
+def test_a_paced_crawl_sends_each_request_once_and_within_its_quota(spark, data_dir):
+    expected = jobs.requests(*(stored_rows(data_dir, table) for table in ("boundary_files", "responses")))
+    result = QUERIES["crawl_within_quota"](spark, data_dir)
+    assert_same_rows(result.drop("sent_in_run", "sent_at"), expected)
+
+    log = sorted(rows_of(result), key=lambda row: row["sent_at"])
+    quota = math.ceil(len({region for region, *_ in expected}) / 6)
+    assert all(late["sent_at"] - early["sent_at"] >= timedelta(seconds=0.2) for early, late in zip(log, log[quota:]))
+    runs = [row["sent_in_run"] for row in log]
+    assert runs == sorted(runs) and set(runs) == ({1, 2} if log else set())
+    finished = {(row["region_id"], row["tile_path"]): row for row in log}
+    for row in log:
+        assert finished[row["region_id"], row["tile_path"]]["attempt"] >= row["attempt"]
+        assert not row["tile_path"] or finished[row["region_id"], row["tile_path"][:-1]]["sent_at"] <= row["sent_at"]
+
+
+@pytest.mark.parametrize(("name", "edges"), [("linked_parcel_groups", 60), ("sale_hotspot_clusters", 30)])
+def test_groups_are_the_same_after_several_contraction_passes(spark, data_folders, configure, monkeypatch, name, edges):
+    sizes, count = [], components.checkpoint_and_count
+
+    def counting(edges):
+        stored, size = count(edges)
+        sizes.append(size)
+        return stored, size
+
+    monkeypatch.setattr(components, "checkpoint_and_count", counting)
+    configure({components.EDGES_SETTING: str(edges)})
+    compute, table = BRUTE_FORCE[name]
+    assert_same_rows(QUERIES[name](spark, data_folders["sample"]), compute(stored_rows(data_folders["sample"], table)))
+    assert len(sizes) >= 3

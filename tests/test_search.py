@@ -1,5 +1,6 @@
 """Fetching and crawling through transports. Services, addresses and keys are made up for the test."""
 
+import fcntl
 import io
 import json
 import time
@@ -12,9 +13,10 @@ from pathlib import Path
 import pytest
 
 from deedflow.operators import search
-from deedflow.sources.transport import LiveTransport, RecordedTransport, http_sender, read_replies
+from deedflow.sources.live import AllowanceSpent, Limits, LiveTransport, Quota, http_sender
+from deedflow.sources.transport import RecordedTransport, read_replies
 from tests.samples import TOO_LARGE, polygon, rectangle, reply
-from tests.support import assert_same_rows, column, frame
+from tests.support import assert_same_rows, column, final_plan, frame
 
 TILES = "region_id string, tile_path string, geojson string"
 
@@ -96,13 +98,81 @@ def test_requests_in_flight_stay_within_the_limit(spark, tmp_path):
         time.sleep(0.05)
         return 200, "{}"
 
-    transport = LiveTransport(spark, journalled(tmp_path / "sent", answer), tmp_path / "archive", max_in_flight=3)
+    transport = LiveTransport(spark, journalled(tmp_path / "sent", answer), tmp_path / "archive", Limits(in_flight=3))
     search.fetch_tiles(frame(spark, [(str(key), "", "{}") for key in range(40)], TILES).repartition(8), transport)
     sent = journal(tmp_path / "sent")
     assert len(sent) == 40
     assert max(sum(other["start"] <= one["start"] < other["end"] for other in sent) for one in sent) <= 3
 
 
+def numbered_tiles(spark, count):
+    return frame(spark, [(str(key), "", str(key)) for key in range(count)], TILES)
+
+
+def rationed(ledger, quota):
+    """A sender that serves so many requests in any such period, counted over all workers, and refuses the rest."""
+
+    def send(request_body, filters):
+        with open(ledger, "a+") as served:
+            fcntl.flock(served, fcntl.LOCK_EX)
+            served.seek(0)
+            if sum(float(moment) > time.monotonic() - quota.seconds for moment in served) >= quota.requests:
+                return 402, ""
+            print(time.monotonic(), file=served)
+            return 200, "{}"
+
+    return send
+
+
+@pytest.mark.parametrize("declared", [None, Quota(40, 0.5)])
+def test_a_crawl_larger_than_its_quota_loses_no_region(spark, tmp_path, declared):
+    sender = rationed(tmp_path / "ledger", Quota(50, 0.5))
+    transport = LiveTransport(spark, sender, tmp_path / "archive", Limits(quota=declared))
+    assert column(search.crawl(numbered_tiles(spark, 300), transport, retry_delay=0.5), "outcome") == ["accepted"] * 300
+
+
+def test_a_throttled_request_keeps_its_place_in_flight_until_it_is_retried(spark, tmp_path):
+    sender = journalled(tmp_path / "sent", lambda geometry: (501, ""))
+    transport = LiveTransport(spark, sender, tmp_path / "archive", Limits(in_flight=1))
+    assert column(search.fetch_tiles(numbered_tiles(spark, 3), transport, retry_delay=0.2), "attempt") == [2] * 3
+    sent = sorted(journal(tmp_path / "sent"), key=lambda request: request["start"])
+    assert len(sent) == 6
+    for first, retry in zip(sent[::2], sent[1::2]):
+        assert first["geojson"] == retry["geojson"] and retry["start"] - first["end"] >= 0.2
+
+
+def test_a_stop_inside_a_wave_repeats_at_most_one_portion(spark, tmp_path):
+    folder, tiles, limits = tmp_path / "sent", numbered_tiles(spark, 300), Limits(portion=100)
+
+    def fail_late(geometry):
+        if len(list(folder.iterdir())) >= 280:
+            raise RuntimeError("power cut")
+        return 200, "{}"
+
+    with pytest.raises(Exception, match="power cut"):
+        search.crawl(tiles, LiveTransport(spark, journalled(folder, fail_late), tmp_path / "archive", limits))
+    sender = journalled(tmp_path / "sent again", lambda geometry: (200, "{}"))
+    resumed = search.crawl(tiles, LiveTransport(spark, sender, tmp_path / "archive", limits, resume=True))
+    assert column(resumed, "outcome") == ["accepted"] * 300
+    assert len(journal(tmp_path / "sent again")) == 100
+
+
+def test_a_run_ends_when_its_allowance_is_spent(spark, tmp_path):
+    transport = LiveTransport(spark, lambda body, filters: (200, "{}"), tmp_path, Limits(portion=4, allowance=6))
+    with pytest.raises(AllowanceSpent):
+        search.crawl(numbered_tiles(spark, 10), transport)
+    assert len(set(column(transport.archive(), "response_id"))) == 6
+
+
+def test_a_small_wave_does_not_shuffle_a_large_recording(spark, configure):
+    configure({"spark.deedflow.broadcastBytes": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    recorded = frame(spark, [reply(key, "{}", region=str(key)) for key in range(100)], "responses")
+    answered = RecordedTransport(recorded).send(numbered_tiles(spark, 2).selectExpr("*", "1 AS attempt"))
+    plan = final_plan(answered)
+    assert "Exchange hashpartitioning" not in plan[plan.index("LeftSemi") : plan.index("FileScan")]
+    assert column(answered, "response_id") == [0, 1]
+
+
 def test_only_throttled_tiles_are_retried_once_after_the_delay(spark, monkeypatch):
     waits = []
     monkeypatch.setattr(search, "sleep", waits.append)
