@@ -13,9 +13,11 @@ from deedflow.scaling.checkpoints import checkpoint
 # The weight of a year, relative to the next, in a department's share of the nation's sales.
 _YEARLY_DECAY = 0.75
 
-# The national trend is a line through the last years' totals, if there are enough of them.
-_MIN_TREND_YEARS = 4
-_MAX_TREND_YEARS = 8
+# The same for the national trend, a weighted line through all years' totals.
+_TREND_DECAY = 0.9
+
+# Pulls the trend's slope towards 0 while there are few years to tell it from.
+_SLOPE_PRIOR = 1.0
 
 # The number of sales at which a department's own seasonal pattern counts as much as the national one.
 _SEASON_PRIOR = 5000
@@ -75,8 +77,16 @@ def _national_outlook(past: DataFrame) -> _Outlook:
     by_month = np.bincount(series["month"], series["sales"], minlength=12)
     by_year = np.bincount(series["age"], series["sales"], minlength=2)[1:]
     ages = np.arange(1, len(by_year) + 1)
-    expected = by_year[0]
-    if len(by_year) >= _MIN_TREND_YEARS:
-        _, expected = np.polyfit(ages[:_MAX_TREND_YEARS], by_year[:_MAX_TREND_YEARS], 1)
+    if not by_year.any():
+        return _Outlook(0, by_month)
     weighted = (by_year * _YEARLY_DECAY**ages).sum()
-    return _Outlook(max(expected, 0) / (weighted or 1), by_month / (by_month.sum() or 1))
+    return _Outlook(_next_total(ages, by_year) / (weighted or 1), by_month / by_month.sum())
+
+
+def _next_total(ages: np.ndarray, totals: np.ndarray) -> float:
+    """The trend's value at age 0. A year counts by how full it is, so a stray row or a partial year cannot swing it."""
+    weights = _TREND_DECAY ** (ages - ages[totals > 0][0]).clip(0) * (totals / totals.max()) ** 2
+    mean_age, mean_total = np.average(ages, weights=weights), np.average(totals, weights=weights)
+    spread = (weights * (ages - mean_age) ** 2).sum()
+    slope = (weights * (ages - mean_age) * (totals - mean_total)).sum() / (spread + _SLOPE_PRIOR)
+    return max(mean_total - slope * mean_age, 0)

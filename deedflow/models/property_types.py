@@ -9,22 +9,24 @@ from pyspark.sql import functions as F
 
 from deedflow.analytics.sales import SALE_DATE, distinct_land, having, per_sale
 from deedflow.functions.names import land_use_name
-from deedflow.functions.sql import array, derive, text
+from deedflow.functions.sql import array, derive, named, text
 from deedflow.models.scoring import SEED, TEST_FROM, Scored, score
-from deedflow.scaling.checkpoints import checkpoint
+from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_count
+from deedflow.scaling.joins import join_on, lookup_table
+from deedflow.scaling.ordering import number_rows
 from deedflow.schemas import Tables
 
-# The vocabularies: the commonest land uses get a feature each, and the commonest types can be predicted.
-_LAND_USES = 12
-_TYPES = 100
+# Land uses take these slots of the feature vector in order of frequency; any further ones share the same slots.
+_LAND_USE_SLOTS = 128
 
-_TREE_DEPTH = 7
+# The tree may be this much deeper than it takes to give each type a leaf.
+_SPARE_DEPTH = 4
 
 
 def infer_property_types(tables: Tables, test_from: date = TEST_FROM) -> Scored:
     """Predict, by a decision tree, the type of the sales from ``test_from`` on and of those that lack one.
 
-    The baseline is the commonest type.
+    Every known type can be predicted and every land use counts. The baseline is the commonest type.
     """
     # The tree samples rows to place its thresholds, so they are laid out the same way every time.
     partitions = tables.mutations.sparkSession.sparkContext.defaultParallelism
@@ -33,7 +35,8 @@ def infer_property_types(tables: Tables, test_from: date = TEST_FROM) -> Scored:
 
     is_training = f"known_type IS NOT NULL AND datemut < DATE '{test_from}'"
     training, asked = sales.where(is_training), sales.where(f"NOT ({is_training})")
-    types = _commonest(training, "known_type", _TYPES)
+    by_frequency = training.groupBy("known_type").count().orderBy(F.desc("count"), "known_type")
+    types = [known_type for known_type, _ in by_frequency.collect()]
     asked = _fit(training, types).transform(asked) if len(types) > 1 else derive(asked, prediction="0")
 
     labels = array(map(text, types), "string")
@@ -51,9 +54,11 @@ def _features(tables: Tables) -> DataFrame:
     """Per sale: its date, its ``known_type`` and an array of ``features`` that does not depend on the type."""
     rows = having(tables.mutations, "idmutation", "datemut")
     classes = derive(tables.classes, libelle=land_use_name())
+    uses, count = checkpoint_and_count(having(classes, "libelle").groupBy("libelle").agg(*named(rarity="-count(*)")))
+    slots = number_rows(uses, ["rarity", "libelle"], "rank").selectExpr("libelle", f"rank % {_LAND_USE_SLOTS} AS slot")
     shares = {
-        f"share_{place}": f"sum(if(libelle = {text(use)}, square_metres, 0)) / sum(square_metres)"
-        for place, use in enumerate(_commonest(having(classes, "libelle"), "libelle", _LAND_USES))
+        f"share_{slot}": f"sum(if(slot = {slot}, square_metres, 0)) / sum(square_metres)"
+        for slot in range(min(count, _LAND_USE_SLOTS))
     }
     from_land = {"area": "sum(square_metres)", **shares}
     from_rows = {
@@ -63,7 +68,8 @@ def _features(tables: Tables) -> DataFrame:
         "has_number": "count(novoie) > 0",
         "has_street_type": "count(typvoie) > 0",
     }
-    land = per_sale(derive(distinct_land(rows, classes), square_metres="bigint(surface)"), **from_land)
+    plots = join_on(distinct_land(rows, classes), lookup_table(slots), ["libelle"], "left")
+    land = per_sale(derive(plots, square_metres="bigint(surface)"), **from_land)
     features = array((f"coalesce(double({name}), -1)" for name in (*from_rows, *from_land)), "double")
     return (
         per_sale(rows, datemut=SALE_DATE, known_type="min(typologie)", **from_rows)
@@ -74,11 +80,8 @@ def _features(tables: Tables) -> DataFrame:
 
 def _fit(training: DataFrame, types: list[str]) -> DecisionTreeClassificationModel:
     label = f"double(array_position({array(map(text, types), 'string')}, known_type) - 1)"
-    examples = derive(training, label=label).where("label >= 0")
+    examples = derive(training, label=label)
     # Declaring the number of classes saves the tree a pass over the data.
     examples = examples.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(types)}})
-    return DecisionTreeClassifier(maxDepth=_TREE_DEPTH, minInstancesPerNode=5, seed=SEED).fit(examples)
-
-
-def _commonest(rows: DataFrame, column: str, limit: int) -> list[str]:
-    return [row[column] for row in rows.groupBy(column).count().orderBy(F.desc("count"), column).take(limit)]
+    depth = _SPARE_DEPTH + (len(types) - 1).bit_length()
+    return DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=5, seed=SEED).fit(examples)

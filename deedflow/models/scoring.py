@@ -1,6 +1,6 @@
 """Scoring predictions on held-out sales."""
 
-import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame
 
 from deedflow.scaling.checkpoints import checkpoint_and_measure
 
-logger = logging.getLogger(__name__)
-
 # By default models learn from the sales before this day and are tested on the others.
 TEST_FROM = date(2024, 1, 1)
 
@@ -26,9 +24,13 @@ class Scored:
     model: float | None
     baseline: float | None
 
+    def report(self) -> DataFrame:
+        """Print both scores to standard error, whatever the logging settings, and return the predictions."""
+        print(f"Held-out {self.metric}: model {self.model}, baseline {self.baseline}", file=sys.stderr)
+        return self.predictions
+
 
 def score(rows: DataFrame, columns: Sequence[str], metric: str, model: str, baseline: str) -> Scored:
-    """Store the ``columns`` of the rows, evaluating and logging both aggregates in the same pass."""
+    """Store the ``columns`` of the rows, evaluating both aggregates in the same pass."""
     predictions, scores = checkpoint_and_measure(rows, model=model, baseline=baseline)
-    logger.info("Held-out %s: model %s, baseline %s", metric, scores["model"], scores["baseline"])
     return Scored(predictions.select(*columns), metric, **scores)

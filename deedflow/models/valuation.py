@@ -10,7 +10,8 @@ from deedflow.functions.names import commune_name
 from deedflow.functions.sql import derive, double, named
 from deedflow.models.scoring import TEST_FROM, Scored, score
 from deedflow.scaling.checkpoints import checkpoint_and_measure
-from deedflow.scaling.joins import join_on, lookup_table
+from deedflow.scaling.joins import broadcast_if_small, checkpoint_and_weigh, join_on, lookup_table
+from deedflow.scaling.quantiles import exact_quantiles
 from deedflow.schemas import Tables
 
 
@@ -45,13 +46,18 @@ def value_sales(tables: Tables, test_from: date = TEST_FROM) -> Scored:
     communes can have an effect of their own.
     """
     sales, overall = checkpoint_and_measure(_features(tables, test_from), level="avg(if(is_training, log_price, NULL))")
-    types = sales.where("is_training").groupBy("typologie")
-    levels = lookup_table(types.agg(*named(estimate="avg(log_price)", typical="percentile_approx(log_price, 0.5)")))
-    fallback = double(overall["level"] or 0)
+    training = sales.where("is_training")
+    # Each sale counts for its own type and, under the null type, for the overall median.
+    twice = training.selectExpr("explode(array(typologie, NULL)) AS typologie", "price", "log_price")
+    types = exact_quantiles(twice, ["typologie"], "price", {"median": 0.5}, {"log_total": ("sum", "log_price")})
+    levels, size = checkpoint_and_weigh(
+        types.selectExpr("typologie", "log_total / size AS estimate", "ln(median) AS typical")
+    )
+    (overall_typical,) = levels.selectExpr("coalesce(max(if(typologie IS NULL, typical, NULL)), 0)").first()
     fitted = derive(
-        join_on(sales, levels, ["typologie"], "left"),
-        estimate=f"coalesce(estimate, {fallback})",
-        typical=f"coalesce(typical, {fallback})",
+        join_on(sales, broadcast_if_small(levels, size), ["typologie"], "left"),
+        estimate=f"coalesce(estimate, {double(overall['level'] or 0)})",
+        typical=f"coalesce(typical, {double(overall_typical)})",
     )
     for term in _TERMS:
         fitted = _add_term(fitted, term)

@@ -94,13 +94,13 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_sale_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales since 2024, valued by a model of the earlier ones. Its error and the baseline's are logged."""
-    return valuation.value_sales(read_published(spark, data_dir)).predictions
+    """The sales since 2024, valued by a model of the earlier ones. Its error and the baseline's are printed."""
+    return valuation.value_sales(read_published(spark, data_dir)).report()
 
 
 def learn_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted type of untyped sales and those since 2024. Accuracy and baseline are logged."""
-    return property_types.infer_property_types(read_published(spark, data_dir)).predictions
+    """The predicted type of untyped sales and those since 2024. Accuracy and baseline are printed."""
+    return property_types.infer_property_types(read_published(spark, data_dir)).report()
 
 
 def commune_market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +109,8 @@ def commune_market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast and actual monthly sales per department for 2025. Error and baseline are logged."""
-    return forecast.forecast_sales(_mutations(spark, data_dir), year=2025).predictions
+    """Forecast and actual monthly sales per department for 2025. Error and baseline are printed."""
+    return forecast.forecast_sales(_mutations(spark, data_dir), year=2025).report()
 
 
 def _mutations(spark: SparkSession, data_dir: str) -> DataFrame:

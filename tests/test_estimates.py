@@ -4,6 +4,7 @@ import math
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from deedflow.models import forecast, property_types, valuation
 from deedflow.queries import market
 from deedflow.schemas import Tables
 from deedflow.sources.dataset import read_published
-from tests.support import assert_same_rows, rows_of, run_sql, stored_rows
+from tests.support import assert_same_rows, frame, rows_of, run_sql, stored_rows
 
 every_folder = pytest.mark.parametrize("data_dir", ["sample", "large", "awkward", "empty"], indirect=True)
 
@@ -179,3 +180,39 @@ def test_the_forecast_year_does_not_reach_the_forecast(spark, data_folders):
     dated = derive(mutations, first_day="min(datemut) OVER (PARTITION BY idmutation)")
     blind = forecast.forecast_sales(dated.where("year(first_day) < 2025"), 2025).predictions
     assert_same_rows(blind.drop("actual_sales"), rows_of(forecast.forecast_sales(mutations, 2025).predictions))
+
+
+def published(spark, sales):
+    """Made-up tables with one row and one class for each ``(type, land use, price, year)``."""
+    rows = [
+        {"idg": key, "idmutation": key, "idpar": f"01{key}", "typologie": kind, "valeur_fonciere": price}
+        | {"datemut": date(year, 1, 1), "libelle": use, "surface": 100}
+        for key, (kind, use, price, year) in enumerate(sales)
+    ]
+    return Tables(*(frame(spark, rows, f"published_{name}") for name in Tables._fields))
+
+
+def test_the_rarest_of_many_types_can_be_predicted(spark):
+    common = [(f"type {number}", "Sols", 100, 2020) for number in range(100)] * 12
+    rare = [("rarest", "Sols", 9000, year) for year in [2020] * 11 + [2024] * 3]
+    assert property_types.infer_property_types(published(spark, common + rare)).model == 1
+
+
+def test_the_rarest_of_many_land_uses_can_decide(spark):
+    common = [("Maison", f"use {number}", 100, 2020) for number in range(20)] * 20
+    rare = [("Vigne", "Vignes", 100, year) for year in [2020] * 10 + [2024] * 3]
+    assert property_types.infer_property_types(published(spark, common + rare)).model == 1
+
+
+def test_the_baseline_of_an_unseen_type_is_the_overall_median(spark):
+    known = [("Maison", "Sols", price, 2020) for price in (50, 90, 110, 10**8)]
+    scored = valuation.value_sales(published(spark, [*known, ("Maison", "Sols", 100, 2024), ("Cave", "Sols", 100, 2024)]))
+    assert scored.baseline == pytest.approx(0)
+
+
+@pytest.mark.parametrize("stray_year", [2014, 1014])
+def test_a_stray_old_row_does_not_swing_the_forecast(spark, data_folders, stray_year):
+    recent = read_published(spark, data_folders["large"]).mutations.where("year(datemut) >= 2021")
+    stray = published(spark, [("Maison", "Sols", 100, stray_year)]).mutations
+    scored = forecast.forecast_sales(recent.union(stray), 2025)
+    assert scored.model <= 0.8 * scored.baseline
