@@ -9,7 +9,7 @@ from deedflow.functions import coverage, json, rings
 from deedflow.functions.sql import array, derive, derive_once, double, first_that_applies, named, record
 from deedflow.functions.values import is_finite
 from deedflow.scaling.checkpoints import checkpoint_and_measure
-from deedflow.scaling.joins import broadcast_limit, union_all
+from deedflow.scaling.joins import broadcast_limit, checkpoint_and_weigh, union_all
 from deedflow.spatial import grid
 
 # In memory an entry of the index takes about 160 bytes, plus 48 for each edge.
@@ -49,22 +49,25 @@ class AreaIndex:
         )
         limit = broadcast_limit(shapes.sparkSession)
         if measured["size"] <= max(limit, 0):
-            self._parts = [(F.broadcast(entries), measured["widths"])]
+            self._parts = [(entries, measured["widths"], "broadcast")]
             return
         # One row per grid, of which all sizes from a house to the globe need about ten.
         grids = entries.groupBy("_width").agg(*named(size=_INDEX_BYTES)).orderBy("size").collect()
         fitting = sum(total <= limit for total in accumulate(size for _, size in grids))
         widths = [width for width, _ in grids]
         self._parts = [
-            (entries.where(F.col("_width").isin(chosen)).hint(strategy), chosen)
+            (entries.where(F.col("_width").isin(chosen)), chosen, strategy)
             for strategy, chosen in (("broadcast", widths[:fitting]), ("merge", widths[fitting:]))
             if chosen
         ]
 
-    def locate(self, points: DataFrame) -> DataFrame:
-        """One row per point ``(x, y, ...)`` and area that covers it. Points must be finite to match."""
+    def locate(self, points: DataFrame, few: bool = False) -> DataFrame:
+        """One row per point ``(x, y, ...)`` and area that covers it. Points must be finite to match.
+
+        If the points are ``few`` beside the index, as in a stream, their cells are picked out before any is shuffled.
+        """
         located = points.where(is_finite("x", "y"))
-        found = (_look_up(located, entries, widths) for entries, widths in self._parts)
+        found = (_look_up(located, *part, few) for part in self._parts)
         return union_all(pairs.select(*self._labels, *points.columns) for pairs in found)
 
 
@@ -88,14 +91,19 @@ def assign_regions(points: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def _look_up(points: DataFrame, entries: DataFrame, widths: list[float]) -> DataFrame:
+def _look_up(points: DataFrame, entries: DataFrame, widths: list[float], strategy: str, few: bool) -> DataFrame:
     probes = derive(
         points.selectExpr("*", f"explode({array(map(double, sorted(widths)), 'double')}) AS _width"),
         _row=grid.cell("y", "_width"),
         _column=grid.cell("x", "_width"),
     )
+    cell = ["_width", "_row", "_column"]
+    if few and strategy == "merge":
+        touched, size = checkpoint_and_weigh(probes.select(*cell).distinct())
+        if size <= broadcast_limit(points.sparkSession):
+            entries = entries.join(F.broadcast(touched), cell, "left_semi")
     is_covered = f"exists(_polygons, polygon -> {coverage.covers('polygon', 'x', 'y')})"
-    return probes.join(entries, ["_width", "_row", "_column"]).where(is_covered)
+    return probes.join(entries.hint(strategy), cell).where(is_covered)
 
 
 def _cell_entries(shapes: DataFrame, labels: list[str]) -> DataFrame:

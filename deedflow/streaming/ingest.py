@@ -1,5 +1,7 @@
 """Streams that append rows: flattening replies, passing on new sales and pairing classes with parents."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,7 +15,12 @@ from deedflow.scaling.joins import join_on, spread, union_all
 from deedflow.scaling.ordering import pin_rows
 from deedflow.schemas import Tables
 from deedflow.sources.revisions import Revision
-from deedflow.streaming.job import StreamJob
+from deedflow.streaming.job import StreamJob, split_totals, with_totals
+
+_ARRIVALS = (
+    "folder string, shard string, idg bigint, staged_at timestamp, slot bigint, is_parent boolean, "
+    "idmutation bigint, idpar string, libelle string, surface double"
+)
 
 
 class FlattenReplies(StreamJob):
@@ -54,34 +61,33 @@ class FlattenReplies(StreamJob):
 class DistinctSales(StreamJob):
     """Append each parcel sale of a stream of staged mutations once, however late its copies come.
 
-    ``dropDuplicates`` would shuffle every copy of a sale to one task. An aggregation merges copies first; it
-    emits the sales that a batch touched, and those that no other batch has seen are the new ones.
+    ``dropDuplicates`` would shuffle every copy of a sale to one task. An aggregation merges copies first, and the
+    sales that it had not counted before a batch are the new ones.
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        seen = (
-            derive(stream, batch_time="current_timestamp()")
-            .groupBy(*NATURAL_KEY)
-            .agg(*named(idg="min(idg)", is_new="min(batch_time) = max(batch_time)"))
-        )
-        return self._commit_batches(seen.where("is_new").drop("is_new"), self._append, mode="update")
+        counted = with_totals(stream.select(*NATURAL_KEY, "idg"), NATURAL_KEY, copies="true")
+        return self._commit_batches(counted, self._append, mode="update")
 
     def result(self) -> DataFrame:
         return self.store.read("sales")
 
     def _append(self, batch: DataFrame, revision: Revision) -> None:
-        revision.write("sales", batch)
+        new = split_totals(batch, NATURAL_KEY, idg="min(idg)").where("copies_before = 0")
+        revision.write("sales", new.select(*NATURAL_KEY, "idg"))
 
 
 class PairClasses(StreamJob):
     """Join streams of staged mutations and classes: a class is on time within ``patience_minutes``.
 
-    Spark's outer stream join needs a watermark, which would drop late rows. Here each batch joins its rows
-    to each other and to the stored arrivals of the same hours, and appends the new matches. A row is
-    unmatched only for as long as no match of it is stored.
+    Spark's outer stream join needs a watermark, which would drop late rows. Here arrivals are stored by time, in
+    slots as long as the patience. A batch joins its rows to each other and to the arrivals of their own and the
+    adjacent slots, and appends the new matches; nothing is ever rewritten. A row is unmatched only for as long as no
+    match of it is stored.
     """
 
     patience_minutes = 60
+    slots_per_folder = 24
 
     def writer(self, mutations: DataFrame, classes: DataFrame) -> DataStreamWriter:
         arrivals = union_all(
@@ -91,7 +97,7 @@ class PairClasses(StreamJob):
             ]
         )
         slot = f"floor(unix_seconds(staged_at) / {60 * self.patience_minutes})"
-        return self._commit_batches(derive(arrivals, slot=slot), self._append, compacts=True)
+        return self._commit_batches(derive(arrivals, slot=slot), self._append)
 
     def result(self) -> DataFrame:
         """The pairs (``matched``), and the rows still without a partner (``no_class``, ``no_parent``)."""
@@ -99,24 +105,24 @@ class PairClasses(StreamJob):
         partnered = matches.selectExpr(
             *STAGED_ROW_KEY, "explode(map(true, parent_at, false, class_at)) AS (is_parent, staged_at)"
         ).distinct()
-        waiting = join_on(self.store.read("arrivals"), partnered, partnered.columns, "left_anti")
+        waiting = join_on(self._recall("arrivals", _ARRIVALS), partnered, partnered.columns, "left_anti")
         rows = union_all(
             [derive(matches, verdict="'matched'"), derive(waiting, verdict="if(is_parent, 'no_class', 'no_parent')")]
         )
         return rows.select(*STAGED_ROW_KEY, "verdict", "idmutation", "idpar", "libelle", "surface")
 
+    def arrivals_near(self, slots: Iterable[int]) -> DataFrame:
+        """The stored arrivals that rows of these slots could match."""
+        nearby = sorted({slot + step for slot in slots for step in (-1, 0, 1)})
+        stored = self._recall("arrivals", _ARRIVALS, {slot // self.slots_per_folder for slot in nearby})
+        return stored.where(f"slot IN ({', '.join(map(str, nearby)) or 'NULL'})")
+
     def _append(self, batch: DataFrame, revision: Revision) -> None:
-        new, slots = checkpoint_and_measure(batch, first="min(slot)", last="max(slot)")
-        pairs = [self._match(new, new)]
-        if self.store.current() and slots["first"] is not None:
-            nearby = f"slot BETWEEN {slots['first'] - 1} AND {slots['last'] + 1}"
-            earlier = self.store.read("arrivals", new.schema).where(nearby)
-            pairs = [self._match(new, new.unionByName(earlier)), self._match(earlier, new)]
-        arrivals = new
-        if revision.full:
-            pairs.append(self.store.read("matches"))
-            arrivals = new.unionByName(self.store.read("arrivals")).repartitionByRange("slot", *STAGED_ROW_KEY)
-        revision.write_all({"arrivals": arrivals.sortWithinPartitions("slot"), "matches": union_all(pairs)})
+        new, touched = checkpoint_and_measure(batch, slots="collect_set(slot)")
+        earlier = self.arrivals_near(touched["slots"])
+        revision.write("matches", self._match(new, new.unionByName(earlier)).unionByName(self._match(earlier, new)))
+        filed = derive(new, period=f"floor(slot / {self.slots_per_folder})").hint("rebalance", "period")
+        self._remember("arrivals", filed.sortWithinPartitions("period", "slot"), revision)
 
     def _match(self, parent_side: DataFrame, class_side: DataFrame) -> DataFrame:
         parents = parent_side.where("is_parent").selectExpr(

@@ -1,12 +1,14 @@
 """What all streaming jobs share: a folder of their own, and exactly-once writes into it."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from deedflow.functions.sql import derive
+from deedflow.functions.sql import derive, named
+from deedflow.scaling.joins import union_all
+from deedflow.sources.folders import Folder
 from deedflow.sources.revisions import Revision, Revisions
 
 # A job whose tables can be condensed rewrites them whole once this many batches have piled up.
@@ -55,6 +57,58 @@ class StreamJob(ABC):
         writer = stream.writeStream.outputMode(mode).foreachBatch(commit)
         return writer.option("checkpointLocation", f"{self.root}/progress")
 
+    def _remember(self, name: str, rows: DataFrame, revision: Revision) -> None:
+        """Append rows to a table that is never rewritten, in one folder per value of their column ``period``."""
+        stamped = derive(rows, revision=str(revision.number))
+        stamped.write.parquet(f"{self.root}/history/{name}", mode="append", partitionBy="period")
+
+    def _recall(self, name: str, schema: str, periods: Iterable[int] | None = None) -> DataFrame:
+        """What committed batches remembered. Given ``periods``, no other period's folder is listed or read."""
+        table = Folder(self.spark, f"{self.root}/history/{name}")
+        folders = [table] if periods is None else [table.child(f"period={period}") for period in periods]
+        paths = [folder.path for folder in folders if folder.exists()]
+        if not paths:
+            return self.spark.createDataFrame([], schema).where("false")
+        rows = self.spark.read.schema(f"{schema}, revision int").parquet(*paths, recursiveFileLookup=True)
+        return rows.where(self.store.is_committed(rows["revision"])).drop("revision")
+
+
+def with_totals(stream: DataFrame, key: Sequence[str], **counted: str) -> DataFrame:
+    """A stream for update mode that brings each batch's rows together with the running counts of their keys.
+
+    The counts live in Spark's state store, so a batch costs what it holds. ``counted`` maps names to conditions;
+    ``split_totals`` takes the batch apart again.
+    """
+    marked = derive(stream, **{name: f"if({condition}, 1L, 0L)" for name, condition in counted.items()})
+    totals = marked.groupBy(*key).agg(*named(**{f"{name}_total": f"sum({name})" for name in counted}))
+    return union_all([marked, totals])
+
+
+def split_totals(batch: DataFrame, key: Sequence[str], **aggregates: str) -> DataFrame:
+    """One row per key of such a batch, with ``NAME_before`` and ``NAME_total`` for each count, and ``aggregates``."""
+    for total in (name for name in batch.columns if name.endswith("_total")):
+        name = total.removesuffix("_total")
+        aggregates |= {f"{name}_before": f"max({total}) - sum({name})", total: f"max({total})"}
+    return batch.groupBy(*key).agg(*named(**aggregates))
+
+
+class Increments(StreamJob):
+    """A job that stores what each batch adds to some totals, and so never reads them in order to update them."""
+
+    key: Sequence[str]
+    # For each total, the aggregate that combines its increments.
+    combined: Mapping[str, str]
+
+    def _add(self, increments: DataFrame, revision: Revision) -> None:
+        rows = union_all([increments, self.store.read("increments")]) if revision.full else increments
+        revision.write("increments", derive(self._combine(rows), revision=str(revision.number)))
+
+    def _totals(self) -> DataFrame:
+        return self._combine(self.store.read("increments"))
+
+    def _combine(self, rows: DataFrame, *more_keys: str) -> DataFrame:
+        return rows.groupBy(*self.key, *more_keys).agg(*named(**self.combined))
+
 
 class RunningTotals(StreamJob):
     """A streaming aggregation whose changed rows are upserted into a stored table.

@@ -1,132 +1,117 @@
-"""Live reports with one row per group, where a row depends on distinct values within the group."""
+"""Live reports with one row per group, where a row depends on distinct values within the group.
 
-from abc import abstractmethod
+Spark cannot keep those as one streaming aggregation, since they aggregate an aggregation. Here the state store counts
+each item, a batch sees how the counts of its own items moved, and stores the difference that this makes.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from deedflow.functions import replies
-from deedflow.functions.sql import derive, named, text
+from deedflow.functions.sql import derive, named
 from deedflow.operators.checks import text_length
+from deedflow.operators.search import TILE_KEY
 from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_measure
-from deedflow.scaling.joins import join_on, union_all
+from deedflow.scaling.joins import join_on, lookup_table, union_all
 from deedflow.schemas import PRICE_DIGITS
 from deedflow.sources.revisions import Revision
-from deedflow.streaming.job import StreamJob
+from deedflow.streaming.job import Increments, split_totals, with_totals
 
 
-class GroupReport(StreamJob):
-    """A report that Spark cannot keep as one streaming aggregation, since it aggregates an aggregation.
-
-    Each batch stores partial ``measures`` per ``(group, item)``, and then reports anew on the groups it
-    touched. Items are rows of a table, not a set in one group's state, so a huge group stays distributed.
-    """
-
-    group: str
-    item: str
-    # For each measure, the function that combines it (sum, max or the like) and what it is taken of.
-    measures: dict[str, tuple[str, str]]
+class FolderQuality(Increments):
+    """Data-check counts per staging folder, from a stream of staged mutations."""
 
-    @abstractmethod
-    def summarize(self, items: DataFrame) -> DataFrame:
-        """The report rows of the groups whose complete items are given."""
+    key = ("folder",)
+    combined = {name: f"sum({name})" for name in ("rows_seen", "repeated_ids", "bad_postcodes", "oversize_prices")}
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        inputs = {name: value for name, (_, value) in self.measures.items()}
-        return self._commit_batches(stream.select(self.group, self.item, *named(**inputs)), self._update, compacts=True)
-
-    def changes(self) -> DataFrame:
-        """Every report row emitted since the last compaction, with the ``revision`` that emitted it."""
-        return self.store.read("report")
+        # Spark orders NaN above every number, so it counts as oversize.
+        faults = named(bad=text_length("codepostal", 5).fails, dear=f"abs(valeur_fonciere) >= 1e{PRICE_DIGITS - 2}d")
+        counted = with_totals(stream.select("folder", "idg", *faults), ["folder", "idg"], uses="true")
+        return self._commit_batches(counted, self._update, mode="update", compacts=True)
 
     def result(self) -> DataFrame:
-        age = f"row_number() OVER (PARTITION BY {self.group} ORDER BY revision DESC)"
-        return derive(self.changes(), _age=age).where("_age = 1").drop("_age", "revision")
+        return derive(self._totals(), passed="repeated_ids + bad_postcodes + oversize_prices = 0")
 
     def _update(self, batch: DataFrame, revision: Revision) -> None:
-        new, touched = checkpoint_and_measure(
-            self._combine(batch), first=f"min({self.group})", last=f"max({self.group})"
-        )
-        items = new
-        if self.store.current():
-            earlier = self.store.read("items", new.schema)
-            if not revision.full:
-                # The range lets Parquet statistics skip the files of groups that are long finished.
-                in_range = f"{self.group} BETWEEN {text(touched['first'] or '')} AND {text(touched['last'] or '')}"
-                earlier = join_on(earlier.where(in_range), new.select(self.group).distinct(), [self.group], "left_semi")
-            items = checkpoint(self._combine(new.unionByName(earlier)))
-        report = derive(self.summarize(items), revision=str(revision.number))
-        revision.write_all({"items": items if revision.full else new, "report": report})
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        combined = {name: f"{function}({name})" for name, (function, _) in self.measures.items()}
-        return rows.groupBy(self.group, self.item).agg(*named(**combined))
-
-
-class FolderQuality(GroupReport):
-    """Data-check counts per staging folder, from a stream of staged mutations."""
-
-    group = "folder"
-    item = "idg"
-    measures = {
-        "rows_seen": ("sum", "1L"),
-        "bad_postcodes": ("sum", f"if({text_length('codepostal', 5).fails}, 1L, 0L)"),
-        # Spark orders NaN above every number, so it counts as oversize.
-        "oversize_prices": ("sum", f"if(abs(valeur_fonciere) >= 1e{PRICE_DIGITS - 2}d, 1L, 0L)"),
-    }
-
-    def summarize(self, items: DataFrame) -> DataFrame:
-        folders = items.groupBy("folder").agg(
-            *named(
-                rows_seen="sum(rows_seen)",
-                repeated_ids="count_if(rows_seen > 1)",
-                bad_postcodes="sum(bad_postcodes)",
-                oversize_prices="sum(oversize_prices)",
-            )
-        )
-        return derive(folders, passed="repeated_ids + bad_postcodes + oversize_prices = 0")
+        ids = split_totals(batch, ["folder", "idg"], bad_postcodes="count_if(bad)", oversize_prices="count_if(dear)")
+        newly_repeated = "bigint(uses_before <= 1 AND uses_total > 1)"
+        self._add(derive(ids, rows_seen="uses_total - uses_before", repeated_ids=newly_repeated), revision)
 
 
-class RegionProgress(GroupReport):
+class RegionProgress(Increments):
     """How much of each region has been delivered, from a stream of replies.
 
-    A served tile counts unless a tile above it was served too, and stands for half its parent's share.
+    A served tile counts unless a tile above it was served too, and stands for half its parent's share. A successful
+    reply therefore also touches the tiles above its own, which brings their state into the batch. Only a tile
+    served after one below it makes a batch look up what was counted before.
     """
 
-    group = "region_id"
-    item = "tile_path"
-    measures = {
-        "replies": ("sum", "1L"),
-        "served": ("max", f"{replies.SUCCEEDED} AND {replies.is_tile_path('tile_path')}"),
-        "last_reply": ("max", "fetched_at"),
-    }
-
-    def summarize(self, items: DataFrame) -> DataFrame:
-        served = items.where("served").select("region_id", "tile_path")
-        lineages = served.selectExpr("*", f"explode({replies.lineage('tile_path')}) AS above")
-        depths = (
-            join_on(lineages, served.withColumnRenamed("tile_path", "above"), ["region_id", "above"])
-            .groupBy("region_id", "tile_path")
-            .count()
-            .where("count = 1")
-            .groupBy("region_id", *named(depth="length(tile_path)"))
-            .agg(*named(tiles="count(*)"))
+    key = ("region_id", "depth")
+    combined = {"replies": "sum(replies)", "tiles": "sum(tiles)", "last_reply": "max(last_reply)"}
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        marked = derive(stream, serves=f"{replies.SUCCEEDED} AND {replies.is_tile_path('tile_path')}")
+        touched = marked.selectExpr(
+            "region_id",
+            "fetched_at",
+            "serves",
+            "tile_path AS own",
+            f"explode(if(serves, {replies.lineage('tile_path')}, array(tile_path))) AS tile_path",
         )
-        regions = union_all([items.select("region_id", "replies", "last_reply"), depths]).groupBy("region_id")
-        totals = regions.agg(
-            *named(
-                replies="sum(replies)",
-                tiles_served="coalesce(sum(tiles), 0)",
-                coverage="least(coalesce(sum(tiles * pow(0.5d, depth)), 0), 1)",
-                last_reply="max(last_reply)",
-                # One entry per depth, however many tiles there are.
-                by_depth="map_from_entries(collect_list(struct(depth, tiles)) FILTER (WHERE depth IS NOT NULL))",
-            )
+        counted = with_totals(touched, TILE_KEY, served="serves AND tile_path = own", below="tile_path != own")
+        return self._commit_batches(counted, self._update, mode="update", compacts=True)
+
+    def result(self) -> DataFrame:
+        return _summarize(self._totals(), "region_id")
+
+    def changes(self) -> DataFrame:
+        """A region's progress after each ``revision`` that touched it, since the last compaction."""
+        increments = self.store.read("increments")
+        moments = increments.selectExpr("region_id", "revision AS moment").distinct()
+        so_far = self._combine(increments.join(moments, "region_id").where("revision <= moment"), "moment")
+        return _summarize(so_far.withColumnRenamed("moment", "revision"), "region_id", "revision")
+
+    def _update(self, batch: DataFrame, revision: Revision) -> None:
+        tiles, found = checkpoint_and_measure(
+            split_totals(batch, TILE_KEY, replies="count_if(tile_path = own)", last_reply="max(fetched_at)"),
+            covering="count_if(served_total > 0 AND below_total > 0)",
+            overtaking="count_if(served_total > 0 AND served_before = 0 AND below_before > 0)",
         )
-        # Doubles lose the deepest tiles, so completeness is decided in integers: going down, each missing
-        # tile leaves two places to fill. The cap is beyond any number of tiles and only prevents overflow.
-        unfilled = f"""aggregate(sequence(0, coalesce(array_max(map_keys(by_depth)), 0)), 1L,
-            (places, depth) -> least(2 * (places - coalesce(try_element_at(by_depth, depth), 0)), {2**61}))"""
-        return totals.selectExpr(
-            "region_id", "replies", "tiles_served", "coverage", f"{unfilled} = 0 AS is_complete", "last_reply"
+        moves = tiles.where("served_total > 0 AND served_before = 0").selectExpr(*TILE_KEY, "1L AS tiles")
+        if found["covering"]:
+            covering = lookup_table(tiles.where("served_total > 0 AND below_total > 0").select(*TILE_KEY))
+            counted = moves
+            if found["overtaking"]:
+                earlier = self._recall("counted", "region_id string, tile_path string, tiles bigint")
+                counted = moves.unionByName(join_on(earlier, covering, ["region_id"], "left_semi"))
+            moves = checkpoint(moves.unionByName(derive(_counted_below(counted, covering), tiles="-1L")))
+        self._remember("counted", derive(moves, period="0"), revision)
+        self._add(derive(union_all([derive(tiles, tiles="0L"), moves]), depth="length(tile_path)"), revision)
+
+
+def _counted_below(moves: DataFrame, covering: DataFrame) -> DataFrame:
+    """The tiles that ``moves`` leave counted although they lie strictly below a covering tile."""
+    net = moves.groupBy(*TILE_KEY).agg(*named(tiles="sum(tiles)")).where("tiles > 0")
+    lineages = net.selectExpr("*", f"explode({replies.lineage('tile_path')}) AS above").where("above != tile_path")
+    found = join_on(lineages, covering.withColumnRenamed("tile_path", "above"), ["region_id", "above"], "left_semi")
+    return found.drop("above").distinct()
+
+
+def _summarize(depths: DataFrame, *key: str) -> DataFrame:
+    totals = depths.groupBy(*key).agg(
+        *named(
+            replies="sum(replies)",
+            tiles_served="sum(tiles)",
+            coverage="least(sum(tiles * pow(0.5d, depth)), 1)",
+            last_reply="max(last_reply)",
+            # One entry per depth, however many tiles there are.
+            by_depth="map_from_entries(collect_list(struct(depth, tiles)))",
         )
+    )
+    # Doubles lose the deepest tiles, so completeness is decided in integers: going down, each missing
+    # tile leaves two places to fill. The cap is beyond any number of tiles and only prevents overflow.
+    unfilled = f"""aggregate(sequence(0, array_max(map_keys(by_depth))), 1L,
+        (places, depth) -> least(2 * (places - coalesce(try_element_at(by_depth, depth), 0)), {2**61}))"""
+    is_complete = f"{unfilled} = 0 AS is_complete"
+    return totals.selectExpr(*key, "replies", "tiles_served", "coverage", is_complete, "last_reply")

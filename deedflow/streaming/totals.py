@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from deedflow.functions import replies
 from deedflow.functions.sql import derive, named
 from deedflow.functions.values import total
 from deedflow.scaling.checkpoints import checkpoint
 from deedflow.scaling.joins import join_on
+from deedflow.sources.revisions import Revision
 from deedflow.spatial.containment import AreaIndex, read_shapes
 from deedflow.spatial.copies import for_all_copies, originals
-from deedflow.streaming.job import RunningTotals
+from deedflow.streaming.job import Increments, RunningTotals
 
 
 class FetchHealth(RunningTotals):
@@ -98,23 +100,28 @@ class LatestSales(RunningTotals):
         )
 
 
-class AreaTotals(RunningTotals):
+class AreaTotals(Increments):
     """Yearly totals for each of a fixed set of search areas, from a stream of located sales.
 
-    Areas with the same polygon share one stored total.
+    Each batch is joined as an ordinary table, so adaptive execution splits the cells of dense towns. Areas with
+    the same polygon share one stored total.
     """
 
     key = ("area_id", "sale_year")
+    combined = {"sales": "sum(sales)", "price_total": total("price_total"), "highest_price": "max(highest_price)"}
 
     def __init__(self, spark: SparkSession, root: str, areas: DataFrame):
         super().__init__(spark, root)
         self._areas = areas
         self._index = AreaIndex(read_shapes(originals(areas)))
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         dated = stream.where("datemut IS NOT NULL").selectExpr("x", "y", "valeurfonc", "year(datemut) AS sale_year")
-        found = self._index.locate(dated).groupBy(*self.key)
-        return found.agg(*named(sales="count(*)", price_total=total("valeurfonc"), highest_price="max(valeurfonc)"))
+        return self._commit_batches(dated, self._update, compacts=True)
 
     def result(self) -> DataFrame:
-        return for_all_copies(super().result(), self._areas)
+        return for_all_copies(self._totals(), self._areas)
+
+    def _update(self, batch: DataFrame, revision: Revision) -> None:
+        found = self._index.locate(batch, few=True)
+        self._add(derive(found, sales="1L", price_total="valeurfonc", highest_price="valeurfonc"), revision)

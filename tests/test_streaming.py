@@ -13,9 +13,9 @@ from deedflow.sources.folders import Folder
 from deedflow.streaming.backfill import backfill
 from deedflow.streaming.ingest import DistinctSales, FlattenReplies, PairClasses
 from deedflow.streaming.reports import FolderQuality, RegionProgress
-from deedflow.streaming.totals import FetchSessions, LatestSales
-from tests.samples import NOON, body_with, parcel, reply, staged_class, staged_row
-from tests.support import arrow_table, assert_same_rows, column, run_sql
+from deedflow.streaming.totals import AreaTotals, FetchSessions, LatestSales
+from tests.samples import NOON, areas, body_with, parcel, polygon, rectangle, reply, staged_class, staged_row
+from tests.support import arrow_table, assert_same_rows, column, final_plan, run_sql
 
 
 class Feed:
@@ -71,7 +71,6 @@ def test_a_batch_counts_once_if_the_job_dies_around_its_commit(
     [
         (LatestSales, 1, "stream_upsert_latest_sales"),
         (FolderQuality, 1, "stream_quality_checks"),
-        (PairClasses, 2, "stream_join_staged_classes"),
     ],
 )
 def test_compaction_changes_no_result(spark, tmp_path, data_folders, job_type, inputs, name):
@@ -81,6 +80,87 @@ def test_compaction_changes_no_result(spark, tmp_path, data_folders, job_type, i
     assert_same_rows(result, run_sql(data_folders["awkward"], sql_statements()[name]))
 
 
+def test_pairing_never_rewrites_its_history(spark, tmp_path, data_folders):
+    job = PairClasses(spark, str(tmp_path), compact_after=2)
+    result = backfill(job, *read_staged(spark, data_folders["awkward"]), runs=(4,))
+    assert job.store.current() == [1, 2, 3, 4]
+    assert_same_rows(result, run_sql(data_folders["awkward"], sql_statements()["stream_join_staged_classes"]))
+
+
+def test_a_stale_row_reads_only_its_own_slots(spark, tmp_path, monkeypatch):
+    def on(day):
+        return {"idg": day, "staged_at": NOON + timedelta(days=day)}
+
+    feed = Feed(spark, tmp_path, PairClasses, "staged_mutations", "staged_classes")
+    feed.run([staged_row(**on(day)) for day in range(30)] + [staged_row(99, staged_at=NOON + timedelta(hours=3))], [])
+    reads, arrivals_near = [], PairClasses.arrivals_near
+
+    def watch(job, slots):
+        found = arrivals_near(job, slots)
+        reads.append((len(found.inputFiles()), column(found, "idg")))
+        return found
+
+    monkeypatch.setattr(PairClasses, "arrivals_near", watch)
+    job = feed.run([], [staged_class(**on(0)), staged_class(**on(29))])
+    assert reads == [(2, [0, 29])]
+    assert column(job.result().where("verdict = 'matched'"), "idg") == [0, 29]
+
+
+def test_arrivals_of_a_batch_that_died_before_its_commit_count_once(spark, tmp_path, monkeypatch):
+    feed, remember = Feed(spark, tmp_path, PairClasses, "staged_mutations", "staged_classes"), PairClasses._remember
+
+    def die_afterwards(*arguments):
+        remember(*arguments)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(PairClasses, "_remember", die_afterwards)
+        feed.run([staged_row(1)], [])
+    assert column(feed.run([], [staged_class(1)]).result(), "verdict") == ["matched"]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table", "row"),
+    [(FolderQuality, "staged_mutations", staged_row(1)), (RegionProgress, "responses", reply(1, "", path="01"))],
+)
+def test_a_report_reads_nothing_that_earlier_batches_stored(spark, tmp_path, job_type, table, row):
+    feed = Feed(spark, tmp_path, job_type, table)
+    feed.run([row])
+    for stored in (tmp_path / "job").rglob("part-*.parquet"):
+        stored.write_text("unreadable")
+    assert feed.run([row]).store.current() == [1, 2]
+
+
+def test_a_tile_served_late_replaces_the_tiles_below_it(spark, tmp_path):
+    feed = Feed(spark, tmp_path, RegionProgress, "responses")
+    for paths in (["000", "001", "10"], ["00", "000"], ["0", "01", "0011"], ["11", "010"]):
+        job = feed.run([reply(1, "", path=path) for path in paths])
+    expected = [(1, 3, 0.5, False), (2, 2, 0.5, False), (3, 2, 0.75, False), (4, 3, 1.0, True)]
+    assert_same_rows(job.changes().select("revision", "tiles_served", "coverage", "is_complete"), expected)
+
+
+def test_a_crowded_cell_is_split_within_a_batch(spark, tmp_path, monkeypatch, as_on_a_cluster, configure):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    plans, add = [], AreaTotals._add
+
+    def watch(job, increments, revision):
+        plans.append(final_plan(increments))
+        add(job, increments, revision)
+
+    monkeypatch.setattr(AreaTotals, "_add", watch)
+    points = spark.range(4000, numPartitions=8).selectExpr(
+        "0.5d + id / 1e9 AS x", "0.5d AS y", "DATE '2020-01-01' AS datemut", "cast(id AS decimal(15, 2)) AS valeurfonc"
+    )
+    job = AreaTotals(spark, str(tmp_path), areas(spark, polygon(rectangle(0, 0, 1, 1))))
+    assert column(backfill(job, points, runs=(1,)), "sales") == [4000]
+    assert "skew=true" in plans[0]
+
+
 def test_flattened_ids_stay_unique_across_batches(spark, tmp_path):
     feed = Feed(spark, tmp_path, FlattenReplies, "responses")
     feed.run([reply(5, body_with(parcel("A", 2), parcel("B")))])
