@@ -218,6 +218,7 @@ def test_each_folder_loads_whole_or_not_at_all_whatever_its_id_types(spark, tmp_
     pq.write_table(arrow_table([staged_class(-1)], STAGED_CLASSES), tmp_path / "mixed/classes_s.parquet")
     for unreadable in ("mixed/classes_lone.parquet", "mixed/mutations_u.parquet.tmp", "broken/mutations_x.parquet"):
         (tmp_path / unreadable).write_text("not Parquet")
+    (tmp_path / "mixed/.mutations_u.parquet.crc").write_text("not a checksum")
 
     (mutations, classes), missing = read_shard_folders(spark, tmp_path)
     expected = [("mixed/mutations_s.parquet", -1), ("mixed/mutations_u.parquet", 2**63 - 1)]
