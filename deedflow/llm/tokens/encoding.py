@@ -13,13 +13,14 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.sql import named
+from deedflow.functions.sql import derive, named
 from deedflow.llm.arrays import Ragged, offsets_of
 from deedflow.llm.corpus import TEXT
 from deedflow.llm.tasks import map_column
 from deedflow.llm.tokens.lexicon import Lexicon
 from deedflow.llm.tokens.vocabulary import SHORT_WORD, Vocabulary
 from deedflow.llm.tokens.words import split_words
+from deedflow.scaling.checkpoints import checkpoint
 from deedflow.scaling.workers import share_file
 
 LEXICON_WORDS = 50_000
@@ -38,13 +39,17 @@ def count_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = LEXICON_WORDS) -> str:
-    """Compile the special tokens and the ``max_words`` most frequent short words, and return the file's path.
+    """Compile the special tokens and at most ``max_words`` of the most frequent short words into a file.
 
-    Words of equal frequency are taken in byte order. The file lasts until the application ends.
+    Words of equal frequency are taken or left together. Returns the path; the file lasts until the application ends.
     """
-    counts = count_words(docs, vocabulary).where(f"length(word) <= {SHORT_WORD}")
-    frequent = counts.orderBy(F.desc("occurrences"), "word").limit(max_words)
-    words = [bytes(word) for word, _ in frequent.collect()]
+    counts = checkpoint(count_words(docs, vocabulary).where(f"occurrences > 1 AND length(word) <= {SHORT_WORD}"))
+    # Sorting with a limit would gather the top of every partition. Distinct counts are few: about the square root
+    # of the number of words in the corpus.
+    histogram = counts.groupBy("occurrences").count()
+    taken = derive(histogram, words="sum(count) OVER (ORDER BY occurrences DESC)").where(f"words <= {max_words}")
+    (least,) = taken.selectExpr("min(occurrences)").first()
+    words = counts.where(F.col("occurrences") >= least).toArrow()["word"].to_pylist()
     ids = vocabulary.merge(Ragged.of_rows(words, np.uint8)).to_lists().to_pylist()
     lexicon = Lexicon.compile(dict(zip(words, ids)) | {word: [number] for word, number in vocabulary.special.items()})
     return share_file(docs.sparkSession, f"lexicon-{uuid.uuid4().hex}.npy", lexicon.to_bytes())
