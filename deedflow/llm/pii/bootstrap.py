@@ -2,7 +2,8 @@
 
 A *pattern* is the one or two words just before or after a mention. Patterns and the distinct values that they
 surround form a graph. Recognized values are the seeds; a pattern is as confident as its values are on average, and a
-value as confident as it is unlikely that all its confident patterns are wrong (Agichtein and Gravano, "Snowball", 2000).
+value as confident as it is unlikely that all its confident patterns are wrong (Agichtein and Gravano, "Snowball:
+Extracting Relations from Large Plain-Text Collections", 2000).
 """
 
 from dataclasses import dataclass
@@ -18,9 +19,9 @@ from deedflow.scaling.joins import join_on, lookup_table
 KIND = "identifier"
 
 _PART = r"[\p{L}\p{N}_]"
-# Anything shaped like an identifier: digits in groups, or a token with a digit, an underscore or an at sign.
+# Anything shaped like an identifier: up to 20 digits in groups, or a token with a digit, underscore or at sign.
 _CANDIDATE = (
-    rf"(?<!{_PART})(?:[+(]?[0-9](?:[ ().-]{{0,2}}[0-9]){{5,}}+(?!{_PART}|@)"
+    rf"(?<!{_PART})(?:[+(]?[0-9](?:[ ().-]{{0,2}}[0-9]){{5,19}}+(?!{_PART}|@)"
     rf"|(?<!{_PART}[.+%/:-])(?=\p{{L}}*+(?:[.+%/:-]\p{{L}}++)*+[.+%/:-]?[\p{{N}}_@])"
     rf"@?{_PART}++(?:[.+%/:@-]{_PART}++)*+)"
 )

@@ -43,7 +43,8 @@ def text_function(spark: SparkSession, compute: Callable[[pa.Array], np.ndarray]
     def apply(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([compute(texts[rows]) for rows in portions(texts)]))
 
-    return F.arrow_udf(apply, kind)(F.expr(TEXT))
+    # Marked so that Spark neither repeats the call nor moves it to before the rows are dealt out.
+    return F.arrow_udf(apply, kind).asNondeterministic()(F.expr(TEXT))
 
 
 def portions(column: pa.Array, size: int = PORTION_SIZE) -> Iterator[slice]:

@@ -25,7 +25,9 @@ class Vocabulary:
         self.special = {token["content"].encode(): token["id"] for token in description["added_tokens"]}
         spellings = {number: spelling for spelling, number in self.special.items()}
         byte_of = {letter: byte for byte, letter in enumerate(alphabet)}
-        spellings |= {number: bytes(map(byte_of.get, token)) for token, number in ids.items() if number not in spellings}
+        for token, number in ids.items():
+            if number not in spellings:
+                spellings[number] = bytes(byte_of[letter] for letter in token)
 
         self.size = max(spellings) + 1
         self.spellings = Ragged.of_rows([spellings.get(number, b"") for number in range(self.size)], np.uint8)

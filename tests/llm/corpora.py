@@ -23,8 +23,8 @@ QUESTION = "Anna buys 12 apples at the market and gives 5 of them to Boris. How
 
 
 def prose(seed, words):
-    chance = random.Random(seed)
-    return " ".join("".join(chance.choices(["ka", "lo", "mi", "ne", "su", "té", "ro", "vi"], k=3)) for _ in range(words))
+    chance, syllables = random.Random(seed), "ka lo mi ne su té ro vi".split()
+    return " ".join("".join(chance.choices(syllables, k=3)) for _ in range(words))
 
 
 def documents(spark, texts):
@@ -61,7 +61,7 @@ def odd_tables():
     pages = [(1, "http://a.example/", page)] * 2 + [(None, None, page), (2, "", None), (3, "::", ""), (4, "x", "<")]
     pages.append((5, "http://a.example/long", "<div>" * 5_000 + "<p>word" * 5_000))
     return {
-        "documents": [{"doc_id": key, "text": text, "n_chars": text and len(text) or None} | extra for key, text in texts],
+        "documents": [{"doc_id": key, "text": text, "n_chars": None} | extra for key, text in texts],
         "labels": [(None, 1, 1), (1, None, None), (2, 1, 0), (2, 1, 0), (3, 0, 7), (999, 1, 1)],
         "benchmark": [(1, QUESTION), (1, QUESTION), (2, None), (None, ""), (3, "one")],
         "pages": [dict(zip(("page_id", "url", "html"), row)) | extra for row in pages],

@@ -43,7 +43,7 @@ def test_odd_rows_and_no_rows(spark, corpus_folders, as_on_a_cluster):
         ("<title>T</title><script>x='</p>'</script><style>p{}</style><!-- no -->A &amp;\n b&#233;", ["A & bé"]),
         ("<p>un<b>bro</i>ken<br>line<p>next</b> one</p>tail<hr>end", ["unbroken line", "next one", "tail", "end"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f</table>", [*"abcdef"]),
-        ("<header><h1>Site</h1></header><article><header><h1>T</h1></header>x<footer>f</footer></article>y", ["T", "x"]),
+        ("<header><h1>S</h1></header><article><header><h1>T</h1></header>x<footer>f</footer></article>y", ["T", "x"]),
         ("<main><h1>T</h1><article>x<aside>s</aside><form>f</form></article>y</main>", ["T", "x"]),
         ("<div class='post has-sidebar'>x</div><div id=comments><article>c</article></div>", ["x"]),
         ("<p>x<p class='cookie-notice'>c<div role=navigation>n</div><p hidden>h<p class=download>y", ["x", "y"]),
@@ -55,11 +55,11 @@ def test_markup_decides_on_a_single_page(source, blocks):
     assert [block.text for block in outline(source)[0] if block.content] == blocks
 
 
-TAGS = "<p> </p> <div> </div> <b> </b> <li> <article> </article> <svg> </svg> <script> <td> <h1> <br/> <![ <!-- & <".split()
+TAGS = "<p> </p> <div> </div> <b> </b> <li> <article> </article> <svg> </svg> <script> <td> <h1> <br/> <![ <!-- & <"
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from(TAGS) | st.text(max_size=3)).map("".join))
+@given(st.lists(st.sampled_from(TAGS.split()) | st.text(max_size=3)).map("".join))
 def test_any_tag_soup_gives_a_consistent_outline(source):
     blocks, subtrees = outline(source)
     assert all(block.text == " ".join(block.text.split()) != "" for block in blocks)

@@ -38,8 +38,9 @@ def recognized(text):
 
 
 def discovered(spark, texts, settings=Bootstrap()):
-    found = rows_of(find_personal_data(documents(spark, texts), settings).orderBy("doc_id"))
-    return [texts[row["doc_id"]][s["start"] : s["end"]] for row in found for s in row["spans"] if s["kind"] == "identifier"]
+    spans = find_personal_data(documents(spark, texts), settings).selectExpr("doc_id", "inline(spans)")
+    found = spans.where("kind = 'identifier'").orderBy("doc_id", "start").select("doc_id", "start", "end")
+    return [texts[key][start:end] for key, start, end in found.collect()]
 
 
 def test_a_corpus_has_the_spans_of_the_plain_patterns(spark, corpus_dir):
@@ -65,7 +66,7 @@ SEEDED = [f"Please reach me at user{number}@mail.example" for number in range(30
 def test_discovered_identifiers_teach_further_patterns(spark, as_on_a_cluster):
     handles = [f"@night_owl{number}" for number in range(6)]
     texts = SEEDED + [f"REACH ME AT: {handle}." for handle in handles] + [f"my handle {handle}" for handle in handles]
-    texts += ["\U0001f600 my handle (555) 010-0199", "ask @night_owl0 why", "order number A-1234567 of version 1.2.3-rc1"]
+    texts += ["\U0001f600 my handle (555) 010-0199", "ask @night_owl0 why", "order A-1234567 of version 1.2.3-rc1"]
     assert discovered(spark, texts, Bootstrap(iterations=1)) == [*handles, *handles, "@night_owl0"]
     assert discovered(spark, texts) == [*handles, *handles, "(555) 010-0199", "@night_owl0"]
 
