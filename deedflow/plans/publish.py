@@ -24,9 +24,7 @@ class Validation(NamedTuple):
 
 def find_exports(spark: SparkSession, folder: str, prefix: str = "") -> Tables:
     """Both curated tables from an export's or any folder's ``PREFIXmutations*.parquet`` and ``...classes*.parquet``."""
-    found = (
-        read_table_files(spark, folder, prefix + name, schema, include_folders=True) for name, schema in _SCHEMAS.items()
-    )
+    found = (read_table_files(spark, folder, prefix + name, _SCHEMAS[name], include_folders=True) for name in _SCHEMAS)
     return Tables(*(table.drop("file_name") for table in found))
 
 

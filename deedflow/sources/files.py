@@ -16,7 +16,7 @@ _PATH_PARTS = "array_remove(split(url_decode(replace(_metadata.file_path, '+', '
 # Both signed and unsigned 64-bit integers can be read as this type.
 _ANY_ID = "decimal(20,0)"
 # Loose files come from other tools, so on a local disk a .crc file beside one need not be Hadoop's checksum of it.
-_WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 class MissingTwinError(Exception):
@@ -155,7 +155,7 @@ def _scan(reader: DataFrameReader, folder: Folder, depth: int) -> DataFrame:
     Spark lists the folder itself, and applies conditions on the path before it opens any file.
     """
     own_parts = len([part for part in folder.qualified().split("/") if part])
-    rows = reader.load(folder.as_glob(), recursiveFileLookup=True, **_WITHOUT_CHECKSUM_FILES)
+    rows = reader.load(folder.as_glob(), recursiveFileLookup=True, **_NO_CHECKSUM_FILES)
     at_depth = rows.where(f"size({_PATH_PARTS}) = {own_parts + depth}")
     return derive(at_depth, file_path=f"array_join(slice({_PATH_PARTS}, -{depth}, {depth}), '/')")
 

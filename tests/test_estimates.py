@@ -206,8 +206,8 @@ def test_the_rarest_of_many_land_uses_can_decide(spark):
 
 def test_the_baseline_of_an_unseen_type_is_the_overall_median(spark):
     known = [("Maison", "Sols", price, 2020) for price in (50, 90, 110, 10**8)]
-    scored = valuation.value_sales(published(spark, [*known, ("Maison", "Sols", 100, 2024), ("Cave", "Sols", 100, 2024)]))
-    assert scored.baseline == pytest.approx(0)
+    asked = [(kind, "Sols", 100, 2024) for kind in ("Maison", "Cave")]
+    assert valuation.value_sales(published(spark, known + asked)).baseline == pytest.approx(0)
 
 
 @pytest.mark.parametrize("stray_year", [2014, 1014])
