@@ -7,13 +7,12 @@ item have one value in the document, and different names stay different: "Ann ..
 "Eve ... Max ... Eve", but "Eve ... Max ... Max" is another question.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.sql import array, derive_once, double, let, named, record, text
+from deedflow.functions.sql import array, derive, derive_once, double, let, named, record, text
 from deedflow.llm.corpus import TEXT, TEXT_KEY, whole_row
 from deedflow.scaling.checkpoints import checkpoint
 from deedflow.scaling.joins import join_on, lookup_table, union_all
@@ -36,6 +35,7 @@ _TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+"
 _NUMBER, _UNIT, _NAME = 1, 2, 3
 _MIN_FIXED_TOKENS = 3
 _READINGS = ("literal", "template")
+_PIECE_TOKENS = 16_384
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Join bare window hashes for the whole corpus, and then whole windows for the few texts that had a hit."""
+    """Nearly all of the corpus's windows end at a join with the bare hashes of the benchmark's."""
     read = _readings(benchmark.select("item_id", *named(item_key=TEXT_KEY, text=TEXT)).distinct())
     items = checkpoint(
         read.where(f"size(literal) >= {matching.min_item_tokens}").selectExpr(
@@ -91,12 +91,9 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     telling = checkpoint(wanted.where(f"size(filter(kinds, kind -> NOT {_is_slot('kind')})) >= {_MIN_FIXED_TOKENS}"))
     known = lookup_table(telling.select("hash").distinct())
 
-    texts = docs.select(*named(text_key=TEXT_KEY, text=TEXT))
-    hashes = _readings(texts).selectExpr("text_key", f"explode({_per_window(_hash, widths)}) AS hash")
-    suspects = lookup_table(hashes.join(known, "hash", "left_semi").select("text_key").distinct())
-    suspect_texts = join_on(texts, suspects, ["text_key"], "left_semi").distinct()
-    windows = _windows(_readings(suspect_texts), "text_key", widths).join(known, "hash", "left_semi")
-    matches = join_on(windows.selectExpr("text_key", "hash", "at AS text_at", "tokens AS found"), telling, ["hash"])
+    windows = _windows(_readings(docs.select(*named(text_key=TEXT_KEY, text=TEXT))), "text_key", widths)
+    hits = windows.join(known, "hash", "left_semi").selectExpr("text_key", "hash", "at AS text_at", "tokens AS found")
+    matches = join_on(hits.distinct(), telling, ["hash"])
     return _judge(_consistent_runs(matches, matching), matching)
 
 
@@ -117,31 +114,32 @@ def _readings(texts: DataFrame) -> DataFrame:
 
 
 def _windows(readings: DataFrame, owner: str, widths: list[int]) -> DataFrame:
-    """``(owner, at, hash, kinds, tokens)``: each window as read, and the same stretch read literally."""
+    """``(owner, at, hash, kinds, tokens)``: each window of both readings, and the same stretch read literally.
 
-    def window(reading: str, width: int) -> str:
-        kinds, tokens = array(_stretch(reading, width)), array(_stretch("literal", width))
-        return record(at="at", hash=_hash(reading, width), kinds=kinds, tokens=tokens)
-
-    return readings.selectExpr(owner, f"inline({_per_window(window, widths)})")
-
-
-def _per_window(describe: Callable[[str, int], str], widths: list[int]) -> str:
-    """An array that describes the window at each place ``at``, for both readings and all widths."""
-    arrays = (
-        f"transform(array_repeat(0, size({reading}) - {width - 1}), (unused, at) -> {describe(reading, width)})"
-        for reading in _READINGS
+    Zipping shifted copies, a piece of the text at a time, lets generated code do the hashing in bounded memory.
+    """
+    steps = range(max(widths))
+    literal, template = ([f"{reading}_{step}" for step in steps] for reading in _READINGS)
+    shifted = (f"slice({reading}, first + {step + 1}, {_PIECE_TOKENS})" for reading in _READINGS for step in steps)
+    places = f"sequence(first, least(first + {_PIECE_TOKENS - 1}, size(literal)))"
+    zipped = (
+        derive(readings, first=f"explode(sequence(0, size(literal), {_PIECE_TOKENS}))")
+        .selectExpr(owner, f"inline(arrays_zip({', '.join(shifted)}, {places}))")
+        .toDF(owner, *literal, *template, "at")
+    )
+    variants = [
+        f"{names is template}, {width}, if({names[width - 1]} IS NULL, NULL, xxhash64({', '.join(names[:width])}))"
+        for names in (literal, template)
         for width in widths
+    ]
+    hashed = zipped.selectExpr("*", f"stack({len(variants)}, {', '.join(variants)}) AS (is_template, width, hash)")
+    return hashed.where("hash IS NOT NULL").selectExpr(
+        owner,
+        "at",
+        "hash",
+        f"slice(if(is_template, {array(template)}, {array(literal)}), 1, width) AS kinds",
+        f"slice({array(literal)}, 1, width) AS tokens",
     )
-    return f"concat({', '.join(arrays)})"
-
-
-def _hash(reading: str, width: int) -> str:
-    return f"xxhash64({', '.join(_stretch(reading, width))})"
-
-
-def _stretch(reading: str, width: int) -> list[str]:
-    return [f"{reading}[at + {step}]" for step in range(width)]
 
 
 def _consistent_runs(matches: DataFrame, matching: Matching) -> DataFrame:

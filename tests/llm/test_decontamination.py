@@ -57,3 +57,8 @@ def test_part_of_a_long_item_counts_from_thirteen_tokens(spark):
     words = prose(1, 100).split()
     texts = [" ".join(words[40:52]), " ".join(words[40:53]), " ".join([*words[:10], "edited", *words[11:20]])]
     assert leaks_in(spark, texts, [" ".join(words)]) == [[], [(0, False)], [(0, False)]]
+
+
+def test_a_question_is_found_across_the_pieces_of_a_long_text(spark):
+    texts = [f"{'word ' * before}{SHORT}{' word' * after}" for before in range(16_376, 16_386) for after in (0, 9)]
+    assert leaks_in(spark, texts, [SHORT]) == [[(0, False)]] * len(texts)
