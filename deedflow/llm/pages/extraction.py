@@ -47,13 +47,13 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     Repeated rows and null ids are kept, other columns are ignored, and an empty table gives no rows.
     """
     outlines = _outlines(pages)
-    subtrees = outlines.where("host != ''").selectExpr("row", "host", "content_hash", "inline(subtrees)")
-    recurring = join_on(subtrees, _templates(subtrees, recurrence), ["host", "hash"]).where("everywhere OR NOT prose")
-    cuts = (
-        recurring.groupBy("row")
-        .agg(*named(spans="sort_array(collect_set(struct(first, stop)))"))
-        .selectExpr("row", "array_distinct(flatten(transform(spans, span -> sequence(span.first, span.stop - 1)))) AS cut")
-    )
+    hosted = outlines.where("host != ''")
+    subtrees = hosted.selectExpr("row", "host", "content_hash", "inline(subtrees)")
+    templates = lookup_table(_templates(hosted, subtrees, recurrence))
+    recurring = join_on(subtrees, templates, ["host", "hash"]).where("everywhere OR NOT prose")
+    spans = recurring.groupBy("row").agg(*named(spans="collect_set(struct(first, stop))"))
+    covered = "flatten(transform(spans, span -> sequence(span.first, span.stop - 1)))"
+    cuts = spans.selectExpr("row", f"array_distinct({covered}) AS cut")
     marked = derive(outlines.join(lookup_table(cuts), "row", "left"), cut="coalesce(cut, array())")
     places = "array_except(transform(blocks, (block, place) -> place), cut)"
     return derive_once(marked, rest=f"transform({places}, place -> blocks[place])").selectExpr(
@@ -82,9 +82,9 @@ def _outlines(pages: DataFrame) -> DataFrame:
     )
 
 
-def _templates(subtrees: DataFrame, recurrence: Recurrence) -> DataFrame:
+def _templates(pages: DataFrame, subtrees: DataFrame, recurrence: Recurrence) -> DataFrame:
     """``(host, hash, everywhere)`` of the recurring subtrees. Both counts shrink before they meet by host."""
-    per_host = subtrees.groupBy("host").agg(*named(host_pages="count(DISTINCT content_hash)"))
+    per_host = pages.groupBy("host").agg(*named(host_pages="count(DISTINCT content_hash)"))
     per_subtree = subtrees.groupBy("host", "hash").agg(*named(pages="count(DISTINCT content_hash)"))
     counted = join_on(per_subtree.where(f"pages >= {recurrence.min_pages}"), per_host, ["host"])
     return counted.where(f"pages >= {double(recurrence.min_share)} * host_pages").selectExpr(
