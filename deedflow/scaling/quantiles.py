@@ -1,6 +1,7 @@
 """Exact quantiles per group, without gathering a group's values in one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,8 @@ from deedflow.scaling.joins import join_on
 
 # Neighbouring histogram buckets differ by about 0.4%, so prices up to 10^13 need fewer than 8,000.
 _BUCKETS_PER_E = 256
+# Cents bound the distinct amounts in a bucket. Floating-point values get a second, finer histogram instead.
+_PARTS_PER_BUCKET = 2**18
 
 Totals = Mapping[str, tuple[str, str]]
 
@@ -33,18 +36,19 @@ def exact_quantiles(
     totals = totals or {}
     positions = {name: f"({double(fraction)} * (size - 1))" for name, fraction in fractions.items()}
     columns = dict.fromkeys([*keys, value, *(column for _, column in totals.values())])
-    bucket = f"floor(signum({value}) * ln(1 + abs({value})) * {_BUCKETS_PER_E})"
-    values = checkpoint(rows.where(f"{value} IS NOT NULL").selectExpr(*columns, f"{bucket} AS _bucket"))
+    is_floating = dict(rows.dtypes)[value] in ("float", "double")
+    scales = {"_bucket": _BUCKETS_PER_E} | ({"_part": _BUCKETS_PER_E * _PARTS_PER_BUCKET} if is_floating else {})
+    grains = {name: f"floor(signum({value}) * ln(1 + abs({value})) * {scale})" for name, scale in scales.items()}
+    values = checkpoint(derive(rows.where(f"{value} IS NOT NULL").select(*columns), **grains))
 
     is_wanted = " OR ".join(_holds_rank(f"{end}({at})") for at in positions.values() for end in ("floor", "ceil"))
-    buckets = _histogram(values, keys, totals).where(is_wanted).drop("_rows")
-    candidates = (
-        join_on(values.select(*keys, "_bucket", value), buckets, [*keys, "_bucket"])
-        .groupBy(*buckets.columns, value)
-        .agg(*named(_rows="count(*)"))
-    )
-    in_bucket = f"PARTITION BY {', '.join(keys)}, _bucket ORDER BY {value}"
-    ranked = derive(candidates, _before=f"_before + sum(_rows) OVER ({in_bucket}) - _rows")
+    ranked = _histogram(values, keys, totals)
+    for coarse, fine in pairwise([*grains, value]):
+        wanted = ranked.where(is_wanted).drop("_rows")
+        inside = join_on(values.select(*keys, coarse, fine), wanted, [*keys, coarse])
+        counted = inside.groupBy(*wanted.columns, fine).agg(*named(_rows="count(*)"))
+        in_order = f"PARTITION BY {', '.join(keys)}, {coarse} ORDER BY {fine}"
+        ranked = derive(counted, _before=f"_before + sum(_rows) OVER ({in_order}) - _rows")
     quantiles = {name: _interpolate(value, position) for name, position in positions.items()}
     return ranked.groupBy(*keys, "size", *totals).agg(*named(**quantiles))
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from deedflow.functions import coverage
-from deedflow.functions.sql import array, derive, derive_once, let, record
+from deedflow.functions.sql import array, derive, derive_once, let, named, record
 from deedflow.scaling.checkpoints import checkpoint_and_measure
+from deedflow.scaling.joins import join_on, lookup_table, union_all
 from deedflow.spatial import grid
 from deedflow.spatial.containment import read_shapes
 from deedflow.spatial.copies import for_all_copies, originals
@@ -12,6 +13,7 @@ from deedflow.spatial.copies import for_all_copies, originals
 _BOUNDS = ("min_x", "max_x", "min_y", "max_y")
 
 _EDGES_PER_PIECE = 64
+_PAIRS_PER_PART = 1_000_000
 
 
 def overlapping_pairs(areas: DataFrame) -> DataFrame:
@@ -91,12 +93,27 @@ def _meeting_shapes(polygons: DataFrame, levels: list[int]) -> DataFrame:
         low, high = shared[f"min_{axis}"], shared[f"max_{axis}"]
         conditions += [f"{low} <= {high}", f"cell_{axis} = {grid.cell(low, grid.cell_width('grid'))}"]
     return (
-        guests.join(hosts.hint("merge"), ["grid", "cell_x", "cell_y"])
+        _in_same_cell(guests, hosts)
         .where(" AND ".join([*conditions, let("shared", record(**shared), _share_a_point())]))
         .selectExpr("least(guest.shape, host.shape) AS a", "greatest(guest.shape, host.shape) AS b")
     )
 
 
+def _in_same_cell(guests: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The candidate pairs. Their number grows with the square of a cell's size, so a crowded cell is cut into parts."""
+    cell = ["grid", "cell_x", "cell_y"]
+    roles = union_all([guests.selectExpr(*cell, "true AS is_guest"), hosts.selectExpr(*cell, "false AS is_guest")])
+    parts = f"ceil(count_if(is_guest) / {_PAIRS_PER_PART} * count_if(NOT is_guest))"
+    crowded = lookup_table(roles.groupBy(*cell).agg(*named(parts=parts)).where("parts > 1"))
+
+    def in_parts(side: DataFrame, part: str) -> DataFrame:
+        return derive(join_on(side, crowded, cell, "left"), part=part).drop("parts")
+
+    repeated = in_parts(hosts, "explode(sequence(0, coalesce(parts, 1) - 1))")
+    dealt = in_parts(guests, "pmod(xxhash64(guest.shape), coalesce(parts, 1))")
+    return dealt.join(repeated.hint("merge"), [*cell, "part"])
+
+
 def _share_a_point() -> str:
     """Whether ``guest`` and ``host``, whose boxes have the box ``shared`` in common, cover a common point.
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from deedflow.queries import sql_statements
-from deedflow.spatial import polygons, tiling
+from deedflow.spatial import overlap, polygons, tiling
 from deedflow.spatial.comparables import Neighbourhood, nearest_comparables
 from deedflow.spatial.containment import AreaIndex, read_shapes
 from deedflow.spatial.hotspots import density_clusters
@@ -174,3 +174,16 @@ def test_packed_streets_are_linked_only_by_a_pair_in_reach(spark, bridge, cluste
     found = density_clusters(points)
     assert len(set(column(found, "cluster_id"))) == clusters
     assert_same_rows(found, shapes.clusters(rows_of(points)))
+
+
+def test_an_edge_to_a_far_off_vertex_touches_only_what_lies_within_the_tolerance(spark):
+    # Near the origin the wedge's lower edge rises above the axis by less than 1e-18.
+    wedge = polygon([[0, 0], [2**63, 1], [0, 1]])
+    below = [polygon(rectangle(2 * step + 1, -1, 2 * step + 2, top)) for step, top in enumerate([1e-11, 0, -1e-11])]
+    assert_same_rows(overlapping_pairs(areas(spark, wedge, *below)), [(0, 1), (0, 2)])
+
+
+def test_cutting_crowded_cells_into_parts_changes_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "_PAIRS_PER_PART", 20)
+    given = frame(spark, awkward.search_areas(random.Random(2), count=60), "search_areas")
+    assert_same_rows(overlapping_pairs(given), shapes.overlaps(rows_of(given)))
