@@ -48,8 +48,7 @@ class Export:
         if by_year:
             frames["mutations"] = derive(tables.mutations, sale_year="year(datemut)")
         self.settle()
-        with self.revisions.begin(full=True) as revision:
-            revision.folder.create_removable()
+        with self.revisions.begin(full=True) as revision, revision.folder.creating():
             revision.write_all(frames, {"mutations": ["sale_year"]} if by_year else None)
         self.settle()
 

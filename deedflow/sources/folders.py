@@ -1,11 +1,13 @@
 """Folder access through Hadoop's file system API, so any path that Spark can read will do."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
-_made_by_this_run: set[str] = set()
+_made_by_this_run: dict[str, tuple[int, int, int]] = {}
 
 
 class Folder:
@@ -91,17 +93,24 @@ class Folder:
         system, location = self._resolve(self.path)
         system.deleteOnExit(location)
 
-    def create_removable(self) -> None:
-        """Create the folder, and remember that this run made it."""
+    @contextmanager
+    def creating(self) -> Iterator[None]:
+        """Create the folder for the block to fill, and remember that this run made it and what it put there."""
         self.create()
-        _made_by_this_run.add(self.qualified())
+        yield
+        _made_by_this_run[self.qualified()] = self._content()
 
     def remove_if_own(self) -> None:
-        """Remove the folder if this run made it with ``create_removable``; any other is left alone."""
-        if self.qualified() in _made_by_this_run:
+        """Remove the folder if this run was ``creating`` it and it holds just what it did then; else leave it."""
+        made = _made_by_this_run.pop(self.qualified(), None)
+        if made and self.exists() and made == self._content():
             system, location = self._resolve(self.path)
             system.delete(location, True)
-            _made_by_this_run.remove(self.qualified())
+
+    def _content(self) -> tuple[int, int, int]:
+        system, location = self._resolve(self.path)
+        summary = system.getContentSummary(location)
+        return summary.getDirectoryCount(), summary.getFileCount(), summary.getLength()
 
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._hadoop("Path")(path)

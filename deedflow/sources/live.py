@@ -82,8 +82,7 @@ class _SendingTransport(ABC):
 
     def send(self, requests: DataFrame) -> DataFrame:
         # The last wave has already answered the retries in this one.
-        requests, stored = checkpoint(requests), self._last_wave
-        self._last_wave = []
+        stored, self._last_wave = self._last_wave, []
         for portion in self._portions(requests.join(self._receipts(stored), REQUEST_KEY, "left_anti")):
             with self._revisions.begin() as revision:
                 revision.write("responses", derive(self._exchange(portion, revision.number), run=str(self._run)))

@@ -128,13 +128,20 @@ def test_standing_views_and_plain_readers_see_each_new_export(spark, tmp_path):
 
 def test_an_export_of_an_earlier_run_is_set_aside_but_not_removed(spark, tmp_path, monkeypatch):
     Export(spark, tmp_path).overwrite(load(spark, 1))
-    monkeypatch.setattr(folders, "_made_by_this_run", set())
+    monkeypatch.setattr(folders, "_made_by_this_run", {})
     export = Export(spark, tmp_path)
     export.overwrite(load(spark, 2))
     assert export.obsolete() == [f"{tmp_path}/rev-000001"]
     assert pq.read_table(tmp_path / "rev-000001" / "mutations")["idg"].to_pylist() == [1]
 
 
+def test_a_file_that_someone_put_into_the_export_survives_its_replacement(spark, tmp_path):
+    Export(spark, tmp_path).overwrite(load(spark, 1))
+    (tmp_path / "mutations.parquet" / "_notes.txt").write_text("someone else's")
+    Export(spark, tmp_path).overwrite(load(spark, 2))
+    assert [path.read_text() for path in tmp_path.rglob("_notes.txt")] == ["someone else's"]
+
+
 @pytest.mark.parametrize("moves", range(4))
 def test_an_export_that_dies_while_changing_places_is_finished_later(spark, tmp_path, monkeypatch, moves):
     Export(spark, tmp_path).overwrite(load(spark, 1))
