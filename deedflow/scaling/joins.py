@@ -13,6 +13,8 @@ BROADCAST_SETTING = "spark.deedflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _FIELD_BYTES = 16
+_SIEVE_ADDRESS_BITS = 21
+_SIEVE_MARKS = 5
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -61,6 +63,22 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     return broadcast_if_small(*checkpoint_and_weigh(frame))
 
 
+def probably_among(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` occurs in ``other`` and a few more, without a shuffle: a sieve ahead of an exact join.
+
+    The sieve is a Bloom filter kept as a table of 64-bit words. It never has more than 2^21 of them, so it can be
+    broadcast whatever the size of ``other``. With ten million keys it lets about 1% of the other rows through.
+    """
+    word = F.expr(f"shiftrightunsigned(_hash, {64 - _SIEVE_ADDRESS_BITS})")
+    marks = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * turn}) & 63))" for turn in range(_SIEVE_MARKS))
+
+    def addressed(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_hash", F.xxhash64(key)).withColumn("_word", word)
+
+    sieve = addressed(other).groupBy("_word").agg(F.expr(f"bit_or({marks}) AS _bits"))
+    return addressed(rows).join(F.broadcast(sieve), "_word").where(f"({marks}) & ~_bits = 0").select(rows.columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

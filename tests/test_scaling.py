@@ -13,7 +13,7 @@ from pyspark import TaskContext
 
 from deedflow.scaling.checkpoints import scratch_folder, shared_folder
 from deedflow.scaling.components import connected_components
-from deedflow.scaling.joins import join_on, lookup_table
+from deedflow.scaling.joins import join_on, lookup_table, probably_among
 from deedflow.scaling.ordering import link_in_order, number_pinned_rows, number_rows, pin_rows
 from deedflow.scaling.quantiles import exact_quantiles
 from tests.brute_force import jobs
@@ -67,6 +67,18 @@ def test_a_lookup_table_is_broadcast_only_below_the_limit(spark, configure, limi
     assert strategy in final_plan(join_on(spark.range(100), table, ["id"]))
 
 
+def test_nested_columns_count_towards_a_lookup_table(spark, configure):
+    configure({"spark.deedflow.broadcastBytes": "10000"})
+    table = lookup_table(spark.range(2).selectExpr("id", "array_repeat(struct(binary(repeat('x', 500))), 20) AS parts"))
+    assert "SortMergeJoin" in final_plan(join_on(spark.range(100), table, ["id"]))
+
+
+def test_a_sieve_keeps_every_match_and_few_other_rows(spark):
+    passed = probably_among(spark.range(200_000), spark.range(0, 2_000_000, 4), "id")
+    matching, others = passed.selectExpr("count_if(id % 4 = 0)", "count_if(id % 4 != 0)").first()
+    assert matching == 50_000 and others < 50
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_row_numbers_are_dense_whatever_the_partitioning(spark, as_on_a_cluster, partitions):
     rows = [(key or "", place) for place, key in enumerate(skewed_keys(random.Random(1), 500))]
