@@ -23,6 +23,16 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else scan
 
 
-def whole_row() -> Column:
-    """All columns packed into the struct ``row``, where their names cannot clash with working columns."""
-    return F.struct("*").alias("row")
+def set_aside(docs: DataFrame) -> list[Column]:
+    """All columns under numbered names, which cannot clash with working columns."""
+    return [F.col("`{}`".format(name.replace("`", "``"))).alias(aside(docs, name)) for name in docs.columns]
+
+
+def aside(docs: DataFrame, name: str) -> str:
+    """The name that ``set_aside`` gives to a column."""
+    return f"given_{docs.columns.index(name)}"
+
+
+def brought_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Just the columns that were set aside, under their own names."""
+    return rows.select(*(aside(docs, name) for name in docs.columns)).toDF(*docs.columns)

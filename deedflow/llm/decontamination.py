@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.sql import array, derive, derive_once, double, let, named, record, text
-from deedflow.llm.corpus import TEXT, TEXT_KEY, whole_row
+from deedflow.llm.corpus import TEXT, TEXT_KEY, brought_back, set_aside
 from deedflow.scaling.checkpoints import checkpoint
 from deedflow.scaling.joins import join_on, lookup_table, union_all
 
@@ -70,8 +70,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows, with all their columns, that ``find_contamination`` finds clean."""
     leaking = lookup_table(_leaks_by_text(docs, benchmark, matching).select("text_key"))
-    keyed = docs.select(whole_row(), *named(text_key=TEXT_KEY))
-    return join_on(keyed, leaking, ["text_key"], "left_anti").select("row.*")
+    keyed = docs.select(*set_aside(docs), *named(text_key=TEXT_KEY))
+    return brought_back(join_on(keyed, leaking, ["text_key"], "left_anti"), docs)
 
 
 def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.sql import derive, derive_once, named
-from deedflow.llm.corpus import TEXT, TEXT_KEY, whole_row
+from deedflow.llm.corpus import TEXT, TEXT_KEY, aside, brought_back, set_aside
 from deedflow.llm.pii import spans
 from deedflow.llm.pii.bootstrap import Bootstrap, candidate_mentions, discover
 from deedflow.scaling.joins import join_on, lookup_table
@@ -17,7 +17,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     ip, card, phone) come first and may overlap; then comes every mention of a discovered ``identifier``. Within a
     kind they are ordered by start. A null or empty text has none.
     """
-    return _with_spans(docs, F.col("doc_id"), settings).select("doc_id", "spans")
+    return _with_spans(docs, [F.col("doc_id")], settings).select("doc_id", "spans")
 
 
 def mask_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
@@ -27,17 +27,18 @@ def mask_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     only then stands by itself. A text without spans, a null one included, stays as it is.
     """
     masked = spans.masked("spans")
-    once = derive_once(_with_spans(docs, whole_row(), settings), text=f"if(size(spans) > 0, {masked}, NULL)")
+    once = derive_once(_with_spans(docs, set_aside(docs), settings), text=f"if(size(spans) > 0, {masked}, NULL)")
     twice = derive(derive_once(once, spans=spans.recognized()), text=f"if(size(spans) > 0, {masked}, text)")
-    return twice.select(F.col("row").withField("text", F.coalesce("text", "row.text")).alias("row")).select("row.*")
+    given = aside(docs, "text")
+    return brought_back(twice.withColumn(given, F.coalesce("text", given)), docs)
 
 
-def _with_spans(docs: DataFrame, carried: Column, settings: Bootstrap) -> DataFrame:
+def _with_spans(docs: DataFrame, carried: list[Column], settings: Bootstrap) -> DataFrame:
     mentions = candidate_mentions(docs, settings)
     discovered = join_on(mentions, discover(docs, mentions, settings), ["value"], "left_semi")
     by_text = discovered.groupBy("text_key").agg(
         *named(discovered="sort_array(collect_set(struct(kind, start, end, value)))")
     )
-    texts = docs.select(carried, *named(text_key=TEXT_KEY, text=TEXT))
+    texts = docs.select(*carried, *named(text_key=TEXT_KEY, text=TEXT))
     both = join_on(texts.withColumn("known", F.expr(spans.recognized())), lookup_table(by_text), ["text_key"], "left")
     return derive_once(both, spans=f"concat(known, coalesce(discovered, {spans.NO_SPANS}))")

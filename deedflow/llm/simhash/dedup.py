@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from deedflow.functions.sql import derive, named
-from deedflow.llm.corpus import TEXT_KEY, whole_row
+from deedflow.llm.corpus import TEXT_KEY, brought_back, set_aside
 from deedflow.llm.simhash.gray_index import IndexShape, near_links
 from deedflow.llm.tasks import text_function
 from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_count, store
@@ -75,12 +75,13 @@ def drop_near_duplicates(
         tally.where("NOT identity <=> leader OR count > 1").selectExpr("identity", "identity <=> leader AS leads"),
         "leads",
     )
-    rows = docs.select(identity, whole_row())
+    rows = docs.select(identity, *set_aside(docs))
     kept = join_on(rows, lookup_table(surplus.select("identity")), ["identity"], "left_anti")
     if ties:
         tied = join_on(rows, lookup_table(surplus.where("leads").select("identity")), ["identity"], "left_semi")
-        kept = kept.union(tied.groupBy("identity").agg(*named(row="min_by(row, xxhash64(to_json(row)))")))
-    return kept.select("row.*")
+        packed = tied.selectExpr("identity", "struct(*) AS row").groupBy("identity")
+        kept = kept.union(packed.agg(*named(row="min_by(row, xxhash64(to_json(row)))")).select("row.*"))
+    return brought_back(kept, docs)
 
 
 def _with_leaders(marked: DataFrame, order: str, max_distance: int, shape: IndexShape) -> DataFrame:

@@ -51,3 +51,12 @@ def test_each_stage_acts_on_all_that_its_predecessor_kept(spark, corpus_dir, tok
 def test_these_operators_run_no_python_and_no_cross_join(spark, corpus_folders, plans_of, query):
     plans = plans_of(query, corpus_folders["sample"])
     assert len(plans) > 1 and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
+def test_a_stage_carries_columns_of_any_name_and_type(spark, corpus_folders, stage):
+    docs = spark.range(2).selectExpr(
+        "map(1, 2) AS `a.b``c`", "'x@y.example' AS given_2", "'plain words' AS text", "7L AS doc_id"
+    )
+    kept = rows_of(stage(spark, docs, corpus_folders["empty"]))
+    assert kept == rows_of(docs)[: 1 if stage is corpus_pipeline.remove_near_duplicates else 2]
