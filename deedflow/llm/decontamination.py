@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.sql import array, derive, derive_once, double, let, named, record, text
 from deedflow.llm.corpus import TEXT, TEXT_KEY, brought_back, set_aside
 from deedflow.scaling.checkpoints import checkpoint
-from deedflow.scaling.joins import join_on, lookup_table, union_all
+from deedflow.scaling.joins import join_on, lookup_table, probably_among, union_all
 
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -75,7 +75,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Nearly all of the corpus's windows end at a join with the bare hashes of the benchmark's."""
+    """``(text_key, leaks)``. A sieve stops nearly all of the corpus's windows before the join would shuffle them."""
     read = _readings(benchmark.select("item_id", *named(item_key=TEXT_KEY, text=TEXT)).distinct())
     items = checkpoint(
         read.where(f"size(literal) >= {matching.min_item_tokens}").selectExpr(
@@ -89,12 +89,11 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     wanted = union_all(_windows(items.where(f"width = {width}"), "item", [width]) for width in widths)
     # A window that is mostly placeholders would match any table of figures or list of names.
     telling = checkpoint(wanted.where(f"size(filter(kinds, kind -> NOT {_is_slot('kind')})) >= {_MIN_FIXED_TOKENS}"))
-    known = lookup_table(telling.select("hash").distinct())
 
-    windows = _windows(_readings(docs.select(*named(text_key=TEXT_KEY, text=TEXT))), "text_key", widths)
-    hits = windows.join(known, "hash", "left_semi").selectExpr("text_key", "hash", "at AS text_at", "tokens AS found")
+    windows = _windows(_readings(docs.select(*named(text_key=TEXT_KEY, text=TEXT))), "text_key", widths, like=telling)
+    hits = windows.selectExpr("text_key", "hash", "at AS text_at", "tokens AS found")
     matches = join_on(hits.distinct(), telling, ["hash"])
-    return _judge(_consistent_runs(matches, matching), matching)
+    return _leaks_in(_consistent_runs(matches, matching), matching)
 
 
 def _readings(texts: DataFrame) -> DataFrame:
@@ -113,10 +112,11 @@ def _readings(texts: DataFrame) -> DataFrame:
     ).drop("tokens", "folded")
 
 
-def _windows(readings: DataFrame, owner: str, widths: list[int]) -> DataFrame:
+def _windows(readings: DataFrame, owner: str, widths: list[int], like: DataFrame | None = None) -> DataFrame:
     """``(owner, at, hash, kinds, tokens)``: each window of both readings, and the same stretch read literally.
 
     Zipping shifted copies, a piece of the text at a time, lets generated code do the hashing in bounded memory.
+    Windows that are certainly not ``like`` any of some others are left out.
     """
     steps = range(max(widths))
     literal, template = ([f"{reading}_{step}" for step in steps] for reading in _READINGS)
@@ -133,7 +133,8 @@ def _windows(readings: DataFrame, owner: str, widths: list[int]) -> DataFrame:
         for width in widths
     ]
     hashed = zipped.selectExpr("*", f"stack({len(variants)}, {', '.join(variants)}) AS (is_template, width, hash)")
-    return hashed.where("hash IS NOT NULL").selectExpr(
+    present = hashed.where("hash IS NOT NULL")
+    return (present if like is None else probably_among(present, like, "hash")).selectExpr(
         owner,
         "at",
         "hash",
@@ -169,7 +170,7 @@ def _consistent_runs(matches: DataFrame, matching: Matching) -> DataFrame:
     return runs.selectExpr("text_key", "item", f"if({consistent}, covered, copied) AS covered", "copied")
 
 
-def _judge(runs: DataFrame, matching: Matching) -> DataFrame:
+def _leaks_in(runs: DataFrame, matching: Matching) -> DataFrame:
     """``(text_key, leaks)`` for the texts whose runs, taken together, hold enough of some item."""
     places = runs.selectExpr("text_key", "item", "copied", "explode(covered) AS place")
     totals = places.groupBy("text_key", "item").agg(

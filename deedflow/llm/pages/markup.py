@@ -19,7 +19,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 # Up to their end tag, these elements hold neither markup nor visible text.
 _RAW_ENDS = {name: re.compile(rf"(?i)</{name}(?=[\s/>])|\Z") for name in ("script", "style", "textarea", "title")}
-# Leading zeros and digits beyond the eighth do not change what a reference means, but too many make Python refuse it.
+# Leading zeros and digits beyond the eighth do not change which character is meant, but too many make Python fail.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 

@@ -14,7 +14,7 @@ from deedflow.functions.sql import derive_once, double, named, text
 from deedflow.llm.corpus import TEXT, TEXT_KEY
 from deedflow.llm.pii import spans
 from deedflow.scaling.checkpoints import checkpoint_and_count, store
-from deedflow.scaling.joins import join_on, lookup_table
+from deedflow.scaling.joins import join_on, probably_among
 
 KIND = "identifier"
 
@@ -96,17 +96,17 @@ def _graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFra
     edges = store(contexts.where("phrase IS NOT NULL").groupBy("side", "phrase", "value", "seed").count())
     patterns = edges.groupBy("side", "phrase").agg(*named(values="count(*)", mentions="sum(count)"))
     supported = patterns.where(f"values >= {settings.min_support}")
-    counted = supported.join(_occurrences(docs, lookup_table(supported.select("phrase").distinct())), "phrase")
+    counted = supported.join(_occurrences(docs, supported), "phrase")
     selective = counted.where(f"mentions >= {double(settings.min_selectivity)} * count")
     return join_on(edges.drop("count"), selective, ["side", "phrase"], "left_semi")
 
 
 def _occurrences(docs: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``(phrase, count)``: how often each of the one- and two-word ``phrases`` occurs in all texts."""
+    """``(phrase, count)``: how often the one- and two-word ``phrases``, and a few others, occur in all texts."""
     words = derive_once(docs.select("text"), words=_words(TEXT)).select("words")
     pairs = words.selectExpr("inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next)")
     every = pairs.selectExpr("stack(2, word, concat(word, ' ', next)) AS phrase")
-    return every.join(phrases, "phrase", "left_semi").groupBy("phrase").count()
+    return probably_among(every, phrases, "phrase").groupBy("phrase").count()
 
 
 def _words(source: str) -> str:
