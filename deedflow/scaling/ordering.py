@@ -51,7 +51,7 @@ def number_small_groups(frame: DataFrame, key: str, order: Sequence[str], name:
 def _continue_across_slices(sliced: DataFrame, size: str, name: str, start: int) -> DataFrame:
     """Turn ``_row``, which restarts in each ``_slice``, into ``name``. The broadcast holds one row per slice."""
     sizes = sliced.groupBy("_slice").agg(*named(size=size))
-    firsts = checkpoint(sizes.selectExpr("_slice", f"{start} + sum(size) OVER (ORDER BY _slice) - size AS _first"))
+    firsts = sizes.selectExpr("_slice", f"{start} + sum(size) OVER (ORDER BY _slice) - size AS _first")
     numbered = derive(sliced.join(F.broadcast(firsts), "_slice"), **{name: "_first + _row"})
     return numbered.drop("_slice", "_row", "_first")
 

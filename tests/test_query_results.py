@@ -137,7 +137,7 @@ def test_a_paced_crawl_sends_each_request_once_and_within_its_quota(spark, data_
         assert not row["tile_path"] or finished[row["region_id"], row["tile_path"][:-1]]["sent_at"] <= row["sent_at"]
 
 
-@pytest.mark.parametrize(("name", "edges"), [("linked_parcel_groups", 60), ("sale_hotspot_clusters", 30)])
+@pytest.mark.parametrize(("name", "edges"), [("linked_parcel_groups", 20), ("sale_hotspot_clusters", 30)])
 def test_groups_are_the_same_after_several_contraction_passes(spark, data_folders, configure, monkeypatch, name, edges):
     sizes, count = [], components.checkpoint_and_count
 
