@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from deedflow.operators.checks import Check, bundled_suite, run_checks
 from deedflow.scaling.checkpoints import checkpoint_and_count
 from deedflow.schemas import CURATED_CLASSES, CURATED_MUTATIONS, Tables
+from deedflow.sources.export import Export
 from deedflow.sources.files import read_table_files
 from deedflow.sources.folders import Folder
 
@@ -39,14 +40,14 @@ def publish_to_catalog(spark: SparkSession, folder: str, database: str) -> None:
 
     The views name paths, not files, so they show each later export without being defined again.
     """
-    source = Folder(spark, folder)
+    source, wildcard = Folder(spark, folder), "" if Export(spark, folder).revisions.current() else "*"
     for name in Tables._fields:
         if not source.names(f"{name}*.parquet"):
             raise FileNotFoundError(f"{folder} holds no {name}*.parquet")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, schema in _SCHEMAS.items():
         columns = (f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in StructType.fromDDL(schema))
-        files = f"{source.as_glob()}/{name}*.parquet".replace("`", "``")
+        files = f"{source.as_glob()}/{name}{wildcard}.parquet".replace("`", "``")
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {', '.join(columns)} FROM parquet.`{files}`")
 
 

@@ -63,11 +63,14 @@ def read_table_files(
     name, which is how Spark itself writes a Parquet output.
     """
     source, pattern = Folder(spark, folder), f"{table}*.parquet"
-    if not source.names(pattern):
+    names = source.names(pattern)
+    if not names:
         raise FileNotFoundError(f"{folder} holds no {pattern}")
     reader = spark.read.format("parquet").schema(schema)
     if include_folders:
-        return derive(reader.load(f"{source.as_glob()}/{pattern}"), file_name=f"element_at({_PATH_PARTS}, -1)")
+        # Spark logs a stack trace for every path with a wildcard, so the usual lone output is named as it is.
+        wanted = names[0] if names == [f"{table}.parquet"] else pattern
+        return derive(reader.load(f"{source.as_glob()}/{wanted}"), file_name=f"element_at({_PATH_PARTS}, -1)")
     return _scan(reader.option("pathGlobFilter", pattern), source, depth=1).withColumnRenamed("file_path", "file_name")
 
 
