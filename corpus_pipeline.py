@@ -13,7 +13,7 @@ from deedflow.llm.decontamination import drop_contaminated
 from deedflow.llm.pii.detection import mask_personal_data
 from deedflow.llm.queries import default_vocabulary
 from deedflow.llm.simhash.dedup import drop_near_duplicates
-from deedflow.llm.tokens.encoding import decode, encode
+from deedflow.llm.tokens.encoding import round_trip
 from deedflow.llm.toxicity.scoring import drop_toxic, train
 from deedflow.scaling.checkpoints import store
 
@@ -42,8 +42,7 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, ids, decoded_sha256)``; the digest of the decoded ids lets a reader verify them."""
-    vocabulary = default_vocabulary()
-    return decode(encode(on_all_cores(docs), vocabulary), vocabulary).selectExpr(
+    return round_trip(on_all_cores(docs), default_vocabulary()).selectExpr(
         "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(text, 256) AS decoded_sha256"
     )
 

@@ -16,7 +16,7 @@ from deedflow.llm.repetition import measure_repetition
 from deedflow.llm.sharding import assign_shards
 from deedflow.llm.simhash.dedup import near_duplicate_groups
 from deedflow.llm.tokens import counts
-from deedflow.llm.tokens.encoding import decode, encode
+from deedflow.llm.tokens.encoding import round_trip
 from deedflow.llm.tokens.vocabulary import Vocabulary
 from deedflow.llm.toxicity.scoring import HELD_OUT, THRESHOLD, score_toxicity, train
 
@@ -39,8 +39,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded and decoded again, as its token count and digests of the ids and the decoded text."""
-    vocabulary = default_vocabulary()
-    return decode(encode(_documents(spark, data_dir), vocabulary), vocabulary).selectExpr(
+    return round_trip(_documents(spark, data_dir), default_vocabulary()).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",

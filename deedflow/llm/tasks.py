@@ -16,7 +16,7 @@ from deedflow.scaling.workers import supply_library
 PORTION_SIZE = 1 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 3 << 20
 
 
 def map_column(
@@ -32,6 +32,7 @@ def map_column(
             for rows in portions(batch.columns[-1]):
                 *carried, given = batch[rows].columns
                 yield pa.record_batch([*carried, *compute(given)], names=names)
+        release_memory()
 
     return frame.mapInArrow(apply, result)
 
@@ -41,7 +42,9 @@ def text_function(spark: SparkSession, compute: Callable[[pa.Array], np.ndarray]
     prepare_workers(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([compute(texts[rows]) for rows in portions(texts)]))
+        numbers = np.concatenate([compute(texts[rows]) for rows in portions(texts)])
+        release_memory()
+        return pa.array(numbers)
 
     # Marked so that Spark neither repeats the call nor moves it to before the rows are dealt out.
     return F.arrow_udf(apply, kind).asNondeterministic()(F.expr(TEXT))
@@ -56,6 +59,11 @@ def portions(column: pa.Array, size: int = PORTION_SIZE) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(edges))
 
 
+def release_memory() -> None:
+    """Give back what Arrow has freed, which a process would otherwise hold on to while it waits for more work."""
+    pa.default_memory_pool().release_unused()
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers import this library, and keep Arrow batches small unless the session sets their size."""
     if spark.conf.get(_BATCH_SETTING, None) is None:

@@ -5,6 +5,7 @@ every worker memory-maps. Words that it lacks are merged exactly, so the lexicon
 """
 
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from deedflow.scaling.workers import share_file
 
 LEXICON_WORDS = 50_000
 
+_IDS = "ids array<int>"
+
 
 def count_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``(word, occurrences)`` over all texts, with words as the tokenizer cuts them, in UTF-8."""
@@ -62,15 +65,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_file: str | None = N
     its id, and a null or empty text has no ids. Without a ``lexicon_file`` from ``compile_lexicon``, one is
     compiled from ``docs``, which may be empty.
     """
-    context = docs.sparkSession.sparkContext
-    lexicon_file = lexicon_file or compile_lexicon(docs, vocabulary)
-    context.addFile(lexicon_file)
-    name, shared = lexicon_file.rpartition("/")[2], context.broadcast(vocabulary)
+    return _encode_and(docs, vocabulary, lexicon_file, lambda ids, _: [ids], _IDS)
+
 
-    def to_ids(texts: pa.Array) -> list[pa.Array]:
-        return [encode_texts(texts, shared.value, Lexicon.memory_map(SparkFiles.get(name))).to_lists()]
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, lexicon_file: str | None = None) -> DataFrame:
+    """The same as ``decode`` after ``encode``, but with one Python worker per task instead of two."""
 
-    return map_column(docs.selectExpr("doc_id", TEXT), to_ids, "ids array<int>")
+    def with_text(ids: pa.Array, own: Vocabulary) -> list[pa.Array]:
+        return [ids, decode_ids(ids, own.spellings)]
+
+    return _encode_and(docs, vocabulary, lexicon_file, with_text, f"{_IDS}, text string")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -80,16 +84,27 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty list gives the empty text.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.spellings)
+    given = encoded.selectExpr("doc_id", "ids", "ids AS given")
+    return map_column(given, lambda lists: [decode_ids(lists, shared.value)], "text string")
 
-    def to_text(lists: pa.Array) -> list[pa.Array]:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        known = (ids >= 0) & (ids < len(shared.value))
-        tokens = Ragged.of_bytes(shared.value.to_binary().take(ids[known]))
-        firsts = offsets_of(known)[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
-        utf8 = Ragged(tokens.values, tokens.offsets[firsts]).to_binary().to_pylist()
-        return [pa.array([text.decode(errors="replace") for text in utf8], pa.string())]
 
-    return map_column(encoded.selectExpr("doc_id", "ids", "ids AS given"), to_text, "text string")
+def _encode_and(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    lexicon_file: str | None,
+    finish: Callable[[pa.Array, Vocabulary], list[pa.Array]],
+    schema: str,
+) -> DataFrame:
+    context = docs.sparkSession.sparkContext
+    lexicon_file = lexicon_file or compile_lexicon(docs, vocabulary)
+    context.addFile(lexicon_file)
+    name, shared = lexicon_file.rpartition("/")[2], context.broadcast(vocabulary)
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        ids = encode_texts(texts, shared.value, Lexicon.memory_map(SparkFiles.get(name)))
+        return finish(ids.to_lists(), shared.value)
+
+    return map_column(docs.selectExpr("doc_id", TEXT), compute, schema)
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> Ragged:
@@ -101,3 +116,13 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> R
     rows = np.where(known, np.cumsum(known), len(found) + np.cumsum(~known)) - 1
     ids = found.followed_by(merged).take(rows[choice])
     return Ragged(ids.values, ids.offsets[firsts])
+
+
+def decode_ids(lists: pa.Array, spellings: Ragged) -> pa.Array:
+    """The text of each list of ids."""
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    known = (ids >= 0) & (ids < len(spellings))
+    tokens = Ragged.of_bytes(spellings.to_binary().take(ids[known]))
+    firsts = offsets_of(known)[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
+    utf8 = Ragged(tokens.values, tokens.offsets[firsts]).to_binary().to_pylist()
+    return pa.array([text.decode(errors="replace") for text in utf8], pa.string())

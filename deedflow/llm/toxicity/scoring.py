@@ -1,12 +1,11 @@
 """Training a toxicity model from a corpus and its labels, and applying it to every document."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.functions.sql import derive, named
 from deedflow.llm.corpus import TEXT
-from deedflow.llm.tasks import text_function
+from deedflow.llm.tasks import release_memory, text_function
 from deedflow.llm.toxicity.model import ToxicityModel
 from deedflow.llm.toxicity.training import Training, fit
 from deedflow.scaling.joins import join_on, union_all
@@ -41,9 +40,11 @@ def training_sample(docs: DataFrame, labels: DataFrame, training: Training = Tra
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model to ``training_sample``. Unless that has both toxic and clean texts, the model scores 0."""
-    rows = sorted((text.encode(), toxic) for text, toxic in training_sample(docs, labels, training).toLocalIterator())
-    texts = pa.array([text for text, _ in rows], pa.string())
-    return fit(texts, pa.array([toxic for _, toxic in rows], pa.bool_()).to_numpy(zero_copy_only=False), training)
+    sample = training_sample(docs, labels, training).toArrow().sort_by("text")
+    model = fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
+    del sample
+    release_memory()
+    return model
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel) -> Column:
