@@ -47,14 +47,13 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     Repeated rows and null ids are kept, other columns are ignored, and an empty table gives no rows.
     """
     outlines = _outlines(pages)
-    hosted = outlines.where("host != ''")
-    subtrees = hosted.selectExpr("row", "host", "content_hash", "inline(subtrees)")
-    templates = lookup_table(_templates(hosted, subtrees, recurrence))
-    recurring = join_on(subtrees, templates, ["host", "hash"]).where("everywhere OR NOT prose")
-    spans = recurring.groupBy("row").agg(*named(spans="collect_set(struct(first, stop))"))
-    covered = "flatten(transform(spans, span -> sequence(span.first, span.stop - 1)))"
-    cuts = spans.selectExpr("row", f"array_distinct({covered}) AS cut")
-    marked = derive(outlines.join(lookup_table(cuts), "row", "left"), cut="coalesce(cut, array())")
+    templates = lookup_table(_templates(outlines.where("host != ''"), recurrence))
+    recurring = "filter(subtrees, subtree -> array_contains(if(subtree.prose, everywhere, recurring), subtree.hash))"
+    marked = derive_once(
+        join_on(outlines, templates, ["host"], "left"),
+        recurring="array_intersect(recurring, subtrees.hash)",
+        cut=f"array_distinct(flatten(transform({recurring}, subtree -> sequence(subtree.first, subtree.stop - 1))))",
+    )
     places = "array_except(transform(blocks, (block, place) -> place), cut)"
     return derive_once(marked, rest=f"transform({places}, place -> blocks[place])").selectExpr(
         "page_id",
@@ -82,11 +81,20 @@ def _outlines(pages: DataFrame) -> DataFrame:
     )
 
 
-def _templates(pages: DataFrame, subtrees: DataFrame, recurrence: Recurrence) -> DataFrame:
-    """``(host, hash, everywhere)`` of the recurring subtrees. Both counts shrink before they meet by host."""
-    per_host = pages.groupBy("host").agg(*named(host_pages="count(DISTINCT content_hash)"))
-    per_subtree = subtrees.groupBy("host", "hash").agg(*named(pages="count(DISTINCT content_hash)"))
+def _templates(pages: DataFrame, recurrence: Recurrence) -> DataFrame:
+    """Per host, the hashes of its ``recurring`` subtrees, and of those among them that are nearly ``everywhere``.
+
+    Counts shrink before they meet by host. However many pages a host has, its list is no longer than its largest
+    page's subtrees divided by ``min_share``.
+    """
+    distinct_pages = "count(DISTINCT content_hash)"
+    per_host = pages.groupBy("host").agg(*named(host_pages=distinct_pages))
+    subtrees = pages.selectExpr("host", "content_hash", "explode(subtrees.hash) AS hash")
+    per_subtree = subtrees.groupBy("host", "hash").agg(*named(pages=distinct_pages))
     counted = join_on(per_subtree.where(f"pages >= {recurrence.min_pages}"), per_host, ["host"])
-    return counted.where(f"pages >= {double(recurrence.min_share)} * host_pages").selectExpr(
-        "host", "hash", f"pages > {double(recurrence.prose_share)} * host_pages AS everywhere"
+    on_most = f"pages > {double(recurrence.prose_share)} * host_pages"
+    return (
+        counted.where(f"pages >= {double(recurrence.min_share)} * host_pages")
+        .groupBy("host")
+        .agg(*named(recurring="collect_list(hash)", everywhere=f"collect_list(hash) FILTER (WHERE {on_most})"))
     )
