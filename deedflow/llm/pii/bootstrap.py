@@ -1,22 +1,39 @@
 """Discovering identifiers that no recognizer knows, from the company that the known ones keep.
 
 A *pattern* is the one or two words just before or after a mention. Patterns and the distinct values that they
-surround form a graph. Recognized values are the seeds; a pattern is as confident as its values are on average, and a
-value as confident as it is unlikely that all its confident patterns are wrong (Agichtein and Gravano, "Snowball:
-Extracting Relations from Large Plain-Text Collections", 2000).
+surround form a graph. The seeds are the values that a recognizer accepts or that a text itself labels, as in
+``password: ...``. A pattern is as confident as its values are on average, and a value as confident as it is unlikely
+that all its confident patterns are wrong (Agichtein and Gravano, "Snowball: Extracting Relations from Large
+Plain-Text Collections", 2000).
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from deedflow.functions.sql import derive_once, double, named, text
+from deedflow.functions.sql import derive, derive_once, double, named, text
 from deedflow.llm.corpus import TEXT, TEXT_KEY
 from deedflow.llm.pii import spans
 from deedflow.scaling.checkpoints import checkpoint_and_count, store
 from deedflow.scaling.joins import join_on, probably_among
 
 KIND = "identifier"
+# Names of fields that hold a credential or a personal number.
+LABELS = (
+    "access key",
+    "account number",
+    "api key",
+    "iban",
+    "passport number",
+    "password",
+    "private key",
+    "secret",
+    "secret key",
+    "social security number",
+    "ssn",
+    "token",
+)
 
 _PART = r"[\p{L}\p{N}_]"
 # Anything shaped like an identifier: up to 20 digits in groups, or a token with a digit, underscore or at sign.
@@ -27,15 +44,19 @@ _CANDIDATE = (
 )
 _CANDIDATE_SIGN = r"[\p{N}_@]"
 _WORD = r"\p{L}+"
+_ASSIGNMENT = r"""["']?\s*+[:=#]\s*+["']?"""
+_LONGEST_ASSIGNMENT = 32
 
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When to trust a pattern.
+    """When to trust a pattern or a value.
 
-    It needs ``min_support`` distinct known values and a confidence of ``min_confidence``. At least
-    ``min_selectivity`` of all occurrences of its words must border a candidate, which rules out "of the".
-    Candidates have ``min_length`` characters or more.
+    A pattern needs ``min_support`` distinct known values and a confidence of ``min_confidence``. At least
+    ``min_selectivity`` of all occurrences of its words must border a candidate, which rules out "of the". Likewise
+    a pattern or label vouches only for a value that has this share of its mentions there, so that one chance
+    meeting does not mask a date or a version throughout the corpus. Candidates have ``min_length`` characters or
+    more. One with a digit is a seed if it is assigned to one of the ``labels`` by a colon, equals or number sign.
     """
 
     iterations: int = 3
@@ -43,28 +64,29 @@ class Bootstrap:
     min_confidence: float = 0.6
     min_selectivity: float = 0.05
     min_length: int = 6
+    labels: tuple[str, ...] = LABELS
 
 
 def candidate_mentions(docs: DataFrame, settings: Bootstrap) -> DataFrame:
-    """``(text_key, kind, start, end, value, before, after, seed)`` for each candidate in each row.
+    """``(text_key, kind, start, end, value, before, after, labelled)`` for each candidate in each row.
 
-    ``before`` and ``after`` hold up to two words, and ``seed`` tells whether a recognizer accepts the candidate.
+    ``before`` and ``after`` hold up to two words, and ``labelled`` tells whether it is assigned to a label.
     """
     found = spans.matches(
         KIND,
         _CANDIDATE,
         before=f"reverse(slice(reverse({_words('gaps[at]')}), 1, 2))",
         after=f"slice({_words('gaps[at + 1]')}, 1, 2)",
+        labelled=_labelled(settings.labels),
     )
     texts = docs.where(f"text RLIKE {text(_CANDIDATE_SIGN)}").select(*named(text_key=TEXT_KEY, text=TEXT))
-    mentions = texts.selectExpr("text_key", f"inline({found})")
-    long_enough = mentions.where(f"end - start >= {settings.min_length}").selectExpr("*", "value AS text")
-    return store(long_enough.selectExpr("* EXCEPT (text)", f"size({spans.recognized()}) > 0 AS seed"))
+    return store(texts.selectExpr("text_key", f"inline({found})").where(f"end - start >= {settings.min_length}"))
 
 
 def discover(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
-    """``(value, confidence)`` of the candidates that are not seeds but are vouched for by confident patterns."""
-    edges, size = checkpoint_and_count(_graph(docs, mentions, settings))
+    """``(value, confidence)`` of the candidates that no recognizer accepts, but a label or pattern vouches for."""
+    values = _values(mentions, settings)
+    edges, size = checkpoint_and_count(_graph(docs, mentions, values, settings))
     discovered = edges.selectExpr("value", "double(1) AS confidence").where("false")
     for _ in range(settings.iterations if size else 0):
         believed = join_on(edges, discovered, ["value"], "left")
@@ -76,29 +98,51 @@ def discover(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataF
             )
         )
         confident = patterns.where(f"support >= {settings.min_support} AND trust >= {double(settings.min_confidence)}")
-        vouched = join_on(edges.where("NOT seed"), confident, ["side", "phrase"])
+        vouched = join_on(edges.where("typical AND NOT seed"), confident, ["side", "phrase"])
         discovered, found = checkpoint_and_count(
             vouched.groupBy("value").agg(*named(confidence="round(1 - exp(sum(ln(1 - trust))), 9)"))
         )
         if not found:
             break
-    return discovered
+    return discovered.union(values.where("seed AND NOT recognized").selectExpr("value", "double(1)"))
+
+
+def _labelled(labels: tuple[str, ...]) -> str:
+    """Whether a match is assigned to a label. A label such as ``api_key`` is itself the match before it."""
+    if not labels:
+        return "false"
+    names = "|".join("[ _-]?".join(map(re.escape, label.split())) for label in labels)
+    ending = text(rf"(?iu)(?<!\p{{L}})(?:{names}){_ASSIGNMENT}\z")
+    preceding = f"right(concat_ws('', get(found, at - 1), gaps[at]), {max(map(len, labels)) + _LONGEST_ASSIGNMENT})"
+    return f"found[at] RLIKE '[0-9]' AND {preceding} RLIKE {ending}"
+
 
+def _values(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
+    """``(value, mentions, recognized, seed)`` for each distinct candidate."""
+    counted = mentions.groupBy("value").agg(*named(mentions="count(*)", labelled="count_if(labelled)"))
+    tried = derive_once(derive(counted, text="value"), recognized=f"size({spans.recognized()}) > 0")
+    seed = f"recognized OR labelled >= greatest(1, {double(settings.min_selectivity)} * mentions)"
+    return store(tried.select("value", "mentions", "recognized", *named(seed=seed)))
 
-def _graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
-    """The edges ``(side, phrase, value, seed)`` of the patterns that are selective and have enough values."""
+
+def _graph(docs: DataFrame, mentions: DataFrame, values: DataFrame, settings: Bootstrap) -> DataFrame:
+    """The edges ``(side, phrase, value, seed, typical)`` of the patterns that are selective and have enough values.
+
+    An edge is ``typical`` if enough of the value's mentions stand in the pattern.
+    """
     contexts = mentions.selectExpr(
         "value",
-        "seed",
         "stack(4, 'before', try_element_at(before, -1), 'before', concat(get(before, 0), ' ', get(before, 1)),"
         " 'after', get(after, 0), 'after', concat(get(after, 0), ' ', get(after, 1))) AS (side, phrase)",
     )
-    edges = store(contexts.where("phrase IS NOT NULL").groupBy("side", "phrase", "value", "seed").count())
+    edges = store(contexts.where("phrase IS NOT NULL").groupBy("side", "phrase", "value").count())
     patterns = edges.groupBy("side", "phrase").agg(*named(values="count(*)", mentions="sum(count)"))
     supported = patterns.where(f"values >= {settings.min_support}")
     counted = supported.join(_occurrences(docs, supported), "phrase")
     selective = counted.where(f"mentions >= {double(settings.min_selectivity)} * count")
-    return join_on(edges.drop("count"), selective, ["side", "phrase"], "left_semi")
+    weighed = join_on(join_on(edges, selective, ["side", "phrase"], "left_semi"), values, ["value"])
+    typical = f"count >= {double(settings.min_selectivity)} * mentions"
+    return weighed.select("side", "phrase", "value", "seed", *named(typical=typical))
 
 
 def _occurrences(docs: DataFrame, phrases: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.sql import derive, derive_once, named
 from deedflow.llm.corpus import TEXT, TEXT_KEY, aside, brought_back, set_aside
 from deedflow.llm.pii import spans
-from deedflow.llm.pii.bootstrap import Bootstrap, candidate_mentions, discover
+from deedflow.llm.pii.bootstrap import KIND, Bootstrap, candidate_mentions, discover
 from deedflow.scaling.joins import join_on, lookup_table
 
 
@@ -14,8 +14,9 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     """``(doc_id, spans)`` for each row, repeated or not; other columns are ignored and an empty table stays empty.
 
     Spans are ``(kind, start, end, value)`` in code points of the whole text, however long. Recognized ones (email,
-    ip, card, phone) come first and may overlap; then comes every mention of a discovered ``identifier``. Within a
-    kind they are ordered by start. A null or empty text has none.
+    ip, card, phone) come first and may overlap; then comes each ``identifier``: a mention of a labelled or
+    discovered value, or a card or phone number that runs into other digits. Within a kind they are ordered by start.
+    A null or empty text has none.
     """
     return _with_spans(docs, [F.col("doc_id")], settings).select("doc_id", "spans")
 
@@ -40,5 +41,7 @@ def _with_spans(docs: DataFrame, carried: list[Column], settings: Bootstrap) ->
         *named(discovered="sort_array(collect_set(struct(kind, start, end, value)))")
     )
     texts = docs.select(*carried, *named(text_key=TEXT_KEY, text=TEXT))
-    both = join_on(texts.withColumn("known", F.expr(spans.recognized())), lookup_table(by_text), ["text_key"], "left")
-    return derive_once(both, spans=f"concat(known, coalesce(discovered, {spans.NO_SPANS}))")
+    searched = derive(texts, known=spans.recognized(), run_together=spans.run_together(KIND))
+    both = join_on(searched, lookup_table(by_text), ["text_key"], "left")
+    identifiers = f"sort_array(concat(run_together, coalesce(discovered, {spans.NO_SPANS})))"
+    return derive_once(both, spans=f"concat(known, {identifiers})")

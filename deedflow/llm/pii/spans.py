@@ -37,6 +37,12 @@ RECOGNIZERS = {
     "phone": Recognizer(r"\+[0-9][ ().0-9-]+[0-9]", "contains(text, '+')", f"length({_DIGITS}) BETWEEN 9 AND 15"),
 }
 
+# Card numbers as they are printed: unbroken, in four groups of four, or in groups of four, six and five.
+_PRINTED_CARD = r"(?:[0-9]{13,19}+|[3-6][0-9]{3}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5}))"
+_CARD_IN_RUN = rf"(?<![0-9])(?:(?<=[0-9][ -]){_PRINTED_CARD}(?![0-9])|{_PRINTED_CARD}(?=[ -][0-9]))"
+_NEXT_DIGIT = r"(?:[ ().-]*+[0-9])"
+_PHONE_IN_RUN = rf"\+[0-9](?={_NEXT_DIGIT}{{15}}){_NEXT_DIGIT}{{8,14}}(?=[.)]? )"
+
 
 def recognized() -> str:
     """The valid leftmost matches in the column ``text``, by kind as in ``RECOGNIZERS`` and then by start."""
@@ -47,6 +53,16 @@ def recognized() -> str:
     return let("has_digit", "text RLIKE '[0-9]'", f"concat({', '.join(per_kind)})")
 
 
+def run_together(kind: str) -> str:
+    """Cards and phone numbers in the column ``text`` that run into other digits, such as an expiry date.
+
+    The recognizers see one long number there, and reject it.
+    """
+    cards = f"filter({matches(kind, _CARD_IN_RUN)}, span -> {_PASSES_LUHN})"
+    has_long_run = f"text RLIKE {text(f'[0-9]{_NEXT_DIGIT}{{13}}')}"
+    return f"if({has_long_run}, concat({cards}, {matches(kind, _PHONE_IN_RUN)}), {NO_SPANS})"
+
+
 def matches(kind: str, pattern: str, **more: str) -> str:
     """The spans of a pattern in the column ``text``. ``more`` fields may use ``gaps[at]`` and ``gaps[at + 1]``.
 

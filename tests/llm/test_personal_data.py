@@ -37,6 +37,33 @@ def recognized(text):
     ]
 
 
+def run_together(text):
+    """Cards and phone numbers among other digits, found group by group."""
+    found = []
+    for run in re.finditer(r"[0-9]++(?:[ -][0-9]++)*+", text):
+        groups = [(run.start() + group.start(), run.start() + group.end()) for group in re.finditer("[0-9]+", run[0])]
+        sizes, at = [end - start for start, end in groups], 0
+        while at < len(groups):
+            shapes = [[size] for size in range(13, 20)] + [[4, 4, 4, 4], [4, 6, 5]] * (text[groups[at][0]] in "3456")
+            taken = next((len(shape) for shape in shapes if sizes[at : at + len(shape)] == shape), 0)
+            start, end = groups[at][0], groups[at + taken - 1][1]
+            if 0 < taken < len(groups) and passes_luhn(digits(text[start:end])):
+                found.append(("identifier", start, end))
+            at += taken or 1
+    for run in re.finditer(RULES["phone"][0], text):
+        heads = [run[0][: gap.start() + 1] for gap in re.finditer(r"[0-9][.)]? ", run[0])]
+        fitting = [head for head in heads if 9 <= len(digits(head)) <= 15]
+        if fitting and len(digits(run[0])) > 15:
+            found.append(("identifier", run.start(), run.start() + len(fitting[-1])))
+    return found
+
+
+def expected_spans(text):
+    """All spans of a text in a corpus whose only telling context is an assigned token."""
+    tokens = [("identifier", *found.span(1)) for found in re.finditer(r'(?i)token = "(\w+)"', text)]
+    return recognized(text) + sorted(tokens + run_together(text))
+
+
 def discovered(spark, texts, settings=Bootstrap()):
     spans = find_personal_data(documents(spark, texts), settings).selectExpr("doc_id", "inline(spans)")
     found = spans.where("kind = 'identifier'").orderBy("doc_id", "start").select("doc_id", "start", "end")
@@ -44,11 +71,11 @@ def discovered(spark, texts, settings=Bootstrap()):
 
 
 def test_a_corpus_has_the_spans_of_the_plain_patterns(spark, corpus_dir):
-    def expected(key, spans):
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        return key, *(listed.count(kind) for kind in RULES), sha256(listed.encode()).hexdigest(), listed
+    def expected(key, *lists):
+        listed, every = (",".join(":".join(map(str, span)) for span in spans) for spans in lists)
+        return key, *(listed.count(kind) for kind in RULES), sha256(listed.encode()).hexdigest(), every
 
-    rows = [expected(key, recognized(text)) for key, text in texts_in(corpus_dir)]
+    rows = [expected(key, recognized(text), expected_spans(text)) for key, text in texts_in(corpus_dir)]
     assert_same_rows(queries.personal_data_spans(spark, corpus_dir), rows)
 
 
@@ -57,7 +84,8 @@ def test_jumbled_fragments_have_the_spans_of_the_plain_patterns(spark):
     pieces = [*"a@._+-( é\U0001f600\n", "b.c", "x@y.z", "1", "1.2", "25.6", "256", "4222222222222", "555 0100"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(1, 14))) for _ in range(3000)]
     for row in rows_of(find_personal_data(documents(spark, texts), Bootstrap(iterations=0))):
-        assert [(span["kind"], span["start"], span["end"]) for span in row["spans"]] == recognized(texts[row["doc_id"]])
+        found = [(span["kind"], span["start"], span["end"]) for span in row["spans"]]
+        assert found == expected_spans(texts[row["doc_id"]])
 
 
 SEEDED = [f"Please reach me at user{number}@mail.example" for number in range(30)]
@@ -77,6 +105,20 @@ def test_a_phrase_that_seldom_borders_an_identifier_is_no_pattern(spark):
     assert discovered(spark, texts + ["meet me at noon " * 1000]) == []
 
 
+def test_labelled_values_are_seeds_and_teach_patterns(spark):
+    keys = [f"made{number}up" for number in range(5)]
+    forms = ['token = "{}"', "PASSWORD: {}", '{{"api_key": "{}"}}', "db_password={}", "Account number #{}"]
+    texts = [f"{form.format(key)} expires soon" for form, key in zip(forms, keys)]
+    texts += ["fake9key expires soon", "password = read_password()", "betoken: verse12", "a token of 2000000"]
+    assert discovered(spark, texts) == [*keys, "fake9key"]
+    assert discovered(spark, texts, Bootstrap(iterations=0, labels=())) == []
+
+
+def test_one_chance_mention_does_not_make_a_common_value_personal(spark):
+    texts = [*SEEDED, "Please reach me at 2020-01-01", "password: 1234567", "Please reach me at gate_22b"]
+    assert discovered(spark, texts + ["On 2020-01-01 we sold item 1234567"] * 50) == ["gate_22b"]
+
+
 def test_copies_of_one_seed_lend_no_support(spark):
     assert discovered(spark, SEEDED[:1] * 50 + [f"Please reach me at gate_{number}b" for number in range(3)]) == []
 
@@ -87,6 +129,10 @@ def test_masking_replaces_spans_and_merges_those_that_overlap(spark):
         "+4222222222222": "<PHONE>",
         "1.2.3.4@b.example and 4111 1111 1111 1112": "<EMAIL> and 4111 1111 1111 1112",
         "Please reach me at @night_owl!": "Please reach me at <IDENTIFIER>!",
+        "4111 1111 1111 1111 5555 5555 5555 4444": "<IDENTIFIER> <IDENTIFIER>",
+        "4111111111111111 12/30": "<IDENTIFIER> 12/30",
+        "+1 (555) 010-0199 192.0.2.100": "<IDENTIFIER> <IP>",
+        "1990 1991 1992 1993 1994 1995": "1990 1991 1992 1993 1994 1995",
         "": "",
         None: None,
     } | dict.fromkeys(SEEDED, "Please reach me at <EMAIL>")

@@ -9,7 +9,7 @@ import corpus_pipeline
 from deedflow.llm import queries
 from deedflow.llm.corpus import read_table
 from tests.brute_force.jobs import components
-from tests.llm.test_personal_data import recognized
+from tests.llm.test_personal_data import expected_spans
 from tests.llm.test_simhash import near_pairs, simhash
 from tests.support import rows_of, stored_rows
 
@@ -38,8 +38,8 @@ def test_each_stage_acts_on_all_that_its_predecessor_kept(spark, corpus_dir, tok
     items = [row["text"].lower() for row in stored_rows(corpus_dir, "benchmark") if len(row["text"] or "") > 20]
     assert set(unleaked) == {row for row in distinct if not any(map(row[1].lower().__contains__, items))}
 
-    assert len(masked) == len(unleaked) and not any(recognized(text) for _, text in masked)
-    assert {row for row in unleaked if not recognized(row[1])} <= set(masked)
+    assert len(masked) == len(unleaked) and not any(expected_spans(text) for _, text in masked)
+    assert {row for row in unleaked if not expected_spans(row[1])} <= set(masked)
     assert all(row["n_chars"] == (None if row["text"] is None else len(row["text"])) for row in rows_of(given[-1]))
 
     decoded = [(row["doc_id"], tokenizer.decode(row["ids"], skip_special_tokens=False)) for row in encoded]
