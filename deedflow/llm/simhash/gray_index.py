@@ -12,6 +12,7 @@ The sorted entries are cut into cells of equal size, so a crowded bucket simply
 the cells are tables that Spark descends by joins; those below are arrays in the task that holds a pair of cells.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -29,24 +30,28 @@ from deedflow.scaling.ordering import number_rows
 
 _CHILDREN_IN_CELL = 4
 _SEARCHES_AT_ONCE = 1 << 16
+# Sorting and storing an entry is reckoned to cost as much as following this many branches of the tree.
+_ENTRY_COST = 128
+_MOST_AGREEING_BLOCKS = 4
 
 
 @dataclass(frozen=True)
 class IndexShape:
     """How the work is cut up; no setting changes the result.
 
-    One more of ``agreeing_blocks`` gives more entries per fingerprint but far smaller buckets, which pays from
-    about 10^10 distinct fingerprints.
+    One more of ``agreeing_blocks`` gives more entries per fingerprint but far smaller buckets. Unless it is given,
+    it follows the number of fingerprints.
     """
 
-    agreeing_blocks: int = 1
+    agreeing_blocks: int | None = None
     cell_size: int = 16_384
     children_above_cells: int = 64
 
 
 def near_links(fingerprints: DataFrame, max_distance: int, shape: IndexShape = IndexShape()) -> DataFrame:
     """Edges ``(a, b)`` between distinct values of ``fingerprint`` that connect just what all near pairs would."""
-    keys = (f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in _block_masks(max_distance, shape.agreeing_blocks))
+    agreeing = shape.agreeing_blocks or cheapest_agreeing_blocks(fingerprints.count(), max_distance)
+    keys = (f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in _block_masks(max_distance, agreeing))
     entries = fingerprints.selectExpr(f"explode({array(keys)}) AS bucket", "fingerprint", "fingerprint AS gray_rank")
     for shift in (1, 2, 4, 8, 16, 32):
         entries = derive(entries, gray_rank=f"gray_rank ^ shiftrightunsigned(gray_rank, {shift})")
@@ -71,6 +76,22 @@ def near_links(fingerprints: DataFrame, max_distance: int, shape: IndexShape = I
     return loaded.select("one", "other").mapInArrow(search, "a long, b long")
 
 
+def cheapest_agreeing_blocks(fingerprints: int, max_distance: int) -> int:
+    """The number of agreeing blocks with the least expected work for so many random fingerprints.
+
+    A bucket's tree tells its members apart by as many bits as their count has, and a search follows every branch
+    that differs in at most ``max_distance`` of those.
+    """
+
+    def work(agreeing: int) -> int:
+        blocks = max_distance + agreeing
+        depth = max(0, fingerprints.bit_length() - 64 * agreeing // blocks)
+        branches = sum(math.comb(depth, differing) for differing in range(max_distance + 1))
+        return math.comb(blocks, agreeing) * (_ENTRY_COST + branches)
+
+    return min(range(1, _MOST_AGREEING_BLOCKS + 1), key=work)
+
+
 def _block_masks(max_distance: int, agreeing: int) -> list[int]:
     """The bits of each choice of ``agreeing`` blocks, as signed numbers."""
     count = max_distance + agreeing

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from deedflow.llm import queries
 from deedflow.llm.simhash.dedup import drop_near_duplicates
-from deedflow.llm.simhash.gray_index import GrayTree, IndexShape, near_links
+from deedflow.llm.simhash.gray_index import GrayTree, IndexShape, cheapest_agreeing_blocks, near_links
 from tests.brute_force.jobs import components
 from tests.llm.corpora import prose, texts_in
 from tests.support import assert_same_rows, frame
@@ -36,7 +36,13 @@ def test_groups_match_brute_force(spark, corpus_dir):
 
 @pytest.mark.parametrize(
     ("distance", "shape"),
-    [(3, IndexShape()), (3, IndexShape(1, 37, 4)), (2, IndexShape(2, 100, 8)), (0, IndexShape(1, 200, 2))],
+    [
+        (3, IndexShape()),
+        (3, IndexShape(1, 37, 4)),
+        (3, IndexShape(3)),
+        (2, IndexShape(2, 100, 8)),
+        (0, IndexShape(1, 200, 2)),
+    ],
 )
 def test_the_index_loses_no_link_even_where_a_third_crowd_together(spark, as_on_a_cluster, distance, shape):
     chance = random.Random(1)
@@ -52,6 +58,11 @@ def test_the_index_loses_no_link_even_where_a_third_crowd_together(spark, as_on_
     assert found == components(near_pairs(signed, distance))
 
 
+def test_a_larger_corpus_gets_narrower_buckets():
+    assert [cheapest_agreeing_blocks(count, 3) for count in (0, 10**7, 10**9, 10**11)] == [1, 1, 2, 3]
+    assert cheapest_agreeing_blocks(10**11, 0) == 1
+
+
 def test_each_bit_is_held_once_on_the_way_to_a_leaf():
     tree = GrayTree(np.array([0b1000, 0b1001, 0b1011, 0b1010, 0b1110], np.int64))
     assert [(masks & 0b1111).tolist() for masks in tree.masks] == [[0b11] * 4 + [0], [0b0100, 0b0111], [0b1000]]
