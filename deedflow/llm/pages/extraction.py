@@ -74,7 +74,6 @@ def _outlines(pages: DataFrame) -> DataFrame:
     return store(
         derive(
             parsed,
-            row="monotonically_increasing_id()",
             host=f"regexp_extract(lower(url), {text(_HOST)})",
             content_hash="xxhash64(filter(blocks, block -> block.content))",
         )
