@@ -32,15 +32,15 @@ def commune_yearly_prices(mutations: DataFrame) -> DataFrame:
             "typologie",
             "year(datemut) AS sale_year",
             "idmutation",
-            # Doubles hold whole cents and their quarters exactly, and are much faster than decimals.
-            "double(bigint(valeur_fonciere * 100)) AS cents",
+            # Whole cents are much faster than decimals, and need one histogram fewer than doubles.
+            "bigint(valeur_fonciere * 100) AS cents",
         )
         .distinct()
     )
     fractions = {"q1_price": 0.25, "median_price": 0.5, "q3_price": 0.75}
     year_before = f"PARTITION BY {', '.join(market)} ORDER BY sale_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
     quartiles = exact_quantiles(deals, [*market, "sale_year"], "cents", fractions).selectExpr(
-        *market, "sale_year", "size AS deals", *(f"{name} / 100 AS {name}" for name in fractions)
+        *market, "sale_year", "size AS deals", *(f"double({name}) / 100 AS {name}" for name in fractions)
     )
     return derive(quartiles, median_ratio=f"median_price / max(median_price) OVER ({year_before})")
 

@@ -26,9 +26,9 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group: its ``size``, and one exact quantile of the non-null ``value`` per fraction.
 
-    Quantiles are interpolated linearly at position ``fraction * (size - 1)``; those of decimals stay
-    exact decimals. ``totals`` maps further output names to ``(function, column)`` with function ``sum``,
-    ``min`` or ``max``.
+    Quantiles are interpolated linearly at position ``fraction * (size - 1)``; those of decimals and
+    integers are exact decimals. ``totals`` maps further output names to ``(function, column)`` with function
+    ``sum``, ``min`` or ``max``.
 
     Spark's ``percentile`` holds all of a group's values in one buffer. Here a logarithmic histogram finds
     the few buckets that hold the wanted ranks, and only their distinct values are sorted.
@@ -46,7 +46,8 @@ def exact_quantiles(
     for coarse, fine in pairwise([*grains, value]):
         wanted = ranked.where(is_wanted).drop("_rows")
         inside = join_on(values.select(*keys, coarse, fine), wanted, [*keys, coarse])
-        counted = inside.groupBy(*wanted.columns, fine).agg(*named(_rows="count(*)"))
+        # A group has at most two wanted buckets per fraction, so sorting and interpolating can share one shuffle.
+        counted = inside.groupBy(*wanted.columns, fine).agg(*named(_rows="count(*)")).repartition(*keys)
         in_order = f"PARTITION BY {', '.join(keys)}, {coarse} ORDER BY {fine}"
         ranked = derive(counted, _before=f"_before + sum(_rows) OVER ({in_order}) - _rows")
     quantiles = {name: _interpolate(value, position) for name, position in positions.items()}

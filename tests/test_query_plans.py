@@ -83,6 +83,10 @@ def test_an_extract_reads_successful_bodies_and_wide_records_once(plans_along_th
     assert len(scans_of("voie", plans)) == 1
 
 
+def test_quartiles_of_prices_need_one_histogram_and_share_their_last_shuffle(plans_along_the_way):
+    assert plans_along_the_way("commune_yearly_prices")[-1].count("Exchange hashpartitioning") <= 5
+
+
 def test_curating_shuffles_the_row_ids_once(plans_along_the_way):
     plans = plans_along_the_way("curate_staged_folders")
     assert len([found for plan in plans for found in re.findall(r"hashpartitioning\([^)]*idg#", plan)]) == 1
