@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.sql import array, derive, derive_once, double, let, named, record, text
 from deedflow.llm.corpus import TEXT, TEXT_KEY, brought_back, set_aside
-from deedflow.scaling.checkpoints import checkpoint
+from deedflow.scaling.checkpoints import checkpoint, store
 from deedflow.scaling.joins import join_on, lookup_table, probably_among, union_all
 
 NUMBER_WORDS = """
@@ -91,9 +91,22 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     telling = checkpoint(wanted.where(f"size(filter(kinds, kind -> NOT {_is_slot('kind')})) >= {_MIN_FIXED_TOKENS}"))
 
     windows = _windows(_readings(docs.select(*named(text_key=TEXT_KEY, text=TEXT))), "text_key", widths, like=telling)
-    hits = windows.selectExpr("text_key", "hash", "at AS text_at", "tokens AS found")
-    matches = join_on(hits.distinct(), telling, ["hash"])
-    return _leaks_in(_consistent_runs(matches, matching), matching)
+    sieved = windows.selectExpr("text_key", "hash", "at AS text_at", "tokens AS found").distinct()
+    hits = store(_with_excerpts(join_on(sieved, telling.select("hash").distinct(), ["hash"], "left_semi")))
+    matches = join_on(hits.drop("text_key").distinct(), telling, ["hash"])
+    leaks = _leaks_in(_consistent_runs(matches, matching), matching)
+    return join_on(hits.select("text_key", "excerpt").distinct(), leaks, ["excerpt"]).drop("excerpt")
+
+
+def _with_excerpts(hits: DataFrame) -> DataFrame:
+    """Count ``text_at`` from each text's first hit, and add ``excerpt``: 128 bits that identify all its hits.
+
+    Texts that quote the same passage have the same excerpt, which is judged once. So a phrase common to many
+    documents and many items, such as an instruction, does not pair all of the former with all of the latter.
+    """
+    per_text = "OVER (PARTITION BY text_key)"
+    halves = (f"bit_xor(xxhash64({half}, text_at, hash, found)) {per_text}" for half in range(2))
+    return derive(derive(hits, text_at=f"text_at - min(text_at) {per_text}"), excerpt=array(halves))
 
 
 def _readings(texts: DataFrame) -> DataFrame:
@@ -144,16 +157,16 @@ def _windows(readings: DataFrame, owner: str, widths: list[int], like: DataFrame
 
 
 def _consistent_runs(matches: DataFrame, matching: Matching) -> DataFrame:
-    """``(text_key, item, covered, copied)``: the item's places that a consistent run matches, and matches literally."""
+    """``(excerpt, item, covered, copied)``: the item's places that a consistent run matches, and matches literally."""
     slot = record(place="at + step", kind="kind", asked="tokens[step]", found="found[step]")
     described = matches.selectExpr(
-        "text_key",
+        "excerpt",
         "item",
         "text_at - at AS offset",
         "tokens = found AS literal",
         f"explode(transform(kinds, (kind, step) -> {slot})) AS token",
     )
-    runs = described.groupBy("text_key", "item", "offset").agg(
+    runs = described.groupBy("excerpt", "item", "offset").agg(
         *named(
             covered="collect_set(token.place)",
             copied="collect_set(token.place) FILTER (WHERE literal)",
@@ -167,13 +180,13 @@ def _consistent_runs(matches: DataFrame, matching: Matching) -> DataFrame:
 
     conflicts = f"{surplus('slots', 'asked')} + {surplus(f'filter(slots, slot -> slot.kind = {_NAME})', 'found')}"
     consistent = f"size(slots) - ({conflicts}) >= {double(matching.min_consistency)} * size(slots)"
-    return runs.selectExpr("text_key", "item", f"if({consistent}, covered, copied) AS covered", "copied")
+    return runs.selectExpr("excerpt", "item", f"if({consistent}, covered, copied) AS covered", "copied")
 
 
 def _leaks_in(runs: DataFrame, matching: Matching) -> DataFrame:
-    """``(text_key, leaks)`` for the texts whose runs, taken together, hold enough of some item."""
-    places = runs.selectExpr("text_key", "item", "copied", "explode(covered) AS place")
-    totals = places.groupBy("text_key", "item").agg(
+    """``(excerpt, leaks)`` for the excerpts whose runs, taken together, hold enough of some item."""
+    places = runs.selectExpr("excerpt", "item", "copied", "explode(covered) AS place")
+    totals = places.groupBy("excerpt", "item").agg(
         *named(
             covered="size(collect_set(place))",
             copied="size(collect_set(place) FILTER (WHERE array_contains(copied, place)))",
@@ -184,7 +197,7 @@ def _leaks_in(runs: DataFrame, matching: Matching) -> DataFrame:
         f"copied >= {enough} OR covered >= greatest({enough}, {double(matching.min_coverage)} * item.tokens)"
     )
     leak = record(item_id="item.item_id", coverage="covered / item.tokens", reparameterised="copied < covered")
-    return leaks.groupBy("text_key").agg(F.expr(f"sort_array(collect_list({leak})) AS leaks"))
+    return leaks.groupBy("excerpt").agg(F.expr(f"sort_array(collect_list({leak})) AS leaks"))
 
 
 def _is_slot(kind: str) -> str:

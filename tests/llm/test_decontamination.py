@@ -2,7 +2,7 @@
 
 import re
 
-from deedflow.llm import queries
+from deedflow.llm import decontamination, queries
 from deedflow.llm.decontamination import find_contamination
 from tests.llm.corpora import QUESTION, documents, prose, texts_in
 from tests.support import assert_same_rows, frame, rows_of, stored_rows
@@ -59,6 +59,16 @@ def test_part_of_a_long_item_counts_from_thirteen_tokens(spark):
     assert leaks_in(spark, texts, [" ".join(words)]) == [[], [(0, False)], [(0, False)]]
 
 
+def test_a_phrase_of_many_documents_meets_the_items_once(spark, monkeypatch):
+    joined, judge = [], decontamination._consistent_runs
+    monkeypatch.setattr(decontamination, "_consistent_runs", lambda rows, how: joined.append(rows) or judge(rows, how))
+    phrase = "which of the following best describes the passage"
+    items = [f"{phrase} asked {prose(seed, 20)}" for seed in range(50)]
+    texts = [f"{prose(seed, seed)} {phrase}" for seed in range(100, 300)]
+    assert leaks_in(spark, [items[7], *texts], items) == [[(7, False)]] + [[]] * len(texts)
+    assert joined[0].count() < 10 * len(items)
+
+
 def test_a_question_is_found_across_the_pieces_of_a_long_text(spark):
     texts = [f"{'word ' * before}{SHORT}{' word' * after}" for before in range(16_376, 16_386) for after in (0, 9)]
     assert leaks_in(spark, texts, [SHORT]) == [[(0, False)]] * len(texts)
