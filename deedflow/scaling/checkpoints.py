@@ -2,15 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
+from contextlib import nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from deedflow.functions.sql import named
+from deedflow.session import setting
 from deedflow.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -51,18 +56,25 @@ def checkpoint_and_measure(frame: DataFrame, **aggregates: str) -> tuple[DataFra
     return checkpoint(frame.observe(observation, *named(**aggregates))), observation.get
 
 
-def store(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now, once, into a scratch table, from which each later use reads only its own columns."""
+def store(frame: DataFrame, free_shuffles: bool = False, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``frame`` now, once, into a scratch table, from which each later use reads only its own columns.
+
+    ``free_shuffles`` has Spark drop the shuffle files of the computation at once, not at some later garbage
+    collection. A filter on the columns in ``partition_by`` opens only the files that it needs.
+    """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    frame.write.parquet(path, compression="zstd")
+    with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true") if free_shuffles else nullcontext():
+        frame.write.parquet(path, compression="zstd", partitionBy=list(partition_by))
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def store_and_measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def store_and_measure(
+    frame: DataFrame, free_shuffles: bool = False, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """Store ``frame`` and evaluate whole-table aggregates in the same pass."""
     observation = Observation()
-    return store(frame.observe(observation, *named(**aggregates))), observation.get
+    return store(frame.observe(observation, *named(**aggregates)), free_shuffles), observation.get
 
 
 def checkpoint_and_count(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
