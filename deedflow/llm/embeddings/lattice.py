@@ -23,8 +23,8 @@ def _shortest_vectors() -> np.ndarray:
 # The 240 steps from a lattice point to those whose cells share a face with its own.
 ROOTS = _shortest_vectors()
 
-# Projections are scaled to the length of a root. Only their direction counts, and the cells then fill evenly.
-_RADIUS = math.sqrt(2)
+# Only a projection's direction counts. At this length it falls into the cells of the roots, and fills them evenly.
+_RADIUS = 1.2
 _TRIAL_PAIRS = 2_000
 
 

@@ -1,11 +1,13 @@
-"""What the embedding operators share: which vectors are usable, and reading them as matrices."""
+"""What the embedding operators share: which vectors are usable, reading them as matrices, and exact sums."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
+from deedflow.functions.sql import named
 from deedflow.llm.tasks import portions
 
 # Whether no entry is null, NaN or infinite. A null entry makes array_contains null, and NaN is the greatest number.
@@ -13,7 +15,11 @@ IS_FINITE = """coalesce(size(embedding) = 0 OR (
     NOT array_contains(embedding, float('inf'))
     AND array_max(embedding) < float('inf') AND array_min(embedding) > float('-inf')), false)"""
 
+WHOLE_NUMBER = pa.decimal128(38, 0)
+
 _PORTION_ENTRIES = 1 << 17
+# A total travels as two digits of this base, so that Spark's 38 decimal places can add totals of any size.
+_DIGIT = 2**96
 
 
 def as_matrix(vectors: pa.Array, width: int, padding: float = 0) -> np.ndarray:
@@ -30,3 +36,21 @@ def in_portions(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.R
     """The rows in runs whose vectors are few enough to be worked on within the processor's cache."""
     for batch in batches:
         yield from (batch[rows] for rows in portions(batch[column], _PORTION_ENTRIES))
+
+
+def exact_total(vectors: DataFrame, summand: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+    """Add up, in Python's integers, the integer arrays that ``summand`` makes of each portion of a lone column.
+
+    Each task emits one such array and Spark adds them place by place, so only the sum is collected.
+    """
+    (column,) = vectors.columns
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = sum(summand(portion[column]).astype(object) for portion in in_portions(batches, column))
+        if isinstance(totals, np.ndarray):
+            high, low = (pa.array(digits, WHOLE_NUMBER) for digits in (totals // _DIGIT, totals % _DIGIT))
+            yield pa.record_batch({"place": np.arange(len(totals)), "high": high, "low": low})
+
+    partial = vectors.mapInArrow(add_up, "place long, high decimal(38,0), low decimal(38,0)")
+    added = partial.groupBy("place").agg(*named(high="sum(high)", low="sum(low)"))
+    return np.array([int(high) * _DIGIT + int(low) for _, high, low in sorted(added.collect())], object)

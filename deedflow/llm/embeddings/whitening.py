@@ -9,22 +9,19 @@ In floating point that difference would cancel badly. In integers it loses nothi
 how the rows are partitioned. Only one total per pair of dimensions reaches Spark's driver, for ``eigh``.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from deedflow.functions.sql import double, named
-from deedflow.llm.embeddings.vectors import IS_FINITE, as_matrix, in_portions
+from deedflow.functions.sql import double
+from deedflow.llm.embeddings.vectors import IS_FINITE, WHOLE_NUMBER, as_matrix, exact_total
 from deedflow.llm.tasks import map_column, prepare_workers
 from deedflow.scaling.checkpoints import store_and_measure
 
 _GRID_EDGE = 2**61
-# A total travels as two digits of this base, so that Spark's 38 decimal places can add totals of any size.
-_DIGIT = 2**96
-_WHOLE = pa.decimal128(38, 0)
 
 
 @dataclass(frozen=True)
@@ -86,15 +83,12 @@ def fit_whitening(embeddings: DataFrame, components: int, grid: Grid = Grid()) -
     fewer, and none for one point or an empty table. Among equal eigenvalues the order is that of ``eigh``.
     """
     prepare_workers(embeddings.sparkSession)
-    points, measured = store_and_measure(
-        grid.points(embeddings).select("point").distinct(), count="count(*)", width="coalesce(max(size(point)), 0)"
-    )
-    count, width = measured["count"], measured["width"]
+    points, count, width = _distinct(grid.points(embeddings).select("point"), grid.offset)
     if not width:
         return Whitening(grid, count, np.zeros(0, object), np.zeros((0, 0)), np.zeros(0), np.zeros((0, 0)))
 
     def total(summand: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        return _exact_total(points, lambda column: summand(as_matrix(column, width, grid.offset)))
+        return exact_total(points, lambda column: summand(as_matrix(column, width)))
 
     sums = total(lambda x: _widened(x, lambda largest: largest * len(x)).sum(axis=0))
     centre = (sums // count).astype(np.int64)
@@ -116,7 +110,7 @@ def whiten(embeddings: DataFrame, model: Whitening) -> DataFrame:
         points = as_matrix(column, len(fitted.sums), fitted.grid.offset)
         deviations, whitened = fitted.deviations(points), fitted.project(points)
         starts = np.arange(len(points) + 1, dtype=np.int32) * whitened.shape[1]
-        exact = pa.array(np.where(deviations < 10**38, deviations, None), _WHOLE)
+        exact = pa.array(np.where(deviations < 10**38, deviations, None), WHOLE_NUMBER)
         return [exact, pa.ListArray.from_arrays(starts, whitened.ravel())]
 
     return map_column(model.grid.points(embeddings), apply, "deviation decimal(38,0), whitened array<double>")
@@ -131,7 +125,7 @@ def pair_squares(centred: np.ndarray) -> np.ndarray:
 def polarise(squares: np.ndarray, rest: np.ndarray, count: int) -> np.ndarray:
     """The covariance matrix from the ``pair_squares`` of ``count`` points whose dimensions still add up to ``rest``."""
     a, b = np.triu_indices(len(rest))
-    # These are the variances times the squared count, and so whole. A dimension paired with itself has four times its own.
+    # Variances times the squared count are whole. A dimension paired with itself has four times its own.
     of_pair = count * squares - (rest[a] + rest[b]) ** 2
     of_one = of_pair[a == b] // 4
     covariance = np.empty((len(rest), len(rest)))
@@ -139,6 +133,16 @@ def polarise(squares: np.ndarray, rest: np.ndarray, count: int) -> np.ndarray:
     return covariance
 
 
+def _distinct(points: DataFrame, zero: int) -> tuple[DataFrame, int, int]:
+    """The distinct points, stored, with their number and width. Points may become equal by being filled up."""
+    widths = {"width": "coalesce(max(size(point)), 0)", "narrowest": "coalesce(min(size(point)), 0)"}
+    points, found = store_and_measure(points.distinct(), free_shuffles=True, count="count(*)", **widths)
+    if found["narrowest"] == found["width"]:
+        return points, found["count"], found["width"]
+    filled = f"concat(point, array_repeat({zero}L, {found['width']} - size(point))) AS point"
+    return _distinct(points.selectExpr(filled), zero)
+
+
 def _leading_axes(covariance: np.ndarray, components: int) -> tuple[np.ndarray, np.ndarray]:
     eigenvalues, axes = (part[..., ::-1] for part in np.linalg.eigh(covariance))
     rounding = eigenvalues[0] * len(eigenvalues) * np.finfo(float).eps
@@ -153,26 +157,13 @@ def _identity_error(model: Whitening, total: Callable[[Callable], np.ndarray]) -
 
     def moments(points: np.ndarray) -> np.ndarray:
         whitened = model.project(points)
-        return np.array([int(moment * unit) for moment in np.append(whitened.sum(axis=0), whitened.T @ whitened)], object)
+        added = np.append(whitened.sum(axis=0), whitened.T @ whitened)
+        return np.array([int(moment * unit) for moment in added], object)
 
     mean, products = np.split(total(moments).astype(float) / unit / model.count, [size])
     return float(np.abs(products.reshape(size, size) - np.outer(mean, mean) - np.eye(size)).max())
 
 
-def _exact_total(points: DataFrame, summand: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
-    """The sum, in Python's integers, of the integer arrays that ``summand`` makes of each portion of points."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = sum(summand(portion["point"]).astype(object) for portion in in_portions(batches, "point"))
-        if isinstance(totals, np.ndarray):
-            digits = {"high": pa.array(totals // _DIGIT, _WHOLE), "low": pa.array(totals % _DIGIT, _WHOLE)}
-            yield pa.record_batch({"place": np.arange(len(totals)), **digits})
-
-    partial = points.mapInArrow(add_up, "place long, high decimal(38,0), low decimal(38,0)")
-    added = partial.groupBy("place").agg(*named(high="sum(high)", low="sum(low)"))
-    return np.array([int(high) * _DIGIT + int(low) for _, high, low in sorted(added.collect())], object)
-
-
 def _widened(integers: np.ndarray, bound: Callable[[int], int]) -> np.ndarray:
     """As Python's integers if a result, whose ``bound`` follows from the largest entry, might overflow 64 bits."""
     return integers if bound(int(np.abs(integers).max(initial=0))) < 2**63 else integers.astype(object)

@@ -5,9 +5,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.functions.sql import derive, named
+from deedflow.functions.sql import array, derive, double, named
 from deedflow.llm.corpus import on_all_cores, read_table
 from deedflow.llm.decontamination import find_contamination
+from deedflow.llm.embeddings.dedup import near_duplicate_vectors
+from deedflow.llm.embeddings.whitening import Grid, fit_whitening, whiten
 from deedflow.llm.licenses.scan import scan_licenses
 from deedflow.llm.pages.extraction import extract_main_text
 from deedflow.llm.pii import bootstrap, spans
@@ -22,6 +24,8 @@ from deedflow.llm.toxicity.scoring import HELD_OUT, THRESHOLD, score_toxicity, t
 
 CONTEXT_TOKENS = 1024
 SHARDS = 40
+WHITENED_COMPONENTS = 16
+WHITENING_GRID = Grid(scale=64, offset=1_000_000)
 
 
 def default_vocabulary(folder: str | None = None) -> Vocabulary:
@@ -117,5 +121,32 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite embedding's leading whitened coordinates, one per row, with the figures that vouch for them.
+
+    A ``deviation`` too large for 64 bits is null here; ``whiten`` returns it whole.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = fit_whitening(embeddings, WHITENED_COMPONENTS, WHITENING_GRID)
+    coordinates = whiten(embeddings, model).selectExpr(
+        "vec_id", "try_cast(deviation AS bigint) AS deviation", "posexplode(whitened) AS (place, whitened)"
+    )
+    return coordinates.selectExpr(
+        "vec_id",
+        "place + 1 AS component",
+        f"{model.count}L AS n",
+        "deviation",
+        "whitened",
+        f"get({array(map(double, model.explained), 'double')}, place) AS explained",
+        f"{double(model.identity_error)} AS identity_error",
+    )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near duplicates and their smallest id; the one with that id is kept."""
+    groups = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    return derive(groups, kept="vec_id <=> component_id")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"))

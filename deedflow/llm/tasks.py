@@ -59,6 +59,20 @@ def portions(column: pa.Array, size: int = PORTION_SIZE) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(edges))
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Rows sorted by numeric key columns, in pieces that part no group, each with the edges of its groups."""
+    unfinished = None
+    for batch in filter(len, batches):
+        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+        changes = np.logical_or.reduce([np.diff(rows[name].to_numpy()) != 0 for name in key])
+        edges = [0, *(np.flatnonzero(changes) + 1).tolist()]
+        if edges[-1]:
+            yield rows[: edges[-1]], edges
+        unfinished = rows[edges[-1] :]
+    if unfinished is not None:
+        yield unfinished, [0, len(unfinished)]
+
+
 def release_memory() -> None:
     """Give back what Arrow has freed, which a process would otherwise hold on to while it waits for more work."""
     pa.default_memory_pool().release_unused()

@@ -1,5 +1,6 @@
-"""Small corpora with odd rows. All texts, addresses, numbers and insults are made up for the tests."""
+"""Small corpora with odd rows. All texts, addresses, numbers, insults and chat turns are made up for the tests."""
 
+import math
 import random
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from tests.support import arrow_table, frame
 # Columns named like those that the operators make or work with.
 CLASHING = (
     "row score fingerprint component_id identity leader text_key spans known discovered leaks ids words size shard "
-    "slot hash host blocks count toxic"
+    "slot hash host blocks count toxic point key node copies cell clique depth"
 ).split()
 
 _SCHEMAS = {
@@ -17,6 +18,8 @@ _SCHEMAS = {
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
+    "embeddings": "vec_id long, embedding array<float>",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 
 QUESTION = "Anna buys 12 apples at the market and gives 5 of them to Boris. How many apples does Anna have left over?"
@@ -53,6 +56,26 @@ ODD_TEXTS = [
 ]
 
 
+ODD_VECTORS = [
+    *enumerate([None, [], [0, 0, 0], [1, None, 0], [math.nan, 1, 0], [1, math.inf, 0], [-math.inf, 1, 0]]),
+    *enumerate([[1, 0.1, 0], [1, 0.1, 0], [2, 0.2], [1e-30, 0, -0.0], [0, -1, 0.5], [0, -1, 0.4, 0.1], [-1, 0, 3]], 10),
+    *[(20, [0.3, 1, -1])] * 2,
+    (20, [-1, -1, -1]),
+    (None, [0, -1, 0.45]),
+    (None, [0, 0, 0, 1]),
+    (None, None),
+]
+
+ODD_TURNS = [
+    *[(key, 0, "user", "Hello") for key in (-7, -5, 0, 1, 2, 3, 9)],
+    *[(1, 1, "assistant", "b"), (1, 1, "assistant", "a"), (2, 1, "assistant", "a"), (2, 5, "assistant", "b")],
+    *[(3, 1, "user", "again")] * 2,
+    *[(4, None, None, None), (4, None, "user", "Hello"), (5, 7, "", ""), (6, 0, "use", "rHello")],
+    *[(key, 0, "user", "é\U0001f600" * 500_000) for key in (7, 8)],
+    *[(key, turn, "user", str(turn % 3)) for key in (10, 11) for turn in range(300 + key)],
+]
+
+
 def odd_tables():
     texts = list(enumerate(ODD_TEXTS + [prose(3, 80)] * 12 + [prose(seed, 60) for seed in range(10, 16)], start=-2))
     texts += [(100, prose(4, 70))] * 2 + [(100, prose(5, 70)), (None, prose(3, 80)), (None, prose(6, 55)), (None, None)]
@@ -65,12 +88,14 @@ def odd_tables():
         "labels": [(None, 1, 1), (1, None, None), (2, 1, 0), (2, 1, 0), (3, 0, 7), (999, 1, 1)],
         "benchmark": [(1, QUESTION), (1, QUESTION), (2, None), (None, ""), (3, "one")],
         "pages": [dict(zip(("page_id", "url", "html"), row)) | extra for row in pages],
+        "embeddings": [dict(zip(("vec_id", "embedding"), row)) | extra for row in ODD_VECTORS],
+        "conversations": [dict(zip(("conv_id", "turn", "role", "text"), row)) | extra for row in ODD_TURNS],
     }
 
 
 def write_folder(folder, tables):
     for name, schema in _SCHEMAS.items():
-        if name in ("documents", "pages"):
+        if name not in ("labels", "benchmark"):
             schema += "".join(f", {column} string" for column in CLASHING)
         pq.write_table(arrow_table(tables.get(name, []), schema), f"{folder}/{name}.parquet")
     return str(folder)
