@@ -2,7 +2,6 @@
 
 import http.client
 import math
-import threading
 import time
 import urllib.error
 import urllib.parse
@@ -10,31 +9,32 @@ import urllib.request
 from abc import ABC, abstractmethod
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from deedflow.functions.replies import QUOTA_EXHAUSTED, THROTTLED_STATUSES
+from deedflow.functions.replies import QUOTA_EXHAUSTED, THROTTLED
 from deedflow.functions.sql import derive, named
-from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_count
+from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_measure, store
+from deedflow.scaling.joins import broadcast_if_small, checkpoint_and_weigh, union_all
 from deedflow.scaling.ordering import number_rows
 from deedflow.scaling.workers import supply_library
 from deedflow.schemas import RESPONSES
+from deedflow.sources.pacing import SECOND, Ask, Lane, Orders, RateControl, now
 from deedflow.sources.revisions import Revisions
 from deedflow.sources.transport import REQUEST_KEY, answer, receipts
 
 _LOG = f"{RESPONSES}, sent_at timestamp, run int"
+_TILE = ["region_id", "tile_path"]
+_REPLIES_PER_BATCH = 32
 
 # Takes a request body and the filters, returns status and reply text, and raises OSError without a reply.
 Sender = Callable[[str, Mapping[str, str]], tuple[int, str]]
-# Takes a request as a dict and returns the columns of its reply.
-Ask = Callable[[dict], dict]
 
 
 class Quota(NamedTuple):
@@ -67,6 +67,9 @@ class _SendingTransport(ABC):
 
     An archive holds one crawl: to continue a stopped one pass ``resume``, and what it already answers costs no quota
     again. A task that is lost repeats its requests, which a search can bear. Keep speculation off to hold the limits.
+
+    Each task is a lane with an equal share of the limits, so together they hold without talking to each other. No
+    portion or wave waits for a retry: it keeps its slot in its lane, and is sent with whatever job runs when it is due.
     """
 
     retries_itself = True
@@ -75,18 +78,39 @@ class _SendingTransport(ABC):
         self._revisions, self._limits = Revisions(spark, archive_root), limits
         if self._revisions.current() and not resume:
             raise FileExistsError(f"{archive_root} already holds a crawl; resume it or choose a new archive")
+        cores, quota = spark.sparkContext.defaultParallelism, limits.quota
+        self._lanes = min(limits.in_flight, cores, quota.requests if quota else cores)
+        self._spacing = math.ceil(SECOND * quota.seconds / (quota.requests // self._lanes)) if quota else 0
+        self.control = RateControl(self._lanes)
         self._allowance = math.inf if limits.allowance is None else limits.allowance
-        self._run = self.log().selectExpr("coalesce(max(run), 0) + 1").first()[0]
+        so_far = self.log().selectExpr("coalesce(max(run), 0) + 1", "coalesce(max(unix_micros(fetched_at)), 0)")
+        self._run, self._resumed_after = so_far.first()
         self._from_earlier_runs = checkpoint(receipts(self.archive()))
         self._last_wave: list[int] = []
+        # The retries that are not due yet. There are never more than may be in flight.
+        self._waiting: list[DataFrame] = []
 
     def send(self, requests: DataFrame) -> DataFrame:
-        # The last wave has already answered the retries in this one.
+        # The last wave has already answered some of the retries in this one.
         stored, self._last_wave = self._last_wave, []
-        for portion in self._portions(requests.join(self._receipts(stored), REQUEST_KEY, "left_anti")):
-            with self._revisions.begin() as revision:
-                revision.write("responses", derive(self._exchange(portion, revision.number), run=str(self._run)))
-            self._last_wave.append(revision.number)
+        unanswered, wave = checkpoint_and_measure(
+            self._equip(requests.join(self._receipts(stored), REQUEST_KEY, "left_anti")),
+            count="count(*)",
+            retries="count_if(attempt > 1)",
+            delay=f"coalesce(ceil(max(retry_delay) * {SECOND}), 0)",
+        )
+        if wave["retries"]:
+            # These were still waiting when an earlier run stopped.
+            time.sleep(max(0, self._resumed_after + wave["delay"] - now()) / SECOND)
+        allowed = min(wave["count"], self._allowance)
+        self._allowance -= allowed
+        for portion in self._portions(unanswered, wave["count"], allowed):
+            while portion is not None:
+                portion = self._run_job([portion], wave["delay"])
+        if self._waiting and (allowed < wave["count"] or not allowed):
+            self._run_job([], wave["delay"])
+        if allowed < wave["count"]:
+            raise AllowanceSpent(f"The allowance of {self._limits.allowance} tiles is spent; resume to go on")
         return answer(requests, self._receipts(stored + self._last_wave))
 
     def archive(self) -> DataFrame:
@@ -97,40 +121,63 @@ class _SendingTransport(ABC):
         return self._revisions.read("responses", _LOG)
 
     @abstractmethod
-    def _exchange(self, requests: DataFrame, revision: int) -> DataFrame:
-        """The log rows of one portion."""
+    def _equip(self, requests: DataFrame) -> DataFrame:
+        """The requests' keys and ``retry_delay``, and whatever else a lane needs to get their replies."""
 
-    def _receipts(self, revisions: list[int]) -> DataFrame:
-        return self._from_earlier_runs.unionByName(receipts(self._revisions.read("responses", _LOG, revisions)))
-
-    def _portions(self, unanswered: DataFrame) -> Iterator[DataFrame]:
-        unanswered, count = checkpoint_and_count(unanswered)
-        allowed, size = min(count, self._allowance), self._limits.portion
-        self._allowance -= allowed
-        if 0 < count <= min(allowed, size):
-            yield unanswered
-        elif allowed:
-            queue = number_rows(unanswered, REQUEST_KEY, "turn")
-            for first in range(0, allowed, size):
-                yield queue.where(f"turn >= {first} AND turn < {min(first + size, allowed)}")
-        if allowed < count:
-            raise AllowanceSpent(f"The allowance of {self._limits.allowance} tiles is spent; resume to go on")
+    @abstractmethod
+    def _exchange(self, requests: DataFrame, orders: Orders, revision: int) -> DataFrame:
+        """The log rows of one job."""
 
-    def _ask_all(self, requests: DataFrame, ask: Ask) -> DataFrame:
-        """Give each task an equal share of the limits, so that together they hold without talking to each other."""
-        in_flight, quota = self._limits.in_flight, self._limits.quota
-        cores = requests.sparkSession.sparkContext.defaultParallelism
-        tasks = min(in_flight, cores, quota.requests if quota else cores)
-        spacing = quota.seconds / (quota.requests // tasks) if quota else 0
+    def _receipts(self, revisions: list[int]) -> DataFrame:
+        known = [self._from_earlier_runs, receipts(self._revisions.read("responses", _LOG, revisions))]
+        return union_all(known + [retries.selectExpr(*REQUEST_KEY, "'retry' AS action") for retries in self._waiting])
+
+    def _portions(self, unanswered: DataFrame, count: int, allowed: int) -> list[DataFrame]:
+        """The first ``allowed`` requests, stored by portion if there are several, so that each reads only its own."""
+        size = self._limits.portion
+        if not allowed or count <= min(allowed, size):
+            return [unanswered] if allowed else []
+        queue = number_rows(unanswered, REQUEST_KEY, "turn").where(f"turn < {allowed}")
+        queue = store(derive(queue, portion=f"turn DIV {size}").drop("turn"), partition_by=["portion"])
+        return [queue.where(f"portion = {number}").drop("portion") for number in range(math.ceil(allowed / size))]
+
+    def _run_job(self, fresh: list[DataFrame], delay: int) -> DataFrame | None:
+        """Send what the lanes will of ``fresh`` requests and waiting retries, and return the fresh ones left over."""
+        dealt = (derive(rows, lane=f"pmod(hash({', '.join(_TILE)}), {self._lanes})", due="0L") for rows in fresh)
+        requests = union_all([*dealt, *self._waiting])
+        orders = self.control.orders(self._limits.in_flight // self._lanes, self._spacing, delay, finish=not fresh)
+        counts = Observation()
+        with self._revisions.begin() as revision:
+            log = derive(self._exchange(requests, orders, revision.number), run=str(self._run))
+            figures = named(throttled=f"count_if({THROTTLED})", refused=f"count_if(status = {QUOTA_EXHAUSTED})")
+            log = revision.write("responses", log.observe(counts, *figures))
+        self._last_wave.append(revision.number)
+
+        if fresh and delay:
+            run = self.control.telling_run
+            if counts.get["refused"] >= run and (served := _served_before_refusals(log, run, delay)) is not None:
+                self.control.exhausted(served)
+            else:
+                self.control.served()
+        if not (counts.get["throttled"] or self._waiting or orders.budget < math.inf):
+            return None
+        left, found = checkpoint_and_measure(_unsettled(requests, log), waiting="count_if(due > 0)", all="count(*)")
+        self._waiting = [left.where("due > 0")] if found["waiting"] else []
+        return left.where("due = 0") if found["all"] > found["waiting"] else None
+
+    def _ask_all(self, requests: DataFrame, ask: Ask, orders: Orders) -> DataFrame:
         schema = to_arrow_schema(StructType.fromDDL(_LOG))
         supply_library(requests.sparkSession)
 
         def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            waiting = (request for batch in batches for request in batch.to_pylist())
-            for rows in _Lane(ask, spacing).serve(waiting, in_flight // tasks):
+            queued = (request for batch in batches for request in batch.to_pylist())
+            for rows in batched(Lane(ask, orders).serve(queued), _REPLIES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(rows, schema)
+            # Spark reuses only a worker that has read all its input.
+            deque(batches, maxlen=0)
 
-        return requests.repartition(tasks).mapInArrow(send_all, _LOG)
+        lanes = requests.repartitionById(self._lanes, "lane").sortWithinPartitions(requests["due"] == 0, "due")
+        return lanes.mapInArrow(send_all, _LOG)
 
 
 class LiveTransport(_SendingTransport):
@@ -142,7 +189,10 @@ class LiveTransport(_SendingTransport):
         super().__init__(spark, archive_root, limits, resume)
         self._sender = sender
 
-    def _exchange(self, requests: DataFrame, revision: int) -> DataFrame:
+    def _equip(self, requests: DataFrame) -> DataFrame:
+        return requests.select(*REQUEST_KEY, "retry_delay", "request_body", "filters")
+
+    def _exchange(self, requests: DataFrame, orders: Orders, revision: int) -> DataFrame:
         sender = self._sender
 
         def ask(request: dict) -> dict:
@@ -151,9 +201,9 @@ class LiveTransport(_SendingTransport):
             except (OSError, http.client.HTTPException):
                 return {}
 
-        received = self._ask_all(requests.select(*REQUEST_KEY, "retry_delay", "request_body", "filters"), ask)
         # The revision and the task in the upper bits keep ids unique across the archive.
         origin = f"shiftleft({revision}L, 36) + shiftleft(bigint(spark_partition_id()), 24)"
+        received = self._ask_all(requests, ask, orders)
         return derive(received, response_id=f"{origin} + (monotonically_increasing_id() & {2**24 - 1})")
 
 
@@ -164,77 +214,47 @@ class RehearsalTransport(_SendingTransport):
         super().__init__(responses.sparkSession, archive_root, limits, resume)
         self._responses = responses
 
-    def _exchange(self, requests: DataFrame, revision: int) -> DataFrame:
-        tile = ["region_id", "tile_path"]
-        requests = requests.select(*REQUEST_KEY, "retry_delay")
+    def _equip(self, requests: DataFrame) -> DataFrame:
+        requests, size = checkpoint_and_weigh(requests.select(*REQUEST_KEY, "retry_delay"))
         earliest = "min(struct(response_id, status, body)) FILTER (WHERE attempt = {})".format
-        # A portion is bounded, so its keys can be broadcast and only their own bodies are shuffled.
         recorded = (
-            self._responses.where("attempt IN (1, 2)")
-            .join(requests.select(*tile).hint("broadcast"), tile, "left_semi")
-            .groupBy(*tile)
+            self._responses.where("attempt IN (1, 2)" if size else "false")
+            .join(broadcast_if_small(requests.select(*_TILE), size), _TILE, "left_semi")
+            .groupBy(*_TILE)
             .agg(*named(reply_1=earliest(1), reply_2=earliest(2)))
         )
-        return self._ask_all(requests.join(recorded, tile, "left"), lambda row: row[f"reply_{row['attempt']}"] or {})
+        return requests.join(recorded, _TILE, "left")
 
+    def _exchange(self, requests: DataFrame, orders: Orders, revision: int) -> DataFrame:
+        return self._ask_all(requests, lambda row: row[f"reply_{row['attempt']}"] or {}, orders)
 
-class _Lane:
-    """One task's threads, which take turns to send.
 
-    A lane waits ``spacing`` seconds before each request, even its first, so its share of a quota holds across
-    portions and runs. If the service says that the quota is exhausted nonetheless, the whole lane pauses for the
-    retry delay and then goes on at half the rate that was being served.
-    """
+def retry_waits(log: DataFrame) -> DataFrame:
+    """``(region_id, tile_path, wait)`` for each retried tile in a request log: the seconds between its two sendings."""
+    sent = "max(if(attempt = {}, unix_micros(sent_at), NULL))".format
+    return log.groupBy(*_TILE).agg(*named(wait=f"({sent(2)} - {sent(1)}) / {SECOND}")).where("wait IS NOT NULL")
+
 
-    def __init__(self, ask: Ask, spacing: float):
-        self._ask, self._spacing = ask, spacing
-        self._turn, self._state = threading.Lock(), threading.Lock()
-        self._last_sent = self._paused_until = _now()
-        self._served: deque[datetime] = deque()
-
-    def serve(self, requests: Iterator[dict], threads: int) -> Iterator[list[dict]]:
-        """The log rows of each request. Replies can be large, so only a few per thread are held."""
-        with ThreadPoolExecutor(threads) as pool:
-            under_way = deque()
-            for request in requests:
-                under_way.append(pool.submit(self._settle, request))
-                if len(under_way) >= 8 * threads:
-                    yield under_way.popleft().result()
-            yield from (exchange.result() for exchange in under_way)
-
-    def _settle(self, request: dict) -> list[dict]:
-        """Send a request and, if it is throttled, keep its thread until it has been sent again."""
-        first = self._send(request)
-        if request["attempt"] > 1 or first.get("status") not in THROTTLED_STATUSES:
-            return [first]
-        time.sleep(request["retry_delay"])
-        return [first, self._send(request | {"attempt": 2})]
-
-    def _send(self, request: dict) -> dict:
-        sent_at = self._wait_for_turn()
-        reply = self._ask(request)
-        self._note(reply.get("status"), sent_at, timedelta(seconds=request["retry_delay"]))
-        return {name: request[name] for name in REQUEST_KEY} | reply | {"sent_at": sent_at, "fetched_at": _now()}
-
-    def _wait_for_turn(self) -> datetime:
-        with self._turn:
-            while True:
-                gap = timedelta(microseconds=math.ceil(self._spacing * 1e6))
-                now, due = _now(), max(self._last_sent + gap, self._paused_until)
-                if now >= due:
-                    self._last_sent = now
-                    return now
-                time.sleep((due - now).total_seconds())
-
-    def _note(self, status: int | None, sent_at: datetime, delay: timedelta) -> None:
-        with self._state:
-            while self._served and self._served[0] < sent_at - delay:
-                self._served.popleft()
-            if status != QUOTA_EXHAUSTED:
-                self._served.append(sent_at)
-            elif sent_at >= self._paused_until:
-                self._paused_until = _now() + delay
-                self._spacing = max(self._spacing, delay.total_seconds() / max(1, len(self._served) // 2))
+def _unsettled(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """The requests of one job that were not sent, and the retries that it still owes. A job's log is bounded."""
+    last = f"max(struct(attempt, {THROTTLED} AS throttled, unix_micros(fetched_at) AS moment))"
+    joined = requests.join(log.groupBy(*_TILE).agg(*named(last=last)).hint("broadcast"), _TILE, "left")
+    return derive(
+        joined.where("last IS NULL OR last.attempt = 1 AND last.throttled"),
+        attempt="if(last IS NULL, attempt, 2)",
+        due=f"coalesce(last.moment + ceil(retry_delay * {SECOND}), due)",
+    ).drop("last")
+
+
+def _served_before_refusals(log: DataFrame, run: int, delay: int) -> int | None:
+    """The requests served within ``delay`` before one job's first ``run`` of 402s; ``None`` if it had no such run."""
+    replies = log.selectExpr("unix_micros(sent_at) AS moment", f"status <=> {QUOTA_EXHAUSTED} AS refused")
+    counted = derive(
+        replies,
+        refusals=f"count_if(refused) OVER (ORDER BY moment ROWS BETWEEN CURRENT ROW AND {run - 1} FOLLOWING)",
+        served=f"count_if(NOT refused) OVER (ORDER BY moment RANGE BETWEEN {delay} PRECEDING AND CURRENT ROW)",
+    )
+    return counted.where(f"refusals = {run}").selectExpr("min_by(served, moment)").first()[0]
 
 
 def http_sender(url: str, headers: Mapping[str, str] | None = None, timeout: float = 120.0) -> Sender:
@@ -259,7 +279,3 @@ def http_sender(url: str, headers: Mapping[str, str] | None = None, timeout: flo
             return reply.status, reply.read().decode(errors="replace")
 
     return post
-
-
-def _now() -> datetime:
-    return datetime.now(UTC)

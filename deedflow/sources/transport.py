@@ -21,7 +21,8 @@ REQUEST_KEY = ["region_id", "tile_path", "attempt"]
 class Transport(Protocol):
     """What a fetch or a crawl needs from the search service."""
 
-    # Whether a throttled request has already been sent again, after its delay, when ``send`` returns.
+    # Whether the transport keeps the retry delay. It then answers a retry that is not due yet with ``retry`` again,
+    # unless it is asked for nothing else.
     retries_itself: bool
 
     def send(self, requests: DataFrame) -> DataFrame:
