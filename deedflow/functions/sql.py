@@ -31,6 +31,13 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def running_totals(numbers: str) -> str:
+    """The sum of each element of an integer array and all before it, by doubling in n log n steps."""
+    added = "transform(partial, (number, place) -> number + coalesce(get(partial, place - shiftleft(1, level)), 0))"
+    doubled = f"aggregate(sequence(0, int(log2(size(numbers) - 0.5))), numbers, (partial, level) -> {added})"
+    return let("numbers", numbers, f"if(size(numbers) > 1, {doubled}, numbers)")
+
+
 def record(**members: str) -> str:
     """A struct with the given members."""
     return "named_struct({})".format(", ".join(f"'{name}', {value}" for name, value in members.items()))

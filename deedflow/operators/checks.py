@@ -7,7 +7,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from deedflow.functions.sql import array, named, record, text
+from deedflow.functions.sql import array, derive, named, record, text
 from deedflow.scaling.joins import join_on, union_all
 
 Catalog = Mapping[str, DataFrame]
@@ -32,7 +32,20 @@ class TableRule:
     weight: str = "1"
 
 
-Rule = RowRule | TableRule
+@dataclass(frozen=True)
+class KeyRule:
+    """No non-null value of ``column`` may repeat. One that does counts ``weight`` failures."""
+
+    column: str
+    weight: str = "1"
+
+    def offenders(self, table: DataFrame, catalog: Catalog) -> DataFrame:
+        """The repeated values, with their ``occurrences``."""
+        values = table.where(f"{self.column} IS NOT NULL").groupBy(self.column)
+        return values.agg(*named(occurrences="count(*)")).where("occurrences > 1")
+
+
+Rule = RowRule | TableRule | KeyRule
 
 
 @dataclass(frozen=True)
@@ -76,19 +89,14 @@ def int32_range(column: str) -> Rule:
     return RowRule(f"{column} NOT BETWEEN {-(2**31)} AND {2**31 - 1}")
 
 
-def unique(column: str) -> TableRule:
+def unique(column: str) -> Rule:
     """No non-null value may repeat. The offenders are the repeated values, with their ``occurrences``."""
-
-    def repeated(table: DataFrame, catalog: Catalog) -> DataFrame:
-        values = table.where(f"{column} IS NOT NULL").groupBy(column)
-        return values.agg(*named(occurrences="count(*)")).where("occurrences > 1")
-
-    return TableRule(repeated)
+    return KeyRule(column)
 
 
 def primary_key(column: str) -> Rule:
     """Like ``unique``, but every row beyond a value's first is a failure."""
-    return TableRule(unique(column).offenders, weight="occurrences - 1")
+    return KeyRule(column, weight="occurrences - 1")
 
 
 def foreign_key(column: str, parent: str) -> Rule:
@@ -150,32 +158,40 @@ def flag_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def run_checks(catalog: Catalog, suite: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
     """One row per check, with ``rows_checked``, ``failures`` and whether it ``passed``.
 
-    All row-level checks of a table share one scan. With ``by`` the report is broken down by those
-    columns, which the checked tables and the offenders of every table rule must have.
+    A table's row count, its row-level checks and its first key check share one scan. With ``by`` the report is broken
+    down by those columns, which the checked tables and the offenders of every other rule must have.
     """
-
-    def identity(check: Check) -> dict[str, str]:
-        return {"table_name": text(check.table), "column_name": text(check.column), "check_name": text(check.name)}
-
-    tallies = []
+    tallies, apart = [], []
     for table in dict.fromkeys(check.table for check in suite):
-        counts = array(
-            record(
-                **identity(check),
-                rows_checked="count(*)",
-                failures=f"count_if({check.rule.fails})" if isinstance(check.rule, RowRule) else "0L",
-            )
-            for check in suite
-            if check.table == table
-        )
-        scanned = catalog[table].groupBy(*by).agg(*named(counts=counts))
-        tallies.append(scanned.selectExpr(*by, "inline(counts)"))
-    for check in suite:
-        if isinstance(check.rule, TableRule):
-            offenders = check.rule.offenders(catalog[check.table], catalog)
-            tallies.append(offenders.select(*by, *named(**identity(check), failures=f"bigint({check.rule.weight})")))
-    return (
-        union_all(tallies)
-        .groupBy(*by, "table_name", "column_name", "check_name")
-        .agg(*named(rows_checked="sum(rows_checked)", failures="sum(failures)", passed="sum(failures) = 0"))
+        own = [check for check in suite if check.table == table]
+        key = next((check.rule for check in own if isinstance(check.rule, KeyRule) and not by), None)
+        tallies.append(_tally_in_one_scan(catalog[table], own, key, by))
+        apart += [check for check in own if not isinstance(check.rule, RowRule) and check.rule != key]
+    for check in apart:
+        offenders = check.rule.offenders(catalog[check.table], catalog)
+        tallies.append(offenders.select(*by, *named(**_identity(check), failures=f"bigint({check.rule.weight})")))
+    report = union_all(tallies)
+    if apart or len({tuple(_identity(check).values()) for check in suite}) < len(suite):
+        report = report.groupBy(*by, "table_name", "column_name", "check_name")
+        report = report.agg(*named(rows_checked="sum(rows_checked)", failures="sum(failures)"))
+    return derive(report, passed="failures = 0")
+
+
+def _tally_in_one_scan(table: DataFrame, checks: Sequence[Check], key: KeyRule | None, by: Sequence[str]) -> DataFrame:
+    """A row per check, with the failures of the row rules and of ``key``, and with 0 for the others."""
+    rules = dict.fromkeys(check.rule for check in checks if isinstance(check.rule, RowRule))
+    rows, failures = "count(*)", {rule: f"count_if({rule.fails})" for rule in rules}
+    if key:
+        per_value = {f"failures_{number}": count for number, count in enumerate(failures.values())}
+        table = table.groupBy(*named(value=key.column)).agg(*named(occurrences=rows, **per_value))
+        total = "coalesce(sum({}), 0)".format
+        rows, failures = total("occurrences"), dict(zip(rules, map(total, per_value)))
+        failures[key] = total(f"if(value IS NOT NULL AND occurrences > 1, {key.weight}, 0)")
+    counts = array(
+        record(**_identity(check), rows_checked=rows, failures=failures.get(check.rule, "0L")) for check in checks
     )
+    return table.groupBy(*by).agg(*named(counts=counts)).selectExpr(*by, "inline(counts)")
+
+
+def _identity(check: Check) -> dict[str, str]:
+    return {"table_name": text(check.table), "column_name": text(check.column), "check_name": text(check.name)}

@@ -16,7 +16,7 @@ from deedflow.functions import replies
 from deedflow.functions.sql import named
 from deedflow.operators.unnest import POSITIONS, read_records
 from deedflow.scaling.joins import broadcast_if_small, checkpoint_and_weigh, join_on, union_all
-from deedflow.scaling.ordering import number_pinned_rows, number_small_groups, pin_rows
+from deedflow.scaling.ordering import number_groups, number_pinned_rows, pin_rows
 from deedflow.schemas import MUTATION_COLUMNS, Tables
 
 ErrorPolicy = Literal["truncate", "skip"]
@@ -75,12 +75,13 @@ def rejects(records: DataFrame) -> DataFrame:
 def assign_ids(parcels: DataFrame, start: int = 0, reproducible: bool = True) -> DataFrame:
     """Give the parcels of ``flatten`` unique ``idg`` values from ``start``.
 
-    Reproducible ids are consecutive, by reply and then in document order, which takes a shuffle by reply. The
-    others follow the partitioning and skip the records that were dropped, and need none.
+    Reproducible ids are consecutive, by reply and then in document order: a reply's first id plus the parcel's
+    ``ordinal``. The others follow the partitioning and skip the records that were dropped, and need no ordinal and no
+    table of all replies.
     """
     if reproducible:
-        return number_small_groups(parcels, "response_id", POSITIONS, "idg", start)
-    return number_pinned_rows(parcels, "idg", start)
+        return number_groups(parcels, "response_id", "ordinal", "idg", start)
+    return number_pinned_rows(parcels, "idg", start, reused=True)
 
 
 def build_tables(parcels: DataFrame, keep: Sequence[str] = ()) -> Tables:

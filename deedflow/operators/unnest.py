@@ -4,13 +4,13 @@ Each body is parsed once and then expanded level by level, with no shuffle. A me
 type is null, never converted. Positions are array indexes from 0 and count every element.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from deedflow.functions import json, replies
-from deedflow.functions.sql import array, derive, first_that_applies, record
+from deedflow.functions.sql import array, derive, derive_once, first_that_applies, let, record, running_totals
 from deedflow.functions.values import parse_date
 from deedflow.schemas import ADDRESS_COLUMNS
 
@@ -105,7 +105,7 @@ def read_records(responses: DataFrame) -> DataFrame:
     A record is one of:
 
     * a parcel whose own and inherited members are all in order (``is_parcel``). It is ``reached`` if no
-      fault comes before it in its reply;
+      fault comes before it in its reply, and its ``ordinal`` counts the earlier ones there that have a valid date;
     * a faulty body, sale, disposition or parcel. ``fault`` names its first bad member and ``reason`` is
       ``invalid_json``, ``too_large``, ``missing`` or ``mistyped``. Its children are not read; their positions are -1;
     * an empty part of a sale with a ``bad_date``, so that such a sale leaves a trace.
@@ -113,7 +113,8 @@ def read_records(responses: DataFrame) -> DataFrame:
     An invalid date is no fault: the records below it just carry ``bad_date``.
     """
     bodies = _bodies(responses, _DISPOSITION.format(parcel=_PARCEL))
-    bodies = derive(bodies, fault="NULL", first_fault=_first_fault(), too_large=json.is_too_large("body", "reply"))
+    bodies = derive(bodies, fault="NULL", checked=_checked(), too_large=json.is_too_large("body", "reply"))
+    bodies = derive(bodies, first_fault=_first_fault(), ordinals=_ordinals())
     sales = _require(_sales(_require(bodies, "true", _BODY_MEMBERS)), "sale_pos IS NOT NULL", _SALE_MEMBERS)
     sales = derive(
         sales,
@@ -133,14 +134,17 @@ def read_records(responses: DataFrame) -> DataFrame:
         {"too_large": "too_large", "invalid_json": "fault = 'body'", "mistyped": json.has_value("reply", fault_path)},
         otherwise="missing",
     )
-    return records.selectExpr(
+    # Looked up ahead of the land uses, whose interpreted functions would have the whole reply copied for each record.
+    records = derive(records, ordinal="get(get(get(ordinals, sale_pos), disp_pos), parcel_pos)")
+    return derive_once(records, reason=f"if(fault IS NULL, NULL, {reason})").selectExpr(
         "response_id",
         "region_id",
         *(f"coalesce({position}, -1) AS {position}" for position in POSITIONS),
         "fault IS NULL AND parcel IS NOT NULL AS is_parcel",
         f"first_fault IS NULL OR {array(POSITIONS)} < first_fault AS reached",
+        "ordinal",
         "fault",
-        f"if(fault IS NULL, NULL, {reason}) AS reason",
+        "reason",
         "bad_date",
         "idpar",
         "idmutation",
@@ -193,20 +197,49 @@ def _require(rows: DataFrame, applies: str, members: Sequence[_Member]) -> DataF
     return derive(rows, fault=f"coalesce(fault, if({applies}, {first_unusable}, NULL))")
 
 
-def _first_fault() -> str:
-    """The positions, as an array, of a reply's first faulty element; null if there is none.
+def _checked() -> str:
+    """A reply's sales, dispositions and parcels as nested arrays in which a faulty element is null.
 
-    Finding it while the reply is still one row spares its records a shuffle for a window.
+    A parcel that is in order is 1, and a stray element is empty or 0. Working out from this what depends on earlier
+    elements, while the reply is still one row, spares its records a shuffle for a window.
     """
 
-    def first_in(elements: str, element: str, members: Sequence[_Member], strays_pass: bool, below: str) -> str:
+    def level(elements: str, element: str, members: Sequence[_Member], stray: str, sound: str) -> str:
         is_faulty = " OR ".join(f"{member.value} IS NULL" for member in members)
-        position = f"""CASE
-            WHEN {strays_pass} AND {element} IS NULL THEN NULL
-            WHEN {is_faulty} THEN array(place)
-            ELSE array_prepend({below}, place) END"""
+        return f"transform({elements}, {element} -> if({element} IS NULL, {stray}, if({is_faulty}, NULL, {sound})))"
+
+    parcels = level("disposition.parcelles", "parcel", _PARCEL_MEMBERS, "0", "1")
+    dispositions = level("sale.properties.dispositions", "disposition", _DISPOSITION_MEMBERS, "array()", parcels)
+    return level("features", "sale", _SALE_MEMBERS, "NULL", dispositions)
+
+
+def _first_fault() -> str:
+    """The positions, as an array, of the first faulty element in ``checked``; null if there is none."""
+
+    def first_in(elements: str, element: str, below: str) -> str:
+        position = f"if({element} IS NULL, array(place), array_prepend({below}, place))"
         return f"array_min(transform({elements}, ({element}, place) -> {position}))"
 
-    in_parcels = first_in("disposition.parcelles", "parcel", _PARCEL_MEMBERS, True, "cast(NULL AS array<int>)")
-    in_dispositions = first_in("sale.properties.dispositions", "disposition", _DISPOSITION_MEMBERS, True, in_parcels)
-    return first_in("features", "sale", _SALE_MEMBERS, False, in_dispositions)
+    in_parcels = first_in("disposition", "parcel", "cast(NULL AS array<int>)")
+    return first_in("checked", "sale", first_in("sale", "disposition", in_parcels))
+
+
+def _ordinals() -> str:
+    """Nested like ``checked``, the number of sound parcels before each parcel: prefix sums at every level."""
+
+    def count(parcels: str) -> str:
+        return f"coalesce(aggregate({parcels}, 0, (sum, one) -> sum + coalesce(one, 0)), 0)"
+
+    def level(elements: str, element: str, size: str, below: Callable[[str], str]) -> str:
+        totals = running_totals(f"transform({elements}, ({element}, at) -> {size})")
+        before = f"coalesce(get({element}_totals, {element}_at - 1), 0)"
+        return let(f"{element}_totals", totals, f"transform({elements}, ({element}, {element}_at) -> {below(before)})")
+
+    def parcels(start: str) -> str:
+        return level("disposition", "parcel", "coalesce(parcel, 0)", lambda before: f"{start} + {before}")
+
+    def dispositions(start: str) -> str:
+        return level("sale", "disposition", count("disposition"), lambda before: parcels(f"{start} + {before}"))
+
+    is_dated = f"{parse_date(json.string('features[at].properties.datemut'))} IS NOT NULL"
+    return level("checked", "sale", f"if({is_dated}, {count('flatten(array_compact(sale))')}, 0)", dispositions)

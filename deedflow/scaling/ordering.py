@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.sql import derive, named
 from deedflow.scaling.checkpoints import checkpoint, store
-from deedflow.scaling.joins import join_on
+from deedflow.scaling.joins import broadcast_limit, checkpoint_and_weigh, join_on
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_IN_SLICE = f"monotonically_increasing_id() & {2**33 - 1}"
@@ -22,9 +22,12 @@ def pin_rows(frame: DataFrame) -> DataFrame:
     return store(derive(frame, _slice="spark_partition_id()", _row=_ROW_IN_SLICE))
 
 
-def number_pinned_rows(pinned: DataFrame, name: str, start: int = 0) -> DataFrame:
-    """Add column ``name``, numbering rows from ``start`` by their pinned places; filtered-out rows leave gaps."""
-    return _continue_across_slices(pinned, "max(_row) + 1", name, start)
+def number_pinned_rows(pinned: DataFrame, name: str, start: int = 0, reused: bool = False) -> DataFrame:
+    """Add column ``name``, numbering rows from ``start`` by their pinned places; filtered-out rows leave gaps.
+
+    If the result is ``reused``, the slices' first numbers are worked out now, once.
+    """
+    return _continue_across_slices(pinned, "max(_row) + 1", name, start, reused)
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
@@ -35,25 +38,27 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str, start: int =
     return number_pinned_rows(pin_rows(frame.repartitionByRange(*order).sortWithinPartitions(*order)), name, start)
 
 
-def number_small_groups(frame: DataFrame, key: str, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
-    """Like ``number_rows`` by ``key`` and then ``order``, where the rows of one key are known to be few.
+def number_groups(frame: DataFrame, key: str, ordinal: str, name: str, start: int = 0) -> DataFrame:
+    """Like ``number_rows`` by ``key`` and ``ordinal``, where the latter already counts each key's rows from 0.
 
-    Only a count per key is sorted and stored. The rows stay lazy, so just the columns in use are shuffled.
+    Only a count per key is sorted. The rows are not: they look up their key's first number, in a broadcast if the
+    keys are few enough and else in a hash join.
     """
     sizes = frame.groupBy(key).agg(*named(_size="count(*)"))
     sliced = derive(sizes.repartitionByRange(key), _slice="spark_partition_id()")
-    placed = checkpoint(derive(sliced, _row=f"sum(_size) OVER (PARTITION BY _slice ORDER BY {key}) - _size"))
+    before = f"sum(_size) OVER (PARTITION BY _slice ORDER BY {key}) - _size"
+    placed, size = checkpoint_and_weigh(derive(sliced, _row=before))
     firsts = _continue_across_slices(placed, "sum(_size)", "_first_of_key", start).drop("_size")
-    within = f"row_number() OVER (PARTITION BY {key} ORDER BY {', '.join(order)})"
-    return derive(frame.join(firsts, key), **{name: f"_first_of_key + {within} - 1"}).drop("_first_of_key")
+    firsts = firsts.hint("broadcast" if size <= broadcast_limit(frame.sparkSession) else "shuffle_hash")
+    return derive(frame.join(firsts, key), **{name: f"_first_of_key + {ordinal}"}).drop("_first_of_key")
 
 
-def _continue_across_slices(sliced: DataFrame, size: str, name: str, start: int) -> DataFrame:
+def _continue_across_slices(sliced: DataFrame, size: str, name: str, start: int, reused: bool = False) -> DataFrame:
     """Turn ``_row``, which restarts in each ``_slice``, into ``name``. The broadcast holds one row per slice."""
     sizes = sliced.groupBy("_slice").agg(*named(size=size))
     firsts = sizes.selectExpr("_slice", f"{start} + sum(size) OVER (ORDER BY _slice) - size AS _first")
-    numbered = derive(sliced.join(F.broadcast(firsts), "_slice"), **{name: "_first + _row"})
-    return numbered.drop("_slice", "_row", "_first")
+    joined = sliced.join(F.broadcast(checkpoint(firsts) if reused else firsts), "_slice")
+    return derive(joined, **{name: "_first + _row"}).drop("_slice", "_row", "_first")
 
 
 def link_in_order(frame: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:

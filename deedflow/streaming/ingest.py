@@ -44,7 +44,7 @@ class FlattenReplies(StreamJob):
         return derive(counted, class_rows="coalesce(class_rows, 0)")
 
     def _append(self, batch: DataFrame, revision: Revision) -> None:
-        records = pin_rows(read_records(spread(batch, "response_id")))
+        records = pin_rows(read_records(spread(batch, "response_id")).drop("ordinal"))
         counter = self.store.read("counter", "next_idg bigint", self.store.current()[-1:]).first()
         start = counter["next_idg"] if counter else 0
         parcels = assign_ids(sound_parcels(records).where("reached"), start, reproducible=False)

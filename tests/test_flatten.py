@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from deedflow.operators.flatten import assign_ids, build_tables, flatten
+from deedflow.operators.flatten import DOCUMENT_ORDER, assign_ids, build_tables, flatten
 from deedflow.operators.unnest import read_records
 from tests.samples import body, body_with, disposition, parcel, reply, sale
 from tests.support import assert_same_rows, column, final_plan, frame, rows_of
@@ -94,6 +94,15 @@ def test_tables_share_ids_and_coerce_nothing(spark):
     assert_same_rows(classes, [(10, "Sols", 120.0), (10, "Sols", 120.0), (12, "Sols", 1.0)])
 
 
+@pytest.mark.parametrize("on_error", ["truncate", "skip"])
+def test_ids_are_consecutive_in_document_order_around_faults_and_strays(spark, data_folders, on_error):
+    responses = spark.read.parquet(f"{data_folders['awkward']}/responses.parquet")
+    long = body(*[three_parcels()] * 700, sale(*[disposition(A, 5, B)] * 33, disposition(*[C] * 129)))
+    parcels = flatten(responses.union(frame(spark, [reply(-9, long, region="long")], "responses")), on_error).parcels
+    rows = rows_of(assign_ids(parcels, start=3).orderBy(*DOCUMENT_ORDER).select("idg"))
+    assert len(rows) > 2500 and [row["idg"] for row in rows] == list(range(3, 3 + len(rows)))
+
+
 def test_replies_are_parsed_once_and_not_shuffled(spark):
     plan = final_plan(read_records(frame(spark, [reply(1, body_with(A))], "responses")).where("idpar = 'A'"))
     assert plan.count("parseJson") == 1

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from deedflow.operators.checks import bundled_suite, run_checks
 from deedflow.queries import catalog
+from deedflow.sources.dataset import read_published
 from tests.support import final_plan
 
 QUERIES = catalog()
@@ -90,3 +92,14 @@ def test_quartiles_of_prices_need_one_histogram_and_share_their_last_shuffle(pla
 def test_curating_shuffles_the_row_ids_once(plans_along_the_way):
     plans = plans_along_the_way("curate_staged_folders")
     assert len([found for plan in plans for found in re.findall(r"hashpartitioning\([^)]*idg#", plan)]) == 1
+
+
+def test_parcels_are_numbered_without_being_sorted(plans_along_the_way, as_on_a_cluster):
+    plans = plans_along_the_way("flatten_mutations")
+    assert "ShuffledHashJoin [response_id" in plans[-1]
+    assert not re.search(r"(Window|Sort) .*(_pos|ordinal)#", "".join(plans))
+
+
+def test_the_published_checks_scan_each_table_once(spark, data_folders):
+    tables = read_published(spark, data_folders["sample"])
+    assert final_plan(run_checks(tables._asdict(), bundled_suite("published"))).count("FileScan") == 2
