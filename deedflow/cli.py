@@ -1,7 +1,7 @@
 """Extract, curate and publish property sales.
 
-The exit status is 0 on success, 1 if a step failed, 2 for wrong arguments and 3 if the data was published but
-failed a check.
+The exit status is 0 on success, 1 if a step failed, 2 for wrong arguments and 3 if the job finished but some data
+failed a check or was set aside.
 """
 
 import argparse
@@ -13,18 +13,24 @@ from pathlib import Path
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from deedflow.functions.sql import derive, named, text
 from deedflow.operators.boundaries import read_regions
 from deedflow.operators.checks import parse_suite
 from deedflow.operators.search import DEFAULT_FILTERS, RETRY_DELAY_SECONDS, SearchFilters, crawl
-from deedflow.plans.curate import ConstraintError, curate, remove_refetched
+from deedflow.plans.consolidate import consolidate
+from deedflow.plans.curate import ConstraintError, backfill, curate, remove_refetched
 from deedflow.plans.extract import extract, resume
 from deedflow.plans.publish import Validation, find_exports, publish, publish_to_catalog
+from deedflow.plans.recover import recover, stage_folders
+from deedflow.plans.recrawl import VERDICTS, recrawl
 from deedflow.plans.refresh import StepFailed, refresh
 from deedflow.plans.repair import repair
 from deedflow.queries import catalog
+from deedflow.schemas import Tables
 from deedflow.session import build_session
+from deedflow.sources.compaction import Packing
 from deedflow.sources.export import Export
-from deedflow.sources.files import MissingTwinError, read_boundary_files, read_shard_pairs
+from deedflow.sources.files import RefusedFilesError, read_boundary_files, read_shard_pairs, with_shards
 from deedflow.sources.live import AllowanceSpent, Limits, LiveTransport, Quota, http_sender
 from deedflow.sources.stage import Stage
 from deedflow.sources.transport import RecordedTransport, Transport, read_replies
@@ -33,6 +39,8 @@ logger = logging.getLogger(__name__)
 
 SUCCESS, STEP_FAILED, CHECKS_FAILED = 0, 1, 3
 
+_FAILURES = (StepFailed, ConstraintError, RefusedFilesError, AllowanceSpent, OSError, ValueError, PySparkException)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -45,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("deedflow").setLevel(logging.INFO)
     try:
         return options.run(build_session(options.master), options)
-    except (StepFailed, ConstraintError, MissingTwinError, AllowanceSpent, OSError, PySparkException) as failure:
+    except _FAILURES as failure:
         logger.error("%s", failure)
         return STEP_FAILED
 
@@ -105,15 +113,63 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _recrawl(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Search all regions again over a stage, and log the sales that appeared, changed or vanished."""
+    files, stage = read_boundary_files(spark, options.boundaries), Stage(spark, options.stage)
+    transport = _transport(spark, options)
+    report = recrawl(files, transport, stage, _filters(options), _retry_delay(options), options.on_error)
+    totals = named(regions="count(*)", **{verdict: f"sum({verdict})" for verdict in VERDICTS})
+    report.groupBy("replaced", "is_complete").agg(*totals).orderBy("replaced", "is_complete").show()
+    return SUCCESS
+
+
+def _recover(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Audit staging folders of file pairs after a crash, and save those without a damaged or absent file."""
+    tables, _, faults = recover(spark, options.folders, options.output)
+    if options.stage:
+        stage_folders(with_shards(tables), Stage(spark, options.stage))
+    if faults.isEmpty():
+        return SUCCESS
+    faults.orderBy("file_path").show(truncate=False)
+    return CHECKS_FAILED
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Rewrite a fragmented stage into few, well-filled files, and list the folders that may then be removed."""
+    stage = Stage(spark, options.stage)
+    if not stage.revisions.current():
+        raise FileNotFoundError(f"{options.stage} holds no stage")
+    revision = stage.compact(Packing(options.file_rows, options.tolerance))
+    logger.info("Nothing needed compacting" if revision is None else f"Compacted into revision {revision}")
+    stage.file_figures().show()
+    print(*stage.obsolete(), sep="\n")
+    return SUCCESS
+
+
 def _curate(spark: SparkSession, options: argparse.Namespace) -> int:
     """Type, check and export a stage, or a folder of mutations_X.parquet and classes_X.parquet pairs."""
-    stage = Stage(spark, options.stage)
-    staged = stage.read() if stage.revisions.current() else read_shard_pairs(spark, options.stage)
-    curate(staged, Export(spark, options.export), options.step, options.id_type)
+    curate(_staged(spark, options), Export(spark, options.export), options.step, options.id_type, options.by_year)
     logger.info("Exported to %s", options.export)
     return SUCCESS
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Replace one period of an export by the staged sales, rewriting only the years that change."""
+    export = Export(spark, options.export)
+    if not export.revisions.current():
+        raise FileNotFoundError(f"{options.export} holds no export")
+    staged = _staged(spark, options).map(lambda table: derive(table, folder=text(options.stage)))
+    backfill(export, staged, options.start, options.end).orderBy("sale_year").show()
+    return SUCCESS
+
+
+def _consolidate(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Unite loose mutations*.parquet and classes*.parquet files of differing types in one export."""
+    report = consolidate(spark, options.files, Export(spark, options.export), options.by_year).report
+    report.where("rounded + out_of_range > 0").orderBy("file_name").show(truncate=False)
+    return SUCCESS if report.where("out_of_range > 0").isEmpty() else CHECKS_FAILED
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check an export, or a folder of mutations*.parquet and classes*.parquet files, through its views."""
     Export(spark, options.export).settle()
@@ -140,7 +196,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for run in (_refresh, _fetch, _extract, _resume, _repair, _curate, _publish, _query):
+    extracting = (_refresh, _fetch, _extract, _resume, _repair, _recrawl)
+    for run in (*extracting, _recover, _compact, _curate, _backfill, _consolidate, _publish, _query):
         name = run.__name__.lstrip("_")
         commands[name] = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         commands[name].set_defaults(run=run)
@@ -150,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
         for name in used_by.split():
             commands[name].add_argument(flag, help=meaning, **settings)
 
-    searching = "refresh fetch extract repair"
+    searching = "refresh fetch extract repair recrawl"
     option(searching, "--boundaries", "folder of GeoJSON boundary files", required=True)
     option(
         f"{searching} resume", "--replies", "stored replies; with --endpoint-file, where to store them", required=True
@@ -167,7 +224,7 @@ def _parser() -> argparse.ArgumentParser:
         searching, "--before", "search sales before this day", type=date.fromisoformat, default=DEFAULT_FILTERS.before
     )
     option(
-        "refresh extract resume repair",
+        "refresh extract resume repair recrawl",
         "--on-error",
         "what a malformed record costs",
         choices=["truncate", "skip"],
@@ -175,8 +232,22 @@ def _parser() -> argparse.ArgumentParser:
     )
     option("refresh", "--output", "folder for the stage, the export and the reports", required=True)
     option("repair", "--earlier-replies", "the stored replies that the stage was extracted from", required=True)
-    option("extract resume repair curate", "--stage", "the stage's folder", required=True)
-    option("curate publish", "--export", "the export's folder", required=True)
+    option("extract resume repair recrawl compact curate backfill", "--stage", "the stage's folder", required=True)
+    option("recover", "--folders", "the folder that holds the staging folders", required=True)
+    option("recover", "--output", "folder for the sound loads and the audit", required=True)
+    option("recover", "--stage", "a stage to bring the sound loads into")
+    option("compact", "--file-rows", "most rows in a file", type=int, default=Packing.file_rows)
+    option("compact", "--tolerance", "share of superseded rows that a load may keep", type=float, default=0.0)
+    option("backfill", "--start", "first day of the period", type=date.fromisoformat, required=True)
+    option("backfill", "--end", "first day after the period", type=date.fromisoformat, required=True)
+    option("consolidate", "--files", "the folder of loose files", required=True)
+    option("curate backfill consolidate publish", "--export", "the export's folder", required=True)
+    option(
+        "curate consolidate",
+        "--by-year",
+        "store the mutations by sale year; by default an export keeps its layout",
+        action=argparse.BooleanOptionalAction,
+    )
     option(
         "refresh curate",
         "--drop-refetched",
@@ -215,6 +286,11 @@ def _transport(spark: SparkSession, options: argparse.Namespace) -> Transport:
     return RecordedTransport(read_replies(spark, options.replies))
 
 
+def _staged(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    stage = Stage(spark, options.stage)
+    return stage.read() if stage.revisions.current() else read_shard_pairs(spark, options.stage)
+
+
 def _filters(options: argparse.Namespace) -> SearchFilters:
     return SearchFilters(options.max_price, options.before)
 

@@ -7,6 +7,8 @@ from deedflow.functions.sql import derive, first_that_applies
 from deedflow.functions.values import region_key
 
 _IN_SUBFOLDER = "contains(file_name, '/')"
+# Null unless a feature's geometry is an object.
+_GEOMETRY_HEAD = "try_variant_get(feature.geometry, '$', 'struct<type: binary>')"
 
 
 def read_regions(files: DataFrame) -> DataFrame:
@@ -14,25 +16,19 @@ def read_regions(files: DataFrame) -> DataFrame:
 
     ``feature_pos`` counts a file's objects from 0. ``geojson`` is the geometry object as text, or null.
     """
-    features = json.member("document", ".features", "array<struct<geometry: variant>>")
-    regions = json.parse(files.where(f"NOT {_IN_SUBFOLDER}"), "content", "document").selectExpr(
-        "file_name", f"posexplode(array_compact({features})) AS (feature_pos, feature)"
-    )
-    return derive(regions, head="try_variant_get(feature.geometry, '$', 'struct<type: binary>')").selectExpr(
-        f"{region_key('file_name', 'feature_pos')} AS region_id",
-        "file_name AS source_file",
-        "feature_pos",
-        "head IS NOT NULL AS has_geometry",
-        f"{json.string('head.type')} AS geometry_type",
-        "if(head IS NOT NULL, to_json(feature.geometry), NULL) AS geojson",
-    )
+    return regions_of(parse_files(files))
 
 
 def file_faults(files: DataFrame) -> DataFrame:
     """One verdict per file, with counts of the features that cannot be searched or could never be halved."""
+    return faults_of(parse_files(files))
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """``(file_name, verdict, features)``: the one parse from which both regions and faults follow."""
     parsed = derive(
         json.parse(files, f"if({_IN_SUBFOLDER}, NULL, content)", "document"),
-        features=json.member("document", ".features", "array<struct<geometry: struct<type: binary>>>"),
+        features=json.member("document", ".features", "array<struct<geometry: variant>>"),
     )
     verdict = first_that_applies(
         {
@@ -44,14 +40,32 @@ def file_faults(files: DataFrame) -> DataFrame:
         },
         otherwise="ok",
     )
+    return parsed.selectExpr("file_name", f"{verdict} AS verdict", "features")
+
+
+def regions_of(parsed: DataFrame) -> DataFrame:
+    """``read_regions`` for files that are already parsed."""
+    regions = parsed.selectExpr("file_name", "posexplode(array_compact(features)) AS (feature_pos, feature)")
+    return derive(regions, head=_GEOMETRY_HEAD).selectExpr(
+        f"{region_key('file_name', 'feature_pos')} AS region_id",
+        "file_name AS source_file",
+        "feature_pos",
+        "head IS NOT NULL AS has_geometry",
+        f"{json.string('head.type')} AS geometry_type",
+        "if(head IS NOT NULL, to_json(feature.geometry), NULL) AS geojson",
+    )
+
+
+def faults_of(parsed: DataFrame) -> DataFrame:
+    """``file_faults`` for files that are already parsed."""
     counted = {
         "regions": "feature IS NOT NULL",
         "non_objects": "feature IS NULL",
-        "without_geometry": "feature IS NOT NULL AND feature.geometry IS NULL",
-        "not_polygon": "feature.geometry IS NOT NULL AND NOT string(feature.geometry.type) <=> 'Polygon'",
+        "without_geometry": f"feature IS NOT NULL AND {_GEOMETRY_HEAD} IS NULL",
+        "not_polygon": f"{_GEOMETRY_HEAD} IS NOT NULL AND NOT string({_GEOMETRY_HEAD}.type) <=> 'Polygon'",
     }
     counts = [
         f"bigint(coalesce(array_size(filter(features, feature -> {condition})), 0)) AS {name}"
         for name, condition in counted.items()
     ]
-    return parsed.selectExpr("file_name", f"{verdict} AS verdict", *counts)
+    return parsed.selectExpr("file_name", "verdict", *counts)

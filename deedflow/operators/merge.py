@@ -1,23 +1,37 @@
 """Bringing staged loads together with what is already published."""
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from deedflow.functions.sql import derive, first_that_applies, named
-from deedflow.operators.conform import ROUNDED_PRICE, ROUNDED_SURFACE, STAGED_ROW_KEY, conform_types
-from deedflow.operators.dedup import NATURAL_KEY, drop_bereft_classes, keep_first
+from deedflow.operators.conform import ROUNDED_PRICE, ROUNDED_SURFACE, STAGED_ROW_KEY, conform_types, row_violations
+from deedflow.operators.dedup import NATURAL_KEY, delete_ids, drop_bereft_classes, keep_first
+from deedflow.scaling.checkpoints import store
 from deedflow.scaling.joins import join_on, lookup_table, union_all
 from deedflow.scaling.ordering import number_rows
 from deedflow.schemas import CLASS_COLUMNS, MUTATION_COLUMNS, Tables
 
 
 class Merged(NamedTuple):
-    """The result of an upsert. ``actions`` says of each new ``idg`` whether it was inserted or replaced."""
+    """The result of an upsert. ``actions`` says of each new ``idg`` whether it was inserted or replaced.
+
+    ``years`` has each ``sale_year`` that gains or loses a row.
+    """
 
     tables: Tables
     actions: DataFrame
     quarantine: Tables
+    years: DataFrame
+
+
+class Backfilled(NamedTuple):
+    """The result of replacing a period. ``years`` counts the rows ``deleted`` and ``inserted`` per ``sale_year``."""
+
+    tables: Tables
+    quarantine: Tables
+    years: DataFrame
 
 
 def next_free_id(*tables: DataFrame) -> int:
@@ -87,7 +101,40 @@ def upsert_sales(target: Tables, staged: Tables) -> Merged:
         ),
     )
     actions = join_on(incoming, sales, ["idmutation"]).selectExpr("new_idg AS idg", "action")
-    return Merged(merged, actions, quarantine.map(lambda rows: derive(rows, reason="'out_of_range'")))
+    changing = (incoming, join_on(target.mutations, sales, ["idmutation"], "left_semi"))
+    years = union_all(rows.selectExpr("year(datemut) AS sale_year") for rows in changing).distinct()
+    return Merged(merged, actions, quarantine.map(lambda rows: derive(rows, reason="'out_of_range'")), years)
+
+
+def replace_period(target: Tables, staged: Tables, start: date, end: date) -> Backfilled:
+    """Replace the target's sales from ``start`` up to, but excluding, ``end`` by the staged sales of that period.
+
+    A class goes if all its parents do. Staged rows are judged as ``row_violations`` does, over the whole stage, and
+    the period's refused ones are quarantined. The others come in with their classes, under ids that neither target
+    table uses. Doing it again gives the same rows, since what came in lies in the period too.
+    """
+    within = f"datemut >= DATE '{start}' AND datemut < DATE '{end}'"
+    judged = row_violations(staged)
+    mutations = store(judged.mutations.where(within))
+    parents = mutations.select(*STAGED_ROW_KEY).distinct()
+    offered = Tables(mutations, store(join_on(judged.classes, parents, STAGED_ROW_KEY, "left_semi")))
+    accepted = conform_types(offered.map(lambda table: table.where("reason IS NULL")))
+    incoming = number_rows(accepted.mutations, ["datemut", "idg"], "new_idg", next_free_id(*target))
+
+    leaving, kept = target.mutations.where(within), target.mutations.where(f"datemut IS NULL OR NOT ({within})")
+    # Only the ids that leave are looked for among the other rows, so the other years' ids are not shuffled.
+    doubtful = lookup_table(leaving.select("idg").distinct())
+    shared = join_on(kept.select("idg"), doubtful, ["idg"], "left_semi").distinct()
+    classes = delete_ids(target.classes, lookup_table(doubtful.join(shared, "idg", "left_anti")))
+    tables = Tables(
+        union_all(rows.select(*MUTATION_COLUMNS) for rows in (kept, derive(incoming, idg="new_idg"))),
+        union_all(rows.select(*CLASS_COLUMNS) for rows in (classes, apply_row_ids(accepted.classes, incoming))),
+    )
+    moving = union_all([leaving.select("datemut"), incoming.select("datemut", "new_idg")])
+    years = moving.groupBy(*named(sale_year="year(datemut)")).agg(
+        *named(deleted="count_if(new_idg IS NULL)", inserted="count(new_idg)")
+    )
+    return Backfilled(tables, offered.map(lambda table: table.where("reason IS NOT NULL")), years)
 
 
 def diff_sales(staged_mutations: DataFrame, published_mutations: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -18,8 +19,8 @@ from deedflow.operators.conform import (
     shards_without_twin,
 )
 from deedflow.operators.dedup import NATURAL_KEY, remove_duplicates
-from deedflow.operators.merge import upsert_sales
-from deedflow.scaling.checkpoints import checkpoint_and_count, store
+from deedflow.operators.merge import replace_period, upsert_sales
+from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_count, store
 from deedflow.scaling.joins import broadcast_if_small, checkpoint_and_weigh, join_on, union_all
 from deedflow.schemas import CLASS_COLUMNS, MUTATION_COLUMNS, Tables
 from deedflow.sources.export import Export
@@ -33,16 +34,18 @@ class ConstraintError(Exception):
     """The tables break a constraint, so nothing was exported."""
 
 
-def curate(staged: Tables, export: Export, step: Step | None = None, id_type: IdType = "bigint") -> None:
+def curate(
+    staged: Tables, export: Export, step: Step | None = None, id_type: IdType = "bigint", by_year: bool | None = None
+) -> None:
     """Type and check the staged tables as one all-or-nothing load, apply ``step`` and export the result.
 
     What the step returns is given the curated types and checked again. On a violation ``ConstraintError`` is
     raised and the previous export stays as it was. Without a step nothing is removed: the default duplicate key
-    holds ``idg``, which the check has just found to be unique.
+    holds ``idg``, which the check has just found to be unique. ``by_year`` is as for ``Export.overwrite``.
     """
     typed = conform_types(_select(staged), id_type)
     _enforce(typed, (), "The load")
-    export.overwrite(_apply(step, typed, ()))
+    export.overwrite(_apply(step, typed, ()), by_year)
 
 
 def remove_refetched(tables: Tables) -> Tables:
@@ -81,21 +84,45 @@ def curate_leniently(staged: Tables, export: Export, keep: Sequence[str] = SHARD
     """
     judged = row_violations(staged)
     accepted = conform_types(_select(judged.map(lambda table: table.where("reason IS NULL")), *keep))
-    export.overwrite(accepted, logs=_quarantine_logs(judged.map(lambda table: table.where("reason IS NOT NULL"))))
+    export.overwrite(accepted, logs=quarantine_logs(judged.map(lambda table: table.where("reason IS NOT NULL"))))
+
+
+def quarantine_logs(refused: Tables) -> dict[str, DataFrame]:
+    """Refused rows as the side tables of an export that ``read_quarantine`` looks for."""
+    return {f"quarantined_{name}": table for name, table in refused._asdict().items()}
 
 
 def read_quarantine(export: Export) -> Tables:
-    """The rows that the export's last lenient curation or merge set aside."""
+    """The rows that the export's last write set aside."""
     return Tables(*(export.log(f"quarantined_{name}") for name in Tables._fields))
 
 
 def merge_into(target: Export, staged: Tables) -> None:
     """Upsert staged sales into an export, logging the ``merge_actions`` and a quarantine.
 
-    The previous target stays readable until the merged one is complete.
+    The previous target stays readable until the merged one is complete. Of an export by year, only the years that gain
+    or lose a row are rewritten.
     """
+    target.settle()
     merged = upsert_sales(target.read(), staged)
-    target.overwrite(merged.tables, logs={"merge_actions": merged.actions, **_quarantine_logs(merged.quarantine)})
+    logs = {"merge_actions": merged.actions, **quarantine_logs(merged.quarantine)}
+    target.replace_years(merged.tables, _years(merged.years) if target.is_by_year() else [], logs)
+
+
+def backfill(target: Export, staged: Tables, start: date, end: date) -> DataFrame:
+    """Replace an export's sales from ``start`` up to ``end`` by the staged ones, as ``replace_period`` says.
+
+    Of an export by year only the years that gain or lose a row are rewritten, and standing views show the result. A
+    backfill that stopped, or did not, may simply be run again. Refused rows go to the export's quarantine. Returns
+    the rows ``deleted`` and ``inserted`` per ``sale_year``, which are also logged as ``backfilled_years``.
+    """
+    if start >= end:
+        raise ValueError(f"The period from {start} up to {end} is empty")
+    target.settle()
+    tables, quarantine, years = replace_period(target.read(), staged, start, end)
+    years = checkpoint(years)
+    target.replace_years(tables, _years(years), {"backfilled_years": years, **quarantine_logs(quarantine)})
+    return years
 
 
 def load_if_valid(tables: Tables, constraints: Sequence[Check], target: Export) -> DataFrame:
@@ -135,5 +162,5 @@ def _enforce(typed: Tables, by: Sequence[str], subject: str) -> None:
         raise ConstraintError(f"{subject} breaks a constraint: {violation.asDict()}")
 
 
-def _quarantine_logs(refused: Tables) -> dict[str, DataFrame]:
-    return {f"quarantined_{name}": table for name, table in refused._asdict().items()}
+def _years(years: DataFrame) -> list[int | None]:
+    return [row["sale_year"] for row in years.collect()]

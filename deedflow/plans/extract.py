@@ -1,23 +1,31 @@
 """The extract job: from boundary files, through the search service, into the stage."""
 
-from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from deedflow.functions import replies
 from deedflow.functions.sql import derive, first_that_applies, named
-from deedflow.operators.boundaries import file_faults, read_regions
+from deedflow.operators.boundaries import faults_of, parse_files, regions_of
 from deedflow.operators.flatten import ErrorPolicy, Flattened, assign_ids, build_tables, flatten
 from deedflow.operators.search import DEFAULT_FILTERS, RETRY_DELAY_SECONDS, SearchFilters, crawl
 from deedflow.scaling.checkpoints import checkpoint
 from deedflow.scaling.joins import broadcast_if_small, checkpoint_and_weigh, join_on, lookup_table, spread, union_all
-from deedflow.sources.stage import Stage
+from deedflow.sources.stage import Logs, Review, Stage
 from deedflow.sources.transport import Transport
 
 # The stage's record of finished regions, including those that gave no shard.
 _REGION_LOG = "region_id string, replies_digest bigint, lost boolean, revision int"
 
 
+class Crawled(NamedTuple):
+    """A staged crawl: the outcome of all its ``tiles``, the regions lost to invalid dates, and the stage's revision."""
+
+    tiles: DataFrame
+    lost_regions: DataFrame
+    revision: int
+
+
 def extract(
     boundary_files: DataFrame,
     transport: Transport,
@@ -33,21 +41,12 @@ def extract(
     counts of the shard that this run wrote, as read back. A region without rows writes nothing, so an earlier shard
     of it stays; the log ``kept_shards`` names those.
     """
-    regions = read_regions(boundary_files).where("has_geometry")
-    tiles = checkpoint(crawl(regions, transport, filters, retry_delay).hint("rebalance"))
-    flattened = flatten(_accepted_replies(transport.archive(), tiles), on_error)
-    logs = {
-        "boundary_faults": file_faults(boundary_files).where("verdict != 'ok' OR non_objects + without_geometry > 0"),
-        **tile_logs(tiles),
-    }
-    searched = tiles.where("tile_path = ''").select("region_id")
-    finished = searched.join(digest_replies(transport.archive()), "region_id", "left")
-    staged = stage.written_by(stage_regions(finished, flattened, stage, logs))
-
+    tiles, lost_regions, revision = crawl_into(stage, boundary_files, transport, filters, retry_delay, on_error)
+    staged = stage.written_by(revision)
     facts = union_all(
         [
             tiles.selectExpr("region_id", "outcome AS fact", "true AS searched"),
-            flattened.lost_regions.selectExpr("region_id", "'lost' AS fact"),
+            lost_regions.selectExpr("region_id", "'lost' AS fact"),
             staged.mutations.selectExpr("shard AS region_id", "'mutation' AS fact"),
             staged.classes.selectExpr("shard AS region_id", "'class' AS fact"),
         ]
@@ -66,6 +65,32 @@ def extract(
     return report.where("searched").drop("searched")
 
 
+def crawl_into(
+    stage: Stage,
+    boundary_files: DataFrame,
+    transport: Transport,
+    filters: SearchFilters,
+    retry_delay: float,
+    on_error: ErrorPolicy,
+    review: Review | None = None,
+) -> Crawled:
+    """The work of ``extract`` without its report. ``review`` is passed on to ``Stage.write``."""
+    files = checkpoint(parse_files(boundary_files))
+    tiles = crawl(regions_of(files).where("has_geometry"), transport, filters, retry_delay)
+    tiles = checkpoint(tiles.hint("rebalance"))
+    flattened = flatten_for_stage(_accepted_replies(transport.archive(), tiles), on_error)
+    faults = faults_of(files).where("verdict != 'ok' OR non_objects + without_geometry > 0")
+    searched = tiles.where("tile_path = ''").select("region_id")
+    finished = searched.join(digest_replies(transport.archive()), "region_id", "left")
+    revision = stage_regions(finished, flattened, stage, {"boundary_faults": faults, **tile_logs(tiles)}, review)
+    return Crawled(tiles, flattened.lost_regions, revision)
+
+
+def flatten_for_stage(responses: DataFrame, on_error: ErrorPolicy) -> Flattened:
+    """Flatten without working out ordinals, which staged ids do not need."""
+    return flatten(responses, on_error, omit=["ordinal"])
+
+
 def tile_logs(tiles: DataFrame) -> dict[str, DataFrame]:
     """The stage's record of a crawl, from which a repair can start."""
     return {"tiles": tiles, "dropped_tiles": tiles.where("outcome IN ('dropped', 'unsplittable')")}
@@ -78,7 +103,7 @@ def digest_replies(responses: DataFrame) -> DataFrame:
 
 
 def stage_regions(
-    regions: DataFrame, flattened: Flattened, stage: Stage, logs: Mapping[str, DataFrame] | None = None
+    regions: DataFrame, flattened: Flattened, stage: Stage, logs: Logs | None = None, review: Review | None = None
 ) -> int:
     """Stage flattened replies and record ``regions``, with their ``replies_digest``, as finished, in one revision.
 
@@ -92,7 +117,7 @@ def stage_regions(
         earlier = stage.shards().join(regions.selectExpr("region_id AS shard"), "shard", "left_semi")
         kept = earlier.join(parcels.select("shard").distinct(), "shard", "left_anti")
         logs["kept_shards"] = kept.withColumnRenamed("revision", "staged_in")
-    return stage.write(build_tables(parcels, keep=["shard"]), logs)
+    return stage.write(build_tables(parcels, keep=["shard"]), logs, review)
 
 
 def finished_regions(stage: Stage) -> DataFrame:
@@ -113,7 +138,7 @@ def resume(responses: DataFrame, stage: Stage, on_error: ErrorPolicy = "truncate
     if not size:
         return None
     unread = join_on(responses, broadcast_if_small(pending, size), ["region_id"], "left_semi")
-    return stage_regions(pending, flatten(unread, on_error), stage)
+    return stage_regions(pending, flatten_for_stage(unread, on_error), stage)
 
 
 def audit_stage(stage: Stage) -> DataFrame:

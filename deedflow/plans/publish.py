@@ -6,15 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from deedflow.functions.sql import text
 from deedflow.operators.checks import Check, bundled_suite, run_checks
-from deedflow.scaling.checkpoints import checkpoint_and_count
-from deedflow.schemas import CURATED_CLASSES, CURATED_MUTATIONS, Tables
-from deedflow.sources.export import Export
-from deedflow.sources.files import read_table_files
+from deedflow.operators.convert import convert, refuse_changes
+from deedflow.schemas import CURATED, Tables
+from deedflow.sources.export import YEAR_COLUMN, Export
+from deedflow.sources.files import RefusedFilesError, find_table_files, read_table_files
 from deedflow.sources.folders import Folder
 
-_SCHEMAS = {"mutations": CURATED_MUTATIONS, "classes": CURATED_CLASSES}
-
 
 class Validation(NamedTuple):
     """The report of a suite of checks, and whether all of them passed."""
@@ -24,9 +23,20 @@ class Validation(NamedTuple):
 
 
 def find_exports(spark: SparkSession, folder: str, prefix: str = "") -> Tables:
-    """Both curated tables from an export's or any folder's ``PREFIXmutations*.parquet`` and ``...classes*.parquet``."""
-    found = (read_table_files(spark, folder, prefix + name, _SCHEMAS[name], include_folders=True) for name in _SCHEMAS)
-    return Tables(*(table.drop("file_name") for table in found))
+    """Both curated tables from an export's or any folder's ``PREFIXmutations*.parquet`` and ``...classes*.parquet``.
+
+    Loose files may differ in their types; reading a value that does not convert exactly fails and names its file.
+    """
+    source = Folder(spark, folder)
+
+    def table(name: str, schema: str) -> DataFrame:
+        # The usual lone output is left to Spark alone, on any file system that it can read.
+        if source.child(f"{name}.parquet").exists() and source.count(f"{name}*.parquet") == 1:
+            rows = convert(spark.read.parquet(source.child(f"{name}.parquet").as_glob()), schema)
+            return refuse_changes(rows, text(f"{name}.parquet")).drop("conversion", "stored")
+        return read_table_files(spark, folder, name, schema, include_folders=True).drop("file_name")
+
+    return Tables(*(table(prefix + name, schema) for name, schema in CURATED.items()))
 
 
 def publish_views(tables: Tables) -> None:
@@ -38,26 +48,40 @@ def publish_views(tables: Tables) -> None:
 def publish_to_catalog(spark: SparkSession, folder: str, database: str) -> None:
     """Define permanent views on the files that ``find_exports`` reads, for other sessions and tools.
 
-    The views name paths, not files, so they show each later export without being defined again.
+    The views name paths, not files, so they show each later export without being defined again. Over an export by
+    year, ``mutations`` also has the column ``sale_year``, and a filter on that opens no other year's files. A view
+    cannot span loose files of differing types: those raise ``RefusedFilesError``, and are to be consolidated first.
     """
-    source, wildcard = Folder(spark, folder), "" if Export(spark, folder).revisions.current() else "*"
-    for name in Tables._fields:
-        if not source.names(f"{name}*.parquet"):
-            raise FileNotFoundError(f"{folder} holds no {name}*.parquet")
+    export = Export(spark, folder)
+    definitions = {}
+    for name, schema in CURATED.items():
+        files = export.location(name).as_glob() if export.revisions.current() else _loose_files(spark, folder, name)
+        rows = f"parquet.`{files.replace('`', '``')}`"
+        columns = [f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in StructType.fromDDL(schema)]
+        if name == "mutations" and export.is_by_year():
+            # A table's column goes before an alias of its name, so the view still works if the layout changes.
+            rows = f"(SELECT *, year(datemut) AS {YEAR_COLUMN}, {YEAR_COLUMN} AS stored_year FROM {rows})"
+            columns.append(f"int(stored_year) AS {YEAR_COLUMN}")
+        definitions[name] = f"SELECT {', '.join(columns)} FROM {rows}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, schema in _SCHEMAS.items():
-        columns = (f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in StructType.fromDDL(schema))
-        files = f"{source.as_glob()}/{name}{wildcard}.parquet".replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {', '.join(columns)} FROM parquet.`{files}`")
+    for name, definition in definitions.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {definition}")
 
 
 def publish(tables: Tables, suite: Sequence[Check] | None = None) -> Validation:
     """Publish the views and run a suite on them, by default the bundled ``published`` one.
 
-    The checks come second and remove nothing, so failing rows can be looked up in the views.
+    The checks come second and remove nothing, so failing rows can be looked up in the views. The report, one row
+    per check, is collected.
     """
     publish_views(tables)
     spark = tables.mutations.sparkSession
     views = {name: spark.table(name) for name in Tables._fields}
-    report, failed = checkpoint_and_count(run_checks(views, suite or bundled_suite("published")), "NOT passed")
-    return Validation(report, not failed)
+    report = run_checks(views, suite or bundled_suite("published")).toArrow()
+    return Validation(spark.createDataFrame(report), all(report["passed"].to_pylist()))
+
+
+def _loose_files(spark: SparkSession, folder: str, table: str) -> str:
+    if not find_table_files(spark, folder, table, include_folders=True).is_uniform:
+        raise RefusedFilesError(f"The {table} files in {folder} differ in their columns; consolidate them first")
+    return f"{Folder(spark, folder).as_glob()}/{table}*.parquet"

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from deedflow.functions.sql import derive, first_that_applies, named
 from deedflow.operators.boundaries import read_regions
 from deedflow.operators.crawl_audit import locate_tiles
-from deedflow.operators.flatten import ErrorPolicy, flatten
+from deedflow.operators.flatten import ErrorPolicy
 from deedflow.operators.search import DEFAULT_FILTERS, RETRY_DELAY_SECONDS, TILE_KEY, SearchFilters, crawl
-from deedflow.plans.extract import finished_regions, stage_regions, tile_logs
+from deedflow.plans.extract import finished_regions, flatten_for_stage, stage_regions, tile_logs
 from deedflow.scaling.checkpoints import checkpoint, store
 from deedflow.scaling.joins import join_on, lookup_table, union_all
 from deedflow.schemas import RESPONSES
@@ -50,7 +50,7 @@ def repair(
     # Ids of different archives may collide.
     accepted = store(derive(accepted.drop("revision"), response_id="monotonically_increasing_id()"))
 
-    flattened = flatten(accepted, on_error)
+    flattened = flatten_for_stage(accepted, on_error)
     finished = finished_regions(stage).join(gaining, "region_id", "left_semi")
     revision = stage_regions(finished, flattened, stage, {"replies": accepted, **tile_logs(again)})
     return _report(before, again, flattened.lost_regions, stage, revision)

@@ -1,5 +1,7 @@
 """Staging, curating, deduplicating, merging and exporting."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from deedflow.analytics.sales import with_class_totals
@@ -7,13 +9,15 @@ from deedflow.functions.sql import derive, named, text
 from deedflow.functions.values import total
 from deedflow.operators import conform, dedup, merge
 from deedflow.operators.checks import bundled_suite
-from deedflow.operators.search import filter_sales
+from deedflow.operators.search import DEFAULT_FILTERS, filter_sales
 from deedflow.plans import curate
 from deedflow.plans.publish import publish_to_catalog
+from deedflow.plans.recover import stage_folders
 from deedflow.queries.views import stacked
 from deedflow.scaling.checkpoints import checkpoint, scratch_folder
 from deedflow.scaling.joins import join_on, lookup_table, union_all
 from deedflow.schemas import MUTATION_COLUMNS, Tables
+from deedflow.sources.compaction import Packing
 from deedflow.sources.dataset import read_published, read_staged, read_table
 from deedflow.sources.export import Export
 from deedflow.sources.files import pair_files
@@ -65,6 +69,21 @@ def reload_region_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage all folders in ten loads, compact that into files of 10,000 rows, and describe each shard and the files."""
+    stage = Stage(spark, scratch_folder(spark, "stage"), extra_columns="folder string, staged_at timestamp")
+    stage_folders(read_staged(spark, data_dir), stage, loads=10)
+    before = stage.file_figures().selectExpr("table_name", "files AS files_before")
+    stage.compact(Packing(file_rows=10_000))
+    after = stage.file_figures().selectExpr("table_name", "files AS files_after", "stored_rows", "largest_file_rows")
+
+    present = stage.read()
+    shards = present.mutations.selectExpr("'classes' AS table_name", "shard", "folder").distinct()
+    rows = union_all([stacked(present), shards]).groupBy("table_name", "shard", "folder")
+    counted = rows.agg(*named(row_count="count(revision)", distinct_idg="count(DISTINCT idg)"))
+    return counted.join(before.join(after, "table_name").hint("broadcast"), "table_name")
+
+
 def reassign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged tables under dense ids that continue after the published ones; return the mapping."""
     staged = read_staged(spark, data_dir)
@@ -182,8 +201,7 @@ def republish_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
         return checkpoint(union_all(totals))
 
     export.overwrite(published)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {text(scratch_folder(spark, 'database'))}")
-    publish_to_catalog(spark, export.revisions.root.path, database)
+    _publish_in_scratch(export, database)
     unchecked = seen_after(1)
     curate.curate_leniently(read_staged(spark, data_dir), export, keep=())
     curated = seen_after(2)
@@ -191,6 +209,41 @@ def republish_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([unchecked, curated, seen_after(3)])
 
 
+def backfill_sale_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the published sales from July 2024 to the search cutoff by the staged ones, and report on each year.
+
+    The figures come from views that were defined before the backfill, and ``rewritten`` from the stored files.
+    """
+    export, database = _new_export(spark), "backfilled"
+    export.overwrite(read_published(spark, data_dir), by_year=True)
+    _publish_in_scratch(export, database)
+    before = checkpoint(export.year_versions().withColumnRenamed("version", "earlier"))
+    moved = curate.backfill(export, read_staged(spark, data_dir), date(2024, 7, 1), DEFAULT_FILTERS.before)
+
+    mutations, classes = (spark.table(f"{database}.{name}") for name in Tables._fields)
+    parents = mutations.where("idg IS NOT NULL").select("sale_year", "idg").distinct()
+    children = join_on(parents, classes.groupBy("idg").agg(*named(children="count(*)")), ["idg"])
+    prices = mutations.selectExpr("sale_year", "valeur_fonciere", "true AS is_row")
+    years = union_all([moved, prices, children, before, export.year_versions()]).groupBy("sale_year")
+    return years.agg(
+        *named(
+            deleted="coalesce(sum(deleted), 0)",
+            inserted="coalesce(sum(inserted), 0)",
+            mutation_rows="count(is_row)",
+            price_total=total("valeur_fonciere"),
+            class_rows="coalesce(sum(children), 0)",
+            all_classes=f"(SELECT count(*) FROM {database}.classes)",
+            rewritten="NOT max(earlier) <=> max(version)",
+        )
+    )
+
+
+def _publish_in_scratch(export: Export, database: str) -> None:
+    spark = export.revisions.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {text(scratch_folder(spark, 'database'))}")
+    publish_to_catalog(spark, export.revisions.root.path, database)
+
+
 def _totals(table_name: str, rows: GroupedData) -> DataFrame:
     amount = "valeur_fonciere" if table_name == "mutations" else "surface"
     figures = named(row_count="count(*)", distinct_idg="count(DISTINCT idg)", amount_total=total(amount))

@@ -7,10 +7,11 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.analytics.sales import with_class_totals
-from deedflow.functions.sql import derive
+from deedflow.functions.sql import derive, named
 from deedflow.operators import boundaries, crawl_audit, search
 from deedflow.plans.curate import ConstraintError
 from deedflow.plans.extract import extract
+from deedflow.plans.recrawl import recrawl
 from deedflow.plans.refresh import StepFailed, refresh
 from deedflow.plans.repair import repair
 from deedflow.scaling.checkpoints import checkpoint_and_count, scratch_folder
@@ -18,7 +19,7 @@ from deedflow.scaling.joins import join_on
 from deedflow.schemas import Tables
 from deedflow.sources.dataset import read_spread, read_table
 from deedflow.sources.export import Export
-from deedflow.sources.live import AllowanceSpent, Limits, Quota, RehearsalTransport
+from deedflow.sources.live import AllowanceSpent, Limits, Quota, RehearsalTransport, retry_waits
 from deedflow.sources.stage import Stage
 from deedflow.sources.transport import REQUEST_KEY, RecordedTransport
 
@@ -111,6 +112,24 @@ def refetch_missing_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair(files, responses, later, stage, retry_delay=0)
 
 
+def recrawl_and_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract, then search every region again with the later recording answering, and report what changed.
+
+    Both crawls are paced like live ones, with a retry delay of 0.2 seconds. Each region also has the number of its
+    ``retries`` and the ``shortest_wait`` before one.
+    """
+    files, stage = read_spread(spark, data_dir, "boundary_files"), Stage(spark, scratch_folder(spark, "stage"))
+    first, second = (
+        RehearsalTransport(read_table(spark, data_dir, name), scratch_folder(spark, "archive"))
+        for name in ("responses", "later_responses")
+    )
+    extract(files, first, stage, retry_delay=0.2)
+    report = recrawl(files, second, stage, retry_delay=0.2)
+    waits = retry_waits(first.log()).union(retry_waits(second.log())).groupBy("region_id")
+    waits = waits.agg(*named(retries="count(*)", shortest_wait="min(wait)"))
+    return derive(report.join(waits, "region_id", "left"), retries="coalesce(retries, 0)")
+
+
 def extract_curate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh and return the published parcel rows with their land totals.
 

@@ -68,7 +68,8 @@ def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def parcel_land_use_before_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight from raw replies: which parcels were in a sale before the cutoff, at what price, for what use."""
     columns = ("idmutation", "idpar", "datemut", "commune", "valeur_fonciere", "vendu")
-    flattened = flatten.flatten(_responses(spark, data_dir), omit=sorted(set(MUTATION_COLUMNS) - set(columns)))
+    unused = sorted({"ordinal", *MUTATION_COLUMNS} - set(columns))
+    flattened = flatten.flatten(_responses(spark, data_dir), omit=unused)
     return filter_sales(flattened.parcels).selectExpr(*columns, "inline(land_uses)")
 
 

@@ -60,6 +60,7 @@ STAGED_MUTATIONS = _ddl(_MUTATION_TYPES)
 STAGED_CLASSES = _ddl(_CLASS_TYPES)
 CURATED_MUTATIONS = _ddl(_MUTATION_TYPES | {"valeur_fonciere": f"decimal({PRICE_DIGITS},2)"})
 CURATED_CLASSES = _ddl(_CLASS_TYPES | {"surface": f"decimal({SURFACE_DIGITS},2)"})
+CURATED = {"mutations": CURATED_MUTATIONS, "classes": CURATED_CLASSES}
 
 RESPONSES = (
     "response_id bigint, region_id string, tile_path string, attempt int, status int, "

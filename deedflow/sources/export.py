@@ -1,22 +1,30 @@
-"""The export: the curated tables as plain Parquet at two fixed paths, replaced as a whole by every write.
+"""The export: the curated tables as plain Parquet at two fixed paths, replaced as a whole or year by year.
 
-A write goes to a new revision and is committed there. Its tables then change places with the standing ones::
+A write goes to a new revision and is committed there. Its tables, or just its years of the mutations, then change
+places with the standing ones::
 
-    root/mutations.parquet/    root/classes.parquet/    root/rev-000002/quarantined_classes/
+    root/mutations.parquet/sale_year=2024/    root/classes.parquet/    root/rev-000002/quarantined_classes/
 
 A job that stops before the commit changes nothing. One that stops after it is finished by the next write or by
 ``settle``, and ``read`` gives the committed pair even before that. Other readers should not run during a write.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from deedflow.functions.sql import derive
-from deedflow.schemas import CURATED_CLASSES, CURATED_MUTATIONS, Tables
+from deedflow.functions.sql import derive, named, text
+from deedflow.schemas import CURATED, Tables
 from deedflow.sources.folders import Folder
-from deedflow.sources.revisions import Revisions
+from deedflow.sources.revisions import Revision, Revisions
+
+YEAR_COLUMN = "sale_year"
+
+# The label of revisions that store the mutations by year, and the table that holds a revision's single years.
+_BY_YEAR = "by-year"
+_YEARS = "years"
+_NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Export:
@@ -26,38 +34,65 @@ class Export:
         """``extra_columns`` declares, as DDL, what both tables hold beyond the curated schemas."""
         self.revisions = Revisions(spark, root)
         extra = f", {extra_columns}" if extra_columns else ""
-        self._schemas = {"mutations": CURATED_MUTATIONS + extra, "classes": CURATED_CLASSES + extra}
+        self._schemas = {name: schema + extra for name, schema in CURATED.items()}
 
     def location(self, table: str) -> Folder:
         """The fixed place of ``mutations`` or ``classes``."""
         return self.revisions.root.child(f"{table}.parquet")
 
-    def overwrite(self, tables: Tables, by_year: bool = False, logs: Mapping[str, DataFrame] | None = None) -> None:
+    def is_by_year(self) -> bool:
+        """Whether the mutations are partitioned by ``sale_year``, so that a filter on it skips the other years."""
+        return self.revisions.has(_BY_YEAR)
+
+    def overwrite(
+        self, tables: Tables, by_year: bool | None = None, logs: Mapping[str, DataFrame] | None = None
+    ) -> None:
         """Replace both tables; they may be computed from the export itself.
 
-        ``by_year`` partitions the mutations by ``sale_year``, so that a filter on it skips the other years'
-        files. ``logs`` are side tables, such as a quarantine, that are committed together with the pair. A table
-        that lacks a declared column or type raises ``TypeError``. The replaced copy is removed if this run wrote
-        it, and otherwise left for ``obsolete`` to list.
+        The export keeps its layout unless ``by_year`` is given. ``logs`` are side tables, such as a quarantine, that
+        are committed together with the pair. A table that lacks a declared column or type raises ``TypeError``. The
+        replaced copy is removed if this run wrote all of it, and otherwise left for ``obsolete`` to list.
         """
+        self._prepare(tables)
+        by_year = self.is_by_year() if by_year is None else by_year
         frames = {**tables._asdict(), **(logs or {})}
-        for name in Tables._fields:
-            _require_schema(name, frames[name], self._schemas[name])
-            if self.location(name).exists() and not self.revisions.current():
-                raise FileExistsError(f"{self.location(name).path} was not written by an export")
-        if by_year:
-            frames["mutations"] = derive(tables.mutations, sale_year="year(datemut)")
+        with self.revisions.begin(full=True, label=_BY_YEAR * by_year) as revision, revision.folder.creating():
+            if by_year:
+                _write_by_year(revision, frames, "mutations", years=())
+            else:
+                revision.write_all(frames)
         self.settle()
-        with self.revisions.begin(full=True) as revision, revision.folder.creating():
-            revision.write_all(frames, {"mutations": ["sale_year"]} if by_year else None)
+
+    def replace_years(
+        self, tables: Tables, years: Collection[int | None], logs: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        """Like ``overwrite``, for tables whose mutations differ from the standing ones only in ``years``.
+
+        ``None`` stands for the rows without a date. If the export is stored by year, the files of all other years
+        stay as they are. Classes have no date and are always rewritten. Replaced years are left for ``obsolete``.
+        """
+        if not self.is_by_year():
+            return self.overwrite(tables, logs=logs)
+        self._prepare(tables)
+        frames = {"classes": tables.classes, **(logs or {})}
+        with self.revisions.begin(full=True, label=_BY_YEAR) as revision:
+            if years:
+                _write_by_year(revision, frames | {_YEARS: tables.mutations.where(_in_years(years))}, _YEARS, years)
+            else:
+                revision.write_all(frames)
         self.settle()
 
     def settle(self) -> None:
-        """Bring the last committed tables to their fixed places, and the replaced ones back to their revision."""
+        """Bring what was last committed to its fixed places, and what that replaces to the revision before."""
         waiting = {name: path for name in Tables._fields for path in self.revisions.paths(name)}
-        if not waiting:
+        years = self._waiting_years()
+        if not waiting and not years:
             return
-        replaced = self.revisions.folder(self.revisions.previous())
+        replaced, standing = self.revisions.folder(self.revisions.previous()), self.location("mutations")
+        for name, folder in years.items():
+            if standing.child(name).exists():
+                replaced.child("mutations").move_in(standing.child(name), name)
+            standing.move_in(folder, name)
         for name, path in waiting.items():
             if self.location(name).exists():
                 replaced.move_in(self.location(name), name)
@@ -65,15 +100,33 @@ class Export:
         replaced.remove_if_own()
 
     def read(self) -> Tables:
-        """Both tables with their declared schemas, valid until the next write; they are empty before the first."""
+        """Both tables with their declared schemas, valid until the next write; they are empty before the first.
+
+        Mutations that are stored by year also have their ``sale_year``.
+        """
 
         def table(name: str) -> DataFrame:
+            is_partitioned = name == "mutations" and self.is_by_year()
+            schema = self._schemas[name] + f", {YEAR_COLUMN} int" * is_partitioned
             if self.revisions.paths(name) or not self.revisions.current():
-                return self.revisions.read(name, self._schemas[name])
-            return self.revisions.spark.read.schema(self._schemas[name]).parquet(self.location(name).path)
+                return self.revisions.read(name, schema)
+            standing = self.revisions.spark.read.schema(schema).parquet(self.location(name).path)
+            if not (is_partitioned and (years := self._waiting_years())):
+                return standing
+            folder = f"concat('{YEAR_COLUMN}=', coalesce(string({YEAR_COLUMN}), '{_NO_YEAR}'))"
+            others = standing.where(f"{folder} NOT IN ({', '.join(map(text, years))})")
+            return others.union(self.revisions.read(_YEARS, schema))
 
         return Tables(*map(table, Tables._fields))
 
+    def year_versions(self) -> DataFrame:
+        """``(sale_year, version)``: a number that changes whenever a file that holds rows of the year does."""
+        files = self.read().mutations.selectExpr(
+            f"{YEAR_COLUMN if self.is_by_year() else 'year(datemut)'} AS {YEAR_COLUMN}",
+            "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS file",
+        )
+        return files.distinct().groupBy(YEAR_COLUMN).agg(*named(version="bit_xor(file)"))
+
     def obsolete(self) -> list[str]:
         """The folders of abandoned writes and of replaced exports from earlier runs, which no reader needs."""
         return self.revisions.obsolete()
@@ -82,6 +135,40 @@ class Export:
         """A side table of the last write."""
         return self.revisions.read(name, schema)
 
+    def _prepare(self, tables: Tables) -> None:
+        for name, table in tables._asdict().items():
+            _require_schema(name, table, self._schemas[name])
+            if self.location(name).exists() and not self.revisions.current():
+                raise FileExistsError(f"{self.location(name).path} was not written by an export")
+        self.settle()
+
+    def _waiting_years(self) -> dict[str, Folder]:
+        """The committed year folders that have not taken their places yet, by name."""
+        written = (Folder(self.revisions.spark, path) for path in self.revisions.paths(_YEARS))
+        return {name: folder.child(name) for folder in written for name in folder.names(f"{YEAR_COLUMN}=*")}
+
+
+def _write_by_year(
+    revision: Revision, frames: Mapping[str, DataFrame], name: str, years: Collection[int | None]
+) -> None:
+    """Write all frames, and the one called ``name`` by year.
+
+    Each of the ``years`` gets a folder even without rows, to displace the old one. Some folder always holds a file,
+    from which a plain reader can learn the columns.
+    """
+    rows, folder = frames[name].drop(YEAR_COLUMN), revision.folder.child(name)
+    revision.write_all({**frames, name: derive(rows, **{YEAR_COLUMN: "year(datemut)"})}, {name: [YEAR_COLUMN]})
+    written = folder.names(f"{YEAR_COLUMN}=*")
+    for year in years or ([] if written else [None]):
+        if (partition := f"{YEAR_COLUMN}={_NO_YEAR if year is None else year}") not in written:
+            revision.write(f"{name}/{partition}", rows.limit(0))
+
+
+def _in_years(years: Collection[int | None]) -> str:
+    """As ranges of dates, by which a scan can skip the row groups of other years."""
+    within = "datemut BETWEEN make_date({0}, 1, 1) AND make_date({0}, 12, 31)".format
+    return " OR ".join("datemut IS NULL" if year is None else within(year) for year in years)
+
 
 def _require_schema(name: str, table: DataFrame, schema: str) -> None:
     """Refuse what the declared schema could not read back. Identifiers may be narrower than declared."""

@@ -1,80 +1,121 @@
-"""Folders of loose files: boundary files, per-region Parquet pairs and exported Parquet files."""
+"""Folders of loose files: boundary files, per-region Parquet pairs and exported Parquet files.
 
+Files are found in a ``listing``, so none is overlooked for its name or size, and no subfolder is walked.
+"""
+
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from deedflow.functions.sql import derive, first_that_applies
-from deedflow.scaling.checkpoints import checkpoint_and_measure, scratch_folder
-from deedflow.schemas import STAGED_CLASSES, STAGED_MUTATIONS, Tables
+from deedflow.operators.convert import convert, refuse_changes
+from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_measure
+from deedflow.scaling.joins import join_on, union_all
+from deedflow.schemas import CLASS_COLUMNS, MUTATION_COLUMNS, STAGED_CLASSES, STAGED_MUTATIONS, Tables
 from deedflow.sources.folders import Folder
+from deedflow.sources.listing import deal, list_folder, list_subfolders, measure_entries, read_contents
+from deedflow.sources.parquet import inspect_files, read_files, with_layouts
 
-# Spark reports file paths URL-encoded, but with plus signs left as they are.
-_PATH_PARTS = "array_remove(split(url_decode(replace(_metadata.file_path, '+', '%2B')), '/'), '')"
-# Both signed and unsigned 64-bit integers can be read as this type.
-_ANY_ID = "decimal(20,0)"
+# Spark reports file names URL-encoded, but with plus signs left as they are.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 # Loose files come from other tools, so on a local disk a .crc file beside one need not be Hadoop's checksum of it.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+_FOLDER = "substring_index(file_path, '/', 1)"
+_IS_OPENED = "verdict IN ('load', 'twin', 'missing_twin')"
+
+
+class RefusedFilesError(Exception):
+    """A folder's files cannot be loaded, since one is damaged or lacks its twin."""
+
 
+class TableFiles(NamedTuple):
+    """The inspected files of one table. If they are uniform, Spark's own reader may have a ``pattern`` for them."""
 
-class MissingTwinError(Exception):
-    """A mutations file has no classes file beside it."""
+    files: DataFrame
+    is_uniform: bool
+    pattern: str | None
 
 
 class ShardFiles(NamedTuple):
-    """The rows of the complete folders, each with its ``file_path``, and the twins whose absence fails the others."""
+    """What staging folders hold.
+
+    ``tables`` has the rows of the folders that load, each with its ``file_path``. ``files`` accounts for every file:
+    the ``verdict`` of ``pair_files``, whether its ``folder_loads``, and for those that are opened a ``condition``,
+    which is ``zero_bytes``, ``unreadable``, ``wrong_columns``, or ``sound`` with a ``row_count``. ``faults`` names, as
+    ``(folder, file_path, fault)``, each damaged file by its condition and each absent twin as ``missing_twin``.
+    """
 
     tables: Tables
-    missing_twins: DataFrame
+    files: DataFrame
+    faults: DataFrame
 
 
 def read_boundary_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, content)`` for the files directly in a folder, read as plain bytes whatever their names."""
-    source = Folder(spark, folder)
-    names = source.names()
-    if not names:
+    """``(file_name, content)`` for the files directly in a folder, whatever their names, except Hadoop's checksums."""
+    listing = list_folder(spark, folder)
+    files, measured = measure_entries(listing.where("NOT is_folder AND NOT file_name RLIKE '^[.].*[.]crc$'"))
+    if not measured["entries"]:
         raise FileNotFoundError(f"{folder} holds no boundary files")
+    return derive(read_contents(deal(files, measured)), content="string(content)")
+
 
-    def contents(place: Folder) -> DataFrame:
-        files = _scan(spark.read.format("binaryFile"), place, depth=1).where("NOT contains(file_path, ':')")
-        return files.selectExpr("file_path AS file_name", "string(content) AS content")
+def find_table_files(spark: SparkSession, folder: str, table: str, include_folders: bool = False) -> TableFiles:
+    """The ``TABLE*.parquet`` files directly in a folder. Case matters, and a damaged one raises ``RefusedFilesError``.
 
-    # Spark passes over empty files and names that start with _ or a dot, and cannot open one with a colon.
-    # Those few are read from copies under plain names.
-    unread = _names(spark, file_name=names).join(contents(source), "file_name", "left_anti")
-    others = unread.where("NOT file_name RLIKE '^[.].*[.]crc$'").toArrow()["file_name"].to_pylist()
-    if not others:
-        return contents(source)
-    scratch = Folder(spark, scratch_folder(spark, "boundaries"))
-    copies = {str(place): name for place, name in enumerate(others) if source.copy_out(name, scratch, str(place))}
-    copied = contents(scratch).withColumnRenamed("file_name", "copy")
-    renamed = _names(spark, copy=list(copies), file_name=list(copies.values())).join(copied, "copy", "left")
-    return contents(source).unionByName(renamed.drop("copy"))
+    ``include_folders`` also admits the files in folders of that name, which is how Spark writes a Parquet output.
+    """
+    is_parquet = "endswith(file_name, '.parquet')"
+    named_so = list_folder(spark, folder).where(f"startswith(file_name, '{table}') AND {is_parquet}")
+    # Spark would enter a folder that matches the pattern, and cannot open a name with a colon.
+    chosen, measured = measure_entries(named_so, folders="count_if(is_folder)", colons="count_if(file_name LIKE '%:%')")
+    is_plain, files = not (measured["folders"] or measured["colons"]), chosen.where("NOT is_folder")
+    if include_folders and measured["folders"]:
+        files, measured = measure_entries(files.union(list_subfolders(chosen).where("NOT file_name RLIKE '^[._]'")))
+        if nested := files.where("is_folder").first():
+            raise RefusedFilesError(f"{nested['file_path']} in {folder} is a partition; publish that output by itself")
+    files, found = checkpoint_and_measure(
+        inspect_files(deal(files, measured)),
+        files="count(*)",
+        damaged="min(if(columns IS NULL, file_path, NULL))",
+        is_uniform="min(columns) = max(columns)",
+    )
+    if not found["files"]:
+        raise FileNotFoundError(f"{folder} holds no {table}*.parquet")
+    if found["damaged"]:
+        raise RefusedFilesError(f"{found['damaged']} in {folder} is not complete Parquet")
+    pattern = f"{Folder(spark, folder).as_glob()}/{table}*.parquet"
+    return TableFiles(files, found["is_uniform"], pattern if is_plain and found["is_uniform"] else None)
+
+
+def convert_table_files(found: TableFiles, schema: str) -> DataFrame:
+    """The rows of a table's files, whatever their types, as ``convert`` gives them, each with its ``file_name``.
+
+    Files of one layout are left to Spark's reader, so that filters and the choice of columns reach the scan.
+    """
+    if not found.pattern:
+        return read_files(found.files, schema).withColumnRenamed("file_path", "file_name")
+    sources, layout = with_layouts(found.files.limit(1), schema).select("sources", "layout").first()
+    fields = StructType.fromDDL(layout).fields if layout else []
+    stored = StructType([StructField(source, field.dataType) for source, field in zip(sources, fields)])
+    rows = found.files.sparkSession.read.load(found.pattern, "parquet", stored, **_NO_CHECKSUM_FILES)
+    renamed = derive(rows, file_name=_FILE_NAME).toDF(*(field.name for field in fields), "file_name")
+    return convert(renamed, schema, keep=["file_name"])
 
 
 def read_table_files(
     spark: SparkSession, folder: str, table: str, schema: str, include_folders: bool = False
 ) -> DataFrame:
-    """All ``TABLE*.parquet`` files directly in a folder as one table, with each row's ``file_name``.
+    """All rows of ``find_table_files``, repeats included, as one table of ``schema`` plus each row's ``file_name``.
 
-    Names are case-sensitive and repeated rows are kept. ``include_folders`` also admits folders of that
-    name, which is how Spark itself writes a Parquet output.
+    The files' types may differ. Reading a value that does not convert exactly fails and names its file.
     """
-    source, pattern = Folder(spark, folder), f"{table}*.parquet"
-    names = source.names(pattern)
-    if not names:
-        raise FileNotFoundError(f"{folder} holds no {pattern}")
-    reader = spark.read.format("parquet").schema(schema)
-    if include_folders:
-        # Spark logs a stack trace for every path with a wildcard, so the usual lone output is named as it is.
-        wanted = names[0] if names == [f"{table}.parquet"] else pattern
-        return derive(reader.load(f"{source.as_glob()}/{wanted}"), file_name=f"element_at({_PATH_PARTS}, -1)")
-    return _scan(reader.option("pathGlobFilter", pattern), source, depth=1).withColumnRenamed("file_path", "file_name")
-
-
-def pair_files(listing: DataFrame) -> DataFrame:
+    converted = convert_table_files(find_table_files(spark, folder, table, include_folders), schema)
+    return refuse_changes(converted, "file_name").drop("conversion", "stored")
+
+
+def pair_files(listing: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Decide for each ``FOLDER/NAME`` in ``file_path`` whether it belongs to a loadable pair.
 
     A ``mutations*.parquet`` is ``load`` if its classes twin (``twin_path``) is listed, else
@@ -82,7 +123,7 @@ def pair_files(listing: DataFrame) -> DataFrame:
     """
     parts = "split(file_path, '/')"
     files = derive(
-        listing.select("file_path"),
+        listing.select("file_path", *keep),
         name=f"if(size({parts}) = 2 AND endswith(file_path, '.parquet'), get({parts}, 1), NULL)",
     )
     twin = f"concat(get({parts}, 0), '/', replace(name, 'mutations', 'classes'))"
@@ -98,70 +139,66 @@ def pair_files(listing: DataFrame) -> DataFrame:
         },
         otherwise="ignored",
     )
-    return files.selectExpr("file_path", f"{verdict} AS verdict", "twin_path")
+    return files.selectExpr("file_path", f"{verdict} AS verdict", "twin_path", *keep)
 
 
-def read_shard_folders(spark: SparkSession, root: str) -> ShardFiles:
+def read_shard_folders(spark: SparkSession, root: str, thorough: bool = False) -> ShardFiles:
     """Every staging folder under ``root``, each a set of ``mutations_SHARD`` and ``classes_SHARD`` Parquet files.
 
-    A folder in which a twin is missing gives no rows. Lone classes files, other files and subfolders are not
-    opened. Identifiers may be signed or unsigned; reading one above 2^63-1 fails and names its file.
+    A folder with a damaged file or an absent twin gives no rows, and stops no other. Lone classes files, other files
+    and subfolders are not opened. Files are judged by their footers, or if ``thorough`` by all their pages. Their
+    types may differ; reading a value that does not convert exactly, such as an id above 2^63-1, fails and names its
+    file.
     """
-    return _read_pairs(Folder(spark, root), depth=2)
+    return _read_pairs(list_subfolders(list_folder(spark, root)), thorough)
 
 
 def read_shard_pairs(spark: SparkSession, folder: str) -> Tables:
-    """One such staging folder as staged tables with a ``shard``. A missing twin raises ``MissingTwinError``."""
-    source = Folder(spark, folder)
-    if not source.names("mutations*.parquet"):
+    """One such staging folder as staged tables with a ``shard``. A fault raises ``RefusedFilesError``."""
+    found = _read_pairs(derive(list_folder(spark, folder), file_path="concat('/', file_path)"), thorough=False)
+    if found.files.where(_IS_OPENED).isEmpty():
         raise FileNotFoundError(f"{folder} holds no mutations*.parquet")
-    tables, missing = _read_pairs(source, depth=1)
-    absent, example = missing.selectExpr("count(*)", "substring_index(min(file_path), '/', -1)").first()
-    if absent:
-        raise MissingTwinError(f"{absent} file(s) in {folder} lack a classes twin, such as {example}")
-    shard = "regexp_extract(replace(file_path, 'mutations', 'classes'), '^/classes_?(.*)[.]parquet$', 1)"
-    return tables.map(lambda table: derive(table, shard=shard).drop("file_path"))
-
-
-def _read_pairs(root: Folder, depth: int) -> ShardFiles:
-    """Pair the files from their listing, since an empty twin has no rows. Only the exceptions leave Spark."""
-
-    def scan(kind: str, pattern: str, schema: str | None = None) -> DataFrame:
-        reader = root.spark.read.format(kind).option("pathGlobFilter", pattern)
-        files = _scan(reader.schema(schema) if schema else reader, root, depth)
-        return derive(files, file_path=f"concat(repeat('/', {2 - depth}), file_path)")
-
-    folder = "substring_index(file_path, '/', 1)"
-    paired, skipped = checkpoint_and_measure(
-        pair_files(scan("binaryFile", "{mutations,classes}*.parquet")),
-        folders=f"collect_set(if(verdict = 'missing_twin', {folder}, NULL))",
-        files="collect_set(if(verdict = 'unpaired', file_path, NULL))",
-    )
-
-    def read(table: str, schema: str) -> DataFrame:
-        rows = scan("parquet", f"{table}*.parquet", schema.replace("bigint", _ANY_ID))
-        wanted = rows.where(~F.expr(folder).isin(skipped["folders"]) & ~F.col("file_path").isin(skipped["files"]))
-        return wanted.withColumns({name: _signed(name) for name, kind in rows.dtypes if kind == _ANY_ID})
+    faults, example = found.faults.selectExpr("count(*)", "min(concat(substr(file_path, 2), ': ', fault))").first()
+    if faults:
+        raise RefusedFilesError(f"{faults} file(s) in {folder} are damaged or absent, such as {example}")
+    return with_shards(found.tables).map(lambda table: table.drop("folder"))
 
-    missing = paired.where("verdict = 'missing_twin'").select("file_path", "twin_path")
-    return ShardFiles(Tables(read("mutations", STAGED_MUTATIONS), read("classes", STAGED_CLASSES)), missing)
 
+def with_shards(loaded: Tables) -> Tables:
+    """Replace the ``file_path`` of rows from staging folders by their ``folder`` and ``shard``."""
+    shard = "regexp_extract(replace(file_path, 'mutations', 'classes'), '/classes_?(.*)[.]parquet$', 1)"
+    return loaded.map(lambda table: derive(table, folder=_FOLDER, shard=shard).drop("file_path"))
 
-def _signed(name: str) -> Column:
-    complaint = f"concat('{name} ', {name}, ' in ', file_path, ' exceeds 2^63-1')"
-    return F.expr(f"if({name} > {2**63 - 1}, raise_error({complaint}), bigint({name}))")
 
-
-def _scan(reader: DataFrameReader, folder: Folder, depth: int) -> DataFrame:
-    """The rows of the files ``depth`` levels into a folder, with their ``file_path`` from there.
-
-    Spark lists the folder itself, and applies conditions on the path before it opens any file.
-    """
-    own_parts = len([part for part in folder.qualified().split("/") if part])
-    rows = reader.load(folder.as_glob(), recursiveFileLookup=True, **_NO_CHECKSUM_FILES)
-    at_depth = rows.where(f"size({_PATH_PARTS}) = {own_parts + depth}")
-    return derive(at_depth, file_path=f"array_join(slice({_PATH_PARTS}, -{depth}, {depth}), '/')")
-
-
-def _names(spark: SparkSession, **columns: list[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()}))
+def _read_pairs(listing: DataFrame, thorough: bool) -> ShardFiles:
+    """Pair the files from their listing, since an empty twin has no rows, and read those of the faultless folders."""
+    paired, measured = measure_entries(pair_files(listing.where("NOT is_folder"), keep=["location", "size"]))
+    condition = first_that_applies(
+        {
+            "zero_bytes": "size = 0",
+            "unreadable": "columns IS NULL",
+            "wrong_columns": f"size(columns) != if(verdict = 'twin', {len(CLASS_COLUMNS)}, {len(MUTATION_COLUMNS)})",
+        },
+        otherwise="sound",
+    )
+    opened = derive(inspect_files(deal(paired.where(_IS_OPENED), measured), thorough), condition=condition)
+    files = union_all([opened, paired.where(f"NOT {_IS_OPENED}")])
+    files = checkpoint(derive(files, folder=_FOLDER))
+
+    damaged = files.where("condition != 'sound'").selectExpr("folder", "file_path", "condition AS fault")
+    faults = damaged.union(files.where("verdict = 'missing_twin'").select("folder", "twin_path", "verdict")).distinct()
+    refused = files.where("condition != 'sound' OR verdict = 'missing_twin'").select("folder").distinct()
+    accepted = checkpoint(join_on(files.where(_IS_OPENED), refused, ["folder"], "left_anti"))
+
+    def read(verdict: str, schema: str) -> DataFrame:
+        converted = read_files(accepted.where(f"verdict = '{verdict}'"), schema)
+        return refuse_changes(converted, "file_path").drop("conversion", "stored")
+
+    account = join_on(files, derive(refused, is_refused="true"), ["folder"], "left").selectExpr(
+        "file_path",
+        "verdict",
+        "condition",
+        "if(condition = 'sound', row_count, NULL) AS row_count",
+        "is_refused IS NULL AS folder_loads",
+    )
+    return ShardFiles(Tables(read("load", STAGED_MUTATIONS), read("twin", STAGED_CLASSES)), account, faults)

@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 _made_by_this_run: dict[str, tuple[int, int, int]] = {}
@@ -46,16 +46,10 @@ class Folder:
         prefix = f"{system.makeQualified(location).toString().rstrip('/')}/"
         return sorted(f",{listed[1:-1]}".split(f",{prefix}")[1:])
 
-    def copy_out(self, name: str, target: "Folder", new_name: str) -> bool:
-        """Copy a file, whatever its name, into another folder. Returns false if the name is a subfolder's."""
+    def count(self, pattern: str = "*") -> int:
+        """How many files and subfolders match a glob."""
         system, location = self._resolve(self.path)
-        # A checksum layer cannot name its side file for a name with a colon.
-        if is_instance_of(self.spark.sparkContext._gateway, system, self._hadoop("ChecksumFileSystem")):
-            system = system.getRawFileSystem()
-        source = self._hadoop("Path")(location, self._hadoop("Path")(None, None, name))
-        destination = self._resolve(f"{target.path}/{new_name}")
-        settings = self.spark._jsc.hadoopConfiguration()
-        return system.isFile(source) and self._hadoop("FileUtil").copy(system, source, *destination, False, settings)
+        return len(system.listStatus(location, self._hadoop("GlobFilter")(pattern)))
 
     def mark(self, name: str) -> None:
         """Create an empty file, which must not exist yet."""

@@ -30,10 +30,13 @@ class Revision:
         self.number = number
         self.full = full
 
-    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write one table as Snappy Parquet and return it as read back."""
+    def write(
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), file_rows: int | None = None
+    ) -> DataFrame:
+        """Write one table as Snappy Parquet, in files of at most ``file_rows``, and return it as read back."""
         path = self.folder.child(name).path
-        frame.write.parquet(path, partitionBy=list(partition_by), compression="snappy")
+        writer = frame.write.option("maxRecordsPerFile", file_rows) if file_rows else frame.write
+        writer.parquet(path, partitionBy=list(partition_by), compression="snappy")
         return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
     def write_all(
@@ -89,6 +92,12 @@ class Revisions:
         self._catch_up()
         return label in self._labels.values()
 
+    def since(self, label: str) -> list[int]:
+        """The current revisions from the last one with this label on; all of them if none has it."""
+        current = self.current()
+        start = max((number for number in current if self._labels[number] == label), default=0)
+        return [number for number in current if number >= start]
+
     def is_committed(self, revision: Column) -> Column:
         """Whether a column of revision numbers names one that was ever committed."""
         return (revision <= max(self.current(), default=0)) & ~revision.isin(self._abandoned)

@@ -1,17 +1,39 @@
 """The stage: flattened sales waiting to be curated, as one shard of both tables per region."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from deedflow.functions.sql import derive, named
+from deedflow.functions.sql import array, derive, named
 from deedflow.scaling.checkpoints import checkpoint_and_measure
-from deedflow.scaling.joins import join_on, lookup_table
+from deedflow.scaling.joins import broadcast_if_small, join_on, union_all
 from deedflow.schemas import STAGED_CLASSES, STAGED_MUTATIONS, Tables
+from deedflow.sources.compaction import Packing, Part, pack, worth_rewriting
 from deedflow.sources.revisions import Revisions
 
+COMPACT_EVERY = 16
+
+Logs = Mapping[str, DataFrame]
+Review = Callable[[Tables], Logs]
+
+_SCHEMAS = {"mutations": STAGED_MUTATIONS, "classes": STAGED_CLASSES}
 _SHARD_VERSION = ("shard", "revision")
+# A version's rows lie in the revision that brought them, until a compaction says where it has put them: 0 for nowhere.
+_MANIFEST = "shard string, revision int, last_idg bigint, mutations_in int, classes_in int"
+_VERSION_BYTES = 64
+_COMPACTED = "compacted"
+# Between writes, a large load is not rewritten for the sake of a few reloaded shards.
+_UPKEEP = Packing(tolerance=0.25)
+
+
+class _Holdings(NamedTuple):
+    """All shard ``versions``, the ``replaced`` ones, and by table the revisions with present or replaced rows."""
+
+    versions: DataFrame
+    replaced: DataFrame
+    live: dict[str, list[int]]
+    outdated: dict[str, set[int]]
 
 
 class Stage:
@@ -23,49 +45,92 @@ class Stage:
     Shards share files: a folder per region would mean countless tiny files and a few huge ones.
     """
 
-    def __init__(self, spark: SparkSession, root: str, extra_columns: str = ""):
-        """``extra_columns`` declares, as DDL, what both tables hold beyond the staged schemas."""
+    def __init__(
+        self, spark: SparkSession, root: str, extra_columns: str = "", compact_every: int | None = COMPACT_EVERY
+    ):
+        """``extra_columns`` declares, as DDL, what both tables hold beyond the staged schemas.
+
+        After ``compact_every`` writes the stage compacts itself, so reading does not slow down as reloads pile up.
+        """
         self.revisions = Revisions(spark, root)
         self._columns = ", ".join(filter(None, ["shard string, revision int", extra_columns]))
+        self._compact_every = compact_every
 
-    def write(self, tables: Tables, logs: Mapping[str, DataFrame] | None = None) -> int:
+    def write(self, tables: Tables, logs: Logs | None = None, review: Review | None = None) -> int:
         """Add or replace the shards that have mutations rows, and return the revision's number.
 
         ``tables.classes`` must hold classes of those shards only. ``logs`` are side tables, such as rejected
-        records, that are committed together with the shards.
+        records, that are committed together with the shards. ``review`` makes more of them from the stored shards.
         """
         manifest = tables.mutations.groupBy("shard").agg(*named(last_idg="max(idg)"))
-        frames = {**tables._asdict(), "manifest": manifest, **(logs or {})}
         with self.revisions.begin() as revision:
-            revision.write_all(
-                {name: derive(frame, revision=str(revision.number)) for name, frame in frames.items()}
-            )
+
+            def write_all(frames: Logs) -> Logs:
+                stamped = {name: derive(frame, revision=str(revision.number)) for name, frame in frames.items()}
+                return revision.write_all(stamped)
+
+            stored = write_all({**tables._asdict(), "manifest": manifest, **(logs or {})})
+            if review:
+                write_all(review(Tables(*map(stored.get, Tables._fields))))
+        if self._compact_every and len(self.revisions.since(_COMPACTED)) > self._compact_every:
+            self.compact(_UPKEEP)
         return revision.number
 
     def read(self) -> Tables:
-        """The present version of every shard, with its ``shard`` and ``revision``.
+        """The present version of every shard, with its ``shard`` and the ``revision`` that brought it.
 
-        A revision whose shards were all replaced is not scanned, and rows are only filtered if some revision
-        was replaced in part.
+        A revision whose shards were all replaced or compacted is not scanned, and rows are only filtered if some
+        revision was replaced in part.
         """
-        live = self.revisions.current()
-        if len(live) <= 1:
-            return self._tables(live)
-        versions, found = checkpoint_and_measure(
-            derive(self._manifest(), replaced="revision < max(revision) OVER (PARTITION BY shard)"),
-            live="collect_set(if(replaced, NULL, revision))",
-            outdated="collect_set(if(replaced, revision, NULL))",
-        )
-        stored = self._tables(sorted(found["live"]))
-        mixed = sorted(set(found["live"]) & set(found["outdated"]))
-        if not mixed:
-            return stored
-        replaced = lookup_table(versions.where("replaced").where(F.col("revision").isin(mixed)).select(*_SHARD_VERSION))
-        return stored.map(lambda table: join_on(table, replaced, _SHARD_VERSION, "left_anti"))
+        if len(current := self.revisions.current()) <= 1:
+            return Tables(*(self._table(name, current) for name in Tables._fields))
+        holdings = self._holdings()
+        return Tables(*(self._present(name, holdings.live[name], holdings) for name in Tables._fields))
+
+    def compact(self, packing: Packing = Packing()) -> int | None:
+        """Rewrite what is ``worth_rewriting`` into few, well-filled files without superseded rows.
+
+        No present row changes, not even its ``revision``. The new files come with a manifest of all shards, so a
+        reader need not open the earlier ones. Nothing counts before the commit, and no old file is touched:
+        ``obsolete`` lists them. Returns the new revision, or ``None`` if there was nothing to do.
+        """
+        holdings = self._holdings()
+        chosen = {name: worth_rewriting(self._parts(name, holdings), packing) for name in Tables._fields}
+        if not any(chosen.values()) and len(self.revisions.since(_COMPACTED)) <= 1:
+            return None
+        with self.revisions.begin(label=_COMPACTED) as revision:
+            homes = {}
+            for name, parts in chosen.items():
+                numbers = [part.number for part in parts]
+                if parts:
+                    rows = self._present(name, numbers, holdings, place="_metadata.row_index")
+                    count = sum(part.rows - part.superseded for part in parts)
+                    packed = pack(rows, count, ["shard", "idg", "place"], packing).drop("place")
+                    revision.write(name, packed, file_rows=packing.file_rows)
+                stays = f"array_contains({array(set(holdings.live[name]) - set(numbers), 'int')}, {name}_in)"
+                homes[f"{name}_in"] = f"if({stays}, {name}_in, if(replaced, 0, {revision.number}))"
+            manifest = derive(holdings.versions, **homes).where("mutations_in > 0 OR classes_in > 0")
+            revision.write("manifest", manifest.drop("replaced"))
+        return revision.number
+
+    def file_figures(self) -> DataFrame:
+        """Per ``table_name``, the ``files`` that a full read opens, their ``stored_rows`` and the most in one."""
+        holdings, figures = self._holdings(), []
+        for name in Tables._fields:
+            parts = self._parts(name, holdings)
+            totals = {
+                "files": sum(part.files for part in parts),
+                "stored_rows": sum(part.rows for part in parts),
+                "superseded_rows": sum(part.superseded for part in parts),
+                "largest_file_rows": max((part.largest for part in parts), default=0),
+            }
+            columns = named(table_name=f"'{name}'", **{figure: f"{total}L" for figure, total in totals.items()})
+            figures.append(self.revisions.spark.range(1).select(*columns))
+        return union_all(figures)
 
     def written_by(self, revision: int) -> Tables:
-        """The shards that one revision brought, whether or not they have been replaced since."""
-        return self._tables([revision])
+        """The shards that one write brought, whether or not they have been replaced since."""
+        return Tables(*(self._table(name, [revision]) for name in Tables._fields))
 
     def shards(self) -> DataFrame:
         """``(shard, revision)`` for the present version of every shard."""
@@ -80,17 +145,53 @@ class Stage:
         return self._manifest().selectExpr("coalesce(max(last_idg) + 1, 0)").first()[0]
 
     def obsolete(self) -> list[str]:
-        """The folders that no new reader needs: abandoned writes, and tables whose shards were all replaced."""
-        live = {row["revision"] for row in self.shards().select("revision").distinct().collect()}
-        dead = [number for number in self.revisions.current() if number not in live]
-        replaced = [path for name in Tables._fields for path in self.revisions.paths(name, dead)]
-        return self.revisions.obsolete() + replaced
+        """The folders that no new reader needs: abandoned writes, and tables that were wholly replaced or compacted."""
+        live, current = self._holdings().live, self.revisions.current()
+        dead = {name: [number for number in current if number not in live[name]] for name in Tables._fields}
+        return self.revisions.obsolete() + [path for name in dead for path in self.revisions.paths(name, dead[name])]
 
     def _manifest(self) -> DataFrame:
-        return self.revisions.read("manifest", "shard string, revision int, last_idg bigint")
-
-    def _tables(self, numbers: Sequence[int]) -> Tables:
-        return Tables(
-            self.revisions.read("mutations", f"{STAGED_MUTATIONS}, {self._columns}", numbers),
-            self.revisions.read("classes", f"{STAGED_CLASSES}, {self._columns}", numbers),
+        return self.revisions.read("manifest", _MANIFEST, self.revisions.since(_COMPACTED))
+
+    def _holdings(self) -> _Holdings:
+        names, per_shard = Tables._fields, "OVER (PARTITION BY shard)"
+        versions = derive(
+            self._manifest(),
+            replaced=f"revision < max(revision) {per_shard}",
+            last_idg=f"max(last_idg) {per_shard}",
+            **{f"{name}_in": f"coalesce({name}_in, revision)" for name in names},
+        )
+        versions, found = checkpoint_and_measure(
+            versions,
+            size=f"coalesce(sum(if(replaced, {_VERSION_BYTES} + coalesce(octet_length(shard), 0), 0)), 0)",
+            **{f"live_{name}": f"collect_set(if(replaced, NULL, {name}_in))" for name in names},
+            **{f"outdated_{name}": f"collect_set(if(replaced, {name}_in, NULL))" for name in names},
         )
+        return _Holdings(
+            versions,
+            broadcast_if_small(versions.where("replaced").select(*_SHARD_VERSION, "replaced"), found["size"]),
+            {name: sorted(found[f"live_{name}"]) for name in names},
+            {name: set(found[f"outdated_{name}"]) for name in names},
+        )
+
+    def _present(self, name: str, numbers: Sequence[int], holdings: _Holdings, **more: str) -> DataFrame:
+        rows = derive(self._table(name, numbers), **more)
+        if holdings.outdated[name].isdisjoint(numbers):
+            return rows
+        return join_on(rows, holdings.replaced, _SHARD_VERSION, "left_anti")
+
+    def _parts(self, name: str, holdings: _Holdings) -> list[Part]:
+        """Measure the files of each revision that a read opens. One row per revision is collected."""
+        if not (numbers := holdings.live[name]):
+            return []
+        versions = self._table(name, numbers).groupBy(*_SHARD_VERSION, "_metadata.file_path").count()
+        files = join_on(versions, holdings.replaced, _SHARD_VERSION, "left").groupBy("file_path")
+        files = files.agg(*named(rows="sum(count)", superseded="sum(if(replaced, count, 0))"))
+        parts = files.groupBy(*named(number="int(regexp_extract(file_path, '([0-9]+)/[^/]+/[^/]+$'))"))
+        parts = parts.agg(*named(rows="sum(rows)", superseded="sum(superseded)", largest="max(rows)"))
+        measured = {number: figures for number, *figures in parts.collect()}
+        folders = {number: self.revisions.folder(number).child(name) for number in numbers}
+        return [Part(number, folder.count("part-*"), *measured.get(number, ())) for number, folder in folders.items()]
+
+    def _table(self, name: str, numbers: Sequence[int]) -> DataFrame:
+        return self.revisions.read(name, f"{_SCHEMAS[name]}, {self._columns}", numbers)

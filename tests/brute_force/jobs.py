@@ -79,6 +79,25 @@ def repair(files, responses, later):
     return [report(*item) for item in by_region.items()]
 
 
+def recrawl(files, responses, later):
+    """Per region: replaced, complete, the sales added, removed, changed and unchanged, and the retries."""
+
+    def shards(replies):
+        sales = defaultdict(lambda: defaultdict(set))
+        for row in documents.mutations(_accepted(files, replies)):
+            sales[row["region_id"]][row["idmutation"]].add((row["idpar"], row["datemut"], row["valeur_fonciere"]))
+        return sales
+
+    first, second, again = shards(responses), shards(later), crawl(files, later)
+    retries = Counter(tile["region_id"] for tile in crawl(files, responses) + again if tile["attempts"] == 2)
+    holed = {tile["region_id"] for tile in again if tile["outcome"] in ("dropped", "unsplittable")}
+    for region in {tile["region_id"] for tile in again}:
+        before, after = first[region], second.get(region, first[region])
+        same = Counter(before[sale] == after[sale] for sale in before.keys() & after.keys())
+        moved = len(after.keys() - before.keys()), len(before.keys() - after.keys())
+        yield region, region in second, region not in holed, *moved, same[False], same[True], retries[region]
+
+
 def _accepted(files, responses):
     return [tile["reply"] for tile in crawl(files, responses) if tile["outcome"] == "accepted"]
 

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from deedflow import cli
-from deedflow.schemas import CURATED_CLASSES, CURATED_MUTATIONS
+from deedflow.schemas import CURATED_CLASSES, CURATED_MUTATIONS, STAGED_MUTATIONS
 from tests.samples import body_with, boundary, parcel, polygon, rectangle, reply, staged_row
 from tests.support import arrow_table
 
@@ -59,6 +59,33 @@ def test_a_repair_fills_the_holes_of_an_extract(run, tmp_path, capsys):
     assert "restaged" in capsys.readouterr().out
 
 
+def test_a_stage_is_recrawled_compacted_and_backfilled_into_an_export(spark, run, tmp_path, capsys):
+    pq.write_table(arrow_table([reply(1, body_with(parcel("B", 3)))], "responses"), tmp_path / "later.parquet")
+    assert run("extract --boundaries @/boundaries --replies @/responses.parquet --stage @/stage") == 0
+    assert run("curate --stage @/stage --export @/export --by-year") == 0
+    assert run("recrawl --boundaries @/boundaries --replies @/later.parquet --stage @/stage") == 0
+    assert run("compact --stage @/stage") == 0
+    assert "rev-000001/mutations" in capsys.readouterr().out
+    assert run("backfill --stage @/stage --export @/export --start 2021-01-01 --end 2021-01-01") == cli.STEP_FAILED
+    assert run("backfill --stage @/stage --export @/export --start 2021-01-01 --end 2021-06-01") == 0
+    assert pq.read_table(tmp_path / "export/mutations.parquet/sale_year=2021")["idpar"].to_pylist() == ["B"]
+
+
+def test_staging_folders_are_recovered_and_their_files_consolidated(spark, run, tmp_path, capsys):
+    for name in ("sound", "damaged"):
+        folder = tmp_path / "folders" / name
+        folder.mkdir(parents=True)
+        pq.write_table(arrow_table([staged_row(1)], STAGED_MUTATIONS), folder / "mutations_a.parquet")
+        pq.write_table(arrow_table([], CURATED_CLASSES), folder / "classes_a.parquet")
+    (folder / "classes_a.parquet").write_bytes(b"")
+    assert run("recover --folders @/folders --output @/audit --stage @/stage") == cli.CHECKS_FAILED
+    assert "damaged/classes_a.parquet|zero_bytes" in capsys.readouterr().out
+    assert run("curate --stage @/stage --export @/export") == 0
+    assert run("consolidate --files @/folders/damaged --export @/export") == cli.STEP_FAILED
+    assert run("consolidate --files @/folders/sound --export @/export") == 0
+    assert spark.table("mutations").count() == 1
+
+
 def test_missing_input_fails_the_step(run):
     assert run("curate --stage @/nowhere --export @/export") == cli.STEP_FAILED
 

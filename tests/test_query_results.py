@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import defaultdict
 from datetime import timedelta
 
 import pytest
@@ -53,6 +54,8 @@ BRUTE_FORCE = {
 TESTED_APART = {
     "read_boundary_regions",
     "crawl_within_quota",
+    "recrawl_and_report_changes",
+    "compact_stage",
     "halves_to_request_bodies",
     "missing_tile_polygons",
     "stream_distinct_parcel_sales",
@@ -81,6 +84,29 @@ def test_matches_brute_force(spark, data_dir, name):
     assert_same_rows(QUERIES[name](spark, data_dir), compute(*(stored_rows(data_dir, table) for table in tables)))
 
 
+def test_a_recrawl_reports_every_change_and_waits_before_each_retry(spark, data_dir):
+    report = QUERIES["recrawl_and_report_changes"](spark, data_dir).checkpoint()
+    tables = (stored_rows(data_dir, name) for name in ("boundary_files", "responses", "later_responses"))
+    assert_same_rows(report.drop("shortest_wait"), jobs.recrawl(*tables))
+    assert report.where("NOT if(retries = 0, shortest_wait IS NULL, shortest_wait >= 0.2) <=> true").isEmpty()
+
+
+def test_a_compacted_stage_has_each_last_version_in_few_full_files(spark, data_dir):
+    ids, last = defaultdict(list), {}
+    for name in ("classes", "mutations"):
+        for row in stored_rows(data_dir, f"staged_{name}"):
+            ids[name, row["shard"], row["folder"]].append(row["idg"])
+    for _, shard, folder in sorted(key for key in ids if key[0] == "mutations"):
+        last[shard] = folder
+    versions = [(name, *version) for name in ("mutations", "classes") for version in last.items()]
+
+    result = QUERIES["compact_stage"](spark, data_dir).checkpoint()
+    assert_same_rows(result.select(result.columns[:5]), [(*key, len(ids[key]), len(set(ids[key]))) for key in versions])
+    for row in rows_of(result.drop(*result.columns[1:5]).distinct()):
+        assert row["stored_rows"] == sum(len(ids[key]) for key in versions if key[0] == row["table_name"])
+        assert row["largest_file_rows"] == row["stored_rows"] and row["files_after"] == 1 < row["files_before"]
+
+
 def test_regions_keep_their_geometry(spark, data_dir):
     regions = QUERIES["read_boundary_regions"](spark, data_dir)
     expected = documents.regions(stored_rows(data_dir, "boundary_files"))

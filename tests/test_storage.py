@@ -13,7 +13,7 @@ from deedflow.schemas import STAGED_CLASSES, STAGED_MUTATIONS
 from deedflow.sources import folders
 from deedflow.sources.export import Export
 from deedflow.sources.files import (
-    MissingTwinError,
+    RefusedFilesError,
     read_boundary_files,
     read_shard_folders,
     read_shard_pairs,
@@ -206,7 +206,7 @@ def test_shard_files_are_loaded_in_pairs(spark, tmp_path):
     write_pair_file(tmp_path / "classes_10.parquet", [staged_class(0)], STAGED_CLASSES)
     write_pair_file(tmp_path / "classes_lone.parquet", [staged_class(5)], STAGED_CLASSES)
     write_pair_file(tmp_path / "mutations_11.parquet", [staged_row(1)], STAGED_MUTATIONS)
-    with pytest.raises(MissingTwinError, match="twin, such as mutations_11.parquet"):
+    with pytest.raises(RefusedFilesError, match="such as classes_11.parquet: missing_twin"):
         read_shard_pairs(spark, str(tmp_path))
 
     write_pair_file(tmp_path / "classes_11.parquet", [], STAGED_CLASSES)
@@ -227,14 +227,17 @@ def test_each_folder_loads_whole_or_not_at_all_whatever_its_id_types(spark, tmp_
         (tmp_path / unreadable).write_text("not Parquet")
     (tmp_path / "mixed/.mutations_u.parquet.crc").write_text("not a checksum")
 
-    (mutations, classes), missing = read_shard_folders(spark, tmp_path)
+    (mutations, classes), _, faults = read_shard_folders(spark, tmp_path)
     expected = [("mixed/mutations_s.parquet", -1), ("mixed/mutations_u.parquet", 2**63 - 1)]
     assert_same_rows(mutations.select("file_path", "idg"), expected)
-    assert (column(classes, "idg"), column(missing, "twin_path")) == ([-1], ["broken/classes_x.parquet"])
+    assert column(classes, "idg") == [-1]
+    named = [("broken/classes_x.parquet", "missing_twin"), ("broken/mutations_x.parquet", "unreadable")]
+    assert_same_rows(faults.drop("folder"), named)
 
 
 def test_an_unsigned_id_beyond_the_signed_range_is_refused(spark, tmp_path):
-    pq.write_table(pa.table({"idg": pa.array([2**63], pa.uint64())}), tmp_path / "mutations_1.parquet")
+    row = arrow_table([staged_row(0)], STAGED_MUTATIONS).set_column(0, "idg", pa.array([2**63], pa.uint64()))
+    pq.write_table(row, tmp_path / "mutations_1.parquet")
     write_pair_file(tmp_path / "classes_1.parquet", [], STAGED_CLASSES)
     with pytest.raises(Exception, match=f"idg {2**63} in /mutations_1.parquet exceeds"):
         read_shard_pairs(spark, str(tmp_path)).mutations.collect()
