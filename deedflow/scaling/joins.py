@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from deedflow.scaling.checkpoints import checkpoint_and_measure
+from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_measure
 
 BROADCAST_SETTING = "spark.deedflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -15,6 +15,8 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 _FIELD_BYTES = 16
 _SIEVE_ADDRESS_BITS = 21
 _SIEVE_MARKS = 5
+_MARKS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * turn}) & 63))" for turn in range(_SIEVE_MARKS))
+_PASSES = f"({_MARKS}) & ~_bits = 0"
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -69,14 +71,45 @@ def probably_among(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     The sieve is a Bloom filter kept as a table of 64-bit words. It never has more than 2^21 of them, so it can be
     broadcast whatever the size of ``other``. With ten million keys it lets about 1% of the other rows through.
     """
-    word = F.expr(f"shiftrightunsigned(_hash, {64 - _SIEVE_ADDRESS_BITS})")
-    marks = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * turn}) & 63))" for turn in range(_SIEVE_MARKS))
+    return _with_sieve(rows, _sieve(other, key), key, "inner").where(_PASSES).select(rows.columns)
 
-    def addressed(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("_hash", F.xxhash64(key)).withColumn("_word", word)
 
-    sieve = addressed(other).groupBy("_word").agg(F.expr(f"bit_or({marks}) AS _bits"))
-    return addressed(rows).join(F.broadcast(sieve), "_word").where(f"({marks}) & ~_bits = 0").select(rows.columns)
+def join_findings(rows: DataFrame, findings: DataFrame, key: str, how: str) -> DataFrame:
+    """``join_on`` for wide rows of which few have a finding; ``how`` is ``left``, ``left_anti`` or ``left_semi``.
+
+    Findings too many to broadcast are made into a sieve, as in ``probably_among``. The rows are then read twice, and
+    only those that pass the sieve are shuffled.
+    """
+    findings, size = checkpoint_and_weigh(findings)
+    if size <= broadcast_limit(rows.sparkSession):
+        return join_on(rows, F.broadcast(findings), [key], how)
+    sifted = _with_sieve(rows, checkpoint(_sieve(findings, key)), key, "left")
+    probable = sifted.where(_PASSES).select(rows.columns)
+    if how == "left":
+        joined = join_on(probable, findings.hint("merge"), [key], how)
+    else:
+        # Spark would move a semi or anti join to before the sieve.
+        keys = findings.select(key).distinct().withColumn("_found", F.lit(True)).hint("merge")
+        joined = join_on(probable, keys, [key], "left").where(f"isnull(_found) = {how == 'left_anti'}").drop("_found")
+    untouched = sifted.where(f"NOT coalesce({_PASSES}, false)").select(rows.columns)
+    return joined if how == "left_semi" else union_all([joined, untouched])
+
+
+def sieve_address(hashed: str) -> str:
+    """The word of a sieve that a 64-bit hash falls to. A table with a row per address can always be broadcast."""
+    return f"shiftrightunsigned({hashed}, {64 - _SIEVE_ADDRESS_BITS})"
+
+
+def _sieve(keys: DataFrame, key: str) -> DataFrame:
+    return _addressed(keys, key).groupBy("_word").agg(F.expr(f"bit_or({_MARKS}) AS _bits"))
+
+
+def _with_sieve(rows: DataFrame, sieve: DataFrame, key: str, how: str) -> DataFrame:
+    return _addressed(rows, key).join(F.broadcast(sieve), "_word", how)
+
+
+def _addressed(frame: DataFrame, key: str) -> DataFrame:
+    return frame.withColumn("_hash", F.xxhash64(key)).withColumn("_word", F.expr(sieve_address("_hash")))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

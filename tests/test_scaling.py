@@ -13,7 +13,7 @@ from pyspark import TaskContext
 
 from deedflow.scaling.checkpoints import scratch_folder, shared_folder
 from deedflow.scaling.components import connected_components
-from deedflow.scaling.joins import join_on, lookup_table, probably_among
+from deedflow.scaling.joins import join_findings, join_on, lookup_table, probably_among
 from deedflow.scaling.ordering import link_in_order, number_pinned_rows, number_rows, pin_rows
 from deedflow.scaling.quantiles import exact_quantiles
 from tests.brute_force import jobs
@@ -160,3 +160,27 @@ def test_components_are_found_in_bounded_portions(spark, shape):
     links = graphs()[shape]
     labels = connected_components(frame(spark, links, "a bigint, b bigint"), edges_per_task=100)
     assert_same_rows(labels, list(jobs.components(links).items()))
+
+
+def shuffled_rows(result):
+    """The rows that running a DataFrame wrote to its shuffles."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(child)) for child in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti", "left_semi"])
+def test_without_broadcasts_the_shuffle_follows_the_findings_and_not_the_rows(spark, as_on_a_cluster, how):
+    rows = spark.range(5000).selectExpr("nullif(id DIV 2, 7) AS key", "repeat('text', 5) AS text")
+    findings = spark.range(0, 2800, 7).selectExpr("nullif(id, 7) AS key", "id AS note").where("note < 350")
+    joined = join_findings(rows, findings, "key", how)
+    assert shuffled_rows(joined) == 100 + 50
+    assert_same_rows(joined, join_on(rows, findings, ["key"], how).toArrow().to_pylist())
