@@ -3,13 +3,15 @@
 Every group starts as a partial partition with one loaded part. The two partial partitions with the largest spread
 are repeatedly combined, the heaviest part of one with the lightest of the other, until one is left.
 
-A task differences a bounded portion of the groups. Groups that would upset a portion are placed first, by the same
-procedure. Each portion then starts with its share of the loads that those left, and evens them out as well.
+A task differences a bounded portion of the groups into one partial partition, and those are differenced with each
+other in turn. Groups that would upset a portion are placed first, by the same procedure. Each portion then starts with
+its share of the loads that those left, and evens them out as well.
 """
 
 import heapq
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from deedflow.functions.sql import derive, named
 from deedflow.llm.corpus import TEXT_KEY
 from deedflow.llm.tasks import prepare_workers
 from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_measure, store
-from deedflow.scaling.joins import join_on
+from deedflow.scaling.joins import join_on, lookup_table
 from deedflow.scaling.ordering import number_rows
 
 ROW_OVERHEAD = 16
@@ -50,8 +52,9 @@ def assign_shards(docs: DataFrame, shards: int, groups_per_task: int = GROUPS_PE
         )
     )
     prepare_workers(docs.sparkSession)
-    homes = _place(rows.groupBy("text_key").agg(*named(load="sum(size)")), shards, groups_per_task)
-    housed = checkpoint(join_on(rows, homes.drop("load"), ["text_key"]))
+    groups = rows.groupBy(*named(partial="text_key")).agg(*named(part="0", load="sum(size)"))
+    homes = _place(groups, shards, groups_per_task).selectExpr("partial AS text_key", "shard")
+    housed = checkpoint(join_on(rows, homes, ["text_key"]))
     numbered = number_rows(housed, ["shard", "text_key", "doc_id", "copy"], "number")
     firsts = F.broadcast(numbered.groupBy("shard").agg(*named(first="min(number)")))
     slotted = derive(numbered.join(firsts, "shard"), slot="number - first")
@@ -59,46 +62,55 @@ def assign_shards(docs: DataFrame, shards: int, groups_per_task: int = GROUPS_PE
 
 
 def _place(groups: DataFrame, shards: int, groups_per_task: int) -> DataFrame:
-    """Add the ``shard`` of each ``(text_key, load)``. Fewer than half the groups go on to the next level."""
+    """Add the ``shard`` of each group, a ``partial`` partition of one ``part``. Fewer than half are placed first."""
     groups, whole = checkpoint_and_measure(groups, groups="count(*)", load="coalesce(sum(load), 0)")
     portions = math.ceil(whole["groups"] / groups_per_task)
     if portions <= 1:
-        return _difference_portions(groups.coalesce(1), np.zeros(shards))
+        return _combine(groups, 1, groups_per_task, np.zeros(shards))
 
     limit = whole["load"] / min(whole["groups"] / 2, portions * shards * _FINENESS)
     heavy = checkpoint(_place(groups.where(F.col("load") > limit), shards, groups_per_task))
     loads = dict(heavy.groupBy("shard").sum("load").collect())
     head_start = np.array([loads.get(shard, 0) for shard in range(shards)])
-    light = groups.where(F.col("load") <= limit).repartition(portions, "text_key")
-    return heavy.union(_difference_portions(light, head_start / (whole["load"] - head_start.sum())))
+    light = groups.where(F.col("load") <= limit)
+    return heavy.union(_combine(light, portions, groups_per_task, head_start / (whole["load"] - head_start.sum())))
 
 
-def _difference_portions(groups: DataFrame, head_start_per_byte: np.ndarray) -> DataFrame:
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if given := list(batches):
-            portion = pa.Table.from_batches(given).sort_by("text_key")
-            loads = portion["load"].to_pylist()
-            shards = difference(loads, (head_start_per_byte * sum(loads)).tolist())
-            yield from portion.append_column("shard", pa.array(shards, pa.int32())).to_batches()
+def _combine(parts: DataFrame, portions: int, parts_per_task: int, head_start_per_byte: np.ndarray) -> DataFrame:
+    """Add the ``shard`` of each ``(partial, part, load)``: difference each portion, then what the portions give."""
 
-    return groups.mapInArrow(place, "text_key binary, load long, shard int")
+    def place(portion: pa.Table) -> pa.Table:
+        portion = portion.sort_by([("partial", "ascending"), ("part", "ascending")])
+        rows = zip(portion["partial"].to_pylist(), portion["load"].to_pylist())
+        partials = [[load for _, load in own] for _, own in groupby(rows, lambda row: row[0])]
+        head_start = np.rint(head_start_per_byte * sum(map(sum, partials))).astype(int).tolist()
+        return portion.append_column("shard", pa.array(difference(partials, head_start), pa.int32()))
 
+    dealt = derive(parts, portion=f"pmod(xxhash64(partial), {portions})")
+    placed = dealt.groupBy("portion").applyInArrow(place, derive(dealt, shard="int(NULL)").schema)
+    if portions == 1:
+        return placed.drop("portion")
+    placed = store(placed)
+    totals = placed.groupBy("portion", "shard").sum("load").toDF("partial", "part", "load")
+    fewer = math.ceil(portions / max(2, parts_per_task // len(head_start_per_byte)))
+    moves = _combine(totals, fewer, parts_per_task, head_start_per_byte).drop("load").toDF("portion", "shard", "final")
+    return join_on(placed, lookup_table(moves), ["portion", "shard"]).selectExpr(*parts.columns, "final AS shard")
 
-def difference(loads: Sequence[int], head_start: Sequence[float]) -> list[int]:
-    """The shard of each load, given what each shard already holds.
 
-    A partial partition lists its non-empty parts, heaviest first, each as its load and the number of one member.
-    The shards themselves are the lowest-numbered members.
+def difference(partials: Sequence[Sequence[int]], head_start: Sequence[int]) -> list[int]:
+    """The shard of each load in some partial partitions, given what each shard already holds.
+
+    In the queue a partial partition lists its non-empty parts, heaviest first, each as its load and the number of one
+    member. The shards themselves are the lowest-numbered members.
     """
-    shards = len(head_start)
-    joined = list(range(shards + len(loads)))
+    shards, members = len(head_start), count()
 
-    def by_spread(parts: list[tuple[float, int]]) -> tuple[float, list[tuple[float, int]]]:
+    def by_spread(parts: list[tuple[int, int]]) -> tuple[int, list[tuple[int, int]]]:
         parts.sort(reverse=True)
         return (parts[-1][0] if len(parts) == shards else 0) - parts[0][0], parts
 
-    queue = [by_spread([(load, member)]) for member, load in enumerate(loads, shards)]
-    queue.append(by_spread([(load, shard) for shard, load in enumerate(head_start)]))
+    queue = [by_spread(list(zip(loads, members))) for loads in (head_start, *partials)]
+    joined = list(range(next(members)))
     heapq.heapify(queue)
     while len(queue) > 1:
         (_, one), (_, other) = heapq.heappop(queue), heapq.heappop(queue)

@@ -12,6 +12,18 @@ from tests.llm.corpora import documents, texts_in
 from tests.support import assert_same_rows, rows_of
 
 
+def shards_of(sizes, head_start):
+    return difference([[size] for size in sizes], head_start)
+
+
+def plain_differencing(sizes, shards):
+    partitions = [[size] + [0] * (shards - 1) for size in sizes]
+    while len(partitions) > 1:
+        partitions.sort(key=lambda loads: max(loads) - min(loads))
+        partitions.append([a + b for a, b in zip(sorted(partitions.pop()), sorted(partitions.pop(), reverse=True))])
+    return sorted(filter(None, partitions[0]))
+
+
 def loads_of(sizes, shards):
     loads = Counter()
     for size, shard in zip(sizes, shards, strict=True):
@@ -44,10 +56,21 @@ def test_a_realistic_corpus_is_balanced_to_a_few_bytes(spark, corpus_folders):
 
 
 def test_differencing_gives_the_textbook_partitions():
-    assert loads_of([8, 7, 6, 5, 4], difference([8, 7, 6, 5, 4], [0, 0])) == [14, 16]
-    assert loads_of([8, 7, 6, 5, 4], difference([8, 7, 6, 5, 4], [0, 0, 0])) == [8, 11, 11]
-    assert difference([3, 2], [9, 0, 9]) == [1, 1]
-    assert difference([3, 2], [0]) == [0, 0]
+    assert loads_of([8, 7, 6, 5, 4], shards_of([8, 7, 6, 5, 4], [0, 0])) == [14, 16]
+    assert loads_of([8, 7, 6, 5, 4], shards_of([8, 7, 6, 5, 4], [0, 0, 0])) == [8, 11, 11]
+    assert shards_of([3, 2], [9, 0, 9]) == [1, 1]
+    assert shards_of([3, 2], [0]) == [0, 0]
+
+
+@pytest.mark.parametrize(("groups", "shards"), [(3, 7), (60, 2), (200, 7), (300, 40)])
+def test_differencing_matches_the_plain_procedure(groups, shards):
+    sizes = random.Random(groups).sample(range(1, 10**15), groups)
+    assert loads_of(sizes, shards_of(sizes, [0] * shards)) == plain_differencing(sizes, shards)
+
+
+def test_the_remainders_of_many_portions_cancel_over_several_levels(spark):
+    result = assign_shards(documents(spark, [f"{key:04}" for key in range(2000)]), 8, groups_per_task=60)
+    assert checked_loads(rows_of(result), 8) == [250 * 20] * 8
 
 
 def test_differencing_beats_filling_the_lightest_shard():
@@ -55,7 +78,7 @@ def test_differencing_beats_filling_the_lightest_shard():
     greedy = [0] * 8
     for size in sorted(sizes, reverse=True):
         greedy[greedy.index(min(greedy))] += size
-    loads = loads_of(sizes, difference(sizes, [0] * 8))
+    loads = loads_of(sizes, shards_of(sizes, [0] * 8))
     assert 100 * (loads[-1] - loads[0]) < max(greedy) - min(greedy)
 
 
