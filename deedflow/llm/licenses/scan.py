@@ -1,9 +1,10 @@
 """License labels from exact phrases, and from an exact set-similarity join of text blocks with notice templates.
 
-A block matches a template if it holds enough of the template's distinct words. With all words ordered from rare to
-frequent in the corpus, such a pair must share a word early in both, and enough words must be left after it. So only
-prefixes are joined, and few pairs need to be compared in full (Xiao et al., "Efficient Similarity Joins for Near
-Duplicate Detection", 2008).
+A template matches wherever a stretch of little more than its own length holds enough of its distinct words. Such a
+stretch lies wholly in one of the text's overlapping blocks, so blocks are joined first. With all words ordered from
+rare to frequent in the corpus, a block and a template must share a word early in both, and enough words must be left
+after it. So only prefixes are joined, and few pairs need to be compared in full (Xiao et al., "Efficient Similarity
+Joins for Near Duplicate Detection", 2008).
 """
 
 import math
@@ -34,19 +35,21 @@ def scan_licenses(
 
     Words are runs of letters, digits and non-ASCII characters, in lower case and numbered from 0. ``phrases``
     lists each ``(word, label)`` where a phrase starts. ``matches`` lists each ``(word, label, containment)`` where
-    a block starts that holds ``min_containment`` or more of a template's distinct words. Blocks are twice as long
-    as the longest template and overlap by half, so any notice in a text of any length lies wholly in one. Both
-    lists are sorted, and empty for a null or empty text. An empty table gives no rows.
+    a stretch starts, with a word of a template, that holds ``min_containment`` or more of its distinct words. A
+    stretch is a quarter longer than its template, so a notice may be reworded, but its words scattered over a sentence
+    are no match. Both lists cover the whole text and are sorted; they are empty for a null or empty text. An empty
+    table gives no rows.
     """
     worded = [(split_words(template), label) for template, label in templates.items()]
     if not worded or not all(words for words, _ in worded) or not 0 < min_containment <= 1:
         raise ValueError("Give templates that all have words, and a containment above 0 and at most 1.")
-    stride = max(len(words) for words, _ in worded)
+    stride = max(stretch_length(words) for words, _ in worded)
     vocabulary = sorted({word for words, _ in worded for word in words})
 
     # A word that no template has cannot add to an overlap, so half blocks keep only the others.
-    half_block = f"transform(sequence(first, first + {stride - 1}), at -> get(words, at))"
-    relevant = f"array_distinct(filter({half_block}, word -> word IN ({', '.join(map(text, vocabulary))})))"
+    is_known = f"get(words, at) IN ({', '.join(map(text, vocabulary))})"
+    places = f"filter(sequence(first, first + {stride - 1}), at -> {is_known})"
+    relevant = f"transform({places}, at -> {record(at='at', word='words[at]')})"
     texts = derive_once(docs.select("doc_id", "text"), words=f"regexp_extract_all(lower({TEXT}), {text(_WORD)}, 0)")
     rows = store(
         texts.selectExpr(
@@ -59,8 +62,7 @@ def scan_licenses(
     )
 
     found = _containment_join(rows, worded, _rarest_first(rows, vocabulary), min_containment)
-    match = record(word=f"block * {stride}", label="label", containment="containment")
-    matches = found.groupBy("row").agg(*named(matches=f"sort_array(collect_list({match}))"))
+    matches = found.groupBy("row").agg(*named(matches="sort_array(collect_list(struct(word, label, containment)))"))
     scanned = derive(rows.join(matches, "row", "left"), matches="coalesce(matches, array())")
     return scanned.select("doc_id", "n_words", "phrases", "matches")
 
@@ -70,6 +72,11 @@ def split_words(wording: str) -> list[str]:
     return re.findall(_WORD, wording.lower())
 
 
+def stretch_length(template: list[str]) -> int:
+    """How many consecutive words of a text are compared with a template."""
+    return math.ceil(len(template) * 5 / 4)
+
+
 def _phrase_places(phrases: Mapping[str, str]) -> str:
     per_phrase = []
     for phrase, label in phrases.items():
@@ -82,39 +89,45 @@ def _phrase_places(phrases: Mapping[str, str]) -> str:
 
 
 def _rarest_first(rows: DataFrame, vocabulary: list[str]) -> list[str]:
-    """The templates' words by the number of half blocks that hold them. One count per word is collected."""
-    counts = dict(rows.selectExpr("explode(flatten(halves)) AS word").groupBy("word").count().collect())
+    """The templates' words by how often they occur. One count per word is collected."""
+    counts = dict(rows.selectExpr("explode(flatten(halves).word) AS word").groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
 
 def _containment_join(
     rows: DataFrame, templates: list[tuple[list[str], str]], order: list[str], min_containment: float
 ) -> DataFrame:
-    """``(row, block, label, containment)`` for every block and template that meet the threshold."""
+    """``(row, word, label, containment)`` for every stretch and template that meet the threshold."""
     rank_of = {word: rank for rank, word in enumerate(order)}
     postings, least_needed = [], math.inf
     for words, label in templates:
         ranks = sorted({rank_of[word] for word in words})
         needed = math.ceil(Fraction(str(min_containment)) * len(ranks))
         least_needed = min(least_needed, needed)
-        postings.append(record(label=text(label), template=array(ranks), needed=str(needed)))
+        sizes = {"needed": str(needed), "stretch": str(stretch_length(words))}
+        postings.append(record(label=text(label), template=array(ranks), **sizes))
     index = rows.sparkSession.sql(f"SELECT inline({array(postings)})").selectExpr(
         "*", "posexplode(slice(template, 1, size(template) - needed + 1)) AS (template_at, rank)"
     )
 
     # Searching the frequent words first makes the average search short.
-    rank = f"{len(order)} - int(array_position({array(map(text, reversed(order)))}, word))"
-    ranked = derive_once(rows, ranked=f"transform(halves, half -> transform(half, word -> {rank}))")
-    joined = "sort_array(array_union(ranked[half], coalesce(get(ranked, half + 1), array())))"
-    blocks = ranked.selectExpr(
-        "row", f"posexplode(transform(sequence(0, greatest(size(ranked) - 2, 0)), half -> {joined})) AS (block, ranks)"
-    )
+    rank = f"{len(order)} - int(array_position({array(map(text, reversed(order)))}, place.word))"
+    ranked = f"transform(halves, half -> transform(half, place -> {record(at='place.at', rank=rank)}))"
+    block = record(starts="size(half)", places="concat(half, coalesce(get(ranked, at + 1), array()))")
+    blocks = derive_once(rows, ranked=ranked).selectExpr("row", f"inline(transform(ranked, (half, at) -> {block}))")
+    blocks = blocks.where(f"starts > 0 AND size(places) >= {least_needed}")
+    blocks = derive_once(blocks, ranks="sort_array(array_distinct(places.rank))")
     prefixes = blocks.where(f"size(ranks) >= {least_needed}").selectExpr(
-        "row", "block", "ranks", f"posexplode(slice(ranks, 1, size(ranks) - {least_needed - 1})) AS (block_at, rank)"
+        "*", f"posexplode(slice(ranks, 1, size(ranks) - {least_needed - 1})) AS (block_at, rank)"
     )
     long_enough = "size(ranks) >= needed"
     enough_left = "least(size(ranks) - block_at, size(template) - template_at) >= needed"
     first_shared = "NOT arrays_overlap(slice(ranks, 1, block_at), slice(template, 1, template_at))"
     candidates = prefixes.join(F.broadcast(index), "rank").where(f"{long_enough} AND {enough_left} AND {first_shared}")
-    verified = derive_once(candidates, overlap="size(array_intersect(ranks, template))").where("overlap >= needed")
-    return verified.selectExpr("row", "block", "label", "overlap / size(template) AS containment")
+    within = "place.at >= first.at AND place.at < first.at + stretch"
+    overlap = f"size(array_intersect(filter(places, place -> {within}).rank, template))"
+    stretches = candidates.where("size(array_intersect(ranks, template)) >= needed").selectExpr(
+        "*", "explode(filter(slice(places, 1, starts), place -> array_contains(template, place.rank))) AS first"
+    )
+    verified = derive_once(stretches, overlap=overlap).where("overlap >= needed")
+    return verified.selectExpr("row", "first.at AS word", "label", "overlap / size(template) AS containment")

@@ -1,5 +1,6 @@
-"""License phrases and template matches against comparing every block with every template."""
+"""License phrases and template matches against comparing every stretch with every template."""
 
+import math
 import random
 import re
 
@@ -17,11 +18,12 @@ def words_of(text):
 
 
 def matches_in(words, templates, threshold):
-    stride = max(len(words_of(template)) for template in templates)
-    wanted = [(set(words_of(template)), label) for template, label in templates.items()]
-    blocks = {first: set(words[first : first + 2 * stride]) for first in range(0, max(len(words) - stride, 1), stride)}
-    pairs = ((first, label, len(own & block) / len(own)) for first, block in blocks.items() for own, label in wanted)
-    return sorted(pair for pair in pairs if pair[2] >= threshold)
+    found = []
+    for template, label in templates.items():
+        own, length = set(words_of(template)), math.ceil(len(words_of(template)) * 1.25)
+        starts = (at for at, word in enumerate(words) if word in own)
+        found += [(at, label, len(own & set(words[at : at + length])) / len(own)) for at in starts]
+    return sorted(match for match in found if match[2] >= threshold)
 
 
 def brute_force(key, text):
@@ -62,6 +64,18 @@ def test_a_reworded_notice_is_found_wherever_it_stands(spark):
     assert [row["labels"] for row in found] == [["bsd"]] * len(texts)
 
 
+def test_a_short_notice_needs_its_words_close_together(spark):
+    texts = {
+        "All the seats at the human rights lecture were reserved.": [],
+        "Students at MIT under 21 were released after showing the officer a driver's license.": [],
+        "The general public gave the lesser gnu no thought, nor did a hunting license.": [],
+        "All rights are reserved.": ["all-rights-reserved"],
+        "It was released under the permissive MIT license.": ["mit"],
+    }
+    found = scan_licenses(documents(spark, texts)).selectExpr("doc_id", "array_distinct(matches.label)")
+    assert_same_rows(found, enumerate(texts.values()))
+
+
 def test_a_template_without_words_is_refused(spark):
     with pytest.raises(ValueError, match="templates"):
         scan_licenses(documents(spark, []), {"...": "nothing"})
