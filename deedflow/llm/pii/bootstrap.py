@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from deedflow.functions.sql import derive, derive_once, double, named, text
+from deedflow.functions.sql import derive, derive_once, double, let, named, record, text
 from deedflow.llm.corpus import TEXT, TEXT_KEY
 from deedflow.llm.pii import spans
 from deedflow.scaling.checkpoints import checkpoint_and_count, store
@@ -34,18 +34,24 @@ LABELS = (
     "ssn",
     "token",
 )
+# These labels are also plain nouns, after which a colon may just lead on to the rest of a sentence.
+_EVERYDAY_LABELS = "secret|token"
 
 _PART = r"[\p{L}\p{N}_]"
-# Anything shaped like an identifier: up to 20 digits in groups, or a token with a digit, underscore or at sign.
+# Anything shaped like an identifier, however short or long: digits in groups, or a token with a digit, _ or @.
 _CANDIDATE = (
-    rf"(?<!{_PART})(?:[+(]?[0-9](?:[ ().-]{{0,2}}[0-9]){{5,19}}+(?!{_PART}|@)"
+    rf"(?<!{_PART})(?:[+(]?[0-9]++(?:[ ().-]{{1,2}}[0-9]++(?!{_PART}|@))++"
     rf"|(?<!{_PART}[.+%/:-])(?=\p{{L}}*+(?:[.+%/:-]\p{{L}}++)*+[.+%/:-]?[\p{{N}}_@])"
-    rf"@?{_PART}++(?:[.+%/:@-]{_PART}++)*+)"
+    rf"[@+]?{_PART}++(?:[.+%/:@-]{_PART}++)*+)"
 )
 _CANDIDATE_SIGN = r"[\p{N}_@]"
 _WORD = r"\p{L}+"
-_ASSIGNMENT = r"""["']?\s*+[:=#]\s*+["']?"""
-_LONGEST_ASSIGNMENT = 32
+_ASSIGNMENT_SIGN = "[:=#]"
+# A value on a later line counts only if it has a digit.
+_ASSIGNMENT = rf"""["']?\s*+{_ASSIGNMENT_SIGN}++>?(?:\s*+(?=[^\s0-9]*+[0-9])|\h*+)"""
+_QUOTED = "|".join(rf"{quote}(?:[^{quote}\\\n]|\\.)++(?={quote})" for quote in "\"'")
+# Up to white space and through the further groups of a number, unless it is empty quotes or a call of a function.
+_UNQUOTED = r"""(?!""|''|[\p{L}_.]++\([^\s()]*+\)[,;]?(?!\S))\S++(?:(?<=[0-9]) (?:[A-Z]{4} )?[0-9]\S*+)*+"""
 
 
 @dataclass(frozen=True)
@@ -55,36 +61,39 @@ class Bootstrap:
     A pattern needs ``min_support`` distinct known values and a confidence of ``min_confidence``. At least
     ``min_selectivity`` of all occurrences of its words must border a candidate, which rules out "of the". Likewise
     a pattern or label vouches only for a value that has this share of its mentions there, so that one chance
-    meeting does not mask a date or a version throughout the corpus. Candidates have ``min_length`` characters or
-    more. One with a digit is a seed if it is assigned to one of the ``labels`` by a colon, equals or number sign.
+    meeting does not mask a date or a version throughout the corpus. Length decides nothing.
+
+    What a colon, equals or number sign assigns to one of the ``labels`` is personal data at that place, up to its
+    closing quote or to white space.
     """
 
     iterations: int = 3
     min_support: int = 3
     min_confidence: float = 0.6
     min_selectivity: float = 0.05
-    min_length: int = 6
     labels: tuple[str, ...] = LABELS
 
 
 def candidate_mentions(docs: DataFrame, settings: Bootstrap) -> DataFrame:
-    """``(text_key, kind, start, end, value, before, after, labelled)`` for each candidate in each row.
+    """``(text_key, start, end, value, before, after, labelled)`` for each candidate and labelled value in each row.
 
-    ``before`` and ``after`` hold up to two words, and ``labelled`` tells whether it is assigned to a label.
+    ``before`` and ``after`` hold up to two words around a candidate. A labelled value may be a candidate as well.
     """
     found = spans.matches(
         KIND,
         _CANDIDATE,
         before=f"reverse(slice(reverse({_words('gaps[at]')}), 1, 2))",
         after=f"slice({_words('gaps[at + 1]')}, 1, 2)",
-        labelled=_labelled(settings.labels),
+        labelled="false",
     )
-    texts = docs.where(f"text RLIKE {text(_CANDIDATE_SIGN)}").select(*named(text_key=TEXT_KEY, text=TEXT))
-    return store(texts.selectExpr("text_key", f"inline({found})").where(f"end - start >= {settings.min_length}"))
+    searches = [(_CANDIDATE_SIGN, found)] + [(_ASSIGNMENT_SIGN, _labelled(settings.labels))] * bool(settings.labels)
+    mentions = ", ".join(f"if(text RLIKE {text(sign)}, {search}, array())" for sign, search in searches)
+    texts = docs.select(*named(text_key=TEXT_KEY, text=TEXT))
+    return store(texts.selectExpr("text_key", f"inline(concat({mentions}))").drop("kind", "basis"))
 
 
 def discover(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
-    """``(value, confidence)`` of the candidates that no recognizer accepts, but a label or pattern vouches for."""
+    """``(value, confidence, basis)`` of the values that no recognizer accepts but a label or pattern vouches for."""
     values = _values(mentions, settings)
     edges, size = checkpoint_and_count(_graph(docs, mentions, values, settings))
     discovered = edges.selectExpr("value", "double(1) AS confidence").where("false")
@@ -104,22 +113,25 @@ def discover(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataF
         )
         if not found:
             break
-    return discovered.union(values.where("seed AND NOT recognized").selectExpr("value", "double(1)"))
+    labelled = values.where("seed AND NOT recognized").selectExpr("value", "double(1)", "'label'")
+    return derive(discovered, basis="'pattern'").union(labelled)
 
 
 def _labelled(labels: tuple[str, ...]) -> str:
-    """Whether a match is assigned to a label. A label such as ``api_key`` is itself the match before it."""
-    if not labels:
-        return "false"
+    """The values that the column ``text`` assigns to a label, as mentions without context."""
     names = "|".join("[ _-]?".join(map(re.escape, label.split())) for label in labels)
-    ending = text(rf"(?iu)(?<!\p{{L}})(?:{names}){_ASSIGNMENT}\z")
-    preceding = f"right(concat_ws('', get(found, at - 1), gaps[at]), {max(map(len, labels)) + _LONGEST_ASSIGNMENT})"
-    return f"found[at] RLIKE '[0-9]' AND {preceding} RLIKE {ending}"
+    head = f"(?iu:{names}){_ASSIGNMENT}"
+    in_a_sentence = rf"(?i:{_EVERYDAY_LABELS}): \p{{L}}\p{{Ll}}*+(?:[,'’]? ?\p{{Ll}}|[ ,] ?\p{{L}}|[.!?](?!\S))"
+    assignments = spans.matches(KIND, rf"(?<!\p{{L}})(?={head})(?!{in_a_sentence}){head}(?:{_QUOTED}|{_UNQUOTED})")
+    value = "regexp_replace(span.value, {}, '')".format(text(rf"""\A(?iu:{names})[^:=#]*+[:=#]++>?\s*+["']?"""))
+    extent = {"start": "span.end - length(value)", "end": "span.end", "value": "value"}
+    mention = record(kind=text(KIND), **extent, basis="'label'", before="array()", after="array()", labelled="true")
+    return f"filter(transform({assignments}, span -> {let('value', value, mention)}), span -> span.value != '')"
 
 
 def _values(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
     """``(value, mentions, recognized, seed)`` for each distinct candidate."""
-    counted = mentions.groupBy("value").agg(*named(mentions="count(*)", labelled="count_if(labelled)"))
+    counted = mentions.groupBy("value").agg(*named(mentions="count_if(NOT labelled)", labelled="count_if(labelled)"))
     tried = derive_once(derive(counted, text="value"), recognized=f"size({spans.recognized()}) > 0")
     seed = f"recognized OR labelled >= greatest(1, {double(settings.min_selectivity)} * mentions)"
     return store(tried.select("value", "mentions", "recognized", *named(seed=seed)))

@@ -3,18 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.sql import derive, derive_once, named
+from deedflow.functions.sql import derive, derive_once, named, text
 from deedflow.llm.corpus import TEXT, TEXT_KEY, aside, brought_back, set_aside
 from deedflow.llm.pii import spans
 from deedflow.llm.pii.bootstrap import KIND, Bootstrap, candidate_mentions, discover
-from deedflow.scaling.joins import join_on, lookup_table
+from deedflow.scaling.joins import join_findings, join_on, union_all
 
 
 def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """``(doc_id, spans)`` for each row, repeated or not; other columns are ignored and an empty table stays empty.
 
-    Spans are ``(kind, start, end, value)`` in code points of the whole text, however long. Recognized ones (email,
-    ip, card, phone) come first and may overlap; then comes each ``identifier``: a mention of a labelled or
+    Spans are as ``spans`` describes them, and cover the whole text, however long. Recognized ones (email, ip, card,
+    phone) come first and may overlap; then comes each ``identifier``: a mention of a labelled or
     discovered value, or a card or phone number that runs into other digits. Within a kind they are ordered by start.
     A null or empty text has none.
     """
@@ -36,12 +36,11 @@ def mask_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
 
 def _with_spans(docs: DataFrame, carried: list[Column], settings: Bootstrap) -> DataFrame:
     mentions = candidate_mentions(docs, settings)
-    discovered = join_on(mentions, discover(docs, mentions, settings), ["value"], "left_semi")
-    by_text = discovered.groupBy("text_key").agg(
-        *named(discovered="sort_array(collect_set(struct(kind, start, end, value)))")
-    )
+    vouched = join_on(mentions.where("NOT labelled"), discover(docs, mentions, settings), ["value"])
+    places = union_all([vouched, derive(mentions.where("labelled"), basis="'label'")])
+    places = places.groupBy("text_key", "start", "end", "value").agg(*named(kind=text(KIND), basis="min(basis)"))
+    by_text = places.groupBy("text_key").agg(*named(discovered="collect_list(struct(kind, start, end, value, basis))"))
     texts = docs.select(*carried, *named(text_key=TEXT_KEY, text=TEXT))
-    searched = derive(texts, known=spans.recognized(), run_together=spans.run_together(KIND))
-    both = join_on(searched, lookup_table(by_text), ["text_key"], "left")
-    identifiers = f"sort_array(concat(run_together, coalesce(discovered, {spans.NO_SPANS})))"
-    return derive_once(both, spans=f"concat(known, {identifiers})")
+    identifiers = f"sort_array(concat({spans.run_together(KIND)}, coalesce(discovered, {spans.NO_SPANS})))"
+    joined = join_findings(texts, by_text, "text_key", "left")
+    return derive_once(joined, spans=f"concat({spans.recognized()}, {identifiers})")

@@ -1,10 +1,13 @@
-"""SQL expressions for spans ``(kind, start, end, value)`` of a text, in code points with the end exclusive."""
+"""SQL expressions for spans ``(kind, start, end, value, basis)`` of a text, in code points with the end exclusive.
+
+The basis tells what gave a span away: its ``format``, a ``label`` that it is assigned to, or a learnt ``pattern``.
+"""
 
 from typing import NamedTuple
 
 from deedflow.functions.sql import let, record, text
 
-SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
+SPANS = "array<struct<kind: string, start: int, end: int, value: string, basis: string>>"
 NO_SPANS = f"cast(array() AS {SPANS})"
 
 
@@ -69,7 +72,8 @@ def matches(kind: str, pattern: str, **more: str) -> str:
     Positions are running totals of the lengths of matches and gaps, so the text is never searched for them.
     """
     ends = _scan("transform(found, (value, at) -> length(gaps[at]) + length(value))", "{} + {}")
-    span = record(kind=text(kind), start="stop - length(found[at])", end="stop", value="found[at]", **more)
+    extent = {"start": "stop - length(found[at])", "end": "stop", "value": "found[at]"}
+    span = record(kind=text(kind), **extent, basis="'format'", **more)
     spans = let("gaps", f"split(text, {text(pattern)})", f"transform({ends}, (stop, at) -> {span})")
     return let("found", f"regexp_extract_all(text, {text(pattern)}, 0)", f"if(size(found) = 0, array(), {spans})")
 

@@ -78,12 +78,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data: counts and a digest of the recognized spans, and a list of all spans."""
+    """Each document's personal data: counts and a digest of the recognized spans, and a list of all spans.
+
+    The last two columns count the spans that were found by a label and by a learnt pattern.
+    """
     kinds = {f"n_{kind}": f"bigint(size(filter(spans, span -> span.kind = '{kind}')))" for kind in spans.RECOGNIZERS}
     recognized = f"filter(spans, span -> span.kind != '{bootstrap.KIND}')"
-    return find_personal_data(_documents(spark, data_dir)).select(
-        "doc_id", *named(**kinds, base_sha256=f"sha2({spans.listed(recognized)}, 256)", spans=spans.listed("spans"))
-    )
+    listed = {"base_sha256": f"sha2({spans.listed(recognized)}, 256)", "spans": spans.listed("spans")}
+    bases = {f"n_by_{by}": f"bigint(size(filter(spans, span -> span.basis = '{by}')))" for by in ("label", "pattern")}
+    return find_personal_data(_documents(spark, data_dir)).select("doc_id", *named(**kinds, **listed, **bases))
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
