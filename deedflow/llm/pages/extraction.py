@@ -1,27 +1,32 @@
 """Main text by site template removal: subtrees that recur across many pages of a host are deleted.
 
-Pages are parsed once, into a table of blocks and subtree hashes. Spark counts the hashes per host and cuts the blocks
-of the recurring subtrees. Where a host has too few pages to show its template, or a part varies from page to page,
-the markup decides: what it calls navigation, advert or comment goes too.
+Pages are parsed once, into a table of blocks and subtree hashes. Spark counts the hashes per host and tells each page
+which of its subtrees recur. The page's ``body`` is then found among what is left. Markup only settles what recurrence
+cannot show: the template of a host with few pages, and adverts and comments, which differ from page to page.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
-from deedflow.functions.sql import derive, derive_once, double, named, text
-from deedflow.llm.pages.outline import outline
+from deedflow.functions.sql import derive, double, named, text
+from deedflow.llm.pages.body import MARKUP, TEMPLATE, judge_blocks, main_text, substance
+from deedflow.llm.pages.outline import Block, Outline, Subtree, outline
 from deedflow.llm.tasks import map_column
 from deedflow.scaling.checkpoints import store
 from deedflow.scaling.joins import join_on, lookup_table
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _OUTLINE = (
-    "blocks array<struct<text: string, content: boolean>>,"
-    " subtrees array<struct<hash: long, first: int, stop: int, prose: boolean>>"
+    "texts array<string>, blocks array<struct<size: int, is_links: boolean, subtree: int>>,"
+    " subtrees array<struct<hash: long, first: int, stop: int, parent: int, marks: int>>, content_hash long"
 )
 
 
@@ -42,42 +47,47 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     """``(page_id, url, text, n_template_blocks, n_markup_blocks)`` for each row of ``(page_id, url, html)``.
 
     The text has the kept blocks of the whole page, however long, in order and one per line, with character
-    references decoded and white space collapsed. The counts are of the blocks deleted as template, and of the others
-    deleted for their markup. Null or empty HTML gives the empty text. A page without a host has no template.
-    Repeated rows and null ids are kept, other columns are ignored, and an empty table gives no rows.
+    references decoded and white space collapsed. Of two equally likely bodies the first counts. The counts are of the
+    blocks deleted as template, and of the others that are deleted. Null or empty HTML gives the empty text. A page
+    without a host has no template. Repeated rows and null ids are kept, other columns are ignored, and an empty table
+    gives no rows.
     """
     outlines = _outlines(pages)
     templates = lookup_table(_templates(outlines.where("host != ''"), recurrence))
-    recurring = "filter(subtrees, subtree -> array_contains(if(subtree.prose, everywhere, recurring), subtree.hash))"
-    marked = derive_once(
-        join_on(outlines, templates, ["host"], "left"),
-        recurring="array_intersect(recurring, subtrees.hash)",
-        cut=f"array_distinct(flatten(transform({recurring}, subtree -> sequence(subtree.first, subtree.stop - 1))))",
-    )
-    places = "array_except(transform(blocks, (block, place) -> place), cut)"
-    return derive_once(marked, rest=f"transform({places}, place -> blocks[place])").selectExpr(
-        "page_id",
-        "url",
-        "array_join(filter(rest, block -> block.content).text, '\\n') AS text",
-        "size(cut) AS n_template_blocks",
-        "size(filter(rest, block -> NOT block.content)) AS n_markup_blocks",
-    )
+    own = (f"array_intersect({name}, subtrees.hash) AS {name}" for name in ("recurring", "everywhere"))
+    marked = join_on(outlines, templates, ["host"], "left").selectExpr("page_id", "url", *Outline._fields, *own)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            shapes = _records(batch["blocks"], Block), _records(batch["subtrees"], Subtree)
+            fates = list(map(judge_blocks, *shapes, batch["recurring"].to_pylist(), batch["everywhere"].to_pylist()))
+            texts = pa.array(map(main_text, batch["texts"].to_pylist(), fates), pa.string())
+            counts = (pa.array([page.count(fate) for page in fates], pa.int32()) for fate in (TEMPLATE, MARKUP))
+            yield pa.record_batch([batch["page_id"], batch["url"], texts, *counts], names=result.names)
+
+    added = StructType.fromDDL("text string, n_template_blocks int, n_markup_blocks int")
+    result = StructType([*marked.schema.fields[:2], *added])
+    return marked.mapInArrow(cut, result)
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
     types = to_arrow_schema(StructType.fromDDL(_OUTLINE)).types
 
+    def describe(source: str) -> tuple:
+        page = outline(source)
+        return *page, xxh64_intdigest(substance(page).encode()) >> 1
+
     def parse(sources: pa.Array) -> list[pa.Array]:
-        return [pa.array(column, kind) for column, kind in zip(zip(*map(outline, sources.to_pylist())), types)]
+        return [pa.array(column, kind) for column, kind in zip(zip(*map(describe, sources.to_pylist())), types)]
 
     parsed = map_column(pages.selectExpr("page_id", "url", "make_valid_utf8(coalesce(html, ''))"), parse, _OUTLINE)
-    return store(
-        derive(
-            parsed,
-            host=f"regexp_extract(lower(url), {text(_HOST)})",
-            content_hash="xxhash64(filter(blocks, block -> block.content))",
-        )
-    )
+    return store(derive(parsed, host=f"regexp_extract(lower(url), {text(_HOST)})"))
+
+
+def _records(lists: pa.ListArray, kind: type[NamedTuple]) -> Iterator[list]:
+    """Each list of structs as named tuples. Going by column is many times faster than Arrow's own conversion."""
+    records = map(kind, *(field.to_numpy(zero_copy_only=False).tolist() for field in lists.flatten().flatten()))
+    return (list(islice(records, size)) for size in lists.value_lengths().to_pylist())
 
 
 def _templates(pages: DataFrame, recurrence: Recurrence) -> DataFrame:

@@ -1,52 +1,48 @@
-"""One page as blocks of text, and a hash of each element subtree that holds some of them."""
+"""One page as blocks of text, and each element subtree that holds some of them with its hash and its ``marks``."""
 
-import re
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from xxhash import xxh64
 
+from deedflow.llm.pages import marks
 from deedflow.llm.pages.markup import Tag, tags_and_texts
 
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby
     s samp small span strike strong sub sup time tt u var wbr""".split()
 )
 _UNSEEN = set("audio button canvas iframe noscript object select svg template video".split())
-_FURNITURE = {"aside", "dialog", "footer", "menu", "nav"}
-# Words of a class, id or role that mark menus, notices, adverts, sidebars and reader comments.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z0-9])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus"
-    r"|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|share|sidebar"
-    r"|social|sponsor\w*|subscribe|widget)(?![a-z0-9])"
-)
-# A class such as "has-sidebar" or "tag-cookies" describes its element rather than naming it.
-_DESCRIPTION = re.compile(r"(?<![a-z0-9])(has|no|with|without|tag|category)[-_]\S*")
-_HEADER_NAME = re.compile(r"(?<!\S)((site|page|top|main)[-_])?header(?!\S)")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Start tags that end an open element of these names, as any block ends an open paragraph.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(_HEADINGS, _HEADINGS)
-
-OUTSIDE, IN_MAIN, IN_ARTICLE = range(3)
+_ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(marks.HEADINGS, marks.HEADINGS)
 
 
 class Block(NamedTuple):
-    """Text between block-level tags. It is ``content`` unless the markup says otherwise."""
+    """Text between block-level tags: its length, whether it is mostly links, and the number of its subtree."""
 
-    text: str
-    content: bool
+    size: int
+    is_links: bool
+    subtree: int
 
 
 class Subtree(NamedTuple):
-    """An element that holds the blocks from ``first`` up to ``stop``; ``prose`` if it is in or around the article."""
+    """A block-level element with the blocks from ``first`` up to ``stop``. The root is its own ``parent``."""
 
     hash: int
     first: int
     stop: int
-    prose: bool
+    parent: int
+    marks: int
+
+
+class Outline(NamedTuple):
+    """A page's visible texts in order, a block for each, and the subtrees with every parent before its children."""
+
+    texts: list[str]
+    blocks: list[Block]
+    subtrees: list[Subtree]
 
 
 @dataclass(slots=True, eq=False)
@@ -55,16 +51,13 @@ class _Element:
     first: int = 0
     stop: int = 0
     depth: int = 0
-    zone: int = OUTSIDE
+    marks: int = 0
     unseen: bool = False
-    furniture: bool = False
-    suspect: bool = False
     link: bool = False
     block: "_Element | None" = None
     parent: "_Element | None" = None
     parts: list[bytes] = field(default_factory=list)
     hash: bytes = b""
-    prose_size: int = 0
 
 
 class _Passage(NamedTuple):
@@ -73,32 +66,19 @@ class _Passage(NamedTuple):
     mostly_links: bool
 
 
-def outline(html: str) -> tuple[list[Block], list[Subtree]]:
-    """The visible blocks of a page in order, and its block-level subtrees. Any input is accepted."""
+def outline(html: str) -> Outline:
+    """The outline of a page, without the inline elements that are hidden or adverts. Any input is accepted."""
     reader = _Reader()
     reader.read(html)
-    passages = reader.passages
-
-    plausible = [not (passage.element.furniture or passage.element.suspect) for passage in passages]
-    zone = max((passage.element.zone for passage, fits in zip(passages, plausible) if fits), default=OUTSIDE)
-    blocks = []
-    for (text, element, mostly_links), fits in zip(passages, plausible):
-        belongs = element.tag == "h1" or element.zone == zone and (zone == IN_ARTICLE or not mostly_links)
-        blocks.append(Block(text, fits and belongs))
-        if fits and belongs:
-            holder = element.parent if element.parent and element.stop - element.first == 1 else element
-            holder.prose_size += len(text)
-
-    body = max(reader.subtrees, key=lambda element: element.prose_size, default=None)
-    return blocks, [
-        Subtree(int.from_bytes(element.hash, signed=True), element.first, element.stop, _is_prose(element, body))
-        for element in reader.subtrees
-    ]
-
-
-def _is_prose(element: _Element, body: _Element) -> bool:
-    """Whether an element is in an article, or in or around the element with the most running text."""
-    return element.zone == IN_ARTICLE or element.tag == "h1" or element.first < body.stop and body.first < element.stop
+    number = {element: place for place, element in enumerate(reversed(reader.subtrees))}
+    return Outline(
+        [passage.text for passage in reader.passages],
+        [Block(len(text), is_links, number[element]) for text, element, is_links in reader.passages],
+        [
+            Subtree(int.from_bytes(own.hash, signed=True), own.first, own.stop, number.get(own.parent, 0), own.marks)
+            for own in number
+        ],
+    )
 
 
 class _Reader:
@@ -140,14 +120,12 @@ class _Reader:
             while (last := self._stack[-1].block).tag == "p" or last.tag in _ENDS.get(tag, ()):
                 self._close(last)
         outer = self._stack[-1]
-        element = _Element(tag, len(self.passages), depth=len(self._stack), zone=outer.zone, parent=outer.block)
+        element = _Element(tag, len(self.passages), depth=len(self._stack), parent=outer.block)
         element.block = element if is_block else outer.block
         element.link = outer.link or tag == "a"
-        element.unseen = outer.unseen or tag in _UNSEEN
-        element.furniture = outer.furniture or tag in _FURNITURE
-        element.suspect = outer.suspect
-        if token.source or tag in ("article", "main", "header", "form"):
-            _classify(element, token.attributes())
+        element.marks = marks.of(token)
+        is_left_out = not is_block and element.marks & (marks.HIDDEN | marks.ADVERT) != 0
+        element.unseen = outer.unseen or tag in _UNSEEN or is_left_out
         self._stack.append(element)
         self._open.setdefault(tag, []).append(element)
 
@@ -188,19 +166,3 @@ class _Reader:
                     if element.parent:
                         element.parent.parts.append(element.hash)
             self._open[self._stack.pop().tag].pop()
-
-
-def _classify(element: _Element, attributes: dict[str, str]) -> None:
-    """Note what the tag and attributes say. Names only raise a suspicion, which a ``main`` element inside lifts."""
-    role = attributes.get("role", "")
-    names = _DESCRIPTION.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')} {role}")
-    if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
-        element.furniture, element.unseen = True, element.unseen or element.block is not element
-    elif "main" in (element.tag, role):
-        element.zone, element.suspect = max(element.zone, IN_MAIN), False
-    elif _FURNITURE_NAME.search(names) or element.tag == "form":
-        element.suspect = True
-    elif "article" in (element.tag, role):
-        element.zone = IN_ARTICLE
-    elif element.zone == OUTSIDE and (element.tag == "header" or _HEADER_NAME.search(names)):
-        element.suspect = True

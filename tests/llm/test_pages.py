@@ -1,13 +1,16 @@
 """Main text from markup and from recurrence. All sites and pages are made up for the tests."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from deedflow.llm import queries
+from deedflow.llm.pages.body import judge_blocks, main_text
 from deedflow.llm.pages.extraction import extract_main_text
 from deedflow.llm.pages.outline import outline
 from tests.llm.corpora import prose
@@ -49,10 +52,25 @@ def test_odd_rows_and_no_rows(spark, corpus_folders, as_on_a_cluster):
         ("<p>x<p class='cookie-notice'>c<div role=navigation>n</div><p hidden>h<p class=download>y", ["x", "y"]),
         ("<form id=page><main><p>x<span style='display: none'>h</span></main><p>y</form>", ["x"]),
         ("<div><a href=/>Home</a> <a href=/b>Blog</a></div><p>Read <a href=/c>this</a> first", ["Read this first"]),
+        ("<div class=content-sidebar-wrap><article><p>x<p>y</article><div class=sidebar>s</div></div>", ["x", "y"]),
+        ("<form><nav>n</nav><article><h1>T</h1><p>x</article></form>", ["T", "x"]),
+        ("<form><div class=menu>Home</div><div><p>x<p>y</div></form>", ["x", "y"]),
+        ("<article class='post comments-open'><p>x<div id=comments><p>a long remark</div></article>", ["x"]),
+        ("<div class=widget><h1>T</h1><p>x</div><div class=widget><p>Archive</div>", ["T", "x"]),
+        ("<article><h2 id=social-security>S</h2><section id=related-work><p>r</section></article>", ["S", "r"]),
+        ("<article><h2 id=cookies>C</h2><div class=social-history>h</div><div class=share>s</div></article>", [*"Ch"]),
+        ("<article><p>A teaser for another story</article><main><h1>T</h1><p>x</main>", ["T", "x"]),
+        ("<article><p>x <span class=advert>Buy now</span> <span class=comment># y</span></article>", ["x # y"]),
+        ("<h1>The site's name</h1><article><h1>T</h1><p>x</article>", ["T", "x"]),
+        ("<div><h1 class=logo>Site</h1><article><p>x</article></div>", ["x"]),
+        ("<div><article>first</article></div><div><article>other</article></div>", ["first"]),
+        ("<article>one post</article><article>two</article><article class=teaser>t</article>", ["one post", "two"]),
+        ("<div class=cookie-banner>We use cookies</div><div id=comments><article>c</article></div>", []),
     ],
 )
 def test_markup_decides_on_a_single_page(source, blocks):
-    assert [block.text for block in outline(source)[0] if block.content] == blocks
+    page = outline(source)
+    assert main_text(page.texts, judge_blocks(page.blocks, page.subtrees)).splitlines() == blocks
 
 
 TAGS = "<p> </p> <div> </div> <b> </b> <li> <article> </article> <svg> </svg> <script> <td> <h1> <br/> <![ <!-- & <"
@@ -61,14 +79,15 @@ TAGS = "<p> </p> <div> </div> <b> </b> <li> <article> </article> <svg> </svg> <s
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from(TAGS.split()) | st.text(max_size=3)).map("".join))
 def test_any_tag_soup_gives_a_consistent_outline(source):
-    blocks, subtrees = outline(source)
-    assert all(block.text == " ".join(block.text.split()) != "" for block in blocks)
+    texts, blocks, subtrees = outline(source)
+    assert all(text == " ".join(text.split()) != "" for text in texts)
+    assert len(judge_blocks(blocks, subtrees, [subtree.hash for subtree in subtrees[::2]], [])) == len(texts)
     assert all(0 <= subtree.first < subtree.stop <= len(blocks) for subtree in subtrees)
 
 
 @pytest.mark.parametrize("piece", ["<a ", "<!--", '<a b="', "</b>", "<b><div></b>", "&#0", "9"])
 def test_endless_broken_markup_is_read_through(piece):
-    assert outline(f"<p>first</p>&#{piece * 100_000}")[0][0].text == "first"
+    assert outline(f"<p>first</p>&#{piece * 100_000}").texts[0] == "first"
 
 
 def test_unmarked_templates_go_only_on_the_host_where_they_recur(spark, as_on_a_cluster):
@@ -91,3 +110,36 @@ def test_copies_of_an_article_and_shared_quotations_stay(spark):
     ]
     expected = [("\n".join(filter(None, story)),) for story in stories]
     assert_same_rows(extract_main_text(pages(spark, rows)).select("text"), expected)
+
+
+def test_recurring_headings_and_items_stay_with_the_text_that_they_belong_to(spark):
+    def recipe(seed):
+        return [prose(seed, 3), "Ingredients", "Salt", prose(-seed, 2), "Method", prose(seed + 99, 20)]
+
+    layout = (
+        "<h1>Our kitchen</h1><div class=content-sidebar-wrap><h1>{}</h1><article><h2>{}</h2><ul><li>{}<li>{}</ul>"
+        "<h2>{}</h2><p>{}<h2>Follow us</h2><p>On all networks</article></div>"
+    )
+    rows = [(f"http://cook.example/{seed}", layout.format(*recipe(seed))) for seed in range(1, 21)]
+    expected = [("\n".join(recipe(seed)),) for seed in range(1, 21)]
+    assert_same_rows(extract_main_text(pages(spark, rows)).select("text"), expected)
+
+
+def test_recurrence_overrules_the_markup_in_finding_the_body(spark):
+    layout = f"<div><p>{prose(0, 90)}<p>About us</div><div class=sidebar-layout><p>{{}}<p>{{}}</div>"
+    stories = [(prose(seed, 5), prose(seed + 99, 5)) for seed in range(1, 9)]
+    rows = [(f"http://a.example/{key}", layout.format(*story)) for key, story in enumerate(stories)]
+    assert_same_rows(extract_main_text(pages(spark, rows)).select("text"), [("\n".join(story),) for story in stories])
+
+
+def test_what_goes_from_unmarked_pages_is_what_a_plain_count_per_host_says(spark, as_on_a_cluster):
+    chance, made = random.Random(1), []
+    for seed in range(150):
+        boxes = {f"Box {int(chance.random() ** 3 * 40)}" for _ in range(3)}
+        made.append((f"h{int(chance.random() ** 2 * 14)}", [prose(seed, 20), prose(seed + 999, 20)], sorted(boxes)))
+    counts = Counter((host, box) for host, _, boxes in made for box in boxes)
+    rows = [(f"//{host}", f"<div><p>{'<p>'.join(story)}</div><p>{'<p>'.join(boxes)}") for host, story, boxes in made]
+    kept = [story + [box for box in boxes if counts[host, box] < 5] for host, story, boxes in made]
+    assert len(set(map(len, kept))) == 4
+    result = extract_main_text(pages(spark, rows)).select("page_id", "text", "n_markup_blocks")
+    assert_same_rows(result, [(key, "\n".join(lines), 0) for key, lines in enumerate(kept)])
