@@ -1,10 +1,13 @@
 """Finding benchmark questions in documents, even with other numbers, names or units; DataFrame operations only.
 
-Documents and benchmark items are cut into tokens, and each is read twice: *literally*, in lower case, and as a
-*template*, in which numbers, names and units are typed placeholders. Windows of both readings are hashed and joined.
-The matches of a document and an item at one offset form a run. A run is *consistent* if slots with one value in the
-item have one value in the document, and different names stay different: "Ann ... Bob ... Ann" may become
-"Eve ... Max ... Eve", but "Eve ... Max ... Max" is another question.
+Documents and benchmark items are given both ``readings``, whose windows are hashed and joined. The matches of a
+document and an item at one offset form a run. A run is *consistent* if slots with one value in the item have one value
+in the document, and different names stay different: "Ann ... Bob ... Ann" may become "Eve ... Max ... Eve", but
+"Eve ... Max ... Max" is another question.
+
+Many documents and many items may share a stem, so they are not simply paired. Documents with the same matches are
+judged once, whatever fills their slots, and first against one item per window. Only those that still look clean, and
+have matches enough to hold a leak, meet the other items.
 """
 
 from dataclasses import dataclass
@@ -12,193 +15,184 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.sql import array, derive, derive_once, double, let, named, record, text
+from deedflow.functions.sql import array, derive, derive_once, double, let, named, record
 from deedflow.llm.corpus import TEXT, TEXT_KEY, brought_back, set_aside
-from deedflow.scaling.checkpoints import checkpoint, store
-from deedflow.scaling.joins import join_on, lookup_table, probably_among, union_all
-
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
-""".split()
-# Units of length, mass, volume, time, money and other measures; the names among them also take a plural.
-UNIT_SYMBOLS = "mm cm km ft mi mg kg lb lbs oz ml mph kph sec min hr hrs usd eur gbp inches feet percent".split()
-UNIT_NAMES = """
-    millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch foot yard mile milligram gram
-    kilogram tonne ton ounce pound milliliter millilitre liter litre pint quart gallon cup second minute hour day week
-    month year cent dollar euro degree watt volt joule newton calorie acre hectare
-""".split()
-UNITS = [*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)]
-
-_TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+"
-# In a template these small numbers take the place of a token's hash.
-_NUMBER, _UNIT, _NAME = 1, 2, 3
-_MIN_FIXED_TOKENS = 3
-_READINGS = ("literal", "template")
-_PIECE_TOKENS = 16_384
+from deedflow.llm.readings import NAME, NUMBER, UNIT, read_literally, read_template, slot_values, window_hash
+from deedflow.scaling.checkpoints import store, store_and_measure
+from deedflow.scaling.joins import join_findings, join_on, probably_among, sieve_address, union_all
+
+_READINGS = {False: read_literally, True: read_template}
+_ANCHOR_TOKENS = 3
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak.
 
-    Tokens are matched in windows of ``window``, or as a whole for a shorter item. An item of fewer than
-    ``min_item_tokens`` says too little to be recognized. A document is contaminated if ``min_tokens`` of an item,
-    or all of a shorter one, match literally. They may match as a template instead if they also make up
-    ``min_coverage`` of the item, in runs where at least ``min_consistency`` of the slots agree.
+    Tokens are matched in windows of ``window``, or as a whole for a shorter item. A document is contaminated if
+    ``min_tokens`` of an item, or all of a shorter one, match literally. They may match as a template instead if they
+    also make up ``min_coverage`` of the item and ``min_fixed`` of them are no slots, in runs where at least
+    ``min_consistency`` of the slots agree. So "Who wrote Paradise Lost?" has to be quoted, and is no template.
     """
 
     window: int = 8
-    min_item_tokens: int = 5
     min_tokens: int = 13
     min_coverage: float = 0.5
+    min_fixed: int = 4
     min_consistency: float = 0.9
 
+    def __post_init__(self) -> None:
+        if min(self.window, self.min_fixed) < _ANCHOR_TOKENS or self.window > 12:
+            raise ValueError(f"A window has {_ANCHOR_TOKENS} to 12 tokens, and a template no fewer fixed ones.")
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """``(doc_id, contaminated, leaks)`` for each row, repeated or not; other columns are ignored.
 
-    ``benchmark`` has ``item_id`` and ``text``; its repeated rows count once and its null texts match nothing.
-    ``leaks`` lists ``(item_id, coverage, reparameterised)`` in order, for the whole text, however long. Case and
-    punctuation are disregarded. A null or empty text is clean, as is every text if the benchmark is empty.
+    ``benchmark`` has ``item_id`` and ``text``; its repeated rows count once and its null texts match nothing. Items of
+    any length are looked for in the whole text, but one of a single token only matches a text that is just that.
+    Punctuation is disregarded, and so is case, except that an item's names are told by their capitals. ``leaks`` lists
+    ``(item_id, coverage, reparameterised)`` in order; where only windows that several items share were found, the
+    shortest such item may stand for them all. A null or empty text is clean, as is any if the benchmark is empty.
     """
     keyed = docs.select("doc_id", *named(text_key=TEXT_KEY))
-    found = join_on(keyed, lookup_table(_leaks_by_text(docs, benchmark, matching)), ["text_key"], "left")
+    found = join_findings(keyed, _listed(_leaks(docs, benchmark, matching)), "text_key", "left")
     return found.selectExpr("doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows, with all their columns, that ``find_contamination`` finds clean."""
-    leaking = lookup_table(_leaks_by_text(docs, benchmark, matching).select("text_key"))
+    leaking = _leaks(docs, benchmark, matching).select("text_key").distinct()
     keyed = docs.select(*set_aside(docs), *named(text_key=TEXT_KEY))
-    return brought_back(join_on(keyed, leaking, ["text_key"], "left_anti"), docs)
+    return brought_back(join_findings(keyed, leaking, "text_key", "left_anti"), docs)
 
 
-def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """``(text_key, leaks)``. A sieve stops nearly all of the corpus's windows before the join would shuffle them."""
-    read = _readings(benchmark.select("item_id", *named(item_key=TEXT_KEY, text=TEXT)).distinct())
-    items = checkpoint(
-        read.where(f"size(literal) >= {matching.min_item_tokens}").selectExpr(
-            "struct(item_id, item_key, size(literal) AS tokens) AS item",
-            *_READINGS,
-            f"least(size(literal), {matching.window}) AS width",
-        )
+def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """``(text_key, item, covered)``. A sieve stops nearly all of the corpus's windows before they are shuffled."""
+    wanted, found = store_and_measure(
+        _item_windows(benchmark, matching), shapes="collect_set(struct(item.is_template, shift, width, mask))"
     )
-    # There are at most as many widths as a window has tokens.
-    widths = [width for (width,) in items.select("width").distinct().collect()] or [matching.window]
-    wanted = union_all(_windows(items.where(f"width = {width}"), "item", [width]) for width in widths)
-    # A window that is mostly placeholders would match any table of figures or list of names.
-    telling = checkpoint(wanted.where(f"size(filter(kinds, kind -> NOT {_is_slot('kind')})) >= {_MIN_FIXED_TOKENS}"))
-
-    windows = _windows(_readings(docs.select(*named(text_key=TEXT_KEY, text=TEXT))), "text_key", widths, like=telling)
-    sieved = windows.selectExpr("text_key", "hash", "at AS text_at", "tokens AS found").distinct()
-    hits = store(_with_excerpts(join_on(sieved, telling.select("hash").distinct(), ["hash"], "left_semi")))
-    matches = join_on(hits.drop("text_key").distinct(), telling, ["hash"])
-    leaks = _leaks_in(_consistent_runs(matches, matching), matching)
-    return join_on(hits.select("text_key", "excerpt").distinct(), leaks, ["excerpt"]).drop("excerpt")
+    owners, ownership = store_and_measure(
+        wanted.groupBy("hash").agg(*named(item="min(item)", is_shared="min(item) != max(item)")),
+        shared="count_if(is_shared)",
+    )
+    texts = docs.select(*named(text_key=TEXT_KEY, text=TEXT))
+    windows = [wanted.selectExpr("item.item_key AS text_key", "item.is_template", "at", "hash", "values").limit(0)]
+    for is_template, read in _READINGS.items():
+        if shapes := sorted(shape[1:] for shape in found["shapes"] if shape[0] == is_template):
+            own = wanted.where(f"item.is_template = {is_template}")
+            windows.append(_likely_windows(derive(read(texts), is_template=str(is_template)), own, shapes, matching))
+    quoting = store(_excerpts(join_on(union_all(windows).distinct(), owners, ["hash"], "left_semi")))
+    hits = store(quoting.dropDuplicates(["excerpt"]).selectExpr("excerpt", "reach", "inline(hits)"))
+
+    owned = join_on(hits, owners, ["hash"])
+    leaks = store(_judge(owned, hits, wanted, matching))
+    if ownership["shared"]:
+        doubtful = join_on(owned.where("is_shared AND reach >= item.needed"), leaks, ["excerpt"], "left_anti")
+        others = join_on(doubtful.select("excerpt", "reach", "hash"), wanted, ["hash"]).where("reach >= item.needed")
+        leaks = leaks.union(_judge(others, hits, wanted, matching))
+    return join_on(quoting.select("text_key", "excerpt"), leaks, ["excerpt"]).drop("excerpt")
+
+
+def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each window of both readings of each item, which is ``needed`` tokens from being a leak.
+
+    ``mask`` marks the window's names. Its ``anchor`` is the hash of the three tokens with the fewest, from ``shift``.
+    """
+    texts = benchmark.select("item_id", *named(item_key=TEXT_KEY, text=TEXT)).distinct()
+    items = union_all(derive(read(texts), is_template=str(is_template)) for is_template, read in _READINGS.items())
+    slots = f"size(filter(kinds, kind -> kind IN ({NUMBER}, {NAME}, {UNIT})))"
+    items = items.where(f"if(is_template, {slots} BETWEEN 1 AND size(kinds) - {matching.min_fixed}, size(kinds) > 0)")
+    share = f"if(is_template, ceil({double(matching.min_coverage)} * size(kinds)), 0)"
+    needed = f"greatest(least(size(kinds), {matching.min_tokens}), {share})"
+    items = derive(
+        items,
+        item=f"struct({needed} AS needed, size(kinds) AS tokens, item_id, item_key, is_template)",
+        width=f"least(size(kinds), {matching.window})",
+    )
+    names = f"bit_count(shiftright(mask, step) & {2**_ANCHOR_TOKENS - 1})"
+    marks = f"(bits, step) -> bits + shiftleft(int(kinds[at + step] = {NAME}), step)"
+    windows = derive_once(
+        derive(items, at="explode(sequence(0, size(kinds) - width))"),
+        mask=f"aggregate(sequence(0, width - 1), 0, {marks})",
+        shift=f"array_min(transform(sequence(0, width - {_ANCHOR_TOKENS}), step -> array({names}, abs(step))))[1]",
+    )
+    computed = named(hash=window_hash(matching.window), values=slot_values(matching.window))
+    return windows.select("item", "at", "shift", "width", "mask", *named(anchor=_anchor("at + shift")), *computed)
 
 
-def _with_excerpts(hits: DataFrame) -> DataFrame:
-    """Count ``text_at`` from each text's first hit, and add ``excerpt``: 128 bits that identify all its hits.
+def _likely_windows(read: DataFrame, wanted: DataFrame, shapes: list[tuple], matching: Matching) -> DataFrame:
+    """The windows of one reading of the texts that may be among the ``wanted``, whose shapes are given.
 
-    Texts that quote the same passage have the same excerpt, which is judged once. So a phrase common to many
-    documents and many items, such as an instruction, does not pair all of the former with all of the latter.
-    """
-    per_text = "OVER (PARTITION BY text_key)"
-    halves = (f"bit_xor(xxhash64({half}, text_at, hash, found)) {per_text}" for half in range(2))
-    return derive(derive(hits, text_at=f"text_at - min(text_at) {per_text}"), excerpt=array(halves))
-
-
-def _readings(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``literal`` and ``template``: two arrays with a number for each token."""
-    kind = f"""CASE
-        WHEN ascii(token) <= ascii('9') OR folded[at] IN ({", ".join(map(text, NUMBER_WORDS))}) THEN {_NUMBER}
-        WHEN folded[at] IN ({", ".join(map(text, UNITS))}) THEN {_UNIT}
-        WHEN token != folded[at] AND ascii(token) != ascii(folded[at]) AND token != upper(token) THEN {_NAME}
-        ELSE literal[at] END"""
-    tokens = derive_once(texts, tokens=f"regexp_extract_all(text, {text(_TOKEN)}, 0)").drop("text")
-    return derive_once(
-        tokens,
-        folded="transform(tokens, token -> replace(lower(token), 'ß', 'ss'))",
-        literal="transform(folded, token -> xxhash64(token))",
-        template=f"transform(tokens, (token, at) -> {kind})",
-    ).drop("tokens", "folded")
-
-
-def _windows(readings: DataFrame, owner: str, widths: list[int], like: DataFrame | None = None) -> DataFrame:
-    """``(owner, at, hash, kinds, tokens)``: each window of both readings, and the same stretch read literally.
-
-    Zipping shifted copies, a piece of the text at a time, lets generated code do the hashing in bounded memory.
-    Windows that are certainly not ``like`` any of some others are left out.
+    A name in lower case shows only in a window that expects one there. So a bounded table tells, for the anchor at
+    each place, which shapes are worth hashing. All this is generated code, which never copies a text's arrays.
     """
-    steps = range(max(widths))
-    literal, template = ([f"{reading}_{step}" for step in steps] for reading in _READINGS)
-    shifted = (f"slice({reading}, first + {step + 1}, {_PIECE_TOKENS})" for reading in _READINGS for step in steps)
-    places = f"sequence(first, least(first + {_PIECE_TOKENS - 1}, size(literal)))"
-    zipped = (
-        derive(readings, first=f"explode(sequence(0, size(literal), {_PIECE_TOKENS}))")
-        .selectExpr(owner, f"inline(arrays_zip({', '.join(shifted)}, {places}))")
-        .toDF(owner, *literal, *template, "at")
-    )
-    variants = [
-        f"{names is template}, {width}, if({names[width - 1]} IS NULL, NULL, xxhash64({', '.join(names[:width])}))"
-        for names in (literal, template)
-        for width in widths
-    ]
-    hashed = zipped.selectExpr("*", f"stack({len(variants)}, {', '.join(variants)}) AS (is_template, width, hash)")
-    present = hashed.where("hash IS NOT NULL")
-    return (present if like is None else probably_among(present, like, "hash")).selectExpr(
-        owner,
-        "at",
-        "hash",
-        f"slice(if(is_template, {array(template)}, {array(literal)}), 1, width) AS kinds",
-        f"slice({array(literal)}, 1, width) AS tokens",
-    )
+    listed = array(record(shift=str(shift), width=str(width), mask=str(mask)) for shift, width, mask in shapes)
+    places = derive(read, place="explode(sequence(0, size(kinds)))")
+    if any(mask for *_, mask in shapes):
+        bit = "shiftleft(1L, (mask * 11 + width) % 61)"
+        guide = wanted.groupBy(*named(address=sieve_address("anchor"))).agg(*named(expected=f"bit_or({bit})"))
+        guided = derive(places, address=sieve_address(_anchor("place"))).join(F.broadcast(guide), "address")
+        shaped = guided.selectExpr("*", f"inline({listed})").where(f"expected & {bit} != 0")
+    else:
+        shaped = places.selectExpr("*", f"inline({listed})")
+    within = derive(shaped, at="place - shift").where("at >= 0 AND at + width <= size(kinds)")
+    likely = probably_among(derive(within, hash=window_hash(matching.window)), wanted, "hash")
+    return likely.select("text_key", "is_template", "at", "hash", *named(values=slot_values(matching.window)))
 
 
-def _consistent_runs(matches: DataFrame, matching: Matching) -> DataFrame:
-    """``(excerpt, item, covered, copied)``: the item's places that a consistent run matches, and matches literally."""
-    slot = record(place="at + step", kind="kind", asked="tokens[step]", found="found[step]")
-    described = matches.selectExpr(
-        "excerpt",
-        "item",
-        "text_at - at AS offset",
-        "tokens = found AS literal",
-        f"explode(transform(kinds, (kind, step) -> {slot})) AS token",
-    )
-    runs = described.groupBy("excerpt", "item", "offset").agg(
-        *named(
-            covered="collect_set(token.place)",
-            copied="collect_set(token.place) FILTER (WHERE literal)",
-            slots=f"collect_set(token) FILTER (WHERE {_is_slot('token.kind')})",
-        )
+def _anchor(start: str) -> str:
+    return "xxhash64({})".format(", ".join(f"get(kinds, {start} + {step})" for step in range(_ANCHOR_TOKENS)))
+
+
+def _excerpts(hits: DataFrame) -> DataFrame:
+    """Per text and reading its ``hits``, how many tokens they ``reach``, and 128 bits that identify them.
+
+    Places count from the first hit and values are numbered as they first occur, so texts that fill the same template
+    in the same pattern have the same ``excerpt``.
+    """
+    own = "sort_array(collect_list(struct(at, hash, values)))"
+    texts = hits.groupBy("text_key", "is_template").agg(*named(own=own))
+    numbered = "transform(hit.values, value -> array_position(seen, value))"
+    hit = record(text_at="hit.at - own[0].at", hash="hit.hash", found=numbered)
+    texts = derive_once(texts, seen="array_distinct(flatten(own.values))", hits=f"transform(own, hit -> {hit})")
+    reach = "size(array_distinct(flatten(transform(own, hit -> sequence(hit.at, hit.at + size(hit.values) - 1)))))"
+    return texts.select("text_key", "hits", *named(reach=reach, excerpt="array(xxhash64(0, hits), xxhash64(1, hits))"))
+
+
+def _judge(pairs: DataFrame, hits: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
+    """``(excerpt, item, covered)`` for the pairs whose consistent runs, taken together, hold enough of the item."""
+    asked = join_on(pairs.select("excerpt", "item").distinct(), wanted, ["item"])
+    token = record(place="at + step", is_name="shiftright(mask, step) & 1 = 1", asked="value", found="found[step]")
+    matches = join_on(asked, hits, ["excerpt", "hash"]).selectExpr(
+        "excerpt", "item", "text_at - at AS offset", f"explode(transform(values, (value, step) -> {token})) AS token"
     )
+    runs = matches.groupBy("excerpt", "item", "offset").agg(*named(tokens="collect_set(token)"))
+    runs = derive_once(runs, slots="filter(tokens, token -> token.asked IS NOT NULL)")
 
     def surplus(slots: str, side: str) -> str:
-        pairs = f"array_distinct(transform({slots}, slot -> struct(slot.asked, slot.found)))"
-        return let("pairs", pairs, f"size(pairs) - size(array_distinct(pairs.{side}))")
-
-    conflicts = f"{surplus('slots', 'asked')} + {surplus(f'filter(slots, slot -> slot.kind = {_NAME})', 'found')}"
-    consistent = f"size(slots) - ({conflicts}) >= {double(matching.min_consistency)} * size(slots)"
-    return runs.selectExpr("excerpt", "item", f"if({consistent}, covered, copied) AS covered", "copied")
+        fillings = f"array_distinct(transform({slots}, slot -> struct(slot.asked, slot.found)))"
+        return let("fillings", fillings, f"size(fillings) - size(array_distinct(fillings.{side}))")
+
+    conflicts = f"{surplus('slots', 'asked')} + {surplus('filter(slots, slot -> slot.is_name)', 'found')}"
+    consistent = runs.where(f"size(slots) - ({conflicts}) >= {double(matching.min_consistency)} * size(slots)")
+    places = consistent.selectExpr("excerpt", "item", "inline(tokens)").groupBy("excerpt", "item")
+    totals = places.agg(
+        *named(covered="size(collect_set(place))", fixed="size(collect_set(place) FILTER (WHERE asked IS NULL))")
+    )
+    is_leak = f"covered >= item.needed AND (fixed >= {matching.min_fixed} OR NOT item.is_template)"
+    return totals.where(is_leak).drop("fixed")
 
 
-def _leaks_in(runs: DataFrame, matching: Matching) -> DataFrame:
-    """``(excerpt, leaks)`` for the excerpts whose runs, taken together, hold enough of some item."""
-    places = runs.selectExpr("excerpt", "item", "copied", "explode(covered) AS place")
-    totals = places.groupBy("excerpt", "item").agg(
+def _listed(leaks: DataFrame) -> DataFrame:
+    """``(text_key, leaks)``. An item is re-parameterised if its template explains more than was quoted."""
+    quoted = "max(if(item.is_template, 0, {}))".format
+    share = "covered / item.tokens"
+    items = leaks.groupBy("text_key", "item.item_id", "item.item_key").agg(
         *named(
-            covered="size(collect_set(place))",
-            copied="size(collect_set(place) FILTER (WHERE array_contains(copied, place)))",
+            coverage=f"max({share})",
+            reparameterised=f"{quoted('covered')} < max(covered) OR {quoted(share)} < floor(max({share}))",
         )
     )
-    enough = f"least(item.tokens, {matching.min_tokens})"
-    leaks = totals.where(
-        f"copied >= {enough} OR covered >= greatest({enough}, {double(matching.min_coverage)} * item.tokens)"
-    )
-    leak = record(item_id="item.item_id", coverage="covered / item.tokens", reparameterised="copied < covered")
-    return leaks.groupBy("excerpt").agg(F.expr(f"sort_array(collect_list({leak})) AS leaks"))
-
-
-def _is_slot(kind: str) -> str:
-    return f"{kind} IN ({_NUMBER}, {_UNIT}, {_NAME})"
+    listed = "sort_array(collect_list(struct(item_id, coverage, reparameterised)))"
+    return items.groupBy("text_key").agg(*named(leaks=listed))

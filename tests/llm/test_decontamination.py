@@ -1,5 +1,7 @@
 """Literal and re-parameterised leaks. The questions are made up for the tests."""
 
+import math
+import random
 import re
 
 from deedflow.llm import decontamination, queries
@@ -9,6 +11,8 @@ from tests.support import assert_same_rows, frame, rows_of, stored_rows
 
 JOURNEY = "A train leaves Paris at 80 km per hour and then runs for 3 hours without a stop. How far does it get?"
 SHORT = "Which river flows through both deserts?"
+BOXES = "Tom packs 12 boxes a day. How many in 3 weeks?"
+CAPITAL = "What is the capital of France?"
 
 
 def leaks_in(spark, texts, items):
@@ -17,12 +21,24 @@ def leaks_in(spark, texts, items):
     return [[(leak["item_id"], leak["reparameterised"]) for leak in row["leaks"]] for row in found]
 
 
-def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, corpus_dir):
+def plain_search(folder):
+    """Tells whether a text quotes a whole item of the folder's benchmark."""
+
     def plain(text):
         return f" {' '.join(re.findall(r'\w+', text.lower()))} "
 
-    items = [plain(row["text"]) for row in stored_rows(corpus_dir, "benchmark") if len(row["text"] or "") > 20]
-    expected = [(key, any(map(plain(text).__contains__, items))) for key, text in texts_in(corpus_dir)]
+    items = [plain(row["text"]) for row in stored_rows(folder, "benchmark") if row["text"]]
+
+    def quotes(text):
+        text = plain(text)
+        return any(item in text if len(item.split()) > 1 else item == text for item in items)
+
+    return quotes
+
+
+def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, corpus_dir):
+    quotes = plain_search(corpus_dir)
+    expected = [(key, quotes(text)) for key, text in texts_in(corpus_dir)]
     assert_same_rows(queries.benchmark_leaks(spark, corpus_dir).select("doc_id", "contaminated"), expected)
 
 
@@ -35,9 +51,14 @@ def test_other_numbers_names_and_units_do_not_hide_a_question(spark, as_on_a_clu
         renamed: [(0, True)],
         f"{renamed} {QUESTION.replace('Anna', 'Ida').replace('12', '7')}": [(0, True)],
         JOURNEY.replace("Paris", "Lyon").replace("80 km per hour", "2 miles per minute"): [(1, True)],
+        renamed.lower(): [(0, True)],
+        renamed.upper().replace("NINE", "one hundred and twenty-five"): [(0, True)],
+        renamed.replace("Zoé", "Mary Ann"): [(0, True)],
+        "Ida packs twenty five boxes a day. How many in 7 weeks?": [(3, True)],
+        "What is the capital of New Zealand?": [(4, True)],
         f"{SHORT.upper()} {JOURNEY}": [(1, False), (2, False)],
     }
-    assert leaks_in(spark, cases, [QUESTION, JOURNEY, SHORT]) == list(cases.values())
+    assert leaks_in(spark, cases, [QUESTION, JOURNEY, SHORT, BOXES, CAPITAL]) == list(cases.values())
 
 
 def test_inconsistent_slots_and_mere_resemblance_are_clean(spark):
@@ -48,9 +69,79 @@ def test_inconsistent_slots_and_mere_resemblance_are_clean(spark):
         template.format("Eve", "Eve", "Eve"),
         "She gives 5 of them to Boris. How many apples are there in the market?",
         "9 8 7 6 5 4 3 2 1 0 20 30 40 50",
-        "Yes, it is.",
+        template.format("eve", "max", "max"),
+        "Canberra is the capital of Australia.",
+        "What is the capital of the company?",
     ]
-    assert leaks_in(spark, texts, [QUESTION, figures, "Yes, it is."]) == [[]] * len(texts)
+    assert leaks_in(spark, texts, [QUESTION, figures, CAPITAL]) == [[]] * len(texts)
+
+
+def test_items_of_any_length_or_script_are_found(spark):
+    chinese = "一个农场里有一些鸡和兔子，它们一共有三十五个头和九十四只脚，请问鸡和兔子各有多少只？"
+    slots = "Compare 3 kg, 5 g, 2 lb, 7 oz, 9 mg and 4 tons. Which is heaviest?"
+    items = ["Who wrote Paradise Lost?", chinese, "Yes, it is.", "Entropy", slots]
+    cases = {
+        f"{prose(1, 9)} who wrote Paradise Lost? {prose(2, 9)}": [(0, False)],
+        "Who wrote Oliver Twist?": [],
+        f"今天的作业{chinese}答案见下页": [(1, False)],
+        "一个农场里有一些马": [],
+        "Is it? Yes, it is.": [(2, False)],
+        "entropy!": [(3, False)],
+        "Entropy grows.": [],
+        "Compare 1 km, 8 g, 2 ft, 6 cm, 9 mm and 4 miles. Which is heaviest?": [(4, True)],
+        "Stock: 1 km, 8 g, 2 ft, 6 cm, 9 mm and 4 miles, 5 kg, 6 kg": [],
+    }
+    assert leaks_in(spark, cases, items) == list(cases.values())
+
+
+def test_generated_variants_are_judged_like_a_plain_alignment(spark, as_on_a_cluster):
+    chance, names, units = random.Random(1), ["Ann", "Bob", "Eve"], ["kg", "miles"]
+    words = [*prose(1, 5).split(), "the"]
+
+    def kind(token):
+        return "number" if token.isdigit() else "name" if token in names else "unit" if token in units else None
+
+    def refilled(token):
+        pool = {"number": "123", "name": [*names, "max", "the"], "unit": units}.get(kind(token), [token])
+        return chance.choice(pool)
+
+    def fits(asked, found):
+        is_filler = kind(asked) == "name" and not kind(found) and found != "the"
+        return asked == found or is_filler or kind(asked) and kind(asked) == kind(found)
+
+    def covered(item, text, matches):
+        width, places = min(len(item), 8), set()
+        for offset in range(-len(item), len(text)):
+            starts = range(max(0, -offset), min(len(item), len(text) - offset) - width + 1)
+            windows = (range(start, start + width) for start in starts)
+            run = {at for own in windows if all(matches(item[at], text[at + offset]) for at in own) for at in own}
+            slots = [(item[at], text[at + offset]) for at in run if kind(item[at])]
+            named = {slot for slot in slots if kind(slot[0]) == "name"}
+            conflicts = len(set(slots)) - len(dict(slots)) + len(named) - len({found for _, found in named})
+            places |= run if len(slots) - conflicts >= 0.9 * len(slots) else set()
+        return [item[at] for at in places]
+
+    def is_leak(item, text):
+        loosely, enough = covered(item, text, fits), min(len(item), 13)
+        is_telling = sum(not kind(token) for token in loosely) >= 4
+        is_enough = len(loosely) >= max(enough, math.ceil(len(item) / 2))
+        return len(covered(item, text, str.__eq__)) >= enough or is_enough and is_telling
+
+    def phrase(pieces):
+        slots = [[], [chance.choice(names)], [chance.choice(names)], [chance.choice("123"), chance.choice(units)]]
+        return [token for _ in range(pieces) for token in [*chance.choices(words, k=3), *chance.choice(slots)]]
+
+    stems = [phrase(chance.randint(1, 4)) for _ in range(5)]
+    items = [chance.choice(stems) + phrase(chance.randint(0, 5)) for _ in range(15)]
+    texts = []
+    for item in chance.choices(items, k=200):
+        fillers = {token: refilled(token) for token in item}
+        variant = [refilled(token) if chance.random() < 0.2 else fillers[token] for token in item]
+        texts.append(["so", *(token if chance.random() < 0.97 else "other" for token in variant), "so"])
+    found = leaks_in(spark, map(" ".join, texts), list(map(" ".join, items)))
+    expected = [{key for key, item in enumerate(items) if is_leak(item, text)} for text in texts]
+    assert 40 < sum(map(bool, expected)) < 160 and list(map(bool, found)) == list(map(bool, expected))
+    assert all({key for key, _ in leaks} <= keys for leaks, keys in zip(found, expected))
 
 
 def test_part_of_a_long_item_counts_from_thirteen_tokens(spark):
@@ -59,16 +150,20 @@ def test_part_of_a_long_item_counts_from_thirteen_tokens(spark):
     assert leaks_in(spark, texts, [" ".join(words)]) == [[], [(0, False)], [(0, False)]]
 
 
-def test_a_phrase_of_many_documents_meets_the_items_once(spark, monkeypatch):
-    joined, judge = [], decontamination._consistent_runs
-    monkeypatch.setattr(decontamination, "_consistent_runs", lambda rows, how: joined.append(rows) or judge(rows, how))
-    phrase = "which of the following best describes the passage"
-    items = [f"{phrase} asked {prose(seed, 20)}" for seed in range(50)]
-    texts = [f"{prose(seed, seed)} {phrase}" for seed in range(100, 300)]
-    assert leaks_in(spark, [items[7], *texts], items) == [[(7, False)]] + [[]] * len(texts)
-    assert joined[0].count() < 10 * len(items)
+def test_stems_of_many_documents_and_many_items_are_not_paired_out(spark, monkeypatch):
+    paired, judge = [], decontamination._judge
+    monkeypatch.setattr(decontamination, "_judge", lambda pairs, *rest: paired.append(pairs) or judge(pairs, *rest))
+    phrase = "which of the following best describes the passage {}"
+    stem = "a tank holds {} buckets and is filled at {} buckets a time how long does it take to fill it"
+    items = [f"{phrase.format(seed)} asked {prose(seed, 20)}" for seed in range(50)]
+    items += [stem.format(seed, seed + 1) for seed in range(50)]
+    texts = [f"{prose(seed + 50, seed)} {phrase.format(seed)}" for seed in range(200)]
+    texts += [stem.format(seed % 50, seed // 2) for seed in range(200)]
+    assert list(map(bool, leaks_in(spark, [items[7], *texts], items))) == [True] + [False] * 200 + [True] * 200
+    assert sum(pairs.select("excerpt", "item").distinct().count() for pairs in paired) < 2 * len(texts)
 
 
-def test_a_question_is_found_across_the_pieces_of_a_long_text(spark):
+def test_a_question_is_found_anywhere_in_a_text_of_several_megabytes(spark):
     texts = [f"{'word ' * before}{SHORT}{' word' * after}" for before in range(16_376, 16_386) for after in (0, 9)]
-    assert leaks_in(spark, texts, [SHORT]) == [[(0, False)]] * len(texts)
+    texts.append(f"{'Some word ' * 300_000}{SHORT}")
+    assert leaks_in(spark, texts, [SHORT, QUESTION]) == [[(0, False)]] * len(texts)

@@ -9,6 +9,7 @@ import corpus_pipeline
 from deedflow.llm import queries
 from deedflow.llm.corpus import read_table
 from tests.brute_force.jobs import components
+from tests.llm.test_decontamination import plain_search
 from tests.llm.test_personal_data import expected_spans
 from tests.llm.test_simhash import near_pairs, simhash
 from tests.support import rows_of, stored_rows
@@ -35,8 +36,8 @@ def test_each_stage_acts_on_all_that_its_predecessor_kept(spark, corpus_dir, tok
     group = components(near_pairs({simhash(text) for _, text in civil}, 3))
     assert sorted(group[simhash(text)] for _, text in distinct) == sorted(set(group.values()))
 
-    items = [row["text"].lower() for row in stored_rows(corpus_dir, "benchmark") if len(row["text"] or "") > 20]
-    assert set(unleaked) == {row for row in distinct if not any(map(row[1].lower().__contains__, items))}
+    quotes = plain_search(corpus_dir)
+    assert set(unleaked) == {row for row in distinct if not quotes(row[1])}
 
     assert len(masked) == len(unleaked) and not any(expected_spans(text) for _, text in masked)
     assert {row for row in unleaked if not expected_spans(row[1])} <= set(masked)
