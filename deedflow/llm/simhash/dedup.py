@@ -14,7 +14,7 @@ from deedflow.llm.simhash.gray_index import IndexShape, near_links
 from deedflow.llm.tasks import text_function
 from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_count, store
 from deedflow.scaling.components import connected_components
-from deedflow.scaling.joins import join_on, lookup_table
+from deedflow.scaling.joins import join_findings, join_on
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -76,9 +76,9 @@ def drop_near_duplicates(
         "leads",
     )
     rows = docs.select(identity, *set_aside(docs))
-    kept = join_on(rows, lookup_table(surplus.select("identity")), ["identity"], "left_anti")
+    kept = join_findings(rows, surplus.select("identity"), "identity", "left_anti")
     if ties:
-        tied = join_on(rows, lookup_table(surplus.where("leads").select("identity")), ["identity"], "left_semi")
+        tied = join_findings(rows, surplus.where("leads").select("identity"), "identity", "left_semi")
         packed = tied.selectExpr("identity", "struct(*) AS row").groupBy("identity")
         kept = kept.union(packed.agg(*named(row="min_by(row, xxhash64(to_json(row)))")).select("row.*"))
     return brought_back(kept, docs)
