@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from deedflow.functions.sql import derive, first_that_applies
+from deedflow.functions.sql import derive, first_that_applies, text
 from deedflow.operators.convert import convert, refuse_changes
 from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_measure
 from deedflow.scaling.joins import join_on, union_all
@@ -67,7 +67,7 @@ def find_table_files(spark: SparkSession, folder: str, table: str, include_folde
     ``include_folders`` also admits the files in folders of that name, which is how Spark writes a Parquet output.
     """
     is_parquet = "endswith(file_name, '.parquet')"
-    named_so = list_folder(spark, folder).where(f"startswith(file_name, '{table}') AND {is_parquet}")
+    named_so = list_folder(spark, folder).where(f"startswith(file_name, {text(table)}) AND {is_parquet}")
     # Spark would enter a folder that matches the pattern, and cannot open a name with a colon.
     chosen, measured = measure_entries(named_so, folders="count_if(is_folder)", colons="count_if(file_name LIKE '%:%')")
     is_plain, files = not (measured["folders"] or measured["colons"]), chosen.where("NOT is_folder")

@@ -31,6 +31,7 @@ from deedflow.sources.transport import REQUEST_KEY, answer, receipts
 
 _LOG = f"{RESPONSES}, sent_at timestamp, run int"
 _TILE = ["region_id", "tile_path"]
+_QUOTA_REFUSAL = f"status <=> {QUOTA_EXHAUSTED}"
 _REPLIES_PER_BATCH = 32
 
 # Takes a request body and the filters, returns status and reply text, and raises OSError without a reply.
@@ -62,6 +63,11 @@ class AllowanceSpent(Exception):
     """The run has asked for as many tiles as it may. Their replies are stored, and another run can go on."""
 
 
+class _Queue(NamedTuple):
+    requests: DataFrame
+    size: int
+
+
 class _SendingTransport(ABC):
     """Replies are read back from the archive, so using a result again sends nothing.
 
@@ -88,7 +94,7 @@ class _SendingTransport(ABC):
         self._from_earlier_runs = checkpoint(receipts(self.archive()))
         self._last_wave: list[int] = []
         # The retries that are not due yet. There are never more than may be in flight.
-        self._waiting: list[DataFrame] = []
+        self._waiting: _Queue | None = None
 
     def send(self, requests: DataFrame) -> DataFrame:
         # The last wave has already answered some of the retries in this one.
@@ -104,11 +110,11 @@ class _SendingTransport(ABC):
             time.sleep(max(0, self._resumed_after + wave["delay"] - now()) / SECOND)
         allowed = min(wave["count"], self._allowance)
         self._allowance -= allowed
-        for portion in self._portions(unanswered, wave["count"], allowed):
-            while portion is not None:
-                portion = self._run_job([portion], wave["delay"])
+        for portion in self._portions(_Queue(unanswered, wave["count"]), allowed):
+            while portion:
+                portion = self._run_job(portion, wave["delay"])
         if self._waiting and (allowed < wave["count"] or not allowed):
-            self._run_job([], wave["delay"])
+            self._run_job(None, wave["delay"])
         if allowed < wave["count"]:
             raise AllowanceSpent(f"The allowance of {self._limits.allowance} tiles is spent; resume to go on")
         return answer(requests, self._receipts(stored + self._last_wave))
@@ -130,26 +136,33 @@ class _SendingTransport(ABC):
 
     def _receipts(self, revisions: list[int]) -> DataFrame:
         known = [self._from_earlier_runs, receipts(self._revisions.read("responses", _LOG, revisions))]
-        return union_all(known + [retries.selectExpr(*REQUEST_KEY, "'retry' AS action") for retries in self._waiting])
+        if self._waiting:
+            known.append(self._waiting.requests.selectExpr(*REQUEST_KEY, "'retry' AS action"))
+        return union_all(known)
 
-    def _portions(self, unanswered: DataFrame, count: int, allowed: int) -> list[DataFrame]:
+    def _portions(self, unanswered: _Queue, allowed: int) -> Iterator[_Queue]:
         """The first ``allowed`` requests, stored by portion if there are several, so that each reads only its own."""
         size = self._limits.portion
-        if not allowed or count <= min(allowed, size):
-            return [unanswered] if allowed else []
-        queue = number_rows(unanswered, REQUEST_KEY, "turn").where(f"turn < {allowed}")
-        queue = store(derive(queue, portion=f"turn DIV {size}").drop("turn"), partition_by=["portion"])
-        return [queue.where(f"portion = {number}").drop("portion") for number in range(math.ceil(allowed / size))]
-
-    def _run_job(self, fresh: list[DataFrame], delay: int) -> DataFrame | None:
+        if 0 < unanswered.size <= min(allowed, size):
+            yield unanswered
+        elif allowed:
+            queue = number_rows(unanswered.requests, REQUEST_KEY, "turn").where(f"turn < {allowed}")
+            queue = store(derive(queue, portion=f"turn DIV {size}").drop("turn"), partition_by=["portion"])
+            for first in range(0, allowed, size):
+                yield _Queue(queue.where(f"portion = {first // size}").drop("portion"), min(size, allowed - first))
+
+    def _run_job(self, fresh: _Queue | None, delay: int) -> _Queue | None:
         """Send what the lanes will of ``fresh`` requests and waiting retries, and return the fresh ones left over."""
-        dealt = (derive(rows, lane=f"pmod(hash({', '.join(_TILE)}), {self._lanes})", due="0L") for rows in fresh)
-        requests = union_all([*dealt, *self._waiting])
+        queues = [self._waiting] if self._waiting else []
+        if fresh:
+            lane = f"pmod(hash({', '.join(_TILE)}), {self._lanes})"
+            queues.append(_Queue(derive(fresh.requests, lane=lane, due="0L"), fresh.size))
+        requests = union_all(queue.requests for queue in queues)
         orders = self.control.orders(self._limits.in_flight // self._lanes, self._spacing, delay, finish=not fresh)
         counts = Observation()
+        figures = named(settled=f"count_if(attempt > 1 OR NOT {THROTTLED})", refused=f"count_if({_QUOTA_REFUSAL})")
         with self._revisions.begin() as revision:
             log = derive(self._exchange(requests, orders, revision.number), run=str(self._run))
-            figures = named(throttled=f"count_if({THROTTLED})", refused=f"count_if(status = {QUOTA_EXHAUSTED})")
             log = revision.write("responses", log.observe(counts, *figures))
         self._last_wave.append(revision.number)
 
@@ -159,11 +172,14 @@ class _SendingTransport(ABC):
                 self.control.exhausted(served)
             else:
                 self.control.served()
-        if not (counts.get["throttled"] or self._waiting or orders.budget < math.inf):
+        self._waiting = None
+        if counts.get["settled"] == sum(queue.size for queue in queues):
             return None
-        left, found = checkpoint_and_measure(_unsettled(requests, log), waiting="count_if(due > 0)", all="count(*)")
-        self._waiting = [left.where("due > 0")] if found["waiting"] else []
-        return left.where("due = 0") if found["all"] > found["waiting"] else None
+        kinds = {"owed": "count_if(due > 0)", "new": "count_if(due = 0)"}
+        left, found = checkpoint_and_measure(_unsettled(requests, log), **kinds)
+        if found["owed"]:
+            self._waiting = _Queue(left.where("due > 0"), found["owed"])
+        return _Queue(left.where("due = 0"), found["new"]) if found["new"] else None
 
     def _ask_all(self, requests: DataFrame, ask: Ask, orders: Orders) -> DataFrame:
         schema = to_arrow_schema(StructType.fromDDL(_LOG))
@@ -248,7 +264,7 @@ def _unsettled(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 def _served_before_refusals(log: DataFrame, run: int, delay: int) -> int | None:
     """The requests served within ``delay`` before one job's first ``run`` of 402s; ``None`` if it had no such run."""
-    replies = log.selectExpr("unix_micros(sent_at) AS moment", f"status <=> {QUOTA_EXHAUSTED} AS refused")
+    replies = log.selectExpr("unix_micros(sent_at) AS moment", f"{_QUOTA_REFUSAL} AS refused")
     counted = derive(
         replies,
         refusals=f"count_if(refused) OVER (ORDER BY moment ROWS BETWEEN CURRENT ROW AND {run - 1} FOLLOWING)",

@@ -81,11 +81,14 @@ def test_other_regions_are_halved_during_a_wait_if_a_slot_is_free(spark, tmp_pat
     assert column(retry_waits(transport.log()), "wait")[0] >= delay
 
 
-def test_a_portion_reads_only_its_own_requests(spark, tmp_path):
+def test_a_portion_reads_only_its_own_requests(spark, tmp_path, monkeypatch):
     transport = LiveTransport(spark, lambda body, filters: (200, "{}"), tmp_path, Limits(portion=10))
-    portions = transport._portions(numbered_tiles(spark, 25).selectExpr("*", "1 AS attempt"), 25, 25)
+    portions = []
+    monkeypatch.setattr(transport, "_run_job", lambda portion, delay: portions.append(portion.requests))
+    search.fetch_tiles(numbered_tiles(spark, 25), transport)
     assert [portion.count() for portion in portions] == [10, 10, 5]
-    assert "PartitionFilters: [isnotnull(portion" in final_plan(portions[1]) and "Join" not in final_plan(portions[1])
+    plan = final_plan(portions[1])
+    assert "PartitionFilters: [isnotnull(portion" in plan and "Join" not in plan
 
 
 def test_a_recrawl_logs_each_sale_that_appeared_changed_or_vanished(spark, tmp_path):

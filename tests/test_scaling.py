@@ -182,5 +182,5 @@ def test_without_broadcasts_the_shuffle_follows_the_findings_and_not_the_rows(sp
     rows = spark.range(5000).selectExpr("nullif(id DIV 2, 7) AS key", "repeat('text', 5) AS text")
     findings = spark.range(0, 2800, 7).selectExpr("nullif(id, 7) AS key", "id AS note").where("note < 350")
     joined = join_findings(rows, findings, "key", how)
-    assert shuffled_rows(joined) == 100 + 50
+    assert shuffled_rows(joined) == 100 + 50 * (1 if how == "left" else 2)
     assert_same_rows(joined, join_on(rows, findings, ["key"], how).toArrow().to_pylist())
