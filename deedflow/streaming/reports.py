@@ -17,6 +17,10 @@ from deedflow.schemas import PRICE_DIGITS
 from deedflow.sources.revisions import Revision
 from deedflow.streaming.job import Increments, split_totals, with_totals
 
+_COUNTED_TILES = "region_id string, tile_path string, tiles bigint"
+# Counted tiles are filed by a hash of their region, so a late parent tile reads only a small share of the history.
+_SHELF = "pmod(xxhash64(region_id), 32)"
+
 
 class FolderQuality(Increments):
     """Data-check counts per staging folder, from a stream of staged mutations."""
@@ -76,17 +80,17 @@ class RegionProgress(Increments):
         tiles, found = checkpoint_and_measure(
             split_totals(batch, TILE_KEY, replies="count_if(tile_path = own)", last_reply="max(fetched_at)"),
             covering="count_if(served_total > 0 AND below_total > 0)",
-            overtaking="count_if(served_total > 0 AND served_before = 0 AND below_before > 0)",
+            overtaking=f"collect_set(if(served_total > 0 AND served_before = 0 AND below_before > 0, {_SHELF}, NULL))",
         )
         moves = tiles.where("served_total > 0 AND served_before = 0").selectExpr(*TILE_KEY, "1L AS tiles")
         if found["covering"]:
             covering = lookup_table(tiles.where("served_total > 0 AND below_total > 0").select(*TILE_KEY))
             counted = moves
             if found["overtaking"]:
-                earlier = self._recall("counted", "region_id string, tile_path string, tiles bigint")
+                earlier = self._recall("counted", _COUNTED_TILES, found["overtaking"])
                 counted = moves.unionByName(join_on(earlier, covering, ["region_id"], "left_semi"))
             moves = checkpoint(moves.unionByName(derive(_counted_below(counted, covering), tiles="-1L")))
-        self._remember("counted", derive(moves, period="0"), revision)
+        self._remember("counted", derive(moves, period=_SHELF).hint("rebalance", "period"), revision)
         self._add(derive(union_all([derive(tiles, tiles="0L"), moves]), depth="length(tile_path)"), revision)
 
 
