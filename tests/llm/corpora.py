@@ -85,7 +85,7 @@ def odd_tables():
     pages.append((5, "http://a.example/long", "<div>" * 5_000 + "<p>word" * 5_000))
     return {
         "documents": [{"doc_id": key, "text": text, "n_chars": None} | extra for key, text in texts],
-        "labels": [(None, 1, 1), (1, None, None), (2, 1, 0), (2, 1, 0), (3, 0, 7), (999, 1, 1)],
+        "labels": [(None, 1, 1), (1, None, None), (2, 1, 0), (2, 1, 0), (3, 0, 7), (4, 1, 1), (7, 1, 1), (999, 1, 1)],
         "benchmark": [(1, QUESTION), (1, QUESTION), (2, None), (None, ""), (3, "one"), (4, "two")],
         "pages": [dict(zip(("page_id", "url", "html"), row)) | extra for row in pages],
         "embeddings": [dict(zip(("vec_id", "embedding"), row)) | extra for row in ODD_VECTORS],

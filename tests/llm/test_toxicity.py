@@ -1,5 +1,6 @@
 """The network's gradients, its windows, and its accuracy on held-out documents. Insults are made up for the tests."""
 
+import re
 import zlib
 
 import numpy as np
@@ -58,6 +59,37 @@ def test_odd_texts_are_scored_and_a_text_without_words_scores_zero(spark, model)
     assert column(drop_toxic(docs, model), "doc_id") == list(range(len(ODD_TEXTS)))
 
 
+def test_scores_match_a_plain_forward_pass_over_every_window(model):
+    weights = {name: values.astype(float) for name, values in model.weights.items()}
+
+    def logistic(value):
+        return 1 / (1 + np.exp(-value))
+
+    def states(vectors, side):
+        state = np.zeros(weights["recurrent"].shape[-1])
+        for vector in vectors:
+            given = np.split(weights["input"][side] @ vector + weights["gate_bias"][side, :, 0], 3)
+            recalled = np.split(weights["recurrent"][side] @ state, 3)
+            update, reset = logistic(given[0] + recalled[0]), logistic(given[1] + recalled[1])
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+            yield state
+
+    def of_window(words):
+        vectors = np.vstack([model.embed(*model.look_up(pa.array([word]))) for word in words])
+        padded = np.pad(vectors, ((0, inputs.WINDOW - len(words)), (0, 0)))
+        both = np.hstack([list(states(padded, 0)), list(states(padded[::-1], 1))[::-1]])[: len(words)]
+        attention = np.exp(both @ weights["attention"])
+        return logistic(attention @ both / attention.sum() @ weights["output"] + weights["output_bias"][0])
+
+    def of_text(text):
+        words = re.findall(r"\w+", text.lower())
+        starts = range(0, max(1, len(words) - inputs.WINDOW + inputs.STRIDE), inputs.STRIDE)
+        return max(of_window(words[start : start + inputs.WINDOW]) for start in starts)
+
+    texts = [prose(size, size) for size in (1, 32, 33, 56, 57)] + [f"{prose(7, 130)}, Grubling! {prose(8, 3)}"]
+    assert model.score(pa.array(texts)) == pytest.approx(list(map(of_text, texts)), rel=1e-3, abs=1e-7)
+
+
 def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
     texts = [prose(1, 5), "grubwit", "", prose(2, 100)]
     alone = [model.score(pa.array([text]))[0] for text in texts]
