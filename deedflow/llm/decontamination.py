@@ -12,16 +12,16 @@ have matches enough to hold a leak, meet the other items.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from deedflow.functions.sql import array, derive, derive_once, double, let, named, record
 from deedflow.llm.corpus import TEXT, TEXT_KEY, brought_back, set_aside
-from deedflow.llm.readings import NAME, NUMBER, UNIT, read_literally, read_template, slot_values, window_hash
+from deedflow.llm.readings import NAME, NUMBER, UNIT, read, slot_values, window_hash
 from deedflow.scaling.checkpoints import store, store_and_measure
-from deedflow.scaling.joins import join_findings, join_on, probably_among, sieve_address, union_all
+from deedflow.scaling.joins import join_findings, join_on, probably_among, sieve_address
 
-_READINGS = {False: read_literally, True: read_template}
+_SHAPE = "struct<of_template: boolean, shift: int, width: int, mask: int>"
 _ANCHOR_TOKENS = 3
 
 
@@ -69,20 +69,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """``(text_key, item, covered)``. A sieve stops nearly all of the corpus's windows before they are shuffled."""
-    wanted, found = store_and_measure(
-        _item_windows(benchmark, matching), shapes="collect_set(struct(item.is_template, shift, width, mask))"
-    )
+    shape = "struct(item.is_template AS of_template, shift, width, mask)"
+    wanted, found = store_and_measure(_item_windows(benchmark, matching), shapes=f"collect_set({shape})")
     owners, ownership = store_and_measure(
         wanted.groupBy("hash").agg(*named(item="min(item)", is_shared="min(item) != max(item)")),
         shared="count_if(is_shared)",
     )
-    texts = docs.select(*named(text_key=TEXT_KEY, text=TEXT))
-    windows = [wanted.selectExpr("item.item_key AS text_key", "item.is_template", "at", "hash", "values").limit(0)]
-    for is_template, read in _READINGS.items():
-        if shapes := sorted(shape[1:] for shape in found["shapes"] if shape[0] == is_template):
-            own = wanted.where(f"item.is_template = {is_template}")
-            windows.append(_likely_windows(derive(read(texts), is_template=str(is_template)), own, shapes, matching))
-    quoting = store(_excerpts(join_on(union_all(windows).distinct(), owners, ["hash"], "left_semi")))
+    windows = _likely_windows(docs, wanted, sorted(found["shapes"]), matching).distinct()
+    quoting = store(_excerpts(join_on(windows, owners, ["hash"], "left_semi")))
     hits = store(quoting.dropDuplicates(["excerpt"]).selectExpr("excerpt", "reach", "inline(hits)"))
 
     owned = join_on(hits, owners, ["hash"])
@@ -99,8 +93,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
     ``mask`` marks the window's names. Its ``anchor`` is the hash of the three tokens with the fewest, from ``shift``.
     """
-    texts = benchmark.select("item_id", *named(item_key=TEXT_KEY, text=TEXT)).distinct()
-    items = union_all(derive(read(texts), is_template=str(is_template)) for is_template, read in _READINGS.items())
+    items = read(benchmark.select("item_id", *named(item_key=TEXT_KEY, text=TEXT)).distinct())
     slots = f"size(filter(kinds, kind -> kind IN ({NUMBER}, {NAME}, {UNIT})))"
     items = items.where(f"if(is_template, {slots} BETWEEN 1 AND size(kinds) - {matching.min_fixed}, size(kinds) > 0)")
     share = f"if(is_template, ceil({double(matching.min_coverage)} * size(kinds)), 0)"
@@ -121,28 +114,31 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return windows.select("item", "at", "shift", "width", "mask", *named(anchor=_anchor("at + shift")), *computed)
 
 
-def _likely_windows(read: DataFrame, wanted: DataFrame, shapes: list[tuple], matching: Matching) -> DataFrame:
-    """The windows of one reading of the texts that may be among the ``wanted``, whose shapes are given.
+def _likely_windows(docs: DataFrame, wanted: DataFrame, shapes: list[Row], matching: Matching) -> DataFrame:
+    """The windows of the texts that may be among the ``wanted``, whose distinct shapes are given.
 
     A name in lower case shows only in a window that expects one there. So a bounded table tells, for the anchor at
     each place, which shapes are worth hashing. All this is generated code, which never copies a text's arrays.
     """
-    listed = array(record(shift=str(shift), width=str(width), mask=str(mask)) for shift, width, mask in shapes)
-    places = derive(read, place="explode(sequence(0, size(kinds)))")
-    if any(mask for *_, mask in shapes):
-        bit = "shiftleft(1L, (mask * 11 + width) % 61)"
-        guide = wanted.groupBy(*named(address=sieve_address("anchor"))).agg(*named(expected=f"bit_or({bit})"))
-        guided = derive(places, address=sieve_address(_anchor("place"))).join(F.broadcast(guide), "address")
-        shaped = guided.selectExpr("*", f"inline({listed})").where(f"expected & {bit} != 0")
-    else:
-        shaped = places.selectExpr("*", f"inline({listed})")
-    within = derive(shaped, at="place - shift").where("at >= 0 AND at + width <= size(kinds)")
-    likely = probably_among(derive(within, hash=window_hash(matching.window)), wanted, "hash")
+    listed = array((record(**shape.asDict()) for shape in shapes), _SHAPE)
+    bit = f"if(width < {_ANCHOR_TOKENS}, 1L, shiftleft(2L, (mask * 11 + width) % 61))"
+    guide = wanted.groupBy(*named(address=sieve_address("anchor"))).agg(*named(expected=f"bit_or({bit})"))
+    # An item that is shorter than an anchor is looked for everywhere.
+    how = "left" if any(shape["width"] < _ANCHOR_TOKENS for shape in shapes) else "inner"
+
+    texts = read(docs.select(*named(text_key=TEXT_KEY, text=TEXT)), any(shape["of_template"] for shape in shapes))
+    places = derive(texts, place="explode(sequence(0, size(kinds) - 1))")
+    guided = derive(places, address=sieve_address(_anchor("place"))).join(F.broadcast(guide), "address", how)
+    shaped = derive(guided.selectExpr("*", f"inline({listed})"), at="place - shift").where(
+        f"of_template = is_template AND (nvl(expected, 0) | 1) & {bit} != 0 AND at BETWEEN 0 AND size(kinds) - width"
+    )
+    likely = probably_among(derive(shaped, hash=window_hash(matching.window)), wanted, "hash")
     return likely.select("text_key", "is_template", "at", "hash", *named(values=slot_values(matching.window)))
 
 
 def _anchor(start: str) -> str:
-    return "xxhash64({})".format(", ".join(f"get(kinds, {start} + {step})" for step in range(_ANCHOR_TOKENS)))
+    kinds = (f"get(kinds, {start} + {step})" for step in range(_ANCHOR_TOKENS))
+    return f"xxhash64(is_template, {', '.join(kinds)})"
 
 
 def _excerpts(hits: DataFrame) -> DataFrame:

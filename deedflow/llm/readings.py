@@ -34,37 +34,41 @@ NUMBER, NAME, UNIT = 2, 3, 4
 
 # Thai, Lao, Tibetan, Myanmar, Khmer, kana and Chinese characters.
 _UNSPACED = r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
-_LETTERS = rf"(?:[a-z]++|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]])"
+_LETTERS = rf"[a-z]*+(?:[\p{{L}}\p{{M}}&&[^{_UNSPACED}]][a-z]*+)*+"
 _FIGURE = r"\p{N}++(?:[.,]\p{N}++)*+"
-_TOKEN = rf"{_LETTERS}++|{_FIGURE}|\p{{L}}\p{{M}}*+"
+# Control characters enclose each name, so that the whole text can be put in lower case at once.
+_OPEN, _CLOSE = "\x01", "\x02"
 
 
-def read_literally(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``tokens`` and their hashes, the ``kinds``.
+def read(texts: DataFrame, with_templates: bool = True) -> DataFrame:
+    """Replace ``text`` by a row for each reading: whether it ``is_template``, its ``tokens`` and their ``kinds``.
 
-    A text of one token gets an empty second one. So it matches only another such text, not every use of the word.
+    A text of one token gets a second kind. So it matches only another such text, not every use of the word.
     """
-    found = derive_once(texts, found=f"regexp_extract_all({_folded('text')}, {text(_TOKEN)}, 0)").drop("text")
-    tokens = derive(found, tokens="if(size(found) = 1, array_append(found, ''), found)").drop("found")
-    return derive_once(tokens, kinds="transform(tokens, token -> xxhash64(token))")
-
-
-def read_template(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``tokens`` and their ``kinds``: a placeholder or a hash for each."""
-    numeral = rf"(?:{_FIGURE}|{_one_of(NUMBER_WORDS)})"
-    number = rf"{numeral}(?:(?:(?<=hundred|thousand)\sand)?\s{numeral})*+"
-    capitalised = rf"\p{{Lu}}\p{{Ll}}{_LETTERS}*+"
-    name = rf"(?={capitalised} \p{{Lu}})(?!{_one_of(FUNCTION_WORDS)}){capitalised}(?: {capitalised})++"
-    pattern = text(rf"(?! )(?:{number}|{name}|{_TOKEN})")
+    capitalised = rf"\p{{Ll}}{_LETTERS}(?: \p{{Lu}}\p{{Ll}}{_LETTERS})*+"
+    name = rf"\p{{Lu}}(?<![\p{{L}}\p{{M}}].)(?<!(?=(?i:{_one_of(FUNCTION_WORDS + NUMBER_WORDS)})).){capitalised}"
+    marked = f"regexp_replace(replace(replace(text, '-', ' '), '{_OPEN}', ' '), {text(name)}, '{_OPEN}$0{_CLOSE}')"
+    further = rf"(?:(?:(?<=hundred|thousand) and)? (?:{_FIGURE}|{_one_of(NUMBER_WORDS)}))*+"
+    word = rf"(?=[a-z])(?:{_one_of(NUMBER_WORDS)}{further}|{_LETTERS})"
+    other = rf"{_OPEN}[^{_CLOSE}]++|{_FIGURE}{further}|[\p{{L}}&&[{_UNSPACED}]]\p{{M}}*+|\p{{L}}{_LETTERS}"
+    found = f"regexp_extract_all(replace(lower({marked}), 'ß', 'ss'), {text(f'({word}|{other})[ ,.]*+')}, 1)"
+
+    single = f"split(replace(array_join(found, ' '), '{_OPEN}'), ' ')"
     kind = f"""CASE
-        WHEN word IN ({", ".join(map(text, FUNCTION_WORDS))}) THEN xxhash64(word) & ~1
-        WHEN ascii(word) <= ascii('9') OR word IN ({", ".join(map(text, NUMBER_WORDS))}) THEN {NUMBER}
-        WHEN ascii(token) != ascii(word) AND token != upper(token) THEN {NAME}
-        WHEN word IN ({", ".join(map(text, UNITS))}) THEN {UNIT}
-        ELSE xxhash64(word) | 1 END"""
-    words = f"transform(tokens, token -> substring_index({_folded('token')}, ' ', 1))"
-    tokens = derive_once(texts, tokens=f"regexp_extract_all(replace(text, '-', ' '), {pattern}, 0)").drop("text")
-    return derive_once(tokens, kinds=f"zip_with(tokens, {words}, (token, word) -> {kind})")
+        WHEN token < 'a' THEN if(token < '0', {NAME}, {NUMBER})
+        WHEN contains(token, ' ') THEN {NUMBER}
+        WHEN token NOT IN ({", ".join(map(text, FUNCTION_WORDS + NUMBER_WORDS + UNITS))}) THEN xxhash64(token) | 1
+        WHEN token IN ({", ".join(map(text, FUNCTION_WORDS))}) THEN xxhash64(token) & ~1
+        ELSE if(token IN ({", ".join(map(text, UNITS))}), {UNIT}, {NUMBER}) END"""
+    readings = derive(derive_once(texts, found=found).drop("text"), is_template="explode(array(false, true))")
+    return derive_once(
+        readings.where(f"size(found) > 0 AND ({with_templates} OR NOT is_template)"),
+        tokens=f"if(is_template, found, {single})",
+        kinds=f"""CASE
+            WHEN is_template THEN transform(tokens, token -> {kind})
+            WHEN size(tokens) = 1 THEN array(xxhash64(tokens[0]), 0L)
+            ELSE transform(tokens, token -> xxhash64(token)) END""",
+    ).drop("found")
 
 
 def window_hash(most: int) -> str:
@@ -81,7 +85,7 @@ def slot_values(most: int) -> str:
     """For the same window, a hash of what fills each slot and null elsewhere. A name is known by its last word."""
 
     def value(step: int) -> str:
-        token, kind = f"lower(get(tokens, at + {step}))", f"get(kinds, at + {step})"
+        token, kind = f"replace(get(tokens, at + {step}), '{_OPEN}')", f"get(kinds, at + {step})"
         return f"""CASE
             WHEN shiftright(mask, {step}) & 1 = 1 OR {kind} = {NAME} THEN xxhash64(substring_index({token}, ' ', -1))
             WHEN {kind} IN ({NUMBER}, {UNIT}) THEN xxhash64({token}) END"""
@@ -89,11 +93,7 @@ def slot_values(most: int) -> str:
     return f"slice(array({', '.join(map(value, range(most)))}), 1, width)"
 
 
-def _folded(source: str) -> str:
-    return f"replace(lower({source}), 'ß', 'ss')"
-
-
 def _one_of(words: list[str]) -> str:
-    """Any of the words, whole and in any case. A look at two letters spares most other words the long alternation."""
-    first, second = ("".join(sorted({word[place : place + 1] for word in words})) for place in range(2))
-    return rf"(?i:(?=[{first}][{second}\s])(?:{'|'.join(words)})(?!\p{{L}}))"
+    """Any of the words, whole. A look at the first letters spares most other words the long alternation."""
+    initials = ("".join(sorted({word[place] for word in words})) for place in range(min(map(len, words))))
+    return rf"(?={''.join(f'[{letters}]' for letters in initials)})(?:{'|'.join(words)})(?![\p{{L}}\p{{M}}])"
