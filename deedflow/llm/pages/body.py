@@ -18,6 +18,7 @@ _RECURRING, _EVERYWHERE = 1 << 20, 1 << 21
 _STRUCTURE = marks.SECTION | marks.TITLE | marks.HEADING | marks.ITEM
 _NEVER_CONTENT = marks.FURNITURE | marks.HIDDEN
 _PLAINLY_NAMED = marks.ADVERT | marks.COMMENTS | marks.NAMED
+_UNWANTED = _NEVER_CONTENT | _PLAINLY_NAMED | marks.HINTED | marks.FORM | marks.HEADER
 # What a character of text counts for in choosing the body, by the marks that it lies under.
 _WEIGHTS = {
     _NEVER_CONTENT: 0,
@@ -52,37 +53,23 @@ def judge_blocks(
     if body is None:
         return [TEMPLATE if under[block.subtree] & _RECURRING else MARKUP for block in blocks]
 
-    path = _path(subtrees, body)
-    is_article = bool(own[body] & marks.ARTICLE)
+    path, numbers = _path(subtrees, body), range(len(subtrees))
     scope = next((subtrees[number] for number in path if own[number] & marks.MAIN), subtrees[0])
-    prose = _inherited(subtrees, [_is_prose(number, body, subtrees, own) for number in range(len(subtrees))])
-    around = set(path)
-    counted = _inherited(
-        subtrees, [_counting(own[at], under[at], at in around, prose[at]) for at in range(len(subtrees))]
-    )
-    fates = []
-    for place, block in enumerate(blocks):
+    around, prose = set(path), _inherited(subtrees, [_is_prose(number, body, subtrees, own) for number in numbers])
+    counted = _inherited(subtrees, [_counting(own[at], under[at], at in around, prose[at]) for at in numbers])
+    titles = _title_places(blocks, subtrees, body, scope, knows_template=recurring is not None)
+
+    def fate(place: int, block: Block) -> int:
         found = counted[block.subtree]
         is_text = not block.is_links or found & marks.TITLE and found & marks.MAIN
-        belongs = prose[block.subtree] if is_article else scope.first <= place < scope.stop and is_text
-        is_unwanted = found & (_NEVER_CONTENT | _PLAINLY_NAMED | marks.HINTED | marks.FORM | marks.HEADER)
-        if is_article and found & marks.TITLE and not belongs:
-            # On its own a page cannot tell its title from the site's name, unless it keeps the former near the article.
-            near = scope if scope.marks & marks.MAIN else subtrees[subtrees[body].parent]
-            is_close = (near is not subtrees[0] or recurring is not None) and near.first <= place < subtrees[body].first
-            belongs = is_close and is_text and not own[blocks[subtrees[body].first].subtree] & marks.TITLE
-        fates.append(TEMPLATE if found & _RECURRING else KEPT if belongs and not is_unwanted else MARKUP)
-
-    has_content = False
-    for place, block in reversed(list(enumerate(blocks))):
-        if own[block.subtree] & marks.HEADING:
-            leads_on = has_content or fates[place + 1 : place + 2] == [KEPT]
-            if own[block.subtree] & _EVERYWHERE and not leads_on:
-                fates[place] = TEMPLATE
-            has_content = False
+        if own[body] & marks.ARTICLE:
+            belongs = prose[block.subtree] or found & marks.TITLE and place in titles and is_text
         else:
-            has_content |= fates[place] == KEPT
-    return fates
+            belongs = scope.first <= place < scope.stop and is_text
+        return TEMPLATE if found & _RECURRING else KEPT if belongs and not found & _UNWANTED else MARKUP
+
+    fates = [fate(place, block) for place, block in enumerate(blocks)]
+    return _without_idle_headings(fates, [own[block.subtree] for block in blocks])
 
 
 def main_text(texts: Sequence[str], fates: Sequence[int]) -> str:
@@ -92,10 +79,13 @@ def main_text(texts: Sequence[str], fates: Sequence[int]) -> str:
 
 def substance(page: Outline) -> str:
     """What copies of a page have in common: its article, or without one all text that could turn out to be its body."""
+    if not page.blocks:
+        return ""
     under = _inherited(page.subtrees, [subtree.marks for subtree in page.subtrees])
-    found = [under[block.subtree] & (_NEVER_CONTENT | _PLAINLY_NAMED | marks.ARTICLE) for block in page.blocks]
-    wanted = next((some for some in (marks.ARTICLE, marks.ARTICLE | marks.NAMED) if some in found), 0)
-    return "\n".join(text for text, some in zip(page.texts, found) if some in (wanted, wanted or marks.NAMED))
+    body = _find_body(page.blocks, page.subtrees, under) or 0
+    _, first, stop, *_ = page.subtrees[body if under[body] & marks.ARTICLE else 0]
+    varying = (_NEVER_CONTENT | _PLAINLY_NAMED) & ~under[body]
+    return "\n".join(page.texts[at] for at in range(first, stop) if not under[page.blocks[at].subtree] & varying)
 
 
 def _find_body(blocks: Sequence[Block], subtrees: Sequence[Subtree], under: Sequence[int]) -> int | None:
@@ -122,6 +112,30 @@ def _find_body(blocks: Sequence[Block], subtrees: Sequence[Subtree], under: Sequ
     return max((holder for holder in weights if weights[holder] and is_credible(holder)), key=weights.get, default=None)
 
 
+def _title_places(
+    blocks: Sequence[Block], subtrees: Sequence[Subtree], body: int, scope: Subtree, knows_template: bool
+) -> range:
+    """Where the title may stand of an article that does not begin with one.
+
+    At the top level of a page, only the site's template can tell a title from the site's name.
+    """
+    article = subtrees[body]
+    near = scope if scope.marks & marks.MAIN else subtrees[article.parent]
+    is_titled = subtrees[blocks[article.first].subtree].marks & marks.TITLE
+    return range(0) if is_titled or near is subtrees[0] and not knows_template else range(near.first, article.first)
+
+
+def _without_idle_headings(fates: list[int], own: Sequence[int]) -> list[int]:
+    """Delete the headings that are on nearly every page and lead to nothing that stays."""
+    has_content = False
+    for place in reversed(range(len(fates))):
+        leads_on = has_content or fates[place + 1 : place + 2] == [KEPT]
+        if own[place] & marks.HEADING and own[place] & _EVERYWHERE and not leads_on:
+            fates[place] = TEMPLATE
+        has_content = not own[place] & marks.HEADING and (has_content or fates[place] == KEPT)
+    return fates
+
+
 def _is_prose(number: int, body: int, subtrees: Sequence[Subtree], own: Sequence[int]) -> bool:
     """Whether a subtree is the body, or an article next to one that is and under no suspicion."""
     is_sibling = subtrees[number].parent == subtrees[body].parent and own[body] & marks.ARTICLE
@@ -133,7 +147,7 @@ def _counting(own: int, under: int, is_around_body: bool, is_prose: bool) -> int
     if is_around_body:
         own &= ~(_PLAINLY_NAMED | marks.FORM)
     if is_around_body or under & (marks.ARTICLE | marks.MAIN):
-        own &= ~marks.HEADER
+        own &= ~(marks.HEADER | marks.HINTED)
     if is_around_body or is_prose:
         own &= ~marks.HINTED
         is_spared = own & (marks.ITEM | marks.HEADING) and not own & marks.TITLE

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from deedflow.llm import queries
-from deedflow.llm.pages.body import judge_blocks, main_text
+from deedflow.llm.pages.body import judge_blocks, main_text, substance
 from deedflow.llm.pages.extraction import extract_main_text
 from deedflow.llm.pages.outline import outline
 from tests.llm.corpora import prose
@@ -59,6 +59,7 @@ def test_odd_rows_and_no_rows(spark, corpus_folders, as_on_a_cluster):
         ("<div class=widget><h1>T</h1><p>x</div><div class=widget><p>Archive</div>", ["T", "x"]),
         ("<article><h2 id=social-security>S</h2><section id=related-work><p>r</section></article>", ["S", "r"]),
         ("<article><h2 id=cookies>C</h2><div class=social-history>h</div><div class=share>s</div></article>", [*"Ch"]),
+        ("<main><div><p>x<p>y</div><div class=related-work><p>r</div><div class=ad>a</div></main>", [*"xyr"]),
         ("<article><p>A teaser for another story</article><main><h1>T</h1><p>x</main>", ["T", "x"]),
         ("<article><p>x <span class=advert>Buy now</span> <span class=comment># y</span></article>", ["x # y"]),
         ("<h1>The site's name</h1><article><h1>T</h1><p>x</article>", ["T", "x"]),
@@ -81,6 +82,7 @@ TAGS = "<p> </p> <div> </div> <b> </b> <li> <article> </article> <svg> </svg> <s
 def test_any_tag_soup_gives_a_consistent_outline(source):
     texts, blocks, subtrees = outline(source)
     assert all(text == " ".join(text.split()) != "" for text in texts)
+    assert set(substance(outline(source)).split("\n")) <= {"", *texts}
     assert len(judge_blocks(blocks, subtrees, [subtree.hash for subtree in subtrees[::2]], [])) == len(texts)
     assert all(0 <= subtree.first < subtree.stop <= len(blocks) for subtree in subtrees)
 
