@@ -43,11 +43,16 @@ def broadcast_if_small(frame: DataFrame, measured_bytes: int) -> DataFrame:
 
 def checkpoint_and_weigh(frame: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint a table and measure, generously, the bytes it takes in memory."""
-    fields = " + ".join(_weight(f"`{field.name}`", field.dataType) for field in frame.schema)
-    stored, measured = checkpoint_and_measure(frame, size=f"coalesce(sum({_FIELD_BYTES} + {fields}), 0)")
+    stored, measured = checkpoint_and_measure(frame, size=weight_of(frame))
     return stored, measured["size"]
 
 
+def weight_of(frame: DataFrame) -> str:
+    """The aggregate with which ``checkpoint_and_weigh`` measures a table."""
+    fields = " + ".join(_weight(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return f"coalesce(sum({_FIELD_BYTES} + {fields}), 0)"
+
+
 def _weight(value: str, kind: DataType) -> str:
     if isinstance(kind, StringType | BinaryType):
         content = f"octet_length({value})"
