@@ -69,11 +69,12 @@ class Export:
         """Like ``overwrite``, for tables whose mutations differ from the standing ones only in ``years``.
 
         ``None`` stands for the rows without a date. If the export is stored by year, the files of all other years
-        stay as they are. Classes have no date and are always rewritten. Replaced years are left for ``obsolete``.
+        stay as they are, unless the identifiers change their width. Classes have no date and are always rewritten.
+        Replaced years are left for ``obsolete``.
         """
-        if not self.is_by_year():
-            return self.overwrite(tables, logs=logs)
         self._prepare(tables)
+        if not self.is_by_year() or self._changes_types(tables.mutations):
+            return self.overwrite(tables, logs=logs)
         frames = {"classes": tables.classes, **(logs or {})}
         with self.revisions.begin(full=True, label=_BY_YEAR) as revision:
             if years:
@@ -142,6 +143,10 @@ class Export:
                 raise FileExistsError(f"{self.location(name).path} was not written by an export")
         self.settle()
 
+    def _changes_types(self, mutations: DataFrame) -> bool:
+        stored = dict(self.revisions.spark.read.parquet(self.location("mutations").path).dtypes)
+        return any(stored.get(name, kind) != kind for name, kind in mutations.drop(YEAR_COLUMN).dtypes)
+
     def _waiting_years(self) -> dict[str, Folder]:
         """The committed year folders that have not taken their places yet, by name."""
         written = (Folder(self.revisions.spark, path) for path in self.revisions.paths(_YEARS))

@@ -35,6 +35,12 @@ class _Holdings(NamedTuple):
     live: dict[str, list[int]]
     outdated: dict[str, set[int]]
 
+    def present(self, rows: DataFrame, name: str, numbers: Sequence[int]) -> DataFrame:
+        """Of the rows that some revisions hold of a table, those that were not replaced."""
+        if self.outdated[name].isdisjoint(numbers):
+            return rows
+        return join_on(rows, self.replaced, _SHARD_VERSION, "left_anti")
+
 
 class Stage:
     """Staged tables whose shards can be replaced one by one.
@@ -85,7 +91,7 @@ class Stage:
         if len(current := self.revisions.current()) <= 1:
             return Tables(*(self._table(name, current) for name in Tables._fields))
         holdings = self._holdings()
-        return Tables(*(self._present(name, holdings.live[name], holdings) for name in Tables._fields))
+        return Tables(*(holdings.present(self._table(name, live), name, live) for name, live in holdings.live.items()))
 
     def compact(self, packing: Packing = Packing()) -> int | None:
         """Rewrite what is ``worth_rewriting`` into few, well-filled files without superseded rows.
@@ -103,9 +109,11 @@ class Stage:
             for name, parts in chosen.items():
                 numbers = [part.number for part in parts]
                 if parts:
-                    rows = self._present(name, numbers, holdings, place="_metadata.row_index")
+                    # Read by the files' own schemas, so that columns which were not declared here are kept too.
+                    stored = self.revisions.spark.read.parquet(*self.revisions.paths(name, numbers), mergeSchema=True)
+                    rows = holdings.present(derive(stored, _place="_metadata.row_index"), name, numbers)
                     count = sum(part.rows - part.superseded for part in parts)
-                    packed = pack(rows, count, ["shard", "idg", "place"], packing).drop("place")
+                    packed = pack(rows, count, ["shard", "idg", "_place"], packing).drop("_place")
                     revision.write(name, packed, file_rows=packing.file_rows)
                 stays = f"array_contains({array(set(holdings.live[name]) - set(numbers), 'int')}, {name}_in)"
                 homes[f"{name}_in"] = f"if({stays}, {name}_in, if(replaced, 0, {revision.number}))"
@@ -174,12 +182,6 @@ class Stage:
             {name: set(found[f"outdated_{name}"]) for name in names},
         )
 
-    def _present(self, name: str, numbers: Sequence[int], holdings: _Holdings, **more: str) -> DataFrame:
-        rows = derive(self._table(name, numbers), **more)
-        if holdings.outdated[name].isdisjoint(numbers):
-            return rows
-        return join_on(rows, holdings.replaced, _SHARD_VERSION, "left_anti")
-
     def _parts(self, name: str, holdings: _Holdings) -> list[Part]:
         """Measure the files of each revision that a read opens. One row per revision is collected."""
         if not (numbers := holdings.live[name]):

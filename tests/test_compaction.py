@@ -62,7 +62,7 @@ def test_compacting_keeps_every_row_spares_sound_files_and_is_done_once(spark, t
         stage.compact(packing)
 
 
-def test_a_compaction_that_stops_leaves_the_stage_as_it_was(spark, tmp_path, monkeypatch):
+def test_a_compaction_that_stops_changes_nothing_and_the_next_keeps_undeclared_columns(spark, tmp_path, monkeypatch):
     stage = Stage(spark, tmp_path)
     load(spark, stage, {"a": [1], "b": [2]})
     load(spark, stage, {"a": [3]})
@@ -75,8 +75,8 @@ def test_a_compaction_that_stops_leaves_the_stage_as_it_was(spark, tmp_path, mon
         patch.setattr(Revision, "write", die_at_the_end)
         stage.compact()
     for files in (2, 1):
-        mutations = Stage(spark, tmp_path).read().mutations
-        assert_same_rows(mutations.select("shard", "idg"), [("a", 3), ("b", 2)])
+        mutations = Stage(spark, tmp_path, extra_columns="folder string").read().mutations
+        assert_same_rows(mutations.select("shard", "idg", "folder"), [("a", 3, "f"), ("b", 2, "f")])
         assert len(opened(mutations)) == files
         Stage(spark, tmp_path).compact()
 

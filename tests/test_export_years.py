@@ -76,6 +76,12 @@ def test_a_merge_keeps_the_layout_and_rewrites_only_the_years_that_it_touches(sp
     assert export.obsolete() == [f"{tmp_path}/rev-000001"]
 
 
+def test_years_never_differ_in_their_types(spark, tmp_path):
+    Export(spark, tmp_path).overwrite(conform_types(sales(spark, [(1, "2019-05-01")]), "int"), by_year=True)
+    backfill(Export(spark, tmp_path), sales(spark, [(1, "2022-12-31")], idmutation=2**40), *PERIOD)
+    assert column(spark.read.parquet(f"{tmp_path}/mutations.parquet"), "idmutation") == [1, 2**40]
+
+
 def test_a_standing_view_reads_one_year_and_survives_any_later_layout(spark, export, tmp_path, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     publish_to_catalog(spark, tmp_path, "pruned")

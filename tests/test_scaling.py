@@ -17,7 +17,7 @@ from deedflow.scaling.joins import join_findings, join_on, lookup_table, probabl
 from deedflow.scaling.ordering import link_in_order, number_pinned_rows, number_rows, pin_rows
 from deedflow.scaling.quantiles import exact_quantiles
 from tests.brute_force import jobs
-from tests.support import assert_same_rows, final_plan, frame
+from tests.support import assert_same_rows, final_plan, frame, shuffled_rows
 
 
 def skewed_keys(chance, count):
@@ -162,21 +162,6 @@ def test_components_are_found_in_bounded_portions(spark, shape):
     assert_same_rows(labels, list(jobs.components(links).items()))
 
 
-def shuffled_rows(result):
-    """The rows that running a DataFrame wrote to its shuffles."""
-
-    def below(node):
-        if node.nodeName() == "AdaptiveSparkPlan":
-            return below(node.executedPlan())
-        if node.nodeName().endswith("QueryStage"):
-            return below(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
-        return own + sum(below(node.children().apply(child)) for child in range(node.children().size()))
-
-    result.collect()
-    return below(result._jdf.queryExecution().executedPlan())
-
-
 @pytest.mark.parametrize("how", ["left", "left_anti", "left_semi"])
 def test_without_broadcasts_the_shuffle_follows_the_findings_and_not_the_rows(spark, as_on_a_cluster, how):
     rows = spark.range(5000).selectExpr("nullif(id DIV 2, 7) AS key", "repeat('text', 5) AS text")
