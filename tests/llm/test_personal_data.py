@@ -177,3 +177,9 @@ def test_masking_replaces_spans_and_merges_those_that_overlap(spark):
         None: None,
     } | dict.fromkeys(SEEDED, "Please reach me at <EMAIL>")
     assert_same_rows(mask_personal_data(documents(spark, masked)), list(enumerate(masked.values())))
+
+
+def test_a_text_of_several_megabytes_is_masked_to_its_end(spark):
+    layout = "{} " + "mots répétés " * 250_000 + "password: {}"
+    (row,) = rows_of(mask_personal_data(documents(spark, [layout.format("a@b.example", "made-up")])))
+    assert row["text"] == layout.format("<EMAIL>", "<IDENTIFIER>")

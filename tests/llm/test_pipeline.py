@@ -8,11 +8,15 @@ import pytest
 import corpus_pipeline
 from deedflow.llm import queries
 from deedflow.llm.corpus import read_table
+from deedflow.llm.decontamination import drop_contaminated
+from deedflow.llm.pii.detection import mask_personal_data
+from deedflow.llm.simhash.dedup import drop_near_duplicates
 from tests.brute_force.jobs import components
+from tests.llm.corpora import QUESTION, documents, prose
 from tests.llm.test_decontamination import plain_search
 from tests.llm.test_personal_data import expected_spans
 from tests.llm.test_simhash import near_pairs, simhash
-from tests.support import rows_of, stored_rows
+from tests.support import rows_of, shuffled_rows, stored_rows
 
 
 def test_each_stage_acts_on_all_that_its_predecessor_kept(spark, corpus_dir, tokenizer, monkeypatch):
@@ -61,3 +65,10 @@ def test_a_stage_carries_columns_of_any_name_and_type(spark, corpus_folders, sta
     )
     kept = rows_of(stage(spark, docs, corpus_folders["empty"]))
     assert kept == rows_of(docs)[: 1 if stage is corpus_pipeline.remove_near_duplicates else 2]
+
+
+def test_without_broadcasts_only_the_texts_with_a_finding_are_shuffled(spark, as_on_a_cluster):
+    docs = documents(spark, [prose(seed, 30) for seed in (0, *range(500))] + [QUESTION, "password: made-up"])
+    benchmark = documents(spark, [QUESTION]).withColumnRenamed("doc_id", "item_id")
+    for result in (drop_near_duplicates(docs), drop_contaminated(docs, benchmark), mask_personal_data(docs)):
+        assert 0 < shuffled_rows(result) <= 3

@@ -16,7 +16,7 @@ from deedflow.llm.tokens.encoding import compile_lexicon, decode, encode, encode
 from deedflow.llm.tokens.lexicon import Lexicon
 from deedflow.llm.tokens.prefixes import PrefixCounter
 from deedflow.llm.tokens.vocabulary import Vocabulary
-from tests.llm.corpora import documents, texts_in
+from tests.llm.corpora import documents, prose, texts_in
 from tests.support import assert_same_rows, frame
 
 PIECES = [
@@ -62,6 +62,12 @@ def test_every_prefix_has_the_count_of_its_own_encoding(vocabulary, tokenizer, t
     assert found == [[len(ids_of(tokenizer, text[:end])) for end in range(len(text) + 1)] for text in texts]
 
 
+def test_a_text_of_several_megabytes_is_counted_to_its_end(spark, vocabulary, tokenizer):
+    text = prose(1, 300_000)
+    counted = counts.count_prefix_tokens(documents(spark, [text]), vocabulary)
+    assert_same_rows(counted.select(counts.total_tokens()), [(len(ids_of(tokenizer, text)),)])
+
+
 def test_budgets_are_answered_from_the_table_although_counts_can_fall(spark, vocabulary, tokenizer):
     text = "They're internationalising  everything\U0001f600"
     table = [len(ids_of(tokenizer, text[:end])) for end in range(len(text) + 1)]
