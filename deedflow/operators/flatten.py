@@ -86,7 +86,17 @@ def assign_ids(parcels: DataFrame, start: int = 0, reproducible: bool = True) ->
 
 def build_tables(parcels: DataFrame, keep: Sequence[str] = ()) -> Tables:
     """Both tables in the staged schemas, from parcels that have an ``idg``, plus the columns in ``keep``."""
-    return Tables(parcels.select(*MUTATION_COLUMNS, *keep), parcels.selectExpr("idg", "inline(land_uses)", *keep))
+    return Tables(build_mutations(parcels, keep), build_classes(parcels, keep))
+
+
+def build_mutations(parcels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The mutations table alone, which needs no ``land_uses``."""
+    return parcels.select(*MUTATION_COLUMNS, *keep)
+
+
+def build_classes(parcels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The classes table alone, which needs nothing but ``idg`` and ``land_uses``."""
+    return parcels.selectExpr("idg", "inline(land_uses)", *keep)
 
 
 def truncation_loss(responses: DataFrame) -> DataFrame:

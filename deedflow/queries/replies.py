@@ -1,23 +1,25 @@
 """What is in the raw search replies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.operators import drift, flatten, unnest
 from deedflow.operators.search import filter_sales
 from deedflow.scaling.checkpoints import scratch_folder
-from deedflow.schemas import MUTATION_COLUMNS, Tables
+from deedflow.schemas import MUTATION_COLUMNS
 from deedflow.sources.dataset import read_spread
 from deedflow.sources.revisions import Revisions
 
 
 def flatten_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mutations table of all successful replies, each read up to its first fault."""
-    return _flattened(spark, data_dir).mutations
+    return flatten.build_mutations(_numbered_parcels(spark, data_dir, omit=["land_uses"]))
 
 
 def flatten_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes table that goes with ``flatten_mutations``."""
-    return _flattened(spark, data_dir).classes
+    return flatten.build_classes(_numbered_parcels(spark, data_dir, omit=MUTATION_COLUMNS))
 
 
 def flatten_skipping_faults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +79,5 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, "responses")
 
 
-def _flattened(spark: SparkSession, data_dir: str) -> Tables:
-    return flatten.build_tables(flatten.assign_ids(flatten.flatten(_responses(spark, data_dir)).parcels))
+def _numbered_parcels(spark: SparkSession, data_dir: str, omit: Sequence[str]) -> DataFrame:
+    return flatten.assign_ids(flatten.flatten(_responses(spark, data_dir), omit=omit).parcels)
