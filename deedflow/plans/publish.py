@@ -77,8 +77,11 @@ def publish(tables: Tables, suite: Sequence[Check] | None = None) -> Validation:
     publish_views(tables)
     spark = tables.mutations.sparkSession
     views = {name: spark.table(name) for name in Tables._fields}
-    report = run_checks(views, suite or bundled_suite("published")).toArrow()
-    return Validation(spark.createDataFrame(report), all(report["passed"].to_pylist()))
+    report = run_checks(views, suite or bundled_suite("published"))
+    rows = report.collect()
+    literals = (", ".join(text(value) if isinstance(value, str) else str(value) for value in row) for row in rows)
+    fixed = spark.sql(f"VALUES ({'), ('.join(literals)})").toDF(*report.columns).to(report.schema)
+    return Validation(fixed, all(row["passed"] for row in rows))
 
 
 def _loose_files(spark: SparkSession, folder: str, table: str) -> str:
