@@ -10,6 +10,7 @@ from deedflow.functions.sql import text
 from deedflow.operators.checks import Check, bundled_suite, run_checks
 from deedflow.operators.convert import convert, refuse_changes
 from deedflow.schemas import CURATED, Tables
+from deedflow.sources.calendar import prunable_by_date
 from deedflow.sources.export import YEAR_COLUMN, Export
 from deedflow.sources.files import RefusedFilesError, find_table_files, read_table_files
 from deedflow.sources.folders import Folder
@@ -49,8 +50,9 @@ def publish_to_catalog(spark: SparkSession, folder: str, database: str) -> None:
     """Define permanent views on the files that ``find_exports`` reads, for other sessions and tools.
 
     The views name paths, not files, so they show each later export without being defined again. Over an export by
-    year, ``mutations`` also has the column ``sale_year``, and a filter on that opens no other year's files. A view
-    cannot span loose files of differing types: those raise ``RefusedFilesError``, and are to be consolidated first.
+    year, ``mutations`` also has the column ``sale_year``, and a filter on that or on ``datemut`` skips the other years'
+    files. A view cannot span loose files of differing types: those raise ``RefusedFilesError``, and are to be
+    consolidated first.
     """
     export = Export(spark, folder)
     definitions = {}
@@ -58,11 +60,12 @@ def publish_to_catalog(spark: SparkSession, folder: str, database: str) -> None:
         files = export.location(name).as_glob() if export.revisions.current() else _loose_files(spark, folder, name)
         rows = f"parquet.`{files.replace('`', '``')}`"
         columns = [f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in StructType.fromDDL(schema)]
-        if name == "mutations" and export.is_by_year():
+        if is_partitioned := name == "mutations" and export.is_by_year():
             # A table's column goes before an alias of its name, so the view still works if the layout changes.
             rows = f"(SELECT *, year(datemut) AS {YEAR_COLUMN}, {YEAR_COLUMN} AS stored_year FROM {rows})"
             columns.append(f"int(stored_year) AS {YEAR_COLUMN}")
-        definitions[name] = f"SELECT {', '.join(columns)} FROM {rows}"
+        query = f"SELECT {', '.join(columns)} FROM {rows}"
+        definitions[name] = prunable_by_date(query, "datemut", YEAR_COLUMN) if is_partitioned else query
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, definition in definitions.items():
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {definition}")

@@ -11,7 +11,7 @@ from deedflow.plans.publish import find_exports, publish_to_catalog
 from deedflow.sources.export import Export
 from deedflow.sources.folders import Folder
 from tests.samples import staged, staged_class, staged_row
-from tests.support import assert_same_rows, column, final_plan
+from tests.support import assert_same_rows, column, final_plan, rows_of
 
 PERIOD = date(2020, 7, 1), date(2023, 1, 1)
 
@@ -92,3 +92,32 @@ def test_a_standing_view_reads_one_year_and_survives_any_later_layout(spark, exp
         Export(spark, tmp_path).overwrite(conform_types(sales(spark, days)), by_year)
         assert column(spark.sql(one_year), "idg") == [idg for idg, day in days if day]
         assert bool(year_files(tmp_path)) == export.is_by_year() == (by_year is None)
+
+
+def test_any_filter_on_the_date_leaves_the_other_years_unopened(spark, export, tmp_path, as_on_a_cluster):
+    publish_to_catalog(spark, tmp_path, "dated")
+    export.replace_years(conform_types(sales(spark, [(6, "2022-03-01")])), [2022])
+    # Made-up damage, so that a query fails if it opens the year.
+    for path in tmp_path.glob("mutations.parquet/sale_year=2022/part-*"):
+        path.write_bytes(b"not Parquet")
+    for condition, expected in {
+        "year(datemut) = 2020": [2, 3],
+        "datemut BETWEEN '2020-07-01' AND '2021-01-31'": [3, 4],
+        "datemut IN (DATE '2020-06-30', DATE '2021-02-02')": [1, 2],
+        "trunc(datemut, 'quarter') = '2021-01-01'": [1, 4],
+        "datemut IS NULL OR datemut < '2020-01-01'": [1, 5],
+        "datemut IS NULL": [5],
+        "year(datemut) = 2030": [],
+    }.items():
+        assert column(spark.table("dated.mutations").where(condition), "idg") == expected
+    with pytest.raises(Exception, match="sale_year=2022"):
+        spark.table("dated.mutations").collect()
+
+
+def test_a_standing_view_shows_each_row_once_whatever_its_date(spark, tmp_path):
+    edges = ["1800-01-01", "1969-12-31", "1970-01-01", "2024-02-29", "2099-12-31", "2100-01-01", "9999-12-31", None]
+    tables = conform_types(sales(spark, 2 * list(enumerate(edges))))
+    Export(spark, tmp_path).overwrite(tables, by_year=True)
+    publish_to_catalog(spark, tmp_path, "whole")
+    assert_same_rows(spark.table("whole.mutations").drop("sale_year"), rows_of(tables.mutations))
+    assert column(spark.table("whole.mutations").where("year(datemut) >= 2099"), "idg") == [4, 4, 5, 5, 6, 6]
