@@ -5,14 +5,13 @@ from datetime import date
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deedflow.analytics.sales import SALE_DATE, distinct_land, having, per_sale
 from deedflow.functions.names import land_use_name
 from deedflow.functions.sql import array, derive, named, text
 from deedflow.models.scoring import SEED, TEST_FROM, Scored, score
-from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_count
-from deedflow.scaling.joins import join_on, lookup_table
+from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_measure
+from deedflow.scaling.joins import broadcast_if_small, join_on, weight_of
 from deedflow.scaling.ordering import number_rows
 from deedflow.schemas import Tables
 
@@ -22,40 +21,46 @@ _LAND_USE_SLOTS = 128
 # The tree may be this much deeper than it takes to give each type a leaf.
 _SPARE_DEPTH = 4
 
+_RESULT = ("idmutation", "known_type", "predicted_type")
+
 
 def infer_property_types(tables: Tables, test_from: date = TEST_FROM) -> Scored:
     """Predict, by a decision tree, the type of the sales from ``test_from`` on and of those that lack one.
 
     Every known type can be predicted and every land use counts. The baseline is the commonest type.
     """
-    # The tree samples rows to place its thresholds, so they are laid out the same way every time.
-    partitions = tables.mutations.sparkSession.sparkContext.defaultParallelism
-    sales = checkpoint(_features(tables).repartition(partitions, "idmutation").sortWithinPartitions("idmutation"))
-    sales = sales.withColumn("features", array_to_vector("features"))
-
+    sales = checkpoint(_features(tables)).withColumn("features", array_to_vector("features"))
     is_training = f"known_type IS NOT NULL AND datemut < DATE '{test_from}'"
     training, asked = sales.where(is_training), sales.where(f"NOT ({is_training})")
-    by_frequency = training.groupBy("known_type").count().orderBy(F.desc("count"), "known_type")
-    types = [known_type for known_type, _ in by_frequency.collect()]
-    asked = _fit(training, types).transform(asked) if len(types) > 1 else derive(asked, prediction="0")
+    types, count = _by_frequency(training, "known_type")
+    asked = _fit(training, types, count).transform(asked) if count > 1 else derive(asked, prediction="0")
 
-    labels = array(map(text, types), "string")
-    predictions = asked.selectExpr("idmutation", "known_type", f"get({labels}, int(prediction)) AS predicted_type")
+    names = types.withColumnRenamed("known_type", "predicted_type")
+    predictions = join_on(derive(asked, rank="bigint(prediction)"), names, ["rank"], "left")
+    commonest = types.where("rank = 0").first()
     return score(
-        predictions,
-        predictions.columns,
+        predictions.select(*_RESULT),
+        _RESULT,
         "accuracy",
         model="avg(double(predicted_type = known_type))",
-        baseline=f"avg(double(get({labels}, 0) = known_type))",
+        baseline=f"avg(double(known_type = {text(commonest['known_type']) if commonest else 'NULL'}))",
     )
 
 
+def _by_frequency(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """A lookup table of a column's values with their ``rank`` from 0, commonest first, and how many there are."""
+    counts = having(rows, column).groupBy(column).agg(*named(rarity="-count(*)"))
+    ranks = number_rows(counts, ["rarity", column], "rank").drop("rarity")
+    ranks, found = checkpoint_and_measure(ranks, count="count(*)", size=weight_of(ranks))
+    return broadcast_if_small(ranks, found["size"]), found["count"]
+
+
 def _features(tables: Tables) -> DataFrame:
     """Per sale: its date, its ``known_type`` and an array of ``features`` that does not depend on the type."""
     rows = having(tables.mutations, "idmutation", "datemut")
     classes = derive(tables.classes, libelle=land_use_name())
-    uses, count = checkpoint_and_count(having(classes, "libelle").groupBy("libelle").agg(*named(rarity="-count(*)")))
-    slots = number_rows(uses, ["rarity", "libelle"], "rank").selectExpr("libelle", f"rank % {_LAND_USE_SLOTS} AS slot")
+    uses, count = _by_frequency(classes, "libelle")
+    slots = uses.selectExpr("libelle", f"rank % {_LAND_USE_SLOTS} AS slot")
     shares = {
         f"share_{slot}": f"sum(if(slot = {slot}, square_metres, 0)) / sum(square_metres)"
         for slot in range(min(count, _LAND_USE_SLOTS))
@@ -68,7 +73,7 @@ def _features(tables: Tables) -> DataFrame:
         "has_number": "count(novoie) > 0",
         "has_street_type": "count(typvoie) > 0",
     }
-    plots = join_on(distinct_land(rows, classes), lookup_table(slots), ["libelle"], "left")
+    plots = join_on(distinct_land(rows, classes), slots, ["libelle"], "left")
     land = per_sale(derive(plots, square_metres="bigint(surface)"), **from_land)
     features = array((f"coalesce(double({name}), -1)" for name in (*from_rows, *from_land)), "double")
     return (
@@ -78,10 +83,12 @@ def _features(tables: Tables) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame, types: list[str]) -> DecisionTreeClassificationModel:
-    label = f"double(array_position({array(map(text, types), 'string')}, known_type) - 1)"
-    examples = derive(training, label=label)
+def _fit(training: DataFrame, types: DataFrame, count: int) -> DecisionTreeClassificationModel:
+    examples = derive(join_on(training, types, ["known_type"]), label="double(rank)")
+    # The tree samples rows to place its thresholds, so they are laid out the same way every time.
+    partitions = training.sparkSession.sparkContext.defaultParallelism
+    examples = examples.repartition(partitions, "idmutation").sortWithinPartitions("idmutation")
     # Declaring the number of classes saves the tree a pass over the data.
-    examples = examples.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(types)}})
-    depth = _SPARE_DEPTH + (len(types) - 1).bit_length()
+    examples = examples.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": count}})
+    depth = _SPARE_DEPTH + (count - 1).bit_length()
     return DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=5, seed=SEED).fit(examples)
