@@ -39,7 +39,7 @@ def flatten(responses: DataFrame, on_error: ErrorPolicy = "truncate", omit: Sequ
     """Parse the successful replies once and apply an error policy. Parcel columns in ``omit`` are not stored."""
     if on_error not in get_args(ErrorPolicy):
         raise ValueError(f"on_error must be one of {get_args(ErrorPolicy)}, not {on_error!r}")
-    records = pin_rows(read_records(responses).drop(*omit))
+    records = pin_rows(read_records(responses, ordinals="ordinal" not in omit).drop(*omit))
     if on_error == "skip":
         return Flattened(sound_parcels(records), rejects(records), records.select("region_id").where("false"))
     lost, size = checkpoint_and_weigh(records.where(_LOSES_REGION).select("region_id").distinct())

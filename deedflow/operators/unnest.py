@@ -99,22 +99,25 @@ def list_parcels(responses: DataFrame) -> DataFrame:
     )
 
 
-def read_records(responses: DataFrame) -> DataFrame:
+def read_records(responses: DataFrame, ordinals: bool = False) -> DataFrame:
     """Check the replies against their required members, and return what flattening needs to know.
 
     A record is one of:
 
     * a parcel whose own and inherited members are all in order (``is_parcel``). It is ``reached`` if no
-      fault comes before it in its reply, and its ``ordinal`` counts the earlier ones there that have a valid date;
+      fault comes before it in its reply;
     * a faulty body, sale, disposition or parcel. ``fault`` names its first bad member and ``reason`` is
       ``invalid_json``, ``too_large``, ``missing`` or ``mistyped``. Its children are not read; their positions are -1;
     * an empty part of a sale with a ``bad_date``, so that such a sale leaves a trace.
 
-    An invalid date is no fault: the records below it just carry ``bad_date``.
+    An invalid date is no fault: the records below it just carry ``bad_date``. With ``ordinals``, a parcel's
+    ``ordinal`` counts the earlier ones in its reply that have a valid date. Even unused, that takes long to plan.
     """
     bodies = _bodies(responses, _DISPOSITION.format(parcel=_PARCEL))
     bodies = derive(bodies, fault="NULL", checked=_checked(), too_large=json.is_too_large("body", "reply"))
-    bodies = derive(bodies, first_fault=_first_fault(), ordinals=_ordinals())
+    bodies = derive(bodies, first_fault=_first_fault())
+    if ordinals:
+        bodies = derive(bodies, ordinals=_ordinals())
     sales = _require(_sales(_require(bodies, "true", _BODY_MEMBERS)), "sale_pos IS NOT NULL", _SALE_MEMBERS)
     sales = derive(
         sales,
@@ -135,14 +138,15 @@ def read_records(responses: DataFrame) -> DataFrame:
         otherwise="missing",
     )
     # Looked up ahead of the land uses, whose interpreted functions would have the whole reply copied for each record.
-    records = derive(records, ordinal="get(get(get(ordinals, sale_pos), disp_pos), parcel_pos)")
+    if ordinals:
+        records = derive(records, ordinal="get(get(get(ordinals, sale_pos), disp_pos), parcel_pos)")
     return derive_once(records, reason=f"if(fault IS NULL, NULL, {reason})").selectExpr(
         "response_id",
         "region_id",
         *(f"coalesce({position}, -1) AS {position}" for position in POSITIONS),
         "fault IS NULL AND parcel IS NOT NULL AS is_parcel",
         f"first_fault IS NULL OR {array(POSITIONS)} < first_fault AS reached",
-        "ordinal",
+        *(["ordinal"] if ordinals else []),
         "fault",
         "reason",
         "bad_date",
