@@ -5,14 +5,13 @@ handled on its own, and a summary of a row or two per slice supplies what lies b
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.sql import array, derive, named
-from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_measure, store
-from deedflow.scaling.joins import broadcast_limit, join_on, weight_of
+from deedflow.functions.sql import derive, named
+from deedflow.scaling.checkpoints import checkpoint, store
+from deedflow.scaling.joins import broadcast_limit, checkpoint_and_weigh, join_on
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_IN_SLICE = f"monotonically_increasing_id() & {2**33 - 1}"
@@ -42,25 +41,17 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str, start: int =
 def number_groups(frame: DataFrame, key: str, ordinal: str, name: str, start: int = 0) -> DataFrame:
     """Like ``number_rows`` by ``key`` and ``ordinal``, where the latter already counts each key's rows from 0.
 
-    Only a count per key is sorted, and one total per slice collected. The rows just look up their key's first number,
-    in a broadcast if the keys are few enough and else in a hash join.
+    Only a count per key is sorted, and the rows just look up their key's first number. Counts that are measured to fit
+    a broadcast are added up by the task that makes it. More are added up in slices, and found by a hash join.
     """
-    sizes = frame.groupBy(key).agg(*named(_size="count(*)"))
-    sliced = derive(sizes.repartitionByRange(key), _slice="spark_partition_id()")
-    placed, found = checkpoint_and_measure(
-        derive(
-            sliced,
-            _row=f"sum(_size) OVER (PARTITION BY _slice ORDER BY {key}) - _size",
-            _rows="sum(_size) OVER (PARTITION BY _slice)",
-        ),
-        slices="collect_set(if(_row = 0, struct(_slice, _rows), NULL))",
-        size=weight_of(sliced),
-    )
-    rows = dict(found["slices"])
-    starts = array(accumulate((rows.get(number, 0) for number in range(max(rows, default=0))), initial=start), "bigint")
-    how = "broadcast" if found["size"] <= broadcast_limit(frame.sparkSession) else "shuffle_hash"
-    firsts = placed.selectExpr(key, f"{starts}[_slice] + _row AS _first").hint(how)
-    return derive(frame.join(firsts, key), **{name: f"_first + {ordinal}"}).drop("_first")
+    sizes, weight = checkpoint_and_weigh(frame.groupBy(key).agg(*named(_size="count(*)")))
+    if weight <= broadcast_limit(frame.sparkSession):
+        firsts = F.broadcast(derive(sizes.coalesce(1), _offset=f"{start} + sum(_size) OVER (ORDER BY {key}) - _size"))
+    else:
+        sliced = derive(sizes.repartitionByRange(key), _slice="spark_partition_id()")
+        placed = checkpoint(derive(sliced, _row=f"sum(_size) OVER (PARTITION BY _slice ORDER BY {key}) - _size"))
+        firsts = _continue_across_slices(placed, "sum(_size)", "_offset", start, reused=True).hint("shuffle_hash")
+    return derive(frame.join(firsts.drop("_size"), key), **{name: f"_offset + {ordinal}"}).drop("_offset")
 
 
 def _continue_across_slices(sliced: DataFrame, size: str, name: str, start: int, reused: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from deedflow.scaling.checkpoints import scratch_folder, shared_folder
 from deedflow.scaling.components import connected_components
 from deedflow.scaling.joins import join_findings, join_on, lookup_table, probably_among
-from deedflow.scaling.ordering import link_in_order, number_pinned_rows, number_rows, pin_rows
+from deedflow.scaling.ordering import link_in_order, number_groups, number_pinned_rows, number_rows, pin_rows
 from deedflow.scaling.quantiles import exact_quantiles
 from tests.brute_force import jobs
 from tests.support import assert_same_rows, final_plan, frame, shuffled_rows
@@ -169,3 +169,12 @@ def test_without_broadcasts_the_shuffle_follows_the_findings_and_not_the_rows(sp
     joined = join_findings(rows, findings, "key", how)
     assert shuffled_rows(joined) == 100 + 50 * (1 if how == "left" else 2)
     assert_same_rows(joined, join_on(rows, findings, ["key"], how).toArrow().to_pylist())
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_groups_are_numbered_alike_with_and_without_a_broadcast(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_on_a_cluster")
+    rows = [(key**5, place) for key in range(-40, 40) for place in range(300 if key == 3 else key % 4)]
+    numbered = number_groups(frame(spark, rows, "key long, place int").repartition(5), "key", "place", "n", 2**40)
+    assert_same_rows(numbered, [(*row, number) for number, row in enumerate(rows, 2**40)])
