@@ -7,7 +7,7 @@ import pytest
 
 from deedflow.sources.compaction import Packing, Part, worth_rewriting
 from deedflow.sources.revisions import Revision
-from deedflow.sources.stage import Stage
+from deedflow.sources.stage import COMPACT_EVERY, Stage
 from tests.samples import staged, staged_class, staged_row
 from tests.support import assert_same_rows, rows_of
 
@@ -92,3 +92,14 @@ def test_however_many_reloads_a_read_opens_few_revisions(spark, tmp_path):
         assert len({path.split("/")[-3] for path in opened(stage.read().classes) | opened(stage.shards())}) <= 3
     for table in stage.read():
         assert_same_rows(table.select("shard", "idg"), [(shard, idg) for shard, (idg,) in present.items()])
+
+
+def test_a_stage_left_to_its_defaults_stays_small_over_a_hundred_reloads(spark, tmp_path):
+    stage, present = Stage(spark, tmp_path), {str(shard): [shard] for shard in range(60)}
+    load(spark, stage, present)
+    for idg, shard in enumerate(random.Random(2).choices(sorted(present), k=100), 100):
+        present[shard] = [idg]
+        load(spark, stage, {shard: [idg]})
+    for table in Stage(spark, tmp_path).read():
+        assert len({path.split("/")[-3] for path in opened(table) | opened(stage.shards())}) <= COMPACT_EVERY
+        assert_same_rows(table.select("shard", "idg"), [(shard, idg) for shard, (idg,) in present.items()])
