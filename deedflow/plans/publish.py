@@ -59,13 +59,14 @@ def publish_to_catalog(spark: SparkSession, folder: str, database: str) -> None:
     for name, schema in CURATED.items():
         files = export.location(name).as_glob() if export.revisions.current() else _loose_files(spark, folder, name)
         rows = f"parquet.`{files.replace('`', '``')}`"
-        columns = [f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in StructType.fromDDL(schema)]
-        if is_partitioned := name == "mutations" and export.is_by_year():
+        columns = {f.name: f"cast({f.name} AS {f.dataType.simpleString()})" for f in StructType.fromDDL(schema)}
+        if name == "mutations" and export.is_by_year():
             # A table's column goes before an alias of its name, so the view still works if the layout changes.
             rows = f"(SELECT *, year(datemut) AS {YEAR_COLUMN}, {YEAR_COLUMN} AS stored_year FROM {rows})"
-            columns.append(f"int(stored_year) AS {YEAR_COLUMN}")
-        query = f"SELECT {', '.join(columns)} FROM {rows}"
-        definitions[name] = prunable_by_date(query, "datemut", YEAR_COLUMN) if is_partitioned else query
+            columns[YEAR_COLUMN] = "int(stored_year)"
+            definitions[name] = prunable_by_date(rows, columns, "datemut", YEAR_COLUMN)
+        else:
+            definitions[name] = f"SELECT {', '.join(f'{cast} AS {own}' for own, cast in columns.items())} FROM {rows}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, definition in definitions.items():
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {definition}")

@@ -6,23 +6,27 @@ partition pruning opens just the years of the days that remain. That holds for `
 alike, in any session, with no optimizer extension.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 # The calendar's 47,482 days are all that is broadcast.
 _FIRST_YEAR, _LAST_YEAR = 1970, 2099
 
 
-def prunable_by_date(query: str, day: str, year: str) -> str:
-    """A query for the same rows as ``query``, whose partition column ``year`` must be the year of its column ``day``.
+def prunable_by_date(rows: str, columns: Mapping[str, str], day: str, year: str) -> str:
+    """A query for the named ``columns`` of all ``rows``; ``year`` is their partition column and the year of ``day``.
 
-    Rows without a date or outside the calendar go round the join, so only a filter on ``year`` skips their folders.
+    Rows without a date or outside the calendar go round the join. The former get a literal null, which rules them out
+    of a comparison before any file is opened. Only a filter on ``year`` skips the folders of the latter.
     """
     first, last = (f"unix_date(DATE '{end}')" for end in (date(_FIRST_YEAR, 1, 1), date(_LAST_YEAR, 12, 31)))
+    selected = ", ".join(f"{value} AS {name}" for name, value in columns.items())
+    undated = ", ".join(f"date(NULL) AS {day}" if name == day else name for name in columns)
     return f"""
-        WITH stored AS ({query}),
+        WITH stored AS (SELECT {selected} FROM {rows}),
             calendar AS (SELECT date_from_unix_date(int(id)) AS day FROM range({first}, {last} + 1, 1, 1))
         SELECT /*+ BROADCAST(calendar) */ stored.*
         FROM stored JOIN calendar ON stored.{day} = calendar.day AND stored.{year} = year(calendar.day)
         WHERE stored.{year} >= {_FIRST_YEAR} AND stored.{year} <= {_LAST_YEAR}
-        UNION ALL
-        SELECT * FROM stored WHERE {year} IS NULL OR {year} < {_FIRST_YEAR} OR {year} > {_LAST_YEAR}"""
+        UNION ALL SELECT * FROM stored WHERE {year} < {_FIRST_YEAR} OR {year} > {_LAST_YEAR}
+        UNION ALL SELECT {undated} FROM stored WHERE {year} IS NULL"""

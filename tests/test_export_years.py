@@ -112,6 +112,9 @@ def test_any_filter_on_the_date_leaves_the_other_years_unopened(spark, export, t
         assert column(spark.table("dated.mutations").where(condition), "idg") == expected
     with pytest.raises(Exception, match="sale_year=2022"):
         spark.table("dated.mutations").collect()
+    for path in tmp_path.glob("mutations.parquet/sale_year=__*/part-*"):
+        path.write_bytes(b"not Parquet")
+    assert column(spark.table("dated.mutations").where("year(datemut) = 2020"), "idg") == [2, 3]
 
 
 def test_a_standing_view_shows_each_row_once_whatever_its_date(spark, tmp_path):
