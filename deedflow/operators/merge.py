@@ -55,8 +55,12 @@ def map_row_ids(staged: Tables, start: int) -> DataFrame:
 
 
 def apply_row_ids(table: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Replace each staged row's ``idg`` by its ``new_idg``; rows that the mapping lacks are left out."""
-    mapped = join_on(table, mapping.select(*STAGED_ROW_KEY, "new_idg"), STAGED_ROW_KEY)
+    """Replace each staged row's ``idg`` by its ``new_idg``; rows that the mapping lacks are left out.
+
+    The mapping is as long as the stage, but its sorted ids compress so well that Spark would take it for small and
+    broadcast it. So the join is always a shuffle.
+    """
+    mapped = join_on(table, mapping.select(*STAGED_ROW_KEY, "new_idg").hint("merge"), STAGED_ROW_KEY)
     return derive(mapped, idg="new_idg").drop("new_idg")
 
 
