@@ -12,6 +12,7 @@ from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_measure
 BROADCAST_SETTING = "spark.deedflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+_REPEATED_BROADCAST_BYTES = 4 << 20
 _FIELD_BYTES = 16
 _SIEVE_ADDRESS_BITS = 21
 _SIEVE_MARKS = 5
@@ -36,6 +37,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def repeated_broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast for a join in a loop, each turn of which takes them through the driver."""
+    return min(broadcast_limit(spark), _REPEATED_BROADCAST_BYTES)
+
+
 def broadcast_if_small(frame: DataFrame, measured_bytes: int) -> DataFrame:
     """Have ``frame`` broadcast in joins if its measured size allows, and shuffled otherwise."""
     return frame.hint("broadcast" if measured_bytes <= broadcast_limit(frame.sparkSession) else "merge")

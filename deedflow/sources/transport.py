@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.functions import replies
 from deedflow.functions.sql import derive, named
-from deedflow.scaling.checkpoints import store
-from deedflow.scaling.joins import broadcast_if_small, broadcast_limit, checkpoint_and_weigh
+from deedflow.scaling.checkpoints import checkpoint_and_measure, store
+from deedflow.scaling.joins import checkpoint_and_weigh, repeated_broadcast_limit, weight_of
 from deedflow.schemas import RESPONSES
 from deedflow.sources.revisions import Revisions
 
@@ -36,25 +36,31 @@ class RecordedTransport:
     """Answers from a table of recorded replies, and opens no connection.
 
     Of several replies to one request the lowest ``response_id`` counts; none is a network failure. Receipts too
-    many to broadcast are stored by the depth of their tile, and a wave of requests picks out its own first.
+    many to broadcast with every wave are stored by the depth of their tile. A small wave picks out its own, and a
+    large one meets those of its depths in a shuffle, so what a wave takes through the driver is bounded.
     """
 
     retries_itself = False
 
     def __init__(self, responses: DataFrame):
         self._responses = responses
-        self._receipts, self._size = checkpoint_and_weigh(receipts(responses))
-        self._is_large = self._size > broadcast_limit(responses.sparkSession)
+        self._limit = repeated_broadcast_limit(responses.sparkSession)
+        self._receipts, size = checkpoint_and_weigh(receipts(responses))
+        self._is_large = size > self._limit
         if self._is_large:
             self._receipts = store(derive(self._receipts, depth="length(tile_path)").sortWithinPartitions("depth"))
 
     def send(self, requests: DataFrame) -> DataFrame:
         if not self._is_large:
-            return answer(requests, broadcast_if_small(self._receipts, self._size))
-        keys, size = checkpoint_and_weigh(requests.select(*REQUEST_KEY))
-        least, most = keys.selectExpr("min(length(tile_path))", "max(length(tile_path))").first()
-        nearby = self._receipts.where(f"depth BETWEEN {least or 0} AND {most or 0}").drop("depth")
-        return answer(requests, nearby.join(broadcast_if_small(keys, size), REQUEST_KEY, "left_semi"))
+            return answer(requests, self._receipts.hint("broadcast"))
+        keys = requests.select(*REQUEST_KEY)
+        keys, wave = checkpoint_and_measure(
+            keys, size=weight_of(keys), least="min(length(tile_path))", most="max(length(tile_path))"
+        )
+        nearby = self._receipts.where(f"depth BETWEEN {wave['least'] or 0} AND {wave['most'] or 0}").drop("depth")
+        if wave["size"] > self._limit:
+            return answer(requests, nearby.hint("merge"))
+        return answer(requests, nearby.join(keys.hint("broadcast"), REQUEST_KEY, "left_semi").hint("broadcast"))
 
     def archive(self) -> DataFrame:
         return self._responses

@@ -173,6 +173,19 @@ def test_a_small_wave_does_not_shuffle_a_large_recording(spark, configure):
     assert column(answered, "response_id") == [0, 1]
 
 
+def served_regions(spark, count):
+    """A recording in which each of so many regions, named by their numbers, is served at once."""
+    template = frame(spark, [reply(0, "{}")], "responses").drop("response_id", "region_id")
+    return spark.range(count).selectExpr("id AS response_id", "string(id) AS region_id").join(template).checkpoint()
+
+
+def test_a_large_wave_broadcasts_neither_its_keys_nor_the_recording(spark):
+    requests = spark.range(80_000).selectExpr("string(id) AS region_id", "'' AS tile_path", "1 AS attempt")
+    answered = RecordedTransport(served_regions(spark, 50_000)).send(requests).groupBy("action").count()
+    assert "Broadcast" not in final_plan(answered)
+    assert_same_rows(answered, [("ok", 50_000), ("drop", 30_000)])
+
+
 def test_only_throttled_tiles_are_retried_once_after_the_delay(spark, monkeypatch):
     waits = []
     monkeypatch.setattr(search, "sleep", waits.append)
