@@ -57,7 +57,8 @@ def locate_tiles(tiles: DataFrame, regions: DataFrame) -> DataFrame:
     A whole region keeps its own geometry. Both are null if the region is unknown or cannot be halved that far,
     and the area, that of the outer ring in square degrees, also for anything but a planar Polygon.
     """
-    placed = join_on(tiles, regions.select("region_id", "geojson"), ["region_id"], "left")
+    # Spark judges the geometries by their compressed files, and would broadcast them all for the sake of a few tiles.
+    placed = join_on(tiles, regions.select("region_id", "geojson").hint("merge"), ["region_id"], "left")
     outer = f"get({rings.polygon_rings('geometry')}, 0)"
     descent = f"""aggregate(regexp_extract_all(tile_path, '[01]', 0), {outer},
         (piece, side) -> {rings.bisect("piece")}.halves[int(side)])"""

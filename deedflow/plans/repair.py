@@ -35,7 +35,7 @@ def repair(
     """
     before = checkpoint(_crawl_so_far(stage))
     holes = locate_tiles(before.where("outcome = 'dropped'").select(*TILE_KEY), read_regions(boundary_files))
-    again = crawl(holes.where("geojson IS NOT NULL"), transport, filters, retry_delay)
+    again = crawl(checkpoint(holes.where("geojson IS NOT NULL")), transport, filters, retry_delay)
     again = checkpoint(derive(again, refetched="true").hint("rebalance"))
 
     gained = again.where("outcome = 'accepted'")
@@ -60,7 +60,7 @@ def _crawl_so_far(stage: Stage) -> DataFrame:
     """Each tile's last outcome since its region was last extracted whole."""
     tiles = stage.log("tiles", _TILE_LOG)
     extracts = tiles.where("refetched IS NULL").groupBy("region_id").agg(*named(extracted_in="max(revision)"))
-    since = join_on(tiles, extracts, ["region_id"]).where("revision >= extracted_in")
+    since = join_on(tiles, extracts.hint("merge"), ["region_id"]).where("revision >= extracted_in")
     latest = since.groupBy(*TILE_KEY).agg(*named(last="max(struct(revision, outcome, response_id, refetched))"))
     return latest.select(*TILE_KEY, "last.*")
 
