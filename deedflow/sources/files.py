@@ -183,7 +183,8 @@ def _read_pairs(listing: DataFrame, thorough: bool) -> ShardFiles:
     )
     opened = derive(inspect_files(deal(paired.where(_IS_OPENED), measured), thorough), condition=condition)
     files = union_all([opened, paired.where(f"NOT {_IS_OPENED}")])
-    files = checkpoint(derive(files, folder=_FOLDER))
+    # Opening the files takes many tasks, which the several passes over their small verdicts should not inherit.
+    files = checkpoint(derive(files, folder=_FOLDER).hint("rebalance"))
 
     damaged = files.where("condition != 'sound'").selectExpr("folder", "file_path", "condition AS fault")
     faults = damaged.union(files.where("verdict = 'missing_twin'").select("folder", "twin_path", "verdict")).distinct()

@@ -79,7 +79,7 @@ def for_each_entry(entries: DataFrame, work: Callable[[dict], Iterable[dict]], s
         pieces, size = [], 0
         for columns in (columns for batch in batches for entry in batch.to_pylist() for columns in work(entry)):
             pieces.append(pa.record_batch(columns, schema=types))
-            size += pieces[-1].nbytes
+            size += pieces[-1].get_total_buffer_size()
             if size >= _BATCH_BYTES or len(pieces) >= _BATCH_PIECES:
                 yield pa.concat_batches(pieces)
                 pieces, size = [], 0

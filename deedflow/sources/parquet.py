@@ -5,6 +5,7 @@ by checked casts, and the groups are united by name. Only the distinct layouts r
 """
 
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -80,7 +81,7 @@ def read_files(files: DataFrame, schema: str) -> DataFrame:
 
 def _read_layout(pieces: DataFrame, layout: str) -> DataFrame:
     schema = ", ".join(filter(None, ["file_path string", layout]))
-    _, *fields = to_arrow_schema(StructType.fromDDL(schema))
+    _, *targets = ((field.name, field.type) for field in to_arrow_schema(StructType.fromDDL(schema)))
 
     def read(piece: dict) -> Iterator[dict]:
         with open_file(piece["location"]) as stream:
@@ -88,7 +89,8 @@ def _read_layout(pieces: DataFrame, layout: str) -> DataFrame:
                 file = pq.ParquetFile(stream)
                 groups = range(piece["piece"], file.num_row_groups, piece["pieces"])
                 for batch in file.iter_batches(_BATCH_ROWS, groups, piece["sources"], use_threads=False):
-                    values = {field.name: batch[name].cast(field.type) for field, name in zip(fields, piece["sources"])}
+                    columns = zip(targets, map(batch.column, piece["sources"]))
+                    values = {name: own if own.type == kind else own.cast(kind) for (name, kind), own in columns}
                     yield {"file_path": pa.repeat(piece["file_path"], len(batch)), **values}
             except (pa.ArrowException, OSError) as error:
                 raise OSError(f"{piece['file_path']} cannot be read: {error}") from error
@@ -104,6 +106,7 @@ def _footer(file: pq.ParquetFile, thorough: bool) -> dict:
     return {"row_count": rows, "row_groups": file.num_row_groups, "columns": columns}
 
 
+@cache
 def _spark_type(kind: pa.DataType) -> str:
     """The type in which Spark can hold a stored column without loss; text where it has none."""
     try:

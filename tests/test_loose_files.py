@@ -170,3 +170,12 @@ def test_consolidating_rounds_quarantines_and_reports_file_by_file(spark, tmp_pa
     with pytest.raises(Exception, match=f"idg {2**63} in classes_c.parquet exceeds"):
         consolidate(spark, folder, export)
     assert_same_rows(spark.read.schema(CURATED_CLASSES).parquet(export.location("classes").path), kept)
+
+
+def test_the_account_of_files_is_not_split_as_finely_as_their_opening(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "_TASK_BYTES", 1)
+    for shard in range(15):
+        write_pair(tmp_path / "load", shard, shard)
+    files = read_shard_folders(spark, tmp_path).files
+    assert files.rdd.getNumPartitions() < 15
+    assert column(files, "row_count") == [1] * 30
