@@ -15,13 +15,14 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from deedflow.functions.replies import QUOTA_EXHAUSTED, THROTTLED
 from deedflow.functions.sql import derive, named
 from deedflow.scaling.checkpoints import checkpoint, checkpoint_and_measure, store
-from deedflow.scaling.joins import broadcast_if_small, checkpoint_and_weigh, union_all
+from deedflow.scaling.joins import repeated_broadcast_limit, union_all, weight_of
 from deedflow.scaling.ordering import number_rows
 from deedflow.scaling.workers import supply_library
 from deedflow.schemas import RESPONSES
@@ -33,6 +34,7 @@ _LOG = f"{RESPONSES}, sent_at timestamp, run int"
 _TILE = ["region_id", "tile_path"]
 _QUOTA_REFUSAL = f"status <=> {QUOTA_EXHAUSTED}"
 _REPLIES_PER_BATCH = 32
+_PORTIONS_PER_WRITER = 16
 
 # Takes a request body and the filters, returns status and reply text, and raises OSError without a reply.
 Sender = Callable[[str, Mapping[str, str]], tuple[int, str]]
@@ -79,6 +81,8 @@ class _SendingTransport(ABC):
     """
 
     retries_itself = True
+    # What a lane needs of a request beyond its key.
+    _details: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, archive_root: str, limits: Limits, resume: bool):
         self._revisions, self._limits = Revisions(spark, archive_root), limits
@@ -86,6 +90,7 @@ class _SendingTransport(ABC):
             raise FileExistsError(f"{archive_root} already holds a crawl; resume it or choose a new archive")
         cores, quota = spark.sparkContext.defaultParallelism, limits.quota
         self._lanes = min(limits.in_flight, cores, quota.requests if quota else cores)
+        self._lane = f"pmod(hash({', '.join(_TILE)}), {self._lanes})"
         self._spacing = math.ceil(SECOND * quota.seconds / (quota.requests // self._lanes)) if quota else 0
         self.control = RateControl(self._lanes)
         self._allowance = math.inf if limits.allowance is None else limits.allowance
@@ -99,9 +104,11 @@ class _SendingTransport(ABC):
     def send(self, requests: DataFrame) -> DataFrame:
         # The last wave has already answered some of the retries in this one.
         stored, self._last_wave = self._last_wave, []
+        asked = requests.select(*REQUEST_KEY, *self._details)
         unanswered, wave = checkpoint_and_measure(
-            self._equip(requests.join(self._receipts(stored), REQUEST_KEY, "left_anti")),
+            asked.join(self._receipts(stored), REQUEST_KEY, "left_anti"),
             count="count(*)",
+            size=weight_of(asked),
             retries="count_if(attempt > 1)",
             delay=f"coalesce(ceil(max(retry_delay) * {SECOND}), 0)",
         )
@@ -110,7 +117,7 @@ class _SendingTransport(ABC):
             time.sleep(max(0, self._resumed_after + wave["delay"] - now()) / SECOND)
         allowed = min(wave["count"], self._allowance)
         self._allowance -= allowed
-        for portion in self._portions(_Queue(unanswered, wave["count"]), allowed):
+        for portion in self._portions(_Queue(unanswered, wave["count"]), allowed, wave["size"]):
             while portion:
                 portion = self._run_job(portion, wave["delay"])
         if self._waiting and (allowed < wave["count"] or not allowed):
@@ -126,9 +133,9 @@ class _SendingTransport(ABC):
         """The archive with each request's ``sent_at``, and the ``run``, counted from 1, that sent it."""
         return self._revisions.read("responses", _LOG)
 
-    @abstractmethod
-    def _equip(self, requests: DataFrame) -> DataFrame:
-        """The requests' keys and ``retry_delay``, and whatever else a lane needs to get their replies."""
+    def _equip(self, requests: DataFrame, weight: int) -> DataFrame:
+        """Add to requests of at most ``weight`` bytes whatever else a lane needs to get their replies."""
+        return requests
 
     @abstractmethod
     def _exchange(self, requests: DataFrame, orders: Orders, revision: int) -> DataFrame:
@@ -140,14 +147,21 @@ class _SendingTransport(ABC):
             known.append(self._waiting.requests.selectExpr(*REQUEST_KEY, "'retry' AS action"))
         return union_all(known)
 
-    def _portions(self, unanswered: _Queue, allowed: int) -> Iterator[_Queue]:
-        """The first ``allowed`` requests, stored by portion if there are several, so that each reads only its own."""
+    def _portions(self, unanswered: _Queue, allowed: int, weight: int) -> Iterator[_Queue]:
+        """The first ``allowed`` requests, stored by portion if there are several, so that each reads only its own.
+
+        Requests are put in order while they are still narrow, and equipped only then. A portion is written lane by
+        lane, so that its job does not begin with all cores waiting for one to read it.
+        """
         size = self._limits.portion
         if 0 < unanswered.size <= min(allowed, size):
-            yield unanswered
+            yield _Queue(self._equip(unanswered.requests, weight), unanswered.size)
         elif allowed:
             queue = number_rows(unanswered.requests, REQUEST_KEY, "turn").where(f"turn < {allowed}")
-            queue = store(derive(queue, portion=f"turn DIV {size}").drop("turn"), partition_by=["portion"])
+            queue = self._equip(derive(queue, portion=f"turn DIV {size}").drop("turn"), weight)
+            groups = math.ceil(allowed / (size * _PORTIONS_PER_WRITER))
+            writer = F.expr(f"int(portion % {groups} * {self._lanes} + {self._lane})")
+            queue = store(queue.repartitionById(groups * self._lanes, writer), partition_by=["portion"])
             for first in range(0, allowed, size):
                 yield _Queue(queue.where(f"portion = {first // size}").drop("portion"), min(size, allowed - first))
 
@@ -155,8 +169,7 @@ class _SendingTransport(ABC):
         """Send what the lanes will of ``fresh`` requests and waiting retries, and return the fresh ones left over."""
         queues = [self._waiting] if self._waiting else []
         if fresh:
-            lane = f"pmod(hash({', '.join(_TILE)}), {self._lanes})"
-            queues.append(_Queue(derive(fresh.requests, lane=lane, due="0L"), fresh.size))
+            queues.append(_Queue(derive(fresh.requests, lane=self._lane, due="0L"), fresh.size))
         requests = union_all(queue.requests for queue in queues)
         orders = self.control.orders(self._limits.in_flight // self._lanes, self._spacing, delay, finish=not fresh)
         counts = Observation()
@@ -199,15 +212,14 @@ class _SendingTransport(ABC):
 class LiveTransport(_SendingTransport):
     """Calls ``sender`` for each request, and keeps the replies under ``archive_root``."""
 
+    _details = ("retry_delay", "request_body", "filters")
+
     def __init__(
         self, spark: SparkSession, sender: Sender, archive_root: str, limits: Limits = Limits(), resume: bool = False
     ):
         super().__init__(spark, archive_root, limits, resume)
         self._sender = sender
 
-    def _equip(self, requests: DataFrame) -> DataFrame:
-        return requests.select(*REQUEST_KEY, "retry_delay", "request_body", "filters")
-
     def _exchange(self, requests: DataFrame, orders: Orders, revision: int) -> DataFrame:
         sender = self._sender
 
@@ -226,20 +238,23 @@ class LiveTransport(_SendingTransport):
 class RehearsalTransport(_SendingTransport):
     """Paces, retries and stores like a live crawl, but recorded replies answer: a way to try out limits for free."""
 
+    _details = ("retry_delay",)
+
     def __init__(self, responses: DataFrame, archive_root: str, limits: Limits = Limits(), resume: bool = False):
         super().__init__(responses.sparkSession, archive_root, limits, resume)
         self._responses = responses
 
-    def _equip(self, requests: DataFrame) -> DataFrame:
-        requests, size = checkpoint_and_weigh(requests.select(*REQUEST_KEY, "retry_delay"))
+    def _equip(self, requests: DataFrame, weight: int) -> DataFrame:
+        strategy = "broadcast" if weight <= repeated_broadcast_limit(requests.sparkSession) else "merge"
         earliest = "min(struct(response_id, status, body)) FILTER (WHERE attempt = {})".format
         recorded = (
-            self._responses.where("attempt IN (1, 2)" if size else "false")
-            .join(broadcast_if_small(requests.select(*_TILE), size), _TILE, "left_semi")
+            self._responses.where("attempt IN (1, 2)")
+            .join(requests.select(*_TILE).hint(strategy), _TILE, "left_semi")
             .groupBy(*_TILE)
             .agg(*named(reply_1=earliest(1), reply_2=earliest(2)))
         )
-        return requests.join(recorded, _TILE, "left")
+        # Bodies compress so well that Spark would take them for small enough to broadcast.
+        return requests.join(recorded.hint("merge"), _TILE, "left")
 
     def _exchange(self, requests: DataFrame, orders: Orders, revision: int) -> DataFrame:
         return self._ask_all(requests, lambda row: row[f"reply_{row['attempt']}"] or {}, orders)

@@ -91,6 +91,15 @@ def test_a_portion_reads_only_its_own_requests(spark, tmp_path, monkeypatch):
     assert "PartitionFilters: [isnotnull(portion" in plan and "Join" not in plan
 
 
+@pytest.mark.parametrize(("portion", "copies"), [(10, 1), (25, 0)])
+def test_recorded_bodies_are_stored_at_most_once_before_sending(spark, tmp_path, plans_of, portion, copies):
+    recorded = frame(spark, [reply(key, f"body {key}", str(key)) for key in range(25)], "responses")
+    transport = RehearsalTransport(recorded, tmp_path, Limits(portion=portion))
+    plans = plans_of(lambda *_: search.fetch_tiles(numbered_tiles(spark, 25), transport), None)
+    assert sum("reply_1" in plan and "MapInArrow" not in plan for plan in plans) == copies
+    assert_same_rows(transport.log().select("region_id", "body"), [(str(key), f"body {key}") for key in range(25)])
+
+
 def test_a_recrawl_logs_each_sale_that_appeared_changed_or_vanished(spark, tmp_path):
     def answering(*prices_by_region):
         bodies = (
