@@ -183,7 +183,9 @@ class _SendingTransport(ABC):
             run = self.control.telling_run
             if counts.get["refused"] >= run and (served := _served_before_refusals(log, run, delay)) is not None:
                 self.control.exhausted(served)
-            else:
+            elif counts.get["settled"] >= self.control.rate or counts.get["refused"]:
+                # The few requests left over from a portion say nothing about the rate. A job that lone 402s cut
+                # short does count, or they would keep the crawl slow for good.
                 self.control.served()
         self._waiting = None
         if counts.get["settled"] == sum(queue.size for queue in queues):
@@ -278,14 +280,19 @@ def _unsettled(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def _served_before_refusals(log: DataFrame, run: int, delay: int) -> int | None:
-    """The requests served within ``delay`` before one job's first ``run`` of 402s; ``None`` if it had no such run."""
-    replies = log.selectExpr("unix_micros(sent_at) AS moment", f"{_QUOTA_REFUSAL} AS refused")
+    """The most requests served within ``delay`` before a ``run`` of 402s in one job; ``None`` if it had no such run.
+
+    A tile counts once. Retries bunch at the end of a job, so the few tiles that are refused twice would make a run
+    while the service takes every other. A job's log is bounded, and is put in order by one task.
+    """
+    evidence = log.where(f"attempt = 1 OR NOT {_QUOTA_REFUSAL}").coalesce(1)
+    replies = evidence.selectExpr("unix_micros(sent_at) AS moment", f"{_QUOTA_REFUSAL} AS refused")
     counted = derive(
         replies,
         refusals=f"count_if(refused) OVER (ORDER BY moment ROWS BETWEEN CURRENT ROW AND {run - 1} FOLLOWING)",
         served=f"count_if(NOT refused) OVER (ORDER BY moment RANGE BETWEEN {delay} PRECEDING AND CURRENT ROW)",
     )
-    return counted.where(f"refusals = {run}").selectExpr("min_by(served, moment)").first()[0]
+    return counted.where(f"refusals = {run}").selectExpr("max(served)").first()[0]
 
 
 def http_sender(url: str, headers: Mapping[str, str] | None = None, timeout: float = 120.0) -> Sender:

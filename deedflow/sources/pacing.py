@@ -2,9 +2,10 @@
 
 A lone 402 or 501 costs its own tile one retry delay and slows nothing else. Only a run of 402s shows that a quota is
 really exhausted. The lanes then start nothing new, so that their retries find the quota restored, and the crawl goes
-on at half the rate that was served. That rate rises by a fixed step after every job that is served, and is lifted
-once it has passed the old ceiling: additive increase, multiplicative decrease (Chiu and Jain, "Analysis of the Increase
-and Decrease Algorithms for Congestion Avoidance in Computer Networks", 1989).
+on at half the rate that was served. That rate rises by a fixed step after every job that uses it and is served, and is
+lifted once it has passed the old ceiling: additive increase, multiplicative decrease (Chiu and Jain, "Analysis of the
+Increase and Decrease Algorithms for Congestion Avoidance in Computer Networks", 1989). The rate is halved for refused
+first attempts only, so a tile that is refused again does not count twice.
 
 Times are microseconds since 1970, and a rate is a number of requests per retry delay.
 """

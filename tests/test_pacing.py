@@ -61,6 +61,17 @@ def test_a_crawl_returns_to_full_pace_after_an_outage(spark, tmp_path):
     assert not transport.control.is_slowed and 3 < len(list((tmp_path / "archive").glob("rev-*"))) < 12
 
 
+def test_a_few_tiles_refused_twice_do_not_slow_the_crawl(spark, tmp_path):
+    recorded = [reply(key, "{}", str(key), status=402 if key < 4 else 200) for key in range(40)]
+    recorded += [reply(100 + key, "", str(key), attempt=2, status=402) for key in range(4)]
+    recorded += [reply(200 + key, "", str(key), status=501) for key in (40, 41)]
+    recorded += [reply(300 + key, "", str(key), attempt=2, status=402) for key in (40, 41)]
+    transport = RehearsalTransport(frame(spark, recorded, "responses"), tmp_path)
+    tiles = search.crawl(numbered_tiles(spark, 42), transport, retry_delay=0.5)
+    assert column(tiles, "outcome") == ["accepted"] * 36 + ["dropped"] * 6
+    assert not transport.control.is_slowed
+
+
 def test_a_learnt_rate_is_kept_across_portions_and_loses_no_tile(spark, tmp_path):
     sender = rationed(tmp_path / "ledger", Quota(120, 2))
     transport = LiveTransport(spark, sender, tmp_path / "archive", Limits(portion=300))
