@@ -220,9 +220,12 @@ class LiveTransport(_SendingTransport):
         self, spark: SparkSession, sender: Sender, archive_root: str, limits: Limits = Limits(), resume: bool = False
     ):
         super().__init__(spark, archive_root, limits, resume)
-        self._sender = sender
+        self._sender, self._is_warm = sender, False
 
     def _exchange(self, requests: DataFrame, orders: Orders, revision: int) -> DataFrame:
+        if not self._is_warm:
+            _warm_up(requests.sparkSession, self._lanes)
+            self._is_warm = True
         sender = self._sender
 
         def ask(request: dict) -> dict:
@@ -268,6 +271,19 @@ def retry_waits(log: DataFrame) -> DataFrame:
     return log.groupBy(*_TILE).agg(*named(wait=f"({sent(2)} - {sent(1)}) / {SECOND}")).where("wait IS NOT NULL")
 
 
+def _warm_up(spark: SparkSession, lanes: int) -> None:
+    """Load the Python workers and the Parquet writer, lest a late lane's first burst fall on the others' retries.
+
+    Spark opens the first partition's file before it asks for a row, so a cold writer holds back that lane alone.
+    """
+    supply_library(spark)
+    store(spark.range(lanes, numPartitions=lanes).mapInArrow(_through_python, "id bigint"))
+
+
+def _through_python(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(batch.to_pylist()) for batch in batches)
+
+
 def _unsettled(requests: DataFrame, log: DataFrame) -> DataFrame:
     """The requests of one job that were not sent, and the retries that it still owes. A job's log is bounded."""
     last = f"max(struct(attempt, {THROTTLED} AS throttled, unix_micros(fetched_at) AS moment))"

@@ -94,6 +94,9 @@ class Lane:
         self._last_sent = now()
         # Once the quota is exhausted, retries start slowly lest they exhaust it again.
         self._retry_rate, self._delay = math.inf, 0
+        # A refused retry loses its tile, so they speed up only to half of what the lane was served just before.
+        self._retry_ceiling = math.inf
+        self._served_at: list[int] = []
 
     def serve(self, requests: Iterator[dict]) -> Iterator[dict]:
         """A log row for each request sent. Retries, which have a ``due`` time, must come first and in order."""
@@ -142,8 +145,11 @@ class Lane:
             self._refusals = self._refusals + 1 if status == QUOTA_EXHAUSTED else 0
             if self._refusals >= self._orders.patience:
                 self._budget, self._retry_rate = 0, _SLOWEST_LANE_RATE
+                served = sum(moment >= reply["sent_at"] - self._delay for moment in self._served_at)
+                self._retry_ceiling = max(served / 2, _SLOWEST_LANE_RATE)
             elif not self._refusals:
-                self._retry_rate += 0.5
+                self._served_at.append(reply["sent_at"])
+                self._retry_rate = min(self._retry_rate + 0.5, self._retry_ceiling)
             yield request | reply
 
 

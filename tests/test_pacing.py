@@ -4,6 +4,7 @@ import json
 import math
 import time
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -39,6 +40,14 @@ def test_a_run_of_402s_stops_new_tiles_until_their_retries_are_through():
     assert 25 <= attempts[1] <= 32 and attempts[2] == attempts[1] - 20
 
 
+@pytest.mark.parametrize(("served", "rate"), [(0, 2), (5, 2.5)])
+def test_retries_after_a_run_of_402s_do_not_outgrow_what_was_served(served, rate):
+    log = serve(lambda request: 402 if request["tile"] >= served and request["attempt"] == 1 else 200, 30, 0.5, 12)
+    retries = sorted(row["sent_at"] for row in log if row["attempt"] == 2)
+    assert len(retries) >= 5
+    assert min(later - earlier for earlier, later in pairwise(retries)) >= 0.5 * SECOND / rate
+
+
 def test_the_rate_is_halved_raised_by_steps_and_then_lifted():
     control, rates = RateControl(lanes=4), []
     for served in [800, None, 1, None, None, None, None, None]:
